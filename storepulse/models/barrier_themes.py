@@ -53,7 +53,7 @@ def _phrases(note: str) -> Column:
 
 def _stem(phrase: Column) -> Column:
     """The phrase's first word without accents or plural, so that variants fall together."""
-    head = F.translate(F.substring_index(phrase, " ", 1), "áéíóúǘ", "aeiouu")
+    head = F.translate(F.substring_index(phrase, " ", 1), "áéíóúü\u0301", "aeiouu")
     return F.regexp_replace(head, r"(?<=...)(?:es|e|s)\z", "")
 
 

@@ -36,7 +36,6 @@ ACCEPTED = "ok"
 # A larger file is cut into blocks, so that many tasks share the work of one large zone.
 LARGE_FILE_BYTES = 256 * 1024
 BLOCK_RECORDS = 500
-_LANES = f"int(octet_length(contenido) div {LARGE_FILE_BYTES}) + 1 AS lanes"
 
 _FILE_NAMES = quoted_list(sheet.file_name for sheet in SHEETS)
 
@@ -104,6 +103,7 @@ class Uploads:
         required = nested(self.header_map.required, "map<string, array<string>>")
         judged = (
             inspect(spread(self.files.where(f"archivo IN ({_FILE_NAMES})"), "file_id"))
+            .withColumn("lanes", _lanes())
             .withColumn("known", columns[F.col("archivo")])
             .withColumn("bound", F.expr("transform(headers, header -> known[header])"))
             .withColumn("unbound", F.array_except(required[F.col("archivo")], "bound"))
@@ -111,7 +111,7 @@ class Uploads:
                 *FILE_SLOT,
                 "file_id",
                 "subido",
-                _LANES,
+                "lanes",
                 "headers",
                 "bound",
                 "CASE WHEN is_broken THEN 'broken' WHEN size(unbound) > 0 THEN 'lacks_columns'"
@@ -177,6 +177,11 @@ def _is_file_of(sheet: Sheet) -> Column:
     return F.expr(f"archivo = {quoted(sheet.file_name)}")
 
 
+def _lanes() -> Column:
+    """The number of tasks that share the reading of a file."""
+    return F.expr(f"int(octet_length(contenido) div {LARGE_FILE_BYTES}) + 1")
+
+
 def _read_records(files: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataFrame:
     carried = [name for name in chosen.columns if name not in ("lanes", "bound")]
     pieces = F.when(F.expr("lanes > 1"), csv_text.blocks("text", BLOCK_RECORDS))
@@ -187,7 +192,7 @@ def _read_records(files: DataFrame, chosen: DataFrame, columns: Sequence[str]) -
     )
     # One shuffle of the text both deals a large file out to several lanes and serves the join.
     blocks = (
-        files.select("file_id", F.expr(_LANES), csv_text.decoded("contenido").alias("text"))
+        files.select("file_id", _lanes().alias("lanes"), csv_text.decoded("contenido").alias("text"))
         .select("file_id", "lanes", numbered)
         .withColumn("lane", F.expr("block_number % lanes"))
         .repartition(task_count(files.sparkSession), "file_id", "lane")

@@ -31,6 +31,9 @@ _MANIFESTS = "_manifests"
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark would write times in JSON only to the millisecond.
+_WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+
 
 @dataclass(frozen=True)
 class Write:
@@ -113,7 +116,7 @@ class TableSet:
         """Write one table's files and return its manifest entry."""
         folder = f"{name}/{attempt}"
         writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
-        writer.save(f"{self.root}/{folder}")
+        writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
 
         folders = {_WHOLE_TABLE: folder}
         if write.partition_by:
