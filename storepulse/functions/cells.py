@@ -55,9 +55,9 @@ def _text(cell: str) -> str:
 
 
 def _number(cell: str) -> str:
-    value = f"try_cast({cell} AS DOUBLE)"
-    is_finite = f"abs({value}) < double('Infinity')"
-    return f"CASE WHEN {cell} RLIKE {quoted(_DECIMAL)} AND {is_finite} THEN {value} END"
+    # Modulo infinity leaves a finite value as it is and turns one that overflowed into NaN.
+    finite = f"nanvl(try_cast({cell} AS DOUBLE) % double('Infinity'), NULL)"
+    return f"CASE WHEN {cell} RLIKE {quoted(_DECIMAL)} THEN {finite} END"
 
 
 def is_present(column: str) -> Column:
@@ -106,5 +106,15 @@ def choices(column: str) -> Column:
     pieces = f"transform(split({cell}, ','), piece -> trim(piece))"
     return F.expr(
         f"CASE WHEN NOT startswith({cell}, {quoted(FREE_TEXT_PREFIX)})"
-        f" THEN array_except({pieces}, array({_MISSING})) ELSE array() END"
+        f" THEN array_distinct(filter({pieces}, piece -> piece NOT IN ({_MISSING})))"
+        " ELSE array() END"
     )
+
+
+def read_once(*readings: Column) -> Column:
+    """The named `readings` as columns that later filters test instead of computing them again.
+
+    Catalyst pushes a filter below a projection by copying the projection's expressions into it,
+    which would parse a cell once per condition. It can't do that through a generator.
+    """
+    return F.inline(F.array(F.struct(*readings)))

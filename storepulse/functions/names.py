@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalisation, but it ships ICU for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def folded(column: str) -> Column:
     """The text without accents, in lower case, with single spaces and none at its ends.
 
-    Spark has no Unicode normalisation, so that step runs in Python on Arrow batches. Apply this to
-    distinct names, not to every row that carries one.
+    It costs a reflective call per row, so apply it to distinct names, not to all their mentions.
     """
-
-    @F.udf("string", useArrow=True)
-    def plain_letters(name):
-        if name is None:
-            return None
-        decomposed = unicodedata.normalize("NFD", name)
-        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
-
-    return F.trim(F.regexp_replace(plain_letters(column), r"(?U)\s+", " "))
+    decomposed = F.expr(f"java_method('{_NORMALIZER}', 'decompose', `{column}`, false)")
+    plain = F.lower(F.regexp_replace(decomposed, r"\p{Mn}+", ""))
+    return F.when(F.isnotnull(column), F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")))

@@ -1,4 +1,4 @@
-"""The funnel of every stored weekly export, built one week at a time so that it can be resumed."""
+"""The funnel of every stored weekly export, built in steps so that it can be resumed."""
 
 from __future__ import annotations
 
@@ -37,16 +37,22 @@ class FunnelHistory:
         finished = self.tables.notes(HISTORY)
         return {week: mark for week, mark in sorted(weeks) if finished.get(str(week)) != mark}
 
-    def backfill(self, uploads: Uploads, max_weeks: int | None = None) -> list[date]:
-        """Build the pending weeks, or only the oldest `max_weeks`, and return those it built."""
+    def backfill(
+        self, uploads: Uploads, max_weeks: int | None = None, weeks_per_commit: int = 4
+    ) -> list[date]:
+        """Build the pending weeks, or only the oldest `max_weeks`, and return those it built.
+
+        A stop loses the work on at most `weeks_per_commit` weeks.
+        """
         todo = list(self.pending(uploads).items())[:max_weeks]
-        for week, fingerprint in todo:
-            self._publish(uploads, [week], {str(week): fingerprint})
+        for start in range(0, len(todo), weeks_per_commit):
+            self._publish(uploads, dict(todo[start : start + weeks_per_commit]))
         if HISTORY not in self.tables:
-            self._publish(uploads, [], {})
+            self._publish(uploads, {})
         return [week for week, _ in todo]
 
-    def _publish(self, uploads: Uploads, weeks: list[date], finished: dict[str, str]) -> None:
+    def _publish(self, uploads: Uploads, weeks: dict[date, str]) -> None:
+        finished = {str(week): fingerprint for week, fingerprint in weeks.items()}
         uploads = uploads.of_weeks(weeks)
         folders = uploads.usable_folders()
         leads, visits = (uploads.records(sheet, folders=folders) for sheet in (LEADS, VISITS))

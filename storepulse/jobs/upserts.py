@@ -84,18 +84,13 @@ class LiveFunnel(LeadTable):
     COUNTS = "funnel_counts"
 
     def _merge(self, versions: DataFrame) -> None:
-        batch = materialize(latest_versions(versions))
-        if self.versions.name not in self.tables:
-            leads, counts = self.versions.replace(batch), _count(batch, 1)
-        else:
-            buckets = self.versions.buckets_of(batch)
-            stored = self.versions.read(buckets)
-            before = materialize(stored.join(batch, "lead_id", "left_semi"))
-            after = latest_versions(before.unionByName(batch))
-            untouched = stored.join(batch, "lead_id", "left_anti")
-            leads = self.versions.replace(untouched.unionByName(after), buckets)
-            counts = _add(self.counts(), _count(before, -1), _count(after, 1))
-        self.tables.commit({self.versions.name: leads, self.COUNTS: Write(counts)})
+        affected = self.versions.affected_by(versions)
+        after = materialize(latest_versions(affected.rows.unionByName(versions)))
+        changes = [_count(affected.rows, -1), _count(after, 1)]
+        counts = _add(*changes, self.counts()) if self.COUNTS in self.tables else changes[1]
+        self.tables.commit(
+            {self.versions.name: affected.replaced_by(after), self.COUNTS: Write(counts)}
+        )
 
     def counts(self) -> DataFrame:
         """Per store: its approved leads, in all and in each counted stage."""

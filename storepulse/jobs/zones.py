@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.jobs.refresh import sections, staged
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.documents import snapshots
-from storepulse.operators.skew import task_count
+from storepulse.operators.skew import over_all_tasks
 from storepulse.sources.uploads import FOLDER, Uploads
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, json_records
@@ -29,7 +29,7 @@ def publish_snapshots(
     export = staged(uploads.export(folders), keep=FOLDER)
     dashboard = Dashboard.of(export, thresholds, FOLDER, keep_unbound=True)
     built = snapshots(dashboard, folders, run_date=F.col("semana"))
-    documents = materialize(built.repartition(task_count(output.spark), *FOLDER))
+    documents = materialize(over_all_tasks(built, *FOLDER))
     files = Write(documents.select(*FOLDER, "document"), "text", ("semana", "zona"))
     output.commit({"documents": files, "skipped_folders": json_records(uploads.faults())})
     return documents

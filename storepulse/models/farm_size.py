@@ -9,7 +9,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.cells import read_once
 from storepulse.models.lead_features import created_before, known_size, trait_encoder, traits
+from storepulse.operators.skew import over_all_tasks
 from storepulse.storage.scratch import materialize
 
 _ANSWERS = ("perfil_cliente", "interes_dron")
@@ -27,19 +29,22 @@ def impute_hectares(leads: DataFrame, cutoff: date) -> DataFrame:
     fit. Estimates stay within the sizes seen in training.
     """
     sized = leads.select(
-        "lead_id", "creado", *_ANSWERS, "cultivos", known_size().alias("hectareas")
+        "lead_id", "creado", *_ANSWERS, "cultivos", read_once(known_size().alias("hectareas"))
     )
     is_training = created_before(cutoff) & F.isnotnull("hectareas")
     others = sized.where(~is_training)
-    profiles = sized.where(is_training).groupBy(*_ANSWERS, "cultivos")
-    training = materialize(
-        profiles.agg(
+    profiles = (
+        sized.where(is_training)
+        .groupBy(*_ANSWERS, "cultivos")
+        .agg(
             F.expr("avg(ln(hectareas)) AS label"),
             F.expr("count(*) AS weight"),
             F.expr("min(hectareas) AS smallest"),
             F.expr("max(hectareas) AS largest"),
-        ).withColumn("traits", traits(_ANSWERS))
+        )
     )
+    spread_out = over_all_tasks(profiles, *_ANSWERS, "cultivos")
+    training = materialize(spread_out.withColumn("traits", traits(_ANSWERS)))
     smallest, largest, low, high = training.agg(
         F.min("smallest"), F.max("largest"), F.min("label"), F.max("label")
     ).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import cells
 from storepulse.functions.literals import nested
 from storepulse.reports.reps import ACTIVITY_GOALS
+from storepulse.storage.scratch import materialize
 
 _PREDICTORS = ("academy", *ACTIVITY_GOALS)
 TERMS = ("intercept", *_PREDICTORS)
@@ -18,53 +19,71 @@ TERMS = ("intercept", *_PREDICTORS)
 # Below this, relative to its size, variation is rounding noise and a column adds no information.
 _NOISE = 1e-12
 
+# A fit that leaves less of the variance than this is too close for its error to follow from moments.
+_NEARLY_EXACT = 1e-6
+
 
 def fit_kpi_weights(kpis: DataFrame) -> DataFrame:
     """Ordinary least squares of the raw KPI on `academy` and the four capped goal attainments.
 
-    One aggregate gives the means and covariances from which the six weights follow; a second one
-    measures the residuals. If the weights aren't unique they are null, where MLlib's regression
-    would quietly pick one of the many solutions.
+    One aggregate gives the means and covariances from which the six weights and their error follow.
+    If the weights aren't unique they are null, where MLlib's regression would quietly pick one of
+    the many solutions.
     """
     rows = _observations(kpis)
-    weights = _solve(rows) or [None] * len(TERMS)
-    prediction = " + ".join(f"weights[{n}] * {x}" for n, x in enumerate(("1", *_PREDICTORS)))
-    fit = rows.withColumn("weights", nested(weights, "array<double>")).agg(
-        F.expr("count(*) AS n"), F.expr(f"sqrt(avg(power(kpi - ({prediction}), 2))) AS rmse")
-    )
+    moments = materialize(_moments(rows))
+    count, means, upper_triangle = moments.first()
+    weights, rmse = [None] * len(TERMS), None
+    if count >= len(TERMS) and np.isfinite([*means, *upper_triangle]).all():
+        covariance = _symmetric(upper_triangle, len(means))
+        if (slopes := _slopes(means, covariance)) is not None:
+            weights = [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
+            unexplained = covariance[-1, -1] - slopes @ covariance[:-1, -1]
+            if unexplained <= _NEARLY_EXACT * covariance[-1, -1]:
+                unexplained = _mean_squared_residual(rows, weights)
+            rmse = float(np.sqrt(unexplained))
     terms = [{"term": term, "weight": weight} for term, weight in zip(TERMS, weights)]
     listed = F.inline(nested(terms, "array<struct<term: string, weight: double>>"))
-    return fit.select(listed, "n", "rmse")
+    return moments.select(listed, "n", F.lit(rmse).cast("double").alias("rmse"))
 
 
 def _observations(kpis: DataFrame) -> DataFrame:
+    """The `_PREDICTORS` and then the KPI, of the records in which all are known."""
     inputs = ("kpi", *_PREDICTORS, *ACTIVITY_GOALS.values())
-    numbers = kpis.select(*(cells.number(name).alias(name) for name in inputs)).dropna()
-    with_goals = numbers.where(" AND ".join(f"{goal} > 0" for goal in ACTIVITY_GOALS.values()))
+    numbers = kpis.select(cells.read_once(*(cells.number(name).alias(name) for name in inputs)))
+    has_goals = " AND ".join(f"{goal} > 0" for goal in ACTIVITY_GOALS.values())
     attainments = (f"least({done} / {goal}, 1D) AS {done}" for done, goal in ACTIVITY_GOALS.items())
-    return with_goals.selectExpr("academy", *attainments, "kpi")
-
-
-def _solve(rows: DataFrame) -> list[float] | None:
-    columns = rows.columns
-    pairs = combinations_with_replacement(columns, 2)
-    count, means, upper_triangle = rows.agg(
-        F.expr("count(*)"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in columns)})"),
-        F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})"),
-    ).first()
-    if count < len(TERMS) or not np.isfinite([*means, *upper_triangle]).all():
-        return None
+    return numbers.dropna().where(has_goals).selectExpr("academy", *attainments, "kpi")
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    pairs = combinations_with_replacement(rows.columns, 2)
+    return rows.agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"array({', '.join(f'avg({name})' for name in rows.columns)}) AS means"),
+        F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)}) AS covariances"),
+    )
 
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[np.triu_indices(len(columns))] = upper_triangle
-    covariance += np.triu(covariance, 1).T
+
+def _symmetric(upper_triangle: list[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _slopes(means: list[float], covariance: np.ndarray) -> np.ndarray | None:
+    """None if a predictor is constant or follows from the others."""
     among, with_kpi = covariance[:-1, :-1], covariance[:-1, -1]
-    spread = np.sqrt(np.diag(among))
+    spread = np.sqrt(np.abs(np.diag(among)))
     if (spread <= _NOISE * np.abs(means[:-1])).any():
         return None
     correlation = among / np.outer(spread, spread)
     if np.linalg.eigvalsh(correlation).min() <= _NOISE:
         return None
-    slopes = np.linalg.solve(correlation, with_kpi / spread) / spread
-    return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
+    return np.linalg.solve(correlation, with_kpi / spread) / spread
+
+
+def _mean_squared_residual(rows: DataFrame, weights: list[float]) -> float:
+    intercept, *slopes = weights
+    prediction = sum((F.col(name) * slope for name, slope in zip(_PREDICTORS, slopes)), intercept)
+    return rows.agg(F.avg((F.col("kpi") - prediction) ** 2)).first()[0]

@@ -35,12 +35,14 @@ def size_band(bands_per_doubling: int) -> Column:
 def traits(columns: Sequence[str]) -> Column:
     """Texts such as `tipo_pago=Pago único`: one for each of `columns`, and one for each crop.
 
-    The first crop is the main one, and gets a second trait of its own.
+    The first crop is the main one, and is told apart from the others.
     """
-    crops = cells.choices("cultivos")
-    values = {name: cells.text(name) for name in columns} | {"main_crop": F.get(crops, 0)}
-    single = (F.concat_ws("=", F.lit(name), value) for name, value in values.items())
-    return F.concat(F.array(*single), F.transform(crops, lambda c: F.concat(F.lit("crop="), c)))
+    answers = (F.concat_ws("=", F.lit(name), cells.text(name)) for name in columns)
+    crops = F.transform(
+        cells.choices("cultivos"),
+        lambda crop, place: F.concat(F.when(place == 0, "main_crop=").otherwise("crop="), crop),
+    )
+    return F.concat(F.array(*answers), crops)
 
 
 def trait_encoder() -> CountVectorizer:

@@ -14,7 +14,7 @@ from storepulse.functions import cells
 from storepulse.models.lead_features import created_before, size_band, trait_encoder, traits
 from storepulse.operators.cleaning import labels
 from storepulse.operators.funnel import WON, is_approved
-from storepulse.operators.skew import HotKeys
+from storepulse.operators.skew import lookup_join, over_all_tasks
 from storepulse.storage.scratch import materialize
 
 _ANSWERS = ("perfil_cliente", "interes_dron", "tipo_pago", "procedencia_cliente", "size_band")
@@ -40,7 +40,9 @@ def win_scores(leads: DataFrame, cutoff: date) -> DataFrame:
     older, newer = judged.where(created_before(cutoff)), judged.where(~created_before(cutoff))
     profiles = older.groupBy("won", *_ANSWERS, "cultivos").agg(F.expr("count(*) AS weight"))
     training = materialize(
-        profiles.select(F.expr("double(won) AS label"), "weight", traits(_ANSWERS).alias("traits"))
+        over_all_tasks(profiles, *_ANSWERS, "cultivos").select(
+            F.expr("double(won) AS label"), "weight", traits(_ANSWERS).alias("traits")
+        )
     )
     win_rate = training.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0]
     if win_rate in (None, 0.0, 1.0):
@@ -53,12 +55,10 @@ def win_scores(leads: DataFrame, cutoff: date) -> DataFrame:
     factors = older.groupBy("tienda").agg(
         F.expr(f"(count_if(won) + {prior}D) / (count(*) * {win_rate}D + {prior}D) AS factor")
     )
-    scored = model.transform(newer.withColumn("traits", traits(_ANSWERS))).select(
-        "lead_id", "won", "tienda", vector_to_array("probability")[1].alias("chance")
-    )
+    described = lookup_join(newer, factors, ["tienda"], "left").withColumn("traits", traits(_ANSWERS))
     return (
-        HotKeys.find(newer, ["tienda"])
-        .join(scored, factors, ["tienda"], "left")
+        model.transform(described)
+        .withColumn("chance", vector_to_array("probability")[1])
         .selectExpr("*", "chance * coalesce(factor, 1D) AS raised")
         .selectExpr("lead_id", "won", "raised / (raised + (1 - chance)) AS score")
     )

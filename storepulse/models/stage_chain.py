@@ -11,16 +11,21 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.funnel import WON
+from storepulse.operators.skew import lookup_join, over_all_tasks, task_count
 from storepulse.storage.scratch import materialize
 
 # The most stages that one task solves as a dense system.
 MAX_DENSE_STAGES = 1_000
 
+# The number of lots grows with the data, so that the systems of one take a few megabytes.
+_CELLS_PER_LOT = 1_000_000
+_LOTS_PER_TASK = 2
+
 _STAGE = ["tienda", "estado"]
 _TARGET = ["tienda", "next_stage"]
 # Stands for every end other than a sale. No real stage is empty text, since that is a missing cell.
@@ -31,27 +36,21 @@ def win_probabilities(moves: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES
     """From `lead_edits.stage_moves`: each stage's moves out, and its chance of reaching a sale."""
     moves = materialize(moves)
     stages = moves.groupBy(*_STAGE).agg(F.expr("sum(moves) AS moves"))
-    goes_on = stages.selectExpr("tienda", "estado AS next_stage", "true AS goes_on")
-    chain = _summed(
-        moves.join(goes_on, _TARGET, "left").selectExpr(
-            *_STAGE,
-            f"IF(goes_on OR next_stage = '{WON}', next_stage, '{_DEAD_END}') AS next_stage",
-            "double(moves) AS weight",
-        )
-    )
+    chain = moves.selectExpr(*_STAGE, "next_stage", "double(moves) AS weight")
 
     removed = []
-    remaining = moves
     for step in count():
-        sizes = remaining.groupBy("tienda").agg(F.expr("count(DISTINCT estado) AS stages"))
-        oversized = sizes.where(f"stages > {max_dense_stages}").select("tienda")
-        if oversized.isEmpty():
+        sizes = chain.groupBy("tienda").agg(F.expr("count(DISTINCT estado) AS size"))
+        largest, cells = sizes.selectExpr("max(size)", "sum(size * (size + 2))").first()
+        if (largest or 0) <= max_dense_stages:
             break
-        exits = materialize(_exits_of_removable_stages(chain.join(oversized, "tienda"), step))
-        removed.append(exits)
-        chain = remaining = materialize(_bypass(chain, exits))
+        chain = materialize(_with_one_dead_end(chain))
+        oversized = sizes.where(f"size > {max_dense_stages}").select("tienda")
+        exits = _exits_of_removable_stages(lookup_join(chain, oversized, ["tienda"]), step)
+        removed.append(materialize(exits))
+        chain = materialize(_bypass(chain, removed[-1]))
 
-    chances = _solve_each_store(chain)
+    chances = _solve_stores(chain, cells or 0)
     for exits in reversed(removed):
         chances = materialize(chances)
         chances = chances.unionByName(_chances_from_exits(exits, chances))
@@ -64,29 +63,44 @@ def _summed(chain: DataFrame) -> DataFrame:
     return chain.groupBy(*_STAGE, "next_stage").agg(F.expr("sum(weight) AS weight"))
 
 
-def _solve_each_store(chain: DataFrame) -> DataFrame:
-    def solve(store: pa.Table) -> pa.Table:
-        origins, targets = store["estado"].to_pylist(), store["next_stage"].to_pylist()
-        index = {stage: n for n, stage in enumerate(sorted(set(origins)))}
-        size = len(index)
-        # Two more columns stand for the sale and for every other end.
-        steps = np.zeros((size, size + 2))
-        columns = [size if stage == WON else index.get(stage, size + 1) for stage in targets]
-        np.add.at(steps, ([index[stage] for stage in origins], columns), store["weight"].to_numpy())
-        steps /= steps.sum(axis=1, keepdims=True)
-        onward, winning = steps[:, :size], steps[:, size]
+def _solve_stores(chain: DataFrame, cells: int) -> DataFrame:
+    """The `chance` of every stage. Stores are hashed into lots, each solved as stacked systems."""
 
+    def solve_stacked(steps: np.ndarray) -> np.ndarray:
+        """`steps[store, stage]` holds the weights towards each stage, the sale and other ends."""
+        steps = steps / steps.sum(axis=2, keepdims=True)
+        onward, winning = steps[:, :, :-2], steps[:, :, -2:-1]
         # Stages that can't reach a sale stay at exactly 0. Without them the system is regular.
-        hopeful = newly = winning > 0
-        while newly.any():
-            newly = onward[:, newly].any(axis=1) & ~hopeful
-            hopeful = hopeful | newly
-        chances = np.zeros(size)
-        system = np.eye(hopeful.sum()) - onward[np.ix_(hopeful, hopeful)]
-        chances[hopeful] = np.linalg.solve(system, winning[hopeful])
-        return pa.table({"tienda": store["tienda"][:size], "estado": list(index), "chance": chances})
-
-    return chain.groupBy("tienda").applyInArrow(solve, "tienda string, estado string, chance double")
+        hopeful = winning > 0
+        while (newly := (onward @ hopeful > 0) & ~hopeful).any():
+            hopeful |= newly
+        return np.linalg.solve(np.eye(onward.shape[1]) - onward * hopeful, winning) * hopeful
+
+    def solve(lot: pd.DataFrame) -> pd.DataFrame:
+        stages = lot[_STAGE].drop_duplicates().sort_values(_STAGE)
+        stages["row"] = stages.groupby("tienda").cumcount()
+        stages["count"] = stages.groupby("tienda")["row"].transform("size")
+        columns = stages[[*_STAGE, "row"]].set_axis([*_TARGET, "column"], axis=1)
+        links = lot.merge(stages, on=_STAGE).merge(columns, on=_TARGET, how="left")
+        ends = np.where(links["next_stage"] == WON, -2, -1)
+        links["column"] = np.where(links["column"].isna(), ends, links["column"]).astype(int)
+        for size, same in links.groupby("count"):
+            store, names = pd.factorize(same["tienda"], sort=True)
+            steps = np.zeros((len(names), size, size + 2))
+            np.add.at(steps, (store, same["row"], same["column"]), same["weight"])
+            stages.loc[stages["count"] == size, "chance"] = solve_stacked(steps).ravel()
+        return stages[[*_STAGE, "chance"]]
+
+    lots = _LOTS_PER_TASK * task_count(chain.sparkSession) + cells // _CELLS_PER_LOT
+    in_lots = over_all_tasks(chain.selectExpr("*", f"pmod(xxhash64(tienda), {lots}) AS lot"), "lot")
+    return in_lots.groupBy("lot").applyInPandas(solve, "tienda string, estado string, chance double")
+
+
+def _with_one_dead_end(chain: DataFrame) -> DataFrame:
+    """The chain with all stages that lead nowhere, other than the sale, merged into one."""
+    goes_on = chain.selectExpr("tienda", "estado AS next_stage", "true AS goes_on").distinct()
+    target = f"IF(goes_on OR next_stage = '{WON}', next_stage, '{_DEAD_END}') AS next_stage"
+    return _summed(chain.join(goes_on, _TARGET, "left").selectExpr(*_STAGE, target, "weight"))
 
 
 def _exits_of_removable_stages(chain: DataFrame, seed: int) -> DataFrame:

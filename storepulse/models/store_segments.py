@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,12 @@ def _mixes(mentions: DataFrame, min_mentions: int) -> DataFrame:
 def _assign(mixes: DataFrame, segments: int) -> DataFrame:
     if mixes.isEmpty():
         return mixes.selectExpr("tienda", "mentions", "0 AS segment")
-    models = concurrently(
-        mixes.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(mixes),
-        _SEEDS,
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails if there are fewer different mixes than segments.
+        return KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(mixes)
+
+    models = concurrently(mixes.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(mixes).drop("features")
 

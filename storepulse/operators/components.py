@@ -4,37 +4,47 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020). In every step each node moves to the neighbour, or itself, with the lowest
 hash, and edges that end up within one node disappear. The graph shrinks by a constant factor each
 time, so a chain of n nodes takes about log n steps rather than n, and each step costs less than
-the one before.
+the one before. Tasks also shortcut the paths among their own edges, which saves the many last steps
+in which hardly anything is left.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.skew import HotKeys
 from storepulse.storage.scratch import materialize
 
+# A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component` for every node of the undirected edges `a`, `b`.
+    """`node` and `component` for every node of the undirected bigint edges `a`, `b`.
 
     A component is named after one of its nodes. Edges from a node to itself are ignored.
     """
     steps: list[tuple[DataFrame, HotKeys]] = []
-    edges = materialize(_simple(edges))
     for step in count():
+        edges = materialize(_shortcut(_simple(edges), seed=step))
         if edges.isEmpty():
             break
-        ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        hubs = HotKeys.find(ends, ["a"])
-        moves = materialize(_moves(ends, seed=step))
+        ends = edges.selectExpr("explode(array(a, b)) AS node", "b AS candidate")
+        hubs = HotKeys.find(ends, ["node"])
+        lowest = F.expr(f"min_by(candidate, xxhash64(candidate, {step})) AS target")
+        moves = materialize(ends.groupBy("node").agg(lowest))
         steps.append((moves, hubs))
-        edges = materialize(_contract(edges, moves, hubs))
+        for end in ("a", "b"):
+            moved = hubs.join(edges, moves.withColumnRenamed("node", end), [end])
+            edges = moved.drop(end).withColumnRenamed("target", end)
 
-    components = edges.selectExpr("a AS node", "b AS component")
+    components = edges.selectExpr("a AS node", "b AS component").limit(0)
     for moves, hubs in reversed(steps):
         later = components.withColumnRenamed("node", "target")
         components = hubs.join(moves, later, ["target"], "left").selectExpr(
@@ -47,15 +57,24 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _moves(ends: DataFrame, seed: int) -> DataFrame:
-    """The `target` of each `node`: the lowest-hashing among itself and its neighbours."""
-    better_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
-    target = F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS target")
-    return ends.selectExpr("a AS node", better_end).groupBy("node").agg(target)
+def _shortcut(edges: DataFrame, seed: int) -> DataFrame:
+    """The same connections, as edges from each node `a` to the lowest-hashing `b` found for it."""
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+            a, b, a_hash, b_hash = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.r_[a_hash, b_hash][first])
+            nodes, (left, right) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
 
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                low, high = np.sort([root[left], root[right]], axis=0)
+                np.minimum.at(root, high, low)
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = nodes != nodes[root]
+            yield pa.record_batch({"a": nodes[is_leaf], "b": nodes[root][is_leaf]})
 
-def _contract(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
-    for end in ("a", "b"):
-        moved = hubs.join(edges, moves.withColumnRenamed("node", end), [end])
-        edges = moved.drop(end).withColumnRenamed("target", end)
-    return _simple(edges)
+    hashed = edges.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_hash" for end in "ab"))
+    return hashed.mapInArrow(as_stars, "a bigint, b bigint")

@@ -58,7 +58,8 @@ def farm_sizes(leads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every numeric farm size, as `size`, with its store as the `clave` of the twelfth variable."""
     for name in {"tienda", "hectareas"} - set(leads.columns):
         leads = leads.withColumn(name, F.expr("string(NULL)"))
-    sizes = leads.where(cells.is_present("tienda")).withColumn("size", cells.number("hectareas"))
+    size = cells.read_once(cells.number("hectareas").alias("size"))
+    sizes = leads.where(cells.is_present("tienda")).select(*scope, "tienda", size)
     return sizes.where("size IS NOT NULL").selectExpr(
         *scope, f"'{MEAN_HECTARES}' AS variable", "tienda AS clave", "size"
     )
@@ -82,13 +83,10 @@ def top_answers(counts: DataFrame, top: int, scope: Sequence[str] = ()) -> DataF
     return counts.withColumn("rango", F.row_number().over(best_first)).where(f"rango <= {top}")
 
 
-def by_frequency(
-    counts: DataFrame, scope: Sequence[str] = (), sized_by: DataFrame | None = None
-) -> OrderedGroups:
+def by_frequency(counts: DataFrame, scope: Sequence[str] = ()) -> OrderedGroups:
     """Each variable's answers from the most frequent down, ties by text, numbered as `place`."""
     rows = counts.selectExpr("*", "-valor AS rarity")
-    variables = OrderedGroups.of(rows, [*scope, "variable"], ["rarity", "clave"], sized_by)
-    return variables.numbered("place")
+    return OrderedGroups.of(rows, [*scope, "variable"], ["rarity", "clave"]).numbered("place")
 
 
 def _all_ranked(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

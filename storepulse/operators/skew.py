@@ -13,6 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.storage.scratch import materialize
+
+# The session setting for the measured size up to which a lookup table is broadcast.
+BROADCAST_BYTES_SETTING = "spark.storepulse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # The session setting for the number of rows from which a key is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.storepulse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -46,6 +52,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are few but costly, which adaptive execution would give to one task."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or '0'})"
 
@@ -95,10 +106,27 @@ class HotKeys:
         return salted.join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether flat `rows`, measured and not estimated, are small enough to send to every task."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    widths = (
+        f"16 + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "16"
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`HotKeys.join` with the hot keys of `rows`, which should be cheap to read twice."""
+    """Join `rows`, in which a key may be hot, to a `lookup` with one row per key.
+
+    The lookup is computed first. If it turns out small, it is broadcast and `rows` aren't shuffled
+    at all. If not, the hot keys of `rows` are found and salted.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys.find(rows, keys).join(rows, lookup, keys, how)
 
 

@@ -1,7 +1,4 @@
-"""What prospects grow, want and object to, beyond the twelve market variables.
-
-Multiple-choice cells repeat a lot, so equal cells are counted first and each is split only once.
-"""
+"""What prospects grow, want and object to, beyond the twelve market variables."""
 
 from __future__ import annotations
 
@@ -36,10 +33,9 @@ def market_by_store(
         .join(totals, "variable")
         .selectExpr("variable", "clave", "valor / total AS network_share")
     )
-    compared = lookup_join(counts, network, ["variable", "clave"])
-    ranked = market.by_frequency(compared, ["tienda"], sized_by=counts).total("total", "valor")
-    listed = ranked.result().where(f"place <= {top} OR NOT {market.IS_LONG_TAILED}")
-    return listed.selectExpr(
+    ranked = market.by_frequency(counts, ["tienda"]).total("total", "valor").result()
+    listed = ranked.where(f"place <= {top} OR NOT {market.IS_LONG_TAILED}")
+    return lookup_join(listed, network, ["variable", "clave"]).selectExpr(
         "tienda",
         "variable",
         "clave",
@@ -82,20 +78,19 @@ def market_trends(leads: DataFrame, variables: Sequence[str] = TREND_VARIABLES)
 
 def crop_demand(leads: DataFrame) -> DataFrame:
     """Leads, stores and hectares per single crop. A farm's size is shared among its crops."""
-    size = F.greatest(cells.number("hectareas"), F.lit(0.0))
-    grouped = leads.groupBy("cultivos", *texts("tienda")).agg(
-        F.expr("count(*) AS leads"), F.sum(size).alias("hectareas")
+    farms = leads.select(
+        *texts("tienda"),
+        cells.read_once(
+            cells.choices("cultivos").alias("crops"),
+            F.greatest(cells.number("hectareas"), F.lit(0.0)).alias("size"),
+        ),
     )
-    crops = grouped.withColumn("crops", cells.choices("cultivos"))
-    return (
-        crops.selectExpr("*", "size(crops) AS crop_count", "explode(crops) AS crop")
-        .groupBy("crop")
-        .agg(
-            F.expr("sum(leads) AS leads"),
-            F.expr("sum(IF(crop_count = 1, leads, 0)) AS sole_leads"),
-            F.expr("count(DISTINCT tienda) AS stores"),
-            F.expr("sum(hectareas / crop_count) AS hectareas"),
-        )
+    crops = farms.selectExpr("tienda", "size", "size(crops) AS crop_count", "explode(crops) AS crop")
+    return crops.groupBy("crop").agg(
+        F.expr("count(*) AS leads"),
+        F.expr("count_if(crop_count = 1) AS sole_leads"),
+        F.expr("count(DISTINCT tienda) AS stores"),
+        F.expr("sum(size / crop_count) AS hectareas"),
     )
 
 
@@ -136,7 +131,10 @@ def crop_bundles(leads: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def barrier_pairs(visits: DataFrame) -> DataFrame:
-    """Barriers named in the same visit, with their lift and how often the prospect still wants to."""
+    """Barriers named in the same visit, with their lift and how many still want to buy.
+
+    Equal cells are counted first, so pairs are formed once per distinct answer, not per visit.
+    """
     distinct = visits.groupBy("limitantes_compra").agg(
         F.expr("count(*) AS visits"), F.expr(f"count_if({IS_INTERESTED}) AS interested")
     )

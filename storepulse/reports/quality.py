@@ -49,16 +49,26 @@ def rejected_rows(
     }
 
 
-def _weighted_cells(sheet: Sheet, rows: DataFrame) -> DataFrame:
-    """Every text cell with weight 1, and one of weight 0 so that an empty table still shows."""
+def _distinct_cells(sheet: Sheet, rows: DataFrame) -> DataFrame:
+    """Each text column's distinct cells with their number, as `weight`.
+
+    A null cell of weight 0 is added to every column, so that an empty table still shows.
+    """
     fields = [field for field in sheet.fields if field.type == "string"]
-    as_rows = ", ".join(
-        f"struct('{f.name}' AS column_name, {f.numeric} AS is_numeric, {f.name} AS cell)"
-        for f in fields
-    )
+    names = [field.name for field in fields]
     placeholder = rows.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS weight")
-    return union_all([rows.selectExpr("*", "1 AS weight"), placeholder]).selectExpr(
-        f"'{sheet.table}' AS dataset", "weight", f"inline(array({as_rows}))"
+    return (
+        union_all([rows.selectExpr(*names, "1 AS weight"), placeholder])
+        .selectExpr("weight", f"posexplode(array({', '.join(names)})) AS (position, cell)")
+        .groupBy("position", "cell")
+        .agg(F.expr("sum(weight) AS weight"))
+        .selectExpr(
+            f"'{sheet.table}' AS dataset",
+            f"array({quoted_list(names)})[position] AS column_name",
+            f"array({', '.join(str(field.numeric) for field in fields)})[position] AS is_numeric",
+            "cell",
+            "weight",
+        )
     )
 
 
@@ -68,16 +78,13 @@ def cell_profile(export: Export) -> DataFrame:
     Equal cells are counted first, so each distinct text is parsed and measured once.
     """
     column = ("dataset", "column_name", "is_numeric")
-    distinct = (
-        union_all(_weighted_cells(sheet, rows) for sheet, rows in export.by_sheet())
-        .groupBy(*column, "cell")
-        .agg(F.expr("sum(weight) AS weight"))
-        .select(
-            *column,
-            "weight",
+    distinct = union_all(_distinct_cells(sheet, rows) for sheet, rows in export.by_sheet()).select(
+        *column,
+        "weight",
+        cells.read_once(
             cells.text("cell").alias("text"),
             F.when(F.col("is_numeric"), cells.number("cell")).alias("number"),
-        )
+        ),
     )
     unreadable = "sum(IF(text IS NOT NULL AND number IS NULL, weight, 0))"
     profile = distinct.groupBy(*column).agg(

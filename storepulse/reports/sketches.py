@@ -18,10 +18,10 @@ def hectare_quantiles(leads: DataFrame, accuracy: int = 1_000) -> DataFrame:
     Each is one of the group's own values, whose rank is off by at most one in `accuracy`.
     """
     named = leads.where(cells.is_present("tienda"))
-    sizes = named.select("tienda", cells.number("hectareas").alias("size")).dropna()
+    sizes = named.select("tienda", cells.read_once(cells.number("hectareas").alias("size")))
     estimates = F.percentile_approx("size", list(QUANTILES.values()), accuracy)
-    groups = sizes.rollup("tienda").agg(F.expr("count(*) AS n"), estimates.alias("estimates"))
-    return groups.selectExpr(
+    groups = sizes.dropna().rollup("tienda")
+    return groups.agg(F.expr("count(*) AS n"), estimates.alias("estimates")).selectExpr(
         "tienda", "n", *(f"estimates[{n}] AS {name}" for n, name in enumerate(QUANTILES))
     )
 
@@ -32,9 +32,8 @@ def distinct_prospects(leads: DataFrame, log_buckets: int = 14) -> DataFrame:
     With the default 2 ** 14 HyperLogLog buckets the standard error is 0.8%, and groups of up to
     about a thousand prospects are counted almost exactly.
     """
-    placed = leads.where(cells.is_present("tienda")).select(
-        "tienda", creation_month().alias("month_start"), contacts.phone("telefono").alias("phone")
-    )
+    readings = (creation_month().alias("month_start"), contacts.phone("telefono").alias("phone"))
+    placed = leads.where(cells.is_present("tienda")).select("tienda", cells.read_once(*readings))
     levels = placed.dropna().groupingSets(
         [["tienda"], ["month_start"], []], "tienda", "month_start"
     )

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from storepulse.functions import cells
 from storepulse.functions.names import folded
 from storepulse.operators.ordered import OrderedGroups
-from storepulse.operators.skew import lookup_join, union_all
+from storepulse.operators.skew import lookup_join, over_all_tasks, union_all
 from storepulse.storage.scratch import materialize
 
-# The tags of `_neighbourhood` keys. A replaced character is tagged with its position, from 1.
+# What a known name's key stands for. With a character replaced, it is that position, from 1.
 _WHOLE_NAME, _SHORTENED_NAME = 0, -1
 
 
+def _with_folded(names: DataFrame) -> DataFrame:
+    return materialize(names.withColumn("folded", folded("tienda")))
+
+
 def name_variants(sheets: Iterable[DataFrame]) -> DataFrame:
     """Spellings that differ only in case, accents or white space, each with the most used one."""
     mentions = union_all(rows.select("tienda") for rows in sheets).where(cells.is_present("tienda"))
     counted = mentions.groupBy("tienda").agg(F.expr("count(*) AS row_count"))
-    spellings = materialize(counted.withColumn("folded", folded("tienda")))
+    spellings = _with_folded(counted)
     groups = spellings.groupBy("folded").agg(
         F.expr("min_by(tienda, struct(-row_count, tienda)) AS canonical"),
         F.expr("count(*) AS spellings"),
@@ -30,21 +34,19 @@ def name_variants(sheets: Iterable[DataFrame]) -> DataFrame:
     return variants.select("tienda", "folded", "canonical", "row_count")
 
 
-def _neighbourhood(whole_tags: dict[int, int], shortened_tag: int) -> str:
-    """SQL that gives a `folded` name its rows of `tag`, `text_hash` and `distance`."""
-    whole = ", ".join(
-        f"struct({tag} AS tag, unhex(sha(folded)) AS text_hash, {distance} AS distance)"
-        for tag, distance in whole_tags.items()
-    )
-    shortened = (
-        "transform(array_repeat(0, length(folded)),"
-        " (zero, i) -> unhex(sha(overlay(folded, '', i + 1, 1))))"
-    )
-    tagged = (
-        f"transform({shortened}, (hash, i) -> transform(array(i + 1, {shortened_tag}),"
-        " tag -> named_struct('tag', tag, 'text_hash', hash, 'distance', 1)))"
+def _keys(names: DataFrame, name_id: str, tags: str) -> DataFrame:
+    """Each `folded` name without the character at each `position`, or whole for position 0.
+
+    The text is reduced to a 128-bit hash, and appears once for each of the SQL array `tags`.
+    """
+    shortened = "IF(position = 0, folded, overlay(folded, '', position, 1)) AS shortened"
+    return (
+        over_all_tasks(names.select(name_id, "folded"), name_id)
+        .selectExpr("*", "explode(sequence(0, length(folded))) AS position")
+        .selectExpr(name_id, "position", shortened)
+        .selectExpr("*", "xxhash64(1, shortened) AS high", "xxhash64(2, shortened) AS low")
+        .selectExpr(name_id, "position", "high", "low", f"explode({tags}) AS tag")
     )
-    return f"inline(array({whole}) || flatten({tagged}))"
 
 
 def name_matches(results: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
@@ -58,29 +60,29 @@ def name_matches(results: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
     mentions = union_all(
         [results.selectExpr("tienda", "true AS is_known"), *(o.select("tienda") for o in others)]
     )
-    counted = mentions.where(cells.is_present("tienda")).groupBy("tienda")
-    names = materialize(
-        counted.agg(
-            F.expr("-count(is_known) AS rarity"), F.expr("count(*) AS row_count")
-        ).withColumn("folded", folded("tienda"))
+    counted = (
+        mentions.where(cells.is_present("tienda"))
+        .groupBy("tienda")
+        .agg(F.expr("-count(is_known) AS rarity"), F.expr("count(*) AS row_count"))
     )
+    names = _with_folded(counted)
     # Keys carry a short number or hash instead of the name, which may be long.
     by_preference = OrderedGroups.of(names.where("rarity < 0"), [], ["rarity", "tienda"])
     known = by_preference.numbered("preference").result()
     unknown = names.where("rarity = 0").selectExpr("*", "unhex(sha(tienda)) AS name_hash")
 
-    offers = (
-        known.selectExpr("preference", _neighbourhood({_WHOLE_NAME: 0}, _SHORTENED_NAME))
-        .groupBy("tag", "text_hash")
-        .agg(F.expr("min(preference) AS preference"))
-    )
+    known_tags = f"IF(position = 0, array({_WHOLE_NAME}), array(position, {_SHORTENED_NAME}))"
+    wanted_tags = f"array({_WHOLE_NAME}, IF(position = 0, {_SHORTENED_NAME}, position))"
+    distance = f"IF(position = 0 AND tag = {_WHOLE_NAME}, 0, 1) AS distance"
+    key = ["high", "low", "tag"]
+    offers = _keys(known, "preference", known_tags).groupBy(*key)
     best = (
-        unknown.selectExpr(
-            "name_hash", _neighbourhood({_WHOLE_NAME: 0, _SHORTENED_NAME: 1}, _WHOLE_NAME)
-        )
-        .join(offers, ["tag", "text_hash"])
+        _keys(unknown, "name_hash", wanted_tags)
+        # Spark sizes both sides by the names they came from, and might broadcast all their keys.
+        .hint("merge")
+        .join(offers.agg(F.expr("min(preference) AS preference")), key)
         .groupBy("name_hash")
-        .agg(F.expr("min(struct(distance, preference)) AS best"))
+        .agg(F.expr(f"min(struct({distance}, preference)) AS best"))
         .select("name_hash", "best.*")
         .join(known.selectExpr("preference", "tienda AS suggestion"), "preference")
     )

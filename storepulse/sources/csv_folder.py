@@ -1,20 +1,22 @@
-"""Reading the five weekly exports from a folder, with Spark's CSV reader.
+"""Reading the five weekly exports from a folder.
 
 An export is one file, or a folder of that name whose files each have a header. Every file is read
-in its own encoding and by its own header. A file is split between tasks unless a cell in it holds a
-line break; Spark can only stream such a file from its start, so deliver a very large one in parts.
+in its own encoding and by its own header, and a large one by many tasks. Spark's CSV reader takes
+the files that have one record per line; `csv_multiline` takes the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.cells import read_once
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
 from storepulse.sources import csv_text
+from storepulse.sources.csv_multiline import whole_record_pieces
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet
 from storepulse.storage.paths import Folder
@@ -68,46 +70,65 @@ def read_sheet(
 
 
 def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The export's files, in groups that one CSV scan can read.
+    """The export's files, in groups that one scan can read.
 
     Spark would silently garble Latin-1 as UTF-8 and binds columns by position, so a first pass over
-    the lines finds each file's encoding and first line, and whether any record spans lines.
+    the lines finds each file's encoding and header, and whether any record spans lines.
     """
     lines = spark.read.text(path).select(
         F.expr("_metadata.file_path AS file"),
-        F.expr("IF(_metadata.file_block_start = 0, xxhash64(value), NULL) AS early_line"),
-        F.expr("value != '' AS has_text"),
+        F.expr("_metadata.file_block_start = 0 AND value != '' AS is_early"),
+        F.expr("xxhash64(value) AS line_hash"),
         F.expr("is_valid_utf8(value) AS is_utf8"),
-        csv_text.ends_inside_quotes("value").alias("is_multiline"),
+        csv_text.is_regular("value").alias("is_regular"),
     )
+    # A header that goes on in the next line can't be compared, so its file forms its own group.
+    header = "first(IF(is_regular, line_hash, xxhash64(file))) FILTER (WHERE is_early)"
     files = lines.groupBy("file").agg(
-        F.expr("first(early_line, true) FILTER (WHERE has_text) AS first_line"),
+        F.expr(f"{header} AS header"),
         F.expr("bool_and(is_utf8) AS is_utf8"),
-        F.expr("bool_or(is_multiline) AS is_multiline"),
+        F.expr("bool_and(is_regular) AS is_regular"),
     )
     paths = F.expr("sort_array(collect_list(url_decode(replace(file, '+', '%2B')))) AS paths")
-    return files.groupBy("first_line", "is_utf8", "is_multiline").agg(paths).collect()
-
-
-def _reader(spark: SparkSession, is_utf8: bool, is_multiline: bool) -> DataFrameReader:
-    encoding = "UTF-8" if is_utf8 else "ISO-8859-1"
-    return spark.read.options(encoding=encoding, multiLine=is_multiline, escape='"')
+    return files.groupBy("header", "is_utf8", "is_regular").agg(paths).collect()
 
 
 def _read_layout(
     spark: SparkSession, layout: Row, sheet: Sheet, header_map: HeaderMap
 ) -> DataFrame:
-    sample = layout.paths[0]
-    headers = _reader(spark, layout.is_utf8, is_multiline=True).csv(sample).first()
-    if headers is None:
-        raise ExportError(f"{sample} has no header")
-
-    surplus = f"cell_{len(headers)}"
-    schema = ", ".join(f"cell_{position} string" for position in range(len(headers) + 1))
-    reader = _reader(spark, layout.is_utf8, layout.is_multiline).schema(schema)
-    refusal = "raise_error(_metadata.file_path || ' has a record with more cells than its header')"
-    rows = reader.csv(layout.paths, header=True).where(f"IF({surplus} IS NULL, true, {refusal})")
     try:
-        return header_map.bind(rows, sheet, headers)
+        if layout.header is None:
+            raise ExportError("there is no header")
+        read = _read_regular if layout.is_regular else _read_multiline
+        headers, rows = read(spark, layout.paths, "UTF-8" if layout.is_utf8 else "ISO-8859-1")
+        refusal = "raise_error(file || ' has a record with more cells than its header')"
+        return header_map.bind(rows.where(f"IF(surplus != '', {refusal}, true)"), sheet, headers)
     except ExportError as error:
-        raise ExportError(f"{error} (in {sample})") from None
+        raise ExportError(f"{error} (reading {layout.paths[0]})") from None
+
+
+def _read_regular(
+    spark: SparkSession, paths: list[str], encoding: str
+) -> tuple[list[str], DataFrame]:
+    """The headers, and rows of one cell for each of them, a `surplus` cell and the `file`."""
+    options = {"encoding": encoding, "escape": '"'}
+    headers = list(spark.read.csv(paths[0], multiLine=True, **options).first() or [])
+    schema = "".join(f"cell_{n} string, " for n in range(len(headers))) + "surplus string"
+    rows = spark.read.csv(paths, schema, header=True, **options)
+    return headers, rows.selectExpr("*", "_metadata.file_path AS file")
+
+
+def _read_multiline(
+    spark: SparkSession, paths: list[str], encoding: str
+) -> tuple[list[str], DataFrame]:
+    """The same as `_read_regular`, for files that Spark's reader can't split."""
+    pieces = whole_record_pieces(spark, paths, encoding)
+    header = pieces.where("is_first").select(csv_text.first_record("text").alias("header"))
+    headers = header.select(csv_text.fields("header")).first()[0]
+    records = (
+        pieces.select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
+        .where("position > 0 OR NOT is_first")
+        .select("file", read_once(csv_text.fields("record").alias("cells")))
+    )
+    cells = (f"get(cells, {n}) AS cell_{n}" for n in range(len(headers)))
+    return headers, records.selectExpr(*cells, f"get(cells, {len(headers)}) AS surplus", "file")

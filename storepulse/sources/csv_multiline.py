@@ -1,0 +1,93 @@
+"""Splitting CSV files whose cells hold line breaks.
+
+The lead export is one file, the largest of the five, and its notes span lines. Spark's `multiLine`
+mode would give all of it to one task, since a task that starts in the middle can't tell whether it
+is inside a quoted cell. It would also accept a file that was cut off inside one.
+
+So the files are read as plain lines, in parallel, and gathered into chunks. Each chunk records how
+it would end for either way it could begin. A running total over those flags, one small row per
+chunk, tells how each really begins, and the few chunks that cut through a record are joined up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storepulse.operators.ordered import OrderedGroups
+from storepulse.operators.skew import lookup_join
+from storepulse.sources.csv_text import ends_inside_quotes
+from storepulse.sources.sheets import ExportError
+from storepulse.storage.scratch import materialize, stage
+
+CHUNK_LINES = 4_000
+
+_CHUNK = ("file", "offset", "chunk")
+
+
+def whole_record_pieces(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Each `file` as pieces of `text` that hold whole records. The header's piece `is_first`.
+
+    Raises:
+        ExportError: A file ends inside a quoted cell.
+    """
+    chunks = stage(_chunks(spark, paths, encoding), "csv-chunks")
+    seams = materialize(_seams(chunks.drop("text")))
+    if cut_off := seams.where("is_last AND ends_inside").first():
+        raise ExportError(f"{cut_off.file} ends inside a quoted cell")
+
+    special = seams.where("piece = 1 OR starts_inside OR ends_inside").select(*_CHUNK, "piece")
+    placed = lookup_join(chunks, special, _CHUNK, "left")
+    in_order = "sort_array(collect_list(struct(offset, chunk, text))).text"
+    joined_up = (
+        placed.where("piece IS NOT NULL")
+        .groupBy("file", "piece")
+        .agg(F.expr(f"array_join({in_order}, '') AS text"))
+        .selectExpr("file", "piece = 1 AS is_first", "text")
+    )
+    intact = placed.where("piece IS NULL").selectExpr("file", "false AS is_first", "text")
+    return joined_up.unionByName(intact)
+
+
+def _chunks(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Runs of lines, and whether each ends inside quotes if it begins outside or inside them."""
+    line = "value" if encoding == "UTF-8" else f"decode(binary(value), '{encoding}')"
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS number",
+        f"{line} AS line",
+    )
+    in_order = "sort_array(collect_list(struct(number, line))).line"
+    chunks = lines.groupBy("file", "offset", F.expr(f"number div {CHUNK_LINES} AS chunk"))
+    return chunks.agg(F.expr(rf"array_join({in_order}, '\n') || '\n' AS text")).withColumns(
+        {
+            "from_outside": ends_inside_quotes(F.col("text")),
+            "from_inside": ends_inside_quotes(F.concat(F.lit('"'), "text")),
+        }
+    )
+
+
+def _seams(flags: DataFrame) -> DataFrame:
+    """Whether each chunk `starts_inside` and `ends_inside` quotes, and the `piece` it belongs to.
+
+    A chunk either keeps the state, flips it, or ends the same way whatever it was. The state after
+    it is that of the last chunk of the third kind, flipped as often as chunks since then have.
+    """
+    settled = "struct(offset, chunk, int(from_outside) + flips AS parity)"
+    ends_inside = "(flips + coalesce(settled.parity, 0)) % 2 = 1"
+    seams = (
+        OrderedGroups.of(flags, ["file"], ["offset", "chunk"])
+        .running_sum("flips", "int(from_outside AND NOT from_inside)")
+        .running_max("settled", f"IF(from_outside = from_inside, {settled}, NULL)")
+        .previous("starts_inside", ends_inside)
+        .following("has_next", "true")
+        .running_sum("piece", "IF(starts_inside, 0, 1)")
+    )
+    return seams.result().selectExpr(
+        *_CHUNK,
+        "piece",
+        "starts_inside",
+        f"{ends_inside} AS ends_inside",
+        "has_next IS NULL AS is_last",
+    )

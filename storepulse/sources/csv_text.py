@@ -1,4 +1,4 @@
-"""Column expressions for CSV files that arrive as values of a column.
+"""Column expressions for CSV text that is the value of a column.
 
 Spark's CSV reader works on paths, with one encoding and one column order per scan, and `from_csv`
 takes a single record. Neither can tell that a file was cut off inside a quoted field. These
@@ -89,7 +89,13 @@ def is_well_formed(text: str, width: str) -> Column:
     return F.expr(f"{text} RLIKE concat({quoted(before_limit)}, {width} - 1, {quoted(after_limit)})")
 
 
-def ends_inside_quotes(line: str) -> Column:
-    """Whether a record that starts on this line goes on in the next one."""
-    complete = quoted(rf"\A{_RECORD}\z")
-    return F.expr(f"""contains({line}, '"') AND NOT {line} RLIKE {complete}""")
+def is_regular(line: str) -> Column:
+    """Whether a line is a whole record in which nothing follows a field's closing quote."""
+    field = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+    return ~F.col(line).contains('"') | F.col(line).rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts with a record stops in the middle of a quoted field."""
+    # An opening quote is one at the start of a field; everything else can be skipped in bulk.
+    return ~text.rlike(rf'\A(?:[^"]++|(?<=[^,\n])"|"{_INSIDE_QUOTES}")*+\z')

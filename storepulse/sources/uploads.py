@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted, quoted_list
 from storepulse.operators.skew import spread, task_count
 from storepulse.sources import csv_text
@@ -150,7 +151,7 @@ class Uploads:
     def usable_folders(self) -> DataFrame:
         """The zone and week of every folder with five accepted files."""
         counted = self.accepted().groupBy(*FOLDER).count()
-        return counted.where(f"count = {len(SHEETS)}").select(*FOLDER)
+        return materialize(counted.where(f"count = {len(SHEETS)}").select(*FOLDER))
 
     def records(
         self, sheet: Sheet, columns: Sequence[str] = (), folders: DataFrame | None = None
@@ -198,11 +199,10 @@ def _read_records(files: DataFrame, chosen: DataFrame, columns: Sequence[str]) -
         .repartition(task_count(files.sparkSession), "file_id", "lane")
         .join(layouts, ["file_id", "lane"])
     )
-    # Splitting inside a generator keeps Catalyst from repeating it in every pushed-down filter.
     split = (
         blocks.select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
         .where("block_number > 0 OR position > 0")
-        .select(*layouts.columns, F.explode(F.array(csv_text.fields("record"))).alias("cells"))
+        .select(*layouts.columns, read_once(csv_text.fields("record").alias("cells")))
     )
     return split.selectExpr(
         *carried,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, partitioned
 
+# The most rows whose key hashes, of eight bytes each, are sent to every task.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _BUCKET = "bucket"
 
 
@@ -43,36 +46,63 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {self._bucket_count})")
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some buckets."""
-        return self.tables.read(self.name, buckets).drop(_BUCKET)
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets in which the keys of `rows` lie."""
-        return rows.agg(F.collect_set(self._bucket())).first()[0]
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.tables.read(self.name).drop(_BUCKET)
 
     def replace(self, rows: DataFrame, buckets: Sequence[int] | None = None) -> Write:
         """`rows` as the whole content of the table, or of some buckets."""
         bucketed = rows.withColumn(_BUCKET, self._bucket())
         return partitioned(bucketed, _BUCKET, buckets, {"buckets": self._bucket_count})
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Write:
-        """Fold a batch into the table.
+    def affected_by(self, batch: DataFrame) -> Affected:
+        """Split the stored rows into those that `batch` may change and those it can't.
 
-        `combine` reduces any mix of stored and new rows to those worth keeping for each key, in
-        the same columns. It runs on the batch first, so a busy key arrives already reduced.
+        A batch of checked size broadcasts the hashes of its keys, and the other rows of its buckets
+        are copied without a shuffle. A larger batch takes its buckets whole.
         """
         if self.name not in self.tables:
-            return self.replace(combine(batch))
-        batch = materialize(combine(batch))
-        buckets = self.buckets_of(batch)
-        return self.replace(combine(self.read(buckets).unionByName(batch)), buckets)
+            return Affected(self, None, batch.limit(0), None)
+        buckets, size = batch.agg(F.collect_set(self._bucket()), F.count("*")).first()
+        stored = self.tables.read(self.name, buckets)
+        if size > MAX_BROADCAST_KEYS:
+            return Affected(self, buckets, stored.drop(_BUCKET), None)
+        hashes = F.broadcast(batch.select(F.xxhash64(*self.keys).alias("key_hash")))
+        is_named = F.xxhash64(*self.keys) == F.col("key_hash")
+        named = stored.join(hashes, is_named, "left_semi").drop(_BUCKET)
+        return Affected(self, buckets, named, stored.join(hashes, is_named, "left_anti"))
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Write:
+        """Fold a batch, which is read more than once, into the table.
+
+        `combine` reduces any mix of stored and new rows to the one worth keeping for each key, in
+        the same columns.
+        """
+        affected = self.affected_by(batch)
+        return affected.replaced_by(combine(affected.rows.unionByName(batch)))
 
     def upsert(self, rows: DataFrame) -> Write:
         """Put `rows` in the place of the stored rows with the same non-null keys."""
         if self.name not in self.tables:
             return self.replace(rows)
         rows = materialize(rows)
-        buckets = self.buckets_of(rows)
-        untouched = self.read(buckets).join(rows, list(self.keys), "left_anti")
-        return self.replace(rows.unionByName(untouched), buckets)
+        affected = self.affected_by(rows)
+        others = affected.rows.join(rows, list(self.keys), "left_anti")
+        return affected.replaced_by(rows.unionByName(others))
+
+
+@dataclass(frozen=True)
+class Affected:
+    """Stored `rows` that include all with a batch's keys, and the `bystanders` in their buckets."""
+
+    table: KeyedTable
+    buckets: Sequence[int] | None
+    rows: DataFrame
+    bystanders: DataFrame | None
+
+    def replaced_by(self, rows: DataFrame) -> Write:
+        """The table with `rows` instead of the affected ones."""
+        write = self.table.replace(rows, self.buckets)
+        if self.bystanders is None:
+            return write
+        return replace(write, rows=write.rows.unionByName(self.bystanders))

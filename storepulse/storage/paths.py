@@ -44,11 +44,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._at(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
+        if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")

@@ -17,19 +17,13 @@ from storepulse.streaming.runtime import maintain
 
 FUNNEL = "funnel"
 WEEKLY_LEADS = "weekly_leads"
-MARKET_TALLIES = "market_tallies"
 MARKET_PROFILE = "market_profile"
 
 
-def funnel_table(tables: TableSet) -> KeyedTable:
-    """Where `start_funnel` keeps its result."""
-    return KeyedTable(tables, FUNNEL, ["tienda"])
-
-
 def start_funnel(
     leads: DataFrame, visits: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's funnel and conversion rates current.
+    """Keep each store's funnel and conversion rates current, in the table `FUNNEL`.
 
     The two streams feed one aggregate instead of a join, so the state is one row per store. Visits
     wait in it until the store has its first lead.
@@ -41,10 +35,10 @@ def start_funnel(
     )
     rates = funnel.conversion_rates(totals.where("leads > 0").drop("leads"))
 
-    def writes(changed: DataFrame, tables: TableSet) -> dict[str, Write]:
-        return {FUNNEL: funnel_table(tables).upsert(changed)}
+    def writes(all_stores: DataFrame, _: TableSet) -> dict[str, Write]:
+        return {FUNNEL: Write(all_stores)}
 
-    return maintain(rates, output, FUNNEL, writes, every)
+    return maintain(rates, output, FUNNEL, writes, every, "complete")
 
 
 def weekly_leads_table(tables: TableSet) -> KeyedTable:
@@ -85,12 +79,8 @@ def start_market_profile(leads: DataFrame, output: str, every: str | None = None
     Every answer keeps its tally, so one that climbs into a top eight arrives with its full count.
     """
 
-    def writes(changed: DataFrame, tables: TableSet) -> dict[str, Write]:
-        tallies = materialize(changed)
-        if MARKET_TALLIES in tables:
-            others = tables.read(MARKET_TALLIES).join(tallies, ["variable", "clave"], "left_anti")
-            tallies = materialize(tallies.unionByName(others))
-        return {MARKET_TALLIES: Write(tallies), MARKET_PROFILE: Write(market.rank(tallies))}
+    def writes(all_tallies: DataFrame, _: TableSet) -> dict[str, Write]:
+        return {MARKET_PROFILE: Write(market.rank(materialize(all_tallies)))}
 
     tallies = market.tally(market.farm_sizes(leads), market.answers(leads, LEAD_ANSWERS))
-    return maintain(tallies, output, MARKET_PROFILE, writes, every)
+    return maintain(tallies, output, MARKET_PROFILE, writes, every, "complete")

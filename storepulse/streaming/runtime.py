@@ -34,9 +34,14 @@ def writer(rows: DataFrame, output: str, every: str | None) -> DataStreamWriter:
 
 
 def maintain(
-    rows: DataFrame, output: str, table: str, writes_for: BatchWrites, every: str | None
+    rows: DataFrame,
+    output: str,
+    table: str,
+    writes_for: BatchWrites,
+    every: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Commit `writes_for(batch, tables)` exactly once for each batch of new or updated `rows`.
+    """Commit `writes_for(batch, tables)` exactly once for each batch of `rows` in output `mode`.
 
     The batch's number is committed with the data, as a note on `table`. Spark repeats a batch if
     it stops between that commit and its own; the note makes the repeat change nothing.
@@ -55,4 +60,4 @@ def maintain(
         writes[table] = replace(writes[table], notes={**writes[table].notes, "batch": number})
         tables.commit(writes)
 
-    return writer(rows, output, every).outputMode("update").foreachBatch(commit_batch).start()
+    return writer(rows, output, every).outputMode(mode).foreachBatch(commit_batch).start()

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from storepulse.operators.skew import HOT_KEY_ROWS_SETTING
+from storepulse.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from storepulse.session import start_session
 from storepulse.storage.table_set import TableSet
 from tests.support import made_up
@@ -51,9 +51,11 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat any key with more than three rows as too large for one task."""
+    """Treat any key with more than three rows as too large for one task, and no lookup as small."""
     spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    spark.conf.set(BROADCAST_BYTES_SETTING, "0")
     yield
+    spark.conf.unset(BROADCAST_BYTES_SETTING)
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 

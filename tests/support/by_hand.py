@@ -1,4 +1,4 @@
-"""Uploaded files read the slow and obvious way: one character and one folder at a time."""
+"""Cells, files and graphs handled the slow and obvious way, to hold the Spark jobs against."""
 
 from functools import cache
 from itertools import pairwise
@@ -115,3 +115,18 @@ class UploadsByHand:
 def successive(folders: list) -> list:
     """Each of the sorted folders that has a predecessor in its zone, after that predecessor."""
     return [(earlier, later) for earlier, later in pairwise(folders) if earlier[0] == later[0]]
+
+
+def connected_sets(edges) -> list[set]:
+    neighbours = {}
+    for a, b in edges:
+        neighbours.setdefault(a, set()).add(b)
+        neighbours.setdefault(b, set()).add(a)
+    found = []
+    while neighbours:
+        reached, frontier = set(), {next(iter(neighbours))}
+        while frontier:
+            reached |= frontier
+            frontier = set().union(*(neighbours.pop(node) for node in frontier)) - reached
+        found.append(reached)
+    return found

@@ -106,6 +106,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     sizes = (400, 300, 900, 400, 150)
     sheets = {sheet.table: odd_rows(rng, sheet, size) for sheet, size in zip(SHEETS, sizes)}
+    for row in sheets["rep_kpis"][::2]:
+        row |= {name: str(rng.randrange(1, 5)) for name in row if name.startswith("meta")}
     for row, name in zip(sheets["crm_leads"][::7] + sheets["field_visits"][::7], _MISTYPED * 9):
         row["tienda"] = name
     others = {"lead_edits": _odd_edits(rng), "export_files": _odd_uploads(rng)}
@@ -177,7 +179,7 @@ def _odd_file(rng: random.Random, sheet: Sheet, fault: str | None) -> bytes:
     rng.shuffle(fields)
     header = [rng.choice([f.header, f.header, _other_header(f.name)]) for f in fields]
     header += [rng.choice(["Sobrante", "", header[0]])]
-    rows = odd_rows(rng, sheet, rng.choice([0, 12, 40, 40, 40, 40]))
+    rows = odd_rows(rng, sheet, 0 if fault == "only a header" else rng.choice([12, 40, 40]))
     records = [[row[f.name] for f in fields] + ["x"] for row in rows]
     records = [record[: rng.choice([3] + [99] * 9)] for record in records] + [[], [""] * 3]
     if fault == "long record":
@@ -195,6 +197,8 @@ def _odd_uploads(rng: random.Random) -> list[dict]:
         ("Sierra/Alta", 2, 1): "absent",
         ("Selva", 0, 3): "empty",
         ("Selva", 0, 2): "lacks a column",
+        ("Costa", 0, 4): "only a header",
+        **{("Sierra/Alta", 3, sheet): "only a header" for sheet in range(5)},
     }
     uploads = [("Perdida", WEEKS[0], "crm.csv", 0, b"Tienda\nNorte\n")]
     for zone, weeks in {"Costa": 4, "Sierra/Alta": 4, "Selva": 1}.items():
