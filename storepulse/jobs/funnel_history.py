@@ -59,7 +59,7 @@ class FunnelHistory:
         funnel = store_funnel(leads, visits, FOLDER)
         self.tables.commit(
             {
-                HISTORY: partitioned(funnel, "semana", weeks, notes=finished),
+                HISTORY: partitioned(funnel, "semana", weeks).noting(**finished),
                 SKIPPED: partitioned(uploads.faults(), "semana", weeks),
             }
         )

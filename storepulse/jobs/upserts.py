@@ -85,9 +85,10 @@ class LiveFunnel(LeadTable):
 
     def _merge(self, versions: DataFrame) -> None:
         affected = self.versions.affected_by(versions)
-        after = materialize(latest_versions(affected.rows.unionByName(versions)))
-        changes = [_count(affected.rows, -1), _count(after, 1)]
-        counts = _add(*changes, self.counts()) if self.COUNTS in self.tables else changes[1]
+        after = materialize(latest_versions(affected.together_with(versions)))
+        counts = _count(after, 1)
+        if self.COUNTS in self.tables:
+            counts = _add(self.counts(), _count(affected.rows(), -1), counts)
         self.tables.commit(
             {self.versions.name: affected.replaced_by(after), self.COUNTS: Write(counts)}
         )

@@ -16,6 +16,9 @@ from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, json_records
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
+# A zone's name, or its hash if the name might be too long for a folder once it is escaped.
+_ZONE_FOLDER = "IF(octet_length(zona) BETWEEN 1 AND 80, zona, sha(zona))"
+
 
 def publish_snapshots(
     uploads: Uploads, output: TableSet, thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -30,7 +33,8 @@ def publish_snapshots(
     dashboard = Dashboard.of(export, thresholds, FOLDER, keep_unbound=True)
     built = snapshots(dashboard, folders, run_date=F.col("semana"))
     documents = materialize(over_all_tasks(built, *FOLDER))
-    files = Write(documents.select(*FOLDER, "document"), "text", ("semana", "zona"))
+    placed = documents.selectExpr("semana", f"{_ZONE_FOLDER} AS zona", "document")
+    files = Write(placed, "text", partition_by=("semana", "zona"))
     output.commit({"documents": files, "skipped_folders": json_records(uploads.faults())})
     return documents
 

@@ -46,10 +46,9 @@ def month_tallies(
     )
 
 
-def add_month_tallies(some: DataFrame, more: DataFrame) -> DataFrame:
-    """The `month_tallies` of two sets of rows together, from the tallies of each."""
-    months = some.unionByName(more).groupBy("tienda", "anio", "month_number")
-    return months.agg(
+def merge_month_tallies(tallies: DataFrame) -> DataFrame:
+    """The `month_tallies` of several sets of rows together, from the tallies of each."""
+    return tallies.groupBy("tienda", "anio", "month_number").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(zero_rows) AS zero_rows"),
         F.expr("max(last_row) AS last_row"),

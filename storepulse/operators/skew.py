@@ -46,10 +46,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out a scan of fewer files than there are cores; leave a larger one where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Share out a scan that would leave most cores idle; leave a larger one where it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:

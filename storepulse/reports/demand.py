@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,22 +98,27 @@ def crop_demand(leads: DataFrame) -> DataFrame:
 def crop_bundles(leads: DataFrame, one_in: int = 500) -> DataFrame:
     """Every set of crops that at least one in `one_in` farms with any crop grows together.
 
-    Sets grow one crop at a time, in text order, and only frequent sets grow further. Each carries
-    the remaining crops of its baskets, with equal remainders merged, so after the first pass the
-    work depends on the number of distinct baskets and not on the number of leads.
+    Rare crops are dropped first, since no frequent set can hold one. Sets then grow one crop at a
+    time, in text order, and only frequent sets grow further. Each carries the remaining crops of
+    its baskets, with equal remainders merged, so after the first pass the work depends on the
+    number of distinct baskets and not on the number of leads.
     """
     distinct = leads.groupBy("cultivos").agg(F.expr("count(*) AS weight"))
-    growing = materialize(
-        distinct.select(
-            F.expr("string(NULL) AS crops"),
-            F.sort_array(cells.choices("cultivos")).alias("rest"),
-            "weight",
-        ).where("size(rest) > 0")
+    crops = F.posexplode(cells.choices("cultivos")).alias("place", "crop")
+    mentions = materialize(distinct.select("*", crops))
+    total = mentions.where("place = 0").agg(F.expr("coalesce(sum(weight), 0)")).first()[0]
+
+    def frequent(rows: DataFrame, key: str) -> DataFrame:
+        counted = rows.groupBy(key).agg(F.expr("sum(weight) AS baskets"))
+        return counted.where(f"baskets * {one_in} >= {total}")
+
+    growing = (
+        lookup_join(mentions, frequent(mentions, "crop"), ["crop"], "left_semi")
+        .groupBy("cultivos", "weight")
+        .agg(F.expr("string(NULL) AS crops"), F.expr("sort_array(collect_list(crop)) AS rest"))
     )
-    total = growing.agg(F.expr("coalesce(sum(weight), 0)")).first()[0]
-
     levels = []
-    while not levels or not growing.isEmpty():
+    for crop_count in count(1):
         grown = materialize(
             growing.selectExpr("*", "posexplode(rest) AS (position, crop)")
             .groupBy(
@@ -121,10 +127,11 @@ def crop_bundles(leads: DataFrame, one_in: int = 500) -> DataFrame:
             )
             .agg(F.expr("sum(weight) AS weight"))
         )
-        counted = grown.groupBy("crops").agg(F.expr("sum(weight) AS baskets"))
-        frequent = counted.where(f"baskets * {one_in} >= {total}")
-        levels.append(frequent.withColumn("crop_count", F.lit(len(levels) + 1)))
-        growing = grown.where("size(rest) > 0").join(frequent, "crops", "left_semi")
+        levels.append(frequent(grown, "crops").withColumn("crop_count", F.lit(crop_count)))
+        unfinished = grown.where("size(rest) > 0")
+        if unfinished.isEmpty():
+            break
+        growing = unfinished.join(levels[-1], "crops", "left_semi")
     return union_all(levels).selectExpr(
         "crops", "crop_count", "baskets", f"try_divide(baskets, {total}) AS support"
     )

@@ -21,7 +21,9 @@ from storepulse.functions.literals import quoted
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _NOT_EMPTY = r"(?!\r?\n|\z)"
-_RECORD = rf"{_NOT_EMPTY}{_FIELD}(?:,{_FIELD})*+"
+# A quote in the middle of a field, or a whole quoted stretch. Records can be found by these alone.
+_QUOTING = rf'(?<=[^,\n])"|"{_INSIDE_QUOTES}"'
+_RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTING})++'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = rf"(?:\r?\n|\z){_EMPTY_LINES}"
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
@@ -97,5 +99,4 @@ def is_regular(line: str) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts with a record stops in the middle of a quoted field."""
-    # An opening quote is one at the start of a field; everything else can be skipped in bulk.
-    return ~text.rlike(rf'\A(?:[^"]++|(?<=[^,\n])"|"{_INSIDE_QUOTES}")*+\z')
+    return ~text.rlike(rf'\A(?:[^"]++|{_QUOTING})*+\z')

@@ -14,6 +14,9 @@ from storepulse.storage.table_set import TableSet, Write, partitioned
 # The most rows whose key hashes, of eight bytes each, are sent to every task.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Copying rows in place leaves one more small file per bucket, so now and then all are gathered.
+_COMPACT_EVERY = 16
+
 _BUCKET = "bucket"
 
 
@@ -53,24 +56,20 @@ class KeyedTable:
     def replace(self, rows: DataFrame, buckets: Sequence[int] | None = None) -> Write:
         """`rows` as the whole content of the table, or of some buckets."""
         bucketed = rows.withColumn(_BUCKET, self._bucket())
-        return partitioned(bucketed, _BUCKET, buckets, {"buckets": self._bucket_count})
+        return partitioned(bucketed, _BUCKET, buckets).noting(buckets=self._bucket_count)
 
     def affected_by(self, batch: DataFrame) -> Affected:
-        """Split the stored rows into those that `batch` may change and those it can't.
+        """The part of the table that holds the keys of `batch`.
 
         A batch of checked size broadcasts the hashes of its keys, and the other rows of its buckets
         are copied without a shuffle. A larger batch takes its buckets whole.
         """
         if self.name not in self.tables:
-            return Affected(self, None, batch.limit(0), None)
+            return Affected(self)
         buckets, size = batch.agg(F.collect_set(self._bucket()), F.count("*")).first()
-        stored = self.tables.read(self.name, buckets)
-        if size > MAX_BROADCAST_KEYS:
-            return Affected(self, buckets, stored.drop(_BUCKET), None)
-        hashes = F.broadcast(batch.select(F.xxhash64(*self.keys).alias("key_hash")))
-        is_named = F.xxhash64(*self.keys) == F.col("key_hash")
-        named = stored.join(hashes, is_named, "left_semi").drop(_BUCKET)
-        return Affected(self, buckets, named, stored.join(hashes, is_named, "left_anti"))
+        if size > MAX_BROADCAST_KEYS or self.tables.version % _COMPACT_EVERY == 0:
+            return Affected(self, buckets)
+        return Affected(self, buckets, batch.select(F.xxhash64(*self.keys).alias("key_hash")))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Write:
         """Fold a batch, which is read more than once, into the table.
@@ -79,7 +78,7 @@ class KeyedTable:
         the same columns.
         """
         affected = self.affected_by(batch)
-        return affected.replaced_by(combine(affected.rows.unionByName(batch)))
+        return affected.replaced_by(combine(affected.together_with(batch)))
 
     def upsert(self, rows: DataFrame) -> Write:
         """Put `rows` in the place of the stored rows with the same non-null keys."""
@@ -87,22 +86,46 @@ class KeyedTable:
             return self.replace(rows)
         rows = materialize(rows)
         affected = self.affected_by(rows)
-        others = affected.rows.join(rows, list(self.keys), "left_anti")
+        others = affected.rows().join(rows, list(self.keys), "left_anti")
         return affected.replaced_by(rows.unionByName(others))
 
 
 @dataclass(frozen=True)
 class Affected:
-    """Stored `rows` that include all with a batch's keys, and the `bystanders` in their buckets."""
+    """The part of a table that a batch may change. It can be wider than the batch's own keys.
+
+    Attributes:
+        table: The table.
+        buckets: Where the part lies. None starts the table afresh, without any stored row.
+        key_hashes: The keys within those buckets. None takes the buckets whole.
+    """
 
     table: KeyedTable
-    buckets: Sequence[int] | None
-    rows: DataFrame
-    bystanders: DataFrame | None
+    buckets: Sequence[int] | None = None
+    key_hashes: DataFrame | None = None
+
+    def in_table(self, name: str) -> Affected:
+        """The same keys in a companion table, which is always written together with this one."""
+        return replace(self, table=replace(self.table, name=name))
+
+    def rows(self) -> DataFrame:
+        """The stored rows of the part, for a table that doesn't start afresh."""
+        return self._in_buckets("left_semi").drop(_BUCKET)
+
+    def together_with(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the part and those of `batch`."""
+        return batch if self.buckets is None else batch.unionByName(self.rows())
 
     def replaced_by(self, rows: DataFrame) -> Write:
-        """The table with `rows` instead of the affected ones."""
+        """The table with `rows` instead of the part."""
         write = self.table.replace(rows, self.buckets)
-        if self.bystanders is None:
+        if self.key_hashes is None:
             return write
-        return replace(write, rows=write.rows.unionByName(self.bystanders))
+        return replace(write, rows=write.rows.unionByName(self._in_buckets("left_anti")))
+
+    def _in_buckets(self, how: str) -> DataFrame:
+        stored = self.table.tables.read(self.table.name, self.buckets)
+        if self.key_hashes is None:
+            return stored
+        is_named = F.xxhash64(*self.table.keys) == F.col("key_hash")
+        return stored.join(F.broadcast(self.key_hashes), is_named, how)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,10 @@ class Write:
     replaces: Collection[Any] | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def noting(self, **notes: Any) -> Write:
+        """The same write with more notes."""
+        return replace(self, notes={**self.notes, **notes})
+
 
 class TableSet:
     """The tables under one root, as of when this object was made or last committed."""
@@ -66,6 +70,11 @@ class TableSet:
         if latest := self._folder.last_name(f"{_MANIFESTS}/*.json"):
             self._manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{latest}"))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
@@ -101,7 +110,7 @@ class TableSet:
         Raises:
             FileExistsError: Another writer committed since this object read the manifest.
         """
-        version = self._manifest["version"] + 1
+        version = self.version + 1
         attempt = f"version={version:08d}-{uuid.uuid4().hex[:8]}"
         entries = concurrently(
             self.spark, lambda name: self._write(name, writes[name], attempt), writes
@@ -142,7 +151,7 @@ class TableSet:
             for entry in self._manifest["tables"].values()
             for path in entry["folders"].values()
         }
-        next_attempt = f"version={self._manifest['version'] + 1:08d}"
+        next_attempt = f"version={self.version + 1:08d}"
         return [
             f"{self.root}/{name}/{attempt}"
             for name in self._folder.names("[^_]*")
@@ -160,14 +169,9 @@ def json_records(rows: DataFrame) -> Write:
     return Write(rows, "json")
 
 
-def partitioned(
-    rows: DataFrame,
-    column: str,
-    replaces: Collection[Any] | None = None,
-    notes: Mapping[str, Any] | None = None,
-) -> Write:
+def partitioned(rows: DataFrame, column: str, replaces: Collection[Any] | None = None) -> Write:
     """A Parquet table in one folder per value of `column`.
 
     Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     """
-    return Write(rows.hint("rebalance", column), "parquet", (column,), replaces, notes or {})
+    return Write(rows.hint("rebalance", column), "parquet", (column,), replaces)

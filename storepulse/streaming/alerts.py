@@ -1,8 +1,8 @@
 """Alerts that are raised and withdrawn as results and KPI records arrive, in any order.
 
 Each job stores just enough about the past to place a late row: two records for a rep, thirteen
-month tallies for a store. A batch is folded into that with the operators of the weekly job, and the
-alerts in force are committed with it, as the table `ALERTS`.
+month tallies for a store. A batch is folded into that with the operators of the weekly job. Only the
+reps or stores that it names are judged again, and their alerts are replaced in the same commit.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.operators import features
 from storepulse.operators.alerts import ALERT_KEY, activity_alerts, rep_alerts
 from storepulse.operators.cleaning import clean_kpis, clean_results
+from storepulse.storage.keyed_table import Affected, KeyedTable
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write
 from storepulse.streaming.runtime import maintain
@@ -23,6 +24,11 @@ LAST_RECORDS = "last_records"
 MONTH_TALLIES = "month_tallies"
 
 
+def alerts_in_force(tables: TableSet) -> DataFrame:
+    """What either job has stored so far."""
+    return KeyedTable(tables, ALERTS, ALERT_KEY).read()
+
+
 def start_rep_alerts(
     kpis: DataFrame,
     output: str,
@@ -32,11 +38,10 @@ def start_rep_alerts(
     """Keep the rep alerts current from a stream of raw KPI records."""
 
     def writes(records: DataFrame, tables: TableSet) -> dict[str, Write]:
-        if LAST_RECORDS in tables:
-            records = records.unionByName(tables.read(LAST_RECORDS))
-        kept = materialize(features.last_two_records(records).drop("recency"))
+        reps = KeyedTable(tables, LAST_RECORDS, features.REP).affected_by(records)
+        kept = materialize(features.last_two_records(reps.together_with(records)).drop("recency"))
         alerts = rep_alerts(kept, thresholds).select("nivel", *ALERT_KEY, "valor")
-        return {LAST_RECORDS: Write(kept), ALERTS: Write(alerts)}
+        return _replace_both(reps, kept, alerts)
 
     records = clean_kpis(kpis).select(*features.REP, "fecha", "kpi")
     return maintain(records, output, ALERTS, writes, every)
@@ -55,12 +60,24 @@ def start_activity_alerts(
     """
 
     def writes(rows: DataFrame, tables: TableSet) -> dict[str, Write]:
-        tallies = features.month_tallies(rows)
-        if MONTH_TALLIES in tables:
-            tallies = features.add_month_tallies(tallies, tables.read(MONTH_TALLIES))
-        kept = materialize(features.latest_year(tallies))
+        known_year = tables.notes(ALERTS).get("anio", 0)
+        year = max(known_year, rows.selectExpr("coalesce(max(anio), 0)").first()[0])
+        rows = rows.where(f"anio = {year}")
+        table = KeyedTable(tables, MONTH_TALLIES, ["tienda"])
+        stores = table.affected_by(rows) if year == known_year else Affected(table)
+
+        tallies = stores.together_with(features.month_tallies(rows))
+        kept = materialize(features.merge_month_tallies(tallies))
         alerts = activity_alerts(features.activity_from_tallies(kept), thresholds)
-        return {MONTH_TALLIES: Write(kept), ALERTS: Write(alerts.drop("last_month"))}
+        both = _replace_both(stores, kept, alerts.drop("last_month"))
+        return both | {ALERTS: both[ALERTS].noting(anio=year)}
 
     rows = clean_results(results).select("tienda", "anio", "mes", "ventas", "crm")
     return maintain(rows, output, ALERTS, writes, every)
+
+
+def _replace_both(affected: Affected, state: DataFrame, alerts: DataFrame) -> dict[str, Write]:
+    return {
+        affected.table.name: affected.replaced_by(state),
+        ALERTS: affected.in_table(ALERTS).replaced_by(alerts),
+    }

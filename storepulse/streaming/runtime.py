@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -56,8 +55,7 @@ def maintain(
             # Stateful operators still have to see the batch, to store their own state.
             batch.write.format("noop").mode("append").save()
             return
-        writes = dict(writes_for(batch, tables))
-        writes[table] = replace(writes[table], notes={**writes[table].notes, "batch": number})
-        tables.commit(writes)
+        writes = writes_for(batch, tables)
+        tables.commit({**writes, table: writes[table].noting(batch=number)})
 
     return writer(rows, output, every).outputMode(mode).foreachBatch(commit_batch).start()

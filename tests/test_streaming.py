@@ -48,11 +48,11 @@ def lead(store="Sur", stage="CRM", approval="AUTORIZADO", **more):
 def test_visits_wait_for_a_stores_first_lead(spark, tmp_path):
     job = Job(spark, tmp_path, leads.start_funnel, "crm_leads", "field_visits")
     visits = [{"tienda": store, "ventas_potenciales": "2.5"} for store in ("Sur", "Isla", None)]
-    assert tuples(job.run(field_visits=visits).read(leads.FUNNEL)) == []
+    assert tuples(leads.funnel_table(job.run(field_visits=visits)).read()) == []
 
     job.deliver(crm_leads=[lead()] * 16)
     tables = job.run(crm_leads=[lead(stage="Ventas"), lead("Isla", approval="PENDIENTE")])
-    assert tuples(tables.read(leads.FUNNEL)) == [("Sur", 16, 0, 1, 2.5, 6.2, 0.0)]
+    assert tuples(leads.funnel_table(tables).read()) == [("Sur", 16, 0, 1, 2.5, 6.2, 0.0)]
 
 
 def test_weekly_leads_count_a_lead_once_and_revise_past_weeks(spark, tmp_path):
@@ -85,7 +85,7 @@ def test_late_and_repeated_records_raise_and_withdraw_rep_alerts(spark, tmp_path
     job = Job(spark, tmp_path, alerts.start_rep_alerts, "rep_kpis")
 
     def after(*rows):
-        return tuples(job.run(rep_kpis=list(rows)).read(alerts.ALERTS).select("tipo", "valor"))
+        return tuples(alerts.alerts_in_force(job.run(rep_kpis=list(rows))).select("tipo", "valor"))
 
     assert after(kpi("2026-05", "0.5"), kpi("2026-6", "0")) == []
     assert after(kpi("2026-02", "1"), kpi("2026-01", "0")) == [("A5", 50.0)]
@@ -98,7 +98,7 @@ def test_a_new_year_withdraws_all_store_alerts(spark, tmp_path):
 
     def after(*rows):
         batch = [dict(zip(("tienda", "anio", "mes", "ventas", "crm"), row.split())) for row in rows]
-        return sorted(tuples(job.run(store_results=batch).read(alerts.ALERTS).drop("nivel")))
+        return sorted(tuples(alerts.alerts_in_force(job.run(store_results=batch)).drop("nivel")))
 
     assert after("Sur 2025 Marzo 0 0", "Sur 2025 Enero 0 5") == [("A2", "Sur", 2), ("A4", "Sur", 0)]
     assert after("Sur 2025 Febrero -1 5", "Sur 2025 Marzo 0 1") == [("A2", "Sur", 2)]
@@ -169,12 +169,12 @@ def test_a_batch_that_was_stopped_counts_once(spark, tmp_path, monkeypatch, is_c
 
     reps = interrupted(alerts.start_rep_alerts, "rep_kpis", [kpi("2026-05", "0.5")])
     tables = reps.run(rep_kpis=[kpi("2026-04", "1")])
-    assert tuples(tables.read(alerts.ALERTS)) == [("rojas", "A5", "Sur", "Ana", 50.0)]
+    assert tuples(alerts.alerts_in_force(tables)) == [("rojas", "A5", "Sur", "Ana", 50.0)]
 
 
 def test_command_line_catches_up_and_stops(spark, tmp_path):
     job = Job(spark, tmp_path, None, "rep_kpis")
     job.deliver(rep_kpis=[kpi("2026-04", "0.25"), kpi("2026-05", "0.25")])
     assert cli.main(["stream", "rep_alerts", "--inbox", str(tmp_path), "--output", job.output]) == 0
-    stored = TableSet(spark, job.output).read(alerts.ALERTS)
+    stored = alerts.alerts_in_force(TableSet(spark, job.output))
     assert tuples(stored) == [("rojas", "A3", "Sur", "Ana", 25.0)]
