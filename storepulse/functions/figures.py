@@ -1,4 +1,4 @@
-"""Rates and their rounding.
+"""Sums, rates and their rounding.
 
 Alert rules compare rounded figures, so the last digit decides whether an alert fires. The dashboard
 rounds half to even on binary doubles. Spark's `round` goes half up and `bround` works on the
@@ -11,6 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def precise_sum(value: str) -> str:
+    """SQL for a sum of doubles whose last digit doesn't depend on the order of the rows.
+
+    Added one by one, 120 times 0.1 falls short of 12. Here each value is split into a multiple of
+    2 ** -20, which add up exactly, and a remainder so small that its rounding never shows.
+    """
+    coarse = f"({value} + {2**32}D - {2**32}D)"
+    return f"(sum({coarse}) + sum({value} - {coarse}))"
+
+
 def rate(part: str, whole: str) -> Column:
     """`part` as a percentage of `whole`, to one decimal, or 0 unless `whole` is above 0."""
     return F.expr(f"IF({whole} > 0, rint({part} / {whole} * 100 * 10) / 10, 0D)")

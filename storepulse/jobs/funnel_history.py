@@ -54,9 +54,8 @@ class FunnelHistory:
     def _publish(self, uploads: Uploads, weeks: dict[date, str]) -> None:
         finished = {str(week): fingerprint for week, fingerprint in weeks.items()}
         uploads = uploads.of_weeks(weeks)
-        folders = uploads.usable_folders()
-        leads, visits = (uploads.records(sheet, folders=folders) for sheet in (LEADS, VISITS))
-        funnel = store_funnel(leads, visits, FOLDER)
+        usable = uploads.select(uploads.usable_folders())
+        funnel = store_funnel(usable.records(LEADS), usable.records(VISITS), FOLDER)
         self.tables.commit(
             {
                 HISTORY: partitioned(funnel, "semana", weeks).noting(**finished),

@@ -58,7 +58,7 @@ _TYPED: dict[Sheet, Callable[[DataFrame], DataFrame]] = {
 def typed_records(uploads: Uploads, sheet: Sheet, folders: DataFrame | None = None) -> DataFrame:
     """The typed rows of a sheet's accepted files, optionally only those of some `folders`."""
     columns = [field.name for field in sheet.fields]
-    return _TYPED[sheet](uploads.records(sheet, columns, folders))
+    return _TYPED[sheet](uploads.select(folders).records(sheet, columns))
 
 
 def quarantine_name(sheet: Sheet) -> str:

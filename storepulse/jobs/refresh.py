@@ -17,7 +17,7 @@ from storepulse.operators.funnel import dashboard_spelling
 from storepulse.operators.rules import AMBER, RED
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
-from storepulse.sources.csv_folder import read_export_folder
+from storepulse.sources.csv_folder import open_export_folder
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import Export, Sheet
 from storepulse.storage.scratch import stage
@@ -56,7 +56,8 @@ def weekly_refresh(
     Raises:
         ExportError: An export or a required column is absent. Nothing has been written.
     """
-    export = staged(read_export_folder(spark, input_folder, file_names, header_map))
+    opened = open_export_folder(spark, input_folder, file_names, header_map)
+    export = Export(*concurrently(spark, lambda csv: staged(csv.sheet, csv.rows()), opened))
     dashboard = Dashboard.of(export, thresholds, months=months)
     run_date = run_date or date.today()
     writes = sections(dashboard, run_date)
@@ -66,16 +67,11 @@ def weekly_refresh(
     return run_summary(export, TableSet(spark, output).commit(writes, drop_others=True))
 
 
-def staged(export: Export, keep: Sequence[str] = ()) -> Export:
+def staged(sheet: Sheet, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The dashboard's columns as Parquet, so that the CSV is parsed once for all sections."""
-
-    def stage_sheet(sheet_rows: tuple[Sheet, DataFrame]) -> DataFrame:
-        sheet, rows = sheet_rows
-        present = [name for name in sheet.dashboard_columns if name in rows.columns]
-        # The sales sheet has no required column, but Parquet needs one to keep the rows.
-        return stage(rows.selectExpr(*keep, *present or ["true AS is_row"]), sheet.table)
-
-    return Export(*concurrently(export.results.sparkSession, stage_sheet, export.by_sheet()))
+    present = [name for name in sheet.dashboard_columns if name in rows.columns]
+    # The sales sheet has no required column, but Parquet needs one to keep the rows.
+    return stage(rows.selectExpr(*keep, *(present or ["true AS is_row"])), sheet.table)
 
 
 def run_stamp(spark: SparkSession, run_date: date, thresholds: Thresholds) -> DataFrame:

@@ -21,7 +21,7 @@ from storepulse.storage.table_set import TableSet, Write
 _STORE_MONTH = ("tienda", "anio", "mes")
 _COUNTS = ("leads", *funnel.STAGE_COLUMNS.values())
 
-# Ids are handed out in sequence and edits mostly concern recent leads, so runs of ids share a bucket.
+# Ids come in sequence and edits mostly concern recent leads, so runs of ids share a bucket.
 _LEAD_ID_RUN = 50_000
 
 

@@ -11,6 +11,8 @@ from storepulse.jobs.refresh import sections, staged
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.documents import snapshots
 from storepulse.operators.skew import over_all_tasks
+from storepulse.session import concurrently
+from storepulse.sources.sheets import SHEETS, Export, Sheet
 from storepulse.sources.uploads import FOLDER, Uploads
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, json_records
@@ -20,6 +22,16 @@ from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 _ZONE_FOLDER = "IF(octet_length(zona) BETWEEN 1 AND 80, zona, sha(zona))"
 
 
+def _export_of(uploads: Uploads, folders: DataFrame) -> Export:
+    """The five sheets of some usable folders, each row with its zone and week."""
+    selection = uploads.select(folders)
+
+    def parse(sheet: Sheet) -> DataFrame:
+        return staged(sheet, selection.records(sheet), keep=FOLDER)
+
+    return Export(*concurrently(folders.sparkSession, parse, SHEETS))
+
+
 def publish_snapshots(
     uploads: Uploads, output: TableSet, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -29,8 +41,7 @@ def publish_snapshots(
     other folders.
     """
     folders = uploads.usable_folders()
-    export = staged(uploads.export(folders), keep=FOLDER)
-    dashboard = Dashboard.of(export, thresholds, FOLDER, keep_unbound=True)
+    dashboard = Dashboard.of(_export_of(uploads, folders), thresholds, FOLDER, keep_unbound=True)
     built = snapshots(dashboard, folders, run_date=F.col("semana"))
     documents = materialize(over_all_tasks(built, *FOLDER))
     placed = documents.selectExpr("semana", f"{_ZONE_FOLDER} AS zona", "document")
@@ -51,7 +62,7 @@ def refresh_network(
     that it has none, and `skipped_folders` what is wrong with the unusable folders.
     """
     newest = uploads.usable_folders().groupBy("zona").agg(F.expr("max(semana) AS semana"))
-    dashboard = Dashboard.of(staged(uploads.export(newest)), thresholds)
+    dashboard = Dashboard.of(_export_of(uploads, newest), thresholds)
     uploaded = uploads.files.groupBy("zona").agg(F.expr("max(semana) AS latest_upload"))
     zones = uploaded.join(newest, "zona", "left").selectExpr(
         "*",

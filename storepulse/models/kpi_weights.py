@@ -19,7 +19,7 @@ TERMS = ("intercept", *_PREDICTORS)
 # Below this, relative to its size, variation is rounding noise and a column adds no information.
 _NOISE = 1e-12
 
-# A fit that leaves less of the variance than this is too close for its error to follow from moments.
+# A fit that leaves less of the variance than this has its error measured, not taken from moments.
 _NEARLY_EXACT = 1e-6
 
 

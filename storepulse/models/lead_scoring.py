@@ -55,9 +55,9 @@ def win_scores(leads: DataFrame, cutoff: date) -> DataFrame:
     factors = older.groupBy("tienda").agg(
         F.expr(f"(count_if(won) + {prior}D) / (count(*) * {win_rate}D + {prior}D) AS factor")
     )
-    described = lookup_join(newer, factors, ["tienda"], "left").withColumn("traits", traits(_ANSWERS))
+    placed = lookup_join(newer, factors, ["tienda"], "left")
     return (
-        model.transform(described)
+        model.transform(placed.withColumn("traits", traits(_ANSWERS)))
         .withColumn("chance", vector_to_array("probability")[1])
         .selectExpr("*", "chance * coalesce(factor, 1D) AS raised")
         .selectExpr("lead_id", "won", "raised / (raised + (1 - chance)) AS score")

@@ -93,7 +93,8 @@ def _solve_stores(chain: DataFrame, cells: int) -> DataFrame:
 
     lots = _LOTS_PER_TASK * task_count(chain.sparkSession) + cells // _CELLS_PER_LOT
     in_lots = over_all_tasks(chain.selectExpr("*", f"pmod(xxhash64(tienda), {lots}) AS lot"), "lot")
-    return in_lots.groupBy("lot").applyInPandas(solve, "tienda string, estado string, chance double")
+    schema = "tienda string, estado string, chance double"
+    return in_lots.groupBy("lot").applyInPandas(solve, schema)
 
 
 def _with_one_dead_end(chain: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ class Dashboard:
                 lambda: market_profile(export.leads, export.visits, export.deals, scope),
             ],
         )
-        watchlist = Watchlist.of(results, kpis, funnel, scope, months)
+        judged = (rows.fillna(0) if keep_unbound else rows for rows in (results, kpis))
+        watchlist = Watchlist.of(*judged, funnel, scope, months)
         alerts = watchlist.alerts(thresholds, (*ALERT_COLUMNS, "rule_position"))
         return cls(results, kpis, funnel, alerts, market, thresholds, scope)

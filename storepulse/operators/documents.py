@@ -148,7 +148,8 @@ def _gather_stores(
 
     def in_order(column: str, fields: Sequence[str]) -> Column:
         shown = ", ".join(f"'{name}', row.{name}" for name in fields)
-        return F.expr(f"transform(sort_array(collect_list({column})), row -> named_struct({shown}))")
+        rows = f"sort_array(collect_list({column}))"
+        return F.expr(f"transform({rows}, row -> named_struct({shown}))")
 
     return (
         union_all(parts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells
-from storepulse.functions.figures import rate
+from storepulse.functions.figures import precise_sum, rate
 from storepulse.sources.sheets import LEADS, VISITS
 
 # The approval and the stages exactly as the lead sheet spells them.
@@ -61,7 +61,7 @@ def visit_potentials(visits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def potential_tally() -> Column:
     """The aggregate that sums `visit_potentials`: 0 without any estimate."""
-    return F.expr("coalesce(sum(potential), 0D) AS ventas_potenciales")
+    return F.expr(f"coalesce({precise_sum('potential')}, 0D) AS ventas_potenciales")
 
 
 def potential_sums(visits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells
+from storepulse.functions.figures import precise_sum
 from storepulse.functions.literals import quoted_list
 from storepulse.operators.cleaning import LEAD_ANSWERS
 from storepulse.operators.ordered import OrderedGroups
@@ -70,7 +71,8 @@ def tally(sizes: DataFrame, *given: DataFrame, scope: Sequence[str] = ()) -> Dat
 
     It is a single aggregate, so it can also be kept up to date on a stream.
     """
-    valor = F.expr(f"IF(variable = '{MEAN_HECTARES}', rint(avg(size)), count(*)) AS valor")
+    mean = f"rint({precise_sum('size')} / count(*))"
+    valor = F.expr(f"IF(variable = '{MEAN_HECTARES}', {mean}, count(*)) AS valor")
     return union_all([sizes, *given]).groupBy(*scope, "variable", "clave").agg(valor)
 
 

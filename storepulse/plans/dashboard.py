@@ -56,7 +56,7 @@ def run_summary(
     run_date: date = EXPORT_DATE,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Publish the whole dashboard from tables instead of CSV files, and count what went in and out."""
+    """Publish the whole dashboard from the tables, and count what went in and what came out."""
     export = Tables(spark, folder).export
     writes = refresh.sections(Dashboard.of(export, thresholds), run_date)
     published = output_tables(spark, output).commit(writes, drop_others=True)

@@ -1,7 +1,7 @@
 """What each query returns, stated in plain DuckDB SQL without any regard for scale.
 
 The files in `sql/` are the short definition to read, and the tests hold the Spark queries to them.
-In a file, `{name}` stands for the query in `name.sql`, and the `_SHORTHANDS` for how cells are read.
+In a file, `{name}` stands for the query in `name.sql`; the `_SHORTHANDS` say how cells are read.
 """
 
 from __future__ import annotations

@@ -66,7 +66,7 @@ def valid_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_zero(spark: SparkSession, folder: str) -> DataFrame:
-    """Per store and year: the cells of each measure that show as 0 only because they were unusable."""
+    """Per store and year: how many cells of each measure show as 0 for want of a number."""
     kept = Tables(spark, folder).results.where(cleaning.has_valid_year())
     filled = (F.count_if(cells.number(m).isNull()).alias(m) for m in cleaning.RESULT_MEASURES)
     years = kept.groupBy(*cleaning.labels("tienda"), cells.year("anio").alias("anio"))

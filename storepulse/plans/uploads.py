@@ -120,13 +120,13 @@ def alert_log_merge(
     output: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Merge the alerts of all usable folders into the lasting log, one week per commit."""
+    """Merge the alerts of all usable folders into the lasting log, one week per run."""
     uploads = Tables(spark, folder).uploads
     folders = uploads.usable_folders()
     alerts = stage(week_changes.folder_alerts(uploads, folders, thresholds), "alerts")
-    log = AlertLog(output_tables(spark, output))
+    root = output_tables(spark, output).root
     # Without any usable folder, one empty merge still creates the log.
     for week in sorted(folders.agg(F.collect_set("semana")).first()[0]) or [None]:
         in_week = F.col("semana") == F.lit(week)
-        log.merge(alerts.where(in_week), folders.where(in_week))
-    return log.read()
+        AlertLog(TableSet(spark, root)).merge(alerts.where(in_week), folders.where(in_week))
+    return AlertLog(TableSet(spark, root)).read()

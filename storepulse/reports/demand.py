@@ -86,7 +86,7 @@ def crop_demand(leads: DataFrame) -> DataFrame:
             F.greatest(cells.number("hectareas"), F.lit(0.0)).alias("size"),
         ),
     )
-    crops = farms.selectExpr("tienda", "size", "size(crops) AS crop_count", "explode(crops) AS crop")
+    crops = farms.selectExpr("*", "size(crops) AS crop_count", "explode(crops) AS crop")
     return crops.groupBy("crop").agg(
         F.expr("count(*) AS leads"),
         F.expr("count_if(crop_count = 1) AS sole_leads"),

@@ -135,5 +135,7 @@ def prospect_groups(leads: DataFrame) -> DataFrame:
     linked = lookup_join(members, groups, ["component"]).withColumnRenamed("node", "lead_id")
     everyone = leads.select("lead_id").distinct().join(linked, "lead_id", "left")
     return everyone.selectExpr(
-        "lead_id", "coalesce(group_id, lead_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+        "lead_id",
+        "coalesce(group_id, lead_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
     )

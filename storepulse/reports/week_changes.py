@@ -64,7 +64,7 @@ def lead_changes(uploads: Uploads) -> DataFrame:
     """The leads that were added, removed or changed between a zone's successive lead files."""
     uploads = uploads.of_sheet(LEADS)
     with_ids = uploads.accepted().where("array_contains(bound, 'lead_id')").select(*FOLDER)
-    records = uploads.records(LEADS, ("lead_id", *LEAD_STATE), _with_neighbours(with_ids))
+    records = uploads.select(_with_neighbours(with_ids)).records(LEADS, ("lead_id", *LEAD_STATE))
     leads = records.select(*FOLDER, *_NEIGHBOURS, *texts("lead_id", *LEAD_STATE))
     state = f"struct({', '.join(LEAD_STATE)})"
     compared = _side_by_side(leads.where("lead_id IS NOT NULL"), ["lead_id"], state)
@@ -83,7 +83,7 @@ def folder_alerts(
     uploads: Uploads, folders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The alerts of each of some usable `folders` on its own, beside that folder's columns."""
-    sheets = (uploads.records(sheet, folders=folders) for sheet in (RESULTS, KPIS, LEADS, VISITS))
+    sheets = map(uploads.select(folders).records, (RESULTS, KPIS, LEADS, VISITS))
     return Watchlist.of_sheets(*sheets, scope=folders.columns).alerts(thresholds, BRIEF_COLUMNS)
 
 

@@ -8,6 +8,7 @@ the files that have one record per line; `csv_multiline` takes the others.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,89 @@ from storepulse.session import concurrently
 from storepulse.sources import csv_text
 from storepulse.sources.csv_multiline import whole_record_pieces
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet
+from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet, require_columns
 from storepulse.storage.paths import Folder
 
 
-def read_export_folder(
+@dataclass(frozen=True)
+class _Layout:
+    """Files of one export that agree in encoding and header, and so can share a scan."""
+
+    paths: list[str]
+    encoding: str
+    headers: list[str]
+    is_regular: bool
+
+    def cells(self, spark: SparkSession) -> DataFrame:
+        """Per record: one cell for each header, a `surplus` cell and the `file`."""
+        names = [*(f"cell_{n}" for n in range(len(self.headers))), "surplus"]
+        if self.is_regular:
+            schema = ", ".join(f"{name} string" for name in names)
+            reader = spark.read.options(header=True, encoding=self.encoding, escape='"')
+            return reader.csv(self.paths, schema).selectExpr("*", "_metadata.file_path AS file")
+        return (
+            whole_record_pieces(spark, self.paths, self.encoding)
+            .select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
+            .where("position > 0 OR NOT is_first")
+            .select("file", read_once(csv_text.fields("record").alias("cells")))
+            .selectExpr(*(f"get(cells, {n}) AS {name}" for n, name in enumerate(names)), "file")
+        )
+
+
+@dataclass(frozen=True)
+class CsvSheet:
+    """One export whose files and headers have been checked."""
+
+    spark: SparkSession
+    sheet: Sheet
+    header_map: HeaderMap
+    layouts: list[_Layout]
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, sheet: Sheet, header_map: HeaderMap | None = None
+    ) -> CsvSheet:
+        """Check an export without writing anything.
+
+        Raises:
+            ExportError: It is empty, or one of its files lacks a header or a required column.
+        """
+        header_map = header_map or HeaderMap.standard()
+        layouts = [_with_headers(spark, group) for group in _file_groups(spark, path)]
+        if not layouts:
+            raise ExportError(f"{path} is empty")
+        for layout in layouts:
+            bound = header_map.positions(sheet.file_name, layout.headers)
+            require_columns(layout.paths[0], bound, header_map.required[sheet.file_name])
+        return cls(spark, sheet, header_map, layouts)
+
+    def rows(self) -> DataFrame:
+        """The raw text cells under the sheet's column names, without the columns that no file has.
+
+        A record with more cells than its header fails the job that reads it, since its values have
+        most likely slipped into the wrong columns.
+
+        Raises:
+            ExportError: A file was cut off inside a quoted cell.
+        """
+        refusal = "raise_error(file || ' has a record with more cells than its header')"
+        return union_all(
+            self.header_map.bind(
+                layout.cells(self.spark).where(f"IF(surplus != '', {refusal}, true)"),
+                self.sheet,
+                layout.headers,
+            )
+            for layout in self.layouts
+        )
+
+
+def open_export_folder(
     spark: SparkSession,
     folder: str,
     file_names: Mapping[str, str] | None = None,
     header_map: HeaderMap | None = None,
-) -> Export:
-    """The raw text cells of all five sheets.
+) -> list[CsvSheet]:
+    """Check all five exports, in the order of `SHEETS`, without writing anything.
 
     Args:
         spark: The session.
@@ -41,36 +114,32 @@ def read_export_folder(
     """
     names = {sheet.table: sheet.file_name for sheet in SHEETS}
     if unknown := sorted(set(file_names or {}) - set(names)):
-        raise ValueError(f"unknown tables {unknown}; expected some of {sorted(names)}")
+        raise ExportError(f"unknown tables {unknown}; expected some of {sorted(names)}")
     names.update(file_names or {})
 
     exports = Folder(spark, folder)
     if absent := [name for name in names.values() if not exports.has(name)]:
         raise ExportError(f"{exports.path} lacks exports: {', '.join(absent)}")
 
-    def read(sheet: Sheet) -> DataFrame:
-        return read_sheet(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
-
-    return Export(*concurrently(spark, read, SHEETS))
+    def open_sheet(sheet: Sheet) -> CsvSheet:
+        return CsvSheet.open(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
 
+    return concurrently(spark, open_sheet, SHEETS)
 
-def read_sheet(
-    spark: SparkSession, path: str, sheet: Sheet, header_map: HeaderMap | None = None
-) -> DataFrame:
-    """The raw text cells of one export, under the sheet's column names.
 
-    A column that no file has is left out. A record with more cells than its header fails the job
-    that reads it, since its values have most likely slipped into the wrong columns.
-    """
-    layouts = _layouts(spark, path)
-    if not layouts:
-        raise ExportError(f"{path} is empty")
-    header_map = header_map or HeaderMap.standard()
-    return union_all(_read_layout(spark, layout, sheet, header_map) for layout in layouts)
+def read_export_folder(
+    spark: SparkSession,
+    folder: str,
+    file_names: Mapping[str, str] | None = None,
+    header_map: HeaderMap | None = None,
+) -> Export:
+    """The raw text cells of the five sheets that `open_export_folder` finds."""
+    opened = open_export_folder(spark, folder, file_names, header_map)
+    return Export(*concurrently(spark, CsvSheet.rows, opened))
 
 
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The export's files, in groups that one scan can read.
+def _file_groups(spark: SparkSession, path: str) -> list[Row]:
+    """The `paths` of an export's files, by header, encoding and kind.
 
     Spark would silently garble Latin-1 as UTF-8 and binds columns by position, so a first pass over
     the lines finds each file's encoding and header, and whether any record spans lines.
@@ -93,42 +162,9 @@ def _layouts(spark: SparkSession, path: str) -> list[Row]:
     return files.groupBy("header", "is_utf8", "is_regular").agg(paths).collect()
 
 
-def _read_layout(
-    spark: SparkSession, layout: Row, sheet: Sheet, header_map: HeaderMap
-) -> DataFrame:
-    try:
-        if layout.header is None:
-            raise ExportError("there is no header")
-        read = _read_regular if layout.is_regular else _read_multiline
-        headers, rows = read(spark, layout.paths, "UTF-8" if layout.is_utf8 else "ISO-8859-1")
-        refusal = "raise_error(file || ' has a record with more cells than its header')"
-        return header_map.bind(rows.where(f"IF(surplus != '', {refusal}, true)"), sheet, headers)
-    except ExportError as error:
-        raise ExportError(f"{error} (reading {layout.paths[0]})") from None
-
-
-def _read_regular(
-    spark: SparkSession, paths: list[str], encoding: str
-) -> tuple[list[str], DataFrame]:
-    """The headers, and rows of one cell for each of them, a `surplus` cell and the `file`."""
-    options = {"encoding": encoding, "escape": '"'}
-    headers = list(spark.read.csv(paths[0], multiLine=True, **options).first() or [])
-    schema = "".join(f"cell_{n} string, " for n in range(len(headers))) + "surplus string"
-    rows = spark.read.csv(paths, schema, header=True, **options)
-    return headers, rows.selectExpr("*", "_metadata.file_path AS file")
-
-
-def _read_multiline(
-    spark: SparkSession, paths: list[str], encoding: str
-) -> tuple[list[str], DataFrame]:
-    """The same as `_read_regular`, for files that Spark's reader can't split."""
-    pieces = whole_record_pieces(spark, paths, encoding)
-    header = pieces.where("is_first").select(csv_text.first_record("text").alias("header"))
-    headers = header.select(csv_text.fields("header")).first()[0]
-    records = (
-        pieces.select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
-        .where("position > 0 OR NOT is_first")
-        .select("file", read_once(csv_text.fields("record").alias("cells")))
-    )
-    cells = (f"get(cells, {n}) AS cell_{n}" for n in range(len(headers)))
-    return headers, records.selectExpr(*cells, f"get(cells, {len(headers)}) AS surplus", "file")
+def _with_headers(spark: SparkSession, group: Row) -> _Layout:
+    sample, encoding = group.paths[0], "UTF-8" if group.is_utf8 else "ISO-8859-1"
+    headers = spark.read.csv(sample, encoding=encoding, escape='"', multiLine=True).first()
+    if headers is None:
+        raise ExportError(f"{sample} has no header")
+    return _Layout(group.paths, encoding, list(headers), group.is_regular)

@@ -88,7 +88,8 @@ def is_well_formed(text: str, width: str) -> Column:
     """Whether `text` has a record, closes all its quotes and has no record over `width` fields."""
     before_limit = rf"\A{_EMPTY_LINES}(?:{_NOT_EMPTY}{_FIELD}(?:,{_FIELD}){{0,"
     after_limit = rf"}}+{_RECORD_END})++\z"
-    return F.expr(f"{text} RLIKE concat({quoted(before_limit)}, {width} - 1, {quoted(after_limit)})")
+    pattern = f"concat({quoted(before_limit)}, {width} - 1, {quoted(after_limit)})"
+    return F.expr(f"{text} RLIKE {pattern}")
 
 
 def is_regular(line: str) -> Column:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted, quoted_list
-from storepulse.operators.skew import spread, task_count
+from storepulse.operators.skew import over_all_tasks, spread
 from storepulse.sources import csv_text
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import SHEETS, Export, Sheet
+from storepulse.sources.sheets import SHEETS, Sheet
 from storepulse.storage.scratch import materialize
 
 UPLOAD_SCHEMA = (
@@ -151,31 +151,57 @@ class Uploads:
     def usable_folders(self) -> DataFrame:
         """The zone and week of every folder with five accepted files."""
         counted = self.accepted().groupBy(*FOLDER).count()
-        return materialize(counted.where(f"count = {len(SHEETS)}").select(*FOLDER))
+        return counted.where(f"count = {len(SHEETS)}").select(*FOLDER)
 
-    def records(
-        self, sheet: Sheet, columns: Sequence[str] = (), folders: DataFrame | None = None
-    ) -> DataFrame:
-        """The raw records of a sheet's accepted files, optionally only those of some `folders`.
+    def select(self, folders: DataFrame | None = None) -> Selection:
+        """The accepted files, or only those of some `folders`, ready to be read."""
+        chosen = self.accepted().select(*FILE_SLOT, "file_id", "lanes", "bound")
+        if folders is None:
+            return Selection(self.files, chosen, FOLDER)
+        chosen = materialize(chosen.join(folders, list(FOLDER)))
+        return Selection(self.files, chosen, folders.columns)
 
-        Each has its `zona`, `semana` and `file_id`, any further columns of `folders`, and the cells
-        of `columns`, by default those that the dashboard reads. A cell that a short record lacks is
+
+@dataclass(frozen=True)
+class Selection:
+    """Some accepted files. `folder_columns` describe a file's folder, and go into its records."""
+
+    files: DataFrame
+    chosen: DataFrame
+    folder_columns: Sequence[str]
+
+    def records(self, sheet: Sheet, columns: Sequence[str] = ()) -> DataFrame:
+        """A sheet's raw records, with their folder and `file_id`.
+
+        `columns` defaults to those that the dashboard reads. A cell that a short record lacks is
         empty text. Null means that the file has no such column.
         """
-        accepted = self.accepted().where(_is_file_of(sheet))
-        chosen = accepted.select(*FOLDER, "file_id", "lanes", "bound")
-        if folders is not None:
-            chosen = chosen.join(folders, list(FOLDER))
-        files = self.files.where(_is_file_of(sheet))
-        return _read_records(files, chosen, columns or sheet.dashboard_columns)
-
-    def export(self, folders: DataFrame) -> Export:
-        """The five sheets of some folders, each row with its `zona` and `semana`."""
-        return Export(*(self.records(sheet, folders=folders) for sheet in SHEETS))
+        columns = columns or sheet.dashboard_columns
+        carried = (*self.folder_columns, "file_id")
+        places = ", ".join(f"int(array_position(bound, {quoted(name)}))" for name in columns)
+        layouts = self.chosen.where(_is_file_of(sheet)).selectExpr(
+            *carried, f"array({places}) AS places", "explode(sequence(0, lanes - 1)) AS lane"
+        )
+        # One shuffle of the text both deals a large file out to several lanes and serves the join.
+        # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
+        blocks = over_all_tasks(_blocks(self.files.where(_is_file_of(sheet))), "file_id", "lane")
+        split = (
+            blocks.join(layouts.hint("shuffle_hash"), ["file_id", "lane"])
+            .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
+            .where("block_number > 0 OR position > 0")
+            .select(*carried, "places", read_once(csv_text.fields("record").alias("cells")))
+        )
+        return split.selectExpr(
+            *carried,
+            *(
+                f"IF(places[{n}] > 0, coalesce(get(cells, places[{n}] - 1), ''), NULL) AS {name}"
+                for n, name in enumerate(columns)
+            ),
+        )
 
 
-def _is_file_of(sheet: Sheet) -> Column:
-    return F.expr(f"archivo = {quoted(sheet.file_name)}")
+def _is_file_of(sheet: Sheet) -> str:
+    return f"archivo = {quoted(sheet.file_name)}"
 
 
 def _lanes() -> Column:
@@ -183,31 +209,12 @@ def _lanes() -> Column:
     return F.expr(f"int(octet_length(contenido) div {LARGE_FILE_BYTES}) + 1")
 
 
-def _read_records(files: DataFrame, chosen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    carried = [name for name in chosen.columns if name not in ("lanes", "bound")]
+def _blocks(files: DataFrame) -> DataFrame:
+    """Each file's text as one `block`, or a large one's as many, dealt out to its lanes."""
     pieces = F.when(F.expr("lanes > 1"), csv_text.blocks("text", BLOCK_RECORDS))
     numbered = F.posexplode(pieces.otherwise(F.array("text"))).alias("block_number", "block")
-    places = ", ".join(f"int(array_position(bound, {quoted(name)}))" for name in columns)
-    layouts = chosen.selectExpr(
-        *carried, f"array({places}) AS places", "explode(sequence(0, lanes - 1)) AS lane"
-    )
-    # One shuffle of the text both deals a large file out to several lanes and serves the join.
-    blocks = (
-        files.select("file_id", _lanes().alias("lanes"), csv_text.decoded("contenido").alias("text"))
+    return (
+        files.withColumns({"lanes": _lanes(), "text": csv_text.decoded("contenido")})
         .select("file_id", "lanes", numbered)
         .withColumn("lane", F.expr("block_number % lanes"))
-        .repartition(task_count(files.sparkSession), "file_id", "lane")
-        .join(layouts, ["file_id", "lane"])
-    )
-    split = (
-        blocks.select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
-        .where("block_number > 0 OR position > 0")
-        .select(*layouts.columns, read_once(csv_text.fields("record").alias("cells")))
-    )
-    return split.selectExpr(
-        *carried,
-        *(
-            f"IF(places[{n}] > 0, coalesce(get(cells, places[{n}] - 1), ''), NULL) AS {name}"
-            for n, name in enumerate(columns)
-        ),
     )

@@ -1,8 +1,8 @@
 """Alerts that are raised and withdrawn as results and KPI records arrive, in any order.
 
 Each job stores just enough about the past to place a late row: two records for a rep, thirteen
-month tallies for a store. A batch is folded into that with the operators of the weekly job. Only the
-reps or stores that it names are judged again, and their alerts are replaced in the same commit.
+month tallies for a store. A batch is folded into that with the operators of the weekly job. Only
+the reps or stores that it names are judged again, and their alerts are replaced in the same commit.
 """
 
 from __future__ import annotations

@@ -31,9 +31,8 @@ def visit_deal_matches(
         visits.select("visit_id", "lead_id", "visitado")
         .dropna(subset=["lead_id", "visitado"])
         .distinct()
-        .selectExpr(
-            "*", f"{period('visitado')} AS period", f"pmod(hash(visit_id, visitado), {salts}) AS salt"
-        )
+        .selectExpr("*", f"{period('visitado')} AS period")
+        .selectExpr("*", f"pmod(hash(visit_id, visitado), {salts}) AS salt")
     )
     closed = (
         deals.select("deal_id", "lead_id", "cerrado")

@@ -42,6 +42,7 @@ def decode(content: bytes) -> tuple[str, str]:
     return ("utf-8-bom", decoded[1:]) if decoded[:1] == "\N{BOM}" else ("utf-8", decoded)
 
 
+@cache
 def parse(content: str) -> list[list[str]] | None:
     """The header and the records, or None for a broken file."""
     table, record, field, state = [], [], "", "start"

@@ -57,7 +57,7 @@ _CELLS = {
     "intencion_compra": ["Sí", "Sí", "Sí", "Si", "No", "Tal vez"],
     "limitantes_compra": ["Precio", "Precio,Crédito", "Crédito , Precio,Precio", "A,B,Precio,NA"]
     + ["Otro: duda sobre el seguro", "Otro: teme por los seguros, en la feria", "Otro:"],
-    "notas": ['dijo "sí", luego no', "dos\nlíneas", "tres\r\n\r\nlíneas", "c:\\fotos\\", '"', " x "],
+    "notas": ['dijo "sí", y no', "dos\nlíneas", "tres\r\n\r\nlíneas", "c:\\fotos\\", '"', " x "],
 }
 _ANSWERS = ["a", "A", "a ", "0", "b", "c", "d", "é", "😀", "\ufffd", "${x}"]
 
@@ -130,7 +130,8 @@ def _cell(rng: random.Random, name: str, kind: str = "string", numeric: bool = F
     if kind == "timestamp_ntz":
         return _time(rng) if rng.random() < 0.9 else None
     is_missing = rng.random() < (0.6 if name in ("telefono", "correo") else 0.08)
-    return rng.choice(_MISSING if is_missing else _CELLS.get(name, _COUNTS if numeric else _ANSWERS))
+    spellings = _CELLS.get(name, _COUNTS if numeric else _ANSWERS)
+    return rng.choice(_MISSING if is_missing else spellings)
 
 
 def odd_rows(rng: random.Random, sheet: Sheet, size: int) -> list[dict]:

@@ -61,7 +61,7 @@ def test_the_networks_document_is_whole_when_built_in_slices(spark, odd_folder,
 
     assert_same_rows(document["resultados"], run_sql(plain_sql("clean_results"), odd_folder))
     assert_same_rows(document["kpi_ejecutivos"], run_sql(plain_sql("clean_kpi"), odd_folder))
-    market = [(name, *item) for name, found in document["mercado"].items() for item in found.items()]
+    market = [(name, *item) for name, own in document["mercado"].items() for item in own.items()]
     expected = run_sql(plain_sql("market_profile"), odd_folder)
     assert_same_rows(market, [tuple(row.values())[:3] for row in expected])
 

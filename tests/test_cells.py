@@ -1,5 +1,6 @@
 """Reading single cells, and rounding the figures made from them."""
 
+import math
 import random
 from itertools import product
 
@@ -63,8 +64,8 @@ def test_choices(spark):
 
 
 def test_unknown_months_come_last(spark):
-    expected = {"Enero": 1, "Setiembre": 9, "Diciembre": 12, "Septiembre": 13, "enero": 13, None: 13}
-    assert_reads(spark, month_number, expected)
+    expected = {"Enero": 1, "Setiembre": 9, "Diciembre": 12}
+    assert_reads(spark, month_number, expected | dict.fromkeys(["Septiembre", "enero", None], 13))
 
 
 def test_month_names_can_be_replaced(spark):
@@ -91,6 +92,16 @@ def test_quoted_text_survives_the_sql_parser(spark):
     assert spark.range(1).select(F.expr(quoted(tricky))).first()[0] == tricky
 
 
+def test_precise_sums_are_correctly_rounded(spark):
+    rng = random.Random(0)
+    groups = [[rng.randrange(-100, 9000) / 100 for _ in range(300)] for _ in range(50)]
+    groups += [[0.1] * 120, [1e300, 0.1], [1e-300] * 2]
+    rows = [(n, value) for n, group in enumerate(groups) for value in group]
+    shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "n int, value double")
+    sums = shuffled.groupBy("n").agg(F.expr(figures.precise_sum("value"))).orderBy("n")
+    assert [total for _, total in sums.collect()] == [math.fsum(group) for group in groups]
+
+
 def test_rates_go_half_to_even(spark):
     expected = {(1, 16): 6.2, (3, 16): 18.8, (1, 2000): 0.0, (5, 2): 250.0, (3, 0): 0.0}
     rate = figures.rate("cell.a", "cell.b")

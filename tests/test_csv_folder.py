@@ -8,7 +8,7 @@ import pytest
 from storepulse.operators.cleaning import clean_kpis, clean_results
 from storepulse.operators.funnel import store_funnel
 from storepulse.sources import csv_multiline
-from storepulse.sources.csv_folder import read_sheet
+from storepulse.sources.csv_folder import CsvSheet
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS, ExportError
 from tests.support.compare import assert_same_rows, tuples
@@ -35,16 +35,17 @@ def test_every_short_cell(spark, tmp_path, tiny_splits, line_end, breaks):
     written = [(text, str(n), text) for n, text in enumerate(texts)]
     content = csv_text(["Uso", "Segmento", "Financiamiento"], written, line_end)
     (tmp_path / "ventas.csv").write_bytes(content.encode())
-    assert_same_rows(cells(read_sheet(spark, str(tmp_path / "ventas.csv"), DEALS)), written)
+    assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
 
 
 def test_one_file_with_long_cells_is_read_by_many_tasks(spark, tmp_path, tiny_splits, hot_keys):
     rng = random.Random(0)
     lines = ["sin comillas", "", 'a,"b",c', '"', ",", '1/2"']
     notes = ["\n".join(rng.choices(lines, k=rng.choice([1, 2, 5, 900]))) for _ in range(30)]
-    written = [(note, '1/2"') for note in notes] + [("sin comillas\n" * 900, "x")] + [("y", "z")] * 2000
+    written = [(note, '1/2"') for note in notes]
+    written += [("sin comillas\n" * 900, "x")] + [("y", "z")] * 2000
     (tmp_path / "ventas.csv").write_text(csv_text(["Uso", "Segmento"], written))
-    assert_same_rows(cells(read_sheet(spark, str(tmp_path), DEALS)), written)
+    assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
 
 
 def test_parts_with_their_own_encodings_and_headers(spark, tmp_path):
@@ -53,21 +54,22 @@ def test_parts_with_their_own_encodings_and_headers(spark, tmp_path):
     expected = []
     for part, encoding in enumerate(["utf-8", "utf-8-sig", "latin-1"] * 2):
         order = fields if part < 3 else rng.sample(fields, len(fields))
+        names = [field.name for field in order]
         rows = [
-            {f.name: (row[f.name] or "").encode(encoding, "replace").decode(encoding) for f in order}
+            {n: (row[n] or "").encode(encoding, "replace").decode(encoding) for n in names}
             for row in odd_rows(rng, LEADS, 30)
         ]
         content = csv_text([field.header for field in order], [row.values() for row in rows])
         (tmp_path / f"part-{part}.csv").write_bytes(content.encode(encoding))
         expected += [tuple(row[field.name] for field in fields) for row in rows]
-    actual = read_sheet(spark, str(tmp_path), LEADS).select(*(field.name for field in fields))
-    assert_same_rows(cells(actual), expected)
+    actual = CsvSheet.open(spark, str(tmp_path), LEADS).rows()
+    assert_same_rows(cells(actual.select(*(field.name for field in fields))), expected)
 
 
 def test_odd_headers_short_records_and_empty_lines(spark, tmp_path):
     content = '\N{BOM}"Uso","dos\nlíneas",uso,Uso,Segmento\n\na,b,c,d,e\n\nf\n,,,,\n1/2",",",,,"g"h'
     (tmp_path / "ventas.csv").write_bytes(content.encode())
-    actual = read_sheet(spark, str(tmp_path), DEALS)
+    actual = CsvSheet.open(spark, str(tmp_path), DEALS).rows()
     assert actual.columns == ["uso_dron", "segmento_venta"]
     assert_same_rows(cells(actual), [("a", "e"), ("f", ""), ("", ""), ('1/2"', "gh")])
 
@@ -76,7 +78,7 @@ def test_odd_headers_short_records_and_empty_lines(spark, tmp_path):
 def test_empty_and_cut_off_files_are_refused(spark, tmp_path, content):
     (tmp_path / "ventas.csv").write_text(content)
     with pytest.raises(ExportError, match="ventas.csv"):
-        read_sheet(spark, str(tmp_path / "ventas.csv"), DEALS)
+        CsvSheet.open(spark, str(tmp_path / "ventas.csv"), DEALS).rows()
 
 
 def test_a_sheet_from_another_source_is_bound_by_its_column_names(spark):

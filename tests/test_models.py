@@ -1,4 +1,4 @@
-"""The models against direct solutions where there is one, and against baselines on held-out rows."""
+"""The models against a direct solution, or else against a baseline on held-out rows."""
 
 import math
 import random
@@ -114,7 +114,8 @@ def test_kpi_weights_equal_least_squares(spark, folder):
     if kpis:
         weights, (squares,), *_ = np.linalg.lstsq(design, kpis)
         rmse = pytest.approx(math.sqrt(squares / len(kpis)), rel=1e-9)
-        expected = [(t, pytest.approx(w, rel=1e-9), len(kpis), rmse) for t, w in zip(TERMS, weights)]
+        close_to = (pytest.approx(weight, rel=1e-9) for weight in weights)
+        expected = [(term, weight, len(kpis), rmse) for term, weight in zip(TERMS, close_to)]
     assert tuples(predictions.kpi_weights(spark, folder)) == expected
 
 
@@ -158,7 +159,8 @@ def test_win_scores_beat_the_channel_alone(spark, folder, is_realistic):
     judged = [x for x in leads if x["aprobacion"] == "AUTORIZADO" and by_hand.text(x["estado"])]
     newer = [lead for lead in judged if lead["creado"] and not is_older(lead)]
     rows = tuples(predictions.lead_win_scores(spark, folder))
-    assert_same_rows([r[:2] for r in rows], [(x["lead_id"], x["estado"] == "Ventas") for x in newer])
+    outcomes = [(lead["lead_id"], lead["estado"] == "Ventas") for lead in newer]
+    assert_same_rows([row[:2] for row in rows], outcomes)
     assert all(0 <= score <= 1 for _, _, score in rows)
     if is_realistic:
         wins = defaultdict(list)
@@ -166,7 +168,7 @@ def test_win_scores_beat_the_channel_alone(spark, folder, is_realistic):
             wins[by_hand.text(lead["procedencia_cliente"])].append(lead["estado"] == "Ventas")
         rates = {channel: np.mean(outcomes) for channel, outcomes in wins.items()}
         by_channel = [rates[by_hand.text(lead["procedencia_cliente"])] for lead in newer]
-        baseline = area_under_curve(by_channel, [lead["estado"] == "Ventas" for lead in newer])
+        baseline = area_under_curve(by_channel, [won for _, won in outcomes])
         assert area_under_curve([r[2] for r in rows], [r[1] for r in rows]) >= baseline + 0.02
 
 
@@ -269,7 +271,8 @@ def assert_segments(segments, leads):
 
 
 def test_segments_explain_most_of_the_spread(spark, folder, is_realistic):
-    left = assert_segments(predictions.store_segments(spark, folder), read_table(folder, "crm_leads"))
+    segments = predictions.store_segments(spark, folder)
+    left = assert_segments(segments, read_table(folder, "crm_leads"))
     assert left <= 0.4 or not is_realistic
 
 

@@ -1,17 +1,20 @@
 """Every query that has a plain SQL definition returns exactly the rows that it defines."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from storepulse.operators import market, rules
 from storepulse.plans.catalog import QUERIES
 from storepulse.plans.plain_sql import plain_sql, sql_names
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, records, run_sql
 
 DEFINED = [name for name in sql_names() if name in QUERIES]
 
 # These take another path when a key is too large for one task.
 SPLITTING_HOT_KEYS = [
     "alert_feed",
+    "crop_bundles",
     "intent_by_payback",
     "kpi_history",
     "lead_stage_history",
@@ -25,31 +28,35 @@ SPLITTING_HOT_KEYS = [
 ]
 
 
-def check(spark, name, folder):
-    actual = QUERIES[name](spark, folder).drop("titulo", "detalle")
-    expected = run_sql(plain_sql(name), folder)
-    assert_same_rows(actual, expected)
-    return expected
+@pytest.fixture(scope="module", params=["small_folder", "odd_folder", "empty_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_folder, name):
-    check(spark, name, small_folder)
+def unworded(spark, name, folder):
+    return records(QUERIES[name](spark, folder).drop("titulo", "detalle"))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert check(spark, name, odd_folder), "the odd rows should give this query something to do"
+@pytest.fixture(scope="module")
+def running(request, spark, folder):
+    """The selected queries, several at a time, since each alone would leave most cores idle."""
+    selected = [item for item in request.session.items if "running" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(unworded, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_query_equals_its_definition(running, folder, odd_folder, name):
+    expected = run_sql(plain_sql(name), folder)
+    assert expected or folder != odd_folder, "the odd rows should give this query something to do"
+    assert_same_rows(running[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
 def test_with_hot_keys_split(spark, odd_folder, hot_keys, name):
-    check(spark, name, odd_folder)
+    assert_same_rows(unworded(spark, name, odd_folder), run_sql(plain_sql(name), odd_folder))
 
 
 @pytest.mark.parametrize("variable", market.VARIABLES)
@@ -64,5 +71,4 @@ def test_single_rule(spark, medium_folder, name):
     alerts = run_sql(plain_sql("alerts"), medium_folder)
     expected = [row for row in alerts if row["tipo"] == getattr(rules, name).tipo]
     assert expected
-    actual = QUERIES[f"alert_{name.lower()}"](spark, medium_folder)
-    assert_same_rows(actual.drop("titulo", "detalle"), expected)
+    assert_same_rows(unworded(spark, f"alert_{name.lower()}", medium_folder), expected)

@@ -21,7 +21,8 @@ def groups_by_hand(folder):
     links = []
     for lead in read_table(folder, "crm_leads"):
         address = (lead["correo"] or "").strip(" ").encode().lower()
-        owned = [lead["lead_id"], by_hand.phone(lead["telefono"]), b"@" in address and address or None]
+        owned = [lead["lead_id"], by_hand.phone(lead["telefono"])]
+        owned.append(address if b"@" in address else None)
         links += [(lead["lead_id"], contact) for contact in owned if contact is not None]
     groups = [[n for n in found if isinstance(n, int)] for found in by_hand.connected_sets(links)]
     return [(lead, min(group), len(group)) for group in groups for lead in group]

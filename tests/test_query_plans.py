@@ -66,6 +66,6 @@ def test_top_lists_are_cut_before_their_shuffle(sample, plan_of):
 
 
 def test_uploaded_text_is_shuffled_once(sample, plan_of):
-    plan = plan_of(sample.uploads.records(LEADS))
+    plan = plan_of(sample.uploads.select().records(LEADS))
     assert "EqualTo(archivo,CRM.csv)" in plan
     assert plan[: plan.index("FileScan")].count("Exchange") == 1

@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 
 from storepulse import cli
 from storepulse.jobs.refresh import weekly_refresh
+from storepulse.operators.alerts import Watchlist
 from storepulse.operators.market import VARIABLES
+from storepulse.sources.csv_folder import read_export_folder
 from storepulse.sources.sheets import ExportError
 from storepulse.storage.paths import Folder
 from storepulse.storage.table_set import TableSet
@@ -76,6 +78,21 @@ def test_sections_and_summary(spark, exports, output, encoding, line_end):
     assert '"Caña"' in published_text(spark, output, "mercado")
 
 
+def test_alert_feed_straight_from_the_files(spark, exports):
+    export = read_export_folder(spark, exports)
+    feed = Watchlist.of_sheets(export.results, export.kpis, export.leads, export.visits).feed()
+    red = feed.where("nivel = 'rojas'").orderBy("seq").select("tipo", "figures")
+    assert [" ".join(alert) for alert in tuples(red)] == [
+        "A1 5|10",
+        "A2 2",
+        "A4 ",
+        "A5 100|60|40",
+        "A3 25",
+        "A5 90|0|90",
+        "A5 90|20|70",
+    ]
+
+
 def test_single_document(spark, exports, output):
     weekly_refresh(spark, exports, output, RUN_DATE, single_document=True)
     document = json.loads(published_text(spark, output, "document"))
@@ -150,9 +167,10 @@ def test_command_line_reports_a_refused_export(spark, tmp_path, output, capsys):
 
 
 def test_command_line_runs_and_locates_a_query(spark, small_folder, output, capsys):
-    assert cli.main(["query", "crop_demand", "--tables", small_folder, "--output", str(output)]) == 0
+    query = ["query", "crop_demand", "--tables", small_folder]
+    assert cli.main([*query, "--output", str(output)]) == 0
     assert "Arroz" in capsys.readouterr().out
     assert cli.main(["locate", "crop_demand", "--output", str(output)]) == 0
     assert spark.read.parquet(capsys.readouterr().out.strip()).columns[0] == "crop"
     with pytest.raises(SystemExit):
-        cli.main(["query", "crop_demand", "--tables", small_folder, "--run-date", "2026-01-01"])
+        cli.main([*query, "--run-date", "2026-01-01"])

@@ -96,7 +96,8 @@ def current_leads_by_hand(folder):
     exported = read_table(folder, "crm_leads")
     exported.sort(key=lambda row: (row["creado"] or datetime.min, [v or "" for v in state(row)]))
     leads = {row["lead_id"]: (*state(row), None) for row in exported}
-    for edit in sorted(read_table(folder, "lead_edits"), key=lambda e: (e["editado"], e["edit_id"])):
+    edits = read_table(folder, "lead_edits")
+    for edit in sorted(edits, key=lambda edit: (edit["editado"], edit["edit_id"])):
         leads[edit["lead_id"]] = None if edit["borrado"] else (*state(edit), edit["edit_id"])
     return [(lead_id, *lead) for lead_id, lead in leads.items() if lead]
 

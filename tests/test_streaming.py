@@ -130,7 +130,7 @@ def test_the_newest_upload_replaces_a_folder_even_if_it_is_refused(spark, tmp_pa
     def upload(file_id, hour, record, zone="Costa"):
         content = f"Tienda,Ventas Potenciales\n{record}\n".encode()
         slot = {"zona": zone, "semana": MONDAY.date(), "archivo": VISITS.file_name}
-        return {"file_id": file_id, "subido": MONDAY.replace(hour=hour), "contenido": content, **slot}
+        return dict(slot, file_id=file_id, subido=MONDAY.replace(hour=hour), contenido=content)
 
     def after(*files):
         tables = job.run(export_files=list(files))
@@ -158,9 +158,10 @@ def test_a_batch_that_was_stopped_counts_once(spark, tmp_path, monkeypatch, is_c
     def interrupted(start, table, rows):
         (tmp_path / table).mkdir()
         job = Job(spark, tmp_path / table, start, table)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Folder, "rename", stop)
-            job.run(**{table: rows})
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job.run(**{table: rows})
         return job
 
     profile = interrupted(leads.start_market_profile, "crm_leads", [lead(cultivos="Vid")])

@@ -185,7 +185,7 @@ def test_network_refresh_pools_each_zones_newest_usable_folder(spark, folder, ha
     assert_same_rows(alerts, hand.query("alerts", *newest.items()))
 
     published = TableSet(spark, tmp_path)
-    names = {"resultados": "clean_results", "kpi_ejecutivos": "clean_kpi", "mercado": "market_profile"}
+    names = dict(resultados="clean_results", kpi_ejecutivos="clean_kpi", mercado="market_profile")
     for section, query in names.items():
         assert_same_rows(published.read(section), hand.query(query, *newest.items()))
     used = dict(tuples(published.read("zones").select("zona", "semana")))
