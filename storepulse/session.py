@@ -22,12 +22,11 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streams accept rows however late they are, so their state belongs on disk, not on the heap.
+    # Streaming totals are kept for every store and answer, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.ui.enabled": "false",
 }
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Set
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -45,6 +45,7 @@ class Write:
         partition_by: Folder columns. The first, a date or an integer, is the unit of replacement.
         replaces: The values of that column whose rows these are; other partitions stay as they
             were, and a listed one without rows becomes empty. None replaces the whole table.
+        appends: Add the rows to the stored ones instead of replacing any.
         notes: JSON values to remember with the table, on top of its earlier notes.
     """
 
@@ -52,6 +53,7 @@ class Write:
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     replaces: Collection[Any] | None = None
+    appends: bool = False
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def noting(self, **notes: Any) -> Write:
@@ -92,7 +94,7 @@ class TableSet:
         entry = self._entry(name)
         parts = entry["folders"]
         wanted = parts if partitions is None else _part_names(entry["partition_by"], partitions)
-        return [f"{self.root}/{parts[part]}" for part in sorted(wanted) if part in parts]
+        return [f"{self.root}/{path}" for part in sorted(wanted) for path in parts.get(part, [])]
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions, in the schema it was written in."""
@@ -127,29 +129,36 @@ class TableSet:
         writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
         writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
 
-        folders = {_WHOLE_TABLE: folder}
+        written = {_WHOLE_TABLE: folder}
         if write.partition_by:
-            folders = {part: f"{folder}/{part}" for part in self._folder.names(f"{folder}/*=*")}
-        if write.replaces is not None:
-            replaced = _part_names(write.partition_by, write.replaces)
-            if strays := folders.keys() - replaced:
-                raise ValueError(f"{name} has rows outside the replaced partitions: {strays}")
-            earlier = self._entry(name)["folders"] if name in self else {}
-            folders |= {part: path for part, path in earlier.items() if part not in replaced}
+            written = {part: f"{folder}/{part}" for part in self._folder.names(f"{folder}/*=*")}
+        kept = self._kept_folders(name, write, written.keys())
+        added = {part: [*kept.get(part, []), path] for part, path in written.items()}
         return {
             "format": write.format,
             "schema": write.rows.schema.jsonValue(),
             "partition_by": write.partition_by,
-            "folders": folders,
+            "folders": kept | added,
             "notes": {**self.notes(name), **write.notes},
         }
 
+    def _kept_folders(self, name: str, write: Write, written: Set[str]) -> dict[str, list[str]]:
+        """By partition, the table's earlier folders that outlast a write."""
+        earlier = self._entry(name)["folders"] if name in self else {}
+        if write.replaces is None:
+            return earlier if write.appends else {}
+        replaced = _part_names(write.partition_by, write.replaces)
+        if strays := written - replaced:
+            raise ValueError(f"{name} has rows outside the replaced partitions: {strays}")
+        return {part: paths for part, paths in earlier.items() if part not in replaced}
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no current table reads."""
         in_use = {
             "/".join(path.split("/")[:2])
             for entry in self._manifest["tables"].values()
-            for path in entry["folders"].values()
+            for paths in entry["folders"].values()
+            for path in paths
         }
         next_attempt = f"version={self.version + 1:08d}"
         return [

@@ -1,67 +1,94 @@
-"""Crediting closed sales to the field visits that came before them."""
+"""Crediting closed sales to the field visits that came before them.
+
+A late row must still find its partner, so nothing may ever be forgotten. Spark's stream-stream join
+would hold that whole history on the executors. Here it is a table partitioned by time, of which a
+batch reads only the periods around its own rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.storage.paths import Folder
-from storepulse.streaming.runtime import writer
+from storepulse.operators.skew import HotKeys, task_count
+from storepulse.storage.growing_table import GrowingTable
+from storepulse.storage.scratch import materialize
+from storepulse.storage.table_set import TableSet, Write
+from storepulse.streaming.runtime import maintain
 
+EVENTS = "visits_and_deals"
 MATCHES = "matches"
-MATCH_SCHEMA = (
-    "deal_id bigint, visit_id bigint, lead_id bigint, visitado timestamp_ntz, cerrado timestamp_ntz"
-)
-
-
-def visit_deal_matches(
-    visits: DataFrame, deals: DataFrame, days: int = 60, salts: int = 4
-) -> DataFrame:
-    """Each distinct sale with each distinct visit that its lead had in the `days` before.
-
-    Works on streams and on batches. Rows meet by lead, period and salt rather than by lead alone. A
-    busy lead's visits are then spread over `salts` keys for each period of `days`, and a sale looks
-    only at the two periods that can hold a match.
-    """
-
-    def period(time: str) -> str:
-        return f"floor(unix_date(date({time})) / {days})"
-
-    visited = (
-        visits.select("visit_id", "lead_id", "visitado")
-        .dropna(subset=["lead_id", "visitado"])
-        .distinct()
-        .selectExpr("*", f"{period('visitado')} AS period")
-        .selectExpr("*", f"pmod(hash(visit_id, visitado), {salts}) AS salt")
-    )
-    closed = (
-        deals.select("deal_id", "lead_id", "cerrado")
-        .dropna(subset=["lead_id", "cerrado"])
-        .distinct()
-        .selectExpr("*", f"explode(array({period('cerrado')} - 1, {period('cerrado')})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    )
-    return (
-        visited.join(closed, ["lead_id", "period", "salt"])
-        .where(f"cerrado >= visitado AND cerrado <= visitado + INTERVAL {days} DAYS")
-        .select("deal_id", "visit_id", "lead_id", "visitado", "cerrado")
-    )
+
+# How long a visit earns credit. It is also the length of a period, so a match spans at most two.
+CREDIT_DAYS = 60
 
 
 def start_visit_deal_matches(
-    visits: DataFrame, deals: DataFrame, output: str, every: str | None = None, salts: int = 4
+    visits: DataFrame, deals: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each match exactly once, whichever side arrives first.
+    """Store each match of a sale and a visit exactly once, whichever of them arrives first."""
+
+    def writes(batch: DataFrame, tables: TableSet) -> dict[str, Write]:
+        events, matches = (GrowingTable(tables, name, "period") for name in (EVENTS, MATCHES))
+        periods = batch.agg(F.collect_set("period")).first()[0]
+        around = {period + step for period in periods for step in (-1, 0, 1)}
+        new = materialize(events.unseen(batch, periods))
+        nearby = events.together_with(new.withColumn("is_new", F.lit(True)), around)
+        return {EVENTS: events.add(new, periods), MATCHES: matches.add(_matches(nearby), around)}
+
+    both = _events(visits, "visit_id", "visitado").unionByName(_events(deals, "deal_id", "cerrado"))
+    return maintain(both, output, MATCHES, writes, every)
+
+
+def stored_matches(tables: TableSet) -> DataFrame:
+    """What `start_visit_deal_matches` has stored so far."""
+    return tables.read(MATCHES).drop("period")
 
-    A late row must still find its partner, so both sides stay in the state store; use RocksDB for
-    it. `salts` is part of that state and can't change once the job has run.
-    """
-    matches = visit_deal_matches(visits, deals, salts=salts)
-    return writer(matches, output, every).format("parquet").start(f"{output}/{MATCHES}")
+
+def _events(rows: DataFrame, event_id: str, time: str) -> DataFrame:
+    return rows.dropna(subset=["lead_id", time]).selectExpr(
+        f"{event_id == 'deal_id'} AS is_deal",
+        f"{event_id} AS event_id",
+        "lead_id",
+        f"{time} AS time",
+        f"floor(unix_date(date({time})) / {CREDIT_DAYS}) AS period",
+    )
+
+
+def _matches(events: DataFrame) -> DataFrame:
+    """The matches among `events` in which the visit or the sale `is_new`."""
+    visit_salts, deal_salts = _salts(events)
+    visits = events.where("NOT is_deal").select(
+        F.expr("event_id AS visit_id"),
+        F.expr("time AS visitado"),
+        "lead_id",
+        "period",
+        F.expr("is_new IS NOT NULL AS is_new_visit"),
+        F.explode(visit_salts).alias("salt"),
+    )
+    deals = (
+        events.where("is_deal")
+        .withColumn("period", F.expr("explode(array(period - 1, period))"))
+        .withColumn("is_new_visit", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+        .withColumn("salt", F.explode(deal_salts))
+        .withColumnsRenamed({"event_id": "deal_id", "time": "cerrado"})
+    )
+    return (
+        visits.join(deals, ["lead_id", "period", "is_new_visit", "salt"])
+        .where(f"cerrado >= visitado AND cerrado <= visitado + INTERVAL {CREDIT_DAYS} DAYS")
+        .select("deal_id", "visit_id", "lead_id", "visitado", "cerrado", "period")
+    )
 
 
-def read_matches(spark: SparkSession, output: str) -> DataFrame:
-    """The matches that `start_visit_deal_matches` has committed."""
-    if not Folder(spark, output).has(MATCHES):
-        return spark.createDataFrame([], MATCH_SCHEMA)
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{output}/{MATCHES}")
+def _salts(events: DataFrame) -> tuple[Column, Column]:
+    """The salts of a visit and of a sale. A lead's hot side is spread, and its other one copied."""
+    hot = HotKeys.find(events, ["lead_id", "is_deal"])
+    many_visits, many_deals = (hot.holds(["lead_id", is_deal]) for is_deal in ("false", "true"))
+    count = task_count(events.sparkSession)
+    one = F.expr(f"array(pmod(hash(event_id, time), {count}))")
+    every, none = F.expr(f"sequence(0, {count - 1})"), F.expr("array(0)")
+    return (
+        F.when(many_visits, one).when(many_deals, every).otherwise(none),
+        F.when(many_visits, every).when(many_deals, one).otherwise(none),
+    )

@@ -10,6 +10,7 @@ from storepulse.functions import cells
 from storepulse.operators import funnel, market
 from storepulse.operators.cleaning import LEAD_ANSWERS
 from storepulse.operators.skew import union_all
+from storepulse.storage.growing_table import GrowingTable
 from storepulse.storage.keyed_table import KeyedTable
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write
@@ -17,6 +18,7 @@ from storepulse.streaming.runtime import maintain
 
 FUNNEL = "funnel"
 WEEKLY_LEADS = "weekly_leads"
+SEEN_LEADS = "seen_leads"
 MARKET_PROFILE = "market_profile"
 
 
@@ -54,28 +56,40 @@ def weekly_leads_table(tables: TableSet) -> KeyedTable:
 def start_weekly_leads(leads: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the exact number of distinct leads, and of approved ones, per store and week.
 
-    A lead passes the deduplication once as seen and once as approved, whichever of its rows brings
-    that news. That state grows with the leads, evenly by id; use the RocksDB state store for it.
+    A lead is news once when it is first seen and once when it is first approved. All past news is
+    kept in a table by quarter, not in Spark's state, where it would pile up on the executors. A
+    batch looks up only its own quarters there, and adds what is new to the counts.
     """
     placed = leads.where(cells.is_present("tienda") & F.isnotnull("creado"))
-    news = (
-        placed.withColumn("is_approved", funnel.is_approved())
-        .selectExpr(
-            "tienda",
-            "trunc(date(creado), 'week') AS week_start",
-            "lead_id",
-            "explode(IF(is_approved, array(false, true), array(false))) AS is_approval",
+    sightings = placed.select(
+        "tienda",
+        F.expr("trunc(date(creado), 'week') AS week_start"),
+        "lead_id",
+        funnel.is_approved().cast("int").alias("is_approved"),
+    ).selectExpr("*", "trunc(week_start, 'quarter') AS quarter", "0L AS leads", "0L AS approved")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        weeks = counts.groupBy("tienda", "week_start")
+        return weeks.agg(F.expr("sum(leads) AS leads"), F.expr("sum(approved) AS approved"))
+
+    def writes(batch: DataFrame, tables: TableSet) -> dict[str, Write]:
+        seen = GrowingTable(tables, SEEN_LEADS, "quarter")
+        quarters = batch.agg(F.collect_set("quarter")).first()[0]
+        news = materialize(
+            seen.together_with(batch, quarters)
+            .groupBy("quarter", "tienda", "week_start", "lead_id")
+            .agg(
+                F.expr("1 - sum(leads) AS leads"),
+                F.expr("greatest(max(is_approved) - sum(approved), 0) AS approved"),
+            )
+            .where("leads + approved > 0")
         )
-        .distinct()
-    )
-    counts = news.groupBy("tienda", "week_start").agg(
-        F.expr("count_if(NOT is_approval) AS leads"), F.expr("count_if(is_approval) AS approved")
-    )
-
-    def writes(changed: DataFrame, tables: TableSet) -> dict[str, Write]:
-        return {WEEKLY_LEADS: weekly_leads_table(tables).upsert(changed)}
+        return {
+            SEEN_LEADS: seen.add(news, quarters),
+            WEEKLY_LEADS: weekly_leads_table(tables).merge(news.drop("quarter", "lead_id"), add_up),
+        }
 
-    return maintain(counts, output, WEEKLY_LEADS, writes, every)
+    return maintain(sightings, output, WEEKLY_LEADS, writes, every)
 
 
 def start_market_profile(leads: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.storage.table_set import TableSet, Write
 
@@ -22,16 +22,6 @@ def arrivals(
     return reader.parquet(folder)
 
 
-def writer(rows: DataFrame, output: str, every: str | None) -> DataStreamWriter:
-    """A writer that checkpoints under `output`.
-
-    With `every`, such as `1 minute`, it runs until stopped. Without, it ends once it has caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{str(output).rstrip('/')}/_checkpoint"
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def maintain(
     rows: DataFrame,
     output: str,
@@ -44,6 +34,9 @@ def maintain(
 
     The batch's number is committed with the data, as a note on `table`. Spark repeats a batch if
     it stops between that commit and its own; the note makes the repeat change nothing.
+
+    With `every`, such as `1 minute`, the job runs until it is stopped. Without, it ends once it has
+    caught up.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -58,4 +51,10 @@ def maintain(
         writes = writes_for(batch, tables)
         tables.commit({**writes, table: writes[table].noting(batch=number)})
 
-    return writer(rows, output, every).outputMode(mode).foreachBatch(commit_batch).start()
+    return (
+        rows.writeStream.option("checkpointLocation", f"{str(output).rstrip('/')}/_checkpoint")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .outputMode(mode)
+        .foreachBatch(commit_batch)
+        .start()
+    )

@@ -1,5 +1,6 @@
 """Each streaming job after every delivery, with a restart in between."""
 
+import random
 import uuid
 from datetime import date, datetime, timedelta
 
@@ -11,6 +12,7 @@ from storepulse import cli
 from storepulse.jobs.ingest import quarantine_name
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import VISITS
+from storepulse.storage import growing_table
 from storepulse.storage.paths import Folder
 from storepulse.storage.table_set import TableSet
 from storepulse.streaming import alerts, attribution, ingest, leads
@@ -108,17 +110,38 @@ def test_a_new_year_withdraws_all_store_alerts(spark, tmp_path):
 
 def test_sales_match_the_visits_of_the_sixty_days_before(spark, tmp_path):
     job = Job(spark, tmp_path, attribution.start_visit_deal_matches, "field_visits", "closed_deals")
-    assert tuples(attribution.read_matches(spark, job.output)) == []
-
     tick, window = timedelta(microseconds=1), timedelta(days=60)
     times = [MONDAY, MONDAY - window, MONDAY + tick, MONDAY - window - tick, None]
     visits = [{"visit_id": n, "lead_id": 7, "visitado": time} for n, time in enumerate(times)]
     visits.append({"visit_id": 9, "visitado": MONDAY})
     deals = [{"deal_id": 1, "lead_id": lead_id, "cerrado": MONDAY} for lead_id in (7, 7, None)]
     job.run(field_visits=visits[:1], closed_deals=deals)
-    job.run(field_visits=visits, closed_deals=[*deals, deals[0] | {"deal_id": 2}])
+    tables = job.run(field_visits=visits, closed_deals=[*deals, deals[0] | {"deal_id": 2}])
     expected = [(deal, visit, 7, times[visit], MONDAY) for deal in (1, 2) for visit in (0, 1)]
-    assert_same_rows(tuples(attribution.read_matches(spark, job.output)), expected)
+    assert_same_rows(tuples(attribution.stored_matches(tables)), expected)
+
+
+def test_matches_of_hot_leads_through_compactions(spark, tmp_path, hot_keys, monkeypatch):
+    monkeypatch.setattr(growing_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    rng = random.Random(0)
+
+    def events(*leads):
+        return [(n, lead, MONDAY + timedelta(rng.randrange(300))) for n, lead in enumerate(leads)]
+
+    visits, deals = events(*[1, 2] * 40, 3, 3, 4, 4), events(*[1, 3] * 40, 2, 2, 4, 4)
+    job = Job(spark, tmp_path, attribution.start_visit_deal_matches, "field_visits", "closed_deals")
+    for n in (0, 1, 0, 2):
+        tables = job.run(
+            field_visits=[dict(zip(("visit_id", "lead_id", "visitado"), v)) for v in visits[n::3]],
+            closed_deals=[dict(zip(("deal_id", "lead_id", "cerrado"), d)) for d in deals[n::3]],
+        )
+    expected = [
+        (deal, visit, lead, visited, closed)
+        for visit, lead, visited in visits
+        for deal, buyer, closed in deals
+        if lead == buyer and 0 <= (closed - visited).days <= 60
+    ]
+    assert_same_rows(tuples(attribution.stored_matches(tables)), expected)
 
 
 def test_the_newest_upload_replaces_a_folder_even_if_it_is_refused(spark, tmp_path):
