@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.jobs.refresh import sections, staged
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.documents import snapshots
-from storepulse.operators.skew import over_all_tasks
+from storepulse.operators.skew import over_all_cores
 from storepulse.session import concurrently
 from storepulse.sources.sheets import SHEETS, Export, Sheet
 from storepulse.sources.uploads import FOLDER, Uploads
@@ -43,7 +43,7 @@ def publish_snapshots(
     folders = uploads.usable_folders()
     dashboard = Dashboard.of(_export_of(uploads, folders), thresholds, FOLDER, keep_unbound=True)
     built = snapshots(dashboard, folders, run_date=F.col("semana"))
-    documents = materialize(over_all_tasks(built, *FOLDER))
+    documents = materialize(over_all_cores(built, *FOLDER))
     placed = documents.selectExpr("semana", f"{_ZONE_FOLDER} AS zona", "document")
     files = Write(placed, "text", partition_by=("semana", "zona"))
     output.commit({"documents": files, "skipped_folders": json_records(uploads.faults())})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
 from storepulse.models.lead_features import created_before, known_size, trait_encoder, traits
-from storepulse.operators.skew import over_all_tasks
+from storepulse.operators.skew import over_all_cores
 from storepulse.storage.scratch import materialize
 
 _ANSWERS = ("perfil_cliente", "interes_dron")
@@ -43,7 +43,7 @@ def impute_hectares(leads: DataFrame, cutoff: date) -> DataFrame:
             F.expr("max(hectareas) AS largest"),
         )
     )
-    spread_out = over_all_tasks(profiles, *_ANSWERS, "cultivos")
+    spread_out = over_all_cores(profiles, *_ANSWERS, "cultivos")
     training = materialize(spread_out.withColumn("traits", traits(_ANSWERS)))
     smallest, largest, low, high = training.agg(
         F.min("smallest"), F.max("largest"), F.min("label"), F.max("label")

@@ -14,7 +14,7 @@ from storepulse.functions import cells
 from storepulse.models.lead_features import created_before, size_band, trait_encoder, traits
 from storepulse.operators.cleaning import labels
 from storepulse.operators.funnel import WON, is_approved
-from storepulse.operators.skew import lookup_join, over_all_tasks
+from storepulse.operators.skew import lookup_join, over_all_cores
 from storepulse.storage.scratch import materialize
 
 _ANSWERS = ("perfil_cliente", "interes_dron", "tipo_pago", "procedencia_cliente", "size_band")
@@ -40,7 +40,7 @@ def win_scores(leads: DataFrame, cutoff: date) -> DataFrame:
     older, newer = judged.where(created_before(cutoff)), judged.where(~created_before(cutoff))
     profiles = older.groupBy("won", *_ANSWERS, "cultivos").agg(F.expr("count(*) AS weight"))
     training = materialize(
-        over_all_tasks(profiles, *_ANSWERS, "cultivos").select(
+        over_all_cores(profiles, *_ANSWERS, "cultivos").select(
             F.expr("double(won) AS label"), "weight", traits(_ANSWERS).alias("traits")
         )
     )

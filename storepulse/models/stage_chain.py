@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.funnel import WON
-from storepulse.operators.skew import lookup_join, over_all_tasks, task_count
+from storepulse.operators.skew import lookup_join, over_all_cores, task_count
 from storepulse.storage.scratch import materialize
 
 # The most stages that one task solves as a dense system.
@@ -92,7 +92,7 @@ def _solve_stores(chain: DataFrame, cells: int) -> DataFrame:
         return stages[[*_STAGE, "chance"]]
 
     lots = _LOTS_PER_TASK * task_count(chain.sparkSession) + cells // _CELLS_PER_LOT
-    in_lots = over_all_tasks(chain.selectExpr("*", f"pmod(xxhash64(tienda), {lots}) AS lot"), "lot")
+    in_lots = over_all_cores(chain.selectExpr("*", f"pmod(xxhash64(tienda), {lots}) AS lot"), "lot")
     schema = "tienda string, estado string, chance double"
     return in_lots.groupBy("lot").applyInPandas(solve, schema)
 

@@ -46,15 +46,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are few but costly, which adaptive execution would give to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that would leave most cores idle; leave a larger one where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows that are few but costly, which adaptive execution would give to one task."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return over_all_cores(scan, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _key_hash(keys: Sequence[str]) -> str:

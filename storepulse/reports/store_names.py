@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import cells
 from storepulse.functions.names import folded
 from storepulse.operators.ordered import OrderedGroups
-from storepulse.operators.skew import lookup_join, over_all_tasks, union_all
+from storepulse.operators.skew import lookup_join, over_all_cores, union_all
 from storepulse.storage.scratch import materialize
 
 # What a known name's key stands for. With a character replaced, it is that position, from 1.
@@ -41,7 +41,7 @@ def _keys(names: DataFrame, name_id: str, tags: str) -> DataFrame:
     """
     shortened = "IF(position = 0, folded, overlay(folded, '', position, 1)) AS shortened"
     return (
-        over_all_tasks(names.select(name_id, "folded"), name_id)
+        over_all_cores(names.select(name_id, "folded"), name_id)
         .selectExpr("*", "explode(sequence(0, length(folded))) AS position")
         .selectExpr(name_id, "position", shortened)
         .selectExpr("*", "xxhash64(1, shortened) AS high", "xxhash64(2, shortened) AS low")

@@ -14,6 +14,8 @@ Outcome = TypeVar("Outcome")
 
 # The library gives the same results without any of these.
 RECOMMENDED_SETTINGS = {
+    # Let Spark clear this session's own checkpoints once nothing reads them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the following aggregate a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted, quoted_list
-from storepulse.operators.skew import over_all_tasks, spread
+from storepulse.operators.skew import spread
 from storepulse.sources import csv_text
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Sheet
@@ -184,7 +184,7 @@ class Selection:
         )
         # One shuffle of the text both deals a large file out to several lanes and serves the join.
         # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
-        blocks = over_all_tasks(_blocks(self.files.where(_is_file_of(sheet))), "file_id", "lane")
+        blocks = _blocks(self.files.where(_is_file_of(sheet))).repartition("file_id", "lane")
         split = (
             blocks.join(layouts.hint("shuffle_hash"), ["file_id", "lane"])
             .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
