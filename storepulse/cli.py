@@ -18,12 +18,15 @@ from storepulse.plans.catalog import QUERIES
 from storepulse.plans.defaults import publish
 from storepulse.session import start_session
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS, ExportError
-from storepulse.storage.table_set import TableSet, Write
+from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, SHEETS, VISITS, ExportError
+from storepulse.sources.uploads import UPLOAD_SCHEMA
+from storepulse.storage.table_set import NotPublishedError, TableSet, Write
 from storepulse.streaming import alerts, attribution, leads
+from storepulse.streaming.ingest import start_ingest
 from storepulse.streaming.runtime import arrivals
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
+_SHEET_OF_TABLE = {sheet.table: sheet for sheet in SHEETS}
 _STREAMS = {
     "funnel": (leads.start_funnel, (LEADS, VISITS)),
     "weekly_leads": (leads.start_weekly_leads, (LEADS,)),
@@ -35,27 +38,32 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an export is refused, and 2 for wrong usage."""
+    """Run one command. The exit status is 1 for refused or absent input, 2 for wrong usage."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:28} {inspect.getdoc(query)}")
         return 0
-    if args.command == "query":
-        accepted = inspect.signature(QUERIES[args.name]).parameters
-        for option in _query_options(args).keys() - accepted.keys():
+    if args.command in ("query", "stream"):
+        job = QUERIES[args.name] if args.command == "query" else _STREAMS[args.name][0]
+        for option in _tuning(args).keys() - inspect.signature(job).parameters.keys():
             parser.error(f"{args.name} doesn't take --{option.replace('_', '-')}")
     try:
         args.run(start_session(args.master), args)
-    except ExportError as error:
+    except (ExportError, NotPublishedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _header_map(spark: SparkSession, args: argparse.Namespace) -> HeaderMap:
+    if args.header_map:
+        return HeaderMap.from_table(spark.read.parquet(args.header_map))
+    return HeaderMap.standard()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    header_map = args.header_map and HeaderMap.from_table(spark.read.parquet(args.header_map))
     summary = weekly_refresh(
         spark,
         args.input,
@@ -63,20 +71,20 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.run_date,
         dict(args.file_name),
         args.thresholds or DEFAULT_THRESHOLDS,
-        header_map=header_map,
+        header_map=_header_map(spark, args),
         months=args.months,
         single_document=args.single_document,
     )
     summary.show(truncate=False)
 
 
-def _query_options(args: argparse.Namespace) -> dict[str, object]:
+def _tuning(args: argparse.Namespace) -> dict[str, object]:
     options = {"thresholds": args.thresholds, "run_date": args.run_date}
     return {name: value for name, value in options.items() if value}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    query, options = QUERIES[args.name], _query_options(args)
+    query, options = QUERIES[args.name], _tuning(args)
     if "output" in inspect.signature(query).parameters:
         rows = query(spark, args.tables, output=args.output, **options)
     else:
@@ -89,7 +97,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, sheets = _STREAMS[args.name]
     streams = (arrivals(spark, f"{args.inbox}/{sheet.table}", sheet.schema) for sheet in sheets)
-    start(*streams, output=args.output, every=args.every).awaitTermination()
+    start(*streams, output=args.output, every=args.every, **_tuning(args)).awaitTermination()
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = arrivals(spark, f"{args.inbox}/export_files", UPLOAD_SCHEMA)
+    sheet = _SHEET_OF_TABLE[args.table]
+    start_ingest(files, _header_map(spark, args), sheet, args.output, args.every).awaitTermination()
 
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     tuning.add_argument("--thresholds", type=_thresholds, help="JSON file with limits to change")
     tuning.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD")
 
-    refresh = commands.add_parser("refresh", parents=[tuning], help="run the weekly job")
+    headers = argparse.ArgumentParser(add_help=False)
+    headers.add_argument("--header-map", help="Parquet table of other header spellings")
+
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--inbox", required=True, help="folder with one subfolder per table")
+    live.add_argument("--output", required=True, help="where to keep tables and checkpoint")
+    live.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
+
+    refresh = commands.add_parser("refresh", parents=[tuning, headers], help="run the weekly job")
     refresh.add_argument("--input", required=True, help="folder with the five CSV exports")
     refresh.add_argument("--output", required=True, help="where to publish the dashboard")
     refresh.add_argument(
@@ -131,7 +153,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=FILE",
         help="an export under another name, such as crm_leads=leads.csv",
     )
-    refresh.add_argument("--header-map", help="Parquet table of other header spellings")
     refresh.add_argument("--months", nargs=12, default=MONTH_NAMES, metavar="NAME")
     refresh.add_argument("--single-document", action="store_true", help="also as one JSON text")
     refresh.set_defaults(run=_refresh)
@@ -144,13 +165,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="where to publish the result")
     query.set_defaults(run=_query)
 
-    stream = commands.add_parser("stream", help="keep a table current as rows arrive")
+    stream = commands.add_parser("stream", parents=[tuning, live], help="keep a table current")
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder with one subfolder per table")
-    stream.add_argument("--output", required=True, help="where to keep tables and checkpoint")
-    stream.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     stream.set_defaults(run=_stream)
 
+    load = commands.add_parser("ingest", parents=[live, headers], help="load files as they arrive")
+    load.add_argument("table", choices=_SHEET_OF_TABLE)
+    load.set_defaults(run=_ingest)
+
     locate = commands.add_parser("locate", help="print the folders of a published table")
     locate.add_argument("table", nargs="?", help="leave out for the folders no longer in use")
     locate.add_argument("--output", required=True, help="where it was published")

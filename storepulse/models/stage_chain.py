@@ -11,7 +11,8 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from storepulse.operators.funnel import WON
 from storepulse.operators.skew import lookup_join, over_all_cores, task_count
 from storepulse.storage.scratch import materialize
 
-# The most stages that one task solves as a dense system.
-MAX_DENSE_STAGES = 1_000
+# The most stages that one task solves as a dense system, whose matrix then takes 72 MB.
+MAX_DENSE_STAGES = 3_000
 
 # The number of lots grows with the data, so that the systems of one take a few megabytes.
 _CELLS_PER_LOT = 1_000_000
@@ -76,25 +77,33 @@ def _solve_stores(chain: DataFrame, cells: int) -> DataFrame:
             hopeful |= newly
         return np.linalg.solve(np.eye(onward.shape[1]) - onward * hopeful, winning) * hopeful
 
-    def solve(lot: pd.DataFrame) -> pd.DataFrame:
-        stages = lot[_STAGE].drop_duplicates().sort_values(_STAGE)
-        stages["row"] = stages.groupby("tienda").cumcount()
-        stages["count"] = stages.groupby("tienda")["row"].transform("size")
-        columns = stages[[*_STAGE, "row"]].set_axis([*_TARGET, "column"], axis=1)
-        links = lot.merge(stages, on=_STAGE).merge(columns, on=_TARGET, how="left")
-        ends = np.where(links["next_stage"] == WON, -2, -1)
-        links["column"] = np.where(links["column"].isna(), ends, links["column"]).astype(int)
-        for size, same in links.groupby("count"):
-            store, names = pd.factorize(same["tienda"], sort=True)
-            steps = np.zeros((len(names), size, size + 2))
-            np.add.at(steps, (store, same["row"], same["column"]), same["weight"])
-            stages.loc[stages["count"] == size, "chance"] = solve_stacked(steps).ravel()
-        return stages[[*_STAGE, "chance"]]
+    def solve(lot: pa.Table) -> pa.Table:
+        store = lot["tienda"].combine_chunks().dictionary_encode().indices.to_numpy().astype(int)
+        names = pa.concat_arrays([lot[end].combine_chunks() for end in ("estado", "next_stage")])
+        codes = names.dictionary_encode().indices.to_numpy().reshape(2, -1)
+        origin, target = store * len(names) + codes
+
+        # Stages are numbered store by store, so each store's are a run that begins at its `start`.
+        stages, first_link, row = np.unique(origin, return_index=True, return_inverse=True)
+        sizes = np.bincount(store[first_link])
+        start = (sizes.cumsum() - sizes)[store]
+        is_won = pc.equal(lot["next_stage"], WON).to_numpy()
+        onward = np.searchsorted(stages, target) - start
+        column = np.select([np.isin(target, stages), is_won], [onward, -2], -1)
+
+        chances = np.zeros(len(stages))
+        for size in np.unique(sizes):
+            links, layer = sizes[store] == size, np.cumsum(sizes == size)
+            steps = np.zeros((layer[-1], size, size + 2))
+            places = (layer[store[links]] - 1, (row - start)[links], column[links])
+            np.add.at(steps, places, lot["weight"].to_numpy()[links])
+            chances[links[first_link]] = solve_stacked(steps).ravel()
+        return lot.select(_STAGE).take(first_link).append_column("chance", pa.array(chances))
 
     lots = _LOTS_PER_TASK * task_count(chain.sparkSession) + cells // _CELLS_PER_LOT
     in_lots = over_all_cores(chain.selectExpr("*", f"pmod(xxhash64(tienda), {lots}) AS lot"), "lot")
     schema = "tienda string, estado string, chance double"
-    return in_lots.groupBy("lot").applyInPandas(solve, schema)
+    return in_lots.groupBy("lot").applyInArrow(solve, schema)
 
 
 def _with_one_dead_end(chain: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return sales.reporting_gaps(clean_results(Tables(spark, folder).results))
 
 
+def reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each store takes to report a month, and how often it is late."""
+    return sales.reporting_delays(clean_results(Tables(spark, folder).results, ["registrado"]))
+
+
 def sales_droughts(spark: SparkSession, folder: str) -> DataFrame:
     """Every spell of calendar months without sales in each store's history."""
     return sales.droughts(clean_results(Tables(spark, folder).results))

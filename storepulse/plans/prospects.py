@@ -38,6 +38,11 @@ def lead_stage_history(spark: SparkSession, folder: str) -> DataFrame:
     return lead_edits.stage_history(Tables(spark, folder).edits)
 
 
+def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long leads stay in each stage, to show where the funnel is slow."""
+    return leads.stage_durations(lead_stage_history(spark, folder))
+
+
 def prospect_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Leads that are one prospect, linked by shared phones or e-mail addresses."""
     return leads.prospect_groups(Tables(spark, folder).leads)

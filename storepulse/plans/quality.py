@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import cleaning
+from storepulse.operators import cleaning, funnel
 from storepulse.operators.skew import union_all
 from storepulse.plans.defaults import output_tables, publish
 from storepulse.reports import quality, store_names, stores
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS
 from storepulse.sources.tables import Tables
+from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import Write, partitioned
 
 
@@ -57,3 +58,11 @@ def store_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The intended store for each mistyped name on leads and visits."""
     results, *others = Tables(spark, folder).sheets(RESULTS, LEADS, VISITS)
     return store_names.name_matches(results, others)
+
+
+def corrected_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversion rates once mistyped leads and visits are credited to the intended store."""
+    results, *others = Tables(spark, folder).sheets(RESULTS, LEADS, VISITS)
+    matches = materialize(store_names.name_matches(results, others))
+    leads, visits = (store_names.with_intended_stores(rows, matches) for rows in others)
+    return funnel.conversion_rates(funnel.store_funnel(leads, visits))

@@ -11,7 +11,8 @@ SELECT nivel,
             WHEN tipo = 'B1' THEN printf('%d|%.1f', trunc(vp)::BIGINT, tasa_conv)
             WHEN tipo = 'B3' THEN printf('%.1f', tasa_conv)
             WHEN tipo = 'B5' THEN printf('%d|%.1f', demo, tasa_demo_venta)
-            WHEN tipo = 'A3' THEN round_even((previous_kpi + last_kpi) / 2 * 100, 0)::BIGINT::VARCHAR
+            WHEN tipo = 'A3'
+                THEN round_even((previous_kpi + last_kpi) / 2 * 100, 0)::BIGINT::VARCHAR
             ELSE concat_ws('|', round_even(previous_kpi * 100, 0)::BIGINT,
                            round_even(last_kpi * 100, 0)::BIGINT, round_even(caida, 0)::BIGINT)
        END AS figures

@@ -13,9 +13,11 @@ cells AS (
 ),
 text_columns AS (
     SELECT table_name AS dataset, column_name,
-           column_name IN ('anio', 'ventas', 'meta', 'crm', 'reus', 'tiempo_venta', 'academy', 'demos',
-                           'meta_demos', 'meta_reus', 'clientes_nuevos', 'meta_clientes', 'meta_ventas',
-                           'kpi', 'kpi2', 'hectareas', 'ventas_potenciales', 'roi_meses') AS is_numeric
+           column_name IN (
+               'anio', 'ventas', 'meta', 'crm', 'reus', 'tiempo_venta', 'academy', 'demos',
+               'meta_demos', 'meta_reus', 'clientes_nuevos', 'meta_clientes', 'meta_ventas',
+               'kpi', 'kpi2', 'hectareas', 'ventas_potenciales', 'roi_meses'
+           ) AS is_numeric
     FROM information_schema.columns
     WHERE data_type = 'VARCHAR'
       AND table_name IN ('store_results', 'rep_kpis', 'crm_leads', 'field_visits', 'closed_deals')

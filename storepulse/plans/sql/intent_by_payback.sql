@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT number(roi_meses) AS payback_months, count(*) AS visits,
-           count(text(intencion_compra)) AS answered, count(*) FILTER (intencion_compra = 'Sí') AS interested
+           count(text(intencion_compra)) AS answered,
+           count(*) FILTER (intencion_compra = 'Sí') AS interested
     FROM field_visits
     GROUP BY 1
 )

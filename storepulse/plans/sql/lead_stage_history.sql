@@ -9,6 +9,7 @@ starts AS (
     QUALIFY stage IS DISTINCT FROM lag(stage) OVER history
 )
 SELECT lead_id, (row_number() OVER stays)::INTEGER AS seq, stage, editado AS valid_from,
-       lead(editado) OVER stays AS valid_to, coalesce(lead(place) OVER stays, total + 1) - place AS edits
+       lead(editado) OVER stays AS valid_to,
+       coalesce(lead(place) OVER stays, total + 1) - place AS edits
 FROM starts
 WINDOW stays AS (PARTITION BY lead_id ORDER BY place)

@@ -1,5 +1,6 @@
 SELECT tienda, variable, clave, valor,
-       row_number() OVER (PARTITION BY tienda, variable ORDER BY valor DESC, clave)::INTEGER AS rango,
+       row_number() OVER (PARTITION BY tienda, variable ORDER BY valor DESC, clave)::INTEGER
+           AS rango,
        valor / sum(valor) OVER (PARTITION BY tienda, variable) AS share,
        sum(valor) OVER (PARTITION BY variable, clave) / sum(valor) OVER (PARTITION BY variable)
            AS network_share

@@ -12,6 +12,7 @@ replayed AS (
 )
 SELECT anio, month_number, CASE streak WHEN 0 THEN 'none' WHEN 1 THEN 'B4' ELSE 'A2' END AS outcome,
        count(*) AS row_count, count(next_sales) AS followed,
-       count(*) FILTER (next_sales > 0) AS sold_next, sold_next / nullif(followed, 0) AS sold_next_share
+       count(*) FILTER (next_sales > 0) AS sold_next,
+       sold_next / nullif(followed, 0) AS sold_next_share
 FROM replayed
 GROUP BY 1, 2, 3

@@ -1,5 +1,6 @@
 SELECT ejecutivo, tienda, activity,
-       count(*) FILTER (aim > 0) AS periods, count(*) FILTER (aim > 0 AND made >= aim) AS periods_met,
+       count(*) FILTER (aim > 0) AS periods,
+       count(*) FILTER (aim > 0 AND made >= aim) AS periods_met,
        sum(if(aim > 0, made, 0)) AS done, sum(if(aim > 0, aim, 0)) AS goal,
        CASE WHEN periods > 0 THEN done / goal * 100 END AS attainment_pct
 FROM (

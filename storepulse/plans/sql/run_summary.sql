@@ -6,7 +6,10 @@ UNION ALL SELECT 'input', 'field_visits', count(*), NULL FROM field_visits
 UNION ALL SELECT 'input', 'closed_deals', count(*), NULL FROM closed_deals
 UNION ALL SELECT 'output', 'resultados', count(*), coalesce(sum(ventas), 0) FROM {clean_results}
 UNION ALL SELECT 'output', 'kpi_ejecutivos', count(*), coalesce(sum(kpi), 0) FROM {clean_kpi}
-UNION ALL SELECT 'output', 'funnel', count(*), coalesce(sum(ventas_potenciales), 0) FROM {store_funnel}
-UNION ALL SELECT 'output', 'rojas', count(*), coalesce(sum(valor), 0) FROM {alerts} WHERE nivel = 'rojas'
-UNION ALL SELECT 'output', 'ambar', count(*), coalesce(sum(valor), 0) FROM {alerts} WHERE nivel = 'ambar'
+UNION ALL SELECT 'output', 'funnel', count(*), coalesce(sum(ventas_potenciales), 0)
+          FROM {store_funnel}
+UNION ALL SELECT 'output', 'rojas', count(*), coalesce(sum(valor), 0)
+          FROM {alerts} WHERE nivel = 'rojas'
+UNION ALL SELECT 'output', 'ambar', count(*), coalesce(sum(valor), 0)
+          FROM {alerts} WHERE nivel = 'ambar'
 UNION ALL SELECT 'output', 'mercado', count(*), coalesce(sum(valor), 0) FROM {market_profile}

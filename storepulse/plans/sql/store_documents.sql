@@ -1,7 +1,8 @@
 WITH results AS (
     SELECT tienda,
            list(struct_pack(anio, mes, ventas, meta, crm, reus, tiempo_venta, efectividad)
-                ORDER BY anio, month_number(mes), mes, ventas, meta, crm, reus, tiempo_venta, efectividad
+                ORDER BY anio, month_number(mes), mes, ventas, meta, crm, reus, tiempo_venta,
+                efectividad
            ) AS resultados
     FROM {clean_results}
     GROUP BY tienda
@@ -11,7 +12,8 @@ funnels AS (
     FROM {store_funnel}
 ),
 raised AS (
-    SELECT tienda, list(struct_pack(nivel, tipo, ejecutivo, valor) ORDER BY tipo, ejecutivo) AS alertas
+    SELECT tienda,
+           list(struct_pack(nivel, tipo, ejecutivo, valor) ORDER BY tipo, ejecutivo) AS alertas
     FROM {alerts}
     GROUP BY tienda
 )

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT tienda, count(*) FILTER (nivel = 'rojas') AS rojas, count(*) FILTER (nivel = 'ambar') AS ambar,
+    SELECT tienda, count(*) FILTER (nivel = 'rojas') AS rojas,
+           count(*) FILTER (nivel = 'ambar') AS ambar,
            count(DISTINCT ejecutivo) AS reps_flagged, tasa_conv, streak
     FROM {store_features} FULL JOIN {alerts} USING (tienda)
     GROUP BY ALL

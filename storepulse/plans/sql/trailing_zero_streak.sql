@@ -1,5 +1,6 @@
 WITH aged AS (
-    SELECT *, row_number() OVER (PARTITION BY tienda ORDER BY month_number(mes) DESC, ventas DESC) AS age
+    SELECT *, row_number() OVER (PARTITION BY tienda ORDER BY month_number(mes) DESC, ventas DESC)
+               AS age
     FROM {latest_year}
 )
 SELECT tienda, anio, count(*) AS row_count,

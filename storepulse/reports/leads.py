@@ -89,6 +89,17 @@ def conversion_cube(leads: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
     return funnel.conversion_rates(totals)
 
 
+def stage_durations(stays: DataFrame) -> DataFrame:
+    """From `lead_edits.stage_history`: how long leads stay in each stage, and how many still do."""
+    days = "timestampdiff(SECOND, valid_from, valid_to) / 86400"
+    return stays.groupBy("stage").agg(
+        F.expr("count(valid_to) AS finished_stays"),
+        F.expr("count_if(valid_to IS NULL) AS open_stays"),
+        F.expr(f"avg({days}) AS mean_days"),
+        F.expr(f"max({days}) AS max_days"),
+    )
+
+
 def follow_ups(visits: DataFrame, deals: DataFrame, run_date: date) -> DataFrame:
     """Leads that were interested at their latest visit and have no closed sale."""
     dated = visits.where("lead_id IS NOT NULL AND visitado IS NOT NULL").select(

@@ -60,6 +60,27 @@ def reporting_gaps(results: DataFrame) -> DataFrame:
     )
 
 
+def reporting_delays(results: DataFrame, grace_days: int = 10) -> DataFrame:
+    """How many days after a month's end each store first reports it, from rows with `registrado`.
+
+    The store rules judge whatever row came last, so a late reporter's alerts are late too. Rows
+    entered before their month was over are placeholders, not reports.
+    """
+    month_end = "last_day(make_date(anio, least(month_number, 12), 1))"
+    delay = f"IF(anio <= 9999, datediff(date(registrado), {month_end}), NULL)"
+    months = store_months(results, F.expr(f"min({delay}) FILTER (WHERE {delay} > 0) AS delay"))
+    return (
+        months.where("delay IS NOT NULL")
+        .groupBy("tienda")
+        .agg(
+            F.expr("count(*) AS months"),
+            F.expr(f"count_if(delay > {grace_days}) AS late_months"),
+            F.expr("avg(delay) AS mean_days"),
+            F.expr("max(delay) AS max_days"),
+        )
+    )
+
+
 def droughts(results: DataFrame) -> DataFrame:
     """Every spell of calendar months in which a store reported no sales, across year ends."""
     months = store_months(results, F.expr("bool_and(ventas = 0) AS is_dry"))

@@ -88,3 +88,10 @@ def name_matches(results: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
     )
     matched = unknown.join(best, "name_hash", "left")
     return matched.select("tienda", "row_count", "suggestion", "distance")
+
+
+def with_intended_stores(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """A raw sheet with every store name that `name_matches` could place replaced by that store."""
+    corrections = matches.where("suggestion IS NOT NULL").select("tienda", "suggestion")
+    placed = lookup_join(rows, corrections, ["tienda"], "left")
+    return placed.withColumn("tienda", F.coalesce("suggestion", "tienda")).select(*rows.columns)

@@ -119,7 +119,7 @@ def open_export_folder(
 
     exports = Folder(spark, folder)
     if absent := [name for name in names.values() if not exports.has(name)]:
-        raise ExportError(f"{exports.path} lacks exports: {', '.join(absent)}")
+        raise ExportError(f"{exports.path} lacks the files {', '.join(absent)}")
 
     def open_sheet(sheet: Sheet) -> CsvSheet:
         return CsvSheet.open(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)

@@ -58,6 +58,10 @@ class KeyedTable:
         bucketed = rows.withColumn(_BUCKET, self._bucket())
         return partitioned(bucketed, _BUCKET, buckets).noting(buckets=self._bucket_count)
 
+    def everything(self) -> Affected:
+        """The whole table, for a change that concerns every row."""
+        return Affected(self, range(self._bucket_count) if self.name in self.tables else None)
+
     def affected_by(self, batch: DataFrame) -> Affected:
         """The part of the table that holds the keys of `batch`.
 

@@ -35,6 +35,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
+class NotPublishedError(LookupError):
+    """A table was asked for that no commit has published."""
+
+
 @dataclass(frozen=True)
 class Write:
     """New content for one table.
@@ -82,7 +86,7 @@ class TableSet:
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self:
-            raise KeyError(f"no table {name!r} has been published under {self.root}")
+            raise NotPublishedError(f"no table {name!r} has been published under {self.root}")
         return self._manifest["tables"][name]
 
     def notes(self, name: str) -> dict[str, Any]:

@@ -7,6 +7,8 @@ the reps or stores that it names are judged again, and their alerts are replaced
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,10 +40,10 @@ def start_rep_alerts(
     """Keep the rep alerts current from a stream of raw KPI records."""
 
     def writes(records: DataFrame, tables: TableSet) -> dict[str, Write]:
-        reps = KeyedTable(tables, LAST_RECORDS, features.REP).affected_by(records)
+        reps = _to_judge(KeyedTable(tables, LAST_RECORDS, features.REP), records, thresholds)
         kept = materialize(features.last_two_records(reps.together_with(records)).drop("recency"))
         alerts = rep_alerts(kept, thresholds).select("nivel", *ALERT_KEY, "valor")
-        return _replace_both(reps, kept, alerts)
+        return _replace_both(reps, kept, alerts, thresholds)
 
     records = clean_kpis(kpis).select(*features.REP, "fecha", "kpi")
     return maintain(records, output, ALERTS, writes, every)
@@ -64,20 +66,28 @@ def start_activity_alerts(
         year = max(known_year, rows.selectExpr("coalesce(max(anio), 0)").first()[0])
         rows = rows.where(f"anio = {year}")
         table = KeyedTable(tables, MONTH_TALLIES, ["tienda"])
-        stores = table.affected_by(rows) if year == known_year else Affected(table)
+        stores = _to_judge(table, rows, thresholds) if year == known_year else Affected(table)
 
         tallies = stores.together_with(features.month_tallies(rows))
         kept = materialize(features.merge_month_tallies(tallies))
         alerts = activity_alerts(features.activity_from_tallies(kept), thresholds)
-        both = _replace_both(stores, kept, alerts.drop("last_month"))
+        both = _replace_both(stores, kept, alerts.drop("last_month"), thresholds)
         return both | {ALERTS: both[ALERTS].noting(anio=year)}
 
     rows = clean_results(results).select("tienda", "anio", "mes", "ventas", "crm")
     return maintain(rows, output, ALERTS, writes, every)
 
 
-def _replace_both(affected: Affected, state: DataFrame, alerts: DataFrame) -> dict[str, Write]:
+def _to_judge(state: KeyedTable, batch: DataFrame, thresholds: Thresholds) -> Affected:
+    """Those whom the batch names, or everyone if the job was restarted with other limits."""
+    is_unchanged = state.tables.notes(ALERTS).get("umbrales") == asdict(thresholds)
+    return state.affected_by(batch) if is_unchanged else state.everything()
+
+
+def _replace_both(
+    judged: Affected, state: DataFrame, alerts: DataFrame, thresholds: Thresholds
+) -> dict[str, Write]:
     return {
-        affected.table.name: affected.replaced_by(state),
-        ALERTS: affected.in_table(ALERTS).replaced_by(alerts),
+        judged.table.name: judged.replaced_by(state),
+        ALERTS: judged.in_table(ALERTS).replaced_by(alerts).noting(umbrales=asdict(thresholds)),
     }

@@ -3,6 +3,7 @@
 import random
 import uuid
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from storepulse.storage.paths import Folder
 from storepulse.storage.table_set import TableSet
 from storepulse.streaming import alerts, attribution, ingest, leads
 from storepulse.streaming.runtime import arrivals
+from storepulse.thresholds import Thresholds
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.made_up import SCHEMAS, arrow_table
 
@@ -95,6 +97,17 @@ def test_late_and_repeated_records_raise_and_withdraw_rep_alerts(spark, tmp_path
     assert after(kpi("2026-05", "0.5")) == []
 
 
+def test_new_limits_apply_to_reps_that_a_batch_does_not_name(spark, tmp_path):
+    job = Job(spark, tmp_path, alerts.start_rep_alerts, "rep_kpis")
+    someone_else = [kpi("2026-05", "1") | {"ejecutivo": "Beto"}]
+    job.run(rep_kpis=[kpi("2026-04", "1"), kpi("2026-05", "0.75")])
+    assert alerts.alerts_in_force(job.run(rep_kpis=someone_else)).first().tipo == "B2"
+
+    job.start = partial(job.start, thresholds=Thresholds(caida_kpi_critica=25))
+    in_force = alerts.alerts_in_force(job.run(rep_kpis=someone_else))
+    assert tuples(in_force) == [("rojas", "A5", "Sur", "Ana", 25.0)]
+
+
 def test_a_new_year_withdraws_all_store_alerts(spark, tmp_path):
     job = Job(spark, tmp_path, alerts.start_activity_alerts, "store_results")
 
@@ -202,3 +215,12 @@ def test_command_line_catches_up_and_stops(spark, tmp_path):
     assert cli.main(["stream", "rep_alerts", "--inbox", str(tmp_path), "--output", job.output]) == 0
     stored = alerts.alerts_in_force(TableSet(spark, job.output))
     assert tuples(stored) == [("rojas", "A3", "Sur", "Ana", 25.0)]
+
+
+def test_command_line_ingests_any_sheet(spark, tmp_path):
+    job = Job(spark, tmp_path, None, "export_files")
+    slot = {"zona": "Costa", "semana": MONDAY.date(), "archivo": "Ventas.csv"}
+    job.deliver(export_files=[dict(slot, file_id=1, subido=MONDAY, contenido=b"Uso\nMixto\n")])
+    arguments = ["ingest", "closed_deals", "--inbox", str(tmp_path), "--output", job.output]
+    assert cli.main(arguments) == 0
+    assert TableSet(spark, job.output).read("closed_deals").first().uso_dron == "Mixto"
