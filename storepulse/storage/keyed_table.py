@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, partitioned
 
+# The session setting for the number of buckets of a new table; one per core by default.
+BUCKETS_SETTING = "spark.storepulse.buckets"
+
 # The most rows whose key hashes, of eight bytes each, are sent to every task.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -20,7 +23,7 @@ _COMPACT_EVERY = 16
 _BUCKET = "bucket"
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A table of a `TableSet`, split into buckets so that a batch rewrites only those it touches.
 
@@ -33,21 +36,26 @@ class KeyedTable:
         keys: The columns that identify a row.
         locality: SQL expressions over the keys that choose the bucket; the keys by default. Rows
             that tend to change together, such as those of one month, should agree in them.
+        bucket_count: Chosen when the table is created, and fixed from then on.
     """
 
     tables: TableSet
     name: str
     keys: Sequence[str]
     locality: Sequence[str] = ()
+    bucket_count: int = 0
 
-    @property
-    def _bucket_count(self) -> int:
-        """Sized for the cluster that creates the table, and fixed from then on."""
-        noted = self.tables.notes(self.name).get("buckets")
-        return noted or self.tables.spark.sparkContext.defaultParallelism
+    def __post_init__(self) -> None:
+        spark = self.tables.spark
+        self.bucket_count = (
+            self.tables.notes(self.name).get("buckets")
+            or self.bucket_count
+            or int(spark.conf.get(BUCKETS_SETTING, "0"))
+            or spark.sparkContext.defaultParallelism
+        )
 
     def _bucket(self) -> Column:
-        return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {self._bucket_count})")
+        return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {self.bucket_count})")
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -55,12 +63,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, buckets: Sequence[int] | None = None) -> Write:
         """`rows` as the whole content of the table, or of some buckets."""
-        bucketed = rows.withColumn(_BUCKET, self._bucket())
-        return partitioned(bucketed, _BUCKET, buckets).noting(buckets=self._bucket_count)
+        # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        return partitioned(bucketed, _BUCKET, buckets).noting(buckets=self.bucket_count)
 
     def everything(self) -> Affected:
         """The whole table, for a change that concerns every row."""
-        return Affected(self, range(self._bucket_count) if self.name in self.tables else None)
+        return Affected(self, range(self.bucket_count) if self.name in self.tables else None)
 
     def affected_by(self, batch: DataFrame) -> Affected:
         """The part of the table that holds the keys of `batch`.

@@ -185,6 +185,7 @@ def json_records(rows: DataFrame) -> Write:
 def partitioned(rows: DataFrame, column: str, replaces: Collection[Any] | None = None) -> Write:
     """A Parquet table in one folder per value of `column`.
 
-    Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+    Nothing is shuffled, so each task writes one file for every value that it holds. That suits
+    weeks and months. For a column with thousands of values, rebalance the rows by it first.
     """
-    return Write(rows.hint("rebalance", column), "parquet", (column,), replaces)
+    return Write(rows, "parquet", (column,), replaces)
