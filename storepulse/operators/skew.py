@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.storage.scratch import materialize
 
@@ -57,6 +58,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return over_all_cores(scan, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def require_same_types(keys: Sequence[str], one: StructType, other: StructType) -> None:
+    """Refuse keys that would compare equal but hash differently, such as an int and a bigint."""
+    if differing := [key for key in keys if one[key].dataType != other[key].dataType]:
+        raise TypeError(f"the two sides differ in the types of the keys {differing}")
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or '0'})"
 
@@ -96,6 +103,7 @@ class HotKeys:
 
         The rows of a hot key are salted over all tasks, and its one lookup row goes to each.
         """
+        require_same_types(keys, rows.schema, lookup.schema)
         if not self:
             return rows.join(lookup, list(keys), how)
         salts = F.when(self.holds(keys), task_count(rows.sparkSession)).otherwise(1)

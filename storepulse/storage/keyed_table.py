@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.skew import require_same_types
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, partitioned
 
@@ -79,6 +80,7 @@ class KeyedTable:
         """
         if self.name not in self.tables:
             return Affected(self)
+        require_same_types(self.keys, batch.schema, self.tables.schema(self.name))
         buckets, size = batch.agg(F.collect_set(self._bucket()), F.count("*")).first()
         if size > MAX_BROADCAST_KEYS or self.tables.version % _COMPACT_EVERY == 0:
             return Affected(self, buckets)

@@ -93,6 +93,10 @@ class TableSet:
         """What earlier writes noted about a table; empty before the first."""
         return dict(self._entry(name)["notes"]) if name in self else {}
 
+    def schema(self, name: str) -> StructType:
+        """The schema that a table was last written in."""
+        return StructType.fromJson(self._entry(name)["schema"])
+
     def folders(self, name: str, partitions: Collection[Any] | None = None) -> list[str]:
         """The folders that hold a table's current rows, or those of some partitions."""
         entry = self._entry(name)
@@ -101,13 +105,11 @@ class TableSet:
         return [f"{self.root}/{path}" for part in sorted(wanted) for path in parts.get(part, [])]
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
-        """A table's current rows, or those of some partitions, in the schema it was written in."""
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        folders = self.folders(name, partitions)
+        """A table's current rows, or those of some partitions."""
+        schema, folders = self.schema(name), self.folders(name, partitions)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(entry["format"]).schema(schema)
+        reader = self.spark.read.format(self._entry(name)["format"]).schema(schema)
         return reader.load(folders, basePath=f"{self.root}/{name}").select(*schema.names)
 
     def commit(self, writes: Mapping[str, Write], *, drop_others: bool = False) -> TableSet:

@@ -45,20 +45,25 @@ def decode(content: bytes) -> tuple[str, str]:
 @cache
 def parse(content: str) -> list[list[str]] | None:
     """The header and the records, or None for a broken file."""
-    table, record, field, state = [], [], "", "start"
+    table, record, state = [], [[]], "start"
     for position, char in enumerate(content + "\n"):
-        if state == "quoted":
-            state, field = ("closed", field) if char == '"' else (state, field + char)
-        elif char == '"' and state != "plain":
-            state, field = "quoted", field + char * (state == "closed")
+        if state == "quoted" and char == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and char == '"'):
+            record[-1].append(char)
+            state = "quoted"
+        elif state == "start" and char == '"':
+            state = "quoted"
         elif char == ",":
-            record, field, state = [*record, field], "", "start"
+            record.append([])
+            state = "start"
         elif char == "\n":
-            if record or state != "start":
-                table.append([*record, field])
-            record, field, state = [], "", "start"
+            if len(record) > 1 or state != "start":
+                table.append(["".join(field) for field in record])
+            record, state = [[]], "start"
         elif content[position : position + 2] != "\r\n":
-            state, field = "plain", field + char
+            record[-1].append(char)
+            state = "plain"
     if state == "quoted" or not table or any(len(row) > len(table[0]) for row in table):
         return None
     return table

@@ -132,6 +132,21 @@ def test_an_edit_rewrites_only_its_own_bucket(spark, tables):
     assert stored.read().count() == 49
 
 
+def test_many_small_merges_leave_few_files(spark, tables):
+    def counter():
+        return keyed_table.KeyedTable(tables, "counter", ["id"], bucket_count=1)
+
+    tables.commit({"counter": counter().upsert(spark.range(0, 400).selectExpr("id", "0 AS n"))})
+    for n in range(1, 18):
+        row = spark.range(n, n + 1, 1, 1).selectExpr("id", f"{n} AS n")
+        tables.commit({"counter": counter().upsert(row)})
+    assert len(counter().read().inputFiles()) <= 2
+    assert_same_rows(tuples(counter().read()), [(n, n * (n < 18)) for n in range(400)])
+
+    with pytest.raises(TypeError, match="id"):
+        counter().upsert(row.selectExpr("int(id) AS id", "n"))
+
+
 def test_the_alert_log_takes_weeks_in_any_order_and_twice(spark, tables):
     def merge(week, *values):
         alerts = [("Costa", WEEKS[week], "rojas", "A2", "Sur", None, value) for value in values]
