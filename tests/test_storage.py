@@ -79,6 +79,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == chosen[-1]
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_monthly_results_keep_the_latest_entry(spark, odd_folder, tables):
     for batch in shuffled_batches(read_table(odd_folder, "store_results")):
         MonthlyResults(reopened(tables)).merge(frame(spark, "store_results", batch))
