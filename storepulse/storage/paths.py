@@ -44,10 +44,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Like `create_text`, for any content."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
