@@ -1,0 +1,202 @@
+"""Hash tables of embedded benchmark items, and their search in the windows of texts.
+
+Words are numbered from 1 by the items' vocabulary; 0 is any other word, and equals no item's.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from storepulse.llm.kernels.arrays import bounds_of, list_array, mix, ranges, struct_array
+from storepulse.llm.kernels.edit_distance import best_alignments, hash_keys
+from storepulse.llm.kernels.strings import plain_words, word_numbers
+
+MATCH_FIELDS = "item_id:long,item_words:long,edits:long,first_word:long,end_word:long"
+
+# Items whose lengths are within this factor are searched with windows of one size.
+_SIZE_RATIO = 1.25
+_WALKS_AT_A_TIME = 4
+_MAX_WALKS = 1_024
+_TRIALS = 1_000
+_CELLS_AT_A_TIME = 1 << 20
+
+
+@dataclass(frozen=True)
+class _Sequences:
+    """The word numbers of several texts, with the bounds of each."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def windows(self, texts: np.ndarray, starts: np.ndarray | int, width: int) -> np.ndarray:
+        """`width` words from each start within its text, with 0 for places outside that text."""
+        low, high = self.bounds[texts, None], self.bounds[texts + 1, None]
+        places = low + np.reshape(starts, (-1, 1)) + np.arange(width)
+        return self.words.take(places, mode="clip") * ((places >= low) & (places < high))
+
+
+@dataclass(frozen=True)
+class SizeClass:
+    """The hash tables of the items of about one length, as sorted `keys` with their `items`."""
+
+    width: int
+    longest: int
+    max_edits: int
+    walks: int
+    recall: float
+    keys: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def build(
+        cls, sequences: _Sequences, items: np.ndarray, allowed: np.ndarray, target_recall: float
+    ) -> SizeClass:
+        """Add walks until enough trial copies, each edited as much as is allowed, are found."""
+        lengths = np.diff(sequences.bounds)[items]
+        width, random = int(lengths.min()), np.random.default_rng(0)
+        tried = random.choice(items, _TRIALS)
+        originals = sequences.windows(tried, 0, width + allowed[items].max())
+        copies = _edited(originals, np.diff(sequences.bounds)[tried], allowed[tried], random)
+        missed, walks = np.arange(_TRIALS), 0
+        while not walks or len(missed) > (1 - target_recall) * _TRIALS:
+            if walks >= _MAX_WALKS:
+                raise ValueError(f"items of {width} words need fewer edits or a lower recall")
+            added, walks = range(walks, walks + _WALKS_AT_A_TIME), walks + _WALKS_AT_A_TIME
+            ours, theirs = (hash_keys(rows[missed, :width], added) for rows in (originals, copies))
+            missed = missed[~(ours == theirs).any(axis=0)]
+
+        blocks = _blocks(items, width * walks)
+        keys = np.hstack([hash_keys(sequences.windows(b, 0, width), range(walks)) for b in blocks])
+        order, recall = np.argsort(keys, axis=None), 1 - len(missed) / _TRIALS
+        tables = keys.ravel()[order], items[order % len(items)].astype(np.int32)
+        return cls(width, int(lengths.max()), int(allowed[items].max()), walks, recall, *tables)
+
+    def collisions(self, windows: np.ndarray) -> np.ndarray:
+        """The distinct pairs of a window and an item that share a key, as two rows."""
+        keys = hash_keys(windows, range(self.walks)).ravel()
+        low = np.searchsorted(self.keys, keys)
+        hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
+        counts = np.searchsorted(self.keys, keys[hits], "right") - low[hits]
+        pairs = np.repeat(hits % len(windows), counts) << 32 | self.items[ranges(low[hits], counts)]
+        return np.array(np.divmod(np.unique(pairs), 1 << 32))
+
+
+class BenchmarkIndex:
+    """All that a task needs to find a block of benchmark items in its texts."""
+
+    def __init__(
+        self, items: pa.Table, max_edit_share: float, min_words: int, target_recall: float
+    ) -> None:
+        words, bounds = plain_words(items["text"].combine_chunks())
+        self.item_ids = items["item_id"].combine_chunks()
+        self.vocabulary = words.unique()
+        self.items = _Sequences(word_numbers(words, self.vocabulary), bounds)
+        self.lengths = np.diff(bounds)
+        self.allowed = (self.lengths * max_edit_share + 1e-9).astype(np.int64)
+
+        self.known_pairs = np.zeros(32 << len(words).bit_length(), bool)
+        self.known_pairs[self._pair_slots(self.items.words)] = True
+        searched = np.flatnonzero(self.lengths >= max(min_words, 1))
+        sizes = (np.log(self.lengths[searched]) / np.log(_SIZE_RATIO)).astype(int)
+        self.size_classes = [
+            SizeClass.build(self.items, searched[sizes == size], self.allowed, target_recall)
+            for size in np.unique(sizes)
+        ]
+
+    def matches(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the best verified match of each item that it holds."""
+        words, bounds = plain_words(texts)
+        sequences = _Sequences(word_numbers(words, self.vocabulary), bounds)
+        known_before = bounds_of(self.known_pairs[self._pair_slots(sequences.words)])
+        found = np.zeros((5, 0), np.int64)
+        for size in self.size_classes:
+            for candidates in self._candidates(sequences, known_before, size):
+                for block in _blocks(candidates.T, size.longest):
+                    found = _best_of(np.hstack([found, self._verified(sequences, *block.T, size)]))
+        text, item, edits, first, end = found
+        fields = {"item_id": self.item_ids.take(item), "item_words": self.lengths[item]}
+        fields |= {"edits": edits, "first_word": first, "end_word": end}
+        return list_array(np.searchsorted(text, np.arange(len(bounds))), struct_array(fields))
+
+    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
+        pairs = words[..., :-1].astype(np.int64) << 32 | words[..., 1:]
+        return (mix(pairs) >> np.uint64(65 - len(self.known_pairs).bit_length())).view(np.int64)
+
+    def _candidates(
+        self, sequences: _Sequences, known_before: np.ndarray, size: SizeClass
+    ) -> Iterator[np.ndarray]:
+        """Rows of texts, starts and items for the windows that collide with an item.
+
+        An edit spoils at most two pairs of adjacent words. A window with more pairs than that which
+        occur in no item can't pass the verification, so it isn't embedded.
+        """
+        needed = size.width - 1 - 2 * size.max_edits
+        padded = np.pad(known_before, (0, size.width), "edge")
+        known = padded[size.width - 1 : -1] - known_before
+        places = np.flatnonzero(known[: len(sequences.words)] >= needed)
+        for block in _blocks(places, size.width * size.walks):
+            texts = np.searchsorted(sequences.bounds, block, "right") - 1
+            starts = block - sequences.bounds[texts]
+            windows = sequences.windows(texts, starts, size.width)
+            inside = self.known_pairs[self._pair_slots(windows)] & (windows[:, 1:] > 0)
+            # Where a text repeats itself, the first of the equal stretches stands for them all.
+            stretches = _stretches(sequences, texts, starts, size)
+            rows = _first_rows(np.column_stack([texts.astype(stretches.dtype), stretches]))
+            if len(rows := rows[inside[rows].sum(axis=1) >= needed]):
+                hit, items = size.collisions(windows[rows])
+                yield np.array([texts[rows[hit]], starts[rows[hit]], items])
+
+    def _verified(
+        self,
+        sequences: _Sequences,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        items: np.ndarray,
+        size: SizeClass,
+    ) -> np.ndarray:
+        patterns = self.items.windows(items, 0, size.longest)
+        stretches = _stretches(sequences, texts, starts, size)
+        edits, *span = best_alignments(patterns, self.lengths[items], stretches)
+        span = np.clip(span + starts - size.max_edits, 0, np.diff(sequences.bounds)[texts])
+        return np.array([texts, items, edits, *span])[:, edits <= self.allowed[items]]
+
+
+def _stretches(
+    sequences: _Sequences, texts: np.ndarray, starts: np.ndarray, size: SizeClass
+) -> np.ndarray:
+    """The words around each window that a match starting near it can reach."""
+    return sequences.windows(texts, starts - size.max_edits, size.longest + 3 * size.max_edits)
+
+
+def _blocks(rows: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
+    step = max(1, _CELLS_AT_A_TIME // cells_per_row)
+    return (rows[at : at + step] for at in range(0, len(rows), step))
+
+
+def _first_rows(matrix: np.ndarray) -> np.ndarray:
+    """The number of the first of each set of equal rows."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}")
+    return np.unique(as_bytes, return_index=True)[1]
+
+
+def _best_of(found: np.ndarray) -> np.ndarray:
+    """The lowest column for each text and item, which are its first two rows, in order."""
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, np.unique(found[0] << 32 | found[1], return_index=True)[1]]
+
+
+def _edited(
+    rows: np.ndarray, lengths: np.ndarray, edits: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Each row after so many insertions, deletions or replacements of a word, at random places."""
+    rows, places = np.pad(rows, ((0, 0), (0, 1))), np.arange(rows.shape[1] + 1)
+    for made in range(edits.max()):
+        at = np.where(made < edits, random.integers(lengths), len(places))[:, None]
+        shift = random.integers(-1, 2, at.shape)
+        source = np.where(places < at, places, np.clip(places + shift, 0, places[-1]))
+        rows = np.take_along_axis(rows, source, axis=1) * ((places != at) | (shift == 1))
+    return rows
