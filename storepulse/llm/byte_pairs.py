@@ -76,7 +76,7 @@ class BytePairCodec:
         """
         fields = ("ids", "starts", "ends") if offsets else ("ids",)
         returns = ", ".join(f"{field} array<int>" for field in fields)
-        kernel = partial(self._encode_texts, offsets=offsets)
+        kernel = partial(self.encode_texts, offsets=offsets)
         tokens = over_texts(docs.sparkSession, kernel, returns, _ENCODED_BYTES)
         return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
@@ -117,7 +117,8 @@ class BytePairCodec:
     def _token_lengths(self) -> np.ndarray:
         return pc.binary_length(self._token_bytes).to_numpy()
 
-    def _encode_texts(self, texts: pa.Array, offsets: bool) -> pa.Array:
+    def encode_texts(self, texts: pa.Array, offsets: bool) -> pa.Array:
+        """What `encode` gives for an array of texts without nulls, as one struct each."""
         data, text_bounds = bytes_of(texts)
         cut_bounds = _safe_cuts(data, text_bounds)
         cuts = strings_from(data, cut_bounds).dictionary_encode()
