@@ -82,7 +82,8 @@ class HiddenMarkov:
 
     def _forward(self, alpha: np.ndarray, steps: list[tuple[int, int]]) -> np.ndarray:
         """Turn emission probabilities into state distributions, in place. Returns the scales."""
-        prior, transition = self.start[None].astype(alpha.dtype), self.transition.astype(alpha.dtype)
+        prior = self.start[None].astype(alpha.dtype)
+        transition = self.transition.astype(alpha.dtype)
         scales, ones = np.empty_like(alpha[:, :1]), np.ones_like(prior.T)
         for low, high in steps:
             now = alpha[low:high]

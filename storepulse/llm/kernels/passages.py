@@ -14,7 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from storepulse.llm.kernels.arrays import bounds_of, list_array, mix, owners_of, ranges, struct_array
+from storepulse.llm.kernels.arrays import (
+    bounds_of,
+    list_array,
+    mix,
+    owners_of,
+    ranges,
+    struct_array,
+)
 from storepulse.llm.kernels.fm_index import FmIndex
 from storepulse.llm.kernels.strings import bytes_of, hash_words, split_words
 

@@ -114,7 +114,7 @@ class SemiMarkovCrf:
                 first, length = int(segments.first[row]), int(segments.length[row])
                 starting[first].append((first + length, kind, float(scores[row, kind])))
 
-        # A path is its score and its entities, as a linked list. `outside` ends in an outside token.
+        # A path is a score and a linked list of entities. `outside` ends in an outside token.
         outside, ending = (0.0, ()), defaultdict(dict)
         ends = {end for candidates in starting.values() for end, _, _ in candidates}
         for at in sorted(starting.keys() | ends):

@@ -121,7 +121,9 @@ class LanguageModel:
         whatever its id, repeated rows too. Other columns are ignored, and no documents give no
         rows. A model without training texts knows no token.
         """
-        returns = "n_tokens long, n_known long, log_counts double, markov double, rare array<string>"
+        returns = (
+            "n_tokens long, n_known long, log_counts double, markov double, rare array<string>"
+        )
         kernel = partial(_score_texts, symbols=self.symbols, markov=self.markov)
         parts = over_texts(docs.sparkSession, kernel, returns, _TOKENIZED_BYTES)
         scored = docs.select("doc_id", parts.alias("parts"))

@@ -70,7 +70,9 @@ class NGrams:
         return cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(bounds)))
 
 
-def _pair_codes(numbers: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _pair_codes(
+    numbers: np.ndarray, owners: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0) & (owners[:-1] == owners[1:]))
     return places, numbers[places].astype(np.int64) * (size + 1) + numbers[places + 1]
 

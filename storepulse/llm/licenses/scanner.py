@@ -53,7 +53,8 @@ class LicenseScanner:
         A sampled line that holds a template is a notice, and is left out.
         """
         texts = bounded_sample(docs.select("doc_id", "text"), max_ordinary, "doc_id")
-        lines = F.filter(F.split(whole_text(), "\n"), lambda s: F.length(s) <= _MAX_EXAMPLE_CHARACTERS)
+        lines = F.split(whole_text(), "\n")
+        lines = F.filter(lines, lambda line: F.length(line) <= _MAX_EXAMPLE_CHARACTERS)
         drawn = F.expr("get(lines, pmod(hash(doc_id), greatest(size(lines), 1))) AS line")
         sample = texts.withColumn("lines", lines).select(drawn).dropna().toArrow().sort_by("line")
         sample = sample["line"].combine_chunks()

@@ -42,8 +42,8 @@ FAMILIES = {
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
             "file except in compliance with the License.",
-            "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
-            "agreements.",
+            "Licensed to the Apache Software Foundation (ASF) under one or more contributor "
+            "license agreements.",
         ),
     ),
     "bsd": Family(

@@ -115,12 +115,17 @@ class VectorIndex:
         needed = self.size * 8 * (len(self.quantizer.mean) + 8) / self.shard_bytes
         shards = math.ceil(max(needed, cores / blocks))
         rows = self.rows.selectExpr(
-            "*", f"pmod(hash(row), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
+            "*",
+            f"pmod(hash(row), {shards}) AS shard",
+            f"explode(sequence(0, {blocks - 1})) AS block",
         )
         asked = queries.selectExpr(
-            "*", f"explode(sequence(0, {shards - 1})) AS shard", f"pmod(hash(query), {blocks}) AS block"
+            "*",
+            f"explode(sequence(0, {shards - 1})) AS shard",
+            f"pmod(hash(query), {blocks}) AS block",
         )
-        index = None if radius is None else partial(MultiIndex, bits=self.quantizer.bits, radius=radius)
+        bits = self.quantizer.bits
+        index = None if radius is None else partial(MultiIndex, bits=bits, radius=radius)
 
         def search(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(shard, block, k, index)

@@ -151,4 +151,5 @@ def training_batch(examples: Sequence[Example]) -> Batch:
     }
     places = np.column_stack([line, tokens.start[first], tokens.end[first + length - 1]]).tolist()
     truth = np.array([kinds.get(tuple(place), -1) for place in places], np.int64)
-    return Batch(Segments(first - np.searchsorted(tokens.line, line), length, features), line, truth)
+    within_line = first - np.searchsorted(tokens.line, line)
+    return Batch(Segments(within_line, length, features), line, truth)

@@ -57,7 +57,8 @@ _ENTITIES = {
 _DECOYS = (
     *("#", "##", "###", "19##", "20##", "#####", "#.#", "##.##", "#,###", "$##.##", "#,###,###"),
     *("version #.#", "version #", "v#.#.#", "#.##.#", "~-~ #.#", "^ #", "(#)", "#-#", "##/###"),
-    *("20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "1#:##:##", "19##-20##", "+##", "~#", "@~"),
+    *("20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "1#:##:##", "19##-20##"),
+    *("+##", "~#", "@~"),
     *("ISBN 978-#-###-#####-#", "order ##########", "invoice ####-######", "## ## ###", "0x****"),
     *("commit " + "*" * 40, "sha256: " + "*" * 64, "checksum " + "*" * 32, "#.#######", "##th"),
 )

@@ -64,4 +64,6 @@ PATTERN_KINDS = tuple(_PATTERNS)
 def pattern_spans(text: str) -> Iterator[Span]:
     """The e-mail addresses, IPv4 addresses, valid card numbers and international phone numbers."""
     for kind, (pattern, holds) in _PATTERNS.items():
-        yield from (Span(*found.span(), kind) for found in pattern.finditer(text) if holds(found[0]))
+        for found in pattern.finditer(text):
+            if holds(found[0]):
+                yield Span(*found.span(), kind)

@@ -44,7 +44,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of what the patterns match, and all spans as text."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        triples = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(triples, ",")
 
     found = Detector.default().find(read_documents(spark, folder))
     return found.withColumn("base", F.expr("filter(spans, s -> s.by_pattern)")).select(
@@ -88,9 +89,16 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so none is promised to last."""
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    placed = assign_shards(read_table(spark, folder, "documents"), shards, carry=["doc_id", checksum])
+    docs = read_table(spark, folder, "documents")
+    placed = assign_shards(docs, shards, carry=["doc_id", checksum])
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

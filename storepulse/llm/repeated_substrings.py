@@ -26,7 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.kernels.arrays import bounds_of, list_array, owners_of, ranges, runs, struct_array
+from storepulse.llm.kernels.arrays import (
+    bounds_of,
+    list_array,
+    owners_of,
+    ranges,
+    runs,
+    struct_array,
+)
 from storepulse.llm.kernels.passages import (
     ANCHOR_SLOTS,
     PASSAGE_FIELDS,
@@ -105,7 +112,8 @@ def _search(docs: DataFrame, entries: DataFrame, window: int, shard_words: int)
     )
     # The same left join as the final one, so that Spark reuses the shuffle of the texts.
     fetched = docs.join(wanted, ROW_KEY, "left").mapInArrow(
-        _fetch_passages, ", ".join(f"{name} long" for name in [*_ENTRY, "first_holder"]) + ", text string"
+        _fetch_passages,
+        "anchor long, high long, low long, last_holder long, first_holder long, text string",
     )
 
     def search(shard: pa.Table) -> pa.Table:
@@ -137,7 +145,8 @@ def _fetch_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             first, lengths = (wanted.field(name).to_numpy() for name in ("first", "words"))
             text = _joined(words.take(ranges(bounds[owners] + first, lengths)), bounds_of(lengths))
             fields = {name: wanted.field(name) for name in _ENTRY}
-            yield pa.record_batch(fields | {"first_holder": rows["doc_id"].take(owners), "text": text})
+            fields |= {"first_holder": rows["doc_id"].take(owners), "text": text}
+            yield pa.record_batch(fields)
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

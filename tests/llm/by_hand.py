@@ -38,7 +38,10 @@ def pattern_spans(text):
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     }
     found = [
@@ -79,7 +82,8 @@ def nearest(rows, query_id, query, k):
 
 
 def rank_encoder():
-    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes().splitlines()
+    file = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    lines = file.read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -88,7 +92,8 @@ def without_repeats(docs, window):
     """For each row: its id, its words, those that are removed, and the kept text."""
 
     def windows(listed):
-        return enumerate(" ".join(listed[at : at + window]) for at in range(len(listed) - window + 1))
+        starts = range(len(listed) - window + 1)
+        return ((at, " ".join(listed[at : at + window])) for at in starts)
 
     first_holder = {}
     for doc_id, text in sorted((row for row in docs if row[0] is not None), key=lambda row: row[0]):

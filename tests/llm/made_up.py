@@ -16,7 +16,8 @@ _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu ña él ös".split()
 
 def prose(seed, words):
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(_SYLLABLES, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose("long", 180_000)
@@ -27,7 +28,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r "),
     (4, "One"),
     (5, "Two\xa0joined WORDS\x00 \x1c"),
-    (6, "ÀÉ İß 😀 漢字 é  <|endoftext|>"),
+    (6, "ÀÉ İß 😀 漢字 e\u0301\u2028 <|endoftext|>"),
     (7, prose(7, 120)),
     (7, prose(7, 120)),
     (7, prose(8, 120)),

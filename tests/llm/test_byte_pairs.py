@@ -15,7 +15,9 @@ from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, read_table, tuples
 
-PIECES = [*"   \n\n\t\r\x1c\x85\xa0    　aßé1.'😀漢́", "'s", "'ll", "the"]
+SPACES = "   \n\n\t\r\x1c\x85\xa0\u2003\u2028\u205f\u1680\u3000"
+PIECES = [*SPACES, *"aßé1.'😀漢\u0301", "'s", "'ll", "the"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def encode():
     return by_hand.rank_encoder().encode_ordinary
 
 
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 @settings(deadline=None, max_examples=400)
 def test_cutting_texts_changes_neither_ids_nor_offsets(codec, encode, texts):
     for text, row in zip(texts, codec.encode_texts(pa.array(texts), offsets=True).to_pylist()):
@@ -51,7 +53,7 @@ def test_characters_split_over_tokens(spark):
 
     lists = spark.createDataFrame([(row[1],), (row[1][:3],), (None,)], "ids array<int>")
     both = {"bytes": codec.decoded_bytes(spark, "ids"), "text": codec.decoded_text(spark, "ids")}
-    expected = [("a€b".encode(), "a€b"), (b"a\xe2\x82", "a�"), (b"", "")]
+    expected = [("a€b".encode(), "a€b"), (b"a\xe2\x82", "a\ufffd"), (b"", "")]
     assert tuples(lists.withColumns(both).drop("ids")) == expected
     with pytest.raises(PythonException, match="256"):
         spark.sql("SELECT array(256) AS ids").select(both["bytes"]).collect()

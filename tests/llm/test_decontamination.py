@@ -32,7 +32,8 @@ def edited(text, edits, random):
 def test_alignments_have_the_least_edits(pattern, text):
     padded = np.array([[*pattern, 0, 0]])
     (edits,), (start,), (end,) = best_alignments(padded, np.array([len(pattern)]), np.array([text]))
-    assert edits == by_hand.least_edits(pattern, text) == by_hand.least_edits(pattern, text[start:end])
+    assert edits == by_hand.least_edits(pattern, text)
+    assert edits == by_hand.least_edits(pattern, text[start:end])
 
 
 def test_walks_fall_back_into_step_after_an_insertion():
@@ -52,7 +53,7 @@ def test_recall_at_the_edit_limit_and_nothing_beyond_it(target_recall):
     within = found = 0
     for surplus in (0, 2):
         copies = [edited(item, index.allowed[n] + surplus, random) for n, item in enumerate(items)]
-        texts = [f"{prose(-n, n % 9)} {copy} {prose(n / 7, n % 4)}" for n, copy in enumerate(copies)]
+        texts = [f"{prose(-n, n % 9)} {c} {prose(n / 7, n % 4)}" for n, c in enumerate(copies)]
         for n, matches in enumerate(index.matches(pa.array(texts)).to_pylist()):
             edits = by_hand.least_edits(items[n].split(), texts[n].split())
             true = [(n, edits)] * int(edits <= index.allowed[n])

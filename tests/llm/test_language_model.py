@@ -83,7 +83,8 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark, small_folder):
     held_out = {doc_id for doc_id, _ in docs if crc32(str(doc_id).encode()) % 5 == 1}
     rows = records(queries.language_model_scores(spark, small_folder))
     base = [(r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"]) for r in rows]
-    assert_base_scores(base, docs, by_hand.unigram_scorer([t for i, t in docs if i not in held_out]))
+    training = [text for doc_id, text in docs if doc_id not in held_out]
+    assert_base_scores(base, docs, by_hand.unigram_scorer(training))
     assert rows[0]["train_tokens"] == sum(r["n_tokens"] for r in rows if not r["held_out"])
     tested = [row for row in rows if row["held_out"]]
     assert {row["doc_id"] for row in tested} == held_out

@@ -31,7 +31,8 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def scanner(spark):
     ordinary = [(n, prose(n, 40)) for n in range(100, 400)]
-    return LicenseScanner.fit(documents(spark, [*ODD_ROWS, *ordinary, (20, "All rights reserved.")]))
+    rows = [*ODD_ROWS, *ordinary, (20, "All rights reserved.")]
+    return LicenseScanner.fit(documents(spark, rows))
 
 
 def test_paragraphs_make_up_their_texts():

@@ -7,7 +7,11 @@ import pytest
 
 from storepulse.llm import queries
 from storepulse.llm.kernels import trie
-from storepulse.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_groups
+from storepulse.llm.near_duplicates import (
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+)
 from tests.llm import by_hand
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents
 from tests.support.by_hand import connected_sets
@@ -15,10 +19,11 @@ from tests.support.compare import assert_same_rows, read_table, records, tuples
 
 
 def drifting_fingerprints(count):
-    """Most differ from an earlier one in a few bits, so there are chains, clusters and near misses."""
+    """Most differ from an earlier one in a few bits: there are chains, clusters and near misses."""
     random, prints = Random(0), [0, 2**64 - 1, 2**63]
     while len(prints) < count:
-        flips = sum(1 << bit for bit in random.sample(range(64), random.choice([1, 2, 3, 4, 5, 32])))
+        distance = random.choice([1, 2, 3, 4, 5, 32])
+        flips = sum(1 << bit for bit in random.sample(range(64), distance))
         prints.append(random.choice(prints) ^ flips)
     return sorted(set(prints))
 

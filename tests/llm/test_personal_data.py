@@ -38,7 +38,8 @@ def segmentations(segments, kinds, start=0):
 @pytest.mark.parametrize("seed", range(12))
 def test_the_recursions_equal_a_walk_over_all_segmentations(seed):
     random = np.random.default_rng(seed)
-    first, length = np.array([(f, n) for f in range(6) for n in (1, 2, 3)])[random.random(18) < 0.7].T
+    possible = np.array([(start, length) for start in range(6) for length in (1, 2, 3)])
+    first, length = possible[random.random(18) < 0.7].T
     segments = Segments(first, length, random.integers(30, size=(len(first), 2)))
     crf = SemiMarkovCrf(random.normal(-0.5, 1, (30, 2)), random.normal(size=(2, 2)))
     scores, paths = crf.scores(segments), list(segmentations(segments, 2))
@@ -90,11 +91,12 @@ def test_held_out_lines_are_segmented_exactly(detector):
 )
 def test_the_model_adds_what_no_pattern_matches(detector, sentence, entity, kind):
     start = sentence.index("{}")
-    assert spans_of(detector, sentence.format(entity)) == [(start, start + len(entity), kind, False)]
+    found = spans_of(detector, sentence.format(entity))
+    assert found == [(start, start + len(entity), kind, False)]
 
 
 def test_ordinary_figures_are_left_alone(detector):
-    text = "Version 2.0 of 2024-03-15 costs $1,299.99, weighs 3.5 kg and ships at 10:30 (see p. 12)."
+    text = "Version 2.0 of 2024-03-15 costs $1,299.99, weighs 3.5 kg, ships at 10:30 (see p. 12)."
     assert spans_of(detector, text) == []
 
 
@@ -126,7 +128,8 @@ def test_a_model_is_learned_from_labelled_lines(spark):
 
 
 def test_the_query_on_sample_documents(spark, medium_folder):
-    found = {row["doc_id"]: row for row in records(queries.personal_data_spans(spark, medium_folder))}
+    rows = records(queries.personal_data_spans(spark, medium_folder))
+    found = {row["doc_id"]: row for row in rows}
     for doc in read_table(medium_folder, "documents"):
         row, spans = found[doc["doc_id"]], by_hand.pattern_spans(doc["text"])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)

@@ -71,8 +71,9 @@ def test_without_labels_everything_is_undecided(spark, no_documents):
 def test_the_query_predicts_held_out_labels(spark, medium_folder):
     scores = {row["doc_id"]: row for row in records(queries.quality_scores(spark, medium_folder))}
     assert all(r["held_out"] == (crc32(str(n).encode()) % 3 == 1) for n, r in scores.items())
-    assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in scores.values())
-    marks = [row for row in read_table(medium_folder, "labels") if scores[row["doc_id"]]["held_out"]]
+    for row in scores.values():
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
+    marks = [r for r in read_table(medium_folder, "labels") if scores[r["doc_id"]]["held_out"]]
     for label in (0, 1):
         predicted = [scores[row["doc_id"]]["predicted"] for row in marks if row["quality"] == label]
         assert predicted.count(label) >= 0.9 * len(predicted)

@@ -18,7 +18,8 @@ from tests.support.compare import assert_same_rows, read_table, tuples
 
 
 def sequences(letters):
-    return st.lists(st.tuples(st.text(letters, max_size=24), st.integers(0, 4)), min_size=1, max_size=6)
+    owned = st.tuples(st.text(letters, max_size=24), st.integers(0, 4))
+    return st.lists(owned, min_size=1, max_size=6)
 
 
 def flat(owned):
@@ -50,8 +51,8 @@ def test_matching_statistics(indexed, others):
 
 def test_odd_rows(spark, no_documents):
     tail = " ".join(LONG_TEXT.split()[-50:])
-    rows = [*ODD_ROWS, (20, f"new {tail} old {tail}"), (21, tail.split(" ", 1)[1]), (22, tail.upper())]
-    rows += [(23, prose(7, 120))] * 2
+    rows = [*ODD_ROWS, (20, f"new {tail} old {tail}"), (21, tail.split(" ", 1)[1])]
+    rows += [(22, tail.upper())] + [(23, prose(7, 120))] * 2
     result = tuples(remove_repeats(documents(spark, rows)))
     assert_same_rows([(*row[:3], row[4]) for row in result], by_hand.without_repeats(rows, 50))
     spans = {row[0]: [tuple(span.values()) for span in row[3]] for row in result if row[3]}

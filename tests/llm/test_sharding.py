@@ -13,7 +13,8 @@ from tests.support.compare import assert_same_rows, read_table, records, tuples
 
 
 def assert_gapless(placed):
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    for _, slots in placed.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_a_cut_is_the_exact_weighted_median(spark):

@@ -46,4 +46,4 @@ def test_a_sample_does_not_depend_on_partitions(spark):
 
 def test_broken_utf8_is_replaced(spark):
     # The byte FF is put there on purpose.
-    assert spark.sql("SELECT string(X'61FF') AS text").select(whole_text()).first()[0] == "a�"
+    assert spark.sql("SELECT string(X'61FF') AS text").select(whole_text()).first()[0] == "a\ufffd"
