@@ -37,24 +37,33 @@ def _any_of(words: list[str]) -> str:
 
 _STOP_WORD = _any_of(ARTICLES + CIRCUMSTANCES + OTHER_STOP_WORDS)
 _WORD = rf"\b(?!{_STOP_WORD})[\p{{L}}\p{{M}}]{{3,}}+"
-_SUBJECT = (
-    rf"(?U)(?<!\b{_any_of(CIRCUMSTANCES)} )\b{_any_of(ARTICLES)} ++({_WORD}(?: {_WORD})*+)"
-)
-_ANY_WORD = rf"(?U)({_WORD})"
+_PHRASE = rf"{_WORD}(?: {_WORD})*+"
+_SUBJECT = rf"(?U)(?<!\b{_any_of(CIRCUMSTANCES)} )\b{_any_of(ARTICLES)} ++({_PHRASE})"
+_CLAUSE_END = r"(?U)[,;.!?\n]|\b(?:y|pero)\b"
+# From its first word on, a phrase of time, place or company takes up the rest of its clause.
+_CIRCUMSTANCE = rf"(?U)\b{_any_of(CIRCUMSTANCES)}.*"
+# A small word and then a capitalised one, as in "sector Norte", name a place or a person.
+_PROPER_NAME = r"(?U)\b\p{Ll}++ \p{Lu}\p{Ll}++"
+_BARE_PHRASE = rf"(?U)({_PHRASE})"
 
 
 def _phrases(note: str) -> Column:
-    """A note's subjects. A terse one such as "muy caro" has none, and gives its words instead."""
-    lowered = F.lower(note)
-    subjects = F.regexp_extract_all(lowered, F.lit(_SUBJECT))
-    words = F.regexp_extract_all(lowered, F.lit(_ANY_WORD))
-    return F.array_distinct(F.when(F.size(subjects) > 0, subjects).otherwise(words))
+    """The subjects of each clause. A terse one such as "muy caro" has none, and gives its words."""
+
+    def of_clause(clause: Column) -> Column:
+        subjects = F.regexp_extract_all(F.lower(clause), F.lit(_SUBJECT))
+        plain = F.lower(F.regexp_replace(clause, _PROPER_NAME, ""))
+        bare = F.regexp_replace(plain, _CIRCUMSTANCE, "")
+        words = F.regexp_extract_all(bare, F.lit(_BARE_PHRASE))
+        return F.when(F.size(subjects) > 0, subjects).otherwise(words)
+
+    return F.array_distinct(F.flatten(F.transform(F.split(note, _CLAUSE_END), of_clause)))
 
 
 def _stem(phrase: Column) -> Column:
-    """The phrase's first word without accents or plural, so that variants fall together."""
-    head = F.translate(F.substring_index(phrase, " ", 1), "áéíóúü\u0301", "aeiouu")
-    return F.regexp_replace(head, r"(?<=...)(?:es|e|s)\z", "")
+    """The whole phrase without accents or plurals, so that variants fall together."""
+    unaccented = F.translate(phrase, "áéíóúü\u0301", "aeiouu")
+    return F.regexp_replace(unaccented, r"(?<=\S{3})(?:es|e|s)(?!\S)", "")
 
 
 def barrier_themes(visits: DataFrame, min_share: float = 0.01, min_visits: int = 2) -> DataFrame:

@@ -16,6 +16,7 @@ from storepulse.storage.scratch import materialize
 
 _ANSWERS = ("perfil_cliente", "interes_dron")
 _RIDGE = 0.001
+_MAX_ITERATIONS = 20
 
 # The estimate when there is not a single known size to learn from.
 FALLBACK_HECTARES = 1.0
@@ -54,7 +55,9 @@ def impute_hectares(leads: DataFrame, cutoff: date) -> DataFrame:
     if low == high:
         predicted = others.withColumn("prediction", F.lit(low))
     else:
-        regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
+        regression = LinearRegression(
+            weightCol="weight", regParam=_RIDGE, solver="l-bfgs", maxIter=_MAX_ITERATIONS
+        )
         model = Pipeline(stages=[trait_encoder(), regression]).fit(training)
         predicted = model.transform(others.withColumn("traits", traits(_ANSWERS)))
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(smallest)), F.lit(largest))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells
 
-# A model has a weight for this many of the most common traits. Rarer ones, which are typos and free
-# text, count for nothing, as unseen ones do. This fixes the model's size whatever the data's.
-MAX_TRAITS = 1_000
+# Every trait is hashed to one of this many weights, which fixes a model's size whatever the data's.
+TRAIT_SLOTS = 1 << 16
 
 
 def created_before(cutoff: date) -> Column:
@@ -45,8 +44,6 @@ def traits(columns: Sequence[str]) -> Column:
     return F.concat(F.array(*answers), crops)
 
 
-def trait_encoder() -> CountVectorizer:
+def trait_encoder() -> HashingTF:
     """Turns a column of `traits` into a sparse vector of `features`."""
-    return CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
-    )
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True)

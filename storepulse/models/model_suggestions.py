@@ -10,75 +10,69 @@ from pyspark.sql import functions as F
 from storepulse.functions import cells
 from storepulse.models.lead_features import created_before, size_band
 from storepulse.operators.cleaning import texts
+from storepulse.operators.skew import lookup_join
 from storepulse.storage.scratch import materialize
 
 # Ways to name a lead's peers, from the closest to everyone. Those by size need a known size.
 _PEER_GROUPS = (
     "IF(size_band IS NULL, NULL, xxhash64(1, size_band, perfil_cliente))",
     "IF(size_band IS NULL, NULL, xxhash64(2, size_band))",
-    "xxhash64(3, perfil_cliente, 3, main_crop)",
-    "xxhash64(4, perfil_cliente)",
+    "xxhash64(3, perfil_cliente, 3, crops)",
+    "xxhash64(4, perfil_cliente, 4, get(crops, 0))",
+    "xxhash64(5, perfil_cliente)",
     "0L",
 )
 _MIN_PEERS = 30
 
-# Only the largest peer groups are remembered, which bounds the table that every task receives.
-# A lead from a smaller one is served by the next wider group.
-_MAX_PEER_GROUPS = 10_000
-
 
 def suggest_models(leads: DataFrame, cutoff: date, count: int = 3) -> DataFrame:
     """The `count` models that similar farms asked for most, for every lead not learned from.
 
     Leads that were created before `cutoff` and name a model are the ones learned from. Farm size
-    matters most, then customer type; the main crop stands in for an unknown size.
+    matters most, then customer type. The crops, or else the main one, stand in for an unknown
+    size. Offers are worked out once for each distinct profile, and then joined to its leads.
     """
     described = leads.select(
         "lead_id",
         *texts("interes_dron", "perfil_cliente"),
         size_band(3).alias("size_band"),
-        F.get(cells.choices("cultivos"), 0).alias("main_crop"),
+        cells.choices("cultivos").alias("crops"),
         (created_before(cutoff) & cells.is_present("interes_dron")).alias("is_training"),
-    )
-    favourites = materialize(_favourites(described.where("is_training"), count))
+    ).withColumn("groups", F.expr(f"array({', '.join(_PEER_GROUPS)})"))
+    favourites = _favourites(described.where("is_training"), count)
 
-    *narrow_groups, everyone = _PEER_GROUPS
-    overall = favourites.where(f"peers = {everyone}").select("models").scalar()
-    offers = described.where("NOT is_training").selectExpr("*", "array() AS found")
-    for peers in narrow_groups:
-        offers = (
-            offers.withColumn("peers", F.expr(peers))
-            .join(F.broadcast(favourites), "peers", "left")
-            .withColumn("found", F.expr("found || coalesce(models, array())"))
-            .drop("peers", "models")
-        )
-    return offers.withColumn("overall", overall).selectExpr(
-        "lead_id",
-        "interes_dron",
-        f"slice(array_union(found, coalesce(overall, array())), 1, {count}) AS suggestions",
+    others = described.where("NOT is_training").withColumn("profile", F.xxhash64("groups"))
+    profiles = others.select("profile", "groups").distinct()
+    asked = materialize(profiles.selectExpr("profile", "posexplode(groups) AS (width, peers)"))
+    closest_first = "flatten(sort_array(collect_list(struct(width, models))).models)"
+    offers = (
+        lookup_join(asked, favourites, ["peers"])
+        .groupBy("profile")
+        .agg(F.expr(f"slice(array_distinct({closest_first}), 1, {count}) AS offer"))
+    )
+    return lookup_join(others, offers, ["profile"], "left").selectExpr(
+        "lead_id", "interes_dron", "coalesce(offer, array()) AS suggestions"
     )
 
 
 def _favourites(training: DataFrame, count: int) -> DataFrame:
-    """For each large group of `peers`, the `models` it named most, best first."""
+    """For each group of enough `peers`, the `models` it named most, best first."""
     votes = materialize(
-        training.selectExpr("interes_dron", f"explode(array({', '.join(_PEER_GROUPS)})) AS peers")
+        training.selectExpr("interes_dron", "explode(groups) AS peers")
         .where("peers IS NOT NULL")
         .groupBy("peers", "interes_dron")
         .agg(F.expr("count(*) AS votes"))
     )
-    largest = (
+    reliable = (
         votes.groupBy("peers")
         .agg(F.expr("sum(votes) AS voters"))
         .where(f"voters >= {_MIN_PEERS} OR peers = {_PEER_GROUPS[-1]}")
-        .orderBy(F.desc("voters"), "peers")
-        .limit(_MAX_PEER_GROUPS)
     )
     best_first = Window.partitionBy("peers").orderBy(F.desc("votes"), "interes_dron")
     return (
-        votes.join(F.broadcast(largest), "peers")
-        .withColumn("place", F.row_number().over(best_first))
+        votes.withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {count}")
         .groupBy("peers")
         .agg(F.expr("sort_array(collect_list(struct(place, interes_dron))).interes_dron AS models"))
+        .join(reliable, "peers", "left_semi")
     )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.literals import nested
+from storepulse.operators.skew import lookup_join
 from storepulse.reports.sales import MONTH_INDEX, store_months
 from storepulse.storage.scratch import materialize
 
-# A month weighs this much of the one after it. Two years back, the weight is below half a percent.
+# A month weighs this much of the one after it, however far back it lies.
 _DECAY = 0.8
-_LOOKBACK_MONTHS = 24
 
 # The season ahead is judged against this many recent months, and at most halves or doubles them.
 _RECENT_MONTHS = 3
@@ -31,23 +31,25 @@ def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3)
     monthly = store_months(results, F.expr("sum(ventas) AS sales"))
     months = materialize(
         monthly.selectExpr("tienda", "sales", f"{MONTH_INDEX} - {year * 12 + month} AS offset")
-        .where(f"offset > {-_LOOKBACK_MONTHS} AND offset <= {horizon}")
+        .where(f"offset <= {horizon}")
         .withColumn("offset", F.expr("int(offset)"))
         # Returns say nothing about demand, and an absurd figure must not overflow the sums.
         .withColumn("demand", F.expr("least(greatest(sales, 0D), 1E12)"))
     )
-    network = dict(months.where("offset <= 0").groupBy("offset").avg("demand").collect())
+    past = months.where("offset <= 0")
+    network = materialize(past.groupBy("offset").agg(F.expr("avg(demand) AS network")))
+    landmarks = _landmarks(network, horizon)
 
-    newest_first = [network.get(-age, 0.0) for age in range(_LOOKBACK_MONTHS)]
     weight = f"IF(offset <= 0, power({_DECAY}D, -offset), 0D)"
+    later = "collect_list(struct(offset, sales)) FILTER (WHERE offset > 0)"
     stores = (
-        months.withColumn("network", nested(newest_first, "array<double>"))
+        lookup_join(months, network, ["offset"], "left")
         .groupBy("tienda")
         .agg(
             F.expr(f"count_if(offset > {-month} AND offset <= 0) AS reports"),
             F.expr(f"sum({weight} * demand) AS own"),
-            F.expr(f"sum({weight} * get(network, -offset)) AS typical"),
-            F.expr("map_from_entries(collect_list(struct(offset, sales))) AS reported"),
+            F.expr(f"sum({weight} * network) AS typical"),
+            F.expr(f"map_from_entries({later}) AS reported"),
         )
         .where("reports > 0")
     )
@@ -56,7 +58,7 @@ def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3)
             "step": step,
             "anio": year + (month + step - 1) // 12,
             "month_number": (month + step - 1) % 12 + 1,
-            "network_mean": network_outlook(network, step),
+            "network_mean": network_outlook(landmarks, step),
         }
         for step in range(1, horizon + 1)
     ]
@@ -74,6 +76,13 @@ def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3)
     )
 
 
+def _landmarks(network: DataFrame, horizon: int) -> dict[int, float]:
+    """The few monthly means that `network_outlook` asks for."""
+    recent = dict(network.orderBy(F.desc("offset")).take(_RECENT_MONTHS))
+    year_before = [offset - 12 for offset in (*recent, *range(1, horizon + 1))]
+    return recent | dict(network.where(F.col("offset").isin(year_before)).collect())
+
+
 def network_outlook(means: Mapping[int, float], step: int) -> float:
     """Mean sales per store `step` months ahead, from the means by month offset up to 0.
 

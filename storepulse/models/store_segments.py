@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells
-from storepulse.functions.literals import nested
 from storepulse.operators.skew import lookup_join
 from storepulse.session import concurrently
 from storepulse.storage.scratch import materialize
 
-# The most common crops get a dimension each; all others share one more while segments are formed.
-_MAX_CROP_DIMENSIONS = 100
+# Segments are formed in a random projection, in which each crop points along the bits of its hash.
+# That keeps the distances between mixes (Achlioptas, 2003), however many crops there are.
+_HASH_BITS = 64
 
 # K-means can settle in a poor split, so the best of a few starts is kept.
 _SEEDS = (1, 2, 3)
@@ -36,14 +36,9 @@ def segment_stores(leads: DataFrame, segments: int = 6, min_mentions: int = 10)
 
 
 def _mixes(mentions: DataFrame, min_mentions: int) -> DataFrame:
-    by_crop = mentions.groupBy("crop").agg(F.expr("sum(times) AS times"))
-    common = by_crop.orderBy(F.desc("times"), "crop").take(_MAX_CROP_DIMENSIONS)
-    dimensions = nested({row.crop: n for n, row in enumerate(common, start=1)}, "map<string, int>")
-    shares = ", ".join(
-        f"sum(IF(dimension = {n}, times, 0)) / sum(times)" for n in range(len(common) + 1)
-    )
+    shares = ", ".join(f"sum(times * getbit(bits, {n})) / sum(times)" for n in range(_HASH_BITS))
     return (
-        mentions.withColumn("dimension", F.coalesce(dimensions[F.col("crop")], F.lit(0)))
+        mentions.withColumn("bits", F.xxhash64("crop"))
         .groupBy("tienda")
         .agg(F.expr("sum(times) AS mentions"), F.expr(f"array({shares}) AS mix"))
         .where(f"mentions >= {min_mentions}")

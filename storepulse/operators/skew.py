@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +116,20 @@ class HotKeys:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat `rows`, measured and not estimated, are small enough to send to every task."""
+    """Whether `rows`, measured and not estimated, are small enough to send to every task."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    widths = (
-        f"16 + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "16"
-        for name, kind in rows.dtypes
-    )
-    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+    return rows.select(total_bytes(rows)).first()[0] <= limit
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate that measures `rows` in memory. A nested value is counted generously."""
+
+    def width(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"16 + coalesce(octet_length({name}), 0)"
+        return f"16 + 8L * coalesce(length(string({name})), 0)" if "<" in kind else "16"
+
+    return F.expr(f"coalesce(sum({' + '.join(starmap(width, rows.dtypes))}), 0)")
 
 
 def lookup_join(

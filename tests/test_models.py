@@ -20,10 +20,12 @@ from storepulse.models.sales_forecast import forecast_sales
 from storepulse.models.stage_chain import win_probabilities
 from storepulse.models.store_segments import segment_stores
 from storepulse.operators.cleaning import clean_results
+from storepulse.operators.skew import union_all
 from storepulse.plans import predictions
 from storepulse.plans.defaults import TRAINING_CUTOFF
 from storepulse.plans.plain_sql import plain_sql
 from storepulse.reports.reps import ACTIVITY_GOALS
+from storepulse.sources.sheets import LEADS
 from storepulse.sources.tables import Tables
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, read_table, records, run_sql, tuples
@@ -312,3 +314,64 @@ def test_themes_are_subjects_not_circumstances(spark):
     visits = frame(spark, "field_visits", [{"limitantes_compra": note} for note in notes])
     found = dict(tuples(barrier_themes(visits).select("theme", "visits")))
     assert found == {"seguro": 2, "garantía": 3, "caro": 2, NO_THEME: 2}
+
+
+def test_themes_are_whole_phrases_from_every_clause(spark):
+    # The notes are made up for the test.
+    notes = ["Otro: duda por la cuota inicial, muy caro", "Otro: teme por la cuota mensual"] * 2
+    notes += ["Otro: las cuotas mensuales y caro, sector Norte"] + ["Otro: sector Norte"]
+    visits = frame(spark, "field_visits", [{"limitantes_compra": note} for note in notes])
+    found = dict(tuples(barrier_themes(visits).select("theme", "visits")))
+    assert found == {"cuota inicial": 2, "cuota mensual": 3, "caro": 3, NO_THEME: 1}
+
+
+def test_sales_of_three_years_ago_still_weigh(spark):
+    sales = [("A", 2026, 10), ("B", 2026, 10), ("A", 2023, 10_000), ("B", 2023, 0)]
+    rows = [dict(tienda=s, anio=str(y), mes="Julio", ventas=str(n)) for s, y, n in sales]
+    forecasts = forecast_sales(clean_results(frame(spark, "store_results", rows)), 2026, 7, 1)
+    # The old month weighs 0.8 ** 36, so the shares are 13.2 / 11.6 and 10 / 11.6 of the level.
+    assert dict(tuples(forecasts.select("tienda", "forecast"))) == pytest.approx(
+        {"A": 1.1396 * 2505, "B": 0.8604 * 2505}, abs=1
+    )
+
+
+def many_kinds_of_lead(spark, kinds, copies):
+    """Older leads of many customer types, and a newer one of each of the two rarest types."""
+    kind = f"id div {copies + 1}"
+    older = spark.range(kinds * (copies + 1)).where(f"{kind} > 1 OR id % {copies + 1} > 0")
+    dated = [(older.selectExpr(f"{kind} AS id"), EARLY), (spark.range(2), LATE)]
+    return LEADS.conform(
+        union_all(
+            rows.selectExpr(
+                "id AS lead_id",
+                "'Sur' AS tienda",
+                "'AUTORIZADO' AS aprobacion",
+                "IF(id % 2 = 1, 'Ventas', 'CRM') AS estado",
+                "'tipo ' || id AS perfil_cliente",
+                "'modelo ' || id % 7 AS interes_dron",
+                "IF(id % 2 = 1, '100', '1') AS hectareas",
+                f"TIMESTAMP_NTZ '{created}' AS creado",
+            )
+            for rows, created in dated
+        )
+    )
+
+
+@pytest.mark.parametrize("model", [win_scores, impute_hectares])
+def test_the_rarest_of_many_traits_count(spark, model):
+    predicted = model(many_kinds_of_lead(spark, 1_500, 5), TRAINING_CUTOFF)
+    low, high = (row[2] for row in sorted(tuples(predicted)))
+    assert high > 5 * low
+
+
+def test_the_smallest_of_many_peer_groups_count(spark, hot_keys):
+    offers = suggest_models(many_kinds_of_lead(spark, 10_500, 30), TRAINING_CUTOFF, count=1)
+    assert sorted(tuples(offers)) == [(n, f"modelo {n}", [f"modelo {n}"]) for n in range(2)]
+
+
+def test_stores_that_differ_only_in_rare_crops_are_separated(spark):
+    common = [",".join(f"cultivo {n}" for n in range(150))] * 30
+    farms = {"A": common, "B": ["Quinua"] * 10, "C": ["Quinua"] * 11, "D": ["Kiwicha"] * 10}
+    leads = [{"tienda": store, "cultivos": cell} for store in farms for cell in farms[store]]
+    segments = segment_stores(frame(spark, "crm_leads", leads), segments=3)
+    assert assert_segments(segments, leads) == pytest.approx(0)
