@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,5 +23,6 @@ def output_tables(spark: SparkSession, output: str | None) -> TableSet:
 
 
 def publish(name: str, write: Write, output: str | None) -> DataFrame:
-    """Replace one table under `output`, and read it back."""
-    return output_tables(write.rows.sparkSession, output).commit({name: write}).read(name)
+    """Replace the table `<output>/<name>`, and read it back."""
+    tables = output_tables(write.rows.sparkSession, output)
+    return tables.commit({name: replace(write, fixed_path=True)}).read(name)

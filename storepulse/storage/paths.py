@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """`path` for a reader that would take brackets, braces and wildcards in it as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
@@ -32,7 +38,16 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []
+        glob = self._hadoop_path(f"{literal_path(self.path)}/{pattern}")
+        return self._files.globStatus(glob) or []
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def create_folder(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._files.mkdirs(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -6,11 +6,14 @@ Here every write goes to a new folder, and one small manifest, written last, say
 make up each table::
 
     <root>/_manifests/00000002.json
-    <root>/funnel/version=00000002-5f1c9a2e/part-*.json
-    <root>/history/version=00000001-0b7d44c1/semana=2026-11-02/part-*.parquet
-
-The manifest with the highest number is the current state. Nothing is ever deleted or overwritten;
-`TableSet.unused_folders` tells a retention job what can go. One writer at a time is assumed.
+    <root>/_versions/history/version=00000001-0b7d44c1/semana=2026-11-02/part-*.parquet
+    <root>/_versions/funnel/version=00000001-0b7d44c1/part-*.json
+    <root>/funnel/part-*.json
+
+The manifest with the highest number is the current state. Once it is written, the tables that are
+meant for outside readers move to their fixed paths, as `funnel` has above. Nothing is ever deleted
+or overwritten; `TableSet.unused_folders` tells a retention job what can go. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -25,14 +28,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storepulse.session import concurrently
-from storepulse.storage.paths import Folder
+from storepulse.storage.paths import Folder, literal_path
+from storepulse.storage.showcase import VERSIONS, Showcase, version_folder
 
 _MANIFESTS = "_manifests"
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark would write times in JSON only to the millisecond.
-_WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+# By default Spark would write times only to the millisecond, and trim the cells of a CSV file.
+_WRITE_OPTIONS = {
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "quoteAll": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
 
 
 class NotPublishedError(LookupError):
@@ -51,6 +64,7 @@ class Write:
             were, and a listed one without rows becomes empty. None replaces the whole table.
         appends: Add the rows to the stored ones instead of replacing any.
         notes: JSON values to remember with the table, on top of its earlier notes.
+        fixed_path: Show the files, which must replace the whole table, at `<root>/<name>`.
     """
 
     rows: DataFrame
@@ -59,6 +73,7 @@ class Write:
     replaces: Collection[Any] | None = None
     appends: bool = False
     notes: Mapping[str, Any] = field(default_factory=dict)
+    fixed_path: bool = False
 
     def noting(self, **notes: Any) -> Write:
         """The same write with more notes."""
@@ -97,12 +112,21 @@ class TableSet:
         """The schema that a table was last written in."""
         return StructType.fromJson(self._entry(name)["schema"])
 
+    def size(self, name: str) -> int:
+        """The bytes of a partitioned table's current files; 0 before the first write."""
+        return sum(self._entry(name)["bytes"].values()) if name in self else 0
+
     def folders(self, name: str, partitions: Collection[Any] | None = None) -> list[str]:
         """The folders that hold a table's current rows, or those of some partitions."""
         entry = self._entry(name)
         parts = entry["folders"]
         wanted = parts if partitions is None else _part_names(entry["partition_by"], partitions)
-        return [f"{self.root}/{path}" for part in sorted(wanted) for path in parts.get(part, [])]
+        paths = [path for part in sorted(wanted) for path in parts.get(part, [])]
+        if entry["shown"]:
+            places = Showcase(self._folder, name).places(entry["shown"])
+            moved = (f"{place}/{part}".rstrip("/") for place in places for part in sorted(wanted))
+            paths = filter(self._folder.has, moved)
+        return [f"{self.root}/{path}" for path in paths]
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions."""
@@ -110,41 +134,49 @@ class TableSet:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self._entry(name)["format"]).schema(schema)
-        return reader.load(folders, basePath=f"{self.root}/{name}").select(*schema.names)
+        rows = reader.load(list(map(literal_path, folders)), basePath=self.root)
+        return rows.select(*schema.names)
 
     def commit(self, writes: Mapping[str, Write], *, drop_others: bool = False) -> TableSet:
-        """Write the tables side by side, then make them all visible in one step.
+        """Write the tables side by side, then make them all current in one step.
 
         Raises:
             FileExistsError: Another writer committed since this object read the manifest.
         """
-        version = self.version + 1
-        attempt = f"version={version:08d}-{uuid.uuid4().hex[:8]}"
+        version, earlier = self.version + 1, self._manifest["tables"]
+        attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         entries = concurrently(
             self.spark, lambda name: self._write(name, writes[name], attempt), writes
         )
-        kept = {} if drop_others else self._manifest["tables"]
-        manifest = {"version": version, "tables": {**kept, **dict(zip(writes, entries))}}
+        tables = ({} if drop_others else earlier) | dict(zip(writes, entries))
+        manifest = {"version": version, "tables": tables}
         self._folder.create_text(f"{_MANIFESTS}/{version:08d}.json", json.dumps(manifest))
         self._manifest = manifest
+        for name in {n for n, entry in (*earlier.items(), *tables.items()) if entry["shown"]}:
+            Showcase(self._folder, name).show(tables.get(name, {}).get("shown"))
         return self
 
     def _write(self, name: str, write: Write, attempt: str) -> dict[str, Any]:
         """Write one table's files and return its manifest entry."""
-        folder = f"{name}/{attempt}"
+        folder = version_folder(name, attempt)
         writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
         writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
+        if write.fixed_path:
+            Showcase(self._folder, name).label(attempt)
 
-        written = {_WHOLE_TABLE: folder}
+        written, sizes = {_WHOLE_TABLE: folder}, self._entry(name)["bytes"] if name in self else {}
         if write.partition_by:
             written = {part: f"{folder}/{part}" for part in self._folder.names(f"{folder}/*=*")}
+            sizes = sizes | {path: self._folder.size(path) for path in written.values()}
         kept = self._kept_folders(name, write, written.keys())
-        added = {part: [*kept.get(part, []), path] for part, path in written.items()}
+        folders = kept | {part: [*kept.get(part, []), path] for part, path in written.items()}
         return {
             "format": write.format,
             "schema": write.rows.schema.jsonValue(),
             "partition_by": write.partition_by,
-            "folders": kept | added,
+            "folders": folders,
+            "bytes": {path: sizes.get(path, 0) for paths in folders.values() for path in paths},
+            "shown": attempt if write.fixed_path else None,
             "notes": {**self.notes(name), **write.notes},
         }
 
@@ -161,17 +193,17 @@ class TableSet:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no current table reads."""
         in_use = {
-            "/".join(path.split("/")[:2])
+            "/".join(path.split("/")[:3])
             for entry in self._manifest["tables"].values()
             for paths in entry["folders"].values()
             for path in paths
         }
         next_attempt = f"version={self.version + 1:08d}"
         return [
-            f"{self.root}/{name}/{attempt}"
-            for name in self._folder.names("[^_]*")
-            for attempt in self._folder.names(f"{name}/version=*")
-            if attempt < next_attempt and f"{name}/{attempt}" not in in_use
+            f"{self.root}/{VERSIONS}/{name}/{attempt}"
+            for name in self._folder.names(f"{VERSIONS}/*")
+            for attempt in self._folder.names(f"{VERSIONS}/{name}/version=*")
+            if attempt < next_attempt and f"{VERSIONS}/{name}/{attempt}" not in in_use
         ]
 
 
@@ -180,8 +212,8 @@ def _part_names(partition_by: tuple[str, ...], values: Collection[Any]) -> set[s
 
 
 def json_records(rows: DataFrame) -> Write:
-    """A whole table as UTF-8 JSON, one record per line. Null fields are left out."""
-    return Write(rows, "json")
+    """A whole table at its fixed path as UTF-8 JSON, a record per line, without null fields."""
+    return Write(rows, "json", fixed_path=True)
 
 
 def partitioned(rows: DataFrame, column: str, replaces: Collection[Any] | None = None) -> Write:
