@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,23 @@ from storepulse.operators.funnel import dashboard_spelling
 from storepulse.operators.rules import AMBER, RED
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
-from storepulse.sources.csv_folder import open_export_folder
+from storepulse.sources.csv_folder import open_export_folder, refusing_exports
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import Export, Sheet
 from storepulse.storage.scratch import stage
 from storepulse.storage.table_set import TableSet, Write, json_records
 from storepulse.thresholds import DEFAULT_THRESHOLDS, PUBLISHED_TYPE, Thresholds
 
+# What a run is checked by: for each dataset, its section, its rows there and the column to sum.
+DATASETS = {
+    "resultados": ("resultados", "true", "ventas"),
+    "kpi_ejecutivos": ("kpi_ejecutivos", "true", "kpi"),
+    "funnel": ("funnel", "true", "ventas_potenciales"),
+    RED: ("alertas", f"nivel = '{RED}'", "valor"),
+    AMBER: ("alertas", f"nivel = '{AMBER}'", "valor"),
+    "mercado": ("mercado", "true", "valor"),
+}
+
 
 def weekly_refresh(
     spark: SparkSession,
@@ -45,7 +55,7 @@ def weekly_refresh(
     Args:
         spark: The session.
         input_folder: Where the five exports lie.
-        output: The root of the `TableSet` to publish to.
+        output: The folder in which each section has a folder of its own.
         run_date: The date to publish as `last_update`; today by default.
         file_names: Export names that differ from the standard ones, by table name.
         thresholds: The alert limits.
@@ -54,16 +64,17 @@ def weekly_refresh(
         single_document: Also publish everything as the lines of one JSON document.
 
     Raises:
-        ExportError: An export or a required column is absent. Nothing has been written.
+        ExportError: An export is absent or unreadable, or lacks a column. Nothing is published.
     """
     opened = open_export_folder(spark, input_folder, file_names, header_map)
-    export = Export(*concurrently(spark, lambda csv: staged(csv.sheet, csv.rows()), opened))
+    with refusing_exports():
+        export = Export(*concurrently(spark, lambda csv: staged(csv.sheet, csv.rows()), opened))
     dashboard = Dashboard.of(export, thresholds, months=months)
     run_date = run_date or date.today()
     writes = sections(dashboard, run_date)
     if single_document:
         lines = document_lines(dashboard, run_date)
-        writes["document"] = Write(lines.orderBy("seq").select("line"), "text")
+        writes["document"] = Write(lines.orderBy("seq").select("line"), "text", fixed_path=True)
     return run_summary(export, TableSet(spark, output).commit(writes, drop_others=True))
 
 
@@ -89,44 +100,49 @@ def scenario_limits(spark: SparkSession, scenarios: Mapping[str, Thresholds]) ->
     return spark.range(0, 1, 1, 1).select(F.inline(nested(sets, schema)))
 
 
-def sections(dashboard: Dashboard, run_date: date) -> dict[str, Write]:
-    """Everything that the dashboard shows, as JSON records by section name."""
-    spark = dashboard.results.sparkSession
-    tables = {
+def section_rows(dashboard: Dashboard) -> dict[str, DataFrame]:
+    """The five sections by name, with the fields that the dashboard expects."""
+    return {
         "resultados": dashboard.results,
         "kpi_ejecutivos": dashboard.kpis,
         "funnel": dashboard_spelling(dashboard.funnel),
-        "alertas": dashboard.alerts.select(*ALERT_COLUMNS),
+        "alertas": dashboard.alerts.select(*dashboard.scope, *ALERT_COLUMNS),
         "mercado": dashboard.market,
-        "run": run_stamp(spark, run_date, dashboard.thresholds),
     }
+
+
+def sections(dashboard: Dashboard, run_date: date) -> dict[str, Write]:
+    """Everything that the dashboard shows, as JSON records by section name."""
+    stamp = run_stamp(dashboard.results.sparkSession, run_date, dashboard.thresholds)
+    tables = section_rows(dashboard) | {"run": stamp}
     return {name: json_records(rows) for name, rows in tables.items()}
 
 
+def publish_dashboard(dashboard: Dashboard, output: TableSet, run_date: date) -> TableSet:
+    """Replace all that is under `output` with the `sections`, each at `<output>/<name>`."""
+    return output.commit(sections(dashboard, run_date), drop_others=True)
+
+
 def run_summary(export: Export, published: TableSet) -> DataFrame:
     """Row counts of the five inputs, and counts and control totals of what was really published."""
+    inputs = (
+        rows.selectExpr("'input' AS side", f"'{sheet.table}' AS dataset", "count(*) AS row_count")
+        for sheet, rows in export.by_sheet()
+    )
+    return union_all([*inputs, control_totals(published.read).selectExpr("'output' AS side", "*")])
 
-    def line(side: str, dataset: str, rows: DataFrame, total: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{side}' AS side",
-            f"'{dataset}' AS dataset",
-            "count(*) AS row_count",
-            f"double({total}) AS total",
-        )
 
-    alerts = published.read("alertas")
-    outputs = {
-        "resultados": (published.read("resultados"), "ventas"),
-        "kpi_ejecutivos": (published.read("kpi_ejecutivos"), "kpi"),
-        "funnel": (published.read("funnel"), "ventas_potenciales"),
-        RED: (alerts.where(f"nivel = '{RED}'"), "valor"),
-        AMBER: (alerts.where(f"nivel = '{AMBER}'"), "valor"),
-        "mercado": (published.read("mercado"), "valor"),
-    }
+def control_totals(read: Callable[[str], DataFrame], scope: Sequence[str] = ()) -> DataFrame:
+    """The `row_count` and `total` of each of the `DATASETS`, from sections that `read` gives."""
+    tables = {section: read(section) for section, _, _ in DATASETS.values()}
     return union_all(
-        [line("input", sheet.table, rows, "NULL") for sheet, rows in export.by_sheet()]
-        + [
-            line("output", name, rows, f"coalesce(sum({column}), 0)")
-            for name, (rows, column) in outputs.items()
-        ]
+        tables[section]
+        .where(condition)
+        .groupBy(*scope)
+        .agg(
+            F.lit(name).alias("dataset"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"double(coalesce(sum({column}), 0)) AS total"),
+        )
+        for name, (section, condition, column) in DATASETS.items()
     )

@@ -1,61 +1,40 @@
 """Reading the five weekly exports from a folder.
 
 An export is one file, or a folder of that name whose files each have a header. Every file is read
-in its own encoding and by its own header, and a large one by many tasks. Spark's CSV reader takes
-the files that have one record per line; `csv_multiline` takes the others.
+in its own encoding and by its own header, and a large one by many tasks. Headers and records of all
+files follow the one set of rules in `csv_text`. A byte order mark that starts a line is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
-from storepulse.operators.skew import union_all
+from storepulse.functions.literals import nested, quoted
 from storepulse.session import concurrently
 from storepulse.sources import csv_text
-from storepulse.sources.csv_multiline import whole_record_pieces
+from storepulse.sources.csv_splits import MAX_HEADER_BYTES, SplitFiles, decoded
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet, require_columns
 from storepulse.storage.paths import Folder
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Files of one export that agree in encoding and header, and so can share a scan."""
-
-    paths: list[str]
-    encoding: str
-    headers: list[str]
-    is_regular: bool
-
-    def cells(self, spark: SparkSession) -> DataFrame:
-        """Per record: one cell for each header, a `surplus` cell and the `file`."""
-        names = [*(f"cell_{n}" for n in range(len(self.headers))), "surplus"]
-        if self.is_regular:
-            schema = ", ".join(f"{name} string" for name in names)
-            reader = spark.read.options(header=True, encoding=self.encoding, escape='"')
-            return reader.csv(self.paths, schema).selectExpr("*", "_metadata.file_path AS file")
-        return (
-            whole_record_pieces(spark, self.paths, self.encoding)
-            .select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
-            .where("position > 0 OR NOT is_first")
-            .select("file", read_once(csv_text.fields("record").alias("cells")))
-            .selectExpr(*(f"get(cells, {n}) AS {name}" for n, name in enumerate(names)), "file")
-        )
-
-
 @dataclass(frozen=True)
 class CsvSheet:
-    """One export whose files and headers have been checked."""
+    """One export whose files have been checked. `headers` has those of each distinct layout."""
 
-    spark: SparkSession
+    path: str
     sheet: Sheet
     header_map: HeaderMap
-    layouts: list[_Layout]
+    files: SplitFiles
+    headers: Mapping[int, list[str]]
+    has_seams: bool
 
     @classmethod
     def open(
@@ -64,37 +43,67 @@ class CsvSheet:
         """Check an export without writing anything.
 
         Raises:
-            ExportError: It is empty, or one of its files lacks a header or a required column.
+            ExportError: It is empty, or one of its files lacks a header or a required column, ends
+                its lines with CR alone, or was cut off inside a quoted cell.
         """
-        header_map = header_map or HeaderMap.standard()
-        layouts = [_with_headers(spark, group) for group in _file_groups(spark, path)]
+        header_map, files = header_map or HeaderMap.standard(), SplitFiles.survey(spark, path)
+        layouts = _layouts(files.splits).collect()
         if not layouts:
             raise ExportError(f"{path} is empty")
-        for layout in layouts:
-            bound = header_map.positions(sheet.file_name, layout.headers)
-            require_columns(layout.paths[0], bound, header_map.required[sheet.file_name])
-        return cls(spark, sheet, header_map, layouts)
+        if faults := [layout.fault for layout in layouts if layout.fault]:
+            raise ExportError("; ".join(sorted(faults)))
+
+        has_seams = any(layout.has_seams for layout in layouts)
+        headers = {row.layout: row.headers for row in layouts if row.headers is not None}
+        if any(layout.goes_on for layout in layouts):
+            firsts = files.pieces(_layout(), has_seams).where("has_header")
+            headers = dict(_with_headers(firsts).select("layout", "headers").distinct().collect())
+        for layout in (row for row in layouts if row.layout in headers):
+            bound = header_map.positions(sheet.file_name, headers[layout.layout])
+            require_columns(layout.file, bound, header_map.required[sheet.file_name])
+        return cls(path, sheet, header_map, files, headers, has_seams)
 
     def rows(self) -> DataFrame:
         """The raw text cells under the sheet's column names, without the columns that no file has.
 
-        A record with more cells than its header fails the job that reads it, since its values have
-        most likely slipped into the wrong columns.
-
-        Raises:
-            ExportError: A file was cut off inside a quoted cell.
+        A record with more cells than its header, even empty ones, fails the job that reads it,
+        since its values have most likely slipped into the wrong columns. See `refusing_exports`.
         """
-        refusal = "raise_error(file || ' has a record with more cells than its header')"
-        return union_all(
-            self.header_map.bind(
-                layout.cells(self.spark).where(f"IF(surplus != '', {refusal}, true)"),
-                self.sheet,
-                layout.headers,
-            )
-            for layout in self.layouts
+        bound = {
+            layout: self.header_map.positions(self.sheet.file_name, headers)
+            for layout, headers in sorted(self.headers.items())
+        }
+        columns = list(dict.fromkeys(name for places in bound.values() for name in places))
+        shapes = [
+            {"width": len(self.headers[layout]), "places": [places.get(name) for name in columns]}
+            for layout, places in bound.items()
+        ]
+        number = F.array_position(nested(list(bound), "array<bigint>"), _layout()) - 1
+        listed = nested(shapes, "array<struct<width: int, places: array<int>>>")
+        shape = listed[F.expr("int(layout)")].alias("shape")
+        refusal = quoted(f"{self.path} has a record with more cells than its header: ")
+        fits = f"IF(size(cells) > shape.width, raise_error({refusal} || left(record, 80)), true)"
+        return (
+            self.files.pieces(number, self.has_seams)
+            .select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
+            .where("position > 0 OR NOT has_header")
+            .select("record", read_once(shape, csv_text.fields("record").alias("cells")))
+            .where(fits)
+            .selectExpr(*(f"get(cells, shape.places[{n}]) AS `{c}`" for n, c in enumerate(columns)))
         )
 
 
+@contextmanager
+def refusing_exports() -> Iterator[None]:
+    """Turn a job's failure over a record that `CsvSheet.rows` refuses into an `ExportError`."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ExportError(error.getMessageParameters()["errorMessage"]) from error
+
+
 def open_export_folder(
     spark: SparkSession,
     folder: str,
@@ -110,7 +119,7 @@ def open_export_folder(
         header_map: Header spellings, if they differ from the standard ones.
 
     Raises:
-        ExportError: An export is absent or empty, or lacks a required column.
+        ExportError: An export is absent, empty or unreadable, or lacks a required column.
     """
     names = {sheet.table: sheet.file_name for sheet in SHEETS}
     if unknown := sorted(set(file_names or {}) - set(names)):
@@ -138,33 +147,33 @@ def read_export_folder(
     return Export(*concurrently(spark, CsvSheet.rows, opened))
 
 
-def _file_groups(spark: SparkSession, path: str) -> list[Row]:
-    """The `paths` of an export's files, by header, encoding and kind.
+def _goes_on() -> Column:
+    """Whether a split's file has a header of several lines."""
+    return csv_text.ends_inside_quotes(F.col("first_line").cast("string"))
 
-    Spark would silently garble Latin-1 as UTF-8 and binds columns by position, so a first pass over
-    the lines finds each file's encoding and header, and whether any record spans lines.
-    """
-    lines = spark.read.text(path).select(
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start = 0 AND value != '' AS is_early"),
-        F.expr("xxhash64(value) AS line_hash"),
-        F.expr("is_valid_utf8(value) AS is_utf8"),
-        csv_text.is_regular("value").alias("is_regular"),
-    )
-    # A header that goes on in the next line can't be compared, so its file forms its own group.
-    header = "first(IF(is_regular, line_hash, xxhash64(file))) FILTER (WHERE is_early)"
-    files = lines.groupBy("file").agg(
-        F.expr(f"{header} AS header"),
-        F.expr("bool_and(is_utf8) AS is_utf8"),
-        F.expr("bool_and(is_regular) AS is_regular"),
+
+def _layout() -> Column:
+    """Files share a layout if they agree in a one-line header and in their encoding."""
+    return F.xxhash64("first_line", "is_utf8", F.when(_goes_on(), F.col("file")))
+
+
+def _layouts(splits: DataFrame) -> DataFrame:
+    """One row per layout, with one of its files and any `fault` of theirs."""
+    fault = rf"""
+        CASE WHEN string(first_line) RLIKE '\\r(?!\\z)' THEN ' ends its lines with CR alone'
+             WHEN length(first_line) >= {MAX_HEADER_BYTES} THEN ' has an overlong header'
+             WHEN is_last AND first_line IS NULL THEN ' has no header'
+             WHEN is_last AND ends_inside THEN ' ends inside a quoted cell' END"""
+    layouts = splits.groupBy(_layout().alias("layout"), F.expr(f"{decoded('first_line')} AS line"))
+    summed_up = layouts.agg(
+        F.expr("min(file) AS file"),
+        F.expr(f"min(file || {fault}) AS fault"),
+        F.expr("bool_or(starts_inside) AS has_seams"),
+        F.bool_or(_goes_on()).alias("goes_on"),
     )
-    paths = F.expr("sort_array(collect_list(url_decode(replace(file, '+', '%2B')))) AS paths")
-    return files.groupBy("header", "is_utf8", "is_regular").agg(paths).collect()
+    return _with_headers(summed_up.withColumn("text", F.expr(r"line || '\n'")))
 
 
-def _with_headers(spark: SparkSession, group: Row) -> _Layout:
-    sample, encoding = group.paths[0], "UTF-8" if group.is_utf8 else "ISO-8859-1"
-    headers = spark.read.csv(sample, encoding=encoding, escape='"', multiLine=True).first()
-    if headers is None:
-        raise ExportError(f"{sample} has no header")
-    return _Layout(group.paths, encoding, list(headers), group.is_regular)
+def _with_headers(pieces: DataFrame) -> DataFrame:
+    first = pieces.withColumn("header", csv_text.first_record("text"))
+    return first.withColumn("headers", csv_text.fields("header"))

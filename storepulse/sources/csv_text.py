@@ -28,14 +28,14 @@ _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = rf"(?:\r?\n|\z){_EMPTY_LINES}"
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
-_BYTE_ORDER_MARK = "X'EFBBBF'"
+BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
 def charset(content: str) -> Column:
     """`utf-8`, `utf-8-bom`, or `latin-1` for bytes that aren't valid UTF-8."""
     return F.expr(
         f"CASE WHEN NOT is_valid_utf8(CAST({content} AS STRING)) THEN 'latin-1'"
-        f" WHEN startswith({content}, {_BYTE_ORDER_MARK}) THEN 'utf-8-bom' ELSE 'utf-8' END"
+        f" WHEN startswith({content}, {BYTE_ORDER_MARK}) THEN 'utf-8-bom' ELSE 'utf-8' END"
     )
 
 
@@ -44,7 +44,7 @@ def decoded(content: str) -> Column:
     return F.expr(
         f"CASE WHEN NOT is_valid_utf8(CAST({content} AS STRING))"
         f" THEN decode({content}, 'ISO-8859-1')"
-        f" WHEN startswith({content}, {_BYTE_ORDER_MARK})"
+        f" WHEN startswith({content}, {BYTE_ORDER_MARK})"
         f" THEN CAST(substring({content}, 4) AS STRING) ELSE CAST({content} AS STRING) END"
     )
 
@@ -92,12 +92,6 @@ def is_well_formed(text: str, width: str) -> Column:
     return F.expr(f"{text} RLIKE {pattern}")
 
 
-def is_regular(line: str) -> Column:
-    """Whether a line is a whole record in which nothing follows a field's closing quote."""
-    field = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
-    return ~F.col(line).contains('"') | F.col(line).rlike(rf"\A{field}(?:,{field})*+\z")
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts with a record stops in the middle of a quoted field."""
     return ~text.rlike(rf'\A(?:[^"]++|{_QUOTING})*+\z')

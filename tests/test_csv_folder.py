@@ -1,16 +1,18 @@
 """Exports on disk come back cell for cell."""
 
 import random
+import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import clean_kpis, clean_results
 from storepulse.operators.funnel import store_funnel
-from storepulse.sources import csv_multiline
-from storepulse.sources.csv_folder import CsvSheet
+from storepulse.sources.csv_folder import CsvSheet, refusing_exports
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS, ExportError
+from storepulse.storage.scratch import stage
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.made_up import csv_text, frame, odd_rows
 
@@ -20,12 +22,13 @@ def cells(rows):
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    """Cut even a small file into many tasks and chunks, in the middle of its records."""
-    monkeypatch.setattr(csv_multiline, "CHUNK_LINES", 3)
+def tiny_splits(spark):
+    """Cut even a small file into many tasks and batches, in the middle of its records."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -99,3 +102,56 @@ def test_operators_name_each_required_column_they_lack(spark, sheet):
             clean_results(raw[RESULTS])
             clean_kpis(raw[KPIS])
             store_funnel(raw[LEADS], raw[VISITS])
+
+
+@pytest.fixture(params=["una línea", "dos\nlíneas"])
+def read_beside_a_note(request, spark, tmp_path):
+    """Reads a made-up export whose last record is a note of one line or of two."""
+
+    def read(content, line_end="\n"):
+        path = tmp_path / "ventas [1] {a,b}?.csv"
+        path.write_bytes(f'{content}"{request.param}"\n'.replace("\n", line_end).encode())
+        with refusing_exports():
+            rows = cells(stage(CsvSheet.open(spark, str(path), DEALS).rows(), "cells"))
+        rows.remove((request.param, ""))
+        return rows
+
+    return read
+
+
+def test_a_note_of_several_lines_changes_no_other_record(read_beside_a_note):
+    assert read_beside_a_note("Uso,Segmento\nSu\rr,a\n \n#,\0\nUso,Segmento\n") == [
+        ("Su\rr", "a"),
+        (" ", ""),
+        ("#", "\0"),
+        ("Uso", "Segmento"),
+    ]
+
+
+def test_lines_that_end_with_cr_alone_are_refused(read_beside_a_note):
+    with pytest.raises(ExportError, match="CR alone"):
+        read_beside_a_note("Uso,Segmento\na,b\n", line_end="\r")
+
+
+@pytest.mark.parametrize("record", ["a,b,,lost", "a,b,"])
+def test_any_surplus_cell_is_refused(read_beside_a_note, record):
+    with pytest.raises(ExportError, match=f"more cells than its header: {record}"):
+        read_beside_a_note(f"Uso,Segmento\n{record}\n")
+
+
+def test_a_header_may_lie_beyond_the_first_split_and_across_the_next(spark, tmp_path, tiny_splits):
+    content = "\r\n" * 2_000 + '"' + "larga\n" * 1_200 + '",Uso\nx,a\n'
+    (tmp_path / "ventas.csv").write_bytes(content.encode())
+    assert cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()) == [("a",)]
+
+
+def test_only_records_across_splits_are_shuffled(spark, tmp_path, tiny_splits, capsys):
+    written = [(f"nota\n{n}\nlarga", "x") for n in range(2_000)]
+    (tmp_path / "ventas.csv").write_text(csv_text(["Uso", "Segmento"], written))
+    opened = CsvSheet.open(spark, str(tmp_path), DEALS)
+    assert opened.files.splits.count() > 10
+    (rows := opened.rows()).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"(?<!Broadcast)Exchange", plan)) == 1
+    assert re.search(r" Exchange hashpartitioning\(seam.*\n.*\n.*Filter isnotnull\(seam", plan)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10

@@ -5,7 +5,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from storepulse import cli
 from storepulse.jobs.refresh import weekly_refresh
@@ -14,7 +13,6 @@ from storepulse.operators.market import VARIABLES
 from storepulse.sources.csv_folder import read_export_folder
 from storepulse.sources.sheets import ExportError
 from storepulse.storage.paths import Folder
-from storepulse.storage.table_set import TableSet
 from storepulse.thresholds import DEFAULT_THRESHOLDS
 from tests.support import example
 from tests.support.compare import assert_same_rows, tuples
@@ -22,13 +20,14 @@ from tests.support.compare import assert_same_rows, tuples
 RUN_DATE = date(2026, 11, 9)
 
 
-def published_text(spark, output, table):
-    (folder,) = TableSet(spark, output).folders(table)
-    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part*")))
+def published_text(output, table):
+    """What a reader without the library finds at a section's fixed path."""
+    parts = sorted(Path(output, table).rglob("part*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts)
 
 
-def published_records(spark, output, table):
-    return [json.loads(line) for line in published_text(spark, output, table).splitlines()]
+def published_records(output, table):
+    return [json.loads(line) for line in published_text(output, table).splitlines()]
 
 
 def brief(alert):
@@ -68,14 +67,14 @@ def test_sections_and_summary(spark, exports, output, encoding, line_end):
     expected = [("input", *line, None) for line in inputs.items()]
     assert_same_rows(tuples(summary), expected + [("output", *line) for line in outputs])
 
-    assert_example_alerts(published_records(spark, output, "alertas"))
+    assert_example_alerts(published_records(output, "alertas"))
     fields = ("Tienda", "CRM", "Demostracion", "Ventas", "ventas_potenciales")
     funnel = [dict(zip(fields, store)) for store in example.FUNNEL]
-    assert_same_rows(published_records(spark, output, "funnel"), funnel)
+    assert_same_rows(published_records(output, "funnel"), funnel)
     stamp = {"last_update": "2026-11-09", "umbrales": DEFAULT_THRESHOLDS.published()}
-    assert published_records(spark, output, "run") == [stamp]
+    assert published_records(output, "run") == [stamp]
     assert len(stamp["umbrales"]) == 11
-    assert '"Caña"' in published_text(spark, output, "mercado")
+    assert '"Caña"' in published_text(output, "mercado")
 
 
 def test_alert_feed_straight_from_the_files(spark, exports):
@@ -95,18 +94,20 @@ def test_alert_feed_straight_from_the_files(spark, exports):
 
 def test_single_document(spark, exports, output):
     weekly_refresh(spark, exports, output, RUN_DATE, single_document=True)
-    document = json.loads(published_text(spark, output, "document"))
+    document = json.loads(published_text(output, "document"))
     lists = {level: list(map(brief, alerts)) for level, alerts in document["alertas"].items()}
     assert lists == example.ALERTS_IN_DISPLAY_ORDER
     assert document["mercado"] == {variable: {} for variable in VARIABLES} | example.MARKET
     assert list(document["mercado"]["cultivos"]) == list(example.MARKET["cultivos"])
     for section in ("resultados", "kpi_ejecutivos", "funnel"):
-        assert_same_rows(document[section], published_records(spark, output, section))
+        assert_same_rows(document[section], published_records(output, section))
     assert list(document["kpi_ejecutivos"][0]) == ["tienda", "ejecutivo", "fecha", "kpi"]
 
 
 def test_a_run_replaces_everything_but_only_if_it_ends(spark, exports, output, monkeypatch):
-    weekly_refresh(spark, exports, output, RUN_DATE)
+    for _ in range(2):
+        weekly_refresh(spark, exports, output, RUN_DATE)
+    assert spark.read.json(str(output / "funnel")).count() == len(example.FUNNEL)
     for name, content in example.FILES.items():
         (exports / name).write_text(content.splitlines()[0], encoding="utf-8")
 
@@ -116,11 +117,11 @@ def test_a_run_replaces_everything_but_only_if_it_ends(spark, exports, output, m
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "rename", lose_power)
         weekly_refresh(spark, exports, output, RUN_DATE)
-    assert_example_alerts(published_records(spark, output, "alertas"))
+    assert_example_alerts(published_records(output, "alertas"))
 
     summary = weekly_refresh(spark, exports, output)
     assert [row[2] for row in tuples(summary)] == [0] * 11
-    assert published_records(spark, output, "alertas") == []
+    assert published_records(output, "alertas") == []
 
 
 def test_absent_files_are_named_before_any_write(spark, exports, output):
@@ -139,7 +140,7 @@ def test_absent_columns_are_named_before_any_write(spark, exports, output):
 
 def test_a_record_with_slipped_cells_stops_the_run(spark, exports, output):
     (exports / "Ventas.csv").write_text("Uso,Segmento\nPropio,y servicio,Directa\n")
-    with pytest.raises((ExportError, PySparkException), match="Ventas.csv has a record with more"):
+    with pytest.raises(ExportError, match="Ventas.csv has a record with more"):
         weekly_refresh(spark, exports, output, RUN_DATE)
     assert not output.exists()
 
@@ -154,11 +155,11 @@ def test_command_line_with_other_names_limits_and_months(spark, exports, output,
     assert cli.main([*arguments, "--months", *months.split()]) == 0
     assert "kpi_ejecutivos" in capsys.readouterr().out
 
-    alerts = {brief(alert)[:2]: alert for alert in published_records(spark, output, "alertas")}
+    alerts = {brief(alert)[:2]: alert for alert in published_records(output, "alertas")}
     assert {("B4", "Norte"), ("B3", "Oeste"), ("B1", "Oeste")} <= set(alerts)
     assert not {("A2", "Norte"), ("B4", "Este")} & set(alerts)
     assert "15.0%" in alerts["B3", "Oeste"]["detalle"]
-    assert published_records(spark, output, "run")[0]["umbrales"]["conv_amarillo"] == 15
+    assert published_records(output, "run")[0]["umbrales"]["conv_amarillo"] == 15
 
 
 def test_command_line_reports_a_refused_export(spark, tmp_path, output, capsys):
