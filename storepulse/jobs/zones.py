@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from storepulse.jobs.refresh import sections, staged
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.documents import snapshots
-from storepulse.operators.skew import over_all_cores
 from storepulse.session import concurrently
 from storepulse.sources.sheets import SHEETS, Export, Sheet
 from storepulse.sources.uploads import FOLDER, Uploads
@@ -22,7 +21,7 @@ from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 _ZONE_FOLDER = "IF(octet_length(zona) BETWEEN 1 AND 80, zona, sha(zona))"
 
 
-def _export_of(uploads: Uploads, folders: DataFrame) -> Export:
+def export_of(uploads: Uploads, folders: DataFrame) -> Export:
     """The five sheets of some usable folders, each row with its zone and week."""
     selection = uploads.select(folders)
 
@@ -41,11 +40,10 @@ def publish_snapshots(
     other folders.
     """
     folders = uploads.usable_folders()
-    dashboard = Dashboard.of(_export_of(uploads, folders), thresholds, FOLDER, keep_unbound=True)
-    built = snapshots(dashboard, folders, run_date=F.col("semana"))
-    documents = materialize(over_all_cores(built, *FOLDER))
+    dashboard = Dashboard.of(export_of(uploads, folders), thresholds, FOLDER, keep_unbound=True)
+    documents = materialize(snapshots(dashboard, folders, run_date=F.col("semana")))
     placed = documents.selectExpr("semana", f"{_ZONE_FOLDER} AS zona", "document")
-    files = Write(placed, "text", partition_by=("semana", "zona"))
+    files = Write(placed, "text", partition_by=("semana", "zona"), fixed_path=True)
     output.commit({"documents": files, "skipped_folders": json_records(uploads.faults())})
     return documents
 
@@ -62,7 +60,7 @@ def refresh_network(
     that it has none, and `skipped_folders` what is wrong with the unusable folders.
     """
     newest = uploads.usable_folders().groupBy("zona").agg(F.expr("max(semana) AS semana"))
-    dashboard = Dashboard.of(_export_of(uploads, newest), thresholds)
+    dashboard = Dashboard.of(export_of(uploads, newest), thresholds)
     uploaded = uploads.files.groupBy("zona").agg(F.expr("max(semana) AS latest_upload"))
     zones = uploaded.join(newest, "zona", "left").selectExpr(
         "*",

@@ -23,7 +23,7 @@ from storepulse.operators.funnel import dashboard_spelling
 from storepulse.operators.market import MEAN_HECTARES, VARIABLES
 from storepulse.operators.ordered import OrderedGroups
 from storepulse.operators.rules import AMBER, RED
-from storepulse.operators.skew import expand_copies, union_all
+from storepulse.operators.skew import expand_copies, task_count, union_all
 from storepulse.storage.scratch import materialize
 
 # The arrays and objects that hold rows, in document order.
@@ -95,7 +95,9 @@ def snapshots(dashboard: Dashboard, scopes: DataFrame, run_date: Column) -> Data
     # One blank entry each keeps a document for scopes that have no rows at all.
     entries = union_all([_entries(dashboard), scopes.selectExpr(*scope, "'' AS section")])
     in_order = f"sort_array(collect_list(struct({', '.join(_ENTRY_ORDER)}))).entry"
-    sections = entries.groupBy(*scope, "section").agg(
+    # Both aggregates below work within this one shuffle.
+    by_scope = entries.repartition(task_count(entries.sparkSession), *scope)
+    sections = by_scope.groupBy(*scope, "section").agg(
         F.expr(f"struct(count(*) AS size, array_join({in_order}, ',') AS text) AS content")
     )
     gathered = sections.groupBy(*scope).agg(
@@ -139,17 +141,18 @@ def document_lines(dashboard: Dashboard, run_date: date) -> DataFrame:
 def _gather_stores(
     results: DataFrame, funnel: DataFrame, alerts: DataFrame, key: Sequence[str], run_date: date
 ) -> DataFrame:
-    """Nest the three tables by `key`, in a single shuffle."""
+    """Nest the three tables by `key`. Equal results travel and are sorted as one counted row."""
+    counted = results.groupBy(*key, *_RESULT_ORDER).agg(F.expr("int(count(*)) AS copies"))
     parts = [
-        results.selectExpr(*key, f"struct({', '.join(_RESULT_ORDER)}) AS result"),
+        counted.selectExpr(*key, f"struct({', '.join(_RESULT_ORDER)}, copies) AS result"),
         funnel.selectExpr(*key, "struct(crm, demostracion, ventas, ventas_potenciales) AS funnel"),
-        alerts.selectExpr(*key, "struct(tipo, ejecutivo, nivel, valor) AS alert"),
+        alerts.selectExpr(*key, "struct(tipo, ejecutivo, nivel, valor, 1 AS copies) AS alert"),
     ]
 
     def in_order(column: str, fields: Sequence[str]) -> Column:
         shown = ", ".join(f"'{name}', row.{name}" for name in fields)
-        rows = f"sort_array(collect_list({column}))"
-        return F.expr(f"transform({rows}, row -> named_struct({shown}))")
+        repeated = f"row -> array_repeat(named_struct({shown}), row.copies)"
+        return F.expr(f"flatten(transform(sort_array(collect_list({column})), {repeated}))")
 
     return (
         union_all(parts)

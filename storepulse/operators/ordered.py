@@ -145,10 +145,11 @@ class OrderedGroups:
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         # At most one row per slice and one more per hot key, whatever the size of the data.
-        carries = F.broadcast(summaries.select(slice_id, carry(slices).alias("carry")))
+        # Storing them keeps the plan so far from appearing twice in the next step's.
+        carries = materialize(summaries.select(slice_id, carry(slices).alias("carry")))
         rows = (
             self.rows.select("*", slice_id, local.alias("in_slice"))
-            .join(carries, "slice_id", "left")
+            .join(F.broadcast(carries), "slice_id", "left")
             .select(*self.rows.columns, F.expr(combined).alias(name))
         )
         return replace(self, rows=rows)

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from storepulse.operators import features, funnel, market
+from storepulse.operators import documents, features, funnel, market
 from storepulse.operators.alerts import BRIEF_COLUMNS, Watchlist
 from storepulse.operators.cleaning import clean_kpis, clean_results
+from storepulse.operators.dashboard import Dashboard
+from storepulse.operators.ordered import OrderedGroups
 from storepulse.reports import reps
-from storepulse.sources.sheets import LEADS
+from storepulse.sources.sheets import LEADS, Export
 from storepulse.sources.tables import Tables
 
 
@@ -69,3 +72,22 @@ def test_uploaded_text_is_shuffled_once(sample, plan_of):
     plan = plan_of(sample.uploads.select().records(LEADS))
     assert "EqualTo(archivo,CRM.csv)" in plan
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_each_column_of_sliced_groups_adds_one_window(spark, hot_keys, capsys):
+    rows = spark.range(99).selectExpr("id % 2 AS key", "id AS c0")
+    groups = OrderedGroups.of(rows, ["key"], ["c0"])
+    for added in range(1, 5):
+        groups = groups.running_sum(f"c{added}", f"c{added - 1}")
+        groups.result().explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Window [") == plan.count("BroadcastExchange") == added
+        assert plan.count(" Exchange") == 1
+
+
+def test_the_text_of_documents_is_shuffled_once(sample, capsys):
+    export = Export(*(rows.withColumn("zona", F.expr("left(tienda, 1)")) for rows in sample.export))
+    zones = export.results.select("zona")
+    documents.snapshots(Dashboard.of(export, scope=["zona"]), zones, F.current_date()).explain()
+    plan = capsys.readouterr().out
+    assert plan[: plan.index("Union")].count("Exchange") == 1
