@@ -76,11 +76,13 @@ def tally(sizes: DataFrame, *given: DataFrame, scope: Sequence[str] = ()) -> Dat
     return union_all([sizes, *given]).groupBy(*scope, "variable", "clave").agg(valor)
 
 
-def top_answers(counts: DataFrame, top: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The `top` most frequent answers of each variable, with their `rango`.
+def top_answers(counts: DataFrame, top: int | None, scope: Sequence[str] = ()) -> DataFrame:
+    """The `top` most frequent answers of each variable, with their `rango`; all for 0 or None.
 
     Each task keeps only its own best before the shuffle, however long the tail is.
     """
+    if not top:
+        return _all_ranked(materialize(counts), scope)
     best_first = Window.partitionBy(*scope, "variable").orderBy(F.desc("valor"), "clave")
     return counts.withColumn("rango", F.row_number().over(best_first)).where(f"rango <= {top}")
 
@@ -95,7 +97,7 @@ def _all_ranked(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return by_frequency(counts, scope).result().selectExpr(*counts.columns, "int(place) AS rango")
 
 
-def rank(tallies: DataFrame, scope: Sequence[str] = (), top: int = TOP_ANSWERS) -> DataFrame:
+def rank(tallies: DataFrame, scope: Sequence[str] = (), top: int | None = TOP_ANSWERS) -> DataFrame:
     """The market profile from stored or materialized tallies. Farm sizes have no rank."""
     is_mean = f"variable = '{MEAN_HECTARES}'"
     return union_all(
@@ -112,14 +114,14 @@ def market_profile(
     visits: DataFrame,
     deals: DataFrame,
     scope: Sequence[str] = (),
-    top: int = TOP_ANSWERS,
+    top: int | None = TOP_ANSWERS,
 ) -> DataFrame:
     """All twelve variables as rows of `variable`, `clave`, `valor` and `rango`."""
     tallies = tally(farm_sizes(leads, scope), all_answers(leads, visits, deals, scope), scope=scope)
     return rank(materialize(tallies), scope, top)
 
 
-def variable_profile(rows: DataFrame, variable: str, top: int = TOP_ANSWERS) -> DataFrame:
+def variable_profile(rows: DataFrame, variable: str, top: int | None = TOP_ANSWERS) -> DataFrame:
     """One variable's rows of the `market_profile`, from the sheet that holds it."""
     if variable == MEAN_HECTARES:
         return tally(farm_sizes(rows)).selectExpr("*", "int(NULL) AS rango")

@@ -9,12 +9,17 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-from storepulse.functions.cells import MISSING_TOKENS
-from storepulse.functions.months import MONTH_NAMES
-
 _FOLDER = files(__package__) / "sql"
 
-_MISSING = str(list(MISSING_TOKENS))
+# The missing-value tokens and the months, stated again so that a slip in the library's lists shows.
+_MISSING = """[
+    '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+    '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
+]"""
+_MONTHS = """[
+    'Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Setiembre',
+    'Octubre', 'Noviembre', 'Diciembre'
+]"""
 _PRESENT = f"coalesce(NOT list_contains({_MISSING}, $1), false)"
 _BLANKS = r"[ \t\n\x0B\f\r]*"
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -29,7 +34,7 @@ _SHORTHANDS = {
     "measure": f"CASE WHEN isfinite({_DOUBLE}) THEN {_DOUBLE} ELSE 0 END",
     "whole_year": f"CASE WHEN {_DOUBLE} >= 1 THEN try_cast(trunc({_DOUBLE}) AS BIGINT) END",
     "bare_percent": f"regexp_replace(replace($1, '%', ''), '^{_SPACE}+|{_SPACE}+$', '', 'g')",
-    "month_number": f"coalesce(list_position({list(MONTH_NAMES)}, $1), 13)",
+    "month_number": f"coalesce(list_position({_MONTHS}, $1), 13)",
     "folded": f"trim(regexp_replace(lower(strip_accents($1)), '{_SPACE}+', ' ', 'g'), ' ')",
     "choices": "CASE WHEN NOT starts_with($1, 'Otro:') THEN list_sort(list_distinct("
     f"[trim(p, ' ') FOR p IN split($1, ',') IF NOT list_contains({_MISSING}, trim(p, ' '))]"

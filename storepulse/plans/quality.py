@@ -10,7 +10,6 @@ from storepulse.plans.defaults import output_tables, publish
 from storepulse.reports import quality, store_names, stores
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS
 from storepulse.sources.tables import Tables
-from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import Write, partitioned
 
 
@@ -63,6 +62,7 @@ def store_name_matches(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The conversion rates once mistyped leads and visits are credited to the intended store."""
     results, *others = Tables(spark, folder).sheets(RESULTS, LEADS, VISITS)
-    matches = materialize(store_names.name_matches(results, others))
-    leads, visits = (store_names.with_intended_stores(rows, matches) for rows in others)
+    matches = store_names.name_matches(results, others)
+    intended = store_names.intended_names(matches, store_names.name_variants([results, *others]))
+    leads, visits = (store_names.with_intended_stores(rows, intended) for rows in others)
     return funnel.conversion_rates(funnel.store_funnel(leads, visits))

@@ -1,4 +1,7 @@
-"""One alert rule at a time, for the team that acts on it. Each reads only the sheets it needs."""
+"""One alert rule at a time, for the team that acts on it. Each reads only the sheets it needs.
+
+The figures in the descriptions are those of the default thresholds.
+"""
 
 from __future__ import annotations
 
@@ -9,64 +12,86 @@ from storepulse.operators.alerts import ALERT_COLUMNS, evaluate, under_threshold
 from storepulse.operators.cleaning import clean_kpis, clean_results
 from storepulse.plans.alerting import store_features
 from storepulse.sources.tables import Tables
-from storepulse.thresholds import DEFAULT_THRESHOLDS
+from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
-def _alerts_of(rule: rules.Rule, spark: SparkSession, folder: str) -> DataFrame:
+def _alerts_of(
+    rule: rules.Rule, spark: SparkSession, folder: str, thresholds: Thresholds
+) -> DataFrame:
     if rule in rules.REP_RULES:
         watched = features.rep_trends(clean_kpis(Tables(spark, folder).kpis))
     elif rule in rules.ACTIVITY_RULES:
         watched = features.store_activity(clean_results(Tables(spark, folder).results))
     else:
         watched = store_features(spark, folder)
-    return evaluate(under_thresholds(watched, DEFAULT_THRESHOLDS), [rule]).select(*ALERT_COLUMNS)
+    return evaluate(under_thresholds(watched, thresholds), [rule]).select(*ALERT_COLUMNS)
 
 
-def alert_zero_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def alert_zero_conversion(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Red: stores with enough open leads and some demos, but a conversion of zero."""
-    return _alerts_of(rules.ZERO_CONVERSION, spark, folder)
+    return _alerts_of(rules.ZERO_CONVERSION, spark, folder, thresholds)
 
 
-def alert_no_sales_critical(spark: SparkSession, folder: str) -> DataFrame:
+def alert_no_sales_critical(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Red: stores whose last two or more reports show no sales."""
-    return _alerts_of(rules.NO_SALES_CRITICAL, spark, folder)
+    return _alerts_of(rules.NO_SALES_CRITICAL, spark, folder, thresholds)
 
 
-def alert_low_kpi(spark: SparkSession, folder: str) -> DataFrame:
+def alert_low_kpi(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Red: reps whose last two KPIs are both in the red band."""
-    return _alerts_of(rules.LOW_KPI, spark, folder)
+    return _alerts_of(rules.LOW_KPI, spark, folder, thresholds)
 
 
-def alert_no_leads(spark: SparkSession, folder: str) -> DataFrame:
+def alert_no_leads(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Red: stores whose last report shows no new leads."""
-    return _alerts_of(rules.NO_LEADS, spark, folder)
+    return _alerts_of(rules.NO_LEADS, spark, folder, thresholds)
 
 
-def alert_kpi_drop_critical(spark: SparkSession, folder: str) -> DataFrame:
+def alert_kpi_drop_critical(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Red: reps whose KPI fell by 40 points or more."""
-    return _alerts_of(rules.KPI_DROP_CRITICAL, spark, folder)
+    return _alerts_of(rules.KPI_DROP_CRITICAL, spark, folder, thresholds)
 
 
-def alert_unrealized_potential(spark: SparkSession, folder: str) -> DataFrame:
+def alert_unrealized_potential(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Amber: stores with high potential in the field and low conversion."""
-    return _alerts_of(rules.UNREALIZED_POTENTIAL, spark, folder)
+    return _alerts_of(rules.UNREALIZED_POTENTIAL, spark, folder, thresholds)
 
 
-def alert_kpi_drop_warning(spark: SparkSession, folder: str) -> DataFrame:
+def alert_kpi_drop_warning(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Amber: reps whose KPI fell by 20 points or more, but by less than 40."""
-    return _alerts_of(rules.KPI_DROP_WARNING, spark, folder)
+    return _alerts_of(rules.KPI_DROP_WARNING, spark, folder, thresholds)
 
 
-def alert_low_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def alert_low_conversion(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Amber: stores that convert from 5 to under 13 of a hundred open leads."""
-    return _alerts_of(rules.LOW_CONVERSION, spark, folder)
+    return _alerts_of(rules.LOW_CONVERSION, spark, folder, thresholds)
 
 
-def alert_no_sales_warning(spark: SparkSession, folder: str) -> DataFrame:
+def alert_no_sales_warning(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Amber: stores whose last report, but not the one before, shows no sales."""
-    return _alerts_of(rules.NO_SALES_WARNING, spark, folder)
+    return _alerts_of(rules.NO_SALES_WARNING, spark, folder, thresholds)
 
 
-def alert_demos_not_closing(spark: SparkSession, folder: str) -> DataFrame:
+def alert_demos_not_closing(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Amber: stores with many demos and few sales."""
-    return _alerts_of(rules.DEMOS_NOT_CLOSING, spark, folder)
+    return _alerts_of(rules.DEMOS_NOT_CLOSING, spark, folder, thresholds)

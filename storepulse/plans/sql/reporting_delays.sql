@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT tienda, whole_year(anio) AS year, month_number(mes) AS month,
+    SELECT tienda, whole_year(anio) AS typed, month_number(mes) AS month,
+           CASE WHEN typed < 100 THEN typed + 2000 WHEN typed >= 1000 THEN typed END AS year,
            (registrado::DATE - try(last_day(make_date(year, month, 1))))::INTEGER AS delay
     FROM store_results
     WHERE label(tienda) <> '0'

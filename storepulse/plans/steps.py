@@ -138,6 +138,6 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return market.count_answers(market.all_answers(*sheets))
 
 
-def top_k(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
-    """The leading answers of every counted market variable."""
+def top_k(spark: SparkSession, folder: str, top: int | None = 3) -> DataFrame:
+    """The leading answers of every counted market variable; all of them for 0 or None."""
     return market.top_answers(value_counts(spark, folder), top)

@@ -21,7 +21,7 @@ TREND_VARIABLES = ("perfil_cliente", "interes_dron", "tipo_pago", "procedencia_c
 
 
 def market_by_store(
-    leads: DataFrame, visits: DataFrame, deals: DataFrame, top: int = market.TOP_ANSWERS
+    leads: DataFrame, visits: DataFrame, deals: DataFrame, top: int | None = market.TOP_ANSWERS
 ) -> DataFrame:
     """Every store's own market profile, with its share and the network's share of each answer."""
     given = market.all_answers(leads, visits, deals, keep=["tienda"])
@@ -35,7 +35,7 @@ def market_by_store(
         .selectExpr("variable", "clave", "valor / total AS network_share")
     )
     ranked = market.by_frequency(counts, ["tienda"]).total("total", "valor").result()
-    listed = ranked.where(f"place <= {top} OR NOT {market.IS_LONG_TAILED}")
+    listed = ranked.where(f"place <= {top} OR NOT {market.IS_LONG_TAILED}") if top else ranked
     return lookup_join(listed, network, ["variable", "clave"]).selectExpr(
         "tienda",
         "variable",
@@ -131,7 +131,7 @@ def crop_bundles(leads: DataFrame, one_in: int = 500) -> DataFrame:
         unfinished = grown.where("size(rest) > 0")
         if unfinished.isEmpty():
             break
-        growing = unfinished.join(levels[-1], "crops", "left_semi")
+        growing = lookup_join(unfinished, levels[-1], ["crops"], "left_semi")
     return union_all(levels).selectExpr(
         "crops", "crop_count", "baskets", f"try_divide(baskets, {total}) AS support"
     )
@@ -149,7 +149,7 @@ def barrier_pairs(visits: DataFrame) -> DataFrame:
     answers = materialize(
         distinct.select(barriers, "visits", "interested").where("size(barriers) > 0")
     )
-    pairs = (
+    pairs = materialize(
         answers.selectExpr("*", "posexplode(barriers) AS (position, barrier_a)")
         .selectExpr("*", "explode(slice(barriers, position + 2, size(barriers))) AS barrier_b")
         .groupBy("barrier_a", "barrier_b")
@@ -157,7 +157,8 @@ def barrier_pairs(visits: DataFrame) -> DataFrame:
     )
     singles = answers.selectExpr("explode(barriers) AS barrier", "visits").groupBy("barrier").sum()
     for side in "ab":
-        pairs = pairs.join(singles.toDF(f"barrier_{side}", f"visits_{side}"), f"barrier_{side}")
+        barrier = f"barrier_{side}"
+        pairs = lookup_join(pairs, singles.toDF(barrier, f"visits_{side}"), [barrier])
     return pairs.withColumn("total", answers.agg(F.sum("visits")).scalar()).selectExpr(
         "barrier_a",
         "barrier_b",

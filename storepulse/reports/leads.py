@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells, contacts
+from storepulse.functions.literals import quoted_list
 from storepulse.operators import funnel
 from storepulse.operators.cleaning import labels
 from storepulse.operators.components import connected_components
+from storepulse.operators.lead_edits import DELETED_STAGE
 from storepulse.operators.skew import lookup_join, union_all
 from storepulse.storage.scratch import materialize
 
@@ -90,11 +92,17 @@ def conversion_cube(leads: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
 
 
 def stage_durations(stays: DataFrame) -> DataFrame:
-    """From `lead_edits.stage_history`: how long leads stay in each stage, and how many still do."""
+    """From `lead_edits.stage_history`: how long leads stay in each stage, and how many still do.
+
+    A lead that is won, lost or deleted has arrived, so its last stay is no open one.
+    """
+    is_terminal = f"stage IN ({quoted_list([funnel.WON, funnel.LOST, DELETED_STAGE])})"
     days = "timestampdiff(SECOND, valid_from, valid_to) / 86400"
     return stays.groupBy("stage").agg(
+        F.expr(f"{is_terminal} AS is_terminal"),
         F.expr("count(valid_to) AS finished_stays"),
-        F.expr("count_if(valid_to IS NULL) AS open_stays"),
+        F.expr(f"count_if(valid_to IS NULL AND NOT {is_terminal}) AS open_stays"),
+        F.expr(f"count_if(valid_to IS NULL AND {is_terminal}) AS final_stays"),
         F.expr(f"avg({days}) AS mean_days"),
         F.expr(f"max({days}) AS max_days"),
     )

@@ -64,11 +64,13 @@ def reporting_delays(results: DataFrame, grace_days: int = 10) -> DataFrame:
     """How many days after a month's end each store first reports it, from rows with `registrado`.
 
     The store rules judge whatever row came last, so a late reporter's alerts are late too. Rows
-    entered before their month was over are placeholders, not reports.
+    entered before their month was over are placeholders, not reports. A year of one or two digits
+    is one of this century, and any other without four digits names no month.
     """
+    dated = results.withColumn("anio", F.expr("IF(anio < 100, 2000 + anio, anio)"))
     month_end = "last_day(make_date(anio, least(month_number, 12), 1))"
-    delay = f"IF(anio <= 9999, datediff(date(registrado), {month_end}), NULL)"
-    months = store_months(results, F.expr(f"min({delay}) FILTER (WHERE {delay} > 0) AS delay"))
+    delay = f"IF(anio BETWEEN 1000 AND 9999, datediff(date(registrado), {month_end}), NULL)"
+    months = store_months(dated, F.expr(f"min({delay}) FILTER (WHERE {delay} > 0) AS delay"))
     return (
         months.where("delay IS NOT NULL")
         .groupBy("tienda")

@@ -90,8 +90,22 @@ def name_matches(results: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
     return matched.select("tienda", "row_count", "suggestion", "distance")
 
 
-def with_intended_stores(rows: DataFrame, matches: DataFrame) -> DataFrame:
-    """A raw sheet with every store name that `name_matches` could place replaced by that store."""
-    corrections = matches.where("suggestion IS NOT NULL").select("tienda", "suggestion")
+def intended_names(matches: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each doubtful `tienda` with the name that was `intended`.
+
+    That is the store that `name_matches` found for it, if any, in the most used of its spellings.
+    So the spellings of a store are merged even if it never reported results.
+    """
+    spellings = variants.select("tienda", "canonical")
+    suggested = matches.join(spellings, "tienda", "full").selectExpr(
+        "tienda AS typed", "coalesce(suggestion, tienda) AS tienda"
+    )
+    return lookup_join(materialize(suggested), spellings, ["tienda"], "left").selectExpr(
+        "typed AS tienda", "coalesce(canonical, tienda) AS intended"
+    )
+
+
+def with_intended_stores(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """A raw sheet with its store names replaced by their `intended_names`."""
     placed = lookup_join(rows, corrections, ["tienda"], "left")
-    return placed.withColumn("tienda", F.coalesce("suggestion", "tienda")).select(*rows.columns)
+    return placed.withColumn("tienda", F.coalesce("intended", "tienda")).select(*rows.columns)
