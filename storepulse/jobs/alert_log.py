@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from storepulse.operators.alerts import ALERT_KEY
 from storepulse.operators.skew import lookup_join
 from storepulse.storage.keyed_table import KeyedTable
-from storepulse.storage.table_set import TableSet, Write
+from storepulse.storage.table_set import TableSet
 
 _KEY = ("zona", *ALERT_KEY)
-_ZONES = "alert_log_zones"
 
 
 class AlertLog:
@@ -23,7 +22,8 @@ class AlertLog:
 
     def __init__(self, tables: TableSet):
         self.tables = tables
-        self._entries = KeyedTable(tables, "alert_log", _KEY)
+        self._entries = KeyedTable(tables, "alert_log", _KEY, locality=["zona"])
+        self._zones = KeyedTable(tables, "alert_log_zones", ["zona"], initial_buckets=1)
 
     def merge(self, alerts: DataFrame, folders: DataFrame) -> None:
         """Add the `alerts` of some usable `folders`.
@@ -34,16 +34,16 @@ class AlertLog:
             *_KEY, "struct(semana, nivel, valor) AS first", "array(semana) AS fired_in"
         )
         zones = folders.selectExpr("zona", "semana AS latest_week")
-        if _ZONES in self.tables:
-            zones = zones.unionByName(self.tables.read(_ZONES))
-        latest = zones.groupBy("zona").agg(F.expr("max(latest_week) AS latest_week"))
         self.tables.commit(
-            {self._entries.name: self._entries.merge(entries, _combine), _ZONES: Write(latest)}
+            {
+                self._entries.name: self._entries.merge(entries, _combine),
+                self._zones.name: self._zones.merge(zones, _latest_weeks),
+            }
         )
 
     def read(self) -> DataFrame:
         """The log. An alert is open if it fired in the latest folder merged for its zone."""
-        entries = lookup_join(self._entries.read(), self.tables.read(_ZONES), ["zona"])
+        entries = lookup_join(self._entries.read(), self._zones.read(), ["zona"])
         return entries.selectExpr(
             "zona",
             "first.nivel",
@@ -61,3 +61,7 @@ def _combine(entries: DataFrame) -> DataFrame:
         F.expr("min(first) AS first"),
         F.expr("sort_array(array_distinct(flatten(collect_set(fired_in)))) AS fired_in"),
     )
+
+
+def _latest_weeks(zones: DataFrame) -> DataFrame:
+    return zones.groupBy("zona").agg(F.expr("max(latest_week) AS latest_week"))

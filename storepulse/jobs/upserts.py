@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from storepulse.operators import funnel
 from storepulse.operators.cleaning import LEAD_STATE, RESULT_MEASURES, clean_results
 from storepulse.operators.lead_edits import edited_versions, exported_versions, latest_versions
-from storepulse.operators.skew import union_all
 from storepulse.sources.sheets import RESULTS
 from storepulse.storage.keyed_table import KeyedTable
 from storepulse.storage.scratch import materialize
-from storepulse.storage.table_set import TableSet, Write
+from storepulse.storage.table_set import TableSet
 
 _STORE_MONTH = ("tienda", "anio", "mes")
 _COUNTS = ("leads", *funnel.STAGE_COLUMNS.values())
@@ -81,21 +80,26 @@ class LiveFunnel(LeadTable):
     in. Both tables are committed together, so for a batch that was applied before the two cancel.
     """
 
-    COUNTS = "funnel_counts"
+    def __init__(self, tables: TableSet):
+        super().__init__(tables)
+        self._counts = KeyedTable(tables, "funnel_counts", ["tienda"])
 
     def _merge(self, versions: DataFrame) -> None:
         affected = self.versions.affected_by(versions)
         after = materialize(latest_versions(affected.together_with(versions)))
-        counts = _count(after, 1)
-        if self.COUNTS in self.tables:
-            counts = _add(self.counts(), _count(affected.rows(), -1), counts)
+        changes = _count(after, 1)
+        if self._counts.name in self.tables:
+            changes = changes.unionByName(_count(affected.rows(), -1))
         self.tables.commit(
-            {self.versions.name: affected.replaced_by(after), self.COUNTS: Write(counts)}
+            {
+                self.versions.name: affected.replaced_by(after),
+                self._counts.name: self._counts.merge(materialize(changes), _add),
+            }
         )
 
     def counts(self) -> DataFrame:
         """Per store: its approved leads, in all and in each counted stage."""
-        return self.tables.read(self.COUNTS)
+        return self._counts.read()
 
 
 def _count(versions: DataFrame, sign: int) -> DataFrame:
@@ -103,6 +107,6 @@ def _count(versions: DataFrame, sign: int) -> DataFrame:
     return stores.agg(F.expr(f"sum({sign}) AS leads"), *funnel.stage_tallies(str(sign)))
 
 
-def _add(*counts: DataFrame) -> DataFrame:
-    stores = union_all(counts).groupBy("tienda")
+def _add(counts: DataFrame) -> DataFrame:
+    stores = counts.groupBy("tienda")
     return stores.agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS)).where("leads > 0")

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.skew import require_same_types
+from storepulse.operators.skew import require_same_types, total_bytes
 from storepulse.storage.scratch import materialize
-from storepulse.storage.table_set import TableSet, Write, partitioned
+from storepulse.storage.table_set import TableSet, Write
 
-# The session setting for the number of buckets of a new table; one per core by default.
+# The session setting for the least number of buckets of a new table; one per core by default.
 BUCKETS_SETTING = "spark.storepulse.buckets"
 
+# The session setting for the mean size of a bucket beyond which a table gets more of them.
+BUCKET_BYTES_SETTING = "spark.storepulse.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 1024 * 1024
+
 # The most rows whose key hashes, of eight bytes each, are sent to every task.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -24,6 +28,11 @@ _COMPACT_EVERY = 16
 _BUCKET = "bucket"
 
 
+def least_buckets(spark: SparkSession) -> int:
+    """The number of buckets that even a small table gets."""
+    return int(spark.conf.get(BUCKETS_SETTING, "0")) or spark.sparkContext.defaultParallelism
+
+
 @dataclass
 class KeyedTable:
     """A table of a `TableSet`, split into buckets so that a batch rewrites only those it touches.
@@ -37,36 +46,43 @@ class KeyedTable:
         keys: The columns that identify a row.
         locality: SQL expressions over the keys that choose the bucket; the keys by default. Rows
             that tend to change together, such as those of one month, should agree in them.
-        bucket_count: Chosen when the table is created, and fixed from then on.
+        initial_buckets: The least number of buckets. It doubles whenever they outgrow their size,
+            so what a batch costs doesn't grow with the table.
+        format: A Spark file format.
     """
 
     tables: TableSet
     name: str
     keys: Sequence[str]
     locality: Sequence[str] = ()
-    bucket_count: int = 0
+    initial_buckets: int = 0
+    format: str = "parquet"
+
+    @property
+    def bucket_count(self) -> int:
+        """The number of buckets now."""
+        stored = self.tables.notes(self.name).get("buckets")
+        return stored or self.initial_buckets or least_buckets(self.tables.spark)
 
-    def __post_init__(self) -> None:
-        spark = self.tables.spark
-        self.bucket_count = (
-            self.tables.notes(self.name).get("buckets")
-            or self.bucket_count
-            or int(spark.conf.get(BUCKETS_SETTING, "0"))
-            or spark.sparkContext.defaultParallelism
-        )
+    def _bucket(self, count: int) -> Column:
+        return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {count})")
 
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {self.bucket_count})")
+    def _buckets_for(self, size: int) -> int:
+        limit = int(self.tables.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return self.bucket_count << (size // (self.bucket_count * limit)).bit_length()
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.tables.read(self.name).drop(_BUCKET)
 
-    def replace(self, rows: DataFrame, buckets: Sequence[int] | None = None) -> Write:
-        """`rows` as the whole content of the table, or of some buckets."""
+    def replace(
+        self, rows: DataFrame, buckets: Sequence[int] | None = None, bucket_count: int = 0
+    ) -> Write:
+        """`rows` as the content of some buckets, or of the table in any number of buckets."""
+        count = bucket_count or self.bucket_count
         # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
-        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        return partitioned(bucketed, _BUCKET, buckets).noting(buckets=self.bucket_count)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+        return Write(bucketed, self.format, (_BUCKET,), buckets).noting(buckets=count)
 
     def everything(self) -> Affected:
         """The whole table, for a change that concerns every row."""
@@ -76,12 +92,17 @@ class KeyedTable:
         """The part of the table that holds the keys of `batch`.
 
         A batch of checked size broadcasts the hashes of its keys, and the other rows of its buckets
-        are copied without a shuffle. A larger batch takes its buckets whole.
+        are copied without a shuffle. A larger batch takes its buckets whole. When the table has
+        doubled, one batch takes all of it, to lay it out anew.
         """
         if self.name not in self.tables:
-            return Affected(self)
+            size = batch.select(total_bytes(batch)).first()[0]
+            return Affected(self, regrouped_into=self._buckets_for(size))
         require_same_types(self.keys, batch.schema, self.tables.schema(self.name))
-        buckets, size = batch.agg(F.collect_set(self._bucket()), F.count("*")).first()
+        if (needed := self._buckets_for(self.tables.size(self.name))) > self.bucket_count:
+            return replace(self.everything(), regrouped_into=needed)
+        touched = F.collect_set(self._bucket(self.bucket_count))
+        buckets, size = batch.agg(touched, F.count("*")).first()
         if size > MAX_BROADCAST_KEYS or self.tables.version % _COMPACT_EVERY == 0:
             return Affected(self, buckets)
         return Affected(self, buckets, batch.select(F.xxhash64(*self.keys).alias("key_hash")))
@@ -97,12 +118,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> Write:
         """Put `rows` in the place of the stored rows with the same non-null keys."""
-        if self.name not in self.tables:
-            return self.replace(rows)
         rows = materialize(rows)
         affected = self.affected_by(rows)
-        others = affected.rows().join(rows, list(self.keys), "left_anti")
-        return affected.replaced_by(rows.unionByName(others))
+        return affected.replaced_by(affected.overlaid_with(rows))
 
 
 @dataclass(frozen=True)
@@ -113,11 +131,13 @@ class Affected:
         table: The table.
         buckets: Where the part lies. None starts the table afresh, without any stored row.
         key_hashes: The keys within those buckets. None takes the buckets whole.
+        regrouped_into: The table's new number of buckets, if the part is all of it.
     """
 
     table: KeyedTable
     buckets: Sequence[int] | None = None
     key_hashes: DataFrame | None = None
+    regrouped_into: int = 0
 
     def in_table(self, name: str) -> Affected:
         """The same keys in a companion table, which is always written together with this one."""
@@ -131,8 +151,21 @@ class Affected:
         """The stored rows of the part and those of `batch`."""
         return batch if self.buckets is None else batch.unionByName(self.rows())
 
+    def overlaid_with(self, rows: DataFrame) -> DataFrame:
+        """`rows`, and in their columns the stored rows of the part that have other keys."""
+        if self.buckets is None:
+            return rows
+        others = self.rows().join(rows, list(self.table.keys), "left_anti")
+        return rows.unionByName(others.select(*rows.columns))
+
+    def whole_buckets(self) -> Affected:
+        """The part widened to all rows of its buckets, and so to all of the same locality."""
+        return replace(self, key_hashes=None)
+
     def replaced_by(self, rows: DataFrame) -> Write:
         """The table with `rows` instead of the part."""
+        if self.regrouped_into:
+            return self.table.replace(rows, bucket_count=self.regrouped_into)
         write = self.table.replace(rows, self.buckets)
         if self.key_hashes is None:
             return write

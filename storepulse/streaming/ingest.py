@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.jobs.ingest import quarantine_name, typed_records
+from storepulse.operators.skew import lookup_join
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import Sheet
 from storepulse.sources.uploads import ACCEPTED, FILE_SLOT, FOLDER, Uploads, current
+from storepulse.storage.keyed_table import least_buckets
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, partitioned
 from storepulse.streaming.runtime import maintain
 
 CURRENT_UPLOADS = "current_uploads"
 
+# The unit of replacement: one week's folders of one bucket of zones.
+_LOT = "lot"
+
+
+def ingested(tables: TableSet, sheet: Sheet) -> DataFrame:
+    """The records that `start_ingest` has stored so far."""
+    return tables.read(sheet.table).drop(_LOT)
+
 
 def start_ingest(
     files: DataFrame, header_map: HeaderMap, sheet: Sheet, output: str, every: str | None = None
@@ -24,30 +34,36 @@ def start_ingest(
 
     `CURRENT_UPLOADS` remembers which upload that is, so an older one that arrives late is ignored.
     A newer one removes the folder's rows even if it is refused itself, and is then quarantined.
-    Only the weeks that a batch touches are rewritten.
+    An upload rewrites only its own week's rows of the zones that share its bucket.
     """
 
     def writes(batch: DataFrame, tables: TableSet) -> dict[str, Write]:
+        buckets = tables.notes(sheet.table).get("buckets") or least_buckets(batch.sparkSession)
+        lot = F.expr(f"unix_date(semana) * {buckets}L + pmod(hash(zona), {buckets})")
         uploads = Uploads(batch, header_map)
-        weeks = uploads.catalog.agg(F.collect_set("semana")).first()[0]
-        known = uploads.catalog.selectExpr(
-            *FILE_SLOT, "file_id", "subido", "status", "lacking", "true AS is_new"
+        arrived = uploads.catalog.withColumn(_LOT, lot)
+        lots = arrived.agg(F.collect_set(_LOT)).first()[0]
+        known = arrived.selectExpr(
+            *FILE_SLOT, "file_id", "subido", "status", "lacking", _LOT, "true AS is_new"
         )
         if CURRENT_UPLOADS in tables:
-            earlier = tables.read(CURRENT_UPLOADS, weeks).selectExpr("*", "false AS is_new")
+            earlier = tables.read(CURRENT_UPLOADS, lots).selectExpr("*", "false AS is_new")
             known = known.unionByName(earlier)
         latest = materialize(current(known))
 
+        def in_lots(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(_LOT, lot).hint("rebalance", _LOT)
+
         replaced = latest.where("is_new").select(*FOLDER)
-        rows = typed_records(uploads, sheet, replaced)
+        rows = in_lots(typed_records(uploads, sheet, replaced))
         if sheet.table in tables:
-            kept = tables.read(sheet.table, weeks).join(replaced, list(FOLDER), "left_anti")
-            rows = rows.unionByName(kept)
+            stored = tables.read(sheet.table, lots)
+            rows = rows.unionByName(lookup_join(stored, replaced, FOLDER, "left_anti"))
         refused = latest.where(f"status != '{ACCEPTED}'").drop("subido", "is_new")
         return {
-            sheet.table: partitioned(rows, "semana", weeks),
-            CURRENT_UPLOADS: partitioned(latest.drop("is_new"), "semana", weeks),
-            quarantine_name(sheet): partitioned(refused, "semana", weeks),
+            sheet.table: partitioned(rows, _LOT, lots).noting(buckets=buckets),
+            CURRENT_UPLOADS: partitioned(in_lots(latest.drop("is_new")), _LOT, lots),
+            quarantine_name(sheet): partitioned(in_lots(refused), _LOT, lots),
         }
 
     of_sheet = Uploads(files, header_map).of_sheet(sheet)

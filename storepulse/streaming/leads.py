@@ -92,14 +92,25 @@ def start_weekly_leads(leads: DataFrame, output: str, every: str | None = None)
     return maintain(sightings, output, WEEKLY_LEADS, writes, every)
 
 
+def market_profile_table(tables: TableSet) -> KeyedTable:
+    """Where `start_market_profile` keeps its result: each ranked list in one bucket."""
+    together = f"IF(variable = '{market.MEAN_HECTARES}', clave, variable)"
+    return KeyedTable(tables, MARKET_PROFILE, ["variable", "clave"], locality=[together])
+
+
 def start_market_profile(leads: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the six lead-based market variables current, in the table `MARKET_PROFILE`.
+    """Keep the six lead-based market variables current.
 
-    Every answer keeps its tally, so one that climbs into a top eight arrives with its full count.
+    Spark's state keeps every answer's tally, and a batch emits only those that changed. Counts
+    never fall, so a new top eight comes from the old one and the changed answers, and an answer
+    that climbs into it arrives with its full count.
     """
 
-    def writes(all_tallies: DataFrame, _: TableSet) -> dict[str, Write]:
-        return {MARKET_PROFILE: Write(market.rank(materialize(all_tallies)))}
+    def writes(changed: DataFrame, tables: TableSet) -> dict[str, Write]:
+        changed = materialize(changed)
+        lists = market_profile_table(tables).affected_by(changed).whole_buckets()
+        ranked = market.rank(materialize(lists.overlaid_with(changed)))
+        return {MARKET_PROFILE: lists.replaced_by(ranked)}
 
     tallies = market.tally(market.farm_sizes(leads), market.answers(leads, LEAD_ANSWERS))
-    return maintain(tallies, output, MARKET_PROFILE, writes, every, "complete")
+    return maintain(tallies, output, MARKET_PROFILE, writes, every)

@@ -23,14 +23,9 @@ def arrivals(
 
 
 def maintain(
-    rows: DataFrame,
-    output: str,
-    table: str,
-    writes_for: BatchWrites,
-    every: str | None,
-    mode: str = "update",
+    rows: DataFrame, output: str, table: str, writes_for: BatchWrites, every: str | None
 ) -> StreamingQuery:
-    """Commit `writes_for(batch, tables)` exactly once for each batch of `rows` in output `mode`.
+    """Commit `writes_for(batch, tables)` exactly once for each batch of new or changed `rows`.
 
     The batch's number is committed with the data, as a note on `table`. Spark repeats a batch if
     it stops between that commit and its own; the note makes the repeat change nothing.
@@ -54,7 +49,7 @@ def maintain(
     return (
         rows.writeStream.option("checkpointLocation", f"{str(output).rstrip('/')}/_checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .outputMode(mode)
+        .outputMode("update")
         .foreachBatch(commit_batch)
         .start()
     )

@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and merges don't depend on how rows are batched."""
 
+import json
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -16,7 +17,7 @@ from storepulse.sources.uploads import Uploads
 from storepulse.storage import keyed_table
 from storepulse.storage.paths import Folder
 from storepulse.storage.scratch import shared_folder
-from storepulse.storage.table_set import TableSet, Write, partitioned
+from storepulse.storage.table_set import TableSet, Write, json_records, partitioned
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, read_table, records, tuples
 from tests.support.made_up import WEEKS, frame
@@ -73,6 +74,42 @@ def test_replaced_files_are_listed_but_never_deleted(spark, tables):
     assert all(Path(folder).is_dir() for folder in earlier)
 
 
+def plainly_read(tables, name):
+    files = Path(tables.root, name).rglob("*.json")
+    lines = (line for file in files for line in file.read_text().split())
+    return sorted(json.loads(line)["id"] for line in lines)
+
+
+def test_a_fixed_path_holds_the_last_run_and_other_peoples_files(spark, tmp_path):
+    tables = TableSet(spark, tmp_path / "salida [1]")
+    tables.commit({"a": json_records(spark.range(3)), "b": json_records(spark.range(1))})
+    foreign = [Path(tables.root, "index.html"), Path(tables.root, "a", "part-of-the-notes.txt")]
+    for file in foreign:
+        file.write_text("ours")
+    for rows in ([5, 6], [], [7]):
+        write = json_records(spark.createDataFrame([(n,) for n in rows], "id long"))
+        reopened(tables).commit({"a": write}, drop_others=True)
+        assert plainly_read(tables, "a") == rows and plainly_read(tables, "b") == []
+    assert [file.read_text() for file in foreign] == ["ours", "ours"]
+
+
+@pytest.mark.parametrize("is_put_back", [False, True])
+def test_a_stopped_swap_is_completed_by_the_next_commit(spark, tables, monkeypatch, is_put_back):
+    tables.commit({"a": json_records(spark.range(1))})
+    rename = Folder.rename
+
+    def stop(folder, source, target):
+        if (target if is_put_back else source) == "a":
+            raise OSError("stopped")
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "rename", stop)
+        tables.commit({"a": json_records(spark.range(1, 3))})
+    assert sorted(tuples(reopened(tables).read("a"))) == [(1,), (2,)]
+    assert plainly_read(reopened(tables).commit({}), "a") == [1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -143,9 +180,35 @@ def test_an_edit_rewrites_only_its_own_bucket(spark, tables):
     assert stored.read().count() == 49
 
 
+def test_an_edit_rewrites_the_counts_of_its_own_store(spark, tables):
+    approved = {"aprobacion": "AUTORIZADO", "estado": "CRM"}
+    leads = [{"lead_id": n, "tienda": f"T{n}", **approved} for n in range(50)]
+    LiveFunnel(tables).load(frame(spark, "crm_leads", leads))
+    before = set(tables.folders("funnel_counts"))
+    deletion = {"edit_id": 1, "lead_id": 0, "editado": datetime(2026, 11, 9), "borrado": True}
+    LiveFunnel(tables).apply(frame(spark, "lead_edits", [deletion]))
+    assert len(before - set(tables.folders("funnel_counts"))) == 1
+
+
+def test_buckets_multiply_as_a_table_grows(spark, tables):
+    table, counts = keyed_table.KeyedTable(tables, "t", ["id"], initial_buckets=1), []
+    spark.conf.set(keyed_table.BUCKET_BYTES_SETTING, "40000")
+    try:
+        for low, high in [(0, 2_000), (2_000, 40_000), (5, 6), (7, 8)]:
+            before = set(tables.folders("t")) if counts else set()
+            rows = spark.range(low, high).selectExpr("id", "xxhash64(id) AS value")
+            tables.commit({"t": table.upsert(rows)})
+            counts.append(table.bucket_count)
+    finally:
+        spark.conf.unset(keyed_table.BUCKET_BYTES_SETTING)
+    assert counts == [2, 2, 16, 16]
+    assert len(before - set(tables.folders("t"))) == 1
+    assert sorted(tuples(table.read().select("id"))) == [(n,) for n in range(40_000)]
+
+
 def test_many_small_merges_leave_few_files(spark, tables):
     def counter():
-        return keyed_table.KeyedTable(tables, "counter", ["id"], bucket_count=1)
+        return keyed_table.KeyedTable(tables, "counter", ["id"], initial_buckets=1)
 
     tables.commit({"counter": counter().upsert(spark.range(0, 400).selectExpr("id", "0 AS n"))})
     for n in range(1, 18):
