@@ -20,7 +20,7 @@ from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 def clean_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the monthly store results of all years, typed and without nulls."""
-    cleaned = cleaning.clean_results(Tables(spark, folder).results)
+    cleaned = cleaning.clean_results(Tables(spark, folder).as_given(RESULTS))
     return publish("resultados", json_records(cleaned), output)
 
 
@@ -58,8 +58,8 @@ def run_summary(
 ) -> DataFrame:
     """Publish the whole dashboard from the tables, and count what went in and what came out."""
     export = Tables(spark, folder).export
-    writes = refresh.sections(Dashboard.of(export, thresholds), run_date)
-    published = output_tables(spark, output).commit(writes, drop_others=True)
+    dashboard = Dashboard.of(export, thresholds)
+    published = refresh.publish_dashboard(dashboard, output_tables(spark, output), run_date)
     return refresh.run_summary(export, published)
 
 

@@ -27,6 +27,11 @@ class Tables:
         """One sheet's raw rows. Fails, naming them, if required columns are absent."""
         return sheet.conform(self._read(sheet.table))
 
+    def as_given(self, sheet: Sheet) -> DataFrame:
+        """Like `sheet`, but without the optional columns that the table lacks."""
+        rows = self._read(sheet.table)
+        return sheet.conform(rows).select(*(f.name for f in sheet.fields if f.name in rows.columns))
+
     def sheets(self, *sheets: Sheet) -> list[DataFrame]:
         """Several sheets, whose files are listed at the same time."""
         return concurrently(self.spark, self.sheet, sheets)

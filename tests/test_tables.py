@@ -31,8 +31,9 @@ def test_the_required_columns_are_enough_in_any_order(spark, own_folder, odd_fol
         with_only(own_folder, sheet.table, list(reversed(sheet.required)) or ["deal_id"])
     assert_same_rows(alerting.alerts(spark, own_folder), alerting.alerts(spark, odd_folder))
     assert dashboard.market_profile(spark, own_folder).isEmpty()
-    optional = dashboard.clean_results(spark, own_folder).select("meta", "efectividad")
-    assert tuples(optional.distinct()) == [(0, 0)]
+    cleaned = dashboard.clean_results(spark, own_folder)
+    assert cleaned.columns == ["tienda", "anio", "mes", "ventas", "crm", "efectividad"]
+    assert tuples(cleaned.select("efectividad").distinct()) == [(0,)]
 
 
 def test_absent_required_columns_are_named(spark, own_folder):
