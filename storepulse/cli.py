@@ -24,6 +24,7 @@ from storepulse.storage.table_set import NotPublishedError, TableSet, Write
 from storepulse.streaming import alerts, attribution, leads
 from storepulse.streaming.ingest import start_ingest
 from storepulse.streaming.runtime import arrivals
+from storepulse.streaming.zones import start_zone_refresh
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _SHEET_OF_TABLE = {sheet.table: sheet for sheet in SHEETS}
@@ -106,6 +107,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     start_ingest(files, _header_map(spark, args), sheet, args.output, args.every).awaitTermination()
 
 
+def _zones(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = arrivals(spark, f"{args.inbox}/export_files", UPLOAD_SCHEMA)
+    headers, limits = _header_map(spark, args), args.thresholds or DEFAULT_THRESHOLDS
+    start_zone_refresh(files, headers, args.output, limits, args.every).awaitTermination()
+
+
 def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = TableSet(spark, args.output)
     print(*(tables.folders(args.table) if args.table else tables.unused_folders()), sep="\n")
@@ -173,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", choices=_SHEET_OF_TABLE)
     load.set_defaults(run=_ingest)
 
+    zones = commands.add_parser("zones", parents=[live, headers], help="refresh zones on upload")
+    zones.add_argument("--thresholds", type=_thresholds, help="JSON file with limits to change")
+    zones.set_defaults(run=_zones)
+
     locate = commands.add_parser("locate", help="print the folders of a published table")
     locate.add_argument("table", nargs="?", help="leave out for the folders no longer in use")
     locate.add_argument("--output", required=True, help="where it was published")

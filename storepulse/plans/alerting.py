@@ -10,7 +10,7 @@ from storepulse.operators import features
 from storepulse.operators.cleaning import clean_kpis, clean_results
 from storepulse.operators.funnel import store_funnel
 from storepulse.plans.defaults import output_tables, publish
-from storepulse.reports import alert_review, sales
+from storepulse.reports import alert_review, evidence, sales
 from storepulse.sources.sheets import KPIS, LEADS, RESULTS, VISITS
 from storepulse.sources.tables import Tables
 from storepulse.storage.table_set import json_records
@@ -53,6 +53,14 @@ def alert_feed(
     return _watchlist(Tables(spark, folder)).feed(thresholds)
 
 
+def alert_evidence(
+    spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The sheet rows behind every alert, and which of their cells were merely taken for zero."""
+    sheets = Tables(spark, folder).sheets(RESULTS, KPIS, LEADS, VISITS)
+    return evidence.alert_evidence(*sheets, thresholds)
+
+
 def store_features(spark: SparkSession, folder: str) -> DataFrame:
     """What the store rules look at: months without sales, latest leads and conversion."""
     results, leads, visits = Tables(spark, folder).sheets(RESULTS, LEADS, VISITS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.jobs import zones
 from storepulse.jobs.alert_log import AlertLog
+from storepulse.jobs.consolidation import consolidate
 from storepulse.jobs.funnel_history import FunnelHistory
 from storepulse.jobs.ingest import ingest
 from storepulse.operators.alerts import BRIEF_COLUMNS
@@ -95,16 +96,16 @@ def network_refresh(
     return published.read("alertas").select(*BRIEF_COLUMNS)
 
 
-def refresh_backfill_restart(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
-    """Build the funnel history in two runs: a trial of one week, then a restart for the rest."""
-    uploads = Tables(spark, folder).uploads
-    trial = FunnelHistory(output_tables(spark, output))
-    trial.backfill(uploads, max_weeks=1)
-    restarted = FunnelHistory(TableSet(spark, trial.tables.root))
-    restarted.backfill(uploads)
-    return restarted.read()
+def funnel_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the funnel of every zone and week, going on from wherever an earlier run stopped."""
+    history = FunnelHistory(output_tables(spark, output))
+    history.backfill(Tables(spark, folder).uploads)
+    return history.read()
+
+
+def consolidate_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pool each week's uploads into five standard CSV exports, and count what reads back."""
+    return consolidate(Tables(spark, folder).uploads, output_tables(spark, output))
 
 
 def alert_week_changes(

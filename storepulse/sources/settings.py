@@ -41,15 +41,23 @@ class HeaderMap:
 
     @classmethod
     def from_table(cls, header_map: DataFrame) -> HeaderMap:
-        """From rows of `archivo`, `encabezado`, `columna` and `requerida`."""
+        """From rows of `archivo`, `encabezado`, `columna`, `requerida` and `alterno`."""
         columns = {sheet.file_name: {} for sheet in SHEETS}
         required = {sheet.file_name: set() for sheet in SHEETS}
-        for row in _settings_rows(header_map, "header_map"):
+        rows = _settings_rows(header_map, "header_map")
+        for row in sorted(rows, key=lambda row: (getattr(row, "alterno", False), row.encabezado)):
             columns.setdefault(row.archivo, {})[row.encabezado] = row.columna
             if row.requerida:
                 required.setdefault(row.archivo, set()).add(row.columna)
         return cls(columns, {name: sorted(names) for name, names in required.items()})
 
+    def standard_headers(self, file_name: str) -> dict[str, str]:
+        """The header to write for each column: the first that is listed for it."""
+        headers: dict[str, str] = {}
+        for header, column in self.columns[file_name].items():
+            headers.setdefault(column, header)
+        return headers
+
     def positions(self, file_name: str, headers: Sequence[str]) -> dict[str, int]:
         """Where each known column stands in a header row. Of several headers, the leftmost wins."""
         found: dict[str, int] = {}

@@ -78,10 +78,14 @@ def audit(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Uploads:
-    """Uploaded files in `UPLOAD_SCHEMA`, with the header spellings that they may use."""
+    """Uploaded files in `UPLOAD_SCHEMA`, with the header spellings that they may use.
+
+    A job that has kept the `catalog` of these files passes it as `known`, to save inspecting them.
+    """
 
     files: DataFrame
     header_map: HeaderMap
+    known: DataFrame | None = None
 
     def of_sheet(self, sheet: Sheet) -> Uploads:
         """Only the files of one sheet, for jobs that don't care about the rest of a folder."""
@@ -100,6 +104,8 @@ class Uploads:
         `bound` names the column that each of the `headers` fills, or null. `status` is `broken`,
         `lacks_columns` or `ok`; `lacking` lists the unbound required columns for the second.
         """
+        if self.known is not None:
+            return self.known
         columns = nested(self.header_map.columns, "map<string, map<string, string>>")
         required = nested(self.header_map.required, "map<string, array<string>>")
         judged = (

@@ -3,10 +3,15 @@
 from functools import cache
 from itertools import pairwise
 
-from storepulse.functions.cells import MISSING_TOKENS
 from storepulse.sources.sheets import SHEETS, Sheet
 from tests.support.compare import defined_rows, read_table
 
+# The cells that count as missing, beside null ones. The first is the empty cell.
+MISSING_TOKENS = (
+    "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|"
+    "<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null"
+).split("|")
+
 
 def text(cell):
     return None if cell in MISSING_TOKENS else cell
@@ -117,6 +122,20 @@ class UploadsByHand:
         }
         return defined_rows(name, pooled)
 
+    def zone_summaries(self):
+        """The row count and control total of each dataset of each zone's latest usable folder."""
+        for folder in dict(self.accepted(*SHEETS)).items():
+            for dataset, name, column in [
+                ("resultados", "clean_results", "ventas"),
+                ("kpi_ejecutivos", "clean_kpi", "kpi"),
+                ("funnel", "store_funnel", "ventas_potenciales"),
+                ("rojas", "alerts", "valor"),
+                ("ambar", "alerts", "valor"),
+                ("mercado", "market_profile", "valor"),
+            ]:
+                rows = [r for r in self.query(name, folder) if r.get("nivel") in (None, dataset)]
+                yield *folder, dataset, len(rows), sum(row[column] for row in rows)
+
 
 def successive(folders: list) -> list:
     """Each of the sorted folders that has a predecessor in its zone, after that predecessor."""

@@ -13,7 +13,9 @@ DEFINED = [name for name in sql_names() if name in QUERIES]
 
 # These take another path when a key is too large for one task.
 SPLITTING_HOT_KEYS = [
+    "alert_evidence",
     "alert_feed",
+    "barrier_pairs",
     "crop_bundles",
     "intent_by_payback",
     "kpi_history",

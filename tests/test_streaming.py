@@ -4,6 +4,7 @@ import random
 import uuid
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,11 +17,12 @@ from storepulse.sources.sheets import VISITS
 from storepulse.storage import growing_table
 from storepulse.storage.paths import Folder
 from storepulse.storage.table_set import TableSet
-from storepulse.streaming import alerts, attribution, ingest, leads
+from storepulse.streaming import alerts, attribution, ingest, leads, zones
 from storepulse.streaming.runtime import arrivals
 from storepulse.thresholds import Thresholds
+from tests.support import example
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.made_up import SCHEMAS, arrow_table
+from tests.support.made_up import SCHEMAS, WEEKS, arrow_table
 
 MONDAY = datetime(2026, 11, 2)
 
@@ -73,12 +75,22 @@ def test_weekly_leads_count_a_lead_once_and_revise_past_weeks(spark, tmp_path):
 def test_an_answer_enters_the_top_eight_with_its_full_count(spark, tmp_path):
     job = Job(spark, tmp_path, leads.start_market_profile, "crm_leads")
     early = job.run(crm_leads=[lead(cultivos=c, hectareas="14") for c in "aabbccddeeffgghhz"])
-    assert early.read(leads.MARKET_PROFILE).where("clave = 'z'").isEmpty()
+    assert leads.market_profile_table(early).read().where("clave = 'z'").isEmpty()
 
     late = job.run(crm_leads=[lead(cultivos="z", hectareas=size) for size in ("23", "8 ha")])
     expected = [("cultivos", c, 2.0 + (c == "z"), n) for n, c in enumerate("zabcdefg", start=1)]
     expected.append(("hectareas_promedio", "Sur", 14.0, None))
-    assert_same_rows(tuples(late.read(leads.MARKET_PROFILE)), expected)
+    assert_same_rows(tuples(leads.market_profile_table(late).read()), expected)
+
+
+def test_a_lead_rewrites_only_the_lists_that_it_changes(spark, tmp_path):
+    job = Job(spark, tmp_path, leads.start_market_profile, "crm_leads")
+    first = [lead(f"T{n}", hectareas="5", tipo_pago="Contado") for n in range(50)]
+    before, after = (job.run(crm_leads=rows) for rows in (first, [lead("T7", hectareas="9")]))
+    folders = [set(tables.folders(leads.MARKET_PROFILE)) for tables in (before, after)]
+    assert len(folders[0] - folders[1]) == 1
+    rows = [set(tuples(leads.market_profile_table(tables).read())) for tables in (before, after)]
+    assert rows[0] ^ rows[1] == {("hectareas_promedio", "T7", mean, None) for mean in (5, 7)}
 
 
 def kpi(period, score):
@@ -180,6 +192,56 @@ def test_the_newest_upload_replaces_a_folder_even_if_it_is_refused(spark, tmp_pa
     assert after(upload(5, 10, "Sur,5")) == ([(2, 2), (5, 5)], [])
 
 
+def test_an_upload_leaves_other_weeks_and_buckets_alone(spark, tmp_path, hot_keys):
+    def start(files, output):
+        return ingest.start_ingest(files, HeaderMap.standard(), VISITS, output)
+
+    five_visits = b"Tienda,Ventas Potenciales" + b"\nSur" * 5
+    content = {"archivo": VISITS.file_name, "contenido": five_visits}
+    files = [
+        dict(content, file_id=n, zona=f"Z{n % 12}", semana=WEEKS[n // 12 % 2], subido=MONDAY)
+        for n in range(25)
+    ]
+    job = Job(spark, tmp_path, start, "export_files")
+    before, after = (job.run(export_files=batch) for batch in (files[:24], files[24:]))
+    assert len(set(before.folders(VISITS.table)) - set(after.folders(VISITS.table))) == 1
+    stored = ingest.ingested(after, VISITS).select("file_id")
+    assert_same_rows(tuples(stored), [(n,) for n in range(1, 25)] * 5)
+
+
+def test_a_zone_is_published_falls_back_and_is_withdrawn(spark, tmp_path):
+    job, file_ids = Job(spark, tmp_path, None, "export_files"), count()
+
+    def folder(zone, week, files=example.FILES):
+        slot = {"zona": zone, "semana": WEEKS[week], "subido": MONDAY}
+        return [
+            dict(slot, file_id=next(file_ids), archivo=name, contenido=content.encode())
+            for name, content in files.items()
+        ]
+
+    def after(*files):
+        job.deliver(export_files=list(files))
+        assert cli.main(["zones", "--inbox", str(tmp_path), "--output", job.output]) == 0
+        summaries = zones.zone_summaries(TableSet(spark, job.output))
+        return sorted(tuples(summaries.where("dataset = 'rojas'").drop("dataset")))
+
+    def published(zone, week):
+        return zone, WEEKS[week], 7, 227.0
+
+    cut_off = {"CRM.csv": '"Tienda'}
+    newer, stray = folder("Costa", 1), folder("Sierra", 0, {"fotos.zip": ""})
+    first = [*folder("Costa", 0), *folder("Selva", 0), *newer[:4], *stray]
+    assert after(*first, first[0]) == [published("Costa", 0), published("Selva", 0)]
+    assert after(*newer) == [published("Costa", 1), published("Selva", 0)]
+    spoiled = [*folder("Costa", 1, cut_off), *folder("Selva", 0, cut_off)]
+    assert after(*spoiled) == [published("Costa", 0)]
+
+    tables = TableSet(spark, job.output)
+    assert tuples(tables.read("funnel").select("zona").distinct()) == [("Costa",)]
+    reasons = [("Costa", "broken"), ("Selva", "broken"), *[("Sierra", "no_file")] * 5]
+    assert_same_rows(tuples(tables.read(zones.SKIPPED).select("zona", "status")), reasons)
+
+
 @pytest.mark.parametrize("is_committed", [False, True])
 def test_a_batch_that_was_stopped_counts_once(spark, tmp_path, monkeypatch, is_committed):
     """Stopped just before or just after its tables are committed, in a job with Spark's own state
@@ -202,7 +264,7 @@ def test_a_batch_that_was_stopped_counts_once(spark, tmp_path, monkeypatch, is_c
 
     profile = interrupted(leads.start_market_profile, "crm_leads", [lead(cultivos="Vid")])
     tables = profile.run(crm_leads=[lead(cultivos="Vid")])
-    assert tuples(tables.read(leads.MARKET_PROFILE)) == [("cultivos", "Vid", 2.0, 1)]
+    assert tuples(leads.market_profile_table(tables).read()) == [("cultivos", "Vid", 2.0, 1)]
 
     reps = interrupted(alerts.start_rep_alerts, "rep_kpis", [kpi("2026-05", "0.5")])
     tables = reps.run(rep_kpis=[kpi("2026-04", "1")])

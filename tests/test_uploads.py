@@ -1,6 +1,9 @@
 """The queries on uploaded files agree with reading each folder by hand."""
 
+import csv
 import json
+from io import StringIO
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -17,7 +20,7 @@ from storepulse.storage.table_set import TableSet
 from storepulse.thresholds import DEFAULT_THRESHOLDS
 from tests.support import by_hand
 from tests.support.by_hand import UploadsByHand, successive
-from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.compare import assert_same_rows, read_table, records, tuples
 from tests.support.made_up import WEEKS
 
 
@@ -176,7 +179,25 @@ def test_alert_log(spark, folder, hand):
 
 def test_funnel_history(spark, folder, hand):
     expected = [placed(f, r) for f in hand.accepted(*SHEETS) for r in hand.query("store_funnel", f)]
-    assert_same_rows(queries.refresh_backfill_restart(spark, folder), expected)
+    assert_same_rows(queries.funnel_history(spark, folder), expected)
+
+
+def test_consolidated_exports_hold_every_cell(spark, folder, hand, tmp_path):
+    figures, expected = tuples(queries.consolidate_exports(spark, folder, str(tmp_path))), []
+    usable, header_map = hand.accepted(*SHEETS), read_table(folder, "header_map")
+    header_map.sort(key=lambda row: (row["alterno"], row["encabezado"]), reverse=True)
+    for week, sheet in product({week for _, week in usable}, SHEETS):
+        name = sheet.file_name
+        headers = {r["columna"]: r["encabezado"] for r in header_map if r["archivo"] == name}
+        pooled = [record for f in usable if f[1] == week for record in hand.records(f, sheet)]
+        parts = (p.read_bytes().decode() for p in (tmp_path / str(week) / name).glob("part*"))
+        written = [row for part in parts for row in csv.DictReader(StringIO(part, newline=""))]
+        assert_same_rows(written, [{h: r.get(c) or "" for c, h in headers.items()} for r in pooled])
+        for column, header in headers.items():
+            texts = list(filter(None, (by_hand.text(record.get(column)) for record in pooled)))
+            counts = (len(pooled), len(texts), len(set(texts)), sum(map(len, texts)))
+            expected.append((week, name, column, header, *counts))
+    assert_same_rows(figures, expected)
 
 
 def test_network_refresh_pools_each_zones_newest_usable_folder(spark, folder, hand, tmp_path):
