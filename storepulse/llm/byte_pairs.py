@@ -80,6 +80,16 @@ class BytePairCodec:
         tokens = over_texts(docs.sparkSession, kernel, returns, _ENCODED_BYTES)
         return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`doc_id` and `ids` as `encode` gives them, the ids `packed`, and their `decoded` bytes.
+
+        Packed ids are little-endian unsigned 32-bit integers, as in a file of training tokens. One
+        Python worker does both directions, where `encode` and `decoded_bytes` would need one each.
+        """
+        returns = "ids array<int>, packed binary, decoded binary"
+        tokens = over_texts(docs.sparkSession, self._round_trip_texts, returns, _ENCODED_BYTES)
+        return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+
     def decoded_bytes(self, spark: SparkSession, ids: Column | str) -> Column:
         """The exact bytes of a column of id lists. A null list is empty; an unknown id fails."""
         shared = share(spark, self)
@@ -133,6 +143,12 @@ class BytePairCodec:
             fields["ends"] = before[edges[1:]] - origins
         return struct_array({name: list_array(bounds, values) for name, values in fields.items()})
 
+    def _round_trip_texts(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode_texts(texts, offsets=False).field("ids")
+        words = ids.flatten().to_numpy().astype("<u4")
+        packed = strings_from(words, _list_bounds(ids) * words.itemsize, pa.binary())
+        return struct_array({"ids": ids, "packed": packed, "decoded": self._decode_lists(ids)})
+
     def _ids_of(self, cuts: pa.Array) -> pa.ListArray:
         """The ids of distinct cuts. The first ones seen, which hold the frequent ones, are kept."""
         places = pc.index_in(cuts, self._known_cuts).fill_null(-1).to_numpy().copy()

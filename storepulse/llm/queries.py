@@ -6,9 +6,6 @@ digests of it, which can be compared between runs.
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,16 +147,11 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
 
 def tokens_with_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids and of their decoded bytes, and the `ids`."""
-
-    @F.arrow_udf("string")
-    def little_endian_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
-
-    codec = BytePairCodec.from_file(ranks)
-    return codec.encode(docs, offsets=False).select(
+    tokens = BytePairCodec.from_file(ranks).round_trip(docs)
+    return tokens.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        little_endian_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decoded_bytes(docs.sparkSession, "ids"), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "ids",
     )
