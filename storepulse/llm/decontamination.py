@@ -32,7 +32,9 @@ class Benchmark:
     """A table of `item_id` and `text`, and what counts as a copy of an item.
 
     Items with fewer than `min_words` words, null and empty ones among them, are in too many honest
-    texts to be evidence, and match nothing. A repeated item counts once.
+    texts to be evidence, and match nothing. An item of over 256 words is cut into equal parts, and
+    a text that holds any part holds the item: a copy of the whole within the share of edits always
+    has a part within that share. A repeated item counts once.
     """
 
     items: DataFrame

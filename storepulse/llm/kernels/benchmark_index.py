@@ -17,6 +17,9 @@ from storepulse.llm.kernels.strings import plain_words, word_numbers
 
 MATCH_FIELDS = "item_id:long,item_words:long,edits:long,first_word:long,end_word:long"
 
+# A longer item is searched as consecutive parts, each like an item of its own.
+MAX_PART_WORDS = 256
+
 # Items whose lengths are within this factor are searched with windows of one size.
 _SIZE_RATIO = 1.25
 _WALKS_AT_A_TIME = 4
@@ -94,6 +97,7 @@ class BenchmarkIndex:
         words, bounds = plain_words(items["text"].combine_chunks())
         self.item_ids = items["item_id"].combine_chunks()
         self.vocabulary = words.unique()
+        self.item_of_part, bounds = _parts(bounds)
         self.items = _Sequences(word_numbers(words, self.vocabulary), bounds)
         self.lengths = np.diff(bounds)
         self.allowed = (self.lengths * max_edit_share + 1e-9).astype(np.int64)
@@ -112,13 +116,13 @@ class BenchmarkIndex:
         words, bounds = plain_words(texts)
         sequences = _Sequences(word_numbers(words, self.vocabulary), bounds)
         known_before = bounds_of(self.known_pairs[self._pair_slots(sequences.words)])
-        found = np.zeros((5, 0), np.int64)
+        found = np.zeros((6, 0), np.int64)
         for size in self.size_classes:
             for candidates in self._candidates(sequences, known_before, size):
                 for block in _blocks(candidates.T, size.longest):
                     found = _best_of(np.hstack([found, self._verified(sequences, *block.T, size)]))
-        text, item, edits, first, end = found
-        fields = {"item_id": self.item_ids.take(item), "item_words": self.lengths[item]}
+        text, item, edits, first, end, length = found
+        fields = {"item_id": self.item_ids.take(item), "item_words": length}
         fields |= {"edits": edits, "first_word": first, "end_word": end}
         return list_array(np.searchsorted(text, np.arange(len(bounds))), struct_array(fields))
 
@@ -162,7 +166,17 @@ class BenchmarkIndex:
         stretches = _stretches(sequences, texts, starts, size)
         edits, *span = best_alignments(patterns, self.lengths[items], stretches)
         span = np.clip(span + starts - size.max_edits, 0, np.diff(sequences.bounds)[texts])
-        return np.array([texts, items, edits, *span])[:, edits <= self.allowed[items]]
+        found = np.array([texts, self.item_of_part[items], edits, *span, self.lengths[items]])
+        return found[:, edits <= self.allowed[items]]
+
+
+def _parts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each item into the fewest parts of near equal length. Gives their items and bounds."""
+    lengths = np.diff(bounds)
+    counts = -(-lengths // MAX_PART_WORDS)
+    items = np.repeat(np.arange(len(lengths)), counts)
+    starts = bounds[items] + lengths[items] * ranges(np.zeros_like(counts), counts) // counts[items]
+    return items, np.append(starts, bounds[-1])
 
 
 def _stretches(

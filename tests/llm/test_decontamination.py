@@ -62,6 +62,15 @@ def test_recall_at_the_edit_limit_and_nothing_beyond_it(target_recall):
     assert found >= target_recall * within
 
 
+def test_a_very_long_item_is_found_by_any_of_its_parts():
+    item = prose("long item", 20_001)
+    index = BenchmarkIndex(pa.table({"item_id": [7], "text": [item]}), 0.15, 5, 0.95)
+    assert index.lengths.sum() == 20_001 and set(index.lengths) == {253, 254}
+    ending = " ".join(item.split()[-254:])
+    found = index.matches(pa.array([edited(item, 2_000, Random(0)), ending, ending[:900]]))
+    assert [[match["item_id"] for match in row] for row in found.to_pylist()] == [[7], [7], []]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_odd_rows_and_odd_items(spark, block_bytes):
     first, second = prose("first", 20), prose("second", 40)
