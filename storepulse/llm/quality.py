@@ -27,6 +27,7 @@ _BLOCK_TEXTS = 64
 _VOTE_SHARPNESS = 4
 _PRIOR_VOTE = 1e-3
 _TIE = 1e-9
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ class QualityModel:
             return pa.array(np.full(len(texts), ACCEPTED_SCORE))
         vectors = self.space.vectors(term_counts(texts))
         blocks = (vectors[at : at + _BLOCK_TEXTS] for at in range(0, len(texts), _BLOCK_TEXTS))
-        return pa.array(np.concatenate([self._vote(block) for block in blocks]))
+        # The last bits of a matrix product depend on the block, and equal texts must score alike.
+        return pa.array(np.concatenate([self._vote(block) for block in blocks]).round(_DECIMALS))
 
     def _vote(self, vectors: np.ndarray) -> np.ndarray:
         cosines = vectors @ self.vectors.T

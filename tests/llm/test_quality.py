@@ -46,7 +46,7 @@ def test_scores_are_the_weighted_votes_of_the_nearest(spark, model):
         return np.average(np.append(model.labels[nearest], model.labels.mean()), weights=votes)
 
     rows = [*ODD_ROWS, (20, junk(20)), (21, f"{junk(21)} {prose(21, 60)}")]
-    expected = [(doc_id, float(score(text))) for doc_id, text in rows]
+    expected = [(doc_id, round(float(score(text)), 9)) for doc_id, text in rows]
     assert_same_rows(tuples(model.score(documents(spark, rows))), expected)
 
 
