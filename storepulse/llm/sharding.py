@@ -31,7 +31,7 @@ MAX_SHARDS = 1 << 18
 _COORDINATE_BITS = 16
 _TIE_BITS = 46
 _BINS = 1024
-_ROWS_PER_LANE = 100_000
+_ROWS_PER_LANE = 10_000
 
 
 def assign_shards(
@@ -106,7 +106,7 @@ def _place(
     points = stage(units.select("unit", "size", point.alias("point")), "shard-points")
     leaves = _grow_tree(points, shards, axes).selectExpr("unit", "node AS shard")
     placed = HotKeys.find(rows, ["unit"]).join(rows, leaves, ["unit"])
-    return _with_slots(placed, whole.rows)
+    return _with_slots(placed, whole.rows // shards)
 
 
 def _position(docs: DataFrame, dimension: str) -> Column:
@@ -204,9 +204,9 @@ def _by_node(entries: Mapping[int, dict], fields: str) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>"), "node")
 
 
-def _with_slots(placed: DataFrame, rows: int) -> DataFrame:
+def _with_slots(placed: DataFrame, shard_rows: int) -> DataFrame:
     """Number each shard's rows by hash, in ranges of the hash that are small enough for a task."""
-    lane_bits = max(6, (rows // _ROWS_PER_LANE).bit_length())
+    lane_bits = max(6, (shard_rows // _ROWS_PER_LANE).bit_length())
     placed = placed.withColumn("lane", F.shiftright("row_hash", 64 - lane_bits))
     placed = stage(placed.select("carried", "size", "shard", "lane", "row_hash"), "shard-lanes")
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
