@@ -21,8 +21,8 @@ def version_folder(table: str, attempt: str) -> str:
 class Showcase:
     """The folder `<root>/<table>`, which holds the files of one finished attempt at a time.
 
-    Files change places by renames alone. An empty label file travels with them and says which
-    attempt they are, so a swap that was stopped is completed by the next. Whole folders are
+    Files change places by renames alone. A hidden label travels with them, which names their
+    attempt and lists them, so a swap that was stopped is completed by the next. Whole folders are
     renamed, unless someone else has put files there; those then stay exactly where they are.
     """
 
@@ -30,10 +30,9 @@ class Showcase:
     table: str
 
     def label(self, attempt: str) -> None:
-        """Mark an attempt's finished files, and record which they are."""
+        """Record which files an attempt has written."""
         folder = version_folder(self.table, attempt)
-        self.root.create_text(f"{folder}/{_LABEL}{attempt}", "")
-        self.root.create_text(self._inventory(attempt), json.dumps(self._names(folder)))
+        self.root.create_text(f"{folder}/{_LABEL}{attempt}", json.dumps(self._names(folder)))
 
     def places(self, attempt: str) -> list[str]:
         """The folders that hold an attempt's files now: one, unless a swap was stopped halfway."""
@@ -46,10 +45,11 @@ class Showcase:
         """Put back what is on show, and show `attempt` instead, or nothing for None."""
         for label in self.root.names(f"{literal_path(self.table)}/{_LABEL}*"):
             if (shown := label.removeprefix(_LABEL)) != attempt:
-                names = self._label_first(shown)[::-1]
-                self._move(names, self.table, version_folder(self.table, shown))
+                label_last = self._label_and_files(shown)[::-1]
+                self._move(label_last, self.table, version_folder(self.table, shown))
         if attempt:
-            self._move(self._label_first(attempt), version_folder(self.table, attempt), self.table)
+            label_first = self._label_and_files(attempt)
+            self._move(label_first, version_folder(self.table, attempt), self.table)
 
     def _move(self, names: list[str], source: str, target: str) -> None:
         present = set(self._names(source))
@@ -63,9 +63,6 @@ class Showcase:
     def _names(self, folder: str) -> list[str]:
         return self.root.names(f"{literal_path(folder)}/*")
 
-    def _inventory(self, attempt: str) -> str:
-        return f"{VERSIONS}/{self.table}/_files-{attempt}.json"
-
-    def _label_first(self, attempt: str) -> list[str]:
-        names = json.loads(self.root.read_text(self._inventory(attempt)))
-        return sorted(names, key=lambda name: not name.startswith(_LABEL))
+    def _label_and_files(self, attempt: str) -> list[str]:
+        label = f"{_LABEL}{attempt}"
+        return [label, *json.loads(self.root.read_text(f"{self.places(attempt)[0]}/{label}"))]
