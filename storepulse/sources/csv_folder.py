@@ -34,6 +34,7 @@ class CsvSheet:
     header_map: HeaderMap
     files: SplitFiles
     headers: Mapping[int, list[str]]
+    split_count: int
     has_seams: bool
 
     @classmethod
@@ -46,22 +47,23 @@ class CsvSheet:
             ExportError: It is empty, or one of its files lacks a header or a required column, ends
                 its lines with CR alone, or was cut off inside a quoted cell.
         """
-        header_map, files = header_map or HeaderMap.standard(), SplitFiles.survey(spark, path)
+        header_map, files = header_map or HeaderMap.standard(), SplitFiles.scan(spark, path)
         layouts = _layouts(files.splits).collect()
         if not layouts:
             raise ExportError(f"{path} is empty")
         if faults := [layout.fault for layout in layouts if layout.fault]:
             raise ExportError("; ".join(sorted(faults)))
 
+        split_count = sum(layout.splits for layout in layouts)
         has_seams = any(layout.has_seams for layout in layouts)
         headers = {row.layout: row.headers for row in layouts if row.headers is not None}
         if any(layout.goes_on for layout in layouts):
-            firsts = files.pieces(_layout(), has_seams).where("has_header")
+            firsts = files.pieces(_layout(), split_count, has_seams).where("has_header")
             headers = dict(_with_headers(firsts).select("layout", "headers").distinct().collect())
         for layout in (row for row in layouts if row.layout in headers):
             bound = header_map.positions(sheet.file_name, headers[layout.layout])
             require_columns(layout.file, bound, header_map.required[sheet.file_name])
-        return cls(path, sheet, header_map, files, headers, has_seams)
+        return cls(path, sheet, header_map, files, headers, split_count, has_seams)
 
     def rows(self) -> DataFrame:
         """The raw text cells under the sheet's column names, without the columns that no file has.
@@ -84,7 +86,7 @@ class CsvSheet:
         refusal = quoted(f"{self.path} has a record with more cells than its header: ")
         fits = f"IF(size(cells) > shape.width, raise_error({refusal} || left(record, 80)), true)"
         return (
-            self.files.pieces(number, self.has_seams)
+            self.files.pieces(number, self.split_count, self.has_seams)
             .select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
             .where("position > 0 OR NOT has_header")
             .select("record", read_once(shape, csv_text.fields("record").alias("cells")))
@@ -168,6 +170,7 @@ def _layouts(splits: DataFrame) -> DataFrame:
     summed_up = layouts.agg(
         F.expr("min(file) AS file"),
         F.expr(f"min(file || {fault}) AS fault"),
+        F.expr("count(*) AS splits"),
         F.expr("bool_or(starts_inside) AS has_seams"),
         F.bool_or(_goes_on()).alias("goes_on"),
     )

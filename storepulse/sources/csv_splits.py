@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storepulse.operators.skew import lookup_join
 from storepulse.sources.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
 from storepulse.storage.paths import literal_path
 from storepulse.storage.scratch import materialize
@@ -31,6 +30,9 @@ from storepulse.storage.scratch import materialize
 # No header is this long, but a file without line feeds is all one line.
 MAX_HEADER_BYTES = 1 << 20
 
+# A split is known by some sixty bytes. This many are 256 TB at Spark's default size.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -46,7 +48,7 @@ class SplitFiles:
     splits: DataFrame
 
     @classmethod
-    def survey(cls, spark: SparkSession, path: str) -> SplitFiles:
+    def scan(cls, spark: SparkSession, path: str) -> SplitFiles:
         """The first pass over a file, or over all files of a folder."""
         # Unless this is set, Spark sizes splits by the cores it has at the moment, and the loss of
         # an executor would move their borders between the passes.
@@ -55,16 +57,22 @@ class SplitFiles:
         lines = _lines(spark, path)
         return cls(lines, materialize(_with_states(_summaries(lines))))
 
-    def pieces(self, layout: Column, has_seams: bool) -> DataFrame:
+    def pieces(self, layout: Column, split_count: int, has_seams: bool) -> DataFrame:
         """Whole records as pieces of `text`, of which a file's first `has_header`.
 
-        Pieces carry the bigint `layout`, an expression over their split. `has_seams` says whether
-        any split starts inside quotes.
+        Pieces carry the bigint `layout`, an expression over their split. The caller knows from
+        `splits` how many there are, and whether any starts inside quotes and so `has_seams`.
         """
         states = ("has_header", "starts_inside", "first_seam", "last_seam")
         known = self.splits.select("split", layout.alias("layout"), "is_utf8", *states)
         lines = self.lines.drop("file").withColumn("line", F.col("line").cast("binary"))
-        pieces = _in_pieces(lookup_join(lines, known, ["split"], "left"))
+        if split_count <= _MAX_BROADCAST_SPLITS:
+            lines = lines.join(F.broadcast(known), "split", "left")
+        else:
+            numbered = lines.withColumn("number", F.monotonically_increasing_id())
+            gathered = numbered.repartition("split").join(known, "split", "left")
+            lines = gathered.sortWithinPartitions("split", "number")
+        pieces = _in_pieces(lines)
         if has_seams:
             in_order = "sort_array(collect_list(struct(offset, string(text) AS text))).text"
             seams = pieces.where("seam IS NOT NULL").groupBy("seam", "layout", "is_utf8")

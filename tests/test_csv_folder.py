@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import clean_kpis, clean_results
 from storepulse.operators.funnel import store_funnel
+from storepulse.sources import csv_splits
 from storepulse.sources.csv_folder import CsvSheet, refusing_exports
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS, ExportError
@@ -155,3 +156,10 @@ def test_only_records_across_splits_are_shuffled(spark, tmp_path, tiny_splits, c
     assert len(re.findall(r"(?<!Broadcast)Exchange", plan)) == 1
     assert re.search(r" Exchange hashpartitioning\(seam.*\n.*\n.*Filter isnotnull\(seam", plan)
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
+
+
+def test_more_splits_than_may_be_broadcast(spark, tmp_path, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_splits, "_MAX_BROADCAST_SPLITS", 1)
+    written = [(f"nota\n{n}\nlarga", "x") for n in range(500)]
+    (tmp_path / "ventas.csv").write_text(csv_text(["Uso", "Segmento"], written))
+    assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
