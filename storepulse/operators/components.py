@@ -4,8 +4,8 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020). In every step each node moves to the neighbour, or itself, with the lowest
 hash, and edges that end up within one node disappear. The graph shrinks by a constant factor each
 time, so a chain of n nodes takes about log n steps rather than n, and each step costs less than
-the one before. Tasks also shortcut the paths among their own edges, which saves the many last steps
-in which hardly anything is left.
+the one before. Tasks also shortcut the paths among their own edges. Once no more edges are left than
+one task may take, that settles them, and saves the many last steps in which hardly anything moves.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.skew import HotKeys
+from storepulse.operators.skew import HotKeys, hot_key_rows
 from storepulse.storage.scratch import materialize
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
@@ -32,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps: list[tuple[DataFrame, HotKeys]] = []
     for step in count():
-        edges = materialize(_shortcut(_simple(edges), seed=step))
-        if edges.isEmpty():
+        edges = materialize(_shortcut(_simple(edges), step, _BATCHES_IN_MEMORY))
+        if edges.count() <= hot_key_rows(edges.sparkSession):
             break
         ends = edges.selectExpr("explode(array(a, b)) AS node", "b AS candidate")
         hubs = HotKeys.find(ends, ["node"])
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = hubs.join(edges, moves.withColumnRenamed("node", end), [end])
             edges = moved.drop(end).withColumnRenamed("target", end)
 
-    components = edges.selectExpr("a AS node", "b AS component").limit(0)
+    stars = _shortcut(edges.coalesce(1), step, batches_at_a_time=None)
+    components = stars.selectExpr("explode(array(a, b)) AS node", "b AS component").distinct()
     for moves, hubs in reversed(steps):
         later = components.withColumnRenamed("node", "target")
         components = hubs.join(moves, later, ["target"], "left").selectExpr(
@@ -57,11 +58,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _shortcut(edges: DataFrame, seed: int) -> DataFrame:
+def _shortcut(edges: DataFrame, seed: int, batches_at_a_time: int | None) -> DataFrame:
     """The same connections, as edges from each node `a` to the lowest-hashing `b` found for it."""
 
     def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+        while chunk := list(islice(batches, batches_at_a_time)):
             a, b, a_hash, b_hash = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             by_hash = np.argsort(np.r_[a_hash, b_hash][first])
