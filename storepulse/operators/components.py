@@ -4,8 +4,8 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020). In every step each node moves to the neighbour, or itself, with the lowest
 hash, and edges that end up within one node disappear. The graph shrinks by a constant factor each
 time, so a chain of n nodes takes about log n steps rather than n, and each step costs less than
-the one before. Tasks also shortcut the paths among their own edges. Once no more edges are left than
-one task may take, that settles them, and saves the many last steps in which hardly anything moves.
+the one before. Tasks also shortcut the paths among their own edges. Once no more edges are left
+than one task may take, that settles them, and saves the many last steps in which little moves.
 """
 
 from __future__ import annotations

@@ -30,8 +30,8 @@ from storepulse.storage.scratch import materialize
 # No header is this long, but a file without line feeds is all one line.
 MAX_HEADER_BYTES = 1 << 20
 
-# A split is known by some sixty bytes. This many are 256 TB at Spark's default size.
-_MAX_BROADCAST_SPLITS = 2_000_000
+# A split is known by some sixty bytes. This many are 128 TB at Spark's default size.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 

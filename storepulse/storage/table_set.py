@@ -114,7 +114,10 @@ class TableSet:
 
     def size(self, name: str) -> int:
         """The bytes of a partitioned table's current files; 0 before the first write."""
-        return sum(self._entry(name)["bytes"].values()) if name in self else 0
+        return sum(self._sizes(name).values())
+
+    def _sizes(self, name: str) -> dict[str, int]:
+        return self._manifest["tables"].get(name, {}).get("bytes", {})
 
     def folders(self, name: str, partitions: Collection[Any] | None = None) -> list[str]:
         """The folders that hold a table's current rows, or those of some partitions."""
@@ -122,7 +125,7 @@ class TableSet:
         parts = entry["folders"]
         wanted = parts if partitions is None else _part_names(entry["partition_by"], partitions)
         paths = [path for part in sorted(wanted) for path in parts.get(part, [])]
-        if entry["shown"]:
+        if entry.get("shown"):
             places = Showcase(self._folder, name).places(entry["shown"])
             moved = (f"{place}/{part}".rstrip("/") for place in places for part in sorted(wanted))
             paths = filter(self._folder.has, moved)
@@ -152,7 +155,7 @@ class TableSet:
         manifest = {"version": version, "tables": tables}
         self._folder.create_text(f"{_MANIFESTS}/{version:08d}.json", json.dumps(manifest))
         self._manifest = manifest
-        for name in {n for n, entry in (*earlier.items(), *tables.items()) if entry["shown"]}:
+        for name in {n for n, entry in (*earlier.items(), *tables.items()) if entry.get("shown")}:
             Showcase(self._folder, name).show(tables.get(name, {}).get("shown"))
         return self
 
@@ -164,7 +167,7 @@ class TableSet:
         if write.fixed_path:
             Showcase(self._folder, name).label(attempt)
 
-        written, sizes = {_WHOLE_TABLE: folder}, self._entry(name)["bytes"] if name in self else {}
+        written, sizes = {_WHOLE_TABLE: folder}, self._sizes(name)
         if write.partition_by:
             written = {part: f"{folder}/{part}" for part in self._folder.names(f"{folder}/*=*")}
             sizes = sizes | {path: self._folder.size(path) for path in written.values()}
