@@ -1,8 +1,8 @@
 """Texts as vectors of term counts, and the latent space of such vectors.
 
 Every word counts towards two terms: a hash of its spelling, which says what a text is about, and
-its form, which says how it is written. A form is the kinds of the first and last character, a
-length class, and whether the word repeats one of the two before it.
+its form, which says how it is written. A form is the kinds of the first and last character and a
+length class. Words that repeat one of the two before them all have one form of their own.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ for _kind, _characters in enumerate(_KINDS, start=1):
     _KIND_OF_BYTE[list(_characters.encode())] = _kind
 
 _LENGTH_CLASSES = (4, 8, 16)
-_FORM_SHAPE = (len(_KINDS) + 1, len(_KINDS) + 1, len(_LENGTH_CLASSES) + 1, 2)
-_FORMS = int(np.prod(_FORM_SHAPE))
+_FORM_SHAPE = (len(_KINDS) + 1, len(_KINDS) + 1, len(_LENGTH_CLASSES) + 1)
+_REPEAT = int(np.prod(_FORM_SHAPE))
+_FORMS = _REPEAT + 1
 _SPELLINGS = 1536
 _SPELLING_WEIGHT = 0.5
 
@@ -49,7 +50,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         repeats[gap:] |= (hashes[gap:] == hashes[:-gap]) & (owners[gap:] == owners[:-gap])
     first, last = _KIND_OF_BYTE[data[bounds[:-1]]], _KIND_OF_BYTE[data[bounds[1:] - 1]]
     lengths = sum(np.diff(bounds) >= limit for limit in _LENGTH_CLASSES)
-    forms = np.ravel_multi_index((first, last, lengths, repeats), _FORM_SHAPE)
+    forms = np.where(repeats, _REPEAT, np.ravel_multi_index((first, last, lengths), _FORM_SHAPE))
     spellings = _FORMS + (hashes % _SPELLINGS).astype(np.int64)
     cells = (owners * TERMS + [forms, spellings]).ravel()
     return np.bincount(cells, minlength=len(texts) * TERMS).astype(np.float32).reshape(-1, TERMS)
