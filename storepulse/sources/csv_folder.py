@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted
 from storepulse.session import concurrently
 from storepulse.sources import csv_text
-from storepulse.sources.csv_splits import MAX_HEADER_BYTES, SplitFiles, decoded
+from storepulse.sources.csv_splits import MAX_HEADER_BYTES, SplitFiles, decoded, start_workers
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet, require_columns
 from storepulse.storage.paths import Folder
@@ -58,8 +59,8 @@ class CsvSheet:
         has_seams = any(layout.has_seams for layout in layouts)
         headers = {row.layout: row.headers for row in layouts if row.headers is not None}
         if any(layout.goes_on for layout in layouts):
-            firsts = files.pieces(_layout(), split_count, has_seams).where("has_header")
-            headers = dict(_with_headers(firsts).select("layout", "headers").distinct().collect())
+            firsts = files.records(_layout(), split_count, has_seams).where("is_header")
+            headers = dict(firsts.select("layout", csv_text.fields("record")).distinct().collect())
         for layout in (row for row in layouts if row.layout in headers):
             bound = header_map.positions(sheet.file_name, headers[layout.layout])
             require_columns(layout.file, bound, header_map.required[sheet.file_name])
@@ -86,9 +87,8 @@ class CsvSheet:
         refusal = quoted(f"{self.path} has a record with more cells than its header: ")
         fits = f"IF(size(cells) > shape.width, raise_error({refusal} || left(record, 80)), true)"
         return (
-            self.files.pieces(number, self.split_count, self.has_seams)
-            .select("*", F.posexplode(csv_text.records("text")).alias("position", "record"))
-            .where("position > 0 OR NOT has_header")
+            self.files.records(number, self.split_count, self.has_seams)
+            .where("NOT is_header")
             .select("record", read_once(shape, csv_text.fields("record").alias("cells")))
             .where(fits)
             .selectExpr(*(f"get(cells, shape.places[{n}]) AS `{c}`" for n, c in enumerate(columns)))
@@ -132,10 +132,11 @@ def open_export_folder(
     if absent := [name for name in names.values() if not exports.has(name)]:
         raise ExportError(f"{exports.path} lacks the files {', '.join(absent)}")
 
-    def open_sheet(sheet: Sheet) -> CsvSheet:
-        return CsvSheet.open(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
-
-    return concurrently(spark, open_sheet, SHEETS)
+    openings = [
+        partial(CsvSheet.open, spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
+        for sheet in SHEETS
+    ]
+    return concurrently(spark, lambda step: step(), [partial(start_workers, spark), *openings])[1:]
 
 
 def read_export_folder(
@@ -174,9 +175,4 @@ def _layouts(splits: DataFrame) -> DataFrame:
         F.expr("bool_or(starts_inside) AS has_seams"),
         F.bool_or(_goes_on()).alias("goes_on"),
     )
-    return _with_headers(summed_up.withColumn("text", F.expr(r"line || '\n'")))
-
-
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    first = pieces.withColumn("header", csv_text.first_record("text"))
-    return first.withColumn("headers", csv_text.fields("header"))
+    return summed_up.withColumn("headers", csv_text.fields("line"))

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from storepulse.sources.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
 from storepulse.storage.paths import literal_path
@@ -57,10 +56,10 @@ class SplitFiles:
         lines = _lines(spark, path)
         return cls(lines, materialize(_with_states(_summaries(lines))))
 
-    def pieces(self, layout: Column, split_count: int, has_seams: bool) -> DataFrame:
-        """Whole records as pieces of `text`, of which a file's first `has_header`.
+    def records(self, layout: Column, split_count: int, has_seams: bool) -> DataFrame:
+        """Every `record` that isn't empty, still unsplit. A file's first one `is_header`.
 
-        Pieces carry the bigint `layout`, an expression over their split. The caller knows from
+        Records carry the bigint `layout`, an expression over their split. The caller knows from
         `splits` how many there are, and whether any starts inside quotes and so `has_seams`.
         """
         states = ("has_header", "starts_inside", "first_seam", "last_seam")
@@ -72,21 +71,27 @@ class SplitFiles:
             numbered = lines.withColumn("number", F.monotonically_increasing_id())
             gathered = numbered.repartition("split").join(known, "split", "left")
             lines = gathered.sortWithinPartitions("split", "number")
-        pieces = _in_pieces(lines)
+        records = _as_records(lines)
         if has_seams:
             in_order = "sort_array(collect_list(struct(offset, string(text) AS text))).text"
-            seams = pieces.where("seam IS NOT NULL").groupBy("seam", "layout", "is_utf8")
+            seams = records.where("seam IS NOT NULL").groupBy("seam", "layout", "is_utf8")
             joined_up = seams.agg(
-                F.expr("max(has_header) AS has_header"),
-                F.expr(f"binary(array_join({in_order}, '')) AS text"),
+                F.expr("max(is_header) AS is_header"),
+                F.expr(rf"binary(array_join({in_order}, '\n')) AS text"),
             )
-            pieces = pieces.where("seam IS NULL").drop("offset").unionByName(joined_up)
-        return pieces.selectExpr("layout", "has_header", f"{decoded('text')} AS text")
+            records = records.where("seam IS NULL").drop("offset").unionByName(joined_up)
+        return records.selectExpr("layout", "is_header", f"{decoded('text')} AS record")
+
+
+def start_workers(spark: SparkSession) -> None:
+    """Start Python on an executor. That takes seconds, which a first pass can overlap."""
+    spark.range(0, 1, 1, 1).mapInArrow(iter, "id long").collect()
 
 
 def decoded(text: str) -> str:
-    """SQL for raw text in its file's encoding. Spark would silently garble Latin-1 as UTF-8."""
-    return f"IF(is_utf8, string({text}), decode(binary({text}), 'ISO-8859-1'))"
+    """SQL for a record's bytes as text in its file's encoding, without the CR of a CRLF."""
+    bare = f"substring({text}, 1, length({text}) - int(endswith({text}, X'0D')))"
+    return f"IF(is_utf8, string({bare}), decode({bare}, 'ISO-8859-1'))"
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -154,14 +159,12 @@ def _with_states(splits: DataFrame) -> DataFrame:
     )
 
 
-def _in_pieces(lines: DataFrame) -> DataFrame:
-    """Join each task's lines, in place, into pieces that end where records do.
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Join each task's lines into records, in place. A window would shuffle every line for that.
 
-    The part of a record that a split begins or ends in is a piece of its own, and names its `seam`.
-    Windows can't do this without shuffling every line.
+    The part of a record that a split begins or ends in is a row of its own, and names its `seam`.
     """
-    carried = {"layout": pa.int64(), "is_utf8": pa.bool_(), "has_header": pa.bool_()}
-    schema = pa.schema(carried | {"offset": pa.int64(), "seam": pa.int64(), "text": pa.binary()})
+    schema = "layout long, is_utf8 boolean, offset long, seam long, is_header boolean, text binary"
 
     def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,31 +178,41 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
         states = flipped + np.append(flipped + outside, starts_inside)[settled]
         return np.flatnonzero(states % 2 == 0) + 1
 
-    def text_of(batch: pa.RecordBatch) -> bytes:
-        together = pa.ListArray.from_arrays([0, len(batch)], batch["line"].cast(pa.binary()))
-        return pc.binary_join(together, b"\n")[0].as_py() + b"\n"
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        piece, held = None, []
-        for batch in batches:
-            if piece is None:
-                (piece,) = batch[:1].to_pylist()
-                if piece["starts_inside"] is None:
-                    raise RuntimeError("the files or the size of splits changed between the passes")
-                piece["seam"] = piece["first_seam"] if piece["starts_inside"] else None
-            ends, done = record_ends(batch, bool(held) or piece["seam"] is not None), 0
-            for end in sorted({*ends[:1], *ends[-1:]}):
-                text = b"".join([*held, text_of(batch[done:end])])
-                if text.replace(b"\r\n", b"").strip(b"\n"):
-                    yield piece | {"text": text}
-                    piece |= {"seam": None, "has_header": False}
-                held, done = [], end
-            held += [text_of(batch[done:])] if done < len(batch) else []
+    def joined(parts: list[pa.Array], ends: np.ndarray) -> pa.Array:
+        offsets = np.append(0, ends + sum(map(len, parts[:-1]))).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts)), b"\n")
+
+    def of_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        (split,) = first[:1].to_pylist()
+        if split["starts_inside"] is None:
+            raise RuntimeError("the files or the size of splits changed between the passes")
+
+        def rows(texts: pa.Array, seam: int | None, is_header: bool) -> pa.RecordBatch:
+            same = {name: split[name] for name in ("layout", "is_utf8", "offset")}
+            same |= {"seam": pa.scalar(seam, pa.int64()), "is_header": is_header}
+            columns = {name: pa.repeat(value, len(texts)) for name, value in same.items()}
+            return pa.record_batch(columns | {"text": texts})
+
+        held, in_seam, header_due = [], split["starts_inside"], split["has_header"]
+        for batch in chain([first], batches):
+            texts, ends = batch["line"].cast(pa.binary()), record_ends(batch, in_seam or bool(held))
+            if len(ends):
+                records, held, texts = joined([*held, texts], ends), [], texts[ends[-1] :]
+                if in_seam:
+                    yield rows(records[:1], split["first_seam"], False)
+                    records, in_seam = records[1:], False
+                records = records.filter(pc.invert(pc.is_in(records, pa.array([b"", b"\r"]))))
+                if header_due and len(records):
+                    yield rows(records[:1], None, True)
+                    records, header_due = records[1:], False
+                yield rows(records, None, False)
+            held += [texts] if len(texts) else []
         if held:
-            yield piece | {"seam": piece["last_seam"], "text": b"".join(held)}
+            yield rows(joined(held, np.array([len(held[-1])])), split["last_seam"], header_due)
 
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in groupby(by_split(batches), lambda batch: batch["split"][0]):
-            yield from (pa.RecordBatch.from_pylist([piece], schema) for piece in cut(own))
+            yield from of_split(own)
 
-    return lines.mapInArrow(cut_all, from_arrow_schema(schema))
+    return lines.mapInArrow(of_task, schema)
