@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from storepulse.llm.kernels.arrays import bounds_of, list_array, struct_array
 from storepulse.llm.kernels.hidden_markov import HiddenMarkov
 from storepulse.llm.kernels.strings import bytes_of, pieces, split_words, strings_from, word_numbers
-from storepulse.llm.tasks import bounded_sample, over_texts, share, ship_library, whole_text
+from storepulse.llm.tasks import (
+    BATCH_BYTES,
+    bounded_sample,
+    over_texts,
+    prepare_session,
+    share,
+    whole_text,
+)
 from storepulse.operators.skew import HotKeys
 from storepulse.storage.scratch import stage
 
@@ -35,7 +42,8 @@ _RARE = 0
 _END = ""
 _MAX_SYMBOL_BYTES = 64
 _MIN_SYMBOL_COUNT = 2
-_TOKENIZED_BYTES = 8 << 20
+# Counting and the forward recursion gain from many texts at a time, so they take whole batches.
+_TOKENIZED_BYTES = BATCH_BYTES * 3 // 2
 
 # A word's occurrences are shared among the states as if it had this many more, spread evenly.
 _PRIOR_OCCURRENCES = 2.0
@@ -151,7 +159,7 @@ class LanguageModel:
 
 
 def _count_tokens(docs: DataFrame) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def count_piecewise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from storepulse.llm.kernels.trie import KEY_BITS, close_leaves, error_budget, roots
 from storepulse.llm.rows import ROW_KEY, row_key
-from storepulse.llm.tasks import over_texts, ship_library
+from storepulse.llm.tasks import over_texts, prepare_session
 from storepulse.operators.components import connected_components
 from storepulse.operators.skew import HotKeys, lookup_join, task_count, union_all
 from storepulse.storage.scratch import materialize, stage
@@ -90,7 +90,7 @@ def hamming_links(
     pairs. `node_leaves` bounds the nodes that a task is given, and doesn't affect the groups.
     """
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
 
     def finish_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.kernels.arrays import bounds_of, list_array, struct_array
 from storepulse.llm.kernels.strings import pieces
 from storepulse.llm.kernels.terms import TERMS, LatentSpace, term_counts
-from storepulse.llm.tasks import bounded_sample, over_texts, ship_library, whole_text
+from storepulse.llm.tasks import bounded_sample, over_texts, prepare_session, whole_text
 
 ACCEPTED_SCORE = 0.5
 
@@ -104,7 +104,7 @@ class QualityModel:
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed IDF of each term. A task sends one count per term, and one of its texts."""
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(TERMS + 1, np.int64)

@@ -19,10 +19,21 @@ from storepulse.llm.kernels.strings import PIECE_BYTES, pieces
 from storepulse.storage.paths import Folder
 from storepulse.storage.scratch import shared_folder
 
+# The JVM and the Python worker each hold several copies of a batch, and Spark's default is 64 MB.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready to run kernels. A batch size that it has chosen itself is kept."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the kernels, whether or not the library is installed on them."""
     package = Path(storepulse.__file__).parent
     came_as_archive = not package.is_dir()
@@ -40,7 +51,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model whose size its parameters bound, with the code that it needs."""
-    ship_library(spark)
+    prepare_session(spark)
     return spark.sparkContext.broadcast(model)
 
 
