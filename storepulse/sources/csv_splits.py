@@ -85,7 +85,7 @@ class SplitFiles:
 
 def start_workers(spark: SparkSession) -> None:
     """Start Python on an executor. That takes seconds, which a first pass can overlap."""
-    spark.range(0, 1, 1, 1).mapInArrow(iter, "id long").collect()
+    spark.range(0, 1, 1, 1).mapInArrow(lambda batches: batches, "id long").collect()
 
 
 def decoded(text: str) -> str:
