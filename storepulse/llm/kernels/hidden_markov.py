@@ -1,6 +1,8 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989).
 
 Many sequences advance together, longest first, so one step of all of them is one matrix product.
+A sequence too long for that is taken in stretches, and both recursions carry on exactly from one
+stretch to the next. So the tables of states never grow with the length of a text.
 """
 
 from __future__ import annotations
@@ -15,27 +17,25 @@ from storepulse.llm.kernels.arrays import bounds_of, owners_of, runs
 
 _SYMBOLS_AT_A_TIME = 1 << 18
 
+# Where a stretch of each of some sequences starts among all symbols, and how long it is.
+_Stretch = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Lockstep:
     """Some sequences laid out by time: first all their first symbols, then all second ones."""
 
-    sequences: np.ndarray
     symbols: np.ndarray
     lanes: np.ndarray
     steps: list[tuple[int, int]]
 
     @classmethod
-    def groups(cls, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Lockstep]:
-        lengths = np.diff(bounds)
-        longest_first = np.argsort(-lengths, kind="stable")
-        for run in runs(bounds_of(lengths[longest_first]), _SYMBOLS_AT_A_TIME):
-            sequences = longest_first[run]
-            edges = bounds_of(len(sequences) - np.bincount(lengths[sequences]).cumsum()[:-1])
-            times = owners_of(edges)
-            lanes = np.arange(edges[-1]) - edges[times]
-            laid_out = symbols[bounds[sequences][lanes] + times].astype(np.intp)
-            yield cls(sequences, laid_out, lanes, list(pairwise(edges.tolist())))
+    def of(cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Lockstep:
+        edges = bounds_of(len(lengths) - np.bincount(lengths).cumsum()[:-1])
+        times = owners_of(edges)
+        lanes = np.arange(edges[-1]) - edges[times]
+        laid_out = symbols[starts[lanes] + times].astype(np.intp)
+        return cls(laid_out, lanes, list(pairwise(edges.tolist())))
 
 
 @dataclass(frozen=True)
@@ -49,45 +49,76 @@ class HiddenMarkov:
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each non-empty sequence, its probability summed over all paths of states."""
         likelihoods = np.zeros(len(bounds) - 1)
-        for group in _Lockstep.groups(symbols, bounds):
-            scales = self._forward(self.emission.take(group.symbols, axis=0), group.steps)
-            likelihoods[group.sequences] = np.bincount(group.lanes, np.log10(scales))
+        for sequences, stretches in _groups(bounds):
+            prior = self.start[None]
+            for stretch in stretches:
+                layout = _Lockstep.of(symbols, *stretch)
+                scales, prior = self._forward(layout, prior)[1:]
+                likelihoods[sequences] += np.bincount(layout.lanes, np.log10(scales))
         return likelihoods
 
     def add_expected_counts(
         self, counts: HiddenMarkov, symbols: np.ndarray, bounds: np.ndarray
     ) -> float:
         """The expectation step of Baum-Welch. Returns the sequences' log10 likelihood."""
-        emission, likelihood = self.emission.astype(np.float32), 0.0
-        backwards = np.ascontiguousarray(self.transition.T, np.float32)
-        for group in _Lockstep.groups(symbols, bounds):
-            evidence = emission.take(group.symbols, axis=0)
-            belief = evidence.copy()
-            scales = self._forward(belief, group.steps)
-            evidence /= scales[:, None]
-            # Going back, `evidence` takes in the rest of the sequence and `belief` the hindsight.
-            flow = np.zeros_like(counts.transition)
-            for (low, high), (before, _) in pairwise(reversed(group.steps)):
-                ahead, continuing = evidence[low:high], slice(before, before + high - low)
-                flow += belief[continuing].T @ ahead
-                beta = ahead @ backwards
-                evidence[continuing] *= beta
-                belief[continuing] *= beta
-            counts.start[:] += belief[: len(group.sequences)].sum(axis=0)
-            counts.transition[:] += flow * self.transition
-            for state, weights in enumerate(belief.T):
-                counts.emission[:, state] += np.bincount(group.symbols, weights, len(emission))
-            likelihood += np.log10(scales).sum(dtype=np.float64)
+        tables = (self.start, self.transition, self.emission)
+        model, likelihood = HiddenMarkov(*(table.astype(np.float32) for table in tables)), 0.0
+        for _, stretches in _groups(bounds):
+            # Of all but the last stretch only the prior is kept, and the rest is computed again.
+            priors = [model.start[None]]
+            for stretch in stretches[:-1]:
+                priors.append(model._forward(_Lockstep.of(symbols, *stretch), priors[-1])[2])
+            ahead = priors[0][:0]
+            for stretch, prior in zip(reversed(stretches), reversed(priors)):
+                ahead, part = model._count(counts, _Lockstep.of(symbols, *stretch), prior, ahead)
+                likelihood += part
+            counts.start[:] += (ahead * self.start).sum(axis=0)
         return likelihood
 
-    def _forward(self, alpha: np.ndarray, steps: list[tuple[int, int]]) -> np.ndarray:
-        """Turn emission probabilities into state distributions, in place. Returns the scales."""
-        prior = self.start[None].astype(alpha.dtype)
-        transition = self.transition.astype(alpha.dtype)
-        scales, ones = np.empty_like(alpha[:, :1]), np.ones_like(prior.T)
-        for low, high in steps:
+    def _forward(
+        self, layout: _Lockstep, prior: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distribution of states at each symbol, their scales, and the prior after the last."""
+        alpha = self.emission.take(layout.symbols, axis=0)
+        scales, ones = np.empty_like(alpha[:, :1]), np.ones_like(self.start[:, None])
+        for low, high in layout.steps:
             now = alpha[low:high]
             now *= prior[: high - low]
             now /= np.dot(now, ones, out=scales[low:high])
-            prior = now @ transition
-        return scales[:, 0]
+            prior = now @ self.transition
+        return alpha, scales[:, 0], prior
+
+    def _count(
+        self, counts: HiddenMarkov, layout: _Lockstep, prior: np.ndarray, ahead: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """Count the transitions and emissions of a stretch.
+
+        `ahead` is the scaled probability of all that follows the stretch, by the state in which
+        that begins. Returns the same from the stretch's own start, and its log10 likelihood.
+        """
+        belief, scales, _ = self._forward(layout, prior)
+        evidence = self.emission.take(layout.symbols, axis=0)
+        evidence /= scales[:, None]
+        flow, backwards = np.zeros_like(counts.transition), self.transition.T.copy()
+        # Going back, `evidence` takes in the rest of the sequence and `belief` the hindsight.
+        for low, high in reversed(layout.steps):
+            continuing = slice(low, low + len(ahead))
+            flow += belief[continuing].T @ ahead
+            beta = ahead @ backwards
+            evidence[continuing] *= beta
+            belief[continuing] *= beta
+            ahead = evidence[low:high]
+        counts.transition[:] += flow * self.transition
+        for state, weights in enumerate(belief.T):
+            counts.emission[:, state] += np.bincount(layout.symbols, weights, len(self.emission))
+        return ahead.copy(), np.log10(scales).sum(dtype=np.float64)
+
+
+def _groups(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, list[_Stretch]]]:
+    """Sequences that advance together, and their stretches. Only a lone one can have several."""
+    lengths, size = np.diff(bounds), _SYMBOLS_AT_A_TIME
+    longest_first = np.argsort(-lengths, kind="stable")
+    for run in runs(bounds_of(lengths[longest_first]), size):
+        group = longest_first[run]
+        offsets = range(0, lengths[group[0]], size)
+        yield group, [(bounds[group] + at, np.minimum(lengths[group] - at, size)) for at in offsets]

@@ -1,5 +1,6 @@
 """The recursions against a sum over all paths, and the model against the unigram model."""
 
+import tracemalloc
 from itertools import pairwise, product
 from zlib import crc32
 
@@ -23,7 +24,7 @@ def paths(model, sequence):
         yield states, model.start[states[0]] * moves * model.emission[sequence, states].prod()
 
 
-@pytest.mark.parametrize("at_a_time", [4, 1_000])
+@pytest.mark.parametrize("at_a_time", [1, 2, 4, 1_000])
 def test_likelihoods_and_counts_equal_sums_over_all_paths(monkeypatch, at_a_time):
     monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_A_TIME", at_a_time)
     draw = np.random.default_rng(0).dirichlet
@@ -46,6 +47,27 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths(monkeypatch, at_a_time
         assert getattr(actual, name) == pytest.approx(getattr(expected, name), rel=1e-5)
 
 
+def test_a_long_sequence_is_exact_in_the_memory_of_one_stretch(monkeypatch):
+    random = np.random.default_rng(0)
+    draw = random.dirichlet
+    model = HiddenMarkov(draw([1] * 16), draw([1] * 16, 16), draw([1] * 9, 16).T)
+    flat = random.integers(9, size=8_000), np.array([0, 8_000])
+
+    def run():
+        counts = HiddenMarkov(*map(np.zeros, (16, (16, 16), (9, 16))))
+        tracemalloc.start()
+        likelihoods = *model.log10_likelihoods(*flat), model.add_expected_counts(counts, *flat)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return np.concatenate([likelihoods, *vars(counts).values()], axis=None), peak
+
+    whole, whole_peak = run()
+    monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_A_TIME", 150)
+    stretched, stretched_peak = run()
+    assert stretched == pytest.approx(whole, rel=1e-6)
+    assert stretched_peak < whole_peak / 10
+
+
 def assert_base_scores(scored, rows, score):
     def ordered(lines):
         return sorted(lines, key=lambda line: (str(line[0]), line[1:]))
