@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted, quoted_list
-from storepulse.operators.skew import spread
+from storepulse.operators.skew import fits_broadcast, spread
 from storepulse.sources import csv_text
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Sheet
@@ -163,9 +163,9 @@ class Uploads:
         """The accepted files, or only those of some `folders`, ready to be read."""
         chosen = self.accepted().select(*FILE_SLOT, "file_id", "lanes", "bound")
         if folders is None:
-            return Selection(self.files, chosen, FOLDER)
+            return Selection.of(self.files, chosen, FOLDER)
         chosen = materialize(chosen.join(folders, list(FOLDER)))
-        return Selection(self.files, chosen, folders.columns)
+        return Selection.of(self.files, chosen, folders.columns)
 
 
 @dataclass(frozen=True)
@@ -176,6 +176,17 @@ class Selection:
     chosen: DataFrame
     folder_columns: Sequence[str]
 
+    @classmethod
+    def of(cls, files: DataFrame, chosen: DataFrame, folder_columns: Sequence[str]) -> Selection:
+        """Drop the other files before they are decoded, if the chosen ids are few enough to send.
+
+        Otherwise the join in `records` drops them, after the shuffle.
+        """
+        ids = chosen.select("file_id")
+        if fits_broadcast(ids):
+            files = files.join(F.broadcast(ids), "file_id", "left_semi")
+        return cls(files, chosen, folder_columns)
+
     def records(self, sheet: Sheet, columns: Sequence[str] = ()) -> DataFrame:
         """A sheet's raw records, with their folder and `file_id`.
 

@@ -68,12 +68,21 @@ def test_top_lists_are_cut_before_their_shuffle(sample, plan_of):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(rows))
 
 
-def test_uploaded_text_is_shuffled_once(sample, plan_of):
+def test_uploaded_text_is_shuffled_once_when_nothing_can_be_broadcast(sample, hot_keys, plan_of):
     plan = plan_of(sample.uploads.select().records(LEADS))
     assert "EqualTo(archivo,CRM.csv)" in plan
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
+def test_only_chosen_uploads_are_decoded_and_shuffled(sample, capsys):
+    sample.uploads.select().records(LEADS).explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(archivo,CRM.csv)" in plan
+    above_scan = plan[: plan.index("FileScan")]
+    assert above_scan.count("Exchange") == 1
+    assert re.search("Exchange.*Generate.*BroadcastHashJoin.*LeftSemi", above_scan, re.DOTALL)
+
+
 def test_each_column_of_sliced_groups_adds_one_window(spark, hot_keys, capsys):
     rows = spark.range(99).selectExpr("id % 2 AS key", "id AS c0")
     groups = OrderedGroups.of(rows, ["key"], ["c0"])

@@ -126,6 +126,11 @@ def test_large_files_are_read_in_blocks(spark, odd_folder, monkeypatch):
     assert_same_rows(actual, typed_by_hand(UploadsByHand(odd_folder), LEADS, actual.columns))
 
 
+def test_files_are_chosen_without_a_broadcast_too(spark, odd_folder, hot_keys):
+    actual = queries.ingest_crm_exports(spark, odd_folder)
+    assert_same_rows(actual, typed_by_hand(UploadsByHand(odd_folder), LEADS, actual.columns))
+
+
 def test_weeks_are_loaded_and_replaced_one_at_a_time(spark, odd_folder, tables):
     files = Tables(spark, odd_folder).uploads
     first = ingest(files, VISITS, tables, WEEKS[:2])
