@@ -16,7 +16,7 @@ from storepulse.functions.months import MONTH_NAMES, month_number
 from storepulse.operators.cleaning import named_reps
 from storepulse.operators.funnel import conversion_rates
 from storepulse.operators.ordered import OrderedGroups
-from storepulse.operators.skew import expand_copies
+from storepulse.operators.skew import expand_copies, lookup_join
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 REP = ("ejecutivo", "tienda")
@@ -28,7 +28,7 @@ def latest_year(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     if not scope:
         return rows.where(F.col("anio") == rows.agg(F.max("anio")).scalar())
     years = rows.groupBy(*scope).agg(F.expr("max(anio) AS anio"))
-    return rows.join(years, [*scope, "anio"], "left_semi")
+    return lookup_join(rows, years, [*scope, "anio"], "left_semi")
 
 
 def month_tallies(
@@ -83,12 +83,7 @@ def store_activity(
 
     Only rows count: a skipped month doesn't end the run, and a repeated row lengthens it.
     """
-    if scope:
-        # The years of many exports are looked up by a join, so reduce the rows before it.
-        tallies = latest_year(month_tallies(results, scope, months), scope)
-    else:
-        tallies = month_tallies(latest_year(results), months=months)
-    return activity_from_tallies(tallies, scope)
+    return activity_from_tallies(month_tallies(latest_year(results, scope), scope, months), scope)
 
 
 def store_features(

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storepulse.operators import components
+from storepulse.operators.features import latest_year
 from storepulse.operators.ordered import OrderedGroups
 from storepulse.operators.skew import HotKeys, expand_copies, fits_broadcast, lookup_join
 from tests.support.by_hand import connected_sets
@@ -59,6 +60,13 @@ def test_a_hot_key_is_joined_by_many_tasks(one_third_hot, fixed_partitions):
     assert largest_share(joined, "count") < 0.25
 
 
+def test_the_latest_year_of_a_hot_zone_is_kept_by_many_tasks(one_third_hot, fixed_partitions):
+    rows = one_third_hot.withColumn("anio", F.expr("IF(id = 0, 2025, 2026)"))
+    latest = latest_year(rows, ["key"])
+    assert latest.count() == 599_999
+    assert largest_share(latest, "id") < 0.25
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_groups_equal_plain_windows(spark, hot_keys, keys):
     rng = random.Random(0)
