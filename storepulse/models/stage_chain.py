@@ -3,7 +3,8 @@
 A store normally uses a handful of stages, and its chain is solved directly inside one task. Stages
 are typed by hand, though, so one store may have thousands. Such a chain is first shrunk with joins:
 a stage is removed by sending whatever enters it straight on to where it leads, which changes no
-other stage's chance. The chances of the removed stages are filled in afterwards.
+other stage's chance. The chances of the removed stages are filled in afterwards. Most moves of such
+a store touch one of its few real stages, so the joins salt those hubs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.funnel import WON
-from storepulse.operators.skew import lookup_join, over_all_cores, task_count
+from storepulse.operators.skew import HotKeys, lookup_join, over_all_cores, task_count
 from storepulse.storage.scratch import materialize
 
 # The most stages that one task solves as a dense system, whose matrix then takes 72 MB.
@@ -47,14 +48,16 @@ def win_probabilities(moves: DataFrame, max_dense_stages: int = MAX_DENSE_STAGES
             break
         chain = materialize(_with_one_dead_end(chain))
         oversized = sizes.where(f"size > {max_dense_stages}").select("tienda")
-        exits = _exits_of_removable_stages(lookup_join(chain, oversized, ["tienda"]), step)
-        removed.append(materialize(exits))
-        chain = materialize(_bypass(chain, removed[-1]))
+        hubs = HotKeys.find(_ends(chain), _STAGE)
+        shrinking = lookup_join(chain, oversized, ["tienda"])
+        exits = materialize(_exits_of_removable_stages(shrinking, hubs, step))
+        removed.append((exits, hubs))
+        chain = materialize(_bypass(chain, exits, hubs))
 
     chances = _solve_stores(chain, cells or 0)
-    for exits in reversed(removed):
+    for exits, hubs in reversed(removed):
         chances = materialize(chances)
-        chances = chances.unionByName(_chances_from_exits(exits, chances))
+        chances = chances.unionByName(_chances_from_exits(exits, chances, hubs))
     return stages.join(chances, _STAGE, "left").selectExpr(
         *_STAGE, "moves", "least(greatest(coalesce(chance, 0D), 0D), 1D) AS win_probability"
     )
@@ -64,6 +67,10 @@ def _summed(chain: DataFrame) -> DataFrame:
     return chain.groupBy(*_STAGE, "next_stage").agg(F.expr("sum(weight) AS weight"))
 
 
+def _ends(chain: DataFrame) -> DataFrame:
+    return chain.selectExpr("tienda", "posexplode(array(estado, next_stage)) AS (side, estado)")
+
+
 def _solve_stores(chain: DataFrame, cells: int) -> DataFrame:
     """The `chance` of every stage. Stores are hashed into lots, each solved as stacked systems."""
 
@@ -110,51 +117,49 @@ def _with_one_dead_end(chain: DataFrame) -> DataFrame:
     """The chain with all stages that lead nowhere, other than the sale, merged into one."""
     goes_on = chain.selectExpr("tienda", "estado AS next_stage", "true AS goes_on").distinct()
     target = f"IF(goes_on OR next_stage = '{WON}', next_stage, '{_DEAD_END}') AS next_stage"
-    return _summed(chain.join(goes_on, _TARGET, "left").selectExpr(*_STAGE, target, "weight"))
+    marked = HotKeys.find(chain, _TARGET).join(chain, goes_on, _TARGET, "left")
+    return _summed(marked.selectExpr(*_STAGE, target, "weight"))
 
 
-def _exits_of_removable_stages(chain: DataFrame, seed: int) -> DataFrame:
+def _exits_of_removable_stages(chain: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Where each of a set of non-adjacent stages leads, with weights that add up to 1.
 
     A stage is chosen if it has fewer links than all its neighbours, which keeps new links few.
     """
-    ends = chain.selectExpr("tienda", "posexplode(array(estado, next_stage)) AS (side, estado)")
     ranks = (
-        ends.groupBy(*_STAGE)
+        _ends(chain)
+        .groupBy(*_STAGE)
         .agg(F.expr("count(*) AS links"), F.expr("min(side) = 0 AS has_exits"))
         .where("has_exits")
         .selectExpr(*_STAGE, f"struct(links, xxhash64(estado, {seed}) AS lot, estado) AS rank")
     )
     outranked = (
-        chain.join(ranks, _STAGE)
-        .join(ranks.toDF(*_TARGET, "next_rank"), _TARGET)
+        hubs.join(hubs.join(chain, ranks, _STAGE), ranks.toDF(*_TARGET, "next_rank"), _TARGET)
         .selectExpr("tienda", "greatest(rank, next_rank).estado AS estado")
         .distinct()
     )
-    exits = chain.join(outranked, _STAGE, "left_anti")
+    exits = hubs.join(chain, outranked, _STAGE, "left_anti")
     totals = exits.groupBy(*_STAGE).agg(F.expr("sum(weight) AS total"))
-    return exits.join(totals, _STAGE).selectExpr(*_STAGE, "next_stage", "weight / total AS weight")
+    with_totals = hubs.join(exits, totals, _STAGE)
+    return with_totals.selectExpr(*_STAGE, "next_stage", "weight / total AS weight")
 
 
-def _bypass(chain: DataFrame, exits: DataFrame) -> DataFrame:
+def _bypass(chain: DataFrame, exits: DataFrame, hubs: HotKeys) -> DataFrame:
     """The chain without the stages of `exits`.
 
     A move that now returns to its own stage only delays the outcome, and is dropped. A stage with
     no other move left is part of a closed cycle, and becomes a dead end.
     """
-    rerouted = (
-        chain.join(exits.select(*_STAGE).distinct(), _STAGE, "left_anti")
-        .join(exits.toDF(*_TARGET, "beyond", "share"), _TARGET, "left")
-        .selectExpr(
-            *_STAGE,
-            "coalesce(beyond, next_stage) AS next_stage",
-            "weight * coalesce(share, 1D) AS weight",
-        )
+    kept = hubs.join(chain, exits.select(*_STAGE).distinct(), _STAGE, "left_anti")
+    rerouted = hubs.join(kept, exits.toDF(*_TARGET, "beyond", "share"), _TARGET, "left").selectExpr(
+        *_STAGE,
+        "coalesce(beyond, next_stage) AS next_stage",
+        "weight * coalesce(share, 1D) AS weight",
     )
     return _summed(rerouted.where("estado != next_stage AND weight > 0"))
 
 
-def _chances_from_exits(exits: DataFrame, known: DataFrame) -> DataFrame:
-    reached = exits.join(known.toDF(*_TARGET, "chance"), _TARGET, "left")
+def _chances_from_exits(exits: DataFrame, known: DataFrame, hubs: HotKeys) -> DataFrame:
+    reached = hubs.join(exits, known.toDF(*_TARGET, "chance"), _TARGET, "left")
     outcome = f"IF(next_stage = '{WON}', 1D, coalesce(chance, 0D))"
     return reached.groupBy(*_STAGE).agg(F.expr(f"sum(weight * {outcome}) AS chance"))

@@ -104,6 +104,18 @@ def test_chains_with_cycles_and_many_stages(spark, max_dense_stages):
     assert_chances(win_probabilities(rows, max_dense_stages), moves)
 
 
+def test_a_stage_that_most_moves_touch_is_split(spark, hot_keys):
+    moves = Counter({("hub", "CRM", "Ventas"): 2})
+    for n in range(12):
+        moves["hub", "CRM", f"typo {n}"] += 1
+        moves["hub", f"typo {n}", "CRM"] += 2
+        moves["hub", f"typo {n}", "Ventas"] += n + 1
+        moves["hub", f"typo {n}", f"end {n}"] += 3
+    schema = "tienda string, estado string, next_stage string, moves long"
+    rows = spark.createDataFrame([(*move, n) for move, n in moves.items()], schema)
+    assert_chances(win_probabilities(rows, max_dense_stages=3), moves)
+
+
 def test_kpi_weights_equal_least_squares(spark, folder):
     design, kpis = [], []
     for raw in read_table(folder, "rep_kpis"):
