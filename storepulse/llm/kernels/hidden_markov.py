@@ -16,6 +16,7 @@ import numpy as np
 from storepulse.llm.kernels.arrays import bounds_of, owners_of, runs
 
 _SYMBOLS_AT_A_TIME = 1 << 18
+_SYMBOLS_IN_CACHE = 1 << 10
 
 # Where a stretch of each of some sequences starts among all symbols, and how long it is.
 _Stretch = tuple[np.ndarray, np.ndarray]
@@ -84,8 +85,8 @@ class HiddenMarkov:
         for low, high in layout.steps:
             now = alpha[low:high]
             now *= prior[: high - low]
-            now /= np.dot(now, ones, out=scales[low:high])
-            prior = now @ self.transition
+            now /= now.dot(ones, out=scales[low:high])
+            prior = now.dot(self.transition)
         return alpha, scales[:, 0], prior
 
     def _count(
@@ -103,14 +104,13 @@ class HiddenMarkov:
         # Going back, `evidence` takes in the rest of the sequence and `belief` the hindsight.
         for low, high in reversed(layout.steps):
             continuing = slice(low, low + len(ahead))
-            flow += belief[continuing].T @ ahead
-            beta = ahead @ backwards
-            evidence[continuing] *= beta
-            belief[continuing] *= beta
+            believed, seen, beta = belief[continuing], evidence[continuing], ahead.dot(backwards)
+            flow += believed.T.dot(ahead)
+            seen *= beta
+            believed *= beta
             ahead = evidence[low:high]
         counts.transition[:] += flow * self.transition
-        for state, weights in enumerate(belief.T):
-            counts.emission[:, state] += np.bincount(layout.symbols, weights, len(self.emission))
+        _add_rows(counts.emission, layout.symbols, belief)
         return ahead.copy(), np.log10(scales).sum(dtype=np.float64)
 
 
@@ -122,3 +122,12 @@ def _groups(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, list[_Stretch]]]:
         group = longest_first[run]
         offsets = range(0, lengths[group[0]], size)
         yield group, [(bounds[group] + at, np.minimum(lengths[group] - at, size)) for at in offsets]
+
+
+def _add_rows(table: np.ndarray, lines: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its line of a C-ordered table. `add.at` is fast only on one flat type."""
+    cells, columns = np.reshape(table, -1, copy=False), np.arange(table.shape[1])
+    for at in range(0, len(lines), _SYMBOLS_IN_CACHE):
+        block = slice(at, at + _SYMBOLS_IN_CACHE)
+        places = lines[block, None] * len(columns) + columns
+        np.add.at(cells, places.ravel(), rows[block].astype(table.dtype).ravel())

@@ -44,6 +44,8 @@ _MAX_SYMBOL_BYTES = 64
 _MIN_SYMBOL_COUNT = 2
 # Counting and the forward recursion gain from many texts at a time, so they take whole batches.
 _TOKENIZED_BYTES = BATCH_BYTES * 3 // 2
+# Splitting into words makes several copies of a text, so a batch is split in smaller pieces.
+_SPLIT_BYTES = 2 << 20
 
 # A word's occurrences are shared among the states as if it had this many more, spread evenly.
 _PRIOR_OCCURRENCES = 2.0
@@ -74,16 +76,20 @@ class Symbols:
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """The symbols of all texts, each text's bounds among them, and each text's rare words."""
+        symbols, lengths, rare = zip(*map(self._read_piece, pieces(texts, _SPLIT_BYTES)))
+        return np.concatenate(symbols), bounds_of(np.concatenate(lengths)), pa.concat_arrays(rare)
+
+    def _read_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         words, bounds = split_words(pc.ascii_lower(texts))
-        symbols = word_numbers(words, self.words)
+        symbols = word_numbers(words, self.words).astype(self.dtype)
         is_rare = symbols == _RARE
         rare = list_array(bounds_of(is_rare)[bounds], words.filter(is_rare))
-        return np.insert(symbols, bounds[1:], 1), bounds + np.arange(len(bounds)), rare
+        return np.insert(symbols, bounds[1:], 1), np.diff(bounds) + 1, rare
 
     def pack(self, texts: pa.Array) -> pa.Array:
         """Each text's symbols as one binary value."""
         symbols, bounds, _ = self.read(texts)
-        return strings_from(symbols.astype(self.dtype), bounds * self.dtype.itemsize, pa.binary())
+        return strings_from(symbols, bounds * self.dtype.itemsize, pa.binary())
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbols and bounds that `pack` stored."""
@@ -164,7 +170,8 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     def count_piecewise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(0), _TOKENIZED_BYTES):
-                words, counts = split_words(pc.ascii_lower(texts))[0].value_counts().flatten()
+                split = [split_words(pc.ascii_lower(few))[0] for few in pieces(texts, _SPLIT_BYTES)]
+                words, counts = pa.chunked_array(split).value_counts().flatten()
                 yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
                 yield pa.record_batch({"word": [_END], "count": [len(texts)]})
 
@@ -205,7 +212,7 @@ def _seeded_model(sequences: DataFrame, symbols: Symbols, states: int) -> Hidden
 def _count_table(like: HiddenMarkov) -> tuple[np.ndarray, HiddenMarkov]:
     """Zero counts, as views of one matrix whose first cell is for the log likelihood."""
     symbols, states = like.emission.shape
-    table = np.zeros((2 + states + symbols, states), order="F")
+    table = np.zeros((2 + states + symbols, states))
     return table, HiddenMarkov(table[1], table[2 : 2 + states], table[2 + states :])
 
 
