@@ -25,8 +25,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.storepulse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys are split. Any other holds under a thousandth of the rows, and takes the
-# ordinary path with the same result.
+# The largest keys are split: this many, or one for each task if there are more tasks. Any other
+# holds fewer rows than a mean task, and takes the ordinary path with the same result.
 MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -82,11 +82,22 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the size of each key from a sample, in one pass over the key columns."""
-        limit = hot_key_rows(rows.sparkSession)
+        return cls._larger_than(rows, keys, hot_key_rows(rows.sparkSession))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Like `find`, for rows that are cheap to count: a key above a mean task is hot as well."""
+        spark = rows.sparkSession
+        mean_task = max(rows.count() // task_count(spark), _SAMPLED_ROWS_PER_HOT_KEY)
+        return cls._larger_than(rows, keys, min(mean_task, hot_key_rows(spark)))
+
+    @classmethod
+    def _larger_than(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         sampled = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction, seed=0)
         large = sampled.groupBy("hash").count().where(f"count > {limit * fraction}")
-        return cls(tuple(row.hash for row in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+        most = max(MAX_HOT_KEYS, task_count(rows.sparkSession))
+        return cls(tuple(row.hash for row in large.orderBy(F.desc("count")).take(most)))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -115,6 +126,13 @@ class HotKeys:
         return salted.join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
 
 
+def balanced_join(
+    stored: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored rows to a `lookup` of any size, so that no key outweighs a mean task."""
+    return HotKeys.of_stored(stored, keys).join(stored, lookup, keys, how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, measured and not estimated, are small enough to send to every task."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
