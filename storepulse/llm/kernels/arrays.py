@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -33,6 +34,19 @@ def runs(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def bounds_of_equal(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of Arrow lists of numbers."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), bounds_of(lengths)
+
+
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One Arrow list per group."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+from xxhash import xxh64_intdigest
 
 from storepulse.llm.kernels.arrays import bounds_of, mix, runs
 
@@ -14,6 +17,8 @@ from storepulse.llm.kernels.arrays import bounds_of, mix, runs
 PIECE_BYTES = 1 << 20
 
 _PLACE_FACTORS = mix(np.arange(256), 0) | np.uint64(1)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_SPAN_BYTES = 40
 _PUNCTUATION_AS_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -36,6 +41,19 @@ def strings_from(
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """The numbers of each group, or all of them, as one binary value. Spark moves those cheaply."""
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    return strings_from(values.tobytes(), bounds * row_bytes, pa.binary())
+
+
+def unpacked(blobs: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds that `packed` stored."""
+    data, bounds = bytes_of(blobs.combine_chunks() if isinstance(blobs, pa.ChunkedArray) else blobs)
+    return np.frombuffer(data, dtype), bounds // np.dtype(dtype).itemsize
+
+
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of at most `piece_bytes`. A longer text is a piece by itself."""
     # A text counts 256 bytes more, for what kernels hold per text however short it is.
@@ -71,6 +89,31 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return mix(np.add.reduceat(_PLACE_FACTORS[places] * data, starts), lengths)
 
 
+def word_digests(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word that is good enough to stand for it."""
+    data, bounds = bytes_of(words)
+    return span_digests(data, bounds[:-1], np.diff(bounds))
+
+
+def span_digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """`word_digests` of spans of bytes. Short spans are read eight bytes at a time, all at once."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def absorbed(state: np.ndarray, spans: np.ndarray | slice, at: int) -> np.ndarray:
+        chunk = eights[starts[spans] + at] & _FIRST_BYTES.take(lengths[spans] - at, mode="clip")
+        return mix(state ^ chunk, 0)
+
+    digests = absorbed(mix(lengths), slice(None), 0)
+    longer = np.flatnonzero(lengths > 8)
+    for at in range(8, _SHORT_SPAN_BYTES, 8):
+        digests[longer] = absorbed(digests[longer], longer, at)
+        longer = longer[lengths[longer] > at + 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    digests[longer] = np.fromiter((xxh64_intdigest(padded[s : s + n]) for s, n in spans), np.uint64)
+    return digests
+
+
 def characters_before(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes, and their end, how many characters start before it."""
     counts = np.zeros(len(data) + 1, np.int32)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.byte_pairs import BytePairCodec
 from storepulse.llm.decontamination import Benchmark
+from storepulse.llm.jaccard.join import JaccardJoin
 from storepulse.llm.language_model import LanguageModel
 from storepulse.llm.licenses.scanner import LicenseScanner
 from storepulse.llm.near_duplicates import near_duplicate_groups
@@ -139,6 +140,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's count of four-word shingles, and the first of its group at 85% similarity."""
+    return JaccardJoin(shingle_words=4, percent=85).groups(read_documents(spark, folder))
+
+
 def quality_model(docs: DataFrame, folder: str) -> QualityModel:
     """A model of `docs` from the folder's labels, without those that are held out."""
     labels = read_table(docs.sparkSession, folder, "labels")

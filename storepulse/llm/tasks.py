@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -13,9 +15,12 @@ import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import storepulse
+from storepulse.llm.kernels.arrays import bounds_of_equal
 from storepulse.llm.kernels.strings import PIECE_BYTES, pieces
+from storepulse.operators.skew import task_count, union_all
 from storepulse.storage.paths import Folder
 from storepulse.storage.scratch import shared_folder
 
@@ -23,6 +28,9 @@ from storepulse.storage.scratch import shared_folder
 BATCH_BYTES = 8 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Schema = StructType | str
+Answerer = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -60,6 +68,11 @@ def whole_text(text: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """A column `digest` of 16 bytes that stand for the whole text."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
+
+
 def over_texts(
     spark: SparkSession,
     kernel: Callable[[pa.Array], pa.Array],
@@ -82,6 +95,67 @@ def over_texts(
     return text_kernel.asNondeterministic()(whole_text())
 
 
+def block_number(first_row: int) -> int:
+    """A shard number of its own for a block of rows, scrambled so that blocks spread over tasks."""
+    scrambled = first_row * 0x9E3779B97F4A7C15 % (1 << 63)
+    return scrambled ^ scrambled >> 33
+
+
+def over_shards(
+    rows: DataFrame, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], returns: Schema
+) -> DataFrame:
+    """What `kernel` makes of the rows of each `shard`. The caller bounds the size of a shard."""
+
+    def shard_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shard_by_shard(batches):
+            yield from kernel(pa.Table.from_batches(shard))
+
+    return _dealt(rows).mapInArrow(shard_kernel, returns)
+
+
+def probe_shards(
+    held: DataFrame, probes: DataFrame, open_shard: Callable[[pa.Table], Answerer], returns: Schema
+) -> DataFrame:
+    """Stream any number of `probes` past the `held` rows of their `shard`.
+
+    `open_shard` indexes a shard's rows once, and returns the function that answers a batch of
+    probes. So the held rows are shuffled once, and only they must fit a task. Probes of a shard
+    without rows have no answer.
+    """
+    sides = ("held", held), ("probe", probes)
+    both = union_all(rows.select("shard", F.struct("*").alias(side)) for side, rows in sides)
+
+    def probe_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shard_by_shard(batches):
+            rows, answer = [], None
+            for batch in shard:
+                if count := batch["probe"].null_count:
+                    rows.append(pa.RecordBatch.from_struct_array(batch["held"][:count]))
+                if rows and count < len(batch):
+                    answer = answer or open_shard(pa.Table.from_batches(rows))
+                    yield from answer(pa.RecordBatch.from_struct_array(batch["probe"][count:]))
+
+    return _dealt(both, F.isnull("held")).mapInArrow(probe_kernel, returns)
+
+
+def _dealt(rows: DataFrame, *order: Column) -> DataFrame:
+    """Deal the shards to the tasks in turn, which unlike hashing leaves none idle."""
+    prepare_session(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod("shard", tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", *order)
+
+
+def _shard_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for low, high in pairwise(bounds_of_equal(shards).tolist()):
+                yield shards[low], batch.slice(low, high - low)
+
+    return (map(itemgetter(1), shard) for _, shard in groupby(slices(), itemgetter(0)))
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most `size` rows, in the order of a hash of `keys`, however `rows` are partitioned.
 

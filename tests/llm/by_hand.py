@@ -4,7 +4,8 @@ import base64
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -127,3 +128,82 @@ def hamming_groups(fingerprints, max_bits):
             group += near
         groups.add(frozenset(group))
     return groups
+
+
+def shingle_set(text, width):
+    listed = lower_words(text)
+    starts = range(max(len(listed) - width + 1, bool(listed)))
+    return {tuple(listed[at : at + width]) for at in starts}
+
+
+def jaccard_groups(docs, width, percent):
+    """For each row: its id, the size of its set, and the smallest id that links reach."""
+    sets = [shingle_set(text, width) for _, text in docs]
+
+    def are_linked(one, other):
+        shared = len(one & other)
+        return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    left = set(range(len(docs)))
+    while left:
+        group = [left.pop()]
+        for member in group:
+            near = {other for other in left if are_linked(sets[member], sets[other])}
+            left -= near
+            group += near
+        first = min((docs[row][0] for row in group if docs[row][0] is not None), default=None)
+        yield from ((docs[row][0], len(sets[row]), first) for row in group)
+
+
+def ordered_turns(rows):
+    """The roles and texts of each conversation, from rows of id, turn, role and text."""
+    conversations = defaultdict(list)
+    keyed = ((c, t is not None, t or 0, role or "", text or "") for c, t, role, text in rows)
+    for conv_id, _, _, *turn in sorted(row for row in keyed if row[0] is not None):
+        conversations[conv_id].append(tuple(turn))
+    return dict(conversations)
+
+
+def prefix_nodes(conversations):
+    """The figures of every distinct prefix, each from a scan of all the others."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = Counter(node[:-1] for node in members if node)
+    saved = {node: (len(members[node]) - 1) * len(words(node and node[-1][1])) for node in members}
+    for node, ids in members.items():
+        subtree = [other for other in members if other[: len(node)] == node]
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        yield (
+            ids[0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            children[node],
+            sum(not children[other] for other in subtree),
+            sum(saved[other] for other in subtree),
+            sha256(ends.encode()).hexdigest(),
+        )
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=10):
+    """From rows of id, vector and label, by sorting all scores."""
+    usable = [
+        (vec_id, tuple(vector), label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label)
+        and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+    def score(one, other):
+        return sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(one, other))
+
+    for anchor_id, anchor, own in {row for row in usable if is_anchor(row[0])}:
+        others = [(-score(anchor, v), n, label) for n, v, label in usable if n != anchor_id]
+        ranked = [(n, -negated, label) for negated, n, label in sorted(others)]
+        for positive_id, best, _ in [row for row in ranked if row[2] == own][:positives]:
+            within = [row for row in ranked if 30 * best <= 100 * row[1] <= 90 * best]
+            hard = [row for row in within if row[2] != own]
+            for rank, (negative_id, near, _) in enumerate(hard[:negatives], start=1):
+                yield anchor_id, positive_id, rank, negative_id, best, near
