@@ -1,52 +1,76 @@
 """Finding benchmark items, verbatim or lightly edited, in the texts of a corpus.
 
-Texts and items are read as words, without case or punctuation. A text holds an item if some
-stretch of it is within a share of the item's words in edit distance. Item-sized windows are mapped
-to Hamming space by CGK random walks and hashed by sampling steps of the walks. Walks are added
-until trial copies with the most edits allowed are found at the target recall. Every collision is
-then verified by its exact edit distance, so a reported match is never false, and a verbatim copy
-is never missed.
-
-The benchmark is indexed and broadcast in blocks of measured size. Texts are not shuffled.
+Texts and items are read as words, without case or punctuation, and scripts without spaces as
+characters. One rule holds for items of any length: a text holds an item if some stretch of it is
+within a share of the item's words in edit distance.
+
+Item-sized windows are mapped to Hamming space by CGK random walks and hashed by sampling steps of
+the walks. Walks are added until trial copies with the most edits allowed are found at the target
+recall. Collisions that put an item's start at about the same place are chained into one candidate,
+and the whole item is aligned there exactly. So a match is never false, and a verbatim copy is never
+missed.
+
+An index whose measured size allows it is broadcast, and the texts are scanned once and never
+shuffled. A larger one is joined by its bucket keys, in three scans whatever its size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.kernels.benchmark_index import MATCH_FIELDS, BenchmarkIndex
-from storepulse.llm.tasks import over_texts, whole_text
-from storepulse.operators.skew import union_all
+from storepulse.llm.benchmark_index import BenchmarkIndex
+from storepulse.llm.kernels.arrays import (
+    bounds_of,
+    bounds_of_equal,
+    list_array,
+    ranges,
+    runs,
+    struct_array,
+)
+from storepulse.llm.kernels.strings import packed, unpacked
+from storepulse.llm.kernels.windows import Prober, Sequences, verify
+from storepulse.llm.tasks import over_texts, text_digest, whole_text
+from storepulse.operators.skew import balanced_join, lookup_join
 from storepulse.storage.scratch import stage
 
+_MATCH = ("item_id", "item_words", "edits", "first_word", "end_word")
 _SEARCHED_BYTES = 4 << 20
+_NUMBERS_AT_A_TIME = 1 << 20
 
 
 @dataclass(frozen=True)
 class Benchmark:
     """A table of `item_id` and `text`, and what counts as a copy of an item.
 
-    Items with fewer than `min_words` words, null and empty ones among them, are in too many honest
-    texts to be evidence, and match nothing. An item of over 256 words is cut into equal parts, and
-    a text that holds any part holds the item: a copy of the whole within the share of edits always
-    has a part within that share. A repeated item counts once.
+    Every item with a letter or digit is searched, and a repeated item counts once. The index is
+    broadcast up to `broadcast_bytes`, and `filter_bytes` bounds each of the three filters that
+    spare texts their hopeless lookups. Neither size makes a copy less likely to be found.
     """
 
     items: DataFrame
     max_edit_share: float = 0.15
-    min_words: int = 5
     target_recall: float = 0.95
-    block_bytes: int = 4 << 20
+    broadcast_bytes: int = 128 << 20
+    filter_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edit_share < 0.5 or not 0 < self.target_recall <= 1:
             raise ValueError("max_edit_share must be in [0, 0.5) and target_recall in (0, 1]")
 
+    @cached_property
+    def index(self) -> BenchmarkIndex:
+        """The hash tables, built on first use."""
+        settings = self.max_edit_share, self.target_recall, self.filter_bytes
+        return BenchmarkIndex.build(self.items, *settings)
+
     def matches(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `item_id`, `item_words`, `edits`, `first_word` and `end_word` of each match.
 
@@ -55,27 +79,132 @@ class Benchmark:
         searched whole. Rows are judged one by one, so null ids and repeated rows come through.
         Other columns are ignored. Without documents or without items there are no rows.
         """
-        return union_all(docs.select("doc_id", F.inline(found)) for found in self._searches())
-
-    def clean(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that have no match."""
-        for block, found in enumerate(self._searches()):
-            # Each block has a pass of its own, so that a task holds one index at a time.
-            if block:
-                rows = stage(docs.select(F.struct("*").alias("row")), "decontaminated")
-                docs = rows.select("row.*")
-            docs = docs.where(F.size(found) == 0)
-        return docs
-
-    def _searches(self) -> Iterator[Column]:
-        """For each block of items, the column of each text's matches."""
-        items = self.items.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-        items = items.distinct()
-        total = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
-        blocks = max(1, math.ceil(total / self.block_bytes))
-        for block in range(blocks):
-            chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-            chosen = chosen.sort_by([("text", "ascending"), ("item_id", "ascending")])
-            index = BenchmarkIndex(chosen, self.max_edit_share, self.min_words, self.target_recall)
-            returns = f"array<struct<{MATCH_FIELDS}>>"
-            yield over_texts(items.sparkSession, index.matches, returns, _SEARCHED_BYTES)
+        if self._scan is not None:
+            return docs.select("doc_id", F.inline(self._scan))
+        rows = docs.select("doc_id", text_digest())
+        return lookup_join(rows, _joined(docs, self.index), ["digest"]).select("doc_id", *_MATCH)
+
+    def clean(self, docs: DataFrame, min_words: int = 1) -> DataFrame:
+        """The rows, with all their columns, that hold no item of `min_words` words or more.
+
+        Raise `min_words` for a benchmark with answers so short that honest texts hold them too.
+        """
+        if self._scan is not None:
+            return docs.where(~F.exists(self._scan, lambda match: match.item_words >= min_words))
+        leaks = _joined(docs, self.index).where(F.col("item_words") >= min_words).select("digest")
+        rows = docs.select(text_digest(), F.struct("*").alias("row"))
+        return lookup_join(rows, leaks.distinct(), ["digest"], "left_anti").select("row.*")
+
+    @cached_property
+    def _scan(self) -> Column | None:
+        """The column of each text's matches, if the index is small enough to be broadcast."""
+        if self.index.measured_bytes() > self.broadcast_bytes:
+            return None
+        returns = f"array<struct<{','.join(f'{name}:long' for name in _MATCH)}>>"
+        kernel = LocalIndex(self.index).matches
+        return over_texts(self.items.sparkSession, kernel, returns, _SEARCHED_BYTES)
+
+
+class LocalIndex:
+    """A whole index in the memory of a task."""
+
+    def __init__(self, index: BenchmarkIndex):
+        items, ids = (table.toArrow().sort_by("item") for table in (index.items, index.ids))
+        entries, numbers = index.entries.toArrow().sort_by("key"), items["item"].to_numpy()
+        self._prober, self._share = index.prober, index.share
+        self._items = Sequences(*unpacked(items["words"], np.uint64))
+        self._ids = ids["item_id"].combine_chunks()
+        self._id_bounds = bounds_of_equal(ids["item"].to_numpy())
+        self._keys = entries["key"].to_numpy()
+        self._filed = np.searchsorted(numbers, entries["item"].to_numpy())
+        self._offsets, self._allowed = entries["offset"].to_numpy(), entries["allowed"].to_numpy()
+
+    def candidates(self, sequences: Sequences) -> np.ndarray:
+        """Three rows: distinct texts, items, and origins at which the item may start."""
+        chained = [np.zeros((3, 0), np.int64)]
+        for texts, places, keys in self._prober.probes(sequences):
+            low = np.searchsorted(self._keys, keys)
+            counts = np.searchsorted(self._keys, keys, "right") - low
+            for run in runs(bounds_of(counts), _NUMBERS_AT_A_TIME):
+                entries = ranges(low[run], counts[run])
+                starts = np.repeat(places[run], counts[run]) - self._offsets[entries]
+                origins = starts - starts % (self._allowed[entries] + 1)
+                found = [np.repeat(texts[run], counts[run]), self._filed[entries], origins]
+                chained.append(_first_columns(np.array(found), 3))
+        return _first_columns(np.hstack(chained), 3)
+
+    def matches(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the best verified match of each item that it holds."""
+        sequences = Sequences.of(texts)
+        text, item, origin = self.candidates(sequences)
+        rows, *figures = verify(sequences, text, origin, self._items, item, self._share)
+        best = _first_columns(np.array([text[rows], item[rows], *figures]), 2)
+        counts = np.diff(self._id_bounds)[best[1]]
+        ids = self._ids.take(ranges(self._id_bounds[best[1]], counts))
+        text, item, *figures = np.repeat(best, counts, axis=1)
+        fields = dict(zip(_MATCH, (ids, self._items.lengths[item], *figures)))
+        return list_array(np.searchsorted(text, np.arange(len(texts) + 1)), struct_array(fields))
+
+
+def _first_columns(matrix: np.ndarray, key_rows: int) -> np.ndarray:
+    """In order, the lowest of the columns that agree in their first `key_rows` rows."""
+    matrix = matrix[:, np.lexsort(matrix[::-1])]
+    return matrix[:, np.diff(matrix[:key_rows], prepend=-1).any(axis=0)]
+
+
+def _joined(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The matches of each distinct text, by its `digest`, from joins with the stored index."""
+    kernel, returns = partial(_probe_lists, index.prober), "array<struct<key:long,place:long>>"
+    probes = F.inline(over_texts(docs.sparkSession, kernel, returns, _SEARCHED_BYTES))
+    probes = stage(docs.select(text_digest(), probes), "probes")
+    candidates = balanced_join(probes, index.entries, ["key"]).selectExpr(
+        "digest",
+        "item",
+        "place - offset - pmod(place - offset, allowed + 1) AS origin",
+        "greatest(origin - 2 * allowed, 0) AS start",
+        "origin + length + 3 * allowed AS end",
+    )
+    wanted = F.collect_list(F.struct("item", "origin", "start", "end")).alias("wanted")
+    wanted = candidates.distinct().groupBy("digest").agg(wanted)
+    texts = lookup_join(docs.select(text_digest(), whole_text().alias("text")), wanted, ["digest"])
+    stretches = texts.dropDuplicates(["digest"]).mapInArrow(
+        _cut_stretches, "digest binary, item long, origin long, start long, stretch binary"
+    )
+    pairs, share = balanced_join(stage(stretches, "stretches"), index.items, ["item"]), index.share
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours, theirs = (Sequences(*unpacked(batch[c], np.uint64)) for c in ("stretch", "words"))
+            each, starts = np.arange(len(batch)), batch["start"].to_numpy()
+            origins = batch["origin"].to_numpy() - starts
+            rows, edits, *span = verify(ours, each, origins, theirs, each, share)
+            figures = dict(zip(_MATCH[1:], (theirs.lengths[rows], edits, *(span + starts[rows]))))
+            keys = {name: batch[name].take(rows) for name in ("digest", "item")}
+            yield pa.record_batch(keys | figures)
+
+    returns = ", ".join(["digest binary", "item long", *(f"{name} long" for name in _MATCH[1:])])
+    verified = pairs.mapInArrow(aligned, returns).groupBy("digest", "item")
+    best = stage(verified.agg(F.min(F.struct(*_MATCH[1:])).alias("best")), "matches")
+    return balanced_join(best, index.ids, ["item"]).select("digest", "item_id", "best.*")
+
+
+def _probe_lists(prober: Prober, texts: pa.Array) -> pa.ListArray:
+    probes = [np.zeros((3, 0), np.int64), *map(np.array, prober.probes(Sequences.of(texts)))]
+    text, place, key = _first_columns(np.hstack(probes), 3)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    return list_array(bounds, struct_array({"key": key, "place": place}))
+
+
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words that each candidate's alignment can reach, so that no item meets a whole text."""
+    for batch in batches:
+        sequences = Sequences.of(batch["text"])
+        texts = pc.list_parent_indices(batch["wanted"]).to_numpy()
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        starts = wanted["start"].to_numpy()
+        lengths = np.minimum(wanted["end"].to_numpy(), sequences.lengths[texts]) - starts
+        for run in runs(bounds_of(lengths), _NUMBERS_AT_A_TIME):
+            places = ranges(sequences.bounds[texts[run]] + starts[run], lengths[run])
+            columns = {name: wanted[name][run] for name in ("item", "origin", "start")}
+            columns["stretch"] = packed(sequences.words[places], bounds_of(lengths[run]))
+            yield pa.record_batch({"digest": batch["digest"].take(texts[run])} | columns)

@@ -40,24 +40,32 @@ def hash_keys(windows: np.ndarray, walks: range) -> np.ndarray:
     return mix(tables[:, None], *sampled)
 
 
-def best_alignments(
-    patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray
+def banded_alignments(
+    patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray, max_edits: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row, the fewest edits between the pattern and any stretch of the text, and where.
 
-    This is Sellers' dynamic programme, on all rows at once. Patterns are padded beyond `lengths`.
-    Of equally good stretches the one that starts first, and then the shortest, is given.
+    This is Sellers' dynamic programme on all rows at once, within the band of diagonals on which a
+    row of `patterns` fits into one of `texts`. Patterns are padded beyond `lengths`. Of equally
+    good stretches the one that starts first, and then the shortest, is given. A row is given up,
+    with some greater number of edits, once it can't end within `max_edits`.
     """
-    # A cell holds its edits times `edit`, plus the place where its alignment starts.
-    edit = texts.shape[1] + 1
-    ramp = np.arange(edit) * edit
-    cells = np.tile(np.arange(edit), (len(texts), 1))
-    final = cells.copy()
-    for read, words in enumerate(patterns.T, start=1):
-        diagonal = cells[:, :-1] + edit * (texts != words[:, None])
-        cells += edit
-        np.minimum(cells[:, 1:], diagonal, out=cells[:, 1:])
+    # A cell holds its edits times `band`, plus the place where its alignment starts.
+    band = texts.shape[1] - patterns.shape[1] + 1
+    ramp, rows = np.arange(band) * band, np.arange(len(texts))
+    cells = np.tile(np.arange(band), (len(texts), 1))
+    final = np.full_like(cells, (max_edits + 1) * band)
+    for read in range(patterns.shape[1]):
+        above = cells[:, 1:] + band
+        cells += band * (texts[rows, read : read + band] != patterns[rows, read, None])
+        np.minimum(cells[:, :-1], above, out=cells[:, :-1])
         cells = np.minimum.accumulate(cells - ramp, axis=1) + ramp
-        final[lengths == read] = cells[lengths == read]
-    edits, starts = np.divmod(final.min(axis=1), edit)
-    return edits, starts, final.argmin(axis=1)
+        is_done = lengths[rows] == read + 1
+        final[rows[is_done]] = cells[is_done]
+        goes_on = ~is_done & (cells.min(axis=1) < (max_edits + 1) * band)
+        if not goes_on.all():
+            rows, cells = rows[goes_on], cells[goes_on]
+        if not len(rows):
+            break
+    edits, starts = np.divmod(final.min(axis=1), band)
+    return edits, starts, final.argmin(axis=1) + lengths

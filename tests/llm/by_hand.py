@@ -76,6 +76,31 @@ def least_edits(item, text):
     return min(row)
 
 
+def benchmark_matches(docs, items, share=0.15):
+    """Ids, item length and edits of each pair within the limit, from the full table of each pair.
+
+    All texts lie side by side, with gaps that no copy can bridge, so that NumPy fills a whole row.
+    """
+    numbers = defaultdict(lambda: len(numbers) + 1)
+
+    def read(text):
+        return [numbers[word] for word in plain_words(re.sub("([一-鿿])", r" \1 ", text or ""))]
+
+    texts = [read(text) for _, text in docs]
+    for item_id, item in ((item_id, read(text)) for item_id, text in set(items)):
+        allowed = int(len(item) * share + 1e-9)
+        spaced = [[0] * (allowed + 1) + text for text in texts]
+        joined = np.concatenate(spaced, dtype=np.int32)
+        row, ramp = np.zeros(len(joined) + 1, np.int32), np.arange(len(joined) + 1, dtype=np.int32)
+        for word in item:
+            row = np.append(row[0] + 1, np.minimum(row[:-1] + (joined != word), row[1:] + 1))
+            row = np.minimum.accumulate(row - ramp) + ramp
+        ends = np.cumsum([len(text) for text in spaced])
+        for (doc_id, _), text, end in zip(docs, texts, ends):
+            if item and text and (edits := row[end - len(text) + 1 : end + 1].min()) <= allowed:
+                yield doc_id, item_id, len(item), int(edits)
+
+
 def nearest(rows, query_id, query, k):
     """The distances and ids of the `k` nearest rows that have another id."""
     others = [(vec_id, vector) for vec_id, vector in rows if vec_id != query_id]

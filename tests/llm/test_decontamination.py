@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storepulse.llm import queries
-from storepulse.llm.decontamination import Benchmark
-from storepulse.llm.kernels.benchmark_index import BenchmarkIndex
-from storepulse.llm.kernels.edit_distance import best_alignments, embed
+from storepulse.llm.decontamination import Benchmark, LocalIndex
+from storepulse.llm.kernels.edit_distance import banded_alignments, embed
+from storepulse.llm.kernels.windows import Sequences
 from tests.llm import by_hand
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
-from tests.support.compare import assert_same_rows, read_table, records, tuples
+from tests.support.compare import assert_same_rows, read_table, tuples
 
 WORDS = st.lists(st.integers(1, 3), min_size=1, max_size=9)
+BOTH_PLANS = pytest.mark.parametrize("broadcast_bytes", [1 << 27, 0], ids=["broadcast", "joined"])
 
 
 def edited(text, edits, random):
@@ -30,8 +31,9 @@ def edited(text, edits, random):
 @given(WORDS, WORDS)
 @settings(deadline=None)
 def test_alignments_have_the_least_edits(pattern, text):
-    padded = np.array([[*pattern, 0, 0]])
-    (edits,), (start,), (end,) = best_alignments(padded, np.array([len(pattern)]), np.array([text]))
+    text, lengths = [0] * 9 + text + [0] * 11, np.array([len(pattern)])
+    found = banded_alignments(np.array([[*pattern, 0, 0]]), lengths, np.array([text]), 9)
+    (edits,), (start,), (end,) = found
     assert edits == by_hand.least_edits(pattern, text)
     assert edits == by_hand.least_edits(pattern, text[start:end])
 
@@ -43,36 +45,89 @@ def test_walks_fall_back_into_step_after_an_insertion():
     assert (same != shifted).mean() < 0.4 and (same != unrelated).mean() > 0.9
 
 
+def benchmark_of(spark, items, **options):
+    return Benchmark(spark.createDataFrame(items, "item_id long, text string"), **options)
+
+
 @pytest.mark.parametrize("target_recall", [0.95, 0.995])
-def test_recall_at_the_edit_limit_and_nothing_beyond_it(target_recall):
+def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark, target_recall):
     random = Random(0)
-    items = [prose(n, random.randint(8, 90)) for n in range(300)]
-    index = BenchmarkIndex(pa.table({"item_id": range(300), "text": items}), 0.15, 5, target_recall)
-    assert all(size.recall >= target_recall for size in index.size_classes)
-
-    within = found = 0
-    for surplus in (0, 2):
-        copies = [edited(item, index.allowed[n] + surplus, random) for n, item in enumerate(items)]
-        texts = [f"{prose(-n, n % 9)} {c} {prose(n / 7, n % 4)}" for n, c in enumerate(copies)]
-        for n, matches in enumerate(index.matches(pa.array(texts)).to_pylist()):
-            edits = by_hand.least_edits(items[n].split(), texts[n].split())
-            true = [(n, edits)] * int(edits <= index.allowed[n])
-            assert [(match["item_id"], match["edits"]) for match in matches] in ([], true)
-            within, found = within + len(true), found + len(matches)
-    assert found >= target_recall * within
-
-
-def test_a_very_long_item_is_found_by_any_of_its_parts():
-    item = prose("long item", 20_001)
-    index = BenchmarkIndex(pa.table({"item_id": [7], "text": [item]}), 0.15, 5, 0.95)
-    assert index.lengths.sum() == 20_001 and set(index.lengths) == {253, 254}
-    ending = " ".join(item.split()[-254:])
-    found = index.matches(pa.array([edited(item, 2_000, Random(0)), ending, ending[:900]]))
-    assert [[match["item_id"] for match in row] for row in found.to_pylist()] == [[7], [7], []]
-
-
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_odd_rows_and_odd_items(spark, block_bytes):
+    items = [(n, prose(n, random.randint(8, 90))) for n in range(300)]
+    benchmark = benchmark_of(spark, items, target_recall=target_recall)
+    assert all(size.recall >= target_recall for size in benchmark.index.prober.size_classes)
+
+    limits = [(item, int(len(item.split()) * 0.15 + 1e-9)) for _, item in items]
+    copies = [edited(item, limit + surplus, random) for surplus in (0, 2) for item, limit in limits]
+    docs = [(n, f"{prose(-n, n % 9)} {c} {prose(n / 7, n % 4)}") for n, c in enumerate(copies)]
+    true = set(by_hand.benchmark_matches(docs, items))
+    found = {match[:4] for match in tuples(benchmark.matches(documents(spark, docs)))}
+    assert found <= true and len(found) >= target_recall * len(true)
+
+
+@BOTH_PLANS
+def test_items_of_every_length_and_script_follow_one_rule(spark, broadcast_bytes):
+    random, preamble = Random(1), prose("preamble", 150)
+    texts = ["Zugzwang", *(prose(words, words) for words in (2, 4, 7, 128, 129, 256, 257, 2_000))]
+    texts += [f"{preamble} {prose(f'question {n}', 150)}" for n in range(12)]
+    texts += ["again " * 300, "小明有三个苹果，小红有五个苹果。请问他们一共有多少个苹果？"]
+    copies = [preamble, "again " * 254, "again " * 255, "题目：" + texts[-1].replace("三", "四")]
+    for text in texts:
+        words = text.split()
+        half = " ".join(words[: len(words) // 2])
+        copies += [text, half, f"{half} {prose(1, 400)} {text}"]
+        copies += [edited(text, int(len(words) * share), random) for share in (0.1, 0.3)]
+    items = list(enumerate(texts))
+    docs = [(n, f"{prose(-n, n % 5)} {copy} {prose(n, n % 3)}") for n, copy in enumerate(copies)]
+
+    true = set(by_hand.benchmark_matches(docs, items))
+    benchmark = benchmark_of(spark, items, broadcast_bytes=broadcast_bytes)
+    found = {match[:4] for match in tuples(benchmark.matches(documents(spark, docs)))}
+    assert {match for match in true if not match[3]} <= found <= true
+    assert len(found) >= 0.95 * len(true) and (3, len(items) - 1, 26, 1) in found
+    leaks = {doc_id for doc_id, _, words, _ in found if words >= 3}
+    kept = benchmark.clean(documents(spark, docs), min_words=3).select("doc_id", "text")
+    assert_same_rows(tuples(kept), [row for row in docs if row[0] not in leaks])
+
+
+def test_a_very_long_item_is_verified_whole(spark):
+    words = prose("long item", 20_000).split()
+    changed = [f"other{at}" if at % 10 == 5 else word for at, word in enumerate(words)]
+    texts = [changed, words[:17_000], words[:16_999], words[-254:]]
+    index = LocalIndex(benchmark_of(spark, [(7, " ".join(words))]).index)
+    found = index.matches(pa.array(map(" ".join, texts))).to_pylist()
+    expected = [[(7, 20_000, 2_000, 0, 20_000)], [(7, 20_000, 3_000, 0, 17_000)], [], []]
+    assert [[tuple(match.values()) for match in row] for row in found] == expected
+
+
+@pytest.mark.parametrize("own_words", [9, 20])
+def test_a_shared_prompt_costs_no_alignment_for_each_item(spark, own_words):
+    prompt, random = prose("prompt", 40 - own_words), Random(2)
+    items = [(n, f"{prompt} {prose(f'question {n}', own_words)}") for n in range(4_000)]
+    index = LocalIndex(benchmark_of(spark, items).index)
+    assert index.candidates(Sequences.of(pa.array([prompt]))).shape[1] < len(items) / 10
+    copies = pa.array(edited(item, 6, random) for _, item in items[:200])
+    ids = [{match["item_id"] for match in row} for row in index.matches(copies).to_pylist()]
+    assert sum(n in found for n, found in enumerate(ids)) >= 0.95 * len(ids)
+
+
+def test_a_benchmark_too_large_to_broadcast_takes_three_scans(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(n, prose(n, 30)) for n in range(2_000)]
+    docs = documents(spark, items[:50]).select("doc_id", "text")
+    benchmark = benchmark_of(spark, items, broadcast_bytes=1_000, filter_bytes=1_000)
+    found = tuples(benchmark.matches(docs.mapInArrow(counted, docs.schema)))
+    assert_same_rows(found, [(n, n, 30, 0, 0, 30) for n in range(50)])
+    assert rows_read.value == 3 * 50
+
+
+@BOTH_PLANS
+def test_odd_rows_and_odd_items(spark, broadcast_bytes):
     first, second = prose("first", 20), prose("second", 40)
     listed = [(1, first), (1, first), (2, second), (None, second), (3, None), (4, ""), (5, "One")]
     items = spark.createDataFrame(listed, "item_id long, text string")
@@ -85,11 +140,12 @@ def test_odd_rows_and_odd_items(spark, block_bytes):
         (23, " ".join(second.split()[:20])),
         (24, " ".join(second.split()[20:])),
     ]
-    benchmark, docs = Benchmark(items, block_bytes=block_bytes), documents(spark, rows)
+    benchmark, docs = Benchmark(items, broadcast_bytes=broadcast_bytes), documents(spark, rows)
     expected = [(20, 1, 20, 0, 180_000, 180_020), (21, 1, 20, 0, 0, 20), (22, 1, 20, 2, 43, 61)]
     expected += [(22, 2, 40, 2, 1, 43), (22, None, 40, 2, 1, 43), *[(None, 1, 20, 0, 21, 41)] * 2]
-    assert_same_rows(tuples(benchmark.matches(docs)), expected)
-    assert_same_rows(benchmark.clean(docs), documents(spark, [*ODD_ROWS, *rows[-2:]]))
+    assert_same_rows(tuples(benchmark.matches(docs)), [*expected, (4, 5, 1, 0, 0, 1)])
+    clean = [row for row in (*ODD_ROWS, *rows[-2:]) if row != (4, "One")]
+    assert_same_rows(benchmark.clean(docs), documents(spark, clean))
 
 
 def test_no_items_or_no_documents(spark, no_documents):
@@ -100,11 +156,10 @@ def test_no_items_or_no_documents(spark, no_documents):
 
 
 def test_the_query_on_sample_documents(spark, medium_folder):
-    def plain(table, key):
-        rows = read_table(medium_folder, table)
-        return {row[key]: " ".join(by_hand.plain_words(row["text"])) for row in rows}.items()
-
-    items = plain("benchmark", "item_id")
-    held = {(d, i) for d, text in plain("documents", "doc_id") for i, item in items if item in text}
-    found = records(queries.benchmark_matches(spark, medium_folder))
-    assert held and held == {(row["doc_id"], row["item_id"]) for row in found if not row["edits"]}
+    docs, items = (
+        [(row[key], row["text"]) for row in read_table(medium_folder, table)]
+        for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
+    found = [match[:4] for match in tuples(queries.benchmark_matches(spark, medium_folder))]
+    assert found
+    assert_same_rows(found, by_hand.benchmark_matches(docs, items))
