@@ -1,20 +1,18 @@
 """A hidden Markov language model, trained by Baum-Welch on a whole corpus.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text. All
-of them are counted. The most frequent have emission probabilities of their own in every state.
-The others share one symbol, whose probability they divide in proportion to their smoothed counts.
-So the model is a proper distribution over the whole vocabulary and one unknown word, while only a
-bounded part of it is broadcast. The counts of the rare words stay in a table and are joined.
-
-In each iteration every task runs the forward-backward recursions over its texts and sends one
-table of expected counts. Spark adds those up, and the next model is their normalised sum.
+Every training word has emissions of its own in every state. They stay in a table, sharded by word,
+that is never collected or broadcast. In each iteration, every block of texts is sent the emissions
+of its distinct words, runs the forward-backward recursions, and sends their expected counts back.
+Each shard adds up what it receives. The blocks stay where they are stored, and only the start and
+transition counts reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,244 +20,248 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.kernels.arrays import bounds_of, list_array, struct_array
+from storepulse.llm.kernels.arrays import flat_lists, list_array, mix
+from storepulse.llm.kernels.emissions import SMOOTHING, Chain, decode, encode
 from storepulse.llm.kernels.hidden_markov import HiddenMarkov
-from storepulse.llm.kernels.strings import bytes_of, pieces, split_words, strings_from, word_numbers
-from storepulse.llm.tasks import (
-    BATCH_BYTES,
-    bounded_sample,
-    over_texts,
-    prepare_session,
-    share,
-    whole_text,
-)
-from storepulse.operators.skew import HotKeys
-from storepulse.storage.scratch import stage
-
-_SMOOTHING = 0.5
-_RARE = 0
-# No word is empty, so the empty string stands for the end of a text.
-_END = ""
-_MAX_SYMBOL_BYTES = 64
-_MIN_SYMBOL_COUNT = 2
-# Counting and the forward recursion gain from many texts at a time, so they take whole batches.
-_TOKENIZED_BYTES = BATCH_BYTES * 3 // 2
-# Splitting into words makes several copies of a text, so a batch is split in smaller pieces.
-_SPLIT_BYTES = 2 << 20
-
-# A word's occurrences are shared among the states as if it had this many more, spread evenly.
-_PRIOR_OCCURRENCES = 2.0
-_INITIAL_STAY = 0.9
+from storepulse.llm.kernels.strings import packed, split_words, unpacked, word_digests, word_numbers
+from storepulse.llm.tasks import bounded_sample, over_shards, over_texts
+from storepulse.llm.token_blocks import TokenBlocks, listed_words, word_lists
+from storepulse.operators.skew import task_count, union_all
+from storepulse.storage.scratch import releasing_shuffles, stage
 
+_TEXT_BYTES_PER_SHARD = 32 << 20
+_SEED_WORDS = 2_000
 
-@dataclass(frozen=True)
-class Symbols:
-    """The tokens that the states emit: symbol 0 is any rare word, and symbol 1 the end of a text.
-
-    `counts` are training counts by symbol, and `rare_mass` is the sum of the smoothed counts of all
-    rare words and the unknown one.
-    """
-
-    words: pa.Array
-    counts: np.ndarray
-    rare_mass: float
-
-    @property
-    def dtype(self) -> np.dtype:
-        """The smallest type that holds a symbol."""
-        return np.min_scalar_type(len(self.words))
-
-    def shares(self) -> np.ndarray:
-        """The unigram probability of each symbol."""
-        masses = np.append(self.rare_mass, self.counts[1:] + _SMOOTHING)
-        return masses / masses.sum()
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """The symbols of all texts, each text's bounds among them, and each text's rare words."""
-        symbols, lengths, rare = zip(*map(self._read_piece, pieces(texts, _SPLIT_BYTES)))
-        return np.concatenate(symbols), bounds_of(np.concatenate(lengths)), pa.concat_arrays(rare)
-
-    def _read_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        words, bounds = split_words(pc.ascii_lower(texts))
-        symbols = word_numbers(words, self.words).astype(self.dtype)
-        is_rare = symbols == _RARE
-        rare = list_array(bounds_of(is_rare)[bounds], words.filter(is_rare))
-        return np.insert(symbols, bounds[1:], 1), np.diff(bounds) + 1, rare
-
-    def pack(self, texts: pa.Array) -> pa.Array:
-        """Each text's symbols as one binary value."""
-        symbols, bounds, _ = self.read(texts)
-        return strings_from(symbols, bounds * self.dtype.itemsize, pa.binary())
-
-    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols and bounds that `pack` stored."""
-        data, bounds = bytes_of(packed)
-        return data.view(self.dtype), bounds // self.dtype.itemsize
+# `sums` is a flat matrix with a column per state. Its rows are the masses, the log likelihood in
+# the first cell, the start counts, and the transition counts.
+_MASSES, _LIKELIHOOD, _START, _TRANSITION = range(4)
+_SHARD = "shard long, counts binary, shares binary, sums array<double>"
+_REPLY = "block long, shard long, places binary, counts binary, shares binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `history` is the training log10 likelihood before each iteration."""
+    """A trained model. `history` is the training log10 likelihood before each iteration.
+
+    `table` has one row for each shard of the vocabulary, with its `words`, `counts` and `shares`.
+    """
 
-    vocabulary: DataFrame
+    table: DataFrame
+    shards: int
+    block_tokens: int
+    chain: Chain
     train_tokens: int
     distinct_tokens: int
-    symbols: Symbols
-    markov: HiddenMarkov
     history: tuple[float, ...]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, states: int = 16, iterations: int = 4, max_symbols: int = 1 << 16
+        cls, docs: DataFrame, states: int = 16, iterations: int = 4, block_tokens: int = 5_000_000
     ) -> LanguageModel:
-        """Learn from every whole `text`. A null text is empty, and a repeated row counts again."""
-        vocabulary = stage(_count_tokens(docs), "vocabulary")
-        total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        symbols = _choose_symbols(vocabulary, total, distinct, max_symbols)
-        packed = over_texts(docs.sparkSession, symbols.pack, "binary", _TOKENIZED_BYTES)
-        sequences = stage(docs.select(packed.alias("symbols")), "symbols")
-
-        markov, history = _seeded_model(sequences, symbols, states), []
-        for _ in range(iterations if total else 0):
-            counts, likelihood = _expected_counts(sequences, symbols, markov)
-            markov = _maximised(counts, symbols.shares())
-            history.append(likelihood)
-        return cls(vocabulary, total, distinct, symbols, markov, tuple(history))
+        """Learn from every whole `text`. A null text is empty, and a repeated row counts again.
+
+        Each state starts out leaning to the commonest words of one text. `block_tokens` bounds what
+        a task holds, and changes the model only by the rounding of counts that blocks send.
+        """
+        spark, docs = docs.sparkSession, docs.select(F.lit(None).alias("doc_id"), "text")
+        text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+        shards = max(task_count(spark), text_bytes // _TEXT_BYTES_PER_SHARD)
+        blocks = TokenBlocks.of(docs, shards, block_tokens)
+        total = blocks.texts.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
+
+        gather = partial(_gather_words, seeds=_seeds(docs, states), states=states, total=total)
+        returns = f"{_SHARD}, words string, size long, block long, places binary"
+        with releasing_shuffles(spark):
+            gathered = stage(over_shards(blocks.word_lists, gather, returns), "vocabulary")
+            table = vocabulary = gathered.where("block IS NULL")
+            requests = gathered.where("block IS NOT NULL").select("shard", "block", "places")
+            chain, history = Chain.initial(_summed(table, states)[_MASSES]), []
+            for _ in range(iterations if total else 0):
+                table = stage(_iterated(table, requests, blocks.texts, chain), "emissions")
+                sums = _summed(table, states)
+                chain = chain.maximised(sums[_START], sums[_TRANSITION:], sums[_MASSES])
+                history.append(float(sums[_LIKELIHOOD, 0]))
+
+        distinct = vocabulary.selectExpr("coalesce(sum(size), 0)").first()[0]
+        words = vocabulary.select("shard", "words")
+        table = table.select("shard", "counts", "shares").join(words.hint("merge"), "shard")
+        return cls(table, shards, block_tokens, chain, total, distinct, tuple(history))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens`, `n_known` and two log10 probabilities of the whole text.
 
-        `score` is this model's, summed over all paths of states, and `base_score` that of the
-        unigram model with half a count added to every token. A null or empty text is its end token
-        alone. Scaling keeps texts of any length from underflowing. Every input row gives one row,
-        whatever its id, repeated rows too. Other columns are ignored, and no documents give no
-        rows. A model without training texts knows no token.
+        `score` is this model's, and `base_score` that of the unigram model with half a count added
+        to every token. All paths of states are summed, so ties among them need no rule. A null or
+        empty text is its end token alone. Scaling keeps texts of any length from underflowing.
+        Every input row gives one row, whatever its id, repeated rows too. Other columns are
+        ignored, and no documents give no rows. A model without training texts knows no token.
         """
-        returns = (
-            "n_tokens long, n_known long, log_counts double, markov double, rare array<string>"
-        )
-        kernel = partial(_score_texts, symbols=self.symbols, markov=self.markov)
-        parts = over_texts(docs.sparkSession, kernel, returns, _TOKENIZED_BYTES)
-        scored = docs.select("doc_id", parts.alias("parts"))
-        scored = scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "parts.*")
-        scored = stage(scored, "scores")
-
-        rare = scored.select("row", F.explode("rare").alias("word"))
-        counted = HotKeys.find(rare, ["word"]).join(rare, self.vocabulary, ["word"], "left")
-        rare_sums = counted.groupBy("row").agg(
-            F.expr("count(*) AS n_rare"),
-            F.expr("count(count) AS n_rare_known"),
-            F.expr(f"sum(log10(coalesce(count, 0) + {_SMOOTHING}D)) AS rare_log_counts"),
-        )
-        joined = scored.drop("rare").join(rare_sums, "row", "left").fillna(0, rare_sums.columns)
-        log_total = float(np.log10(self.train_tokens + _SMOOTHING * (self.distinct_tokens + 1)))
-        log_rare_total = float(np.log10(self.symbols.rare_mass))
-        rare_logs = F.col("rare_log_counts")
-        return joined.select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
-            (F.col("log_counts") + rare_logs - F.col("n_tokens") * log_total).alias("base_score"),
-            (F.col("markov") + rare_logs - F.col("n_rare") * log_rare_total).alias("score"),
-        )
-
-
-def _count_tokens(docs: DataFrame) -> DataFrame:
-    prepare_session(docs.sparkSession)
-
-    def count_piecewise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pieces(batch.column(0), _TOKENIZED_BYTES):
-                split = [split_words(pc.ascii_lower(few))[0] for few in pieces(texts, _SPLIT_BYTES)]
-                words, counts = pa.chunked_array(split).value_counts().flatten()
-                yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
-                yield pa.record_batch({"word": [_END], "count": [len(texts)]})
-
-    counts = docs.select(whole_text()).mapInArrow(count_piecewise, "word string, count long")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _choose_symbols(vocabulary: DataFrame, total: int, distinct: int, max_symbols: int) -> Symbols:
-    is_end = F.col("word") == _END
-    fits = F.expr(f"count >= {_MIN_SYMBOL_COUNT} AND octet_length(word) <= {_MAX_SYMBOL_BYTES}")
-    eligible, size = vocabulary.where(is_end | fits), max(max_symbols - 1, 1)
-    # Without a floor on the count, every partition would hand on a full list of its own.
-    top_counts = eligible.groupBy(F.col("count").alias("n")).count().orderBy(F.desc("n")).take(size)
-    taken = bounds_of([words for _, words in top_counts])
-    floor = min((n for (n, _), before in zip(top_counts, taken) if before < size), default=0)
-    frequent = eligible.where(is_end | (F.col("count") >= floor))
-    chosen = frequent.orderBy(is_end.desc(), F.desc("count"), "word").limit(size).toArrow()
-
-    counts = chosen["count"].to_numpy()
-    rare_mass = float(total - counts.sum() + _SMOOTHING * (distinct - len(counts) + 1))
-    if not total:
-        return Symbols(pa.array([_END]), np.zeros(2, np.int64), rare_mass)
-    return Symbols(chosen["word"].combine_chunks(), np.append(0, counts), rare_mass)
-
-
-def _seeded_model(sequences: DataFrame, symbols: Symbols, states: int) -> HiddenMarkov:
-    """States that tend to stay, each leaning to the words of one training text."""
-    shares = symbols.shares()
-    emission = shares[:, None] * np.random.default_rng(0).uniform(0.9, 1.1, (len(shares), states))
-    seeds = bounded_sample(sequences, states, "symbols").toArrow()["symbols"].combine_chunks()
-    seen, bounds = symbols.unpack(seeds)
-    for state, text in enumerate(np.split(seen, bounds[1:])[:-1]):
-        emission[:, state] += np.bincount(text, minlength=len(shares)) / len(text)
-    transition = _INITIAL_STAY * np.eye(states) + (1 - _INITIAL_STAY) / states
-    return HiddenMarkov(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
-
-
-def _count_table(like: HiddenMarkov) -> tuple[np.ndarray, HiddenMarkov]:
-    """Zero counts, as views of one matrix whose first cell is for the log likelihood."""
-    symbols, states = like.emission.shape
-    table = np.zeros((2 + states + symbols, states))
-    return table, HiddenMarkov(table[1], table[2 : 2 + states], table[2 + states :])
-
-
-def _expected_counts(
-    sequences: DataFrame, symbols: Symbols, markov: HiddenMarkov
-) -> tuple[HiddenMarkov, float]:
-    shared = share(sequences.sparkSession, (symbols, markov))
-    columns = [f"state_{state}" for state in range(len(markov.start))]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, model = shared.value
-        table, counts = _count_table(model)
-        for batch in batches:
-            table[0, 0] += model.add_expected_counts(counts, *alphabet.unpack(batch.column(0)))
-        seen = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch([seen, *table[seen].T.astype(np.float32)], ["line", *columns])
-
-    schema = ", ".join(["line long", *(f"{column} float" for column in columns)])
-    sums = sequences.mapInArrow(count_partition, schema).groupBy("line").sum(*columns).toArrow()
-    shared.unpersist()
-    table, counts = _count_table(markov)
-    table[sums["line"].to_numpy()] = np.column_stack([c.to_numpy() for c in sums.columns[1:]])
-    return counts, float(table[0, 0])
-
-
-def _maximised(counts: HiddenMarkov, shares: np.ndarray) -> HiddenMarkov:
-    """The maximisation step, smoothed so that no text has probability zero."""
-    start, transition = counts.start + _SMOOTHING, counts.transition + _SMOOTHING
-    visits = counts.emission.sum(axis=0) + _SMOOTHING
-    by_state = counts.emission + _PRIOR_OCCURRENCES * visits / visits.sum()
-    emission = by_state * (shares / by_state.sum(axis=1))[:, None]
-    return HiddenMarkov(
-        start / start.sum(),
-        transition / transition.sum(axis=1, keepdims=True),
-        np.ascontiguousarray(emission / emission.sum(axis=0)),
+        blocks = TokenBlocks.of(docs, self.shards, self.block_tokens)
+        replies = over_shards(union_all([self.table, blocks.word_lists]), _reply_by_word, _REPLY)
+        smoothed_total = self.train_tokens + SMOOTHING * (self.distinct_tokens + 1)
+        kernel = partial(_score_block, chain=self.chain, smoothed_total=smoothed_total)
+        return _over_blocks(blocks.texts, replies, kernel, _SCORES)
+
+    def emissions(self) -> DataFrame:
+        """Each training `word`, its `count` and its `emission` in each state. The end is ''."""
+        chain = self.chain
+
+        def unfolded(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+            counts, shares = _counts_and_shares(shard)
+            emission = chain.over(counts, shares, np.float64).emission
+            rows = list_array(np.arange(len(counts) + 1) * chain.states, emission.ravel())
+            words = listed_words(shard["words"])[0]
+            yield pa.record_batch({"word": words, "count": counts, "emission": rows})
+
+        return over_shards(self.table, unfolded, "word string, count long, emission array<double>")
+
+
+def _seeds(docs: DataFrame, states: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For some texts, the ascending hashes of their commonest words, and those words' shares."""
+    sample = bounded_sample(docs, states, "text")
+    lists = sample.select(over_texts(docs.sparkSession, _commonest_words, "array<long>")).collect()
+    halves = (np.reshape(listed, (2, -1)) for (listed,) in sorted(lists) if listed)
+    return [(digests.view(np.uint64), counts / counts.sum()) for digests, counts in halves]
+
+
+def _commonest_words(texts: pa.Array) -> pa.Array:
+    words, bounds = split_words(pc.ascii_lower(texts))
+    digests, lists = word_digests(words), []
+    for low, high in pairwise(bounds):
+        distinct, counts = np.unique(digests[low:high], return_counts=True)
+        kept = np.sort(np.argsort(-counts, kind="stable")[:_SEED_WORDS])
+        lists.append(np.append(distinct[kept].view(np.int64), counts[kept]))
+    return pa.array(lists, pa.list_(pa.int64()))
+
+
+def _gather_words(lists: pa.Table, seeds: list, states: int, total: int) -> list[pa.RecordBatch]:
+    """A shard's words with their first shares, and the places among them of each block's words."""
+    listed, bounds = listed_words(lists["words"])
+    encoded = listed.dictionary_encode()
+    words, places = encoded.dictionary, encoded.indices.to_numpy()
+    counts = np.bincount(places, unpacked(lists["counts"], np.uint32)[0]).astype(np.int64)
+
+    digests = word_digests(words)
+    noise = 0.9 + 0.2 * (mix(digests[:, None], np.arange(states), 0) / 2.0**64)
+    weights = noise * ((counts + SMOOTHING) / total)[:, None]
+    for state, (common, frequencies) in enumerate(seeds):
+        at = np.minimum(np.searchsorted(common, digests), len(common) - 1)
+        weights[:, state] += frequencies[at] * (common[at] == digests)
+
+    row = _shard_row(lists, counts, encode(weights), np.zeros((_TRANSITION + states, states)))
+    row |= {"words": word_lists(words, [0, len(words)]), "size": [len(words)]}
+    requests = {"shard": lists["shard"], "block": lists["block"], "places": packed(places, bounds)}
+    return pa.concat_tables(map(pa.table, (row, requests)), promote_options="default").to_batches()
+
+
+def _iterated(table: DataFrame, requests: DataFrame, texts: DataFrame, chain: Chain) -> DataFrame:
+    """The table after one iteration of Baum-Welch."""
+    held = table.select("shard", "counts", "shares")
+    replies = over_shards(union_all([held, requests]), _reply_by_place, _REPLY)
+    expect = partial(_expect, chain=chain)
+    expected = _over_blocks(texts, replies, expect, f"{_SHARD}, places binary")
+    return over_shards(expected, partial(_maximise, chain=chain), _SHARD)
+
+
+def _over_blocks(texts: DataFrame, replies: DataFrame, kernel: Callable, returns: str) -> DataFrame:
+    def block_kernel(own: pa.Table, received: pa.Table) -> pa.Table:
+        return kernel(own, received.sort_by("shard"))
+
+    blocks = texts.groupBy("block").cogroup(replies.groupBy("block"))
+    return blocks.applyInArrow(block_kernel, returns)
+
+
+def _reply_by_place(rows: pa.Table) -> list[pa.RecordBatch]:
+    held, asked = rows.filter(rows["block"].is_null()), rows.filter(rows["block"].is_valid())
+    return _replies(asked, *unpacked(asked["places"], np.int32), *_counts_and_shares(held))
+
+
+def _reply_by_word(rows: pa.Table) -> list[pa.RecordBatch]:
+    """Like `_reply_by_place`, for words that may be unknown. Those get a count of 0."""
+    held, asked = rows.filter(rows["block"].is_null()), rows.filter(rows["block"].is_valid())
+    words, bounds = listed_words(asked["words"])
+    counts, shares = _counts_and_shares(held)
+    places = word_numbers(words, listed_words(held["words"])[0])
+    return _replies(asked, places, bounds, np.append(0, counts), np.pad(shares, ((1, 0), (0, 0))))
+
+
+def _replies(
+    asked: pa.Table, places: np.ndarray, bounds: np.ndarray, counts: np.ndarray, shares: np.ndarray
+) -> list[pa.RecordBatch]:
+    """Each block's counts, and the shares of its known words."""
+    known = np.flatnonzero(counts[places])
+    columns = {name: asked[name] for name in ("block", "shard")}
+    columns |= {"places": packed(places, bounds), "counts": packed(counts[places], bounds)}
+    columns["shares"] = packed(shares[places[known]], np.searchsorted(known, bounds))
+    return pa.table(columns).to_batches()
+
+
+def _expect(texts: pa.Table, replies: pa.Table, chain: Chain) -> pa.Table:
+    """A block's expected counts, in one row for each shard of its words."""
+    symbols, bounds = unpacked(texts["symbols"], np.uint32)
+    model = chain.over(*_counts_and_shares(replies), np.float32)
+    sums = np.zeros((_TRANSITION + chain.states, chain.states))
+    counts = HiddenMarkov(sums[_START], sums[_TRANSITION:], np.zeros(model.emission.shape))
+    sums[_LIKELIHOOD, 0] = model.add_expected_counts(counts, symbols, bounds)
+
+    cuts = unpacked(replies["places"], np.int32)[1]
+    # The counts of the chain travel with one of the rows, a different one from block to block.
+    carrier = len(symbols) % len(replies)
+    return pa.table(
+        {
+            "shard": replies["shard"],
+            "counts": packed(np.bincount(symbols), cuts),
+            "shares": packed(encode(counts.emission), cuts),
+            "sums": list_array((np.arange(len(cuts)) > carrier) * sums.size, sums.ravel()),
+            "places": replies["places"],
+        }
     )
 
 
-def _score_texts(texts: pa.Array, symbols: Symbols, markov: HiddenMarkov) -> pa.Array:
-    seen, bounds, rare = symbols.read(texts)
-    log_counts = np.append(0, np.log10(symbols.counts[1:] + _SMOOTHING))
-    return struct_array(
+def _maximise(received: pa.Table, chain: Chain) -> Iterator[pa.RecordBatch]:
+    places = unpacked(received["places"], np.int32)[0].astype(np.intp)
+    occurrences, shares = _counts_and_shares(received)
+    by_state = decode(shares, occurrences, np.float32).T
+    expected = np.column_stack([np.bincount(places, column) for column in by_state])
+    counts = np.bincount(places, occurrences).astype(np.int64)
+    sums = flat_lists(received["sums"])[0].reshape(-1, _TRANSITION + chain.states, chain.states)
+    row = _shard_row(received, counts, chain.smoothed_shares(expected), sums.sum(axis=0))
+    yield pa.record_batch(row)
+
+
+def _score_block(
+    texts: pa.Table, replies: pa.Table, chain: Chain, smoothed_total: float
+) -> pa.Table:
+    symbols, bounds = unpacked(texts["symbols"], np.uint32)
+    counts = unpacked(replies["counts"], np.int64)[0]
+    shares = np.zeros((len(counts), chain.states), np.uint8)
+    shares[counts > 0] = unpacked(replies["shares"], np.uint8)[0].reshape(-1, chain.states)
+    unigrams = np.log10((counts + SMOOTHING) / smoothed_total)
+    return pa.table(
         {
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(symbols.counts[seen] > 0, bounds[:-1], dtype=np.int64),
-            "log_counts": np.add.reduceat(log_counts[seen], bounds[:-1]),
-            "markov": markov.log10_likelihoods(seen, bounds),
-            "rare": rare,
+            "doc_id": texts["doc_id"],
+            "n_tokens": texts["n_tokens"],
+            "n_known": np.add.reduceat((counts > 0)[symbols], bounds[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(unigrams[symbols], bounds[:-1]),
+            "score": chain.over(counts, shares, np.float64).log10_likelihoods(symbols, bounds),
         }
     )
+
+
+def _counts_and_shares(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    counts, shares = unpacked(rows["counts"], np.int64)[0], unpacked(rows["shares"], np.uint8)[0]
+    return counts, shares.reshape(len(counts), len(shares) // max(len(counts), 1))
+
+
+def _shard_row(rows: pa.Table, counts: np.ndarray, shares: np.ndarray, sums: np.ndarray) -> dict:
+    sums[_MASSES] = decode(shares, counts + SMOOTHING).sum(axis=0)
+    packs = {"counts": packed(counts), "shares": packed(shares)}
+    return {"shard": [rows["shard"][0].as_py()], **packs, "sums": [sums.ravel()]}
+
+
+def _summed(table: DataFrame, states: int) -> np.ndarray:
+    cells = table.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).toArrow()
+    sums = np.zeros((_TRANSITION + states, states))
+    sums.put(*(column.to_numpy() for column in cells.columns))
+    return sums

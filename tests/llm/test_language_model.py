@@ -77,27 +77,73 @@ def assert_base_scores(scored, rows, score):
         assert got == (*wanted[:3], pytest.approx(wanted[3], rel=1e-9))
 
 
-def test_odd_rows_with_most_words_rare(spark, hot_keys):
-    model = LanguageModel.fit(documents(spark, ODD_ROWS), states=2, iterations=2, max_symbols=40)
+def plain_scorer(model):
+    """A function from a text to its log10 probability, by a forward pass over the whole table."""
+    table = {word: np.array(emission) for word, _, emission in tuples(model.emissions())}
+    assert sum(table.values()) + model.chain.unknown == pytest.approx(1, abs=1e-9)
+
+    def score(text):
+        prior, total = model.chain.start, 0.0
+        for token in [*by_hand.lower_words(text), ""]:
+            joint = prior * table.get(token, model.chain.unknown)
+            prior = joint @ model.chain.transition / joint.sum()
+            total += np.log10(joint.sum())
+        return total
+
+    return score
+
+
+def test_odd_rows_in_many_blocks(spark):
+    model = LanguageModel.fit(documents(spark, ODD_ROWS), states=2, iterations=2, block_tokens=100)
     assert model.history[0] < model.history[1]
     rows = [*ODD_ROWS, (20, "AGAIN one unseen"), (21, "unseen " * 50 + prose(21, 50))]
     scored = tuples(model.score(documents(spark, rows)))
     assert_base_scores(scored, rows, by_hand.unigram_scorer([text for _, text in ODD_ROWS]))
     assert all(-np.inf < line[4] < 0 for line in scored)
-
-    # A word with a symbol of its own, a rare word seen once, an unknown word, and the end.
-    sequence = [model.symbols.words.to_pylist().index("again") + 1, 0, 0, 1]
-    chance = sum(chance for _, chance in paths(model.markov, sequence))
-    expected = np.log10(chance * 1.5 * 0.5 / model.symbols.rare_mass**2)
-    assert [line[4] for line in scored if line[0] == 20] == [pytest.approx(expected)]
-    assert model.markov.emission.sum(axis=0) == pytest.approx(1)
+    plain = map(plain_scorer(model), (text for _, text in rows))
+    assert sorted(line[4] for line in scored) == pytest.approx(sorted(plain), rel=1e-9)
+
+
+def test_an_iteration_over_many_blocks_equals_one_on_a_single_machine(spark):
+    rows = [(n, " ".join(word[:2] for word in prose(n, 80).split())) for n in range(40)]
+    before, after = (
+        LanguageModel.fit(documents(spark, rows), states=3, iterations=n, block_tokens=300)
+        for n in (0, 1)
+    )
+    words, counts, emission = map(np.array, zip(*sorted(tuples(before.emissions()))))
+    texts = [np.searchsorted(words, [*by_hand.lower_words(text), ""]) for _, text in rows]
+    expected = HiddenMarkov(*map(np.zeros, (3, (3, 3), emission.shape)))
+    model = HiddenMarkov(before.chain.start, before.chain.transition, emission)
+    flat = np.concatenate(texts), bounds_of(list(map(len, texts)))
+    assert after.history == pytest.approx([model.add_expected_counts(expected, *flat)], rel=1e-6)
+
+    moves = expected.transition + 0.5
+    assert after.chain.transition == pytest.approx(moves / moves.sum(1, keepdims=True), rel=1e-4)
+    shares = expected.emission + 2 * before.chain.masses / before.chain.masses.sum()
+    weights = shares * ((counts + 0.5) / shares.sum(axis=1))[:, None]
+    learned = np.array([row[2] for row in sorted(tuples(after.emissions()))])
+    # A share is rounded to a sixteenth of an octave when it is sent, and again when it is stored.
+    assert learned == pytest.approx(weights / weights.sum(axis=0), rel=0.05)
+
+
+def test_the_rarest_words_of_a_large_vocabulary_have_states_of_their_own(spark):
+    def text(n):
+        return " ".join(f"{'xy'[n % 2]}{at % 3} rare{n}-{at}" for at in range(700))
+
+    model = LanguageModel.fit(documents(spark, [(n, text(n)) for n in range(100)]), states=4)
+    table = {word: emission for word, _, emission in tuples(model.emissions())}
+    assert len(table) == model.distinct_tokens == 70_007
+    for rare, own, other in (("rare98-5", "x0", "y0"), ("rare99-5", "y0", "x0")):
+        state = np.argmax(table[rare])
+        assert table[own][state] > 100 * table[other][state]
 
 
 def test_a_model_of_nothing(spark, no_documents):
     model = LanguageModel.fit(no_documents)
     assert tuples(model.score(no_documents)) == []
     ((*counts, score),) = tuples(model.score(documents(spark, [(1, "two words")])))
-    assert counts == [1, 3, 0, pytest.approx(0)] and -np.inf < score < 0
+    # The unknown word is the only one, so it is certain under both models.
+    assert counts == [1, 3, 0, pytest.approx(0)] and score == pytest.approx(0)
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, small_folder):
