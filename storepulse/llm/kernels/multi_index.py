@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -12,7 +13,7 @@ from storepulse.llm.kernels.arrays import bounds_of, ranges
 MAX_BITS = 64
 
 _ROTATION_STEPS = 30
-_MAX_SUBSTRING_BITS = 16
+_MAX_SUFFIX_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -50,39 +51,78 @@ class Quantizer:
         return np.bitwise_or.reduce(sides << np.arange(self.bits, dtype=np.uint64), axis=1)
 
 
-class MultiIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+@dataclass(frozen=True)
+class Substrings:
+    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012), with tables that span a cluster.
 
-    Codes are split into m substrings, and each has a hash table. If the radii at which the tables
-    are probed, each plus one, add up to more than r, no code within r bits can escape them all.
+    Codes are split into substrings, and each has a hash table. If the radii at which the tables are
+    probed, each plus one, add up to more than r, no code within r bits can escape them all. A table
+    is cut into sections by the leading `prefix_bits` of its substring. Sections are numbered table
+    by table, and a probe goes only to those whose prefix is within its table's radius.
     """
 
-    def __init__(self, codes: np.ndarray, bits: int, radius: int):
-        self._codes, self._radius = codes, radius
-        tables = math.ceil(bits / min(len(codes).bit_length(), _MAX_SUBSTRING_BITS))
+    widths: np.ndarray
+    prefix_bits: int
+
+    @classmethod
+    def plan(cls, bits: int, rows: int, sections: int) -> Substrings:
+        """Substrings of about log2(rows) bits, and about so many sections for each table."""
+        prefix_bits = (sections - 1).bit_length()
+        tables = math.ceil(bits / min(max(rows, 1).bit_length(), prefix_bits + _MAX_SUFFIX_BITS))
         widths = (bits + np.arange(tables)) // tables
-        radii = (radius + 1 + np.arange(tables)) // tables - 1
-        self._shifts = bounds_of(widths)[:-1, None].astype(np.uint64)
-        self._masks = ((1 << widths) - 1)[:, None].astype(np.uint64)
-        # The tables share one array of buckets, in which a key's high bits name its table.
-        self._table_keys = np.arange(tables)[:, None] << widths.max()
-
-        keys = self._keys(codes).ravel()
-        self._rows = np.argsort(keys, kind="stable") % len(codes)
-        self._buckets = bounds_of(np.bincount(keys, minlength=tables << widths.max()))
-        flips = [
-            np.flatnonzero(np.bitwise_count(np.arange(1 << width)) <= within)
-            for width, within in zip(widths, radii)
-        ]
-        self._flips, self._probes = np.concatenate(flips), [len(f) for f in flips]
-
-    def within_radius(self, code: np.uint64) -> np.ndarray:
-        """The rows of all codes that differ from `code` in at most the radius, in order."""
-        probed = np.repeat(self._keys(code), self._probes) ^ self._flips
+        return cls(widths, min(prefix_bits, int(widths.min())))
+
+    @property
+    def count(self) -> int:
+        """The number of sections of all tables."""
+        return len(self.widths) << self.prefix_bits
+
+    def radii(self, radius: int) -> np.ndarray:
+        """The radius at which each table is probed; -1 if it isn't needed."""
+        return (radius + 1 + np.arange(len(self.widths))) // len(self.widths) - 1
+
+    def split(self, codes: np.ndarray) -> np.ndarray:
+        """The substrings, as [table, code]."""
+        shifts, widths = bounds_of(self.widths)[:-1, None], self.widths[:, None]
+        return codes.view(np.int64) >> shifts & (1 << widths) - 1
+
+    def sections(self, codes: np.ndarray) -> np.ndarray:
+        """The sections that hold the codes, as [table, code]."""
+        prefixes = self.split(codes) >> self.widths[:, None] - self.prefix_bits
+        return np.arange(len(self.widths))[:, None] << self.prefix_bits | prefixes
+
+    def probed_sections(self, codes: np.ndarray, radius: int) -> np.ndarray:
+        """For each code, the sections that a search within the radius must visit."""
+        flips = [_flips(self.prefix_bits, within) for within in self.radii(radius).tolist()]
+        own = np.repeat(self.sections(codes).T, list(map(len, flips)), axis=1)
+        return own ^ np.concatenate(flips)
+
+
+class Section:
+    """The buckets of one section, by the rest of the substring."""
+
+    def __init__(self, substrings: Substrings, number: int, codes: np.ndarray):
+        self._substrings, self._codes = substrings, codes
+        self._table, self._prefix = divmod(number, 1 << substrings.prefix_bits)
+        self._bits = int(substrings.widths[self._table]) - substrings.prefix_bits
+        keys = substrings.split(codes)[self._table] & (1 << self._bits) - 1
+        self._rows = np.argsort(keys, kind="stable")
+        self._buckets = bounds_of(np.bincount(keys, minlength=1 << self._bits))
+
+    def within_radius(self, code: np.uint64, radius: int) -> np.ndarray:
+        """In order, the rows within the radius that this table finds and no earlier one does."""
+        radii = self._substrings.radii(radius)
+        own = int(self._substrings.split(np.array([code]))[self._table, 0])
+        prefix, key = divmod(own, 1 << self._bits)
+        left = int(radii[self._table]) - (prefix ^ self._prefix).bit_count()
+        probed = key ^ _flips(self._bits, left)
         low = self._buckets[probed]
         rows = self._rows[ranges(low, self._buckets[probed + 1] - low)]
-        rows = np.sort(rows[np.bitwise_count(self._codes[rows] ^ code) <= self._radius])
-        return rows[np.diff(rows, prepend=-1) > 0]
+        rows = rows[np.bitwise_count(self._codes[rows] ^ code) <= radius]
+        escapes = np.bitwise_count(self._substrings.split(self._codes[rows] ^ code)).T > radii
+        return np.sort(rows[escapes[:, : self._table].all(axis=1)])
+
 
-    def _keys(self, codes: np.ndarray | np.uint64) -> np.ndarray:
-        return (codes >> self._shifts & self._masks).astype(np.int64) | self._table_keys
+@cache
+def _flips(bits: int, most: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)).astype(np.int64) <= most)

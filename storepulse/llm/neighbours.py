@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by multi-index hashing.
 
-Every vector gets a learned binary code. The rows are dealt into shards and the queries into blocks,
-both of bounded size. For each shard and block, a task indexes the substrings of the codes, probes
-them for every code within the Hamming radius of a query, and ranks those rows by their exact
-distance. Only the best k of each task are merged. No vectors but the bounded sample are collected.
+Every vector gets a learned binary code. The hash tables of the codes' substrings hold row numbers
+and codes only, and are partitioned by key. A query probes the sections that can hold a code within
+its Hamming radius. The rows found are then ranked by their exact distance, by the task that holds
+their page of vectors. So a search shuffles each vector once, however many queries there are.
 
 The radius is measured rather than guessed: it is the least that reaches the target recall for
 sampled queries, against their true neighbours among all rows.
@@ -12,22 +12,27 @@ sampled queries, against their true neighbours among all rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.kernels.multi_index import MAX_BITS, MultiIndex, Quantizer
-from storepulse.llm.tasks import bounded_sample, share
+from storepulse.llm.kernels.arrays import bounds_of, bounds_of_equal, flat_lists, list_array, ranges
+from storepulse.llm.kernels.multi_index import MAX_BITS, Quantizer, Section, Substrings
+from storepulse.llm.kernels.strings import packed, unpacked
+from storepulse.llm.tasks import Answerer, bounded_sample, probe_shards, share
 from storepulse.operators.skew import union_all
 from storepulse.storage.scratch import stage
 
+_QUERY = ("query", "vec_id", "embedding", "code")
 _HITS = "query long, query_id long, vec_id long, score double, bits int"
-_BLOCK_QUERIES = 4_096
+_ENTRY_BYTES = 64
+_QUERIES_AT_A_TIME = 64
 
 
 @dataclass(frozen=True)
@@ -35,12 +40,14 @@ class VectorIndex:
     """Coded rows of `vec_id` and `embedding`, to be searched by Euclidean distance.
 
     A row takes no part, as a query or as a neighbour, if its id is null, or its vector is null,
-    zero, holds a null or non-finite number, or isn't of the table's most common length. Repeated
-    rows are neighbours once each. Other columns are ignored, and an empty index finds nothing.
+    zero, or holds a null or non-finite number. Codes are learned for the table's most common
+    length, and a vector of any other length is compared exactly with all of its own. Repeated rows
+    are neighbours once each. Other columns are ignored, and an empty index finds nothing.
     """
 
     rows: DataFrame
     size: int
+    pages: int
     quantizer: Quantizer
     radius: int
     shard_bytes: int
@@ -59,16 +66,22 @@ class VectorIndex:
 
         The radius is set so that `sample_queries` rows find `target_recall` of their `k` nearest.
         """
-        lengths = _usable(embeddings).groupBy(F.size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-        vectors = _usable(embeddings, commonest.length if commonest else 1)
-        sample = bounded_sample(vectors, sample_rows, "vec_id", "embedding").toArrow()
-        quantizer = Quantizer.fit(_matrix(sample) if commonest else np.ones((1, 1)), MAX_BITS)
-        rows = _coded(vectors, quantizer)
-        index = cls(rows, rows.count(), quantizer, quantizer.bits, shard_bytes)
-
-        truth = index.exact_search(bounded_sample(rows, sample_queries, "vec_id", "code"), k)
-        distances = truth.select("bits").toArrow()["bits"].to_numpy()
+        vectors = _usable(embeddings)
+        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+        commonest, numbers = lengths.selectExpr(
+            "max(struct(count, length))", "coalesce(sum(count * (length + 8)), 0)"
+        ).first()
+        size, length = commonest or (0, 1)
+        is_coded = F.size("embedding") == length
+        sample = bounded_sample(vectors.where(is_coded), sample_rows, "vec_id", "embedding")
+        quantizer = Quantizer.fit(_matrix(sample.toArrow()) if size else np.ones((1, 1)), MAX_BITS)
+
+        cores = embeddings.sparkSession.sparkContext.defaultParallelism
+        rows, pages = _coded(vectors, quantizer), max(cores, math.ceil(8 * numbers / shard_bytes))
+        rows = rows.withColumn("page", F.pmod(F.xxhash64("row"), pages))
+        index = cls(rows, size, pages, quantizer, quantizer.bits, shard_bytes)
+        trials = bounded_sample(rows.where(is_coded), sample_queries, "vec_id", "code")
+        distances = index.exact_search(trials, k).select("bits").toArrow()["bits"].to_numpy()
         if not len(distances):
             return index
         return replace(index, radius=int(np.quantile(distances, target_recall, method="higher")))
@@ -81,19 +94,21 @@ class VectorIndex:
         the radius, the radius grows until it has, or until all rows are within it.
         """
         pending, radius, answers = self._prepared(queries), self.radius, []
-        while radius < self.quantizer.bits:
-            hits = stage(self._nearest(pending, k, radius), "neighbours")
+        is_coded = F.isnotnull("code")
+        while radius < self.quantizer.bits and not pending.where(is_coded).isEmpty():
+            hits = self._ranked(self._candidates(pending.where(is_coded), k, radius), k)
+            hits = stage(hits, "neighbours")
             answered = hits.where(F.col("rank") == k).select("query")
             pending = stage(pending.join(answered, "query", "left_anti"), "queries")
-            if pending.isEmpty():
-                return union_all([*answers, hits]).drop("query")
             answers.append(hits.join(answered, "query", "left_semi"))
             radius += 1 << len(answers)
-        return union_all([*answers, self._nearest(pending, k, self.quantizer.bits)]).drop("query")
+        if not answers or not pending.isEmpty():
+            answers.append(self._ranked(self._whole_pages(pending), k))
+        return union_all(answers).drop("query")
 
     def exact_search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Like `search`, by the distance to every row."""
-        return self._nearest(self._prepared(queries), k, radius=None).drop("query")
+        return self._ranked(self._whole_pages(self._prepared(queries)), k).drop("query")
 
     def recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the true `k` nearest neighbours that `search` finds; 1 if there are none."""
@@ -105,92 +120,146 @@ class VectorIndex:
         return marked.selectExpr("coalesce(avg(coalesce(found, 0)), 1D)").first()[0]
 
     def _prepared(self, queries: DataFrame) -> DataFrame:
-        distinct = _usable(queries, len(self.quantizer.mean)).distinct()
-        return _coded(distinct, self.quantizer).withColumnRenamed("row", "query")
-
-    def _nearest(self, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
-        """Set every block of queries against every shard, and merge the results."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, math.ceil(queries.count() / _BLOCK_QUERIES))
-        needed = self.size * 8 * (len(self.quantizer.mean) + 8) / self.shard_bytes
-        shards = math.ceil(max(needed, cores / blocks))
-        rows = self.rows.selectExpr(
-            "*",
-            f"pmod(hash(row), {shards}) AS shard",
-            f"explode(sequence(0, {blocks - 1})) AS block",
-        )
-        asked = queries.selectExpr(
-            "*",
-            f"explode(sequence(0, {shards - 1})) AS shard",
-            f"pmod(hash(query), {blocks}) AS block",
-        )
-        bits = self.quantizer.bits
-        index = None if radius is None else partial(MultiIndex, bits=bits, radius=radius)
-
-        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard, block, k, index)
+        return _coded(_usable(queries).distinct(), self.quantizer).withColumnRenamed("row", "query")
+
+    def _candidates(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
+        """Each query once for each page and section, with the packed `rows` within its radius."""
+        spark, shard_rows = queries.sparkSession, max(1, self.shard_bytes // _ENTRY_BYTES)
+        sections = max(2, math.ceil(self.size / shard_rows))
+        substrings = Substrings.plan(self.quantizer.bits, self.size, sections)
+        entries = stage(self._entries(substrings, k), "hash-tables")
+
+        # A crowded section is dealt into several shards, and a probe visits each of them.
+        counts = entries.groupBy("section").count().toArrow()
+        shards = np.zeros(substrings.count, np.int64)
+        shards[counts["section"].to_numpy()] = -(-counts["count"].to_numpy() // shard_rows)
+        directory = share(spark, (bounds_of(shards), shards))
+
+        @F.arrow_udf("long")
+        def home(sections: pa.Array, salts: pa.Array) -> pa.Array:
+            first, count = (values[sections.to_numpy()] for values in directory.value)
+            return pa.array(first + salts.to_numpy() % count)
+
+        @F.arrow_udf("array<long>")
+        def visited(codes: pa.Array) -> pa.Array:
+            probed = substrings.probed_sections(codes.to_numpy(), radius)
+            first, count = (values[probed] for values in directory.value)
+            return list_array(bounds_of(count.sum(axis=1)), ranges(first.ravel(), count.ravel()))
+
+        held = entries.withColumn("shard", home("section", F.hash("row")))
+        shard = F.explode(visited.asNondeterministic()("code")).alias("shard")
+        probes = queries.select(*_QUERY, shard)
+        returns = probes.withColumn("rows", F.lit(None).cast("binary")).schema.toNullable()
+        return probe_shards(held, probes, partial(_open_section, substrings, radius), returns)
+
+    def _entries(self, substrings: Substrings, k: int) -> DataFrame:
+        """`row`, `page` and `code` once for each table, with the `section` that holds them.
+
+        Ties go to the smaller id, so of equal vectors only the first k + 1 ids can be neighbours.
+        """
 
-        cells = rows.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+        @F.arrow_udf("array<long>")
+        def sections(codes: pa.Array) -> pa.Array:
+            own = substrings.sections(codes.to_numpy()).T
+            return list_array(np.arange(len(own) + 1) * own.shape[1], own.ravel())
+
+        coded = self.rows.where("code IS NOT NULL").withColumn("embedding", F.xxhash64("embedding"))
+        copy = F.dense_rank().over(Window.partitionBy("code", "embedding").orderBy("vec_id"))
+        useful = coded.withColumn("copy", copy).where(f"copy <= {k + 1}")
+        section = F.explode(sections.asNondeterministic()("code")).alias("section")
+        return useful.select("row", "page", "code", section)
+
+    def _whole_pages(self, queries: DataFrame) -> DataFrame:
+        page = f"explode(sequence(0L, {self.pages - 1}L)) AS shard"
+        return queries.selectExpr(*_QUERY, page, "X'' AS rows")
+
+    def _ranked(self, candidates: DataFrame, k: int) -> DataFrame:
+        """The `k` nearest of each query's candidates. No `rows` stand for all rows of the page."""
+        pages = self.rows.withColumnRenamed("page", "shard")
+        hits = probe_shards(pages, candidates, partial(_open_page, k), _HITS)
         rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
-        ranked = cells.applyInArrow(search, _HITS).withColumn("rank", rank).where(f"rank <= {k}")
+        ranked = hits.withColumn("rank", rank).where(f"rank <= {k}")
         return ranked.select("query", "query_id", "rank", "vec_id", "score", "bits")
 
 
-def _usable(embeddings: DataFrame, length: int | None = None) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     )
-    return rows if length is None else rows.where(F.size("embedding") == length)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
+    return flat_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
 
 
 def _coded(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
-    """The vectors, stored with their `code` and a `row` number of their own."""
-    shared = share(vectors.sparkSession, quantizer)
+    """The vectors, stored with a `row` number and a `code`, which is null for other lengths."""
+    shared, length = share(vectors.sparkSession, quantizer), len(quantizer.mean)
 
     @F.arrow_udf("long")
     def code(embeddings: pa.Array) -> pa.Array:
-        matrix = _matrix(pa.table({"embedding": embeddings}))
-        return pa.array(shared.value.codes(matrix).view(np.int64))
+        fits = pc.list_value_length(embeddings).to_numpy() == length
+        codes = np.zeros(len(embeddings), np.uint64)
+        codes[fits] = shared.value.codes(flat_lists(embeddings.filter(fits))[0].reshape(-1, length))
+        return pa.array(codes.view(np.int64), mask=~fits)
 
     columns = {"code": code("embedding"), "row": F.monotonically_increasing_id()}
     return stage(vectors.withColumns(columns), "coded-vectors")
 
 
-def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, index: Callable[[np.ndarray], MultiIndex] | None
-) -> pa.Table:
-    hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    shard = shard.sort_by("vec_id")
-    ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    codes, query_codes = (rows["code"].to_numpy().view(np.uint64) for rows in (shard, block))
-    if len(shard) and len(block):
-        vectors, tables = _matrix(shard), index and index(codes)
-        for query, vector in enumerate(_matrix(block)):
-            rows = tables.within_radius(query_codes[query]) if tables else np.arange(len(shard))
-            rows = rows[ids[rows] != query_ids[query]]
-            scores = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
-            best = _least(scores, k)
-            hits.append((np.full(len(best), query), rows[best], scores[best]))
-    queries, rows, scores = map(np.concatenate, zip(*hits))
-    return pa.table(
-        {
-            "query": block["query"].to_numpy()[queries],
-            "query_id": query_ids[queries],
-            "vec_id": ids[rows],
-            "score": scores,
-            "bits": np.bitwise_count(codes[rows] ^ query_codes[queries]).astype(np.int32),
-        }
-    )
-
-
-def _least(scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of the `k` least scores; of equal ones, the first."""
+def _open_section(substrings: Substrings, radius: int, entries: pa.Table) -> Answerer:
+    entries = entries.sort_by("page")
+    rows, pages, codes = (entries[name].to_numpy() for name in ("row", "page", "code"))
+    section = Section(substrings, entries["section"][0].as_py(), codes.view(np.uint64))
+
+    def answer(probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(probes), _QUERIES_AT_A_TIME):
+            queries = probes.slice(at, _QUERIES_AT_A_TIME).select(_QUERY)
+            asked = queries["code"].to_numpy().view(np.uint64)
+            found = [section.within_radius(code, radius) for code in asked]
+            owners = np.repeat(np.arange(len(asked)), list(map(len, found)))
+            found = np.concatenate(found)
+            cuts = bounds_of_equal(pages[found] * len(asked) + owners)
+            columns = *queries.take(owners[cuts[:-1]]).columns, pages[found[cuts[:-1]]]
+            yield pa.record_batch([*columns, packed(rows[found], cuts)], [*_QUERY, "shard", "rows"])
+
+    return answer
+
+
+def _open_page(k: int, page: pa.Table) -> Answerer:
+    page = page.sort_by("row").combine_chunks()
+    lengths, ids = pc.list_value_length(page["embedding"]).to_numpy(), page["vec_id"].to_numpy()
+
+    @cache
+    def of_length(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = np.flatnonzero(lengths == length)
+        vectors = _matrix(page.take(places)) if len(places) else np.zeros((0, length))
+        return places, page["row"].to_numpy()[places], vectors
+
+    def answer(queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vectors, listed = flat_lists(queries["embedding"]), unpacked(queries["rows"], np.int64)
+        vectors, listed = (np.split(values, bounds[1:-1]) for values, bounds in (vectors, listed))
+        hits = []
+        for query, own_id in enumerate(queries["vec_id"].to_pylist()):
+            places, rows, matrix = of_length(len(vectors[query]))
+            near = np.searchsorted(rows, listed[query] if len(listed[query]) else rows)
+            near = near[ids[places[near]] != own_id]
+            scores = np.sqrt(np.square(matrix[near] - vectors[query]).sum(axis=1))
+            best = _least(scores, ids[places[near]], k)
+            hits.append((np.full(len(best), query), places[near[best]], scores[best]))
+        numbers, places, scores = map(np.concatenate, zip(*hits))
+        asked = queries.drop_columns("embedding").take(numbers)
+        differing = pc.bit_wise_xor(asked["code"], page["code"].take(places)).fill_null(0)
+        columns = {"query": asked["query"], "query_id": asked["vec_id"], "vec_id": ids[places]}
+        bits = np.bitwise_count(differing.to_numpy().view(np.uint64)).astype(np.int32)
+        yield pa.record_batch(columns | {"score": scores, "bits": bits})
+
+    return answer
+
+
+def _least(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` least scores; of equal ones, those with the smallest ids."""
     limit = np.partition(scores, k - 1)[k - 1] if len(scores) > k else np.inf
     near = np.flatnonzero(scores <= limit)
-    return near[np.argsort(scores[near], kind="stable")[:k]]
+    return near[np.lexsort((ids[near], scores[near]))[:k]]

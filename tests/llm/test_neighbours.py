@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import neighbours, queries
-from storepulse.llm.kernels.multi_index import MultiIndex, Quantizer
+from storepulse.llm.kernels.multi_index import Quantizer, Section, Substrings
 from storepulse.llm.neighbours import VectorIndex
+from storepulse.llm.tasks import probe_shards
 from tests.llm import by_hand
 from tests.support.compare import assert_same_rows, read_table, records, tuples
 
@@ -21,11 +22,14 @@ def embeddings(spark, rows):
 @pytest.mark.parametrize("bits, rows", [(64, 1), (64, 3_000), (13, 500), (1, 9)])
 def test_probing_finds_exactly_the_codes_within_the_radius(bits, rows):
     codes = np.random.default_rng(0).integers(2**bits, size=rows, dtype=np.uint64)
+    substrings, asked = Substrings.plan(bits, rows, sections=8), codes[:10] ^ np.uint64(1)
+    held = [np.nonzero(substrings.sections(codes) == n)[1] for n in range(substrings.count)]
+    sections = [Section(substrings, n, codes[own]) for n, own in enumerate(held)]
+    assert substrings.probed_sections(asked, 0).shape[1] == 1
     for radius in {0, 1, 5, bits // 3, bits // 2, bits}:
-        index = MultiIndex(codes, bits, radius)
-        for code in codes[:10] ^ np.uint64(1):
-            within = np.flatnonzero(np.bitwise_count(codes ^ code) <= radius)
-            assert index.within_radius(code).tolist() == within.tolist()
+        for code, probed in zip(asked, substrings.probed_sections(asked, radius)):
+            found = np.hstack([held[n][sections[n].within_radius(code, radius)] for n in probed])
+            assert sorted(found) == list(np.flatnonzero(np.bitwise_count(codes ^ code) <= radius))
 
 
 def test_the_learned_rotation_puts_clusters_on_corners():
@@ -50,8 +54,37 @@ def test_odd_vectors_ties_and_a_radius_that_must_grow(spark):
     assert_same_rows(tuples(index.search(table, k=4).drop("bits")), expected)
 
 
-def test_recall_over_many_shards_and_blocks_with_a_hot_vector(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 16)
+def test_each_length_is_searched_among_its_own(spark):
+    flat = [(n, [1.0, float(n)]) for n in range(5)]
+    solid = [(n, [1.0, 0.0, float(n * n)]) for n in range(5, 8)]
+    table = embeddings(spark, flat + solid)
+    expected = [
+        (query_id, rank, vec_id, score)
+        for rows in (flat, solid)
+        for query_id, query in rows
+        for rank, (score, vec_id) in enumerate(by_hand.nearest(rows, query_id, query, 4), start=1)
+    ]
+    assert_same_rows(tuples(VectorIndex.build(table, 4).search(table, 4).drop("bits")), expected)
+
+
+def test_vectors_are_shuffled_once_however_many_queries_there_are(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.normal(size=(300, 32)), 30, axis=0)
+    table = embeddings(spark, list(enumerate(random.normal(vectors, 1e-9).tolist())))
+    index, shuffled = VectorIndex.build(table, shard_bytes=1 << 16), []
+
+    def counting(held, probes, *others):
+        shuffled.append(("embedding" in held.columns, held.count(), probes.count()))
+        return probe_shards(held, probes, *others)
+
+    monkeypatch.setattr(neighbours, "probe_shards", counting)
+    found = tuples(index.search(table))
+    assert len(found) == 90_000 and all(hit[0] // 30 == hit[2] // 30 for hit in found)
+    (tables_hold_vectors, _, probes), (_, fetched, _) = shuffled
+    assert not tables_hold_vectors and probes <= 2 * 9_000 and fetched == 9_000
+
+
+def test_recall_over_many_shards_with_a_hot_vector(spark):
     vectors = np.random.default_rng(0).normal(size=(3_000, 80))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
