@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,13 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), bounds_of(lengths)
 
 
+def running(combine: np.ufunc, rows: np.ndarray) -> np.ndarray:
+    """`combine.accumulate` in place, which is many times faster for a few long rows."""
+    for above, row in pairwise(rows):
+        combine(above, row, out=row)
+    return rows
+
+
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One Arrow list per group."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,152 +1,115 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments.
+"""The recursions of a semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A segmentation covers a sequence with entities and with single outside tokens, which score 0. An
-entity scores the weights of its whole-span features for its kind. An entity that directly follows
-another also scores a transition weight.
+entity scores what its segment does for its kind. An entity that directly follows another also
+scores `transitions[kind, next kind]`.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-FEATURE_SLOTS = 1 << 18
-
-_LEARNING_RATE = 0.25
 _IMPOSSIBLE = -1e9
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Candidate entities: their first token, their number of tokens, and a row of feature slots."""
+    """Candidate entities: their first token, their number of tokens, and their score by kind."""
 
     first: np.ndarray
     length: np.ndarray
-    features: np.ndarray
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Training sequences: each candidate's `sequence`, and its true kind or -1."""
-
-    segments: Segments
-    sequence: np.ndarray
-    truth: np.ndarray
-
-
-@dataclass(frozen=True)
-class SemiMarkovCrf:
-    """`weights[feature slot, kind]` and `transitions[kind, next kind]`."""
-
-    weights: np.ndarray
-    transitions: np.ndarray
-
-    @classmethod
-    def fit(cls, batches: Sequence[Batch], kinds: int, epochs: int) -> SemiMarkovCrf:
-        """Maximise the conditional likelihood of the true segmentations, by AdaGrad."""
-        model = cls(np.zeros((FEATURE_SLOTS, kinds), np.float32), np.zeros((kinds, kinds)))
-        squares = cls(np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1))
-        for batch in [batch for batch in batches if len(batch.truth)] * epochs:
-            _, expected, expected_steps = model.posterior(batch.segments, batch.sequence)
-            errors = (batch.truth[:, None] == np.arange(kinds)) - expected
-            wrong = np.flatnonzero(np.abs(errors).max(axis=1) > 1e-4)
-            slots, places = np.unique(batch.segments.features[wrong], return_inverse=True)
-            gradient = np.zeros((len(slots), kinds))
-            np.add.at(gradient, places, errors[wrong, None])
-            squares.weights[slots] += gradient**2
-            model.weights[slots] += _LEARNING_RATE * gradient / np.sqrt(squares.weights[slots])
-
-            gradient = _true_steps(batch, kinds) - expected_steps
-            squares.transitions[:] += gradient**2
-            model.transitions[:] += _LEARNING_RATE * gradient / np.sqrt(squares.transitions)
-        return model
-
-    def scores(self, segments: Segments) -> np.ndarray:
-        """The score of each candidate as each kind."""
-        return sum(self.weights.take(slots, axis=0) for slots in segments.features.T)
-
-    def posterior(
-        self, segments: Segments, sequence: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum over all segmentations of several sequences, by the forward-backward recursions.
-
-        Gives each sequence's log partition function, the probability of each candidate as each
-        kind, and the expected count of each transition.
-        """
-        first, length = segments.first, segments.length
-        tokens, longest, count = (first + length).max(), length.max(), sequence.max() + 1
-        # Label 0 is an outside token. Tables are indexed [token, (length - 1,) sequence, label].
-        steps = np.pad(self.transitions, (1, 0))
-        scores = np.full((tokens, longest, count, len(steps)), _IMPOSSIBLE)
-        scores[:, 0, :, 0] = 0
-        scores[first, length - 1, sequence, 1:] = own = self.scores(segments)
-
-        ended, entered, begun, rest = np.zeros((4, tokens + 1, count, len(steps)))
-        ended[0, :, 1:] = _IMPOSSIBLE
-        for at in range(1, tokens + 1):
-            back = np.arange(min(at, longest))
-            ended[at] = _log_sum(entered[at - 1 - back] + scores[at - 1 - back, back], 0)
-            entered[at] = _log_sum(ended[at][:, :, None] + steps, 1)
-        for at in reversed(range(tokens)):
-            ahead = rest[at + 1 : at + 1 + longest]
-            begun[at] = _log_sum(scores[at, : len(ahead)] + ahead, 0)
-            rest[at] = _log_sum(steps + begun[at][:, None, :], 2)
-
-        total = _log_sum(ended[tokens], 1)
-        around = entered[first, sequence, 1:] + rest[first + length, sequence, 1:]
-        pairs = ended[:-1, :, 1:, None] + self.transitions + begun[:-1, :, None, 1:]
-        expected_steps = np.exp(pairs - total[:, None, None]).sum(axis=(0, 1))
-        return total, np.exp(own + around - total[sequence, None]), expected_steps
-
-    def decode(self, blocks: Iterable[Segments]) -> list[tuple[int, int, int]]:
-        """The first token, end token and kind of each entity of the best segmentation.
-
-        This is Viterbi's algorithm. A candidate that loses to outside tokens even with the best
-        transitions on both sides can't be in the best segmentation, so it isn't visited.
-        """
-        starting, bonus = defaultdict(list), 2 * max(self.transitions.max(), 0)
-        for segments in blocks:
-            scores = self.scores(segments)
-            for row, kind in np.argwhere(scores + bonus > 0).tolist():
-                first, length = int(segments.first[row]), int(segments.length[row])
-                starting[first].append((first + length, kind, float(scores[row, kind])))
-
-        # A path is a score and a linked list of entities. `outside` ends in an outside token.
-        outside, ending = (0.0, ()), defaultdict(dict)
-        ends = {end for candidates in starting.values() for end, _, _ in candidates}
-        for at in sorted(starting.keys() | ends):
-            arrived = ending.pop(at, {})
-            for end, kind, score in starting.get(at, ()):
-                joined = [(s + self.transitions[k, kind], path) for k, (s, path) in arrived.items()]
-                before, path = max([outside, *joined], key=_score)
-                longer = (before + score, ((at, end, kind), path))
-                ending[end][kind] = max(ending[end].get(kind, longer), longer, key=_score)
-            outside = max([outside, *arrived.values()], key=_score)
-
-        entities, path = [], outside[1]
-        while path:
-            entity, path = path
-            entities.append(entity)
-        return entities[::-1]
+    scores: np.ndarray
+
+
+def hopeless_score(transitions: np.ndarray) -> float:
+    """The score up to which a segment gains nothing over outside tokens, whatever surrounds it."""
+    return -2 * max(float(transitions.max()), 0)
+
+
+def posterior(
+    segments: Segments, sequence: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum over all segmentations of several sequences, by the forward-backward recursions.
+
+    Gives each sequence's log partition function, the probability of each candidate as each kind,
+    and the expected count of each transition.
+    """
+    first, length = segments.first, segments.length
+    tokens, longest, count = (first + length).max(), length.max(), sequence.max() + 1
+    # Label 0 is an outside token. Tables are indexed [token, (length - 1,) sequence, label].
+    steps = np.pad(transitions, (1, 0))
+    scores = np.full((tokens, longest, count, len(steps)), _IMPOSSIBLE, segments.scores.dtype)
+    scores[:, 0, :, 0] = 0
+    scores[first, length - 1, sequence, 1:] = segments.scores
+
+    ended, entered, begun, rest = np.zeros((4, tokens + 1, count, len(steps)), scores.dtype)
+    ended[0, :, 1:] = _IMPOSSIBLE
+    for at in range(1, tokens + 1):
+        back = np.arange(min(at, longest))
+        ended[at] = _log_sum(entered[at - 1 - back] + scores[at - 1 - back, back])
+        entered[at] = _log_product(ended[at], steps)
+    for at in reversed(range(tokens)):
+        ahead = rest[at + 1 : at + 1 + longest]
+        begun[at] = _log_sum(scores[at, : len(ahead)] + ahead)
+        rest[at] = _log_product(begun[at], steps.T)
+
+    total = _log_sum(ended[tokens].T)
+    around = entered[first, sequence, 1:] + rest[first + length, sequence, 1:]
+    pairs = ended[:-1, :, 1:, None] + transitions + begun[:-1, :, None, 1:]
+    expected_steps = _exp(pairs - total[:, None, None]).sum(axis=(0, 1))
+    return total, _exp(segments.scores + around - total[sequence, None]), expected_steps
+
+
+def decode(blocks: Iterable[Segments], transitions: np.ndarray) -> list[tuple[int, int, int]]:
+    """The first token, end token and kind of each entity of the best segmentation.
+
+    This is Viterbi's algorithm, without the hopeless candidates. A tie goes to outside tokens, then
+    to the entity that ends first, then to the one that starts first, and then to the first kind.
+    """
+    starting = defaultdict(list)
+    for segments in blocks:
+        rows, kinds = np.nonzero(segments.scores > hopeless_score(transitions))
+        columns = segments.first[rows], segments.length[rows], kinds, segments.scores[rows, kinds]
+        for first, length, kind, score in zip(*(column.tolist() for column in columns)):
+            starting[first].append((first + length, kind, score))
+
+    # A path is a score and a linked list of entities. `outside` ends in an outside token.
+    outside, ending = (0.0, ()), defaultdict(dict)
+    ends = {end for candidates in starting.values() for end, _, _ in candidates}
+    for at in sorted(starting.keys() | ends):
+        arrived = ending.pop(at, {})
+        for end, kind, score in starting.get(at, ()):
+            joined = [(s + transitions[k, kind], path) for k, (s, path) in arrived.items()]
+            before, path = max([outside, *joined], key=_score)
+            longer = (before + score, ((at, end, kind), path))
+            ending[end][kind] = max(ending[end].get(kind, longer), longer, key=_score)
+        outside = max([outside, *arrived.values()], key=_score)
+
+    entities, path = [], outside[1]
+    while path:
+        entity, path = path
+        entities.append(entity)
+    return entities[::-1]
 
 
 def _score(path: tuple) -> float:
     return path[0]
 
 
-def _log_sum(logs: np.ndarray, axis: int) -> np.ndarray:
-    peak = logs.max(axis=axis, keepdims=True)
-    return np.log(np.exp(np.maximum(logs - peak, -50)).sum(axis=axis)) + peak.squeeze(axis)
+def _exp(logs: np.ndarray) -> np.ndarray:
+    """Powers that stop short of underflow, which is slow."""
+    return np.exp(np.maximum(logs, -50))
+
+
+def _log_sum(logs: np.ndarray) -> np.ndarray:
+    peak = logs.max(axis=0)
+    return np.log(_exp(logs - peak).sum(axis=0)) + peak
 
 
-def _true_steps(batch: Batch, kinds: int) -> np.ndarray:
-    """How often each kind directly follows each other in the true segmentations."""
-    true = np.flatnonzero(batch.truth >= 0)
-    first = batch.sequence[true] << 32 | batch.segments.first[true]
-    _, left, right = np.intersect1d(first + batch.segments.length[true], first, return_indices=True)
-    steps = np.zeros((kinds, kinds))
-    np.add.at(steps, (batch.truth[true[left]], batch.truth[true[right]]), 1)
-    return steps
+def _log_product(logs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    peak = logs.max(axis=1, keepdims=True)
+    return np.log(_exp(logs - peak) @ np.exp(steps)) + peak

@@ -1,81 +1,70 @@
 """Finding and masking personal data with a semi-Markov conditional random field.
 
-The model scores every candidate segment by features of its whole span: its shape, its digits and
-their checksum, and what stands around it. Dynamic programming then chooses boundaries and kinds
-together. What the fixed patterns match always stays, and the model adds to it: local phone numbers,
-mistyped cards, disguised e-mail addresses, IPv6, keys, social security numbers and titled names.
+The model scores every short run of tokens of every line by features of its whole span: its shape,
+its digits and their checksum, its words and those around it. Dynamic programming then chooses
+boundaries and kinds together. What the fixed patterns match always stays, and the model adds to it:
+names, street addresses, local phone numbers, mistyped cards, disguised e-mail addresses, IPv6, keys
+and social security numbers.
 
-Entities don't cross lines, so only lines with a clue are read token by token. Nothing is shuffled.
+The model is of fixed size and broadcast. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.kernels.semi_markov import Batch, Segments, SemiMarkovCrf
 from storepulse.llm.personal_data.examples import made_up_examples
-from storepulse.llm.personal_data.features import CLUE, Tokens
-from storepulse.llm.personal_data.patterns import KINDS, Span, pattern_spans
+from storepulse.llm.personal_data.features import Tokens
+from storepulse.llm.personal_data.patterns import KINDS, Span, pattern_spans_of_texts
+from storepulse.llm.personal_data.span_model import SpanModel
 from storepulse.llm.tasks import bounded_sample, over_texts, whole_text
 
-Example = tuple[str, Sequence[Span]]
-
 _SPANS_TYPE = "array<struct<start:int,end:int,kind:string,by_pattern:boolean>>"
 _SPANS_ARROW = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.utf8(), "by_pattern": pa.bool_()})
 )
-_DEFAULT_EXAMPLES = 4_000
-_BATCH_EXAMPLES = 50
-_EPOCHS = 3
+_DEFAULT_EXAMPLES = 14_000
 
 
 @dataclass(frozen=True)
 class Detector:
     """The fixed patterns together with a trained model."""
 
-    crf: SemiMarkovCrf
+    model: SpanModel
 
     @classmethod
     @cache
     def default(cls) -> Detector:
         """A model trained on generated lines, so that its findings don't depend on the corpus."""
-        return cls._trained(list(made_up_examples(_DEFAULT_EXAMPLES)))
+        return cls(SpanModel.fit(list(made_up_examples(_DEFAULT_EXAMPLES))))
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = 20_000) -> Detector:
         """Learn from at most `max_examples` lines, given as `text` and all the `spans` in it.
 
-        A span has a `start`, an `end` and a `kind`. One that isn't a candidate segment is ignored.
+        A span has a `start`, an `end` and a `kind`. It must be at most sixteen whole tokens.
         """
         lines = labelled.select(whole_text().alias("text"), "spans")
         sample = bounded_sample(lines, max_examples, "text").collect()
-        return cls._trained(
-            [(text, [Span(s.start, s.end, s.kind) for s in spans or ()]) for text, spans in sample]
-        )
-
-    @classmethod
-    def _trained(cls, examples: Sequence[Example]) -> Detector:
-        starts = range(0, len(examples), _BATCH_EXAMPLES)
-        batches = [training_batch(examples[at : at + _BATCH_EXAMPLES]) for at in starts]
-        return cls(SemiMarkovCrf.fit(batches, len(KINDS), _EPOCHS))
+        spans = ([Span(s.start, s.end, s.kind) for s in row.spans or ()] for row in sample)
+        return cls(SpanModel.fit([(row.text, own) for row, own in zip(sample, spans)]))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `spans`: each with `start`, `end`, `kind`, and whether it is `by_pattern`.
 
         Places count code points, and ends are exclusive. Spans are ordered by start and then by
-        kind, and may overlap; one of the model's that lies within a pattern's is left out. Of tied
-        segmentations the first found wins. Null and empty texts have no spans, and long texts are
-        read whole. Every input row gives one row, whatever its id, repeated rows too. Other columns
-        are ignored, and no documents give no rows.
+        kind, and may overlap; one of the model's that lies within a pattern's is left out. A tie of
+        scores goes to no span, and then to the first kind. Null and empty texts have no spans, and
+        long texts are read whole. Every input row gives one row, whatever its id, repeated rows
+        too. Other columns are ignored, and no documents give no rows.
         """
         spans = over_texts(docs.sparkSession, self._span_lists, _SPANS_TYPE)
         return docs.select("doc_id", spans.alias("spans"))
@@ -90,23 +79,15 @@ class Detector:
 
     def spans(self, texts: pa.Array) -> dict[int, list[tuple[int, int, str, bool]]]:
         """The spans of each text that has any, by its place among `texts`."""
-        lines, origins, has_clue = [], [], re.compile(CLUE).search
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, CLUE)).to_pylist():
-            for line in re.finditer("[^\n]+", texts[row].as_py()):
-                if has_clue(line[0]):
-                    lines.append(line[0])
-                    origins.append((row, line.start()))
-
-        tokens, modelled = Tokens(lines), [[] for _ in lines]
-        for first, end, kind in self.crf.decode(tokens.candidates()):
-            span = Span(int(tokens.start[first]), int(tokens.end[end - 1]), KINDS[kind])
-            modelled[tokens.line[first]].append(span)
-
-        found = {}
-        for line, (row, origin), added in zip(lines, origins, modelled):
-            for (start, end, kind), by_pattern in _together(line, added):
-                found.setdefault(row, []).append((origin + start, origin + end, kind, by_pattern))
-        return found
+        tokens, found = Tokens(texts), defaultdict(lambda: ([], []))
+        for row, span in pattern_spans_of_texts(texts):
+            found[row][0].append(span)
+        first, end, kinds = np.array(self.model.entities(tokens), np.int64).reshape(-1, 3).T
+        rows = np.searchsorted(tokens.origins, tokens.start[first], "right") - 1
+        places = [tokens.start[first], tokens.end[end - 1]] - tokens.origins[rows]
+        for row, start, end, kind in np.transpose([rows, *places, kinds]).tolist():
+            found[row][1].append(Span(start, end, KINDS[kind]))
+        return {row: _together(*spans) for row, spans in found.items()}
 
     def _span_lists(self, texts: pa.Array) -> pa.Array:
         found = self.spans(texts)
@@ -125,31 +106,13 @@ class Detector:
         return pa.array(masked, pa.string())
 
 
-def _together(line: str, modelled: Sequence[Span]) -> list[tuple[Span, bool]]:
-    """The spans of the patterns and those that the model adds, in order."""
-    settled, reach = list(pattern_spans(line)), {}
-    for start, end, _ in settled:
-        reach |= {place: max(end, reach.get(place, 0)) for place in range(start, end)}
-    spans = [(span, True) for span in settled]
-    spans += [(span, False) for span in modelled if span.end > reach.get(span.start, 0)]
-    return sorted(spans, key=lambda found: (found[0].start, KINDS.index(found[0].kind)))
-
-
-def training_batch(examples: Sequence[Example]) -> Batch:
-    """The candidates of some labelled lines, each marked with its true kind if it is an entity."""
-    tokens = Tokens([line for line, _ in examples])
-    blocks = list(tokens.candidates()) or [Segments(*np.zeros((3, 0), np.int64))]
-    first = np.concatenate([block.first for block in blocks])
-    length = np.concatenate([block.length for block in blocks])
-    features = np.concatenate([block.features for block in blocks])
-
-    line = tokens.line[first]
-    kinds = {
-        (number, start, end): KINDS.index(kind)
-        for number, (_, spans) in enumerate(examples)
-        for start, end, kind in spans
-    }
-    places = np.column_stack([line, tokens.start[first], tokens.end[first + length - 1]]).tolist()
-    truth = np.array([kinds.get(tuple(place), -1) for place in places], np.int64)
-    within_line = first - np.searchsorted(tokens.line, line)
-    return Batch(Segments(within_line, length, features), line, truth)
+def _together(settled: Sequence[Span], modelled: Sequence[Span]) -> list[tuple]:
+    """The spans of the patterns and those that the model adds, in order and told apart."""
+    kept, reach = [], 0
+    marked = [(*span, True) for span in settled] + [(*span, False) for span in modelled]
+    for start, end, kind, by_pattern in sorted(marked, key=lambda span: span[0]):
+        if by_pattern or end > reach:
+            kept.append((start, end, kind, by_pattern))
+        if by_pattern:
+            reach = max(reach, end)
+    return sorted(kept, key=lambda span: (span[0], KINDS.index(span[2])))

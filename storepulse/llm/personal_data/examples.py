@@ -1,4 +1,4 @@
-"""Labelled lines for the default model. All names, addresses, numbers and keys are made up."""
+"""Labelled lines for the default model. All people, addresses, numbers and keys are made up."""
 
 from __future__ import annotations
 
@@ -7,8 +7,16 @@ import string
 from collections.abc import Iterator
 from random import Random
 
-from storepulse.llm.personal_data.features import TITLES
-from storepulse.llm.personal_data.patterns import Span, digits_of, luhn_sum
+from storepulse.llm.personal_data.lexicon import GIVEN_NAMES, STREETS, TITLES
+from storepulse.llm.personal_data.patterns import Span, digits_of, luhn_sum, pattern_spans
+
+# Common words of running English text.
+_COMMON_WORDS = """
+    a about after all also an and any are as at be been before between but by can each for from had
+    has have he her his how if in into is it its last may more most new no not now of on one only or
+    other our out over she so some than that the the the their then there they this to two under up
+    was we were when which who will with year you your
+""".split()
 
 # In a form, each of these signs stands for a random piece, and everything else for itself.
 _SIGNS = {
@@ -19,50 +27,75 @@ _SIGNS = {
     "~": lambda random: _word(random),
     "^": lambda random: _word(random).capitalize(),
     "&": lambda random: random.choice(TITLES),
+    "§": lambda random: random.choice(GIVEN_NAMES),
+    "¶": lambda random: random.choice(STREETS),
     "!": lambda random: random.choice(("com", "com", "org", "net", "edu", "io", "de", "fr", "es")),
 }
+_SIGN = re.compile(f"[{re.escape(''.join(_SIGNS))}]")
 
-# For each kind, the phrases that may announce it and the forms that it takes.
+# For each kind, separated by bars: the phrases that may announce it, the forms that speak for
+# themselves, and the forms that are personal only where they are announced.
 _ENTITIES = {
     "email": (
-        ("email: {}", "write to {}", "contact {}", "<{}>", "mailto:{}"),
-        ("~@~.!", "~.~@~.!", "~##@~.!", "~.##@~#.~.!", "~_~@~-~.!", "~.#@~.~.!", "~+~@~.!"),
-        ("~ [at] ~ [dot] !", "~.~[at]~.!", "~ (at) ~ (dot) !", "~(at)~.!", "~ @ ~.!"),
+        "email: {}|write to {}|contact {}|<{}>|mailto:{}",
+        "~@~.!|~.~@~.!|~##@~.!|~.##@~#.~.!|~_~@~-~.!|~.#@~.~.!|~+~@~.!|~ [at] ~ [dot] !|~.~[at]~.!|"
+        "~ (at) ~ (dot) !|~(at)~.!|~ @ ~.!",
+        "",
     ),
     "ip": (
-        ("host {}", "from {}", "IP: {}", "address {}", "server {}"),
-        ("%.%.%.%", "%.%.%.%", "10.%.#.%", "192.168.#.%"),
-        ("****:****:****:****:****:****:****:****", "2001:db8::****:****", "fe80::****:***:****"),
+        "host {}|from {}|IP: {}|address {}|server {}",
+        "%.%.%.%|%.%.%.%|10.%.#.%|192.168.#.%|****:****:****:****:****:****:****:****|"
+        "2001:db8::****:****|fe80::****:***:****",
+        "",
     ),
     "card": (
-        ("card {}", "Visa {}", "card number: {}", "tarjeta {}"),
-        ("################", "################", "#### #### #### ####", "####-####-####-####"),
-        ("3### ###### #####", "3##############", "####.####.####.####"),
+        "card {}|Visa {}|card number: {}|card number is {}|card was {}|card is {}|tarjeta {}",
+        "################|################|#### #### #### ####|####-####-####-####|"
+        "3### ###### #####|3##############|####.####.####.####",
+        "################|#### #### #### ####|####-####-####-####",
     ),
     "phone": (
-        ("call {}", "Tel: {}", "phone {}", "fax {}", "mobile: {}"),
-        ("+# (###) ###-####", "+## ### ### ###", "+## ## #### ####", "+###########"),
-        ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0### ### ####"),
+        "call {}|Tel: {}|Tel. {}|phone {}|fax {}|mobile: {}|phone number: {}|telephone {}",
+        "+# (###) ###-####|+## ### ### ###|+## ## #### ####|+###########|(###) ###-####|"
+        "###-###-####|###.###.####|0# ## ## ## ##|0### ### ####",
+        "### ### ####|##########|###-####|0## #### ####|0#### ######",
     ),
     "secret": (
-        ('token = "{}"', "api_key={}", "secret: {}", "Bearer {}", "password = '{}'", '"key": "{}"'),
-        ("*" * 32, "*" * 40, "*" * 64, "?" * 24, "?" * 40),
-        ("sk-" + "?" * 32, "key_" + "?" * 24),
+        'token = "{}"|token = "{}"|api_key={}|secret: {}|Bearer {}|password = \'{}\'|"key": "{}"',
+        f"sk-{'?' * 32}|key_{'?' * 24}",
+        f"{'*' * 32}|{'*' * 40}|{'*' * 40}|{'*' * 64}|{'?' * 24}|{'?' * 40}",
+    ),
+    "ssn": ("SSN {}|SSN: {}|social security {}", "###-##-####", ""),
+    "name": (
+        "Dear {}|signed {}|my name is {}|Her name was {}|Name: {}|Regards, {}|Sincerely, {}|"
+        "Author: {}|Patient: {}|written by {}|I am {}",
+        "&. ^|&. ^ ^|& ^|& ^ ^|&. § ^|§ ^|§ ^|§ ^|§ §|§ ^ ^|§ ^-^",
+        "^ ^|^ ^|^ ^|^ ^|^ ^|^ ^|^ ^|^ ^|§",
+    ),
+    "address": (
+        "lives at {}|I live at {}|Address: {}|ship to {}",
+        "# ^ ¶|## ^ ¶|## ^ ¶|### ^ ¶|#### ^ ¶|## ^ ^ ¶|Calle ^ ##|## rue ^",
+        "",
     ),
-    "ssn": (("SSN {}", "social security {}"), ("###-##-####",)),
-    "name": (("Dear {}", "by {}", "signed {}"), ("&. ^", "&. ^ ^", "& ^", "& ^ ^")),
 }
 
-# Figures and codes that identify nobody.
+# Figures, codes and capitals that identify nobody. Most look much like one of the forms above.
 _DECOYS = (
-    *("#", "##", "###", "19##", "20##", "#####", "#.#", "##.##", "#,###", "$##.##", "#,###,###"),
-    *("version #.#", "version #", "v#.#.#", "#.##.#", "~-~ #.#", "^ #", "(#)", "#-#", "##/###"),
-    *("20##-0#-1#", "1#/0#/20##", "1#.0#.20##", "1#:##", "1#:##:##", "19##-20##"),
-    *("+##", "~#", "@~"),
-    *("ISBN 978-#-###-#####-#", "order ##########", "invoice ####-######", "## ## ###", "0x****"),
-    *("commit " + "*" * 40, "sha256: " + "*" * 64, "checksum " + "*" * 32, "#.#######", "##th"),
+    "#|##|###|19##|20##|#####|#.#|##.##|#,###|$##.##|#,###,###|#.#######|##th|(#)|#-#|##/###|+##",
+    "version #.#|version #|v#.#.#|#.##.#|~-~ #.#|^ #|~#|@~|0x****|~.~|~.~.~|~_~|~(~)|~[#]|www.~.!",
+    "20##-0#-1#|1#/0#/20##|1#.0#.20##|1#:##|1#:##:##|19##-20##|20##-0#-1# 1#:##:##|pages ###-###",
+    "ISBN 978-#-###-#####-#|order ##########|invoice ####-######|1#########|serial ############",
+    "################|################|order ################|#### #### #### ####|##############",
+    "19## 19## 19## 19##|20## 20## 20## 20##|### ### ####|Scores: ### ### ####|## ## ###|"
+    "### ### ###|1# ## ## ## ##|# # # # # #|#### #### ####|1### ### ####|#.# #.# #.# #.#|###-####",
+    f"commit {'*' * 40}|sha256: {'*' * 64}|checksum {'*' * 32}|md5 {'*' * 32}|{'*' * 32}|"
+    f"{'*' * 40}|hash = \"{'*' * 40}\"|********-****-****-****-************",
+    "^ ^|^ ^|^ ^|^ ^|^ ^|^ ^ ^|^ ^ ^ ^|^-^|The ^ ^|New ^|in ^ ^|is ^ ^|by ^ ^|^ ^-^",
+    "^ ^|^ ^|^ ¶|## ^ ~|### ^ ^|20## ^ ^|# ^ ^|name is ~|Dear ~|name of ^|I am ~|Name: ~|card ##",
+    "__~__|~.__~__()|~_~_~|~(~, ~)|~(~.~())|~.~(~)|[~] [~]|~ [~] ~|(~) ~ (~)|~=~|{~:#}|U+####|~+#",
+    "^. ^|^. ^. ^|^, ^|- ^ ^|^ ^ ^|§|§ ~|San §|Santa §|St. § ^|st st|rd|# st|~ st|*#**|#e##|0#|:##",
 )
-_ENDINGS = ("",) * 8 + (",", ".", ".", ";", "!", "?", "...", "!!", "**", " -", " |")
+_ENDINGS = ("",) * 16 + (*",,..;:!?", "...", "!!", "**", "$$$", " -", " |")
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -72,32 +105,41 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         line, spans = "", []
         for _ in range(random.randint(1, 3)):
             line += _filler(random)
-            if random.random() < 0.35:
-                line += _fill(random.choice(_DECOYS), random)
+            if random.random() < 0.45:
+                line += _decoy(random)
             else:
-                kind = random.choice(list(_ENTITIES))
+                kind = random.choice([*_ENTITIES, "name", "name", "phone", "card"])
                 before, entity, after = _entity(kind, random)
                 spans.append(Span(len(line + before), len(line + before + entity), kind))
                 line += before + entity + after
             line += random.choice(_ENDINGS) + " "
         line += _filler(random)
-        shouts = random.random() < 0.1 and all(span.kind != "name" for span in spans)
+        shouts = random.random() < 0.1 and not {"name", "address"} & {span.kind for span in spans}
         yield line.upper() if shouts else line, spans
 
 
 def _entity(kind: str, random: Random) -> tuple[str, str, str]:
-    phrases, *forms = _ENTITIES[kind]
-    entity = _fill(random.choice(sum(forms, ())), random)
-    # The other card numbers stand for mistyped ones, which are nearly as revealing.
-    if kind == "card" and random.random() < 0.6:
+    phrases, plain, doubtful = (listed.split("|") if listed else [] for listed in _ENTITIES[kind])
+    drawn = random.randrange(len(plain + doubtful))
+    entity, is_plain = _fill((plain + doubtful)[drawn], random), drawn < len(plain)
+    # An announced card number counts even if it is mistyped, since it is nearly as revealing.
+    if kind == "card" and is_plain:
         entity = entity[:-1] + str(-luhn_sum(digits_of(entity[:-1]) + "0") % 10)
-    is_announced = random.random() < (0.95 if kind == "secret" else 0.3)
+    is_announced = not is_plain or random.random() < 0.25
     before, after = random.choice(phrases).split("{}") if is_announced else ("", "")
-    return before, entity, after + (f" {_word(random)}" if kind == "name" else "")
+    # Without something after it, a name would run on into a capital of the filler.
+    if kind == "name":
+        after += random.choice([*",.\n", *[f" {_plain_word(random)}"] * 3])
+    return before, entity, after
+
+
+def _decoy(random: Random) -> str:
+    decoy = _fill(random.choice(random.choice(_DECOYS).split("|")), random)
+    return _decoy(random) if any(pattern_spans(decoy)) else decoy
 
 
 def _fill(form: str, random: Random) -> str:
-    return re.sub(f"[{re.escape(''.join(_SIGNS))}]", lambda sign: _SIGNS[sign[0]](random), form)
+    return _SIGN.sub(lambda sign: _SIGNS[sign[0]](random), form)
 
 
 def _word(random: Random) -> str:
@@ -105,6 +147,11 @@ def _word(random: Random) -> str:
     return "".join(random.choice("bcdfghjlmnprstvz") + random.choice("aeiou") for _ in syllables)
 
 
+def _plain_word(random: Random) -> str:
+    return random.choice(_COMMON_WORDS) if random.random() < 0.5 else _word(random)
+
+
 def _filler(random: Random) -> str:
-    words = (random.choice("~~~~^") for _ in range(random.choice((0, 1, 2, 2, 3, 4))))
-    return "".join(_fill(word, random) + random.choice(_ENDINGS) + " " for word in words)
+    words = (_plain_word(random) for _ in range(random.choice((0, 1, 1, 2, 2, 3, 4))))
+    cased = (word.capitalize() if random.random() < 0.2 else word for word in words)
+    return "".join(word + random.choice(_ENDINGS) + " " for word in cased)

@@ -1,155 +1,181 @@
-"""Candidate segments of lines, and the features of each as a whole.
+"""The tokens of whole texts and the features of their spans, without a Python object for either.
 
-A token is a run of letters and digits, or any other visible character. A candidate is any run of up
-to `MAX_TOKENS` tokens of one line that holds a clue: a digit, an at sign or a title. It ends in a
-word, starts with a word, a plus or a bracket, and holds no mark that no entity has.
+A token is a run of letters and digits, a run of letters without case, a line break, or any other
+visible character. Every run of up to `MAX_TOKENS` tokens of one line is a candidate. Its features
+are those of its first token as an opening, of each token as a part, of its last as a closing, and
+of the span as a whole. A feature is hashed to a slot of the model's weights.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from enum import IntFlag, auto
-from functools import lru_cache
-from itertools import chain
-from zlib import crc32
+import sys
+from enum import IntEnum
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from storepulse.llm.kernels.arrays import mix
-from storepulse.llm.kernels.semi_markov import FEATURE_SLOTS, Segments
-from storepulse.llm.personal_data.patterns import digits_of, luhn_sum
+from storepulse.llm.kernels.arrays import bounds_of, bounds_of_equal, mix, owners_of, running
+from storepulse.llm.kernels.strings import bytes_of, span_digests
+from storepulse.llm.personal_data.lexicon import GIVEN_NAMES, STREETS, TITLES
+from storepulse.llm.personal_data.patterns import LUHN_DOUBLED
 
 MAX_TOKENS = 16
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra", "Mme")
-
-# Matches every line that has a candidate or a match of a pattern, in both Python and RE2.
-CLUE = rf"[0-9@]|[\[(](?:at|AT)[\])]|(?:{'|'.join(TITLES)})[. ]"
-
-_LATIN = "A-Za-z0-9À-ÖØ-öø-ɏ"
-_TOKEN = re.compile(rf"[\[(](?:at|AT|dot|DOT)[\])]|[{_LATIN}]+|[^\W_{_LATIN}]+|\S")
-_TOKENS_AT_A_TIME = 1 << 14
-_CONTEXT = 3
-
-
-class _Sort(IntFlag):
-    LOWER, CAPITAL, UPPER, NUMBER, BYTE, MIXED, LONG, TITLE = (1 << bit for bit in range(8))
-    AT = auto()
-    DOT = auto()
-    DASH = auto()
-    PLUS = auto()
-    OPEN = auto()
-    CLOSE = auto()
-    COLON = auto()
-    SLASH = auto()
-    UNDERSCORE = auto()
-    OTHER = auto()
-
-
-_MARKS = dict(zip("@.-+():/_", list(_Sort)[8:]))
-_WORDS = int(_Sort.AT) - 1
-_CLUES = int(_Sort.NUMBER | _Sort.BYTE | _Sort.MIXED | _Sort.LONG | _Sort.TITLE | _Sort.AT)
-_OPENERS = _WORDS | int(_Sort.PLUS | _Sort.OPEN)
-
-
-def _sort_of(token: str) -> _Sort:
-    if not token[0].isalnum():
-        spelt_out = {"at": "@", "dot": "."}.get(token[1:-1].lower(), token)
-        return _MARKS.get(spelt_out, _Sort.OTHER)
-    if digits_of(token) == token:
-        return _Sort.BYTE if len(token) <= 3 and int(token) <= 255 else _Sort.NUMBER
-    if digits_of(token):
-        return _Sort.LONG if len(token) >= 16 else _Sort.MIXED
-    if token in TITLES:
-        return _Sort.TITLE
-    return _Sort.UPPER if token.isupper() else _Sort.CAPITAL if token[0].isupper() else _Sort.LOWER
-
-
-@lru_cache(maxsize=1 << 15)
-def _traits(token: str) -> tuple[int, ...]:
-    """A token's sort, shape, spelling, digits, and Luhn sum before an even or odd count more."""
-    sort, digits, spelling = int(_sort_of(token)), digits_of(token), crc32(token.lower().encode())
-    if digits == token:
-        shape = -min(len(token), 20)
-    else:
-        shape = sort if sort & _WORDS else spelling
-    return sort, shape, spelling, len(digits), luhn_sum(digits), luhn_sum(digits + "0")
+
+# A span's profile says whether it holds a digit, an at sign or bracket, and a capital. Each profile
+# has a table of its own for each feature of whole spans, so that its weights have a tight maximum.
+PROFILES = 8
+WHOLE_FEATURES = 8
+_WHOLE_BITS = 12
+WHOLE_SLOTS = PROFILES * WHOLE_FEATURES << _WHOLE_BITS
+# Openings, parts and closings each have a range of slots.
+_TOKEN_BITS = 17
+TOKEN_SLOTS = 3 << _TOKEN_BITS
+PART_SLOTS = slice(1 << _TOKEN_BITS, 2 << _TOKEN_BITS)
+
+_Sort = IntEnum(
+    "_Sort",
+    "LOWER UPPER DIGIT CAPITAL MIXED LONG UNCASED AT OPEN CLOSE DOT DASH PLUS COLON UNDERSCORE "
+    "OTHER BREAK SPACE",
+    start=0,
+)
+_MARKS = {"@": "AT", "([": "OPEN", ")]": "CLOSE", ".": "DOT", "-": "DASH", "+": "PLUS"}
+_MARKS |= {":": "COLON", "_": "UNDERSCORE", "\n": "BREAK"}
+_LONG_CHARACTERS = 16
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, its sort and a byte that it shares with its other case."""
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    characters, sorts = points.view("U1"), np.full(len(points), _Sort.OTHER, np.uint8)
+    sorts[np.strings.isalnum(characters)] = _Sort.UNCASED
+    sorts[np.strings.islower(characters)] = _Sort.LOWER
+    sorts[is_upper := np.strings.isupper(characters)] = _Sort.UPPER
+    sorts[np.strings.isspace(characters)] = _Sort.SPACE
+    sorts[ord("0") : ord("9") + 1] = _Sort.DIGIT
+    for marks, name in _MARKS.items():
+        sorts[list(map(ord, marks))] = _Sort[name]
+    points[is_upper] = [ord(character.lower()[0]) for character in characters[is_upper]]
+    return sorts, np.where(points < 128, points, 128 + points % 127).astype(np.uint8)
+
+
+@cache
+def _lexicon() -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the listed words, and the number of each one's list, from 2."""
+    lists = {word: n for n, words in enumerate((TITLES, GIVEN_NAMES, STREETS), 2) for word in words}
+    folded, bounds = _characters()[1][list(map(ord, "".join(lists)))], bounds_of([*map(len, lists)])
+    digests = span_digests(folded, bounds[:-1], np.diff(bounds))
+    return np.sort(digests), np.array(list(lists.values()))[np.argsort(digests)]
 
 
 class Tokens:
-    """The tokens of several lines, as one sequence with empty tokens between the lines."""
-
-    def __init__(self, lines: Sequence[str]):
-        cells = np.fromiter(chain.from_iterable(self._rows(lines)), np.int64).reshape(-1, 9).T
-        self.line, self.start, self.end, self.sort, self.shape, self.word, self.digits = cells[:7]
-        self.luhn = cells[7:]
-        self.spaced = self.start > np.roll(self.end, 1)
-
-    @staticmethod
-    def _rows(lines: Sequence[str]) -> Iterator[tuple[int, ...]]:
-        gap = (0, 0, int(_Sort.OTHER), 0, 0, 0, 0, 0)
-        for number, line in enumerate([*lines, ""]):
-            yield from [(number, *gap)] * _CONTEXT
-            for token in _TOKEN.finditer(line):
-                yield number, *token.span(), *_traits(token[0])
-
-    def candidates(self) -> Iterator[Segments]:
-        """All candidates, in blocks of bounded size."""
-        clues = np.append(np.flatnonzero(self.sort & _CLUES), len(self.sort) + MAX_TOKENS)
-        openers = np.flatnonzero(self.sort & _OPENERS)
-        openers = openers[clues[np.searchsorted(clues, openers)] - openers < MAX_TOKENS]
-        for at in range(0, len(openers), _TOKENS_AT_A_TIME):
-            yield from self._grow(openers[at : at + _TOKENS_AT_A_TIME])
-
-    def _grow(self, first: np.ndarray) -> Iterator[Segments]:
-        """Extend runs a token at a time, keeping what is known of each as a whole."""
-        whole = np.zeros((6, len(first)), np.int64)
-        for length in range(1, MAX_TOKENS + 1):
-            goes_on = self.sort[first + length - 1] != _Sort.OTHER
-            first, whole = first[goes_on], whole[:, goes_on]
-            last = first + length - 1
-            shapes, sorts, digits, spaces, luhn = *whole[:4], whole[4:]
-            spaced = self.spaced[last] & (length > 1)
-            shapes[:] = mix(shapes, self.shape[last], spaced).view(np.int64)
-            sorts |= self.sort[last]
-            digits += self.digits[last]
-            spaces += spaced
-            luhn[:] = np.where(self.digits[last] % 2, luhn[::-1], luhn) + self.luhn[:, last]
-            chosen = ((sorts & _CLUES) > 0) & ((self.sort[last] & _WORDS) > 0)
-            if chosen.any():
-                features = self._features(first[chosen], last[chosen], whole[:, chosen])
-                yield Segments(first[chosen], np.full(len(features), length), features)
-
-    def _features(self, first: np.ndarray, last: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        shapes, sorts, digits, spaces, luhn, _ = whole
-        digits, marks = np.minimum(digits, 20), sorts & ~_WORDS
-        left = mix(self.sort[first - 1], self.spaced[first])
-        right = mix(self.sort[last + 1], self.spaced[last + 1])
-        # The nearest word before a span often says what it is.
-        cue = np.zeros_like(first)
-        for back in range(_CONTEXT, 0, -1):
-            cue = np.where(self.sort[first - back] & _WORDS, self.word[first - back], cue)
-        features = [
-            (np.zeros_like(first),),
-            (last - first,),
-            (shapes,),
-            (sorts,),
-            (marks,),
-            (marks, np.minimum(spaces, 5)),
-            (marks, digits),
-            (sorts, digits),
-            (digits, luhn % 10 == 0),
-            (self.shape[first],),
-            (self.shape[last],),
-            (self.word[first],),
-            (self.word[last],),
-            (left,),
-            (right,),
-            (left, self.sort[first]),
-            (right, self.sort[last]),
-            (left, self.spaced[first - 1], self.sort[first - 2]),
-            (right, self.spaced[last + 2], self.sort[last + 2]),
-            (cue,),
+    """Several texts as one sequence of tokens, with a line break before and after each.
+
+    `start` and `end` count code points of that sequence, in which the texts begin at `origins`.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.origins = bounds_of(pc.utf8_length(texts).to_numpy() + 1) + 1
+        ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
+        joined = "\n" + bytes_of(ended)[0].tobytes().decode() + "\n" * MAX_TOKENS
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+        sorts, folded = (table.take(points) for table in _characters())
+
+        runs = np.maximum(sorts, np.uint8(_Sort.DIGIT))
+        changes = (runs[1:] != runs[:-1]) | (runs[1:] > _Sort.UNCASED)
+        edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+        visible = np.flatnonzero(sorts[edges[:-1]] != _Sort.SPACE)
+        self.start, self.end = edges[visible], edges[visible + 1]
+        self._word = span_digests(folded, self.start, self.end - self.start)
+        self._spaced = self.start > np.roll(self.end, 1)
+
+        places = np.flatnonzero(sorts == _Sort.DIGIT)
+        self._digits_before = bounds_of(self._counts(places))
+        self._digits = np.append(points[places] - ord("0"), 0)
+        is_odd, doubled = np.arange(len(places) + 1) % 2, np.take(LUHN_DOUBLED, self._digits)
+        sums = [bounds_of(np.where(is_odd == odd, doubled, self._digits)) for odd in (0, 1)]
+        self._luhn_before = np.array(sums)
+        self._describe(sorts, folded)
+
+    def _counts(self, places: np.ndarray) -> np.ndarray:
+        """How many of the characters at `places` each token has."""
+        return np.bincount(np.searchsorted(self.end, places, "right"), minlength=len(self.start))
+
+    def _describe(self, sorts: np.ndarray, folded: np.ndarray) -> None:
+        size, digits, sort = self.end - self.start, np.diff(self._digits_before), sorts[self.start]
+        sort[(sort == _Sort.UPPER) & (sorts[self.end - 1] == _Sort.LOWER)] = _Sort.CAPITAL
+        is_mixed = (0 < digits) & (digits < size)
+        sort[is_mixed] = np.where(size[is_mixed] < _LONG_CHARACTERS, _Sort.MIXED, _Sort.LONG)
+        self._sort = sort.astype(np.int64)
+        # A shape adds to the sort the mark, a number's length, or a word's list or single letter.
+        detail = np.where(sort == _Sort.DIGIT, np.minimum(size, 20), size == 1)
+        capitals, (digests, lists) = np.flatnonzero(sort == _Sort.CAPITAL), _lexicon()
+        entries = np.searchsorted(digests, self._word[capitals]) % len(digests)
+        detail[capitals] = lists[entries] * (digests[entries] == self._word[capitals])
+        self._shape = np.where(sort == _Sort.OTHER, folded[self.start], detail) << 5 | sort
+
+        has_at = (sort == _Sort.AT) | (sort == _Sort.OPEN)
+        has_capital = (sort == _Sort.CAPITAL) | (sort == _Sort.UPPER)
+        self.profile = ((digits > 0) | has_at << 1 | has_capital << 2).astype(np.uint8)
+
+        numbers, is_break = np.arange(len(sort)), sort == _Sort.BREAK
+        self.line = np.cumsum(is_break)
+        # The tokens left in the line, from each token on.
+        self.room = np.flatnonzero(is_break)[self.line - is_break] - numbers
+        is_stop = (sort <= _Sort.UNCASED) | is_break
+        stops, passed = np.flatnonzero(is_stop), np.cumsum(is_stop)
+        self._word_before = np.where(is_break, numbers, stops[passed - is_stop - 1])
+        self._word_after = stops.take(passed, mode="clip")
+
+    def token_features(self, tokens: np.ndarray) -> tuple[list[np.ndarray], ...]:
+        """The slots of tokens of lines as openings, as parts and as closings of a span."""
+        sort, shape, word = self._sort[tokens], self._shape[tokens], self._word[tokens]
+        left = self._shape[tokens - 1] << 1 | self._spaced[tokens]
+        right = self._shape[tokens + 1] << 1 | self._spaced[tokens + 1]
+        far_left = self._shape[tokens - 2] << 1 | self._spaced[tokens - 1]
+        far_right = self._shape[tokens + 2] << 1 | self._spaced[tokens + 2]
+        far_left[self.room[tokens - 1] == 0] = far_right[self.room[tokens + 1] == 0] = 0
+        # The nearest words before a span often say what it is.
+        before = self._word_before[tokens]
+        cue, far_cue = self._word[before], self._word[self._word_before[before]]
+        openings = [0 * sort, sort, shape, word, left << 5 | sort, left << 14 | far_left]
+        openings += [right << 14 | shape, cue, far_cue, cue + 3 * far_cue]
+        parts = [sort << 1 | self._spaced[tokens], left << 14 | shape, right << 14 | shape]
+        closings = [sort, shape, word, right << 5 | sort, right << 14 | far_right]
+        closings += [self._word[self._word_after[tokens]]]
+        return tuple(
+            [role << _TOKEN_BITS | _slots(f, n, _TOKEN_BITS) for n, f in enumerate(features)]
+            for role, features in enumerate((openings, parts, closings))
+        )
+
+    def whole_features(self, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+        """The slots of spans as wholes: their shape, their digits and the checksum of those."""
+        alike = bounds_of_equal(first)
+        starts = first[alike[:-1]]
+        ahead = starts + np.arange(length.max(initial=1))[:, None]
+        cells = (length - 1) * len(starts) + owners_of(alike)
+        spaced = self._spaced[ahead] & (ahead > starts)
+        placed = (self._shape[ahead] << 1 | spaced) * MAX_TOKENS + ahead - starts
+        shapes = running(np.add, mix(placed)).take(cells).view(np.int64)
+        sorts = running(np.bitwise_or, 1 << self._sort[ahead]).take(cells)
+        profile = running(np.bitwise_or, self.profile[ahead]).take(cells).astype(np.int64)
+        spaces = np.minimum(running(np.add, spaced.astype(np.int64)).take(cells), 5)
+
+        low, high = self._digits_before[first], self._digits_before[first + length]
+        checksum = self._luhn_before[high % 2, high] - self._luhn_before[high % 2, low]
+        digits = np.minimum(high - low, 20)
+        is_valid = (digits > 12) & (checksum % 10 == 0)
+        leading = np.where(digits > 0, self._digits[low], 10)
+        features = [length, shapes, sorts, sorts << 3 | spaces, sorts << 5 | digits]
+        features += [digits << 1 | is_valid, shapes + is_valid, shapes + leading]
+        return [
+            profile * WHOLE_FEATURES + n << _WHOLE_BITS | _slots(values, n, _WHOLE_BITS)
+            for n, values in enumerate(features)
         ]
-        slots = [mix(*parts, number) % FEATURE_SLOTS for number, parts in enumerate(features)]
-        return np.array(slots, np.int32).T
+
+
+def _slots(values: np.ndarray, feature: int, bits: int) -> np.ndarray:
+    offset, factor = mix(np.array([0, 1]), feature, 0) | np.uint64(1)
+    return ((values.view(np.uint64) + offset) * factor >> 64 - bits).view(np.int64)

@@ -10,9 +10,15 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "secret", "ssn", "name")
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+from storepulse.llm.kernels.arrays import bounds_of
+
+KINDS = ("email", "ip", "card", "phone", "secret", "ssn", "name", "address")
+
+# What every second digit from the right counts in the checksum of a card number.
+LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
 class Span(NamedTuple):
@@ -30,7 +36,7 @@ def digits_of(text: str) -> str:
 
 def luhn_sum(digits: str) -> int:
     """The checksum of card numbers, which is a multiple of ten for a valid one."""
-    return sum(map(int, digits[::-2])) + sum(_DOUBLED[int(digit)] for digit in digits[-2::-2])
+    return sum(map(int, digits[::-2])) + sum(LUHN_DOUBLED[int(digit)] for digit in digits[-2::-2])
 
 
 def _is_email(match: str) -> bool:
@@ -60,6 +66,9 @@ _PATTERNS = {
 
 PATTERN_KINDS = tuple(_PATTERNS)
 
+# Every match that passes its check holds one of these, which Arrow finds far faster than Python.
+_CORE = r"@|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}|\+[0-9][ ().0-9-]{9}"
+
 
 def pattern_spans(text: str) -> Iterator[Span]:
     """The e-mail addresses, IPv4 addresses, valid card numbers and international phone numbers."""
@@ -67,3 +76,15 @@ def pattern_spans(text: str) -> Iterator[Span]:
         for found in pattern.finditer(text):
             if holds(found[0]):
                 yield Span(*found.span(), kind)
+
+
+def pattern_spans_of_texts(texts: pa.Array) -> Iterator[tuple[int, Span]]:
+    """`pattern_spans` of several texts, each after the number of its text. None crosses a line."""
+    split = pc.split_pattern(texts, "\n")
+    lines, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    origins = starts[:-1] - starts[split.offsets.to_numpy()[rows]]
+    for line in pc.indices_nonzero(pc.match_substring_regex(lines, _CORE)).to_pylist():
+        origin = int(origins[line])
+        for start, end, kind in pattern_spans(lines[line].as_py()):
+            yield int(rows[line]), Span(origin + start, origin + end, kind)

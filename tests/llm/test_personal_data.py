@@ -1,5 +1,6 @@
 """Every name, address, number and key here is made up for the tests."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -10,13 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storepulse.llm import queries
-from storepulse.llm.kernels.semi_markov import Segments, SemiMarkovCrf
+from storepulse.llm.kernels.semi_markov import Segments, decode, hopeless_score, posterior
 from storepulse.llm.personal_data.detector import Detector
 from storepulse.llm.personal_data.examples import made_up_examples
+from storepulse.llm.personal_data.features import Tokens
 from tests.llm import by_hand
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, read_table, records, tuples
 
+LABELLED = "text string, spans array<struct<start:int,end:int,kind:string>>"
+
 
 @pytest.fixture(scope="module")
 def detector():
@@ -40,9 +44,9 @@ def test_the_recursions_equal_a_walk_over_all_segmentations(seed):
     random = np.random.default_rng(seed)
     possible = np.array([(start, length) for start in range(6) for length in (1, 2, 3)])
     first, length = possible[random.random(18) < 0.7].T
-    segments = Segments(first, length, random.integers(30, size=(len(first), 2)))
-    crf = SemiMarkovCrf(random.normal(-0.5, 1, (30, 2)), random.normal(size=(2, 2)))
-    scores, paths = crf.scores(segments), list(segmentations(segments, 2))
+    scores, transitions = random.normal(-1, 1.4, (len(first), 2)), random.normal(size=(2, 2))
+    segments = Segments(first, length, scores)
+    paths = list(segmentations(segments, 2))
 
     used, steps = np.zeros((len(paths), *scores.shape)), np.zeros((len(paths), 2, 2))
     for number, path in enumerate(paths):
@@ -50,14 +54,41 @@ def test_the_recursions_equal_a_walk_over_all_segmentations(seed):
             used[number, row, kind] = 1
             if following and first[following[0]] == first[row] + length[row]:
                 steps[number, kind, following[1]] += 1
-    weights = np.exp((used * scores).sum(axis=(1, 2)) + (steps * crf.transitions).sum(axis=(1, 2)))
+    weights = np.exp((used * scores).sum(axis=(1, 2)) + (steps * transitions).sum(axis=(1, 2)))
 
-    total, expected, expected_steps = crf.posterior(segments, np.zeros_like(first))
+    total, expected, expected_steps = posterior(segments, np.zeros_like(first), transitions)
     assert total == pytest.approx(np.log(weights.sum()))
     assert expected == pytest.approx(np.average(used, 0, weights))
     assert expected_steps == pytest.approx(np.average(steps, 0, weights))
     best = [(first[row], first[row] + length[row], kind) for row, kind in paths[weights.argmax()]]
-    assert crf.decode([segments]) == best
+    assert decode([segments], transitions) == best
+
+
+def test_a_tie_goes_to_no_span_and_then_to_the_first_kind():
+    tied = Segments(np.array([0, 2]), np.array([1, 2]), np.array([[0.0, 0.0], [1.5, 1.5]]))
+    assert decode([tied], np.zeros((2, 2))) == [(2, 4, 0)]
+
+
+def test_the_bound_prunes_most_spans_and_only_hopeless_ones(detector):
+    lines = [line for line, _ in made_up_examples(900, seed=2)]
+    tokens, model = Tokens(pa.array(lines)), detector.model
+
+    def hopeful(blocks):
+        return {
+            (spans.first[row], spans.length[row], kind): spans.scores[row, kind]
+            for spans in blocks
+            for row, kind in np.argwhere(spans.scores > hopeless_score(model.transitions))
+        }
+
+    every, kept = model.all_spans(tokens), list(model.promising_spans(tokens))
+    assert len(kept) > 1 and hopeful(kept) == hopeful([every])
+    assert sum(len(spans.first) for spans in kept) < len(every.first) / 3
+
+
+def test_a_text_has_the_same_spans_whatever_shares_its_batch(detector):
+    lines = [line for line, _ in made_up_examples(150, seed=3)]
+    together = detector.spans(pa.array(lines))
+    assert [spans_of(detector, line) for line in lines] == [together.get(n, []) for n in range(150)]
 
 
 PIECES = ["4111", "1111", "4111111111111111", "255", "256", "0", "+1", "a@b", "1.2", *" .-@_(\né"]
@@ -95,11 +126,56 @@ def test_the_model_adds_what_no_pattern_matches(detector, sentence, entity, kind
     assert found == [(start, start + len(entity), kind, False)]
 
 
-def test_ordinary_figures_are_left_alone(detector):
-    text = "Version 2.0 of 2024-03-15 costs $1,299.99, weighs 3.5 kg, ships at 10:30 (see p. 12)."
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Version 2.0 of 2024-03-15 costs $1,299.99, weighs 3.5 kg, ships at 10:30 (see p. 12).",
+        "years 1990 1991 1992 1993",
+        "Scores: 120 135 1500",
+        "Its md5 is d41d8cd98f00b204e9800998ecf8427e.",
+        "Parcel 4111111111111112 left the depot.",
+    ],
+)
+def test_ordinary_figures_are_left_alone(detector, text):
     assert spans_of(detector, text) == []
 
 
+# Written by hand, apart from the generator of the training lines. Entities are marked «kind|text».
+PROSE = """
+My name is «name|Maria Gonzalez» and I live at «address|12 Baker Street» with two cats.
+The meeting was chaired by «name|Mrs. Okafor», who thanked the Finance Committee for its work.
+Between 1914 and 1918 the price of wheat rose from 31 to 72 shillings a quarter.
+You can reach the landlord on «phone|415-555-0132» after 6 pm on weekdays.
+Last spring «name|David Lindqvist» moved from Cape Town to New Delhi.
+Table 3 lists the totals for each quarter: 1204, 1377, 1190 and 1563.
+Dear «name|Hiroshi Tanabe», thank you for your order of 14 March.
+The United Nations adopted Resolution 1325 on 31 October 2000.
+Send the forms to «address|450 Juniper Avenue» before the end of the month.
+Our build 10.4.2 fixed issue 48213 and shrank the archive to 5,120 kB.
+Write to «email|j.ferreira (at) example (dot) net» if the link is broken.
+The Atlantic Ocean covers about 85,133,000 square kilometres.
+Her social security number, «ssn|219-09-9999», was printed on the envelope.
+Flight 447 left at 19:29 and was due to land at 10:03 the next day.
+The witness, «name|Emily Thornbury», said that she had seen nothing unusual.
+Chapter 7 Advanced Topics begins on page 212.
+For support call «phone|020 7946 0018» or use the form on our site.
+The final score was 3-1, after 0-0 at half time.
+According to «name|Tobias Wrenfield», the bridge was never finished.
+Mix 250 g of flour with 125 g of butter and bake at 180 degrees for 25 minutes.
+The router kept the lease for «ip|fe80::1c2d:3e4f:5a6b» overnight.
+Set api_key=«secret|Zk81mQp02LxV7tRb55nHc9Ya» in the environment and restart.
+We asked «name|Prof. Adeyemi» to review the second draft.
+The Royal Society was founded in 1660 in Gresham College.
+"""
+
+
+def test_precision_and_recall_on_prose_from_outside_the_generator(detector):
+    text, true = re.sub(r"«\w+\||»", "", PROSE), set(re.findall(r"«(\w+)\|(.*?)»", PROSE))
+    found = {(kind, text[start:end]) for start, end, kind, _ in spans_of(detector, text)}
+    assert len(found & true) >= 0.9 * len(found), found - true
+    assert len(found & true) >= 0.8 * len(true), true - found
+
+
 def test_long_runs_take_linear_time(detector):
     for run in ("a" * 200_000 + " @", "7" * 200_000, "0" * 5_000 + "999.1.1.1", "1 " * 20_000):
         assert not any(fixed for *_, fixed in spans_of(detector, run))
@@ -122,11 +198,20 @@ def test_masking_changes_only_the_spans(spark, detector, no_documents):
 
 def test_a_model_is_learned_from_labelled_lines(spark):
     lines = [(f"badge X{n} on floor {n}", [(6, 10, "ssn")]) for n in range(100, 300)]
-    schema = "text string, spans array<struct<start:int,end:int,kind:string>>"
-    own = Detector.fit(spark.createDataFrame([*lines, (None, None)], schema), max_examples=150)
+    own = Detector.fit(spark.createDataFrame([*lines, (None, None)], LABELLED), max_examples=150)
     assert spans_of(own, "badge X999 on floor 7") == [(6, 10, "ssn", False)]
 
 
+def test_plain_names_are_learned_from_labelled_lines(spark):
+    def line(n):
+        name = prose(n, 2).title()
+        return f"{prose(-n, 3)} met {name} near {prose(n / 3, 2).title()}", name
+
+    lines = [(t, [(t.index(n), t.index(n) + len(n), "name")]) for t, n in map(line, range(1, 300))]
+    own = Detector.fit(spark.createDataFrame(lines, LABELLED))
+    assert spans_of(own, "so we met Zoe Quill near Lake Huron") == [(10, 19, "name", False)]
+
+
 def test_the_query_on_sample_documents(spark, medium_folder):
     rows = records(queries.personal_data_spans(spark, medium_folder))
     found = {row["doc_id"]: row for row in rows}
