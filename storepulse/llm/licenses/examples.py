@@ -5,21 +5,41 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from random import Random
 
-from storepulse.llm.licenses.templates import FAMILIES, Family
+from storepulse.llm.licenses.templates import FAMILIES, GRANTING_VERBS, Family
 
 UNKNOWN = "unknown"
 
-_SUBJECTS = ("", "", "This work is", "This file is", "The project is", "Content is", "Code")
-_VERBS = ("licensed", "licensed", "released", "distributed", "available", "published", "provided")
+_PASSAGE_CHARACTERS = 1_000
+_SUBJECTS = ("", "This work", "This file", "The project", "Content", "Code", "The images", "Data")
+_AUXILIARIES = ("", "", "is", "is", "are", "was", "has been", "is made")
+_VERBS = (*GRANTING_VERBS, "licensed", "licensed", "released", "licensed to you")
 _LINKS = ("under", "under the", "under the", "under a", "under the terms of the")
 _VERSIONS = ("", "", "", "4.0", "3.0", "2.0", "version 2", "version 3", "4.0 International License")
 _GRANTS = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the {}",
     "This Source Code Form is subject to the terms of the {}",
+    "You can redistribute it under the terms of the {} as published by the Free Software "
+    "Foundation; either version 2 of the License, or (at your option) any later version.",
+    "The contents of this file are subject to the {}; you may not use this file except in "
+    "compliance with the License.",
     "Use of this source code is governed by the {}",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file.",
+    "The owner licenses this file to you under the {}",
     "License: {}",
 )
+_DENIALS = ("is not", "is not", "are not", "is no longer", "was never", "isn't", "cannot be")
+# Licences of no listed family.
+_OTHERS = (
+    "GNU Free Documentation License",
+    "Eclipse Public License",
+    "Artistic License",
+    "European Union Public Licence",
+    "Boost Software License",
+    "SIL Open Font License",
+    "Open Database License",
+    "zlib License",
+)
 _HOLDERS = ("Copyright (c) 2019 The Authors.", "Copyright 2021 Example Ltd. All rights reserved.")
 
 # Talk about licences and rights that grants or reserves nothing.
@@ -28,6 +48,15 @@ _TALK = (
     "What is the difference between the {} and the others?",
     "The history of the {} is told elsewhere.",
     "A talk about {} was given on Monday.",
+    "Another license, such as the {}, may suit some authors better.",
+    'The "other license" means either the {} or any later version of it.',
+    "You have permission to combine any covered work with a work licensed under version 3 of the "
+    "{} into a single combined work.",
+    "The special requirements of the {} concern some programs only.",
+    "Works under {} are common, and critics of it are not rare.",
+    "He wrote his thesis under MIT supervision.",
+    "The team under the MIT president met in the spring.",
+    "Material from the public domain is discussed in the next chapter.",
     "She studied at MIT and was released from the hospital in May.",
     "The Apache web server is running version 2.0.",
     "You need a driving license and the permission of the owner.",
@@ -45,7 +74,7 @@ _TALK = (
 def labelled_paragraphs(
     ordinary: Sequence[str], per_family: int, seed: int = 0
 ) -> Iterator[tuple[str, str]]:
-    """Paragraphs with their family, and `ordinary` ones and mere talk as `UNKNOWN`."""
+    """Paragraphs with their family, and as `UNKNOWN` the `ordinary` ones and look-alikes."""
     random, ordinary = Random(seed), list(ordinary) or [""]
     for name, family in FAMILIES.items():
         for _ in range(per_family):
@@ -53,27 +82,47 @@ def labelled_paragraphs(
             if random.random() < 0.15:
                 notice = f"{random.choice(_HOLDERS)} {notice}"
             yield _surrounded(notice, ordinary, random), name
-        for _ in range(per_family // 4):
-            talk = random.choice(_TALK).format(random.choice(family.names))
-            yield _surrounded(talk, ordinary, random), UNKNOWN
+        for _ in range(per_family // 2):
+            yield _surrounded(_look_alike(family, random), ordinary, random), UNKNOWN
     yield from ((paragraph, UNKNOWN) for paragraph in ordinary)
 
 
 def _notice(family: Family, random: Random) -> str:
-    draw = random.random()
-    if draw < 0.12 * len(family.wording):
-        words = random.choice(family.wording).split()
+    draw, wording = random.random(), family.wording + family.reservations
+    if draw < 0.12 * len(wording):
+        words = random.choice(wording).split()
         kept = random.randint(min(len(words), 12), len(words))
         first = random.randint(0, len(words) - kept)
         return " ".join(words[first : first + kept])
     if draw > 0.9 and family.identifiers:
         return f"SPDX-License-Identifier: {random.choice(family.identifiers)}"
-    name = f"{random.choice(family.names)} {random.choice(_VERSIONS)}"
-    if random.random() < 0.25:
+    return _grant(random.choice(family.names), random)
+
+
+def _look_alike(family: Family, random: Random) -> str:
+    """A mention of the family, a denial of it, or the grant of a licence that isn't listed."""
+    draw, name = random.random(), random.choice(family.names)
+    if draw < 0.5:
+        return random.choice(_TALK).format(name)
+    if draw < 0.85:
+        return " ".join([*map(random.choice, (_SUBJECTS, _DENIALS, _VERBS, _LINKS)), name])
+    return _grant(random.choice(_OTHERS), random)
+
+
+def _grant(name: str, random: Random) -> str:
+    name = f"{name} {random.choice(_VERSIONS)}"
+    if random.random() < 0.35:
         return random.choice(_GRANTS).format(name)
-    return " ".join([*map(random.choice, (_SUBJECTS, _VERBS, _LINKS)), name])
+    return " ".join([*map(random.choice, (_SUBJECTS, _AUXILIARIES, _VERBS, _LINKS)), name])
 
 
 def _surrounded(sentence: str, ordinary: Sequence[str], random: Random) -> str:
-    before, after = (random.choice(ordinary) if random.random() < 0.2 else "" for _ in range(2))
+    before, after = (_passage(ordinary, random) if random.random() < 0.2 else "" for _ in range(2))
     return f"{before} {sentence} {after}".strip()
+
+
+def _passage(ordinary: Sequence[str], random: Random) -> str:
+    """Some ordinary text to put beside a sentence. Each line also trains whole, by itself."""
+    line = random.choice(ordinary)
+    start = random.randrange(max(len(line) - _PASSAGE_CHARACTERS, 0) + 1)
+    return line[start : start + _PASSAGE_CHARACTERS]

@@ -11,21 +11,25 @@ import pyarrow.compute as pc
 from storepulse.llm.kernels.arrays import owners_of
 from storepulse.llm.kernels.strings import bytes_of, plain_words, strings_from, word_numbers
 
+_PAGE_COLUMNS = 132
+
 
 def paragraphs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Consecutive pieces that make up the texts, and the bounds of each text's among them.
 
-    Each line starts a paragraph, unless it carries on a wrapped sentence: it follows a line with
-    words, and begins with a small letter after any indentation and comment marks.
+    Wrapped lines are joined. A line carries on the paragraph of a line with words if it begins with
+    a small letter after any comment marks, or if that one fits a page and stops in mid-sentence.
     """
     data, text_bounds = bytes_of(texts)
     edges = np.union1d(np.flatnonzero(data == 0x0A) + 1, text_bounds)
     lines = strings_from(data, edges)
-    carries_on, has_words = (
+    begins_small, has_words, ends_sentence = (
         pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
-        for pattern in (r"^[ \t#*/;%-]*\p{Ll}", r"[\pL\pN]")
+        for pattern in (r"^[ \t#*/;%-]*\p{Ll}", r"[\pL\pN]", r"[.!?。][^\pL\pN]*$")
     )
-    starts = edges[:-1][~(carries_on & np.roll(has_words, 1))]
+    is_wrapped = ~ends_sentence & (pc.utf8_length(lines).to_numpy() <= _PAGE_COLUMNS)
+    carries_on = np.roll(has_words, 1) & has_words & (begins_small | np.roll(is_wrapped, 1))
+    starts = edges[:-1][~carries_on]
     edges = np.union1d(starts, text_bounds)
     return strings_from(data, edges), np.searchsorted(edges, text_bounds)
 
@@ -78,5 +82,5 @@ def _pair_codes(
 
 
 def _common(values: np.ndarray, owners: np.ndarray, min_count: int) -> np.ndarray:
-    distinct, counts = np.unique(np.unique([values, owners], axis=1)[0], return_counts=True)
-    return distinct[counts >= min_count]
+    distinct, numbers = np.unique(values, return_inverse=True)
+    return distinct[np.bincount(np.unique(numbers << 32 | owners) >> 32) >= min_count]

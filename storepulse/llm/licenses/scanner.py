@@ -3,7 +3,8 @@
 A multinomial logistic regression on the words and word pairs of a paragraph gives the probability
 of each licence family and of `unknown`, which stands for all other text. A temperature and an
 offset for `unknown` are calibrated on examples that the regression hasn't seen. Each paragraph that
-is given a family is then compared with that family's templates, and confirmed if it holds one.
+is given a family is then aligned with that family's whole templates, and confirmed if it holds one.
+Mentions, denials and licences of no listed family are learned as `unknown`.
 
 The model is small and broadcast. Nothing is shuffled.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import pairwise, product
+from itertools import filterfalse, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.kernels.arrays import bounds_of, list_array, struct_array
+from storepulse.llm.licenses.comparison import best_template, may_be_notice
 from storepulse.llm.licenses.examples import UNKNOWN, labelled_paragraphs
-from storepulse.llm.licenses.paragraphs import NGrams, notice_words, paragraphs_of
+from storepulse.llm.licenses.paragraphs import NGrams, paragraphs_of
 from storepulse.llm.licenses.templates import FAMILIES
 from storepulse.llm.tasks import bounded_sample, over_texts, whole_text
 
 CLASSES = (UNKNOWN, *FAMILIES)
 
-_FINDINGS = "array<struct<start:int,end:int,family:string,probability:double,similarity:double>>"
+_FINDING = "start:int,end:int,family:string,probability:double,similarity:double,template:string"
 _EXAMPLES_PER_FAMILY = 300
-_MAX_EXAMPLE_CHARACTERS = 2_000
-# So many word pairs of a long template are as good as all of it.
-_CONVINCING_PAIRS = 12
+_RESERVATIONS = [formula for family in FAMILIES.values() for formula in family.reservations]
 
 
 @dataclass(frozen=True)
@@ -50,19 +50,12 @@ class LicenseScanner:
     def fit(cls, docs: DataFrame, max_ordinary: int = 2_000) -> LicenseScanner:
         """Learn to tell variants of the templates from a line each of `max_ordinary` documents.
 
-        A sampled line that holds a template is a notice, and is left out.
+        A sampled line that names a licence or quotes a template may be a notice, and is left out.
         """
         texts = bounded_sample(docs.select("doc_id", "text"), max_ordinary, "doc_id")
-        lines = F.split(whole_text(), "\n")
-        lines = F.filter(lines, lambda line: F.length(line) <= _MAX_EXAMPLE_CHARACTERS)
-        drawn = F.expr("get(lines, pmod(hash(doc_id), greatest(size(lines), 1))) AS line")
-        sample = texts.withColumn("lines", lines).select(drawn).dropna().toArrow().sort_by("line")
-        sample = sample["line"].combine_chunks()
-        ordinary = [
-            line
-            for line, pairs in zip(sample.to_pylist(), _word_pairs(sample))
-            if all(_similarity(pairs, family) < 1 for family in FAMILIES)
-        ]
+        lines = texts.withColumn("lines", F.split(whole_text(), "\n"))
+        sample = lines.selectExpr("lines[pmod(hash(doc_id), size(lines))] AS line").toArrow()
+        ordinary = sorted(filterfalse(may_be_notice, sample["line"].to_pylist()))
         examples = list(labelled_paragraphs(ordinary, _EXAMPLES_PER_FAMILY))
         return cls.from_examples(docs.sparkSession, examples)
 
@@ -93,19 +86,22 @@ class LicenseScanner:
         """`doc_id`, the sorted `licenses` that are confirmed in the text, and all `findings`.
 
         A finding is a paragraph, from `start` to `end` in code points, whose likeliest class is a
-        `family`, with that `probability`. Its `similarity` is the largest share of a template's
-        word pairs that it holds, and it is `confirmed` from `min_similarity` on. A tie goes to
-        `unknown`. Null and empty texts have no findings, and long texts are read whole. Every
-        input row gives one row, whatever its id, repeated rows too. Other columns are ignored, and
-        no documents give no rows.
+        `family`, with that `probability`. Its `similarity` is that to the nearest `template`, and
+        it is `confirmed` from `min_similarity` on. "All rights reserved" is among the `licenses`
+        only where nothing else is. A tie of classes goes to `unknown`. Null and empty texts have no
+        findings, and long texts are read whole. Every input row gives one row, whatever its id,
+        repeated rows too. Other columns are ignored, and no documents give no rows.
         """
-        found = over_texts(docs.sparkSession, self._findings, _FINDINGS)
+        found = over_texts(docs.sparkSession, self._findings, f"array<struct<{_FINDING}>>")
         findings = F.transform(
             "found", lambda one: one.withField("confirmed", one.similarity >= min_similarity)
         )
         judged = docs.select("doc_id", found.alias("found")).withColumn("findings", findings)
-        confirmed = "array_sort(array_distinct(filter(findings, one -> one.confirmed).family))"
-        return judged.selectExpr("doc_id", f"{confirmed} AS licenses", "findings")
+        confirmed = F.filter("findings", lambda one: one.confirmed)
+        stated = F.filter(confirmed, lambda one: ~one.template.isin(_RESERVATIONS))
+        families = F.when(F.size(stated) > 0, stated).otherwise(confirmed).family
+        licenses = F.array_sort(F.array_distinct(families)).alias("licenses")
+        return judged.select("doc_id", licenses, "findings")
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """For each paragraph, the probability of each of `CLASSES`."""
@@ -140,7 +136,7 @@ class LicenseScanner:
         probabilities = self.probabilities(paragraphs)
         found = np.flatnonzero(probabilities.argmax(axis=1))
         families = [CLASSES[best] for best in probabilities[found].argmax(axis=1)]
-        similarities = map(_similarity, _word_pairs(paragraphs.take(found)), families)
+        nearest = list(map(cache(best_template), paragraphs.take(found).to_pylist(), families))
 
         edges = bounds_of(pc.utf8_length(paragraphs).to_numpy())
         starts = edges[found] - edges[bounds[np.searchsorted(bounds, found, "right") - 1]]
@@ -150,7 +146,8 @@ class LicenseScanner:
             "end": (starts + lengths).astype(np.int32),
             "family": pa.array(families, pa.string()),
             "probability": probabilities[found].max(axis=1),
-            "similarity": np.fromiter(similarities, float),
+            "similarity": pa.array([similarity for similarity, _ in nearest], pa.float64()),
+            "template": pa.array([template for _, template in nearest], pa.string()),
         }
         return list_array(np.searchsorted(found, bounds), struct_array(fields))
 
@@ -158,18 +155,3 @@ class LicenseScanner:
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
-
-
-def _word_pairs(paragraphs: pa.Array) -> list[set[tuple[str, str]]]:
-    words, bounds = notice_words(paragraphs)
-    return [set(pairwise(listed)) for listed in list_array(bounds, words).to_pylist()]
-
-
-@cache
-def _template_pairs(family: str) -> list[set[tuple[str, str]]]:
-    return _word_pairs(pa.array(FAMILIES[family].templates()))
-
-
-def _similarity(pairs: set[tuple[str, str]], family: str) -> float:
-    shares = (len(t & pairs) / min(len(t), _CONVINCING_PAIRS) for t in _template_pairs(family))
-    return min(1.0, max(shares))

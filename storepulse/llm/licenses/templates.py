@@ -6,23 +6,41 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """How a notice may name a family, its SPDX identifiers, and its standard wording."""
+    """How a notice may name a family, its SPDX identifiers, and its standard wording.
+
+    `reservations` are formulas that also head open licences, and so count only where none is given.
+    """
 
     names: tuple[str, ...]
     identifiers: tuple[str, ...]
     wording: tuple[str, ...] = ()
+    reservations: tuple[str, ...] = ()
 
     def templates(self) -> list[str]:
         """The phrases of which a paragraph must hold one to count as a notice of this family."""
-        return [
-            *(f"{lead} {name}" for name in self.names for lead in _LEADS),
-            *(f"{lead} {name}" for name in self.identifiers for lead in _IDENTIFIER_LEADS),
-            *self.wording,
-        ]
+        grants = (f"{lead} {self.names[0]}" for lead in _LEADS)
+        return [*self.wording, *grants, *self.reservations]
+
 
+# In a template, "licensed" stands for any of these.
+GRANTING_VERBS = tuple(
+    "licensed relicensed released distributed available published provided offered shared".split()
+)
 
-_LEADS = ("under", "under the", "under a", "terms of the", "governed by the", "License:")
-_IDENTIFIER_LEADS = ("SPDX-License-Identifier:", "License:")
+_LEADS = (
+    "licensed under the",
+    "licensed to you under the",
+    "licenses this file to you under the",
+    "under the terms of the",
+    "under the terms and conditions of the",
+    "under the terms of version 2 of the",
+    "under the terms of version 3 of the",
+    "subject to the terms of the",
+    "file are subject to the",
+    "code is governed by the",
+    "License:",
+    "SPDX-License-Identifier:",
+)
 
 FAMILIES = {
     "mit": Family(
@@ -77,7 +95,11 @@ FAMILIES = {
     "lgpl": Family(
         ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL"),
         ("LGPL-2.1-only", "LGPL-3.0-or-later"),
-        ("You should have received a copy of the GNU Lesser General Public License along with",),
+        (
+            "You should have received a copy of the GNU Lesser General Public License along with",
+            "This version of the GNU Lesser General Public License incorporates the terms and "
+            "conditions of version 3 of the GNU General Public License",
+        ),
     ),
     "agpl": Family(
         ("GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
@@ -122,19 +144,23 @@ FAMILIES = {
             "This is free and unencumbered software released into the public domain.",
             "This work is in the public domain.",
             "dedicated to the public domain",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+            "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
         ),
     ),
     "proprietary": Family(
         ("proprietary license", "commercial license"),
         (),
+        (
+            "No part of this publication may be reproduced or transmitted in any form or by any "
+            "means without the prior written permission of the publisher.",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        ),
         (
             "All rights reserved.",
             "Todos los derechos reservados.",
             "Tous droits réservés.",
             "Alle Rechte vorbehalten.",
-            "No part of this publication may be reproduced or transmitted in any form or by any "
-            "means without the prior written permission of the publisher.",
-            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
         ),
     ),
 }

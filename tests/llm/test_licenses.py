@@ -1,13 +1,22 @@
 """Licence notices in wordings that the classifier wasn't trained on. All holders are made up."""
 
+import math
+import re
+from dataclasses import replace
+from itertools import pairwise
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from storepulse.llm import queries
+from storepulse.llm.licenses.comparison import best_template, normal_form
 from storepulse.llm.licenses.examples import labelled_paragraphs
 from storepulse.llm.licenses.paragraphs import paragraphs_of
 from storepulse.llm.licenses.scanner import CLASSES, LicenseScanner
+from storepulse.llm.licenses.templates import FAMILIES
+from tests.llm import by_hand
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, read_table, records, tuples
 
@@ -25,6 +34,31 @@ NOTICES = {
     f"{LONG_TEXT}\nReleased under the GNU GPL.": ["gpl"],
     "MIT released a report on the general public.": [],
     "My fishing license ran out, and all the seats were reserved.": [],
+    "// Copyright 2009 The Vilaseca Authors. All rights reserved.\n"
+    "// Use of this source code is governed by a BSD-style\n"
+    "// license that can be found in the LICENSE file.": ["bsd"],
+    "This file is not licensed under the MIT License.": [],
+    "These fonts aren't distributed under the terms of the GNU GPL.": [],
+    "Do not edit. Licensed under the Apache License, Version 2.0.": ["apache"],
+    "She did her doctorate under MIT professor Lee.": [],
+    "You may copy it under the terms of the\nGNU General Public License.": ["gpl"],
+    "The plugin is made available under the terms of the Eclipse Public License v1.0.": [],
+    "Many argue that the GNU General Public License is too strict.": [],
+    "All rights reserved.\nUnauthorized copying of this file via any medium is strictly "
+    "prohibited.\nThe icons are published under CC0.": ["proprietary", "public-domain"],
+}
+
+# The full texts that Debian and its relatives ship, with their families.
+FULL_TEXTS = Path("/usr/share/common-licenses")
+FAMILY_OF_FULL_TEXT = {
+    "Apache-2.0": ["apache"],
+    "Artistic": [],
+    "BSD": ["bsd"],
+    "CC0-1.0": ["public-domain"],
+    **dict.fromkeys(["GFDL-1.2", "GFDL-1.3"], []),
+    **dict.fromkeys(["GPL-1", "GPL-2", "GPL-3"], ["gpl"]),
+    **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], ["lgpl"]),
+    **dict.fromkeys(["MPL-1.1", "MPL-2.0"], ["mpl"]),
 }
 
 
@@ -48,8 +82,66 @@ def test_notices_among_odd_rows(spark, scanner):
     assert_same_rows(tuples(found), [(doc_id, NOTICES.get(text, [])) for doc_id, text in rows])
 
 
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="this system ships no licence texts")
+def test_a_full_licence_is_of_its_own_family_and_not_of_those_it_mentions(spark, scanner):
+    names = [name for name in FAMILY_OF_FULL_TEXT if (FULL_TEXTS / name).exists()]
+    docs = documents(spark, [(n, (FULL_TEXTS / name).read_text()) for n, name in enumerate(names)])
+    found = {names[row["doc_id"]]: row["licenses"] for row in records(scanner.scan(docs))}
+    assert found == {name: FAMILY_OF_FULL_TEXT[name] for name in names}
+
+
+def test_templates_count_whole_and_in_order():
+    template = FAMILIES["mit"].wording[0]
+    words = template.split()
+    assert best_template(f"Hello. {template}, friend.", "mit") == (1, template)
+    assert best_template(" ".join(words[:14]), "mit")[0] < 0.6
+    assert best_template(" ".join(words[14:] + words[:14]), "mit")[0] < 0.6
+    assert best_template("under the terms of the GNU Lesser General Public License", "gpl")[0] == 0
+
+
+def plain_findings(scanner, text):
+    """Paragraphs, features, softmax and comparison, one line and one word at a time."""
+    paragraphs, before = [], ""
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+        is_small = line.lstrip(" \t#*/;%-")[:1].islower()
+        is_open = is_small or (len(before) <= 132 and not re.search(r"[.!?][\W_]*$", before))
+        joins = by_hand.plain_words(before) and by_hand.plain_words(line) and is_open
+        paragraphs.append(paragraphs.pop() + line if joins else line)
+        before = line
+
+    known = scanner.ngrams.words.to_pylist()
+    pairs = (divmod(code, len(known) + 1) for code in scanner.ngrams.pairs)
+    weights = dict(zip(known + [(known[a - 1], known[b - 1]) for a, b in pairs], scanner.weights))
+    for paragraph in paragraphs:
+        words = by_hand.plain_words(paragraph.replace("icence", "icense"))
+        logits = scanner.intercepts + sum(weights.get(f, 0) for f in {*words, *pairwise(words)})
+        if best := logits.argmax():
+            normal, forms = normal_form(paragraph), FAMILIES[CLASSES[best]].templates()
+            shares = [
+                1 - by_hand.least_edits(form, normal) / len(form)
+                for form in map(normal_form, forms)
+                if all(word in normal for word in form if word.startswith("<"))
+            ]
+            chance = 1 / sum(math.exp(logit - logits[best]) for logit in logits)
+            yield paragraph.rstrip(), CLASSES[best], chance, max(shares, default=0)
+
+
+def test_findings_equal_a_plain_computation(spark, scanner, small_folder):
+    texts = [*NOTICES, *(doc["text"] for doc in read_table(small_folder, "documents"))]
+    for row in records(scanner.scan(documents(spark, list(enumerate(texts))))):
+        text, figures = texts[row["doc_id"]], ("family", "probability", "similarity")
+        found = [(text[f["start"] : f["end"]], *map(f.get, figures)) for f in row["findings"]]
+        assert found == list(map(pytest.approx, plain_findings(scanner, text)))
+
+
+def test_a_tie_of_classes_goes_to_unknown(spark, scanner):
+    undecided = replace(scanner, weights=0 * scanner.weights, intercepts=0 * scanner.intercepts)
+    docs = documents(spark, [(1, "Released under the MIT License.")])
+    assert tuples(undecided.scan(docs)) == [(1, [], [])]
+
+
 def test_a_prediction_without_a_template_is_not_confirmed(spark, scanner):
-    text = "Él 😀\nRights reserved, all of them.  \nReleased under the MIT License."
+    text = "Él 😀.\nRights reserved, all of them.  \nReleased under the MIT License."
     (row,) = records(scanner.scan(documents(spark, [(1, text)])))
     found = [(text[f["start"] : f["end"]], f["family"], f["confirmed"]) for f in row["findings"]]
     assert found == [
