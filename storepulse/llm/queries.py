@@ -97,6 +97,7 @@ def shard_assignment(spark: SparkSession, folder: str, shards: int = 40) -> Data
         "shard",
         "slot",
         "int(NULL) AS grown_shard",
+        "group_split",
     )
 
 

@@ -22,7 +22,8 @@ from pyspark.sql.types import NumericType
 from storepulse.operators.skew import HotKeys
 from storepulse.storage.scratch import stage
 
-DIMENSIONS = ("lang", "source", "log1p(n_chars)")
+# Unless others are given, the dimensions are those of these columns that a table has, and length.
+_CATEGORIES = ("lang", "source")
 
 # The tree is a constant of the plan, so its size is limited.
 MAX_SHARDS = 1 << 18
@@ -38,7 +39,7 @@ def assign_shards(
     docs: DataFrame,
     shards: int | None = None,
     target_bytes: int | None = None,
-    dimensions: Sequence[str] = DIMENSIONS,
+    dimensions: Sequence[str] | None = None,
     carry: Sequence[Column | str] = ("doc_id",),
     row_overhead: int = 16,
 ) -> DataFrame:
@@ -49,18 +50,18 @@ def assign_shards(
     are scaled by their range, with null and non-finite ones lowest. Any other type is a category,
     null included. A hash breaks ties, so one source that holds most rows is cut like the rest.
 
-    Equal texts stay in one shard, unless together they outweigh a shard. A shard misses the mean
-    size by no more than the heaviest text or group kept together, so very long texts or very few
-    may leave a shard empty. Slots count from 0 without gaps, in a fixed shuffled order. Every
-    input row gives one row, whatever its id, repeated rows too. Columns that are neither carried
-    nor dimensions are ignored, and no documents give no rows.
+    Equal texts stay in one shard, unless together they outweigh a shard, which `group_split` flags.
+    A shard misses the mean size by no more than the heaviest text or group kept together, so very
+    long texts or very few may leave a shard empty. Slots count from 0 without gaps, in a fixed
+    shuffled order. Every input row gives one row, whatever its id, repeated rows too. Columns that
+    are neither carried nor dimensions are ignored, and no documents give no rows.
     """
     placed = _place(docs, shards, target_bytes, dimensions, carry, row_overhead)
-    return placed.select("carried.*", "size", "shard", "slot")
+    return placed.select("carried.*", "size", "shard", "slot", "group_split")
 
 
 def write_shards(
-    docs: DataFrame, path: str, target_bytes: int, dimensions: Sequence[str] = DIMENSIONS
+    docs: DataFrame, path: str, target_bytes: int, dimensions: Sequence[str] | None = None
 ) -> None:
     """Write each shard as one Parquet file of `slot` and the whole `row`, in the order of slots.
 
@@ -75,12 +76,15 @@ def _place(
     docs: DataFrame,
     shards: int | None,
     target_bytes: int | None,
-    dimensions: Sequence[str],
+    dimensions: Sequence[str] | None,
     carry: Sequence[Column | str],
     row_overhead: int,
 ) -> DataFrame:
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")
+    if dimensions is None:
+        length = "n_chars" if "n_chars" in docs.columns else "length(text)"
+        dimensions = [*(name for name in _CATEGORIES if name in docs.columns), f"log1p({length})"]
     if row_overhead < 1 or not dimensions:
         raise ValueError("rows need a positive overhead and at least one dimension")
     rows = docs.select(
@@ -127,15 +131,16 @@ def _extent(vector: str, axes: range) -> list[Column]:
 
 def _with_units(rows: DataFrame, shard_bytes: float) -> DataFrame:
     """Give the same `unit` to rows that stay together: equal texts, else equal rows, else none."""
-    rows = rows.withColumn("unit", F.col("text_hash"))
+    rows = rows.withColumns({"unit": F.col("text_hash"), "group_split": F.lit(False)})
     for finer in ("row_hash", "xxhash64(row_number)"):
-        sizes = rows.groupBy("unit").agg(F.sum("size").alias("unit_bytes"))
+        is_heavy = ((F.sum("size") > shard_bytes) & (F.count("*") > 1)).alias("is_heavy")
         # There are fewer of these than shards.
-        heavy = [row.unit for row in sizes.where(F.col("unit_bytes") > shard_bytes).collect()]
+        heavy = [row.unit for row in rows.groupBy("unit").agg(is_heavy).where("is_heavy").collect()]
         if not heavy:
             break
-        listed = ", ".join(f"{unit}L" for unit in heavy)
-        rows = rows.withColumn("unit", F.expr(f"if(unit IN ({listed}), {finer}, unit)"))
+        splits = f"unit IN ({', '.join(f'{unit}L' for unit in heavy)})"
+        rows = rows.withColumn("group_split", F.expr(f"group_split OR {splits}"))
+        rows = rows.withColumn("unit", F.expr(f"if({splits}, {finer}, unit)"))
     return rows
 
 
@@ -208,7 +213,8 @@ def _with_slots(placed: DataFrame, shard_rows: int) -> DataFrame:
     """Number each shard's rows by hash, in ranges of the hash that are small enough for a task."""
     lane_bits = max(6, (shard_rows // _ROWS_PER_LANE).bit_length())
     placed = placed.withColumn("lane", F.shiftright("row_hash", 64 - lane_bits))
-    placed = stage(placed.select("carried", "size", "shard", "lane", "row_hash"), "shard-lanes")
+    kept = "carried", "size", "shard", "group_split", "lane", "row_hash"
+    placed = stage(placed.select(*kept), "shard-lanes")
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     lanes = placed.groupBy("shard", "lane").count().withColumn("earlier", earlier)
     place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("row_hash"))

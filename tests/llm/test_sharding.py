@@ -3,6 +3,7 @@
 from random import Random
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +36,27 @@ def test_each_node_is_cut_along_its_widest_dimension(spark):
     assert_same_rows(tuples(placed.select("doc_id", "shard")), quadrants)
 
 
+def plain_tree(points, shards, first=0):
+    """Ids and shards from rows of id, size and coordinates, by sorting and recursion."""
+    if shards == 1:
+        return [(point[0], first) for point in points]
+    widths = np.ptp(np.array(points)[:, 2:], axis=0)
+    points = sorted(points, key=lambda point: point[2 + widths.argmax()])
+    running, left = np.cumsum([point[1] for point in points]), shards // 2
+    cut = 1 + np.abs(running - running[-1] * left / shards).argmin()
+    lower, upper = points[:cut], points[cut:]
+    return plain_tree(lower, left, first) + plain_tree(upper, shards - left, first + left)
+
+
+def test_the_whole_tree_equals_a_plain_recursion(spark):
+    random, factors = Random(1), (1, 38, 211)
+    rows = [(n, f"{n} " + "x" * random.randrange(2_000)) for n in range(601)]
+    points = [(n, len(text) + 16, *(n * factor % 601 for factor in factors)) for n, text in rows]
+    dimensions = [f"doc_id * {factor} % 601" for factor in factors]
+    placed = assign_shards(documents(spark, rows), 11, dimensions=dimensions)
+    assert_same_rows(tuples(placed.select("doc_id", "shard")), plain_tree(points, 11))
+
+
 def test_groups_too_heavy_for_a_shard_are_split_alike_in_any_order(spark, hot_keys):
     rows = [(n, "copy of many") for n in range(300)] + [(None, "the same row")] * 300
     rows += [(n, f"one of {n // 3:5}") for n in range(300, 600)]
@@ -45,6 +67,7 @@ def test_groups_too_heavy_for_a_shard_are_split_alike_in_any_order(spark, hot_ke
     assert_gapless(placed)
     assert placed.shard.value_counts().between(222, 228).all()
     assert (placed[placed.doc_id >= 300].groupby("text").shard.nunique() == 1).all()
+    assert (placed.group_split != (placed.doc_id >= 300)).all()
 
 
 def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
@@ -59,8 +82,9 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
 
 def test_fewer_documents_than_shards(spark, no_documents):
     assert tuples(assign_shards(no_documents, 40)) == []
-    ((_, size, shard, slot),) = tuples(assign_shards(documents(spark, [(None, None)]), 3))
-    assert (size, slot) == (16, 0) and shard in range(3)
+    bare = documents(spark, [(None, None)]).select("doc_id", "text")
+    ((_, size, shard, slot, is_split),) = tuples(assign_shards(bare, 3))
+    assert (size, slot, is_split) == (16, 0, False) and shard in range(3)
     with pytest.raises(ValueError, match="either"):
         assign_shards(no_documents)
 
