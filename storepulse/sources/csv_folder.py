@@ -2,7 +2,7 @@
 
 An export is one file, or a folder of that name whose files each have a header. Every file is read
 in its own encoding and by its own header, and a large one by many tasks. Headers and records of all
-files follow the one set of rules in `csv_text`. A byte order mark that starts a line is dropped.
+files follow the one set of rules in `csv_text`. Only a file's leading byte order mark is dropped.
 """
 
 from __future__ import annotations
@@ -27,28 +27,25 @@ from storepulse.storage.paths import Folder
 
 
 @dataclass(frozen=True)
-class CsvSheet:
-    """One export whose files have been checked. `headers` has those of each distinct layout."""
+class CsvFiles:
+    """The checked files of one export. Each distinct layout has its `headers` and an example."""
 
     path: str
-    sheet: Sheet
-    header_map: HeaderMap
     files: SplitFiles
     headers: Mapping[int, list[str]]
+    examples: Mapping[int, str]
     split_count: int
     has_seams: bool
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, path: str, sheet: Sheet, header_map: HeaderMap | None = None
-    ) -> CsvSheet:
-        """Check an export without writing anything.
+    def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
+        """Check a file, or a folder of parts, without writing anything.
 
         Raises:
-            ExportError: It is empty, or one of its files lacks a header or a required column, ends
-                its lines with CR alone, or was cut off inside a quoted cell.
+            ExportError: It is empty, or one of its files lacks a header, ends its lines with CR
+                alone, or was cut off inside a quoted cell.
         """
-        header_map, files = header_map or HeaderMap.standard(), SplitFiles.scan(spark, path)
+        files = SplitFiles.scan(spark, path)
         layouts = _layouts(files.splits).collect()
         if not layouts:
             raise ExportError(f"{path} is empty")
@@ -61,37 +58,55 @@ class CsvSheet:
         if any(layout.goes_on for layout in layouts):
             firsts = files.records(_layout(), split_count, has_seams).where("is_header")
             headers = dict(firsts.select("layout", csv_text.fields("record")).distinct().collect())
-        for layout in (row for row in layouts if row.layout in headers):
-            bound = header_map.positions(sheet.file_name, headers[layout.layout])
-            require_columns(layout.file, bound, header_map.required[sheet.file_name])
-        return cls(path, sheet, header_map, files, headers, split_count, has_seams)
+        examples = {row.layout: row.file for row in layouts}
+        return cls(path, files, dict(sorted(headers.items())), examples, split_count, has_seams)
 
-    def rows(self) -> DataFrame:
-        """The raw text cells under the sheet's column names, without the columns that no file has.
+    def cells(self) -> DataFrame:
+        """Each record's `cells`, and the place of its `layout` among the `headers`.
 
         A record with more cells than its header, even empty ones, fails the job that reads it,
         since its values have most likely slipped into the wrong columns. See `refusing_exports`.
         """
-        bound = {
-            layout: self.header_map.positions(self.sheet.file_name, headers)
-            for layout, headers in sorted(self.headers.items())
-        }
-        columns = list(dict.fromkeys(name for places in bound.values() for name in places))
-        shapes = [
-            {"width": len(self.headers[layout]), "places": [places.get(name) for name in columns]}
-            for layout, places in bound.items()
-        ]
-        number = F.array_position(nested(list(bound), "array<bigint>"), _layout()) - 1
-        listed = nested(shapes, "array<struct<width: int, places: array<int>>>")
-        shape = listed[F.expr("int(layout)")].alias("shape")
+        number = F.array_position(nested(list(self.headers), "array<bigint>"), _layout()) - 1
+        widths = nested(list(map(len, self.headers.values())), "array<int>")
+        width = widths[F.expr("int(layout)")].alias("width")
         refusal = quoted(f"{self.path} has a record with more cells than its header: ")
-        fits = f"IF(size(cells) > shape.width, raise_error({refusal} || left(record, 80)), true)"
         return (
             self.files.records(number, self.split_count, self.has_seams)
             .where("NOT is_header")
-            .select("record", read_once(shape, csv_text.fields("record").alias("cells")))
-            .where(fits)
-            .selectExpr(*(f"get(cells, shape.places[{n}]) AS `{c}`" for n, c in enumerate(columns)))
+            .select("layout", "record", read_once(width, csv_text.fields("record").alias("cells")))
+            .where(f"IF(size(cells) > width, raise_error({refusal} || left(record, 80)), true)")
+            .selectExpr("int(layout) AS layout", "cells")
+        )
+
+
+@dataclass(frozen=True)
+class CsvSheet(CsvFiles):
+    """An export whose headers bind the required columns of its sheet."""
+
+    sheet: Sheet
+    header_map: HeaderMap
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, sheet: Sheet, header_map: HeaderMap | None = None
+    ) -> CsvSheet:
+        """Like `scan`, which also raises an `ExportError` if a file lacks a required column."""
+        header_map, scanned = header_map or HeaderMap.standard(), CsvFiles.scan(spark, path)
+        for layout, headers in scanned.headers.items():
+            bound = header_map.positions(sheet.file_name, headers)
+            require_columns(scanned.examples[layout], bound, header_map.required[sheet.file_name])
+        return cls(**vars(scanned), sheet=sheet, header_map=header_map)
+
+    def rows(self) -> DataFrame:
+        """The raw `cells` under the sheet's column names, without the columns that no file has."""
+        bound = [self.header_map.positions(self.sheet.file_name, h) for h in self.headers.values()]
+        columns = list(dict.fromkeys(name for places in bound for name in places))
+        places = nested([[own.get(name) for name in columns] for own in bound], "array<array<int>>")
+        return (
+            self.cells()
+            .withColumn("places", places[F.col("layout")])
+            .selectExpr(*(f"get(cells, places[{n}]) AS `{name}`" for n, name in enumerate(columns)))
         )
 
 

@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.sources.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
-from storepulse.storage.paths import literal_path
+from storepulse.sources.csv_text import ends_inside_quotes
+from storepulse.storage.paths import read_lines
 from storepulse.storage.scratch import materialize
 
 # No header is this long, but a file without line feeds is all one line.
@@ -96,12 +96,8 @@ def decoded(text: str) -> str:
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, and whether it ends inside quotes if it begins outside or inside them."""
-    unmarked = f"IF(startswith(value, string({BYTE_ORDER_MARK})), substring(value, 2), value)"
-    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS offset", f"{unmarked} AS line"
-    )
     has_quote = F.col("line").contains('"')
-    return lines.withColumns(
+    return read_lines(spark, path).withColumns(
         {
             "split": F.xxhash64("file", "offset"),
             "from_outside": has_quote & ends_inside_quotes(F.col("line")),

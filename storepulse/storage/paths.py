@@ -5,7 +5,14 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Hadoop can't form the name of a local file's checksum if the file's own has a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +20,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of a file of any name, or a folder's parts, with its `file` and split `offset`.
+
+    Spark skips a file whose name marks it as hidden, even when asked for just that file. Such a
+    file is read through a Hadoop mount under a plain name, so nothing is copied or renamed.
+    """
+    name = str(path).rstrip("/").rpartition("/")[2]
+    reader, file = spark.read.options(**_WITHOUT_CHECKSUMS), F.col("_metadata.file_path")
+    if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+        # The ending stays, since it tells how the file is compressed.
+        alias = "file" + "".join(re.findall(r"\.[A-Za-z0-9]+$", name))
+        reader.option(f"fs.viewfs.mounttable.shown.link./{alias}", Folder(spark, path).uri)
+        reader.option("fs.viewfs.impl.disable.cache", "true")
+        path, file = f"viewfs://shown/{alias}", F.lit(str(path))
+    lines = reader.text(literal_path(path), lineSep="\n")
+    return lines.select(file, "_metadata.file_block_start", "value").toDF("file", "offset", "line")
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
@@ -24,6 +49,16 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full, escaped address."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
+    def modification_times(self) -> dict[str, int]:
+        """Everything in the folder by name, in order, with the millisecond of its last change."""
+        listed = self._files.listStatus(self._hadoop_path(self.path))
+        return dict(sorted((e.getPath().getName(), e.getModificationTime()) for e in listed))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))

@@ -85,6 +85,19 @@ def test_empty_and_cut_off_files_are_refused(spark, tmp_path, content):
         CsvSheet.open(spark, str(tmp_path / "ventas.csv"), DEALS).rows()
 
 
+def test_only_the_byte_order_mark_that_starts_a_file_is_dropped(spark, tmp_path, tiny_splits):
+    written = [(f"\N{BOM}{n}", "a\n\N{BOM}b") for n in range(900)]
+    (tmp_path / "ventas.csv").write_text(csv_text(["Uso", "Segmento"], written), "utf-8-sig")
+    assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
+
+
+@pytest.mark.parametrize("name", ["_CRM.csv", "CRM 08:00.csv", ".ñ [1] 08:00 100%.csv"])
+def test_a_file_is_read_whatever_it_is_called(spark, tmp_path, tiny_splits, name):
+    written = [(f"nota\n{n}", "x") for n in range(500)]
+    (tmp_path / name).write_text(csv_text(["Uso", "Segmento"], written))
+    assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path / name), DEALS).rows()), written)
+
+
 def test_a_sheet_from_another_source_is_bound_by_its_column_names(spark):
     headers = ["Mes", "Prom. Tiempo Venta", "x", "CRM", "ventas", "Ventas", "Año", "Tienda"]
     rows = spark.createDataFrame([("Enero", 2.5, "x", 1, 3, 4, 2026.0, "Sur")], headers)
