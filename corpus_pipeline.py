@@ -35,12 +35,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts hold none."""
+    """Drop every row that holds a benchmark item of any length. Null and empty texts hold none.
+
+    A copy whose edits tie with the limit counts. Repeated rows share their fate.
+    """
     return Benchmark(read_table(spark, sf_dir, "benchmark")).clean(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row, and bring `n_chars` up to date. Null texts stay as is."""
+    """Replace personal data in every row, repeated ones too, and bring `n_chars` up to date.
+
+    Null and empty texts stay as they are, and so does a span whose score ties with plain text's.
+    """
     masked = Detector.default().mask(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -49,7 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. A null text has none."""
+    """Each row's token ids, with digests of them and of their decoding. Repeated rows stay.
+
+    Null and empty texts have no tokens. Of pairs with the same rank, the leftmost merges first.
+    """
     return tokens_with_digests(docs)
 
 

@@ -49,8 +49,10 @@ def weekly_refresh(
 ) -> DataFrame:
     """Recompute the whole dashboard from a folder of CSV exports, and return the `run_summary`.
 
-    All sections replace the previous ones in one step. A run that stops changes nothing that a
-    reader sees, and can simply be started again.
+    One manifest switches all sections over, and each is then renamed into its fixed path. A run
+    that stops before the manifest changes nothing that a reader sees. One that stops among the
+    renames leaves the fixed paths with sections of both runs, or without one, though `TableSet`
+    reads the new run whole. Either way it can simply be started again.
 
     Args:
         spark: The session.
