@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from storepulse.functions import cells
 from storepulse.functions.literals import nested
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
-from storepulse.sources.csv_folder import open_export_folder, refusing_exports
+from storepulse.sources.csv_folder import CsvSheet, refusing_exports
 from storepulse.sources.sheets import SHEETS, ExportError, Sheet
 from storepulse.sources.uploads import Uploads
 from storepulse.storage.scratch import materialize, stage
-from storepulse.storage.table_set import TableSet, Write, json_records
+from storepulse.storage.table_set import Draft, TableSet, Write, json_records
 
 SKIPPED = "skipped_folders"
 
@@ -31,11 +32,11 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
     text. A rerun replaces a week's exports, and withdraws those of a week that has no usable folder
     any more. `skipped_folders` says what was left out, and why.
 
-    The exports are then read back as the weekly job reads them. Returns, per week and column, the
-    records, and the number, distinct texts and total length of the present cells.
+    Before anything is published, the exports are read back as the weekly job reads them. Returns,
+    per week and column, the records, and the present cells' number, distinct texts and length.
 
     Raises:
-        ExportError: Those figures differ from the uploads'.
+        ExportError: Those figures differ from the uploads'. Nothing is published.
     """
     spark, usable = output.spark, materialize(uploads.usable_folders())
     weeks = sorted(usable.agg(F.collect_set("semana")).first()[0])
@@ -46,22 +47,28 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
         return stage(selection.records(sheet, list(headers[sheet])), sheet.table)
 
     pooled = dict(zip(SHEETS, concurrently(spark, pool, SHEETS)))
+    exports = {week: TableSet(spark, f"{output.root}/{week}") for week in weeks}
 
-    def write_and_read_back(week: date) -> DataFrame:
-        exports = TableSet(spark, f"{output.root}/{week}")
-        exports.commit({s.file_name: _export(pooled[s], week, headers[s]) for s in SHEETS})
-        return union_all(
-            _cells(csv.rows().withColumn("semana", F.lit(week)), csv.sheet, headers[csv.sheet])
-            for csv in open_export_folder(spark, exports.root, header_map=uploads.header_map)
-        )
+    def write(week: date) -> Draft:
+        files = {sheet.file_name: _export(pooled[sheet], week, headers[sheet]) for sheet in SHEETS}
+        return exports[week].draft(files)
+
+    drafts = dict(zip(weeks, concurrently(spark, write, weeks)))
+
+    def read(export: tuple[date, Sheet]) -> DataFrame:
+        week, sheet = export
+        csv = CsvSheet.open(spark, drafts[week].folders[sheet.file_name], sheet, uploads.header_map)
+        return _cells(csv.rows().withColumn("semana", F.lit(week)), sheet, headers[sheet])
 
     uploaded = union_all(_cells(rows, sheet, headers[sheet]) for sheet, rows in pooled.items())
-    read_back = union_all([uploaded.limit(0), *concurrently(spark, write_and_read_back, weeks)])
+    read_back = union_all([uploaded.limit(0), *concurrently(spark, read, product(weeks, SHEETS))])
     with refusing_exports():
         expected, found = concurrently(spark, _figures, [uploaded, read_back])
     if odd := expected.exceptAll(found).unionByName(found.exceptAll(expected)).first():
         raise ExportError(f"{odd.semana}/{odd.archivo} differs from the uploads in {odd.columna}")
 
+    for week, draft in drafts.items():
+        exports[week].publish(draft)
     written = list(map(str, weeks))
     for withdrawn in set(output.notes(SKIPPED).get("weeks", ())) - set(written):
         TableSet(spark, f"{output.root}/{withdrawn}").commit({}, drop_others=True)

@@ -80,6 +80,14 @@ class Write:
         return replace(self, notes={**self.notes, **notes})
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Tables that are written but not yet current: their manifest entries and their new folders."""
+
+    entries: Mapping[str, dict[str, Any]]
+    folders: Mapping[str, str]
+
+
 class TableSet:
     """The tables under one root, as of when this object was made or last committed."""
 
@@ -146,12 +154,21 @@ class TableSet:
         Raises:
             FileExistsError: Another writer committed since this object read the manifest.
         """
-        version, earlier = self.version + 1, self._manifest["tables"]
-        attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        return self.publish(self.draft(writes), drop_others=drop_others)
+
+    def draft(self, writes: Mapping[str, Write]) -> Draft:
+        """The first half of `commit`, for a job that checks its files before anyone sees them."""
+        attempt = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         entries = concurrently(
             self.spark, lambda name: self._write(name, writes[name], attempt), writes
         )
-        tables = ({} if drop_others else earlier) | dict(zip(writes, entries))
+        folders = {name: f"{self.root}/{version_folder(name, attempt)}" for name in writes}
+        return Draft(dict(zip(writes, entries)), folders)
+
+    def publish(self, draft: Draft, *, drop_others: bool = False) -> TableSet:
+        """The second half of `commit`, for the draft that this object made last."""
+        version, earlier = self.version + 1, self._manifest["tables"]
+        tables = ({} if drop_others else earlier) | draft.entries
         manifest = {"version": version, "tables": tables}
         self._folder.create_text(f"{_MANIFESTS}/{version:08d}.json", json.dumps(manifest))
         self._manifest = manifest

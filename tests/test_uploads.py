@@ -2,26 +2,29 @@
 
 import csv
 import json
+from datetime import datetime
 from io import StringIO
 from itertools import product
 from pathlib import Path
 
 import pytest
 
+from storepulse.jobs import consolidation
 from storepulse.jobs.ingest import ingest, quarantine_name
 from storepulse.operators.alerts import ALERT_KEY
 from storepulse.operators.cleaning import LEAD_STATE
 from storepulse.operators.market import VARIABLES
 from storepulse.plans import uploads as queries
 from storepulse.sources import uploads
-from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, SHEETS, VISITS
+from storepulse.sources.settings import HeaderMap
+from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, SHEETS, VISITS, ExportError
 from storepulse.sources.tables import Tables
 from storepulse.storage.table_set import TableSet
 from storepulse.thresholds import DEFAULT_THRESHOLDS
 from tests.support import by_hand
 from tests.support.by_hand import UploadsByHand, successive
 from tests.support.compare import assert_same_rows, read_table, records, tuples
-from tests.support.made_up import WEEKS
+from tests.support.made_up import WEEKS, csv_text
 
 
 @pytest.fixture(scope="module", params=["odd_folder", "small_folder", "empty_folder"])
@@ -205,6 +208,30 @@ def test_consolidated_exports_hold_every_cell(spark, folder, hand, tmp_path):
     assert_same_rows(figures, expected)
 
 
+def test_consolidation_keeps_marks_in_cells_and_publishes_nothing_unverified(
+    spark, tables, monkeypatch
+):
+    def uploads_of(cell):
+        contents = (csv_text(s.dashboard_columns, [[cell, cell]]).encode() for s in SHEETS)
+        files = [
+            (n, "Costa", WEEKS[0], sheet.file_name, datetime(2026, 11, 9), content)
+            for n, (sheet, content) in enumerate(zip(SHEETS, contents))
+        ]
+        files = spark.createDataFrame(files, uploads.UPLOAD_SCHEMA)
+        return uploads.Uploads(files.coalesce(1), HeaderMap.standard())
+
+    def shown():
+        return {part: part.read_bytes() for part in Path(tables.root).glob("*/*.csv/part*")}
+
+    figures = consolidation.consolidate(uploads_of("a\n\N{BOM}b"), tables)
+    assert set(tuples(figures.select("total_length"))) == {(0,), (4,)}
+    before, export = shown(), consolidation._export
+    monkeypatch.setattr(consolidation, "_export", lambda rows, *rest: export(rows.limit(0), *rest))
+    with pytest.raises(ExportError, match="differs from the uploads"):
+        consolidation.consolidate(uploads_of("c"), tables)
+    assert before and shown() == before
+
+
 def test_network_refresh_pools_each_zones_newest_usable_folder(spark, folder, hand, tmp_path):
     newest = dict(hand.accepted(*SHEETS))
     alerts = queries.network_refresh(spark, folder, str(tmp_path))
