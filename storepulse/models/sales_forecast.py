@@ -19,6 +19,9 @@ _DECAY = 0.8
 _RECENT_MONTHS = 3
 _SEASON_LIMITS = (0.5, 2.0)
 
+# Demand is summed in this unit, so that no figure overflows. A power of two changes no digit.
+_UNIT = 2.0**80
+
 
 def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3) -> DataFrame:
     """Forecast the `horizon` months after a cut-off month, beside what was then reported.
@@ -28,13 +31,13 @@ def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3)
     the network's mean. The forecast is the median of a count with that mean, which is the figure
     with the least absolute error. Nothing after the cut-off is used.
     """
-    monthly = store_months(results, F.expr("sum(ventas) AS sales"))
+    # Returns say nothing about demand.
+    demand = F.greatest(F.sum(F.col("ventas") / _UNIT), F.lit(0.0)).alias("demand")
     months = materialize(
-        monthly.selectExpr("tienda", "sales", f"{MONTH_INDEX} - {year * 12 + month} AS offset")
+        store_months(results, F.expr("sum(ventas) AS sales"), demand)
+        .selectExpr("tienda", "sales", "demand", f"{MONTH_INDEX} - {year * 12 + month} AS offset")
         .where(f"offset <= {horizon}")
         .withColumn("offset", F.expr("int(offset)"))
-        # Returns say nothing about demand, and an absurd figure must not overflow the sums.
-        .withColumn("demand", F.expr("least(greatest(sales, 0D), 1E12)"))
     )
     past = months.where("offset <= 0")
     network = materialize(past.groupBy("offset").agg(F.expr("avg(demand) AS network")))
@@ -64,7 +67,7 @@ def forecast_sales(results: DataFrame, year: int, month: int, horizon: int = 3)
     ]
     schema = "array<struct<step: int, anio: bigint, month_number: int, network_mean: double>>"
     expected = stores.select("*", F.inline(nested(ahead, schema))).selectExpr(
-        "*", "coalesce(try_divide(own, typical), 0D) * network_mean AS mean"
+        "*", f"coalesce(try_divide(own, typical), 0D) * network_mean * {_UNIT}D AS mean"
     )
     return expected.selectExpr(
         "tienda",

@@ -266,6 +266,14 @@ def test_forecasts_ignore_later_months_and_cross_the_year_end(spark, small_folde
     assert {row[1:3] for row in tuples(forecasts[0])} == {(2025, 12), (2026, 1), (2026, 2)}
 
 
+def test_forecasts_follow_sales_of_any_size(spark):
+    sales = {"Norte": "1e308", "Sur": "1e308", "Este": "4e15", "Oeste": "3"}
+    rows = [dict(tienda=s, anio="2026", mes="Julio", ventas=sold) for s, sold in sales.items()]
+    forecasts = forecast_sales(clean_results(frame(spark, "store_results", rows)), 2026, 7, 1)
+    expected = {store: float(sold) for store, sold in sales.items()}
+    assert dict(tuples(forecasts.select("tienda", "forecast"))) == pytest.approx(expected)
+
+
 def assert_segments(segments, leads):
     """Checks mentions and distances, and returns the share of the spread left within segments."""
     mentions = [(x["tienda"], crop) for x in leads for crop in by_hand.choices(x["cultivos"])]
