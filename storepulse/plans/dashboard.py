@@ -26,7 +26,7 @@ def clean_results(spark: SparkSession, folder: str, output: str | None = None) -
 
 def clean_kpi(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the sales reps' KPI records, typed and without nulls."""
-    cleaned = cleaning.clean_kpis(Tables(spark, folder).kpis)
+    cleaned = cleaning.clean_kpis(Tables(spark, folder).as_given(KPIS))
     return publish("kpi_ejecutivos", json_records(cleaned), output)
 
 

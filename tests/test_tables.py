@@ -34,6 +34,7 @@ def test_the_required_columns_are_enough_in_any_order(spark, own_folder, odd_fol
     cleaned = dashboard.clean_results(spark, own_folder)
     assert cleaned.columns == ["tienda", "anio", "mes", "ventas", "crm", "efectividad"]
     assert tuples(cleaned.select("efectividad").distinct()) == [(0,)]
+    assert dashboard.clean_kpi(spark, own_folder).columns == ["tienda", "ejecutivo", "fecha", "kpi"]
 
 
 def test_absent_required_columns_are_named(spark, own_folder):
