@@ -44,9 +44,9 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not absent, f"unexpected: {unexpected}\nabsent: {absent}"
 
 
-def run_sql(sql: str, folder: str) -> list[dict]:
+def run_sql(sql: str, folder: str, tables=SCHEMAS) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
