@@ -3,11 +3,14 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from storepulse.llm.queries import QUALITY_FOLDS, read_table
+from storepulse.llm.rows import is_held_out
 from storepulse.storage.scratch import stage
 from tests.llm import by_hand
-from tests.llm.made_up import LONG_TEXT, documents, prose
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, tuples
 
 ITEM = prose("item", 30)
@@ -47,5 +50,33 @@ def test_each_stage_takes_effect(spark, folder):
     assert_same_rows(tuples(tokens), expected)
 
 
+# The places among the odd rows of those whose words, or lack of words, an earlier row has too.
+ODD_NEAR_DUPLICATES = [1, 2, 7, 9, 11, 13, 15]
+
+
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES[:-1])
+def test_each_filtering_stage_on_all_odd_rows(spark, folder, name, function):
+    # Four of the item's thirty words are as many as a copy may lack.
+    tied = [(20, " ".join(ITEM.split()[:26]))] * 2 if name == "decontamination" else []
+    gone = ODD_NEAR_DUPLICATES if name == "near_duplicates" else []
+    kept = [row for number, row in enumerate(ODD_ROWS) if number not in gone]
+    result = stage(function(spark, documents(spark, ODD_ROWS + tied), folder), name)
+    assert_same_rows(result, documents(spark, kept))
+
+
+def test_a_tied_vote_on_quality_keeps_the_documents(spark, folder):
+    docs = documents(spark, [(n, "equally often good and bad") for n in range(100, 220)])
+    marks = read_table(spark, folder, "labels").where(~is_held_out(QUALITY_FOLDS))
+    pair = marks.where("doc_id >= 100").groupBy("quality").agg(F.min("doc_id").alias("doc_id"))
+    docs = docs.join(pair, "doc_id", "left_semi")
+    assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == 2
+
+
+def test_tokens_of_all_odd_rows(spark, folder):
+    rows, encode = [*ODD_ROWS, (20, "aaaaaaa")], by_hand.rank_encoder().encode_ordinary
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, rows), folder).select("doc_id", "ids")
+    assert_same_rows(tuples(tokens), [(doc_id, encode(text or "")) for doc_id, text in rows])
+
+
 def test_no_documents_pass_through_every_stage(spark, folder):
     assert tuples(corpus_pipeline.run(spark, folder)) == []

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 
 from storepulse.llm import queries
 from storepulse.llm.jaccard.join import JaccardJoin
+from storepulse.llm.jaccard.plain_sql import GROUPS_OF_FOUR_WORD_SHINGLES_AT_85_PERCENT
 from storepulse.llm.jaccard.rarest import rarest_shingles
 from storepulse.llm.kernels.shingle_sets import Tile, shingle_sets
 from tests.llm import by_hand
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
-from tests.support.compare import assert_same_rows, read_table, tuples
+from tests.support.compare import assert_same_rows, read_table, records, run_sql, tuples
 
 TEXT = st.text("aAbÉ \n", min_size=1, max_size=120).filter(str.strip)
 
@@ -90,5 +91,7 @@ def test_no_documents_or_no_words(spark, no_documents):
 
 def test_the_query_on_sample_documents(spark, medium_folder):
     docs = [(row["doc_id"], row["text"]) for row in read_table(medium_folder, "documents")]
-    found = tuples(queries.jaccard_groups(spark, medium_folder))
-    assert_same_rows(found, by_hand.jaccard_groups(docs, 4, 85))
+    found = records(queries.jaccard_groups(spark, medium_folder))
+    assert_same_rows([tuple(row.values()) for row in found], by_hand.jaccard_groups(docs, 4, 85))
+    stated = run_sql(GROUPS_OF_FOUR_WORD_SHINGLES_AT_85_PERCENT, medium_folder, ["documents"])
+    assert_same_rows(found, stated)

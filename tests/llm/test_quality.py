@@ -1,5 +1,9 @@
 """Votes against a plain sort of all cosines, and accuracy on held-out labels."""
 
+import re
+from bisect import bisect
+from collections import Counter
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -7,8 +11,10 @@ import pyarrow as pa
 import pytest
 
 from storepulse.llm import queries
+from storepulse.llm.kernels.strings import hash_words
 from storepulse.llm.kernels.terms import term_counts
 from storepulse.llm.quality import QualityModel
+from tests.llm import by_hand
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, read_table, records, tuples
 
@@ -50,6 +56,55 @@ def test_scores_are_the_weighted_votes_of_the_nearest(spark, model):
     assert_same_rows(tuples(model.score(documents(spark, rows))), expected)
 
 
+def plain_terms(text):
+    """The counts of a text's forms and of its spellings, one word at a time."""
+    kinds = ["A-Z", "0-9", ".,;:", "!?", r"\"'`()\[\]{}", r"\-_/\\|", "#$%&*+<=>@^~"]
+
+    def kind(character):
+        return next((n for n, own in enumerate(kinds, 1) if re.match(f"[{own}]", character)), 0)
+
+    words, forms, spellings = by_hand.words(text), Counter(), Counter()
+    for at, word in enumerate(words):
+        length = bisect([4, 8, 16], len(word.encode()))
+        is_repeat = word in words[max(at - 2, 0) : at]
+        forms["repeat" if is_repeat else (kind(word[0]), kind(word[-1]), length)] += 1
+        spellings[int(hash_words(pa.array([word]))[0]) % 1_536] += 1
+    return forms, spellings
+
+
+def test_scores_equal_plain_term_vectors_under_an_exact_decomposition(spark):
+    labelled = TRAINING[:12]
+    rows = labelled + [(n, f"{junk(n)} {prose(n, n)}") for n in range(20, 200, 30)]
+    counted = [plain_terms(text) for _, text in rows]
+    texts_with = Counter(term for halves in counted for half in halves for term in half)
+    idf = 1 + np.log((1 + len(rows)) / (1 + np.array(list(texts_with.values()))))
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+    counts = np.array([[[half[term] for term in texts_with] for half in row] for row in counted])
+    forms, spellings = unit(np.sqrt(counts) * idf).transpose(1, 0, 2)
+    terms = forms + 0.5 * spellings
+    latent = unit(terms @ np.linalg.svd(terms[:12], full_matrices=False).Vh[:8].T)
+    marks, expected = np.array([n % 3 > 0 for n, _ in labelled]), []
+    for cosines in latent @ latent[:12].T:
+        votes = np.maximum(cosines, 0) ** 4 * (cosines >= np.sort(cosines)[-5])
+        expected.append((votes @ marks + 1e-3 * marks.mean()) / (votes.sum() + 1e-3))
+
+    docs = documents(spark, list(enumerate(text for _, text in rows)))
+    given = labels(spark, list(enumerate(marks.astype(int).tolist())))
+    scores = tuples(QualityModel.fit(docs, given, dimensions=8, neighbours=5).score(docs))
+    assert [score for _, score in sorted(scores)] == pytest.approx(expected, abs=1e-4)
+
+
+def test_tied_neighbours_all_vote_and_a_tied_vote_accepts(spark, model):
+    twins = np.repeat(model.space.vectors(term_counts(pa.array([junk(1)]))), 2, axis=0)
+    tied = replace(model, vectors=twins, labels=np.array([0.0, 1.0]), neighbours=1)
+    docs = documents(spark, [(1, junk(1))])
+    assert tuples(tied.score(docs)) == [(1, 0.5)]
+    assert_same_rows(tied.accepted(docs), docs)
+
+
 def test_junk_goes_and_all_columns_stay(spark, model):
     good = [(1, None), (2, ""), (None, prose(3, 80)), (4, prose(4, 80)), (4, prose(4, 80))]
     kept = model.accepted(documents(spark, [*good, (5, junk(5)), (None, junk(6))]))

@@ -6,7 +6,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storepulse.llm.kernels.strings import hash_words, pieces, plain_words, split_words
+from storepulse.llm.kernels.strings import (
+    hash_words,
+    pieces,
+    plain_words,
+    split_words,
+    word_digests,
+)
 from storepulse.llm.tasks import bounded_sample, whole_text
 from tests.llm import by_hand
 from tests.support.compare import tuples
@@ -33,6 +39,14 @@ def test_a_word_hashes_alike_wherever_it_stands(texts):
     assert hash_words(words).tolist() == [hash_words(pa.array([w]))[0] for w in words.to_pylist()]
 
 
+def test_words_that_differ_in_one_byte_or_in_length_have_different_digests():
+    words = ["\0" * length for length in range(70)]
+    words += ["a" * at + "b" + "a" * (length - at) for length in range(70) for at in range(length)]
+    digests = word_digests(pa.array(words))
+    assert len(set(digests)) == len(words)
+    assert word_digests(pa.array(words[::-1])).tolist() == digests[::-1].tolist()
+
+
 def test_pieces_keep_texts_whole():
     texts = ["a" * size for size in (0, 5_000, 10, 10, 700, 0)]
     cut = [piece.to_pylist() for piece in pieces(pa.array(texts), 1_000)]
