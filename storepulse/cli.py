@@ -17,10 +17,11 @@ from storepulse.jobs.refresh import weekly_refresh
 from storepulse.plans.catalog import QUERIES
 from storepulse.plans.defaults import publish
 from storepulse.session import start_session
+from storepulse.sources.recognition import Recognition, recognised_file_names
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, SHEETS, VISITS, ExportError
 from storepulse.sources.uploads import UPLOAD_SCHEMA
-from storepulse.storage.table_set import NotPublishedError, TableSet, Write
+from storepulse.storage.table_set import NotPublishedError, TableSet, Write, json_records
 from storepulse.streaming import alerts, attribution, leads
 from storepulse.streaming.ingest import start_ingest
 from storepulse.streaming.runtime import arrivals
@@ -65,20 +66,31 @@ def _header_map(spark: SparkSession, args: argparse.Namespace) -> HeaderMap:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    headers, file_names = _header_map(spark, args), dict(args.file_name)
+    if args.recognise:
+        file_names = recognised_file_names(spark, args.input, headers) | file_names
     summary = weekly_refresh(
         spark,
         args.input,
         args.output,
         args.run_date,
-        dict(args.file_name),
+        file_names,
         args.thresholds or DEFAULT_THRESHOLDS,
-        header_map=_header_map(spark, args),
+        header_map=headers,
         months=args.months,
         single_document=args.single_document,
     )
     summary.show(truncate=False)
 
 
+def _recognise(spark: SparkSession, args: argparse.Namespace) -> None:
+    recognition = Recognition.of_folder(spark, args.input, _header_map(spark, args))
+    if args.output:
+        publish("file_names", json_records(recognition.complete_folders()), args.output)
+    files = recognition.files().drop("file_id", "zona", "semana").orderBy("archivo")
+    files.show(files.count(), truncate=False)
+
+
 def _tuning(args: argparse.Namespace) -> dict[str, object]:
     options = {"thresholds": args.thresholds, "run_date": args.run_date}
     return {name: value for name, value in options.items() if value}
@@ -160,10 +172,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=FILE",
         help="an export under another name, such as crm_leads=leads.csv",
     )
+    refresh.add_argument("--recognise", action="store_true", help="find exports by their headers")
     refresh.add_argument("--months", nargs=12, default=MONTH_NAMES, metavar="NAME")
     refresh.add_argument("--single-document", action="store_true", help="also as one JSON text")
     refresh.set_defaults(run=_refresh)
 
+    recognise = commands.add_parser("recognise", parents=[headers], help="tell what files hold")
+    recognise.add_argument("--input", required=True, help="folder with CSV files of any names")
+    recognise.add_argument("--output", help="where to publish the five names, if all are found")
+    recognise.set_defaults(run=_recognise)
+
     commands.add_parser("list", help="list the ready-made queries")
 
     query = commands.add_parser("query", parents=[tuning], help="run a ready-made query")

@@ -12,14 +12,16 @@ from storepulse.jobs.alert_log import AlertLog
 from storepulse.jobs.consolidation import consolidate
 from storepulse.jobs.funnel_history import FunnelHistory
 from storepulse.jobs.ingest import ingest
+from storepulse.models.header_suggestions import proposed_headers, suggest_columns
 from storepulse.operators.alerts import BRIEF_COLUMNS
 from storepulse.plans.defaults import EXPORT_DATE, output_tables, publish
 from storepulse.reports import week_changes
+from storepulse.sources.recognition import Recognition
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, VISITS
 from storepulse.sources.tables import Tables
 from storepulse.sources.uploads import audit
 from storepulse.storage.scratch import stage
-from storepulse.storage.table_set import TableSet, Write
+from storepulse.storage.table_set import TableSet, Write, json_records
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -40,6 +42,25 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return week_changes.header_drift(Tables(spark, folder).uploads)
 
 
+def export_recognition(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The sheet that each upload holds, whatever its name. Publishes the names of full folders."""
+    tables = Tables(spark, folder)
+    recognition = Recognition.of_uploads(tables.files, tables.header_map)
+    publish("file_names", json_records(recognition.complete_folders()), output)
+    return recognition.files()
+
+
+def header_suggestions(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = EXPORT_DATE
+) -> DataFrame:
+    """The column that each new or unbound one looks like. Publishes headers worth adding."""
+    uploads = Tables(spark, folder).uploads
+    suggestions = stage(suggest_columns(uploads, run_date), "suggestions")
+    proposals = proposed_headers(suggestions, uploads.header_map)
+    publish("proposed_headers", json_records(proposals), output)
+    return suggestions
+
+
 def ingest_results_exports(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

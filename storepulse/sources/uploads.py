@@ -167,10 +167,14 @@ class Uploads:
         chosen = materialize(chosen.join(folders, list(FOLDER)))
         return Selection.of(self.files, chosen, folders.columns)
 
+    def select_readable(self) -> Selection:
+        """The files that aren't broken, accepted or not, with all their catalog columns."""
+        return Selection.of(self.files, self.catalog.where("status != 'broken'"), FOLDER)
+
 
 @dataclass(frozen=True)
 class Selection:
-    """Some accepted files. `folder_columns` describe a file's folder, and go into its records."""
+    """Some readable files. `folder_columns` describe a file's folder, and go into its records."""
 
     files: DataFrame
     chosen: DataFrame
@@ -196,18 +200,7 @@ class Selection:
         columns = columns or sheet.dashboard_columns
         carried = (*self.folder_columns, "file_id")
         places = ", ".join(f"int(array_position(bound, {quoted(name)}))" for name in columns)
-        layouts = self.chosen.where(_is_file_of(sheet)).selectExpr(
-            *carried, f"array({places}) AS places", "explode(sequence(0, lanes - 1)) AS lane"
-        )
-        # One shuffle of the text both deals a large file out to several lanes and serves the join.
-        # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
-        blocks = _blocks(self.files.where(_is_file_of(sheet))).repartition("file_id", "lane")
-        split = (
-            blocks.join(layouts.hint("shuffle_hash"), ["file_id", "lane"])
-            .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
-            .where("block_number > 0 OR position > 0")
-            .select(*carried, "places", read_once(csv_text.fields("record").alias("cells")))
-        )
+        split = self._split(_is_file_of(sheet), *carried, f"array({places}) AS places")
         return split.selectExpr(
             *carried,
             *(
@@ -216,6 +209,26 @@ class Selection:
             ),
         )
 
+    def cells(self) -> DataFrame:
+        """Every `cell` of every record, bound or not, with its `file_id` and `position` from 1."""
+        split = self._split(f"archivo IN ({_FILE_NAMES})", "file_id")
+        listed = split.selectExpr("file_id", "posexplode(cells) AS (place, cell)")
+        return listed.selectExpr("file_id", "place + 1 AS position", "cell")
+
+    def _split(self, condition: str, *carried: str) -> DataFrame:
+        """The `cells` of each record of some files, with expressions over their catalog rows."""
+        lane = "explode(sequence(0, lanes - 1)) AS lane"
+        layouts = self.chosen.where(condition).selectExpr(*carried, lane)
+        # One shuffle of the text both deals a large file out to several lanes and serves the join.
+        # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
+        blocks = _blocks(self.files.where(condition)).repartition("file_id", "lane")
+        return (
+            blocks.join(layouts.hint("shuffle_hash"), ["file_id", "lane"])
+            .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
+            .where("block_number > 0 OR position > 0")
+            .select(*layouts.columns[:-1], read_once(csv_text.fields("record").alias("cells")))
+        )
+
 
 def _is_file_of(sheet: Sheet) -> str:
     return f"archivo = {quoted(sheet.file_name)}"
