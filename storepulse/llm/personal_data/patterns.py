@@ -63,6 +63,7 @@ _PATTERNS = {
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
+_SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 PATTERN_KINDS = tuple(_PATTERNS)
 
@@ -73,7 +74,7 @@ _CORE = r"@|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}|\+[0-9][ ().0-9
 def pattern_spans(text: str) -> Iterator[Span]:
     """The e-mail addresses, IPv4 addresses, valid card numbers and international phone numbers."""
     for kind, (pattern, holds) in _PATTERNS.items():
-        for found in pattern.finditer(text):
+        for found in pattern.finditer(text) if _SIGNS[kind] in text else ():
             if holds(found[0]):
                 yield Span(*found.span(), kind)
 

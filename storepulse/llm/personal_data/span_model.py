@@ -86,24 +86,38 @@ class SpanModel:
 
     def promising_spans(self, tokens: Tokens) -> Iterator[Segments]:
         """`all_spans`, in blocks and without those that their bound proves to be hopeless."""
-        hopeless, count = hopeless_score(self.transitions), len(tokens.start) - MAX_TOKENS - 1
+        count = len(tokens.start) - MAX_TOKENS - 1
         for at in range(0, count, _TOKENS_AT_A_TIME):
             block = np.arange(at, min(at + _TOKENS_AT_A_TIME, count) + MAX_TOKENS - 1)
             begun, finished = self._edge_terms(tokens, block)
-            profiles = _over_windows(np.bitwise_or, tokens.profile[block])
-            best = _over_windows(np.maximum, finished) + self._ceilings.take(profiles, axis=0)
-            cells = np.flatnonzero(begun[: len(best)] + best > hopeless)
-
-            # The tokens and kinds that are left get a bound for each length.
-            (first, kind), extra = np.divmod(cells, len(KINDS)), np.arange(MAX_TOKENS)[:, None]
-            profiles = running(np.bitwise_or, tokens.profile.take(at + first + extra))
-            bound = begun.take(cells) + finished.take(cells + extra * len(KINDS))
-            bound += self._ceilings.take(profiles * len(KINDS) + kind)
-            is_open = (bound > hopeless) & (extra < tokens.room[at + first])
-            spans = np.flatnonzero(np.bincount((first * MAX_TOKENS + extra)[is_open]))
-            first, extra = np.divmod(spans, MAX_TOKENS)
+            first, extra = self._within_bound(tokens, block, begun, finished)
             wholes = _summed(self.of_wholes, tokens.whole_features(at + first, extra + 1))
-            yield Segments(at + first, extra + 1, begun[first] + finished[first + extra] + wholes)
+            edges = begun.take(first, axis=0) + finished.take(first + extra, axis=0)
+            yield Segments(at + first, extra + 1, edges + wholes)
+
+    def _within_bound(
+        self, tokens: Tokens, block: np.ndarray, begun: np.ndarray, finished: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first token in the block and the further tokens of each span that has a chance.
+
+        Spans of each kind grow a token at a time, until no end that is left could save them.
+        """
+        profiles, room, kinds = tokens.profile[block], tokens.room[block], len(KINDS)
+        ahead = _over_windows(np.maximum, np.pad(finished, ((0, MAX_TOKENS - 1), (0, 0)), "edge"))
+        needed = hopeless_score(self.transitions) - begun
+        widest = self._ceilings.take(_over_windows(np.bitwise_or, profiles), axis=0)
+        least_end = needed[: len(widest)] - widest
+        cells = np.flatnonzero(ahead[: len(widest)] > least_end)
+
+        has_chance, held = np.zeros((len(widest), MAX_TOKENS), bool), 0
+        for extra in range(MAX_TOKENS):
+            cells = cells[ahead.take(cells + extra * kinds) > least_end.take(cells)]
+            first, held = cells // kinds, held | profiles[extra : extra + len(widest)]
+            kind = cells - first * kinds
+            ceilings = self._ceilings.take(held[first] * kinds + kind)
+            is_open = finished.take(cells + extra * kinds) + ceilings > needed.take(cells)
+            has_chance[first[is_open & (extra < room[first])], extra] = True
+        return np.divmod(np.flatnonzero(has_chance), MAX_TOKENS)
 
     @cached_property
     def _ceilings(self) -> np.ndarray:
