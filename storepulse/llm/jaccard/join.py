@@ -58,26 +58,48 @@ class JaccardJoin:
         Every input row gives one row, repeated rows too. A null id takes part but names no group.
         Other columns are ignored, and no documents give no rows.
         """
-        rows = docs.select("doc_id", text_digest(), F.octet_length("text").alias("bytes"))
-        rows = stage(rows, "digests")
-        text_bytes = rows.selectExpr("coalesce(sum(bytes), 0)").first()[0]
-        texts = rarest_shingles(docs, text_bytes, self.shingle_words, self.percent)
-        texts = texts.join(rows.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
-        texts = stage(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-
-        components = self._components(docs, texts)
+        rows, texts = self._rows_and_texts(docs)
+        _, components = self._graph(docs, texts)
         linked = stage(texts.select("node", "first").join(components, "node"), "linked")
         firsts = linked.groupBy("component").agg(F.min("first").alias("linked_first"))
         members = balanced_join(linked.drop("first"), firsts, ["component"])
         named = texts.drop("marks").join(members, "node", "left")
-        return balanced_join(rows.drop("bytes"), named, ["digest"]).selectExpr(
+        return balanced_join(rows, named, ["digest"]).selectExpr(
             "doc_id",
             "size AS n_shingles",
             "if(size = 0, doc_id, coalesce(linked_first, first)) AS component_id",
         )
 
-    def _components(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """`node` and `component` of the distinct texts that have a link."""
+    def links(self, docs: DataFrame) -> DataFrame:
+        """The evidence for `groups`: enough links to connect each group's different texts.
+
+        A link has the smallest ids of its two texts, as `doc_id` and `other_id`, and the sizes of
+        the `intersection` and the `union` of their sets.
+        """
+        _, texts = self._rows_and_texts(docs)
+        links = self._graph(docs, texts)[0].distinct()
+        for end in "ab":
+            ends = texts.selectExpr(f"node AS {end}", f"struct(first, size) AS {end}_text")
+            links = balanced_join(stage(links, "links"), ends, [end])
+        return links.selectExpr(
+            "a_text.first AS doc_id",
+            "b_text.first AS other_id",
+            "intersection",
+            "a_text.size + b_text.size - intersection AS union",
+        )
+
+    def _rows_and_texts(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's `digest`, and each distinct text as a `node` with its `first` id."""
+        rows = docs.select("doc_id", text_digest(), F.octet_length("text").alias("bytes"))
+        rows = stage(rows, "digests")
+        text_bytes = rows.selectExpr("coalesce(sum(bytes), 0)").first()[0]
+        texts = rarest_shingles(docs, text_bytes, self.shingle_words, self.percent)
+        texts = texts.join(rows.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+        numbered = texts.withColumn("node", F.monotonically_increasing_id())
+        return rows.drop("bytes"), stage(numbered, "texts")
+
+    def _graph(self, docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links `a`, `b` that span the groups, and the `component` of each `node` that has one."""
         members = stage(self._circles(texts), "circles")
         wanted = texts.select("digest", "node").join(members.select("node"), "node", "left_semi")
         met = lookup_join(docs.select(text_digest(), "text"), wanted, ["digest"])
@@ -93,14 +115,15 @@ class JaccardJoin:
             "node AS component",
             "0 AS side",
         )
-        links = self._links(tiles, sets)
+        links = self._tile_links(tiles, sets)
         components, crowded = connected_components(links), members.where("tiles > 1")
         if crowded.isEmpty():
-            return components
+            return links, components
         labelled = crowded.join(components, "node", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        further = self._links(self._stray_tile_pairs(stage(labelled, "crowded")), sets)
-        return components if further.isEmpty() else connected_components(links.union(further))
+        further = self._tile_links(self._stray_tile_pairs(stage(labelled, "crowded")), sets)
+        links = links.union(further)
+        return links, components if further.isEmpty() else connected_components(links)
 
     def _circles(self, texts: DataFrame) -> DataFrame:
         """`circle`, `node` and `weight`. Any two linked sets are in one circle."""
@@ -148,12 +171,14 @@ class JaccardJoin:
     def _packed_sets(self, texts: pa.Array) -> pa.Array:
         return packed(*shingle_sets(texts, self.shingle_words))
 
-    def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        links = over_shards(tiles.join(sets, "node"), self._link_tile, "a long, b long")
-        return stage(links, "links")
+    def _tile_links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        returns = "a long, b long, intersection long"
+        return stage(over_shards(tiles.join(sets, "node"), self._link_tile, returns), "links")
 
     def _link_tile(self, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         tile = Tile(*unpacked(rows["shingles"], np.uint64))
         groups, sides = rows["component"].to_numpy(), rows["side"].to_numpy()
-        if pairs := list(tile.spanning_links(groups, sides, self.percent)):
-            yield pa.record_batch(list(rows["node"].to_numpy()[np.transpose(pairs)]), ["a", "b"])
+        if links := list(tile.spanning_links(groups, sides, self.percent)):
+            *ends, shared = np.transpose(links)
+            a, b = np.sort(rows["node"].to_numpy()[ends], axis=0)
+            yield pa.record_batch({"a": a, "b": b, "intersection": shared})

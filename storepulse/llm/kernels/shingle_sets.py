@@ -63,8 +63,8 @@ class Tile:
 
     def spanning_links(
         self, groups: np.ndarray, sides: np.ndarray, percent: int
-    ) -> Iterator[tuple[int, int]]:
-        """Pairs with a Jaccard similarity of `percent` or more that join two of the `groups`.
+    ) -> Iterator[tuple[int, int, int]]:
+        """Pairs with a similarity of `percent` or more that join two `groups`, and their overlap.
 
         Sets of side 0 are compared with each other, and those of side -1 with those of side 1.
         Sets that are already connected aren't compared, so near copies cost one comparison each.
@@ -80,9 +80,10 @@ class Tile:
             lot = 1
             while len(others):
                 tried, others, lot = others[:lot], others[lot:], 4 * lot
-                linked = tried[self.overlaps(one, tried) >= self._needed(one, tried, percent)]
-                joined, firsts = np.unique(groups[linked], return_index=True)
-                yield from ((one, other) for other in linked[firsts].tolist())
+                overlaps = self.overlaps(one, tried)
+                linked = np.flatnonzero(overlaps >= self._needed(one, tried, percent))
+                joined, firsts = np.unique(groups[tried[linked]], return_index=True)
+                yield from ((one, tried[at], overlaps[at]) for at in linked[firsts])
                 groups[np.isin(groups, joined)] = groups[one]
                 others = others[groups[others] != groups[one]]
 

@@ -83,6 +83,13 @@ def test_crowded_circles_with_chains_and_strays(spark, hot_keys, width, percent)
     assert_same_rows(tuples(groups), by_hand.jaccard_groups(rows, width, percent))
 
 
+def test_links_show_why_texts_are_one_group(spark):
+    rows = [(n, " ".join(f"w{at}" for at in range(n, n + 23))) for n in (1, 2, 3, 9)]
+    links = tuples(JaccardJoin(4, 85).links(documents(spark, [*rows, (10, rows[0][1])])))
+    assert sorted(sorted(link[:2]) for link in links) == [[1, 2], [2, 3]]
+    assert {link[2:] for link in links} == {(19, 21)}
+
+
 def test_no_documents_or_no_words(spark, no_documents):
     assert tuples(JaccardJoin().groups(no_documents)) == []
     blank = JaccardJoin().groups(documents(spark, [(1, None), (2, " "), (3, " ")]))
