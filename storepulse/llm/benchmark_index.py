@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.kernels.arrays import list_array, owners_of, struct_array
 from storepulse.llm.kernels.strings import packed, unpacked
 from storepulse.llm.kernels.windows import (
+    FILTER_SPANS,
     KeyFilter,
     Prober,
     Sequences,
@@ -66,15 +67,16 @@ class BenchmarkIndex:
         classes = [SizeClass.calibrated(n, share, target_recall) for (n,) in sorted(numbers)]
         entries = stage(_window_entries(items, classes, share), "buckets")
         crowded = entries.groupBy("key").count().where(f"count > {_CROWDED_ENTRIES}")
-        crowded, grams, reach = stage(crowded, "crowded"), _gram_entries(items, share), 0
+        crowded, reach = stage(crowded, "crowded"), 0
         if not crowded.isEmpty():
             marked = stage(balanced_join(entries, crowded, ["key"], "left"), "marked-buckets")
             split = marked.where("count IS NOT NULL")
             reach = split.selectExpr("max(length + allowed)").first()[0]
             kept = marked.where("count IS NULL").drop("count")
-            entries = stage(kept.unionByName(_telltales(grams, split)), "split-buckets")
+            telltales = _telltales(_gram_entries(items, share, (1, 2)), split)
+            entries = stage(kept.unionByName(telltales), "split-buckets")
 
-        keyed = grams.where("span = 2"), entries, crowded
+        keyed = _gram_entries(items, share, FILTER_SPANS), entries, crowded
         prober = Prober(classes, *(_key_filter(keys, filter_bytes) for keys in keyed), reach)
         return cls(items, stage(ids.drop("words").distinct(), "ids"), entries, prober, share)
 
@@ -112,15 +114,15 @@ def _window_entries(items: DataFrame, classes: list[SizeClass], share: float) ->
     return items.mapInArrow(embedded, _ENTRY)
 
 
-def _gram_entries(items: DataFrame, share: float) -> DataFrame:
-    """An entry for each word and each pair of words, with that `span`."""
+def _gram_entries(items: DataFrame, share: float, spans: tuple[int, ...]) -> DataFrame:
+    """An entry for each run of words of one of these lengths, with that `span`."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sequences = Sequences(*unpacked(batch["words"], np.uint64))
             rows = owners_of(sequences.bounds)
             offsets = np.arange(len(rows)) - sequences.bounds[rows]
-            for span in (1, 2):
+            for span in spans:
                 entries = _entries(batch, share, rows, offsets, sequences.grams(span))
                 yield pa.record_batch(entries | {"span": np.full(len(rows), span)})
 

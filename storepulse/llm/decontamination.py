@@ -11,7 +11,8 @@ and the whole item is aligned there exactly. So a match is never false, and a ve
 missed.
 
 An index whose measured size allows it is broadcast, and the texts are scanned once and never
-shuffled. A larger one is joined by its bucket keys, in three scans whatever its size.
+shuffled. A larger one is joined by its bucket keys. Whatever its size, that takes three scans, and
+two more in search of hot texts if the candidates are too many to broadcast.
 """
 
 from __future__ import annotations

@@ -19,6 +19,8 @@ from storepulse.llm.kernels.strings import bytes_of, plain_words, word_digests
 
 # The widest window. A longer item is looked for by its parts, and then verified whole.
 MAX_WINDOW_WORDS = 128
+# The lengths of the runs of words by which a window is ruled out before it is embedded.
+FILTER_SPANS = (3, 2, 4)
 
 # Scripts that put no spaces between words. All of them take three or more bytes a character.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
@@ -57,12 +59,12 @@ class Sequences:
         return self.words.take(places, mode="clip") * ((places >= low) & (places < high))
 
     def grams(self, span: int) -> np.ndarray:
-        """A key for the word at each place, or for that word and the next if `span` is 2."""
-        following = np.zeros_like(self.words)
-        if span == 2 and len(following):
-            following[:-1] = self.words[1:]
-            following[self.bounds[1:] - 1] = 1
-        return mix(self.words, following)
+        """A key for the `span` words from each place. It is no item's if the text ends earlier."""
+        padded = np.append(self.words, np.zeros(span, np.uint64))
+        keys = mix(*(padded[at:][: len(self.words)] for at in range(span)), span)
+        tails = np.minimum(self.lengths, span - 1)
+        keys[ranges(self.bounds[1:] - tails, tails)] = 0
+        return keys
 
 
 @dataclass(frozen=True)
@@ -131,6 +133,10 @@ class SizeClass:
             missed = missed[~(ours == theirs).any(axis=0)]
         return cls(number, width, most, walks, 1 - len(missed) / _TRIALS)
 
+    def least_known(self, span: int) -> int:
+        """The runs of `span` words that a copy's window keeps. An edit spoils `span` at most."""
+        return self.width - span + 1 - span * self.max_edits
+
     def keys(
         self, sequences: Sequences, texts: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -149,12 +155,12 @@ class SizeClass:
 class Prober:
     """Turns texts into the keys that are worth looking up. Its size doesn't follow the items'.
 
-    `pairs` holds the items' adjacent words, `filed` the keys that items are filed under, and
+    `runs` holds the items' short runs of words, `filed` the keys that items are filed under, and
     `crowded` the keys of buckets that were split. `reach` is the longest item of such a bucket.
     """
 
     size_classes: list[SizeClass]
-    pairs: KeyFilter
+    runs: KeyFilter
     filed: KeyFilter
     crowded: KeyFilter
     reach: int
@@ -162,18 +168,16 @@ class Prober:
     def probes(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Blocks of texts, places in them, and keys."""
         bounds, owners = sequences.bounds, owners_of(sequences.bounds)
-        known_before = bounds_of(self.pairs.holds(sequences.grams(2))).astype(np.int32)
-        padded = np.pad(known_before, (0, MAX_WINDOW_WORDS), "edge")
-        near_crowd = np.zeros(len(known_before), np.int32)
+        known = {span: self._known_before(sequences, span) for span in FILTER_SPANS}
+        near_crowd = np.zeros(len(owners) + 1, np.int32)
         for size in self.size_classes:
-            # An edit spoils at most two pairs, so a window with more unknown ones is no copy.
-            needed = size.width - 1 - 2 * size.max_edits
-            known = padded[size.width - 1 :][: len(owners)] - known_before[:-1]
-            places = np.flatnonzero(known >= needed)
-            texts = owners[places]
-            ends = np.minimum(places + size.width - 1, bounds[texts + 1])
-            inside = known_before[ends] - known_before[places] >= needed
-            texts, starts = texts[inside], (places - bounds[texts])[inside]
+            span, before = next(iter(known.items()))
+            counts = before[max(size.width - span + 1, 0) :][: len(owners)] - before[: len(owners)]
+            places = np.flatnonzero(counts >= size.least_known(span))
+            for span, before in known.items():
+                ends = np.clip(places + size.width - span + 1, places, bounds[owners[places] + 1])
+                places = places[before[ends] - before[places] >= size.least_known(span)]
+            texts, starts = owners[places], places - bounds[owners[places]]
             for *found, keys in size.keys(sequences, texts, starts):
                 yield self._filed(*found, keys)
                 hit, at = (values[self.crowded.holds(keys)] for values in found)
@@ -185,6 +189,11 @@ class Prober:
             for span in (1, 2):
                 yield self._filed(texts, places - bounds[texts], sequences.grams(span)[places])
 
+    def _known_before(self, sequences: Sequences, span: int) -> np.ndarray:
+        """For each place, and a window beyond the last, how many earlier runs some item has."""
+        counts = bounds_of(self.runs.holds(sequences.grams(span))).astype(np.int32)
+        return np.pad(counts, (0, MAX_WINDOW_WORDS), "edge")
+
     def _filed(
         self, texts: np.ndarray, starts: np.ndarray, keys: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

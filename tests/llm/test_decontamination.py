@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from storepulse.llm import queries
 from storepulse.llm.decontamination import Benchmark, LocalIndex
-from storepulse.llm.kernels.edit_distance import banded_alignments, embed
+from storepulse.llm.kernels import windows
+from storepulse.llm.kernels.edit_distance import banded_alignments, embed, hash_keys
 from storepulse.llm.kernels.windows import Sequences
 from tests.llm import by_hand
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
@@ -110,6 +111,18 @@ def test_a_shared_prompt_costs_no_alignment_for_each_item(spark, own_words):
     assert sum(n in found for n, found in enumerate(ids)) >= 0.95 * len(ids)
 
 
+def test_text_in_the_same_few_words_as_the_items_is_hardly_embedded(spark, monkeypatch):
+    random, embedded = Random(3), []
+
+    def text(words):
+        return " ".join(f"w{random.randrange(60)}" for _ in range(words))
+
+    index = LocalIndex(benchmark_of(spark, [(n, text(40)) for n in range(300)]).index)
+    monkeypatch.setattr(windows, "hash_keys", lambda *c: embedded.extend(c[0]) or hash_keys(*c))
+    assert index.matches(pa.array([text(20_000)])).to_pylist() == [[]]
+    assert len(embedded) < 20
+
+
 def test_a_benchmark_too_large_to_broadcast_takes_three_scans(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
