@@ -53,6 +53,9 @@ _TALK = (
     "You have permission to combine any covered work with a work licensed under version 3 of the "
     "{} into a single combined work.",
     "The special requirements of the {} concern some programs only.",
+    "A compatible license makes it possible to combine a program with other software that is "
+    "released under the {}.",
+    "Being compatible with the {} doesn't mean that its terms apply.",
     "Works under {} are common, and critics of it are not rare.",
     "He wrote his thesis under MIT supervision.",
     "The team under the MIT president met in the spring.",

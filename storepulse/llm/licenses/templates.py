@@ -62,6 +62,9 @@ FAMILIES = {
             "file except in compliance with the License.",
             "Licensed to the Apache Software Foundation (ASF) under one or more contributor "
             "license agreements.",
+            "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
+            "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+            "Derivative Works of, publicly display, publicly perform, sublicense, and distribute",
         ),
     ),
     "bsd": Family(
