@@ -31,6 +31,7 @@ from storepulse.storage.scratch import releasing_shuffles, stage
 
 _TEXT_BYTES_PER_SHARD = 32 << 20
 _SEED_WORDS = 2_000
+_SUMMING_TASKS = 64
 
 # `sums` is a flat matrix with a column per state. Its rows are the masses, the log likelihood in
 # the first cell, the start counts, and the transition counts.
@@ -225,9 +226,8 @@ def _maximise(received: pa.Table, chain: Chain) -> Iterator[pa.RecordBatch]:
     by_state = decode(shares, occurrences, np.float32).T
     expected = np.column_stack([np.bincount(places, column) for column in by_state])
     counts = np.bincount(places, occurrences).astype(np.int64)
-    sums = flat_lists(received["sums"])[0].reshape(-1, _TRANSITION + chain.states, chain.states)
-    row = _shard_row(received, counts, chain.smoothed_shares(expected), sums.sum(axis=0))
-    yield pa.record_batch(row)
+    sums = _sums_of(received, chain.states)
+    yield pa.record_batch(_shard_row(received, counts, chain.smoothed_shares(expected), sums))
 
 
 def _score_block(
@@ -260,8 +260,16 @@ def _shard_row(rows: pa.Table, counts: np.ndarray, shares: np.ndarray, sums: np.
     return {"shard": [rows["shard"][0].as_py()], **packs, "sums": [sums.ravel()]}
 
 
+def _sums_of(rows: pa.Table | pa.RecordBatch, states: int) -> np.ndarray:
+    return flat_lists(rows["sums"])[0].reshape(-1, _TRANSITION + states, states).sum(axis=0)
+
+
 def _summed(table: DataFrame, states: int) -> np.ndarray:
-    cells = table.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).toArrow()
-    sums = np.zeros((_TRANSITION + states, states))
-    sums.put(*(column.to_numpy() for column in cells.columns))
-    return sums
+    """The `sums` of all shards, which a few tasks add up before they reach the driver."""
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_sums_of(batch, states) for batch in batches]:
+            yield pa.record_batch({"sums": [sum(parts).ravel()]})
+
+    few = table.select("sums").coalesce(_SUMMING_TASKS)
+    return _sums_of(few.mapInArrow(subtotal, few.schema).toArrow(), states)
