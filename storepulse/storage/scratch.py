@@ -55,7 +55,8 @@ def stage_bucketed(rows: DataFrame, purpose: str, key: str, buckets: int) -> Dat
     """
     spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
     folder = scratch_folder(spark, purpose)
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+    writer = rows.write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
     try:
         return spark.table(name).select("*")
     finally:
