@@ -2,8 +2,8 @@
 
 Every prefix gets a 128-bit hash, and conversations are cut into strands of a bounded number of
 turns. A first, bounded batch of strands forms the crown, a trie that is broadcast. Every strand
-finds its exit node in the crown by fat binary search and is cut there. Whatever many conversations
-share lies in the crown, so the rest falls into small subtrees, each of which one task can hold.
+finds its exit node in the crown by fat binary search, and is cut there and at the branches above.
+Whatever many conversations share lies in the crown, so the rest falls into small subtrees.
 
 Equal pieces are merged. Each task inserts a batch of whole subtrees into a trie of its own and
 expands the compacted edges into one row per turn. Last, the totals of each subtree are added to the
@@ -135,26 +135,27 @@ def _strands(prefixes: DataFrame, strand_turns: int) -> DataFrame:
 
 
 def _cut_at_crown(strands: DataFrame, crown_strands: int) -> DataFrame:
-    """Each strand as its piece inside the crown and its piece outside, where those aren't empty."""
+    """Each strand as one piece for each node of the crown that it enters, and one for the rest."""
     crown = ZFastTrie()
     first_batch = bounded_sample(strands, crown_strands, "conv_id", "depth")
     crown.insert(first_batch.toArrow()["path"].to_pylist())
     shared = share(strands.sparkSession, crown)
 
-    @F.arrow_udf("int")
-    def exit_length(paths: pa.Array) -> pa.Array:
-        exits = map(shared.value.exit_point, paths.to_pylist())
-        return pa.array([length for _, length in exits], pa.int32())
+    @F.arrow_udf("array<int>")
+    def cuts(paths: pa.Array) -> pa.Array:
+        lengths = map(shared.value.branching_lengths, paths.to_pylist())
+        return pa.array(lengths, pa.list_(pa.int32()))
 
-    size = HASH_BYTES
-    inside = f"depth, parent, substr(path, 1, cut * {size}), slice(words, 1, cut)"
-    outside = (
-        f"depth + cut, if(cut > 0, substr(path, (cut - 1) * {size} + 1, {size}), parent),"
-        f" substr(path, cut * {size} + 1), slice(words, cut + 1, size(words))"
+    cut, size = strands.withColumn("cuts", cuts.asNondeterministic()("path")), HASH_BYTES
+    starts = cut.selectExpr("*", "posexplode(cuts) AS (number, start)")
+    pieces = starts.selectExpr("*", "coalesce(get(cuts, number + 1), size(words)) - start AS turns")
+    return pieces.where("turns > 0").selectExpr(
+        "conv_id",
+        "depth + start AS depth",
+        f"if(start > 0, substr(path, (start - 1) * {size} + 1, {size}), parent) AS parent",
+        f"substr(path, start * {size} + 1, turns * {size}) AS path",
+        "slice(words, start + 1, turns) AS words",
     )
-    cut = strands.withColumn("cut", exit_length("path"))
-    pieces = f"stack(2, {inside}, {outside}) AS (depth, parent, path, words)"
-    return cut.selectExpr("conv_id", pieces).where("size(words) > 0")
 
 
 @dataclass(slots=True)

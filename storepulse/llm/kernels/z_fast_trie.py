@@ -58,6 +58,15 @@ class ZFastTrie:
         shared = bisect_left(lengths, True, key=lambda n: prefix(path, n) != prefix(node.path, n))
         return node, node.top + shared
 
+    def branching_lengths(self, path: bytes) -> list[int]:
+        """In order, the lengths after which a path enters a node, and last its exit point."""
+        node, shared = self.exit_point(path)
+        lengths = [shared]
+        while node.parent:
+            lengths.append(node.top)
+            node = node.parent
+        return lengths[::-1]
+
     def insert(self, paths: list[bytes]) -> list[Node]:
         """Add a batch of strings, and give the node at whose bottom each one ends."""
         return [self._insert_one(path) for path in paths]
