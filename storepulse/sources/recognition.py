@@ -32,6 +32,8 @@ _DESCRIBED = (
     "file_id bigint, zona string, semana date, archivo string, subido bigint,"
     " headers array<string>, record_count bigint, reason string"
 )
+# Spark's conditions for a corrupt file, one that has vanished, and a folder of unrelated folders.
+_UNREADABLE = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "CONFLICTING_")
 _SHEETS_TYPE = "array<struct<name: string, columns: map<string, string>, required: array<string>>>"
 
 
@@ -126,7 +128,7 @@ def _survey(spark: SparkSession, path: str) -> tuple[list[str], int | None, str
         return [], None, str(error)
     except (PySparkException, Py4JJavaError) as error:
         # Any other failure is the cluster's, and says nothing about the file.
-        if "FAILED_READ_FILE" not in str(error):
+        if not any(condition in str(error) for condition in _UNREADABLE):
             raise
         return [], None, f"{path} can't be opened or unpacked"
 

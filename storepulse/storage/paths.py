@@ -23,12 +23,13 @@ def literal_path(path: str) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` of a file of any name, or a folder's parts, with its `file` and split `offset`.
 
-    Spark skips a file whose name marks it as hidden, even when asked for just that file. Such a
-    file is read through a Hadoop mount under a plain name, so nothing is copied or renamed.
+    Spark skips a file whose name marks it as hidden, even when asked for just that file, and
+    may take a colon for the end of a scheme. Such a file is read through a Hadoop mount under a
+    plain name, so nothing is copied or renamed.
     """
     name = str(path).rstrip("/").rpartition("/")[2]
     reader, file = spark.read.options(**_WITHOUT_CHECKSUMS), F.col("_metadata.file_path")
-    if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+    if name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name:
         # The ending stays, since it tells how the file is compressed.
         alias = "file" + "".join(re.findall(r"\.[A-Za-z0-9]+$", name))
         reader.option(f"fs.viewfs.mounttable.shown.link./{alias}", Folder(spark, path).uri)

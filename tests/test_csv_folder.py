@@ -91,7 +91,7 @@ def test_only_the_byte_order_mark_that_starts_a_file_is_dropped(spark, tmp_path,
     assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
 
 
-@pytest.mark.parametrize("name", ["_CRM.csv", "CRM 08:00.csv", ".ñ [1] 08:00 100%.csv"])
+@pytest.mark.parametrize("name", ["_CRM.csv", "CRM 08:00.csv", "[1] 08:00", ".ñ {a} 100%.csv"])
 def test_a_file_is_read_whatever_it_is_called(spark, tmp_path, tiny_splits, name):
     written = [(f"nota\n{n}", "x") for n in range(500)]
     (tmp_path / name).write_text(csv_text(["Uso", "Segmento"], written))
