@@ -31,6 +31,8 @@ from storepulse.storage.scratch import stage
 
 # A set weighs this many shingles more, which bounds the number of sets in a tile.
 _SET_WEIGHT = 128
+# Small tiles connect a group of near copies just as well, and spread it over more tasks.
+_FIRST_TILE_SETS = 128
 _NARROWEST_BAND = 1.05
 
 
@@ -106,8 +108,9 @@ class JaccardJoin:
         shingles = over_texts(docs.sparkSession, self._packed_sets, "binary").alias("shingles")
         sets = stage(met.dropDuplicates(["node"]).select("node", shingles), "sets")
 
-        weights = members.groupBy("circle").agg(self._tiles("sum(weight)").alias("tiles"))
-        members = stage(balanced_join(members, weights, ["circle"]), "tiled")
+        needed = F.greatest(self._tiles("sum(weight)"), F.ceil(F.count("*") / _FIRST_TILE_SETS))
+        circles = members.groupBy("circle").agg(needed.alias("tiles"))
+        members = stage(balanced_join(members, circles, ["circle"]), "tiled")
         tilings = members.selectExpr("*", "explode(sequence(1L, least(tiles, 2))) AS tiling")
         tiles = tilings.selectExpr(
             "xxhash64(circle, tiling, pmod(xxhash64(node, tiling), tiles)) AS shard",
