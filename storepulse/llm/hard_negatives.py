@@ -26,7 +26,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from storepulse.llm.kernels.arrays import flat_lists, ranges
 from storepulse.llm.kernels.r_tree import Boxes, Probe, RTree, Tiling
 from storepulse.llm.tasks import Answerer, bounded_sample, probe_shards, share
-from storepulse.operators.skew import task_count
 from storepulse.storage.scratch import stage
 
 _HITS = pa.schema(dict.fromkeys(("anchor", "window", "score", "vec_id"), pa.int64()))
@@ -64,7 +63,8 @@ class NegativeMiner:
         rows, width = _points(_usable(embeddings), dimensions, scale), dimensions + 1
         rows = rows.withColumn("fraction", F.pmod(F.xxhash64("row"), 1 << 30) / (1 << 30))
 
-        shards = max(task_count(spark), math.ceil(count * width * 8 / shard_bytes))
+        cores = spark.sparkContext.defaultParallelism
+        shards = max(cores, math.ceil(count * width * 8 / shard_bytes))
         sampled = max(1, min(_SAMPLED_ROWS_PER_SHARD * shards, _SAMPLED_NUMBERS // width))
         sample = bounded_sample(rows, sampled, "row").toArrow()
         tiles = min(shards, -(-sampled // _SAMPLED_ROWS_PER_SHARD))
