@@ -10,6 +10,8 @@ from storepulse.llm.kernels.arrays import mix
 TABLES_PER_WALK = 4
 _SAMPLED_STEPS = 4
 
+_WORDS_BETWEEN_CHECKS = 8
+
 
 def embed(windows: np.ndarray, walks: range) -> np.ndarray:
     """The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016), as [step, walk, window].
@@ -50,22 +52,24 @@ def banded_alignments(
     good stretches the one that starts first, and then the shortest, is given. A row is given up,
     with some greater number of edits, once it can't end within `max_edits`.
     """
-    # A cell holds its edits times `band`, plus the place where its alignment starts.
+    # A cell is its edits times `band`, plus the place where its alignment starts. It is held less
+    # `ramp`, so that any number of insertions is a running minimum.
     band = texts.shape[1] - patterns.shape[1] + 1
-    ramp, rows = np.arange(band) * band, np.arange(len(texts))
-    cells = np.tile(np.arange(band), (len(texts), 1))
-    final = np.full_like(cells, (max_edits + 1) * band)
-    for read in range(patterns.shape[1]):
-        above = cells[:, 1:] + band
-        cells += band * (texts[rows, read : read + band] != patterns[rows, read, None])
+    edit = np.min_scalar_type(-(texts.shape[1] + 3) * band).type(band)
+    ramp, rows = np.arange(band, dtype=edit.dtype) * edit, np.arange(len(texts))
+    cells = np.tile(np.arange(band, dtype=edit.dtype) - ramp, (len(texts), 1))
+    final, ends = np.full(cells.shape, (max_edits + 1) * band), set(lengths.tolist())
+    for read in range(1, patterns.shape[1] + 1):
+        above = cells[:, 1:] + 2 * edit
+        cells += edit * (texts[:, read - 1 : read - 1 + band] != patterns[:, read - 1, None])
         np.minimum(cells[:, :-1], above, out=cells[:, :-1])
-        cells = np.minimum.accumulate(cells - ramp, axis=1) + ramp
-        is_done = lengths[rows] == read + 1
-        final[rows[is_done]] = cells[is_done]
-        goes_on = ~is_done & (cells.min(axis=1) < (max_edits + 1) * band)
-        if not goes_on.all():
-            rows, cells = rows[goes_on], cells[goes_on]
-        if not len(rows):
-            break
+        np.minimum.accumulate(cells, axis=1, out=cells)
+        if read in ends or read % _WORDS_BETWEEN_CHECKS == 0:
+            is_done = lengths[rows] == read
+            final[rows[is_done]] = cells[is_done] + ramp
+            goes_on = ~is_done & ((cells + ramp).min(axis=1) // edit <= max_edits)
+            rows, cells, texts, patterns = (of[goes_on] for of in (rows, cells, texts, patterns))
+            if not len(rows):
+                break
     edits, starts = np.divmod(final.min(axis=1), band)
     return edits, starts, final.argmin(axis=1) + lengths
