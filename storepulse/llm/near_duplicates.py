@@ -26,7 +26,7 @@ from storepulse.llm.kernels.trie import KEY_BITS, close_leaves, error_budget, ro
 from storepulse.llm.rows import ROW_KEY, row_key
 from storepulse.llm.tasks import over_texts, prepare_session
 from storepulse.operators.components import connected_components
-from storepulse.operators.skew import HotKeys, lookup_join, task_count, union_all
+from storepulse.operators.skew import balanced_join, lookup_join, task_count, union_all
 from storepulse.storage.scratch import materialize, stage
 
 SHINGLE_WORDS = 3
@@ -151,12 +151,11 @@ def _with_first_of_group(
     components = connected_components(hamming_links(distinct, max_bits, node_leaves))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("linked_first"))
-    members = linked.drop("first")
-    members = HotKeys.find(members, ["component"]).join(members, firsts, ["component"])
+    members = balanced_join(linked.drop("first"), firsts, ["component"])
     groups = distinct.join(members, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(linked_first, first) AS first"
     )
-    return HotKeys.find(prints, ["fingerprint"]).join(prints, groups, ["fingerprint"])
+    return balanced_join(prints, groups, ["fingerprint"])
 
 
 def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:
