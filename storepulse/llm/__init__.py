@@ -1,6 +1,6 @@
 """Preparing a text corpus for the training of language models.
 
 Each module is one operator on a table of documents, with a bigint `doc_id` and a string `text`, or
-on a table of embeddings. `queries` wires them to a folder of tables, and `kernels` holds the array
-routines that their tasks run. Nothing else in the library depends on this subpackage.
+on embeddings or conversations. `queries` wires them to a folder of tables, and `kernels` holds the
+array routines that their tasks run. Nothing else in the library depends on this subpackage.
 """

@@ -50,9 +50,11 @@ class Detector:
     def fit(cls, labelled: DataFrame, max_examples: int = 20_000) -> Detector:
         """Learn from at most `max_examples` lines, given as `text` and all the `spans` in it.
 
-        A span has a `start`, an `end` and a `kind`. It must be at most sixteen whole tokens.
+        A span has a `start`, an `end` and one of `KINDS`. It is ignored if any of those is null, or
+        if it isn't up to sixteen whole tokens of one line.
         """
-        lines = labelled.select(whole_text().alias("text"), "spans")
+        complete = F.expr("filter(spans, s -> s.start < s.end AND s.kind IS NOT NULL) AS spans")
+        lines = labelled.select(whole_text().alias("text"), complete)
         sample = bounded_sample(lines, max_examples, "text").collect()
         spans = ([Span(s.start, s.end, s.kind) for s in row.spans or ()] for row in sample)
         return cls(SpanModel.fit([(row.text, own) for row, own in zip(sample, spans)]))

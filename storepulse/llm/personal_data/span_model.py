@@ -32,6 +32,7 @@ from storepulse.llm.personal_data.patterns import KINDS, Span
 Example = tuple[str, Sequence[Span]]
 
 _BATCH_EXAMPLES = 50
+_LONE_CHARACTERS = 4_096
 # Few examples are read several times, to make up this many batches.
 _MIN_STEPS = 200
 _LEARNING_RATE = 0.35
@@ -62,8 +63,9 @@ class SpanModel:
 
         # Lines of like length share a batch, because its recursions run as long as its longest.
         examples = sorted((e for e in examples if e[0].strip()), key=lambda e: len(e[0]) // 64)
-        starts = range(0, len(examples), _BATCH_EXAMPLES)
-        batches = [examples[at : at + _BATCH_EXAMPLES] for at in starts]
+        short = [example for example in examples if len(example[0]) < _LONE_CHARACTERS]
+        batches = [short[at : at + _BATCH_EXAMPLES] for at in range(0, len(short), _BATCH_EXAMPLES)]
+        batches += [[example] for example in examples[len(short) :]]
         batches *= -(-_MIN_STEPS // max(len(batches), 1))
         Random(0).shuffle(batches)
         for batch in batches:

@@ -198,6 +198,7 @@ def test_masking_changes_only_the_spans(spark, detector, no_documents):
 
 def test_a_model_is_learned_from_labelled_lines(spark):
     lines = [(f"badge X{n} on floor {n}", [(6, 10, "ssn")]) for n in range(100, 300)]
+    lines += [(f"odd {n}", [None, (None, 3, "ssn"), (0, 3, None)]) for n in range(9)]
     own = Detector.fit(spark.createDataFrame([*lines, (None, None)], LABELLED), max_examples=150)
     assert spans_of(own, "badge X999 on floor 7") == [(6, 10, "ssn", False)]
 
