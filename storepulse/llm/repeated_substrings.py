@@ -44,7 +44,7 @@ from storepulse.llm.kernels.passages import (
 from storepulse.llm.kernels.strings import PIECE_BYTES, bytes_of, split_words
 from storepulse.llm.rows import ROW_KEY, row_key
 from storepulse.llm.tasks import over_texts, whole_text
-from storepulse.operators.skew import HotKeys
+from storepulse.operators.skew import balanced_join
 from storepulse.storage.scratch import stage
 
 _DIGEST = ["high", "low"]
@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 400_000
         )
 
     found = _search(docs, entries, window, shard_words)
-    hits = HotKeys.find(passages, _DIGEST).join(passages, found, _DIGEST)
+    hits = balanced_join(passages, found, _DIGEST)
     spans = hits.selectExpr(
         *ROW_KEY, "first", "explode(if(id_key = first_holder, first_spans, later_spans)) AS span"
     )
@@ -95,7 +95,7 @@ def _shared_passages(docs: DataFrame, cutter: Cutter) -> tuple[DataFrame, DataFr
     passages = stage(docs.where("doc_id IS NOT NULL").select(*ROW_KEY, F.inline(cut)), "passages")
     holders = passages.groupBy("anchor").agg(F.expr("min(id_key) < max(id_key) AS several"))
     anchors = holders.where("several").select("anchor")
-    shared = HotKeys.find(passages, ["anchor"]).join(passages, anchors, ["anchor"], "left_semi")
+    shared = balanced_join(passages, anchors, ["anchor"], "left_semi")
     shared = stage(shared, "shared-passages")
     entries = shared.groupBy("anchor", *_DIGEST, "words").agg(
         F.min(F.struct(*ROW_KEY, "first")).alias("place"), F.max("id_key").alias("last_holder")
