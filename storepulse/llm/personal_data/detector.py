@@ -31,7 +31,7 @@ _SPANS_TYPE = "array<struct<start:int,end:int,kind:string,by_pattern:boolean>>"
 _SPANS_ARROW = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.utf8(), "by_pattern": pa.bool_()})
 )
-_DEFAULT_EXAMPLES = 14_000
+_DEFAULT_EXAMPLES = 16_000
 
 
 @dataclass(frozen=True)

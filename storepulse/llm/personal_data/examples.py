@@ -49,7 +49,8 @@ _ENTITIES = {
         "",
     ),
     "card": (
-        "card {}|Visa {}|card number: {}|card number is {}|card was {}|card is {}|tarjeta {}",
+        "card {}|Visa {}|card number: {}|card number is {}|card was {}|card is {}|tarjeta {}|"
+        "card {} 12/27|{} 09/26",
         "################|################|#### #### #### ####|####-####-####-####|"
         "3### ###### #####|3##############|####.####.####.####",
         "################|#### #### #### ####|####-####-####-####",
@@ -95,6 +96,11 @@ _DECOYS = (
     "__~__|~.__~__()|~_~_~|~(~, ~)|~(~.~())|~.~(~)|[~] [~]|~ [~] ~|(~) ~ (~)|~=~|{~:#}|U+####|~+#",
     "^. ^|^. ^. ^|^, ^|- ^ ^|^ ^ ^|§|§ ~|San §|Santa §|St. § ^|st st|rd|# st|~ st|*#**|#e##|0#|:##",
 )
+# The cells of a table, and what may stand between them.
+_FIGURES = "#|##|###|####|####|#####|######|%|19##|#.#|##.##|%.##|0.####|-#.##|#,###".split("|")
+_CELL_BREAKS = (" ", " ", " ", "\t", ",", ", ", ";", " | ")
+_TABLE_SHARE = 0.15
+
 _ENDINGS = ("",) * 16 + (*",,..;:!?", "...", "!!", "**", "$$$", " -", " |")
 
 
@@ -102,6 +108,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
     """Lines of invented words with entities and decoys among them, and the entities' spans."""
     random = Random(seed)
     for _ in range(count):
+        if random.random() < _TABLE_SHARE:
+            yield _table_row(random)
+            continue
         line, spans = "", []
         for _ in range(random.randint(1, 3)):
             line += _filler(random)
@@ -118,13 +127,36 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         yield line.upper() if shouts else line, spans
 
 
+def _table_row(random: Random) -> tuple[str, list[Span]]:
+    """A row of figures, some runs of which pass for a card by chance. A cell may be an entity."""
+    forms, between = random.sample(_FIGURES, random.choice((1, 1, 4))), random.choice(_CELL_BREAKS)
+    if is_card_like := random.random() < 0.25:
+        forms, between = ["####"] * 9 + ["###", "##"], " "
+    cells, spans = [_fill(random.choice(forms), random) for _ in range(random.randint(3, 12))], []
+    if any(pattern_spans(between.join(cells))):
+        return _table_row(random)
+    kind = random.choice(("ip", "card", "phone", "phone", "ssn"))
+    entity = _fill(random.choice(_ENTITIES[kind][1].split("|")), random)
+    if not is_card_like and between not in entity and random.random() < 0.5:
+        cells = cells[: random.choice((0, 1, 2, 3, 6))]
+        at = random.randint(0, len(cells))
+        cells.insert(at, _with_check_digit(entity) if kind == "card" else entity)
+        start = sum(len(cell + between) for cell in cells[:at])
+        spans.append(Span(start, start + len(entity), kind))
+    return between.join(cells), spans
+
+
+def _with_check_digit(card: str) -> str:
+    return card[:-1] + str(-luhn_sum(digits_of(card[:-1]) + "0") % 10)
+
+
 def _entity(kind: str, random: Random) -> tuple[str, str, str]:
     phrases, plain, doubtful = (listed.split("|") if listed else [] for listed in _ENTITIES[kind])
     drawn = random.randrange(len(plain + doubtful))
     entity, is_plain = _fill((plain + doubtful)[drawn], random), drawn < len(plain)
     # An announced card number counts even if it is mistyped, since it is nearly as revealing.
     if kind == "card" and is_plain:
-        entity = entity[:-1] + str(-luhn_sum(digits_of(entity[:-1]) + "0") % 10)
+        entity = _with_check_digit(entity)
     is_announced = not is_plain or random.random() < 0.25
     before, after = random.choice(phrases).split("{}") if is_announced else ("", "")
     # Without something after it, a name would run on into a capital of the filler.

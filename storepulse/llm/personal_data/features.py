@@ -27,11 +27,17 @@ MAX_TOKENS = 16
 # has a table of its own for each feature of whole spans, so that its weights have a tight maximum.
 PROFILES = 8
 WHOLE_FEATURES = 8
+# The two of those that only measure a span: by its tokens, and by its digits and their checksum.
+LENGTH_FEATURE, DIGITS_FEATURE = 0, 5
+_FEWEST_CARD_DIGITS = 13
+_MOST_DIGITS = 20
 _WHOLE_BITS = 12
 WHOLE_SLOTS = PROFILES * WHOLE_FEATURES << _WHOLE_BITS
-# Openings, parts and closings each have a range of slots.
+# Openings, parts and closings each have a range of slots. After those, every setting has a slot of
+# its own as an opening and another as a closing.
 _TOKEN_BITS = 17
-TOKEN_SLOTS = 3 << _TOKEN_BITS
+_SETTINGS = 1 << 15
+TOKEN_SLOTS = (3 << _TOKEN_BITS) + 2 * _SETTINGS
 PART_SLOTS = slice(1 << _TOKEN_BITS, 2 << _TOKEN_BITS)
 
 _Sort = IntEnum(
@@ -129,6 +135,19 @@ class Tokens:
         self._word_before = np.where(is_break, numbers, stops[passed - is_stop - 1])
         self._word_after = stops.take(passed, mode="clip")
 
+    def in_rows_of_figures(self) -> np.ndarray:
+        """The tokens of the lines that have no word, but only numbers and marks."""
+        is_word = (self._sort <= _Sort.UNCASED) & (self._sort != _Sort.DIGIT)
+        return np.flatnonzero((np.bincount(self.line, is_word)[self.line] == 0) & (self.room > 0))
+
+    def settings(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots, as an opening and a closing, of each token's sort between its neighbours'."""
+        left = self._sort[tokens - 1] << 1 | self._spaced[tokens]
+        right = self._sort[tokens + 1] << 1 | self._spaced[tokens + 1]
+        around = left * 2 * len(_Sort) + right
+        slots = (3 << _TOKEN_BITS) + around * len(_Sort) + self._sort[tokens]
+        return slots, slots + _SETTINGS
+
     def token_features(self, tokens: np.ndarray) -> tuple[list[np.ndarray], ...]:
         """The slots of tokens of lines as openings, as parts and as closings of a span."""
         sort, shape, word = self._sort[tokens], self._shape[tokens], self._word[tokens]
@@ -145,10 +164,17 @@ class Tokens:
         parts = [sort << 1 | self._spaced[tokens], left << 14 | shape, right << 14 | shape]
         closings = [sort, shape, word, right << 5 | sort, right << 14 | far_right]
         closings += [self._word[self._word_after[tokens]]]
-        return tuple(
+        openings, parts, closings = (
             [role << _TOKEN_BITS | _slots(f, n, _TOKEN_BITS) for n, f in enumerate(features)]
             for role, features in enumerate((openings, parts, closings))
         )
+        as_opening, as_closing = self.settings(tokens)
+        return [*openings, as_opening], parts, [*closings, as_closing]
+
+    def digit_counts(self, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """The digits of each span. All counts above that of the longest card are alike."""
+        counts = self._digits_before[first + length] - self._digits_before[first]
+        return np.minimum(counts, _MOST_DIGITS)
 
     def whole_features(self, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
         """The slots of spans as wholes: their shape, their digits and the checksum of those."""
@@ -165,8 +191,8 @@ class Tokens:
 
         low, high = self._digits_before[first], self._digits_before[first + length]
         checksum = self._luhn_before[high % 2, high] - self._luhn_before[high % 2, low]
-        digits = np.minimum(high - low, 20)
-        is_valid = (digits > 12) & (checksum % 10 == 0)
+        digits = self.digit_counts(first, length)
+        is_valid = (digits >= _FEWEST_CARD_DIGITS) & (checksum % 10 == 0)
         leading = np.where(digits > 0, self._digits[low], 10)
         features = [length, shapes, sorts, sorts << 3 | spaces, sorts << 5 | digits]
         features += [digits << 1 | is_valid, shapes + is_valid, shapes + leading]
@@ -176,6 +202,14 @@ class Tokens:
         ]
 
 
+def size_slots() -> tuple[np.ndarray, np.ndarray]:
+    """Within their tables, the slot of each length, and the two slots of each count of digits."""
+    digits = np.arange(_MOST_DIGITS + 1)
+    checked = np.column_stack([digits << 1, digits << 1 | (digits >= _FEWEST_CARD_DIGITS)])
+    lengths = _slots(np.arange(1, MAX_TOKENS + 1), LENGTH_FEATURE, _WHOLE_BITS)
+    return lengths, _slots(checked, DIGITS_FEATURE, _WHOLE_BITS)
+
+
 def _slots(values: np.ndarray, feature: int, bits: int) -> np.ndarray:
     offset, factor = mix(np.array([0, 1]), feature, 0) | np.uint64(1)
     return ((values.view(np.uint64) + offset) * factor >> 64 - bits).view(np.int64)

@@ -20,6 +20,10 @@ KINDS = ("email", "ip", "card", "phone", "secret", "ssn", "name", "address")
 # What every second digit from the right counts in the checksum of a card number.
 LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
+_DIGITS = b"0123456789"
+_NOT_DIGITS = bytes(range(256)).translate(None, _DIGITS)
+_AS_VALUES, _AS_DOUBLED = (bytes.maketrans(_DIGITS, bytes(to)) for to in (range(10), LUHN_DOUBLED))
+
 
 class Span(NamedTuple):
     """Code points of a text, with an exclusive end, and one of `KINDS`."""
@@ -31,12 +35,13 @@ class Span(NamedTuple):
 
 def digits_of(text: str) -> str:
     """The ASCII digits in a text."""
-    return re.sub("[^0-9]", "", text)
+    return text.encode().translate(None, _NOT_DIGITS).decode()
 
 
 def luhn_sum(digits: str) -> int:
     """The checksum of card numbers, which is a multiple of ten for a valid one."""
-    return sum(map(int, digits[::-2])) + sum(LUHN_DOUBLED[int(digit)] for digit in digits[-2::-2])
+    codes = digits.encode()
+    return sum(codes[::-2].translate(_AS_VALUES) + codes[-2::-2].translate(_AS_DOUBLED))
 
 
 def _is_email(match: str) -> bool:
@@ -60,7 +65,7 @@ def _is_phone(match: str) -> bool:
 _PATTERNS = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), _is_email),
     "ip": (re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ip),
-    "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9]){13,}"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 _SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}

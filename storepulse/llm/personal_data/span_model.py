@@ -19,6 +19,8 @@ import pyarrow as pa
 from storepulse.llm.kernels.arrays import ranges, running
 from storepulse.llm.kernels.semi_markov import Segments, decode, hopeless_score, posterior
 from storepulse.llm.personal_data.features import (
+    DIGITS_FEATURE,
+    LENGTH_FEATURE,
     MAX_TOKENS,
     PART_SLOTS,
     PROFILES,
@@ -26,6 +28,7 @@ from storepulse.llm.personal_data.features import (
     WHOLE_FEATURES,
     WHOLE_SLOTS,
     Tokens,
+    size_slots,
 )
 from storepulse.llm.personal_data.patterns import KINDS, Span
 
@@ -38,6 +41,9 @@ _MIN_STEPS = 200
 _LEARNING_RATE = 0.35
 # In training a false entity has this head start, because masking harmless text destroys it.
 _MARGIN = 2.0
+# A setting seen this often in rows of figures, and never at an edge of a kind, loses this much.
+_COMMON_SETTING = 100
+_IDLE_SETTING_COST = 12.0
 _TOKENS_AT_A_TIME = 1 << 13
 # Weights are whole multiples of this, so their sums are exact in any order.
 _WEIGHT_STEP = 2.0**-10
@@ -66,6 +72,7 @@ class SpanModel:
         short = [example for example in examples if len(example[0]) < _LONE_CHARACTERS]
         batches = [short[at : at + _BATCH_EXAMPLES] for at in range(0, len(short), _BATCH_EXAMPLES)]
         batches += [[example] for example in examples[len(short) :]]
+        idle_settings = _idle_settings(batches)
         batches *= -(-_MIN_STEPS // max(len(batches), 1))
         Random(0).shuffle(batches)
         for batch in batches:
@@ -73,6 +80,7 @@ class SpanModel:
                 summed[slots] += gradient**2
                 table[slots] += _LEARNING_RATE * gradient / np.sqrt(summed[slots])
             np.minimum(model.of_tokens[PART_SLOTS], 0, out=model.of_tokens[PART_SLOTS])
+        model.of_tokens[idle_settings] -= _IDLE_SETTING_COST
         return cls(*(np.rint(table / _WEIGHT_STEP) * _WEIGHT_STEP for table in weights))
 
     def entities(self, tokens: Tokens) -> list[tuple[int, int, int]]:
@@ -115,8 +123,8 @@ class SpanModel:
         for extra in range(MAX_TOKENS):
             cells = cells[ahead.take(cells + extra * kinds) > least_end.take(cells)]
             first, held = cells // kinds, held | profiles[extra : extra + len(widest)]
-            kind = cells - first * kinds
-            ceilings = self._ceilings.take(held[first] * kinds + kind)
+            traits = tokens.digit_counts(block[first], extra + 1) * PROFILES + held[first]
+            ceilings = self._sized_ceilings[extra].take(cells + (traits - first) * kinds)
             is_open = finished.take(cells + extra * kinds) + ceilings > needed.take(cells)
             has_chance[first[is_open & (extra < room[first])], extra] = True
         return np.divmod(np.flatnonzero(has_chance), MAX_TOKENS)
@@ -128,6 +136,15 @@ class SpanModel:
         own, profiles = tables.max(axis=2).sum(axis=1), np.arange(PROFILES)
         return np.array([own[profiles & profile == profiles].max(axis=0) for profile in profiles])
 
+    @cached_property
+    def _sized_ceilings(self) -> np.ndarray:
+        """The same for a span whose size is known: by its length, digits, profile and kind."""
+        tables = self.of_wholes.reshape(PROFILES, WHOLE_FEATURES, -1, len(KINDS))
+        tables, (lengths, digits) = tables.transpose(1, 2, 0, 3), size_slots()
+        others = np.delete(tables.max(axis=1), [LENGTH_FEATURE, DIGITS_FEATURE], axis=0).sum(axis=0)
+        sized = tables[LENGTH_FEATURE][lengths, None] + tables[DIGITS_FEATURE][digits].max(axis=1)
+        return np.ascontiguousarray(sized + others)
+
     def _edge_terms(self, tokens: Tokens, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For consecutive tokens, what a span scores by starting there and by ending there."""
         opening, part, closing = (_summed(self.of_tokens, f) for f in tokens.token_features(block))
@@ -166,6 +183,23 @@ def _candidates(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(counts)), counts), ranges(np.ones_like(counts), counts)
 
 
+def _idle_settings(batches: Sequence[Sequence[Example]]) -> np.ndarray:
+    """By slot and kind, the settings that are common in tables but never bound such an entity.
+
+    The likelihood grows as their weights fall. AdaGrad stops once it makes no mistakes, though,
+    which is long before the bound can rule out the spans of a table.
+    """
+    seen, is_edge = np.zeros(TOKEN_SLOTS, np.int64), np.zeros((TOKEN_SLOTS, len(KINDS)), bool)
+    for batch in batches:
+        tokens = Tokens(pa.array([line for line, _ in batch], pa.string()))
+        np.add.at(seen, np.concatenate(tokens.settings(tokens.in_rows_of_figures())), 1)
+        first, length = _candidates(tokens)
+        true, kinds = np.nonzero(_true_kinds(tokens, batch, first, first + length))
+        is_edge[tokens.settings(first[true])[0], kinds] = True
+        is_edge[tokens.settings(first[true] + length[true] - 1)[1], kinds] = True
+    return (seen >= _COMMON_SETTING)[:, None] & ~is_edge
+
+
 def _true_kinds(
     tokens: Tokens, examples: Sequence[Example], first: np.ndarray, end: np.ndarray
 ) -> np.ndarray:

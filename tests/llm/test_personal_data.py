@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,11 @@ def test_held_out_lines_are_segmented_exactly(detector):
         ('Set token = "{}" first.', "0f3a9c1d2b4e5f60718293a4b5c6d7e8f9012345", "secret"),
         ("His number is {}.", "078-05-1120", "ssn"),
         ("We met {} at noon.", "Dr. Nora Vilaseca", "name"),
+        ("{}", "415-555-0132", "phone"),
+        ("17,{},2024,3.5", "415-555-0132", "phone"),
+        ("1041 {} 2019", "415-555-0132", "phone"),
+        ("7\t{}\t12", "078-05-1120", "ssn"),
+        ("{} 03/28 123", "4111 1111 1111 1111", "card"),
     ],
 )
 def test_the_model_adds_what_no_pattern_matches(detector, sentence, entity, kind):
@@ -140,6 +146,20 @@ def test_ordinary_figures_are_left_alone(detector, text):
     assert spans_of(detector, text) == []
 
 
+@pytest.mark.parametrize(
+    "between, form, largest",
+    [(" ", ".0f", 1e4), (" ", ".0f", 2e3), (",", ".0f", 1e5), ("\t", ".2f", 1e3)],
+)
+def test_tables_of_figures_are_left_alone_and_mostly_pruned(detector, between, form, largest):
+    random = Random(0)
+    rows = ([random.uniform(0, largest) for _ in range(random.randint(5, 14))] for _ in range(2000))
+    table = "\n".join(between.join(format(cell, form) for cell in row) for row in rows)
+    assert sum(not by_pattern for *_, by_pattern in spans_of(detector, table)) <= 2
+    tokens = Tokens(pa.array([table]))
+    scored = sum(len(spans.first) for spans in detector.model.promising_spans(tokens))
+    assert scored < len(detector.model.all_spans(tokens).first) / 2
+
+
 # Written by hand, apart from the generator of the training lines. Entities are marked «kind|text».
 PROSE = """
 My name is «name|Maria Gonzalez» and I live at «address|12 Baker Street» with two cats.
