@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted
 from storepulse.session import concurrently
 from storepulse.sources import csv_text
-from storepulse.sources.csv_splits import MAX_HEADER_BYTES, SplitFiles, decoded, start_workers
+from storepulse.sources.csv_splits import MAX_HEADER_BYTES, SplitFiles, decoded
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet, require_columns
 from storepulse.storage.paths import Folder
@@ -36,6 +35,7 @@ class CsvFiles:
     examples: Mapping[int, str]
     split_count: int
     has_seams: bool
+    spans_lines: bool
 
     @classmethod
     def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
@@ -59,7 +59,8 @@ class CsvFiles:
             firsts = files.records(_layout(), split_count, has_seams).where("is_header")
             headers = dict(firsts.select("layout", csv_text.fields("record")).distinct().collect())
         examples = {row.layout: row.file for row in layouts}
-        return cls(path, files, dict(sorted(headers.items())), examples, split_count, has_seams)
+        headers, spans_lines = dict(sorted(headers.items())), any(r.spans_lines for r in layouts)
+        return cls(path, files, headers, examples, split_count, has_seams, spans_lines)
 
     def cells(self) -> DataFrame:
         """Each record's `cells`, and the place of its `layout` among the `headers`.
@@ -71,9 +72,12 @@ class CsvFiles:
         widths = nested(list(map(len, self.headers.values())), "array<int>")
         width = widths[F.expr("int(layout)")].alias("width")
         refusal = quoted(f"{self.path} has a record with more cells than its header: ")
+        if self.spans_lines:
+            records = self.files.records(number, self.split_count, self.has_seams)
+        else:
+            records = self.files.one_line_records(number, self.split_count)
         return (
-            self.files.records(number, self.split_count, self.has_seams)
-            .where("NOT is_header")
+            records.where("is_header IS NOT TRUE")
             .select("layout", "record", read_once(width, csv_text.fields("record").alias("cells")))
             .where(f"IF(size(cells) > width, raise_error({refusal} || left(record, 80)), true)")
             .selectExpr("int(layout) AS layout", "cells")
@@ -147,11 +151,10 @@ def open_export_folder(
     if absent := [name for name in names.values() if not exports.has(name)]:
         raise ExportError(f"{exports.path} lacks the files {', '.join(absent)}")
 
-    openings = [
-        partial(CsvSheet.open, spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
-        for sheet in SHEETS
-    ]
-    return concurrently(spark, lambda step: step(), [partial(start_workers, spark), *openings])[1:]
+    def opened(sheet: Sheet) -> CsvSheet:
+        return CsvSheet.open(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
+
+    return concurrently(spark, opened, SHEETS)
 
 
 def read_export_folder(
@@ -188,6 +191,7 @@ def _layouts(splits: DataFrame) -> DataFrame:
         F.expr(f"min(file || {fault}) AS fault"),
         F.expr("count(*) AS splits"),
         F.expr("bool_or(starts_inside) AS has_seams"),
+        F.expr("bool_or(spans_lines) AS spans_lines"),
         F.bool_or(_goes_on()).alias("goes_on"),
     )
     return summed_up.withColumn("headers", csv_text.fields("line"))

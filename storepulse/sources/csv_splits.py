@@ -7,7 +7,8 @@ is inside a quoted cell. It would also accept a file that was cut off inside one
 So the files are read twice, as plain lines. In the first pass each split records how it would end
 for either way it could begin. A running total over those flags, one small row per split, tells how
 each really begins. In the second pass every task finds its records where they lie. Only a record
-that runs from one split into the next is shuffled.
+that runs from one split into the next is shuffled. If no line leaves a quote open, every line is a
+record, and the text never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ MAX_HEADER_BYTES = 1 << 20
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_CHANGED = "the files or the size of splits changed between the passes"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class SplitFiles:
     """The `lines` of some files, and their `splits`.
 
     A split knows its `file`, that file's `first_line` and whether it `is_utf8`, and whether the
-    split itself `has_header`, `starts_inside` quotes, `ends_inside` them and `is_last`.
+    split itself `has_header`, `starts_inside` quotes, `ends_inside` them and `is_last`. It
+    `spans_lines` if one of its lines, read on its own, leaves a quote open.
     """
 
     lines: DataFrame
@@ -56,6 +59,21 @@ class SplitFiles:
         lines = _lines(spark, path)
         return cls(lines, materialize(_with_states(_summaries(lines))))
 
+    def one_line_records(self, layout: Column, split_count: int) -> DataFrame:
+        """`records`, for files in which no split `spans_lines`."""
+        numbers = "first_number", "last_number", F.expr("IF(has_header, filled, -1) AS header")
+        known = self.splits.select("split", layout.alias("layout"), "is_utf8", *numbers)
+        lines = self.lines.selectExpr(
+            "split", "binary(line) AS text", "monotonically_increasing_id() AS number"
+        )
+        known = F.broadcast(known) if split_count <= _MAX_BROADCAST_SPLITS else known
+        is_known = "number BETWEEN first_number AND last_number"
+        return (
+            lines.join(known, "split", "left")
+            .where(f"IF({is_known}, text NOT IN (X'', X'0D'), raise_error('{_CHANGED}'))")
+            .selectExpr("layout", "number = header AS is_header", f"{decoded('text')} AS record")
+        )
+
     def records(self, layout: Column, split_count: int, has_seams: bool) -> DataFrame:
         """Every `record` that isn't empty, still unsplit. A file's first one `is_header`.
 
@@ -83,11 +101,6 @@ class SplitFiles:
         return records.selectExpr("layout", "is_header", f"{decoded('text')} AS record")
 
 
-def start_workers(spark: SparkSession) -> None:
-    """Start Python on an executor. That takes seconds, which a first pass can overlap."""
-    spark.range(0, 1, 1, 1).mapInArrow(lambda batches: batches, "id long").collect()
-
-
 def decoded(text: str) -> str:
     """SQL for a record's bytes as text in its file's encoding, without the CR of a CRLF."""
     bare = f"substring({text}, 1, length({text}) - int(endswith({text}, X'0D')))"
@@ -122,6 +135,10 @@ def _summaries(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
             F.expr(f"first({opening}) FILTER (WHERE {is_filled}) AS first_line"),
+            F.expr(f"min(number) FILTER (WHERE {is_filled}) AS filled"),
+            F.expr("min(number) AS first_number"),
+            F.expr("max(number) AS last_number"),
+            F.expr("bool_or(from_outside) AS spans_lines"),
             F.expr(f"{settled} AS settled"),
             F.expr("bool_and(from_inside) AS stays_inside"),
             F.expr("collect_list(number) FILTER (WHERE from_outside > from_inside) AS flips"),
@@ -182,7 +199,7 @@ def _as_records(lines: DataFrame) -> DataFrame:
         first = next(batches)
         (split,) = first[:1].to_pylist()
         if split["starts_inside"] is None:
-            raise RuntimeError("the files or the size of splits changed between the passes")
+            raise RuntimeError(_CHANGED)
 
         def rows(texts: pa.Array, seam: int | None, is_header: bool) -> pa.RecordBatch:
             same = {name: split[name] for name in ("layout", "is_utf8", "offset")}

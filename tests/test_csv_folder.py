@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import clean_kpis, clean_results
@@ -176,3 +177,27 @@ def test_more_splits_than_may_be_broadcast(spark, tmp_path, tiny_splits, monkeyp
     written = [(f"nota\n{n}\nlarga", "x") for n in range(500)]
     (tmp_path / "ventas.csv").write_text(csv_text(["Uso", "Segmento"], written))
     assert_same_rows(cells(CsvSheet.open(spark, str(tmp_path), DEALS).rows()), written)
+
+
+@pytest.mark.parametrize("broadcast_splits", [1, 1_000])
+def test_one_line_records_stay_in_the_jvm(
+    spark, tmp_path, tiny_splits, monkeypatch, capsys, broadcast_splits
+):
+    monkeypatch.setattr(csv_splits, "_MAX_BROADCAST_SPLITS", broadcast_splits)
+    written = [row for n in range(400) for row in (("Uso", "Segmento"), (f'ñ, "{n}"', "x"))]
+    parts = {"utf-8-sig": written, "latin-1": written[:4], "utf-8": written[:6]}
+    for encoding, rows in parts.items():
+        content = "\r\n" * 3 * len(rows) + csv_text(["Uso", "Segmento"], rows, "\r\n")
+        (tmp_path / f"{encoding}.csv").write_bytes(content.encode(encoding))
+    (rows := CsvSheet.open(spark, str(tmp_path), DEALS).rows()).explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert_same_rows(cells(rows), [row for part in parts.values() for row in part])
+
+
+@pytest.mark.parametrize("note", ["una línea", "dos\nlíneas"])
+def test_splits_that_move_between_the_passes_fail_the_job(spark, tmp_path, tiny_splits, note):
+    (tmp_path / "ventas.csv").write_text(csv_text(["Uso"], [(note,)] * 900))
+    opened = CsvSheet.open(spark, str(tmp_path), DEALS)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1700")
+    with pytest.raises(PySparkException, match="changed between the passes"):
+        opened.rows().collect()
