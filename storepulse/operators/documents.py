@@ -23,7 +23,7 @@ from storepulse.operators.funnel import dashboard_spelling
 from storepulse.operators.market import MEAN_HECTARES, VARIABLES
 from storepulse.operators.ordered import OrderedGroups
 from storepulse.operators.rules import AMBER, RED
-from storepulse.operators.skew import expand_copies, task_count, union_all
+from storepulse.operators.skew import HotKeys, expand_copies, task_count, union_all
 from storepulse.storage.scratch import materialize
 
 # The arrays and objects that hold rows, in document order.
@@ -141,10 +141,9 @@ def document_lines(dashboard: Dashboard, run_date: date) -> DataFrame:
 def _gather_stores(
     results: DataFrame, funnel: DataFrame, alerts: DataFrame, key: Sequence[str], run_date: date
 ) -> DataFrame:
-    """Nest the three tables by `key`. Equal results travel and are sorted as one counted row."""
-    counted = results.groupBy(*key, *_RESULT_ORDER).agg(F.expr("int(count(*)) AS copies"))
+    """Nest the three tables by `key`. A row of `results` stands for as many as its `copies`."""
     parts = [
-        counted.selectExpr(*key, f"struct({', '.join(_RESULT_ORDER)}, copies) AS result"),
+        results.selectExpr(*key, f"struct({', '.join(_RESULT_ORDER)}, copies) AS result"),
         funnel.selectExpr(*key, "struct(crm, demostracion, ventas, ventas_potenciales) AS funnel"),
         alerts.selectExpr(*key, "struct(tipo, ejecutivo, nivel, valor, 1 AS copies) AS alert"),
     ]
@@ -169,9 +168,17 @@ def _gather_stores(
 def store_documents(
     results: DataFrame, funnel: DataFrame, alerts: DataFrame, run_date: date
 ) -> DataFrame:
-    """One nested row per store: its cleaned results in time order, its funnel and its alerts."""
-    dated = results.withColumn("month_number", month_number("mes"))
-    return _gather_stores(dated, funnel, alerts, ["tienda"], run_date)
+    """One nested row per store: its cleaned results in time order, its funnel and its alerts.
+
+    Results are shuffled once. Only a hot store's are first reduced to counted, distinct rows.
+    """
+    key, dated = ["tienda"], results.withColumn("month_number", month_number("mes"))
+    rows = dated.withColumn("copies", F.lit(1))
+    if hot := HotKeys.find(results, key):
+        equal = dated.where(hot.holds(key)).groupBy(*key, *_RESULT_ORDER)
+        counted = equal.agg(F.expr("int(count(*)) AS copies"))
+        rows = union_all([rows.where(~hot.holds(key)), counted])
+    return _gather_stores(rows, funnel, alerts, key, run_date)
 
 
 def store_document_pages(
@@ -189,8 +196,9 @@ def store_document_pages(
         page = f"(last_seq - copies + copy - 1) div {page_rows} + 1 AS page"
         return expand_copies(counted.result(), "copies").selectExpr("tienda", page, *order)
 
+    dated = results.withColumn("month_number", month_number("mes"))
     return _gather_stores(
-        paged(results.withColumn("month_number", month_number("mes")), _RESULT_ORDER),
+        paged(dated, _RESULT_ORDER).withColumn("copies", F.lit(1)),
         funnel.selectExpr("*", "1L AS page"),
         paged(alerts, ("tipo", "ejecutivo", "nivel", "valor")),
         ["tienda", "page"],

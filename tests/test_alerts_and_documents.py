@@ -77,3 +77,8 @@ def test_pages_join_up_to_the_stores_document(spark, odd_folder):
             joined[page["tienda"]]["resultados"] += page["resultados"]
             joined[page["tienda"]]["alertas"] += page["alertas"]
     assert_same_rows(joined.values(), run_sql(plain_sql("store_documents"), odd_folder))
+
+
+def test_hot_stores_get_the_same_documents(spark, odd_folder, hot_keys):
+    nested = records(dashboard.store_documents(spark, odd_folder))
+    assert_same_rows(nested, run_sql(plain_sql("store_documents"), odd_folder))
