@@ -33,6 +33,12 @@ def least_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, "0")) or spark.sparkContext.defaultParallelism
 
 
+def grown_buckets(spark: SparkSession, buckets: int, size: int) -> int:
+    """`buckets`, doubled until they share `size` bytes within the limit for one."""
+    limit = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return buckets << (size // (buckets * limit)).bit_length()
+
+
 @dataclass
 class KeyedTable:
     """A table of a `TableSet`, split into buckets so that a batch rewrites only those it touches.
@@ -68,8 +74,7 @@ class KeyedTable:
         return F.expr(f"pmod(hash({', '.join(self.locality or self.keys)}), {count})")
 
     def _buckets_for(self, size: int) -> int:
-        limit = int(self.tables.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        return self.bucket_count << (size // (self.bucket_count * limit)).bit_length()
+        return grown_buckets(self.tables.spark, self.bucket_count, size)
 
     def read(self) -> DataFrame:
         """The stored rows."""

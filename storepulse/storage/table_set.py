@@ -124,6 +124,10 @@ class TableSet:
         """The bytes of a partitioned table's current files; 0 before the first write."""
         return sum(self._sizes(name).values())
 
+    def partition_sizes(self, name: str) -> list[tuple[str, int]]:
+        """The partition value, as text, and the bytes of each of a table's current folders."""
+        return [(path.rpartition("=")[2], size) for path, size in self._sizes(name).items()]
+
     def _sizes(self, name: str) -> dict[str, int]:
         return self._manifest["tables"].get(name, {}).get("bytes", {})
 

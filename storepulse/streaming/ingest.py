@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from storepulse.operators.skew import lookup_join
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import Sheet
 from storepulse.sources.uploads import ACCEPTED, FILE_SLOT, FOLDER, Uploads, current
-from storepulse.storage.keyed_table import least_buckets
+from storepulse.storage.keyed_table import grown_buckets, least_buckets
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, partitioned
 from storepulse.streaming.runtime import maintain
@@ -34,15 +36,17 @@ def start_ingest(
 
     `CURRENT_UPLOADS` remembers which upload that is, so an older one that arrives late is ignored.
     A newer one removes the folder's rows even if it is refused itself, and is then quarantined.
-    An upload rewrites only its own week's rows of the zones that share its bucket.
+    An upload rewrites only its own week's rows of the zones that share its bucket. Once a week
+    outgrows its buckets, the next batch doubles their number and regroups the table.
     """
 
     def writes(batch: DataFrame, tables: TableSet) -> dict[str, Write]:
-        buckets = tables.notes(sheet.table).get("buckets") or least_buckets(batch.sparkSession)
+        before = tables.notes(sheet.table).get("buckets") or least_buckets(batch.sparkSession)
+        buckets = grown_buckets(batch.sparkSession, before, _largest_week(tables, sheet, before))
         lot = F.expr(f"unix_date(semana) * {buckets}L + pmod(hash(zona), {buckets})")
         uploads = Uploads(batch, header_map)
         arrived = uploads.catalog.withColumn(_LOT, lot)
-        lots = arrived.agg(F.collect_set(_LOT)).first()[0]
+        lots = arrived.agg(F.collect_set(_LOT)).first()[0] if buckets == before else None
         known = arrived.selectExpr(
             *FILE_SLOT, "file_id", "subido", "status", "lacking", _LOT, "true AS is_new"
         )
@@ -57,8 +61,8 @@ def start_ingest(
         replaced = latest.where("is_new").select(*FOLDER)
         rows = in_lots(typed_records(uploads, sheet, replaced))
         if sheet.table in tables:
-            stored = tables.read(sheet.table, lots)
-            rows = rows.unionByName(lookup_join(stored, replaced, FOLDER, "left_anti"))
+            kept = lookup_join(tables.read(sheet.table, lots), replaced, FOLDER, "left_anti")
+            rows = rows.unionByName(kept if buckets == before else in_lots(kept))
         refused = latest.where(f"status != '{ACCEPTED}'").drop("subido", "is_new")
         return {
             sheet.table: partitioned(rows, _LOT, lots).noting(buckets=buckets),
@@ -68,3 +72,10 @@ def start_ingest(
 
     of_sheet = Uploads(files, header_map).of_sheet(sheet)
     return maintain(of_sheet.files, output, sheet.table, writes, every)
+
+
+def _largest_week(tables: TableSet, sheet: Sheet, buckets: int) -> int:
+    weeks = Counter()
+    for lot, size in tables.partition_sizes(sheet.table):
+        weeks[int(lot) // buckets] += size
+    return max(weeks.values(), default=0)

@@ -15,6 +15,7 @@ from storepulse.jobs.ingest import quarantine_name
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import VISITS
 from storepulse.storage import growing_table
+from storepulse.storage.keyed_table import BUCKET_BYTES_SETTING, BUCKETS_SETTING
 from storepulse.storage.paths import Folder
 from storepulse.storage.table_set import TableSet
 from storepulse.streaming import alerts, attribution, ingest, leads, zones
@@ -209,6 +210,40 @@ def test_an_upload_leaves_other_weeks_and_buckets_alone(spark, tmp_path, hot_key
     assert_same_rows(tuples(stored), [(n,) for n in range(1, 25)] * 5)
 
 
+@pytest.fixture
+def one_small_bucket(spark):
+    spark.conf.set(BUCKETS_SETTING, "1")
+    spark.conf.set(BUCKET_BYTES_SETTING, "1500")
+    yield
+    spark.conf.unset(BUCKET_BYTES_SETTING)
+    spark.conf.unset(BUCKETS_SETTING)
+
+
+def test_a_week_that_outgrows_its_buckets_gets_more(spark, tmp_path, one_small_bucket):
+    def start(files, output):
+        return ingest.start_ingest(files, HeaderMap.standard(), VISITS, output)
+
+    def upload(n, record=b"Sur,1"):
+        slot = {"zona": f"Z{n % 6}", "semana": WEEKS[n // 6 % 2], "archivo": VISITS.file_name}
+        content = b"Tienda,Ventas Potenciales\n" + record
+        return dict(slot, file_id=n, subido=MONDAY, contenido=content)
+
+    job = Job(spark, tmp_path, start, "export_files")
+    before = job.run(export_files=[*map(upload, range(11)), upload(11, b'Sur,"')])
+    after = job.run(export_files=[upload(12)])
+    assert after.notes(VISITS.table)["buckets"] > before.notes(VISITS.table)["buckets"] == 1
+    assert len(after.folders(VISITS.table)) > len(before.folders(VISITS.table)) == 2
+    assert sorted(tuples(after.read(VISITS.table).select("file_id"))) == [
+        (n,) for n in (*range(1, 11), 12)
+    ]
+    loaded, refused, known = (
+        tuples(after.read(name).select("file_id", "lot"))
+        for name in (VISITS.table, quarantine_name(VISITS), ingest.CURRENT_UPLOADS)
+    )
+    assert [file_id for file_id, _ in refused] == [11]
+    assert_same_rows(known, loaded + refused)
+
+
 def test_a_zone_is_published_falls_back_and_is_withdrawn(spark, tmp_path):
     job, file_ids = Job(spark, tmp_path, None, "export_files"), count()
 
