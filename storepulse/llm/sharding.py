@@ -19,14 +19,18 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from storepulse.operators.skew import HotKeys
+from storepulse.operators.ordered import OrderedGroups
+from storepulse.operators.skew import HotKeys, union_all
 from storepulse.storage.scratch import stage
 
 # Unless others are given, the dimensions are those of these columns that a table has, and length.
 _CATEGORIES = ("lang", "source")
 
-# The tree is a constant of the plan, so its size is limited.
-MAX_SHARDS = 1 << 18
+# A level of the tree is broadcast, so its size is limited. This many shards of 256 MB are 512 TB.
+MAX_SHARDS = 1 << 21
+# Up to this node number a level is a constant of the plan. Beyond it, it is joined as a table.
+_MAX_CONSTANT_NODE = 1 << 12
+_NODES_PER_TASK = 1 << 15
 
 # Along a dimension, points are ordered by their coordinate and then by a hash, in one bigint.
 _COORDINATE_BITS = 16
@@ -48,7 +52,8 @@ def assign_shards(
     Give either the number of `shards` or the `target_bytes` of one. A row's size is its text in
     UTF-8 plus `row_overhead`; a null text has no bytes. `dimensions` are SQL expressions. Numbers
     are scaled by their range, with null and non-finite ones lowest. Any other type is a category,
-    null included. A hash breaks ties, so one source that holds most rows is cut like the rest.
+    null included, and is as wide as the share of its values that a node holds. A hash breaks ties,
+    so one source that holds most rows is cut like the rest.
 
     Equal texts stay in one shard, unless together they outweigh a shard, which `group_split` flags.
     A shard misses the mean size by no more than the heaviest text or group kept together, so very
@@ -87,13 +92,15 @@ def _place(
         dimensions = [*(name for name in _CATEGORIES if name in docs.columns), f"log1p({length})"]
     if row_overhead < 1 or not dimensions:
         raise ValueError("rows need a positive overhead and at least one dimension")
+    fields = docs.selectExpr(*dimensions).schema
+    is_category = [not isinstance(field.dataType, NumericType) for field in fields]
     rows = docs.select(
         F.struct(*carry).alias("carried"),
         F.expr(f"coalesce(octet_length(text), 0) + {row_overhead}L AS size"),
         F.expr("xxhash64(coalesce(text, '')) AS text_hash"),
         F.xxhash64("doc_id", "text").alias("row_hash"),
         F.monotonically_increasing_id().alias("row_number"),
-        F.array(*(_position(docs, dimension) for dimension in dimensions)).alias("position"),
+        F.array(*map(_position, dimensions, is_category)).alias("position"),
     )
     rows = stage(rows, "shard-rows")
     axes = range(len(dimensions))
@@ -108,14 +115,14 @@ def _place(
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("position").alias("at"))
     point = F.array(*(_coordinate(F.col("at")[i], whole.low[i], whole.high[i]) for i in axes))
     points = stage(units.select("unit", "size", point.alias("point")), "shard-points")
-    leaves = _grow_tree(points, shards, axes).selectExpr("unit", "node AS shard")
+    leaves = _grow_tree(points, shards, is_category).selectExpr("unit", "node AS shard")
     placed = HotKeys.find(rows, ["unit"]).join(rows, leaves, ["unit"])
     return _with_slots(placed, whole.rows // shards)
 
 
-def _position(docs: DataFrame, dimension: str) -> Column:
+def _position(dimension: str, is_category: bool) -> Column:
     value = F.expr(dimension)
-    if not isinstance(docs.select(value).schema[0].dataType, NumericType):
+    if is_category:
         return F.xxhash64(value).cast("double")
     number = value.cast("double")
     return F.when(F.abs(number) < math.inf, number)
@@ -132,16 +139,24 @@ def _extent(vector: str, axes: range) -> list[Column]:
 def _with_units(rows: DataFrame, shard_bytes: float) -> DataFrame:
     """Give the same `unit` to rows that stay together: equal texts, else equal rows, else none."""
     rows = rows.withColumns({"unit": F.col("text_hash"), "group_split": F.lit(False)})
-    for finer in ("row_hash", "xxhash64(row_number)"):
-        is_heavy = ((F.sum("size") > shard_bytes) & (F.count("*") > 1)).alias("is_heavy")
-        # There are fewer of these than shards.
-        heavy = [row.unit for row in rows.groupBy("unit").agg(is_heavy).where("is_heavy").collect()]
-        if not heavy:
-            break
-        splits = f"unit IN ({', '.join(f'{unit}L' for unit in heavy)})"
-        rows = rows.withColumn("group_split", F.expr(f"group_split OR {splits}"))
-        rows = rows.withColumn("unit", F.expr(f"if({splits}, {finer}, unit)"))
-    return rows
+    if (in_heavy_text := _in_heavy_group(rows, "text_hash", shard_bytes)) is None:
+        return rows
+    rows = rows.withColumn("group_split", in_heavy_text)
+    rows = rows.withColumn("unit", F.expr("if(group_split, row_hash, text_hash)"))
+    if (in_heavy_row := _in_heavy_group(rows, "row_hash", shard_bytes)) is None:
+        return rows
+    # Copies of a row count from 1 wherever they lie, so the order of the input moves no cut.
+    copies = OrderedGroups.of(rows.where(in_heavy_row), ["unit"], ["row_number"]).numbered("copy")
+    copies = copies.result().withColumn("unit", F.xxhash64("unit", "copy")).drop("copy")
+    return rows.where(~in_heavy_row).unionByName(stage(copies, "shard-copies"))
+
+
+def _in_heavy_group(rows: DataFrame, key: str, shard_bytes: float) -> Column | None:
+    """Whether the rows with one's `key` together outweigh a shard, or None if no group does."""
+    is_heavy = ((F.sum("size") > shard_bytes) & (F.count("*") > 1)).alias("is_heavy")
+    # There are fewer of these than shards.
+    heavy = [row[key] for row in rows.groupBy(key).agg(is_heavy).where("is_heavy").collect()]
+    return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in heavy)})") if heavy else None
 
 
 def _coordinate(position: Column, low: float | None, high: float | None) -> Column:
@@ -150,17 +165,25 @@ def _coordinate(position: Column, low: float | None, high: float | None) -> Colu
     return F.shiftleft(step, _TIE_BITS) + F.shiftrightunsigned("unit", 64 - _TIE_BITS)
 
 
-def _grow_tree(points: DataFrame, shards: int, axes: range) -> DataFrame:
+def _grow_tree(points: DataFrame, shards: int, is_category: Sequence[bool]) -> DataFrame:
     """`points` with the `node` they end in. A node is numbered after the first shard it holds."""
-    points, shards_of = points.withColumn("node", F.lit(0)), {0: shards}
+    points, shards_of, full_widths = points.withColumn("node", F.lit(0)), {0: shards}, None
+    axes = range(len(is_category))
+    widths = F.array(*map(_width, axes, is_category)).alias("widths")
     while shards_of := {node: count for node, count in shards_of.items() if count > 1}:
-        boxes = points.groupBy("node").agg(*_extent("point", axes)).collect()
-        searches = {b.node: _search(b, shards_of[b.node]) for b in boxes if b.node in shards_of}
+        if not (boxes := points.groupBy("node").agg(*_extent("point", axes), widths).collect()):
+            break
+        full_widths = full_widths or boxes[0].widths
+        searches = {
+            box.node: _search(box, shards_of[box.node], full_widths)
+            for box in boxes
+            if box.node in shards_of
+        }
         cuts = {
             node: {"axis": searches[node]["axis"], "last": last, "skip": shards_of[node] // 2}
             for node, last in _weighted_medians(points, searches).items()
         }
-        points = points.withColumn("cut", _by_node(cuts, "axis int, last long, skip int"))
+        points = _with_entries(points, "cut", cuts, "axis int, last long, skip int")
         points = points.withColumn(
             "node", F.expr("node + if(point[cut.axis] > cut.last, cut.skip, 0)")
         ).drop("cut")
@@ -169,9 +192,18 @@ def _grow_tree(points: DataFrame, shards: int, axes: range) -> DataFrame:
     return points
 
 
-def _search(box: Row, shards: int) -> dict:
+def _width(axis: int, is_category: bool) -> Column:
+    """A node's range of steps, or the number of its further categories, whose order is arbitrary.
+
+    There are only so many steps, so the set of them is bounded.
+    """
+    step = F.shiftright(F.col("point")[axis], _TIE_BITS)
+    return F.size(F.collect_set(step)) - 1 if is_category else F.max(step) - F.min(step)
+
+
+def _search(box: Row, shards: int, full_widths: Sequence[int]) -> dict:
     """Where to look for a node's cut, and the bytes that should lie on its left."""
-    widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(box.low, box.high)]
+    widths = [width / max(full, 1) for width, full in zip(box.widths, full_widths)]
     axis = widths.index(max(widths))
     goal = max(1, box.bytes * (shards // 2) // shards)
     return {"axis": axis, "low": box.low[axis], "high": box.high[axis], "goal": goal}
@@ -181,8 +213,8 @@ def _weighted_medians(points: DataFrame, searches: Mapping[int, dict]) -> dict[i
     """For each node, the last coordinate on the left of the cut that comes nearest to its goal."""
     cuts = {}
     while searches:
-        search = _by_node(searches, "axis int, low long, high long, goal long")
-        binned = points.withColumn("s", search).withColumn("at", F.expr("point[s.axis]"))
+        binned = _with_entries(points, "s", searches, "axis int, low long, high long, goal long")
+        binned = binned.withColumn("at", F.expr("point[s.axis]"))
         bin_number = F.expr(
             f"CASE WHEN at < s.low THEN -1 WHEN at > s.high THEN {_BINS} "
             f"ELSE (at - s.low) div ((s.high - s.low) div {_BINS} + 1) END AS bin"
@@ -203,10 +235,24 @@ def _weighted_medians(points: DataFrame, searches: Mapping[int, dict]) -> dict[i
     return cuts
 
 
-def _by_node(entries: Mapping[int, dict], fields: str) -> Column:
-    """The entry of each row's node, or null, from an array that is a constant of the plan."""
-    listed = [entries.get(node) for node in range(max(entries, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>"), "node")
+def _with_entries(
+    points: DataFrame, name: str, entries: Mapping[int, dict], fields: str
+) -> DataFrame:
+    """`points` with the entry of each one's node, or null, as the column `name`."""
+
+    def constant(values: list, struct: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<struct<{struct}>>")
+
+    if (last := max(entries, default=0)) <= _MAX_CONSTANT_NODE:
+        listed = [entries.get(node) for node in range(last + 1)]
+        return points.withColumn(name, F.get(constant(listed, fields), "node"))
+    rows = [{"node": node, name: entry} for node, entry in entries.items()]
+    one_row, columns = points.sparkSession.range(0, 1, 1, 1), f"node int, {name} struct<{fields}>"
+    table = union_all(
+        one_row.select(F.inline(constant(rows[at : at + _NODES_PER_TASK], columns)))
+        for at in range(0, len(rows), _NODES_PER_TASK)
+    )
+    return points.join(F.broadcast(stage(table, "shard-nodes")), "node", "left")
 
 
 def _with_slots(placed: DataFrame, shard_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from storepulse.llm import queries
+from storepulse.llm import queries, sharding
 from storepulse.llm.sharding import assign_shards, write_shards
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, read_table, records, tuples
@@ -36,6 +36,16 @@ def test_each_node_is_cut_along_its_widest_dimension(spark):
     assert_same_rows(tuples(placed.select("doc_id", "shard")), quadrants)
 
 
+def test_a_category_is_as_wide_as_its_share_of_the_values(spark):
+    docs = documents(spark, [(n, f"{n:03d}") for n in range(256)])
+    dimensions = ["concat('site-', doc_id div 16)", "doc_id % 16"]
+    placed = assign_shards(docs, 16, dimensions=dimensions).toPandas()
+    for _, ids in placed.groupby(placed.shard // 2).doc_id:
+        assert ((ids // 16).nunique(), (ids % 16).nunique()) == (4, 8)
+    for _, ids in placed.groupby("shard").doc_id:
+        assert ((ids // 16).nunique(), (ids % 16).nunique()) == (4, 4)
+
+
 def plain_tree(points, shards, first=0):
     """Ids and shards from rows of id, size and coordinates, by sorting and recursion."""
     if shards == 1:
@@ -48,7 +58,9 @@ def plain_tree(points, shards, first=0):
     return plain_tree(lower, left, first) + plain_tree(upper, shards - left, first + left)
 
 
-def test_the_whole_tree_equals_a_plain_recursion(spark):
+@pytest.mark.parametrize("constant_nodes", [4, 100])
+def test_the_whole_tree_equals_a_plain_recursion(spark, monkeypatch, constant_nodes):
+    monkeypatch.setattr(sharding, "_MAX_CONSTANT_NODE", constant_nodes)
     random, factors = Random(1), (1, 38, 211)
     rows = [(n, f"{n} " + "x" * random.randrange(2_000)) for n in range(601)]
     points = [(n, len(text) + 16, *(n * factor % 601 for factor in factors)) for n, text in rows]
