@@ -11,20 +11,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import cells
 from storepulse.functions.literals import nested
 from storepulse.operators.skew import lookup_join
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.uploads import Uploads
-from storepulse.storage.scratch import stage
+from storepulse.sources.uploads import LANE, Uploads
+from storepulse.storage.scratch import materialize, stage
 
 _COLUMN = ["file_id", "position"]
+_TRAIT = ["archivo", "trait"]
 # The share that a trait is taken to have in a column where it was never seen.
 _UNSEEN_SHARE = 1e-4
 
+# The most traits whose weights are sent to every task, and the sampled rows that find each of them.
+MAX_COMMON_TRAITS = 50_000
+_SAMPLED_ROWS_PER_TRAIT = 10
+
 
 def suggest_columns(uploads: Uploads, cutoff: date) -> DataFrame:
     """A `suggestion` for each column with a present cell that the model didn't learn from.
@@ -34,30 +39,13 @@ def suggest_columns(uploads: Uploads, cutoff: date) -> DataFrame:
     Files that lack a required column count too, since a renamed header is the usual cause. Only a
     file's name and cells decide, and a sheet with nothing to learn from gets no suggestions.
     """
-    readable = uploads.select_readable()
-    present = readable.cells().where(cells.is_present("cell"))
-    texts = present.groupBy(*_COLUMN, "cell").count()
-    traits = texts.select(*_COLUMN, "count", F.posexplode(_traits("cell")).alias("kind", "trait"))
-    traits = traits.groupBy(*_COLUMN, "kind", "trait").agg(F.sum("count").alias("cells"))
-    traits = stage(traits, "traits")
-
-    sizes = traits.where("kind = 0").groupBy(*_COLUMN).agg(F.sum("cells").alias("present_count"))
-    headers = readable.chosen.selectExpr("*", "posexplode(headers) AS (place, encabezado)")
-    columns = headers.selectExpr(
-        "file_id",
-        "place + 1 AS position",
-        "archivo",
-        "encabezado",
-        "IF(array_position(bound, bound[place]) = place + 1, bound[place], NULL) AS columna",
-        f"columna IS NOT NULL AND semana < DATE '{cutoff}' AS teaches",
-    )
-    columns = stage(columns.join(sizes, _COLUMN), "columns")
-    described = lookup_join(traits, columns.drop("encabezado"), _COLUMN)
+    profiles = stage(_profiles(uploads, cutoff), "profiles")
+    columns = profiles.groupBy(*_COLUMN, "archivo", "encabezado", "columna", "teaches")
+    columns = columns.agg(F.sum("present_count").alias("present_count"))
 
-    examples = columns.where("teaches").groupBy("archivo", "columna").count()
-    weights = _trait_weights(described.where("teaches"), examples)
-    votes = lookup_join(described.where("NOT teaches"), weights, ["archivo", "trait"])
-    scores = votes.select(*_COLUMN, "cells", F.inline("weights")).groupBy(*_COLUMN, "candidate")
+    examples = materialize(columns.where("teaches").groupBy("archivo", "columna").count())
+    weights = stage(_trait_weights(profiles.where("teaches"), examples), "weights")
+    scores = _votes(profiles.where("NOT teaches"), weights).groupBy(*_COLUMN, "candidate")
     # Rounding keeps the order in which a sum is added up from deciding a tie.
     scores = scores.agg(F.expr("round(sum(cells * weight), 6) AS score"))
     best = scores.groupBy(*_COLUMN).agg(F.expr("min(struct(-score, candidate)).candidate AS best"))
@@ -100,10 +88,57 @@ def _traits(cell: str) -> Column:
     return F.array(*(F.xxhash64(F.lit(n), trait) for n, trait in enumerate((cell, shape, size))))
 
 
+def _profiles(uploads: Uploads, cutoff: date) -> DataFrame:
+    """One row per column and lane of a file: its `traits`, each with its number of `cells`.
+
+    Cells are counted by the task that parses them, so neither they nor their traits are shuffled.
+    """
+    readable, part = uploads.select_readable(), (*LANE, "position")
+    texts = readable.cells().where(cells.is_present("cell")).groupBy(*part, "cell").count()
+    traits = texts.select(*part, "count", F.posexplode(_traits("cell")).alias("kind", "trait"))
+    traits = traits.groupBy(*part, "kind", "trait").agg(F.sum("count").alias("cells"))
+    profiles = traits.groupBy(*part).agg(
+        F.expr("sum(cells) FILTER (WHERE kind = 0) AS present_count"),
+        F.expr("collect_list(struct(trait, cells)) AS traits"),
+    )
+    binds = "bound[position - 1]"
+    return profiles.join(readable.lanes().hint("shuffle_hash"), list(LANE)).selectExpr(
+        *_COLUMN,
+        "archivo",
+        "headers[position - 1] AS encabezado",
+        f"IF(array_position(bound, {binds}) = position, {binds}, NULL) AS columna",
+        f"columna IS NOT NULL AND semana < DATE '{cutoff}' AS teaches",
+        "lanes",
+        "present_count",
+        "traits",
+    )
+
+
 def _trait_weights(taught: DataFrame, examples: DataFrame) -> DataFrame:
-    """For each sheet and trait, the `weights` that it adds to the columns that have had it."""
-    shares = taught.groupBy("archivo", "columna", "trait")
-    shares = shares.agg(F.expr("sum(cells / present_count) AS shares"))
-    weight = f"struct(columna AS candidate, log1p(shares / count / {_UNSEEN_SHARE}D) AS weight)"
-    by_trait = lookup_join(shares, examples, ["archivo", "columna"]).groupBy("archivo", "trait")
-    return by_trait.agg(F.expr(f"collect_list({weight}) AS weights"))
+    """For each sheet and trait, the `weight` that it adds to each `candidate` that has had it."""
+    in_all_lanes = F.sum("present_count").over(Window.partitionBy(*_COLUMN))
+    large = taught.where("lanes > 1").withColumn("present_count", in_all_lanes)
+    traits = taught.where("lanes = 1").unionByName(large).select("*", F.inline("traits"))
+    shares = traits.groupBy(*_TRAIT, "columna").agg(F.expr("sum(cells / present_count) AS shares"))
+    return lookup_join(shares, examples, ["archivo", "columna"]).selectExpr(
+        *_TRAIT, "columna AS candidate", f"log1p(shares / count / {_UNSEEN_SHARE}D) AS weight"
+    )
+
+
+def _votes(judged: DataFrame, weights: DataFrame) -> DataFrame:
+    """Every trait of the `judged` profiles, with its `weight` for each `candidate`.
+
+    Most votes come from a few common traits. Their weights are broadcast, so those votes are added
+    up where they lie. Only the other traits, none of them hot, are shuffled to their weights. The
+    sample decides which way a trait takes, never what it counts for.
+    """
+    total = judged.agg(F.sum(F.size("traits"))).first()[0] or 1
+    fraction = min(1.0, MAX_COMMON_TRAITS * _SAMPLED_ROWS_PER_TRAIT / total)
+    traits = judged.select(*_COLUMN, "archivo", F.inline("traits"))
+    sampled = traits.sample(fraction, seed=0).groupBy(*_TRAIT).count()
+    common = sampled.where(f"count >= {_SAMPLED_ROWS_PER_TRAIT}").select(*_TRAIT)
+    common = F.broadcast(materialize(common))
+    in_place = traits.join(F.broadcast(weights.join(common, _TRAIT, "left_semi")), _TRAIT)
+    rare = traits.join(common, _TRAIT, "left_anti")
+    # Without the hint, Spark might broadcast a side that it knows only by compressed size.
+    return in_place.unionByName(rare.join(weights.hint("merge"), _TRAIT))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
 from storepulse.functions.literals import nested, quoted, quoted_list
-from storepulse.operators.skew import fits_broadcast, spread
+from storepulse.operators.skew import fits_broadcast, spread, task_count
 from storepulse.sources import csv_text
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import SHEETS, Sheet
@@ -32,12 +32,16 @@ UPLOAD_SCHEMA = (
 )
 FOLDER = ("zona", "semana")
 FILE_SLOT = (*FOLDER, "archivo")
+LANE = ("file_id", "lane")
 ACCEPTED = "ok"
 
 # A larger file is cut into blocks, so that many tasks share the work of one large zone.
 LARGE_FILE_BYTES = 256 * 1024
 BLOCK_RECORDS = 500
 
+# The text whose distinct cells one task can count in memory.
+TASK_TEXT_BYTES = 8 * 1024 * 1024
+
 _FILE_NAMES = quoted_list(sheet.file_name for sheet in SHEETS)
 
 
@@ -210,23 +214,34 @@ class Selection:
         )
 
     def cells(self) -> DataFrame:
-        """Every `cell` of every record, bound or not, with its `file_id` and `position` from 1."""
-        split = self._split(f"archivo IN ({_FILE_NAMES})", "file_id")
-        listed = split.selectExpr("file_id", "posexplode(cells) AS (place, cell)")
-        return listed.selectExpr("file_id", "place + 1 AS position", "cell")
+        """Every `cell`, bound or not, with its `file_id`, its `lane` and its `position` from 1.
 
-    def _split(self, condition: str, *carried: str) -> DataFrame:
+        A task holds whole lanes, and there are more tasks for more text. So cells can be grouped
+        within their file and lane without a shuffle, and in the same memory at any size.
+        """
+        is_sheet = f"archivo IN ({_FILE_NAMES})"
+        size = self.files.where(is_sheet).agg(F.sum(F.octet_length("contenido"))).first()[0]
+        tasks = max(task_count(self.files.sparkSession), (size or 0) // TASK_TEXT_BYTES)
+        split = self._split(is_sheet, "file_id", tasks=tasks)
+        listed = split.selectExpr(*LANE, "posexplode(cells) AS (place, cell)")
+        return listed.selectExpr(*LANE, "place + 1 AS position", "cell")
+
+    def lanes(self) -> DataFrame:
+        """The catalog row of each chosen file, once for every `lane` that reads a part of it."""
+        return self.chosen.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+
+    def _split(self, condition: str, *carried: str, tasks: int = 0) -> DataFrame:
         """The `cells` of each record of some files, with expressions over their catalog rows."""
-        lane = "explode(sequence(0, lanes - 1)) AS lane"
-        layouts = self.chosen.where(condition).selectExpr(*carried, lane)
+        layouts = self.lanes().where(condition).selectExpr(*carried, "lane")
         # One shuffle of the text both deals a large file out to several lanes and serves the join.
         # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
-        blocks = _blocks(self.files.where(condition)).repartition("file_id", "lane")
+        blocks = _blocks(self.files.where(condition))
+        blocks = blocks.repartition(tasks, *LANE) if tasks else blocks.repartition(*LANE)
         return (
-            blocks.join(layouts.hint("shuffle_hash"), ["file_id", "lane"])
+            blocks.join(layouts.hint("shuffle_hash"), list(LANE))
             .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
             .where("block_number > 0 OR position > 0")
-            .select(*layouts.columns[:-1], read_once(csv_text.fields("record").alias("cells")))
+            .select(*layouts.columns, read_once(csv_text.fields("record").alias("cells")))
         )
 
 

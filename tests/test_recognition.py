@@ -8,9 +8,12 @@ from datetime import date, datetime
 import pytest
 
 from storepulse.cli import main
+from storepulse.models import header_suggestions
 from storepulse.plans import uploads as queries
+from storepulse.sources import uploads
 from storepulse.sources.recognition import Recognition, recognised_file_names
 from storepulse.sources.sheets import DEALS, KPIS, LEADS, RESULTS, SHEETS, VISITS, ExportError
+from storepulse.sources.tables import Tables
 from tests.support import by_hand, made_up
 from tests.support.by_hand import UploadsByHand
 from tests.support.compare import assert_same_rows, records, tuples
@@ -142,3 +145,25 @@ def test_a_renamed_header_is_proposed_by_its_cells_alone(spark, tmp_path):
         [tuple(row.values()) for row in proposals],
         [("Ventas.csv", h, suggested[h], False, True, 1, 1.0) for h in ("Empleo", "Local")],
     )
+
+
+def test_cells_are_counted_in_place_by_more_tasks_for_more_text(
+    spark, small_folder, monkeypatch, capsys
+):
+    given = Tables(spark, small_folder).uploads
+    header_suggestions._profiles(given, CUTOFF).explain()
+    plan = capsys.readouterr().out
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+    tasks = given.select_readable().cells().rdd.getNumPartitions()
+    size = given.select_readable().files.selectExpr("sum(octet_length(contenido))").first()[0]
+    monkeypatch.setattr(uploads, "TASK_TEXT_BYTES", size // (3 * tasks))
+    assert given.select_readable().cells().rdd.getNumPartitions() == 3 * tasks
+
+
+def test_suggestions_depend_on_neither_lanes_nor_common_traits(spark, small_folder, monkeypatch):
+    expected = tuples(queries.header_suggestions(spark, small_folder))
+    monkeypatch.setattr(header_suggestions, "MAX_COMMON_TRAITS", 0)
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 2_000)
+    monkeypatch.setattr(uploads, "BLOCK_RECORDS", 5)
+    assert_same_rows(tuples(queries.header_suggestions(spark, small_folder)), expected)
