@@ -43,7 +43,7 @@ def publish_snapshots(
     dashboard = Dashboard.of(export_of(uploads, folders), thresholds, FOLDER, keep_unbound=True)
     documents = materialize(snapshots(dashboard, folders, run_date=F.col("semana")))
     placed = documents.selectExpr("semana", f"{_ZONE_FOLDER} AS zona", "document")
-    files = Write(placed, "text", partition_by=("semana", "zona"), fixed_path=True)
+    files = Write(placed, "text", ("semana", "zona"), fixed_path=True, file_per_row=True)
     output.commit({"documents": files, "skipped_folders": json_records(uploads.faults())})
     return documents
 

@@ -94,23 +94,22 @@ def snapshots(dashboard: Dashboard, scopes: DataFrame, run_date: Column) -> Data
     scope = list(dashboard.scope)
     # One blank entry each keeps a document for scopes that have no rows at all.
     entries = union_all([_entries(dashboard), scopes.selectExpr(*scope, "'' AS section")])
-    in_order = f"sort_array(collect_list(struct({', '.join(_ENTRY_ORDER)}))).entry"
-    # Both aggregates below work within this one shuffle.
+
+    def text(section: str) -> Column:
+        entry = f"struct({', '.join(_ENTRY_ORDER)})"
+        own = f"collect_list({entry}) FILTER (WHERE section = '{section}')"
+        return F.expr(f"array_join(sort_array({own}).entry, ',') AS {section}_text")
+
+    arrays = [section for section in _SECTIONS if section not in VARIABLES]
+    lengths = (F.expr(f"count_if(section = '{section}') AS {section}") for section in arrays)
     by_scope = entries.repartition(task_count(entries.sparkSession), *scope)
-    sections = by_scope.groupBy(*scope, "section").agg(
-        F.expr(f"struct(count(*) AS size, array_join({in_order}, ',') AS text) AS content")
-    )
-    gathered = sections.groupBy(*scope).agg(
-        F.expr("map_from_entries(collect_list(struct(section, content))) AS sections")
-    )
-    fillings = ["last_update", *(f"sections['{section}'].text" for section in _SECTIONS), "''"]
+    gathered = by_scope.groupBy(*scope).agg(*lengths, *map(text, _SECTIONS))
+    fillings = ["last_update", *(f"{section}_text" for section in _SECTIONS), "''"]
     pieces = ", ".join(
         f"{quoted(fixed)}, {filling}" for fixed, filling in zip(_frame(dashboard), fillings)
     )
     return gathered.withColumn("last_update", run_date.cast("string")).selectExpr(
-        *scope,
-        *(f"coalesce(sections['{s}'].size, 0) AS {s}" for s in _SECTIONS if s not in VARIABLES),
-        f"concat_ws('', {pieces}) AS document",
+        *scope, *arrays, f"concat_ws('', {pieces}) AS document"
     )
 
 

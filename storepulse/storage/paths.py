@@ -47,6 +47,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def mounted_at(self) -> str | None:
+        """The folder's path for the operating system; None on HDFS or an object store."""
+        uri = self._files.makeQualified(self._at(".")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -29,11 +29,11 @@ from pyspark.sql.types import StructType
 
 from storepulse.session import concurrently
 from storepulse.storage.paths import Folder, literal_path
+from storepulse.storage.row_files import NULL_PARTITION, write_row_files
 from storepulse.storage.showcase import VERSIONS, Showcase, version_folder
 
 _MANIFESTS = "_manifests"
 _WHOLE_TABLE = ""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # By default Spark would write times only to the millisecond, and trim the cells of a CSV file.
 _WRITE_OPTIONS = {
@@ -65,6 +65,7 @@ class Write:
         appends: Add the rows to the stored ones instead of replacing any.
         notes: JSON values to remember with the table, on top of its earlier notes.
         fixed_path: Show the files, which must replace the whole table, at `<root>/<name>`.
+        file_per_row: The format is `text`, and no two rows agree in all of `partition_by`.
     """
 
     rows: DataFrame
@@ -74,6 +75,7 @@ class Write:
     appends: bool = False
     notes: Mapping[str, Any] = field(default_factory=dict)
     fixed_path: bool = False
+    file_per_row: bool = False
 
     def noting(self, **notes: Any) -> Write:
         """The same write with more notes."""
@@ -183,15 +185,14 @@ class TableSet:
     def _write(self, name: str, write: Write, attempt: str) -> dict[str, Any]:
         """Write one table's files and return its manifest entry."""
         folder = version_folder(name, attempt)
-        writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
-        writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
+        part_sizes = self._save(write, folder)
         if write.fixed_path:
             Showcase(self._folder, name).label(attempt)
 
         written, sizes = {_WHOLE_TABLE: folder}, self._sizes(name)
         if write.partition_by:
-            written = {part: f"{folder}/{part}" for part in self._folder.names(f"{folder}/*=*")}
-            sizes = sizes | {path: self._folder.size(path) for path in written.values()}
+            written = {part: f"{folder}/{part}" for part in sorted(part_sizes)}
+            sizes = sizes | {written[part]: size for part, size in part_sizes.items()}
         kept = self._kept_folders(name, write, written.keys())
         folders = kept | {part: [*kept.get(part, []), path] for part, path in written.items()}
         return {
@@ -204,6 +205,17 @@ class TableSet:
             "notes": {**self.notes(name), **write.notes},
         }
 
+    def _save(self, write: Write, folder: str) -> dict[str, int]:
+        """Fill a new folder, and return the bytes of each partition in it."""
+        if write.file_per_row and (mount := self._folder.mounted_at):
+            sizes = write_row_files(write.rows, f"{mount}/{folder}", write.partition_by)
+            self._folder.create_text(f"{folder}/_SUCCESS", "")
+            return sizes
+        writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
+        writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
+        parts = self._folder.names(f"{folder}/*=*") if write.partition_by else []
+        return {part: self._folder.size(f"{folder}/{part}") for part in parts}
+
     def _kept_folders(self, name: str, write: Write, written: Set[str]) -> dict[str, list[str]]:
         """By partition, the table's earlier folders that outlast a write."""
         earlier = self._entry(name)["folders"] if name in self else {}
@@ -232,7 +244,7 @@ class TableSet:
 
 
 def _part_names(partition_by: tuple[str, ...], values: Collection[Any]) -> set[str]:
-    return {f"{partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
+    return {f"{partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
 
 
 def json_records(rows: DataFrame) -> Write:
