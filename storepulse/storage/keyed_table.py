@@ -22,6 +22,10 @@ DEFAULT_BUCKET_BYTES = 256 * 1024 * 1024
 # The most rows whose key hashes, of eight bytes each, are sent to every task.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A larger batch sends a Bloom filter of as many 64-bit words. With more keys than this to a word,
+# the filter would let most rows through.
+_MAX_KEYS_PER_WORD = 32
+
 # Copying rows in place leaves one more small file per bucket, so now and then all are gathered.
 _COMPACT_EVERY = 16
 
@@ -96,9 +100,10 @@ class KeyedTable:
     def affected_by(self, batch: DataFrame) -> Affected:
         """The part of the table that holds the keys of `batch`.
 
-        A batch of checked size broadcasts the hashes of its keys, and the other rows of its buckets
-        are copied without a shuffle. A larger batch takes its buckets whole. When the table has
-        doubled, one batch takes all of it, to lay it out anew.
+        A batch broadcasts the hashes of its keys, or a Bloom filter of bounded size if they are
+        many, and the other rows of its buckets are copied without a shuffle. A batch that would
+        fill the filter takes its buckets whole. When the table has doubled, one batch takes all of
+        it, to lay it out anew.
         """
         if self.name not in self.tables:
             size = batch.select(total_bytes(batch)).first()[0]
@@ -108,9 +113,12 @@ class KeyedTable:
             return replace(self.everything(), regrouped_into=needed)
         touched = F.collect_set(self._bucket(self.bucket_count))
         buckets, size = batch.agg(touched, F.count("*")).first()
-        if size > MAX_BROADCAST_KEYS or self.tables.version % _COMPACT_EVERY == 0:
+        fills_filter = size > MAX_BROADCAST_KEYS * _MAX_KEYS_PER_WORD
+        if fills_filter or self.tables.version % _COMPACT_EVERY == 0:
             return Affected(self, buckets)
-        return Affected(self, buckets, batch.select(F.xxhash64(*self.keys).alias("key_hash")))
+        if size > MAX_BROADCAST_KEYS:
+            return Affected(self, buckets, KeyFilter.bloom(batch, self.keys, MAX_BROADCAST_KEYS))
+        return Affected(self, buckets, KeyFilter.of_hashes(batch, self.keys))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Write:
         """Fold a batch, which is read more than once, into the table.
@@ -128,6 +136,30 @@ class KeyedTable:
         return affected.replaced_by(affected.overlaid_with(rows))
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """Some keys, and by chance a few others: those for which one of the `entries` `matches`."""
+
+    entries: DataFrame
+    matches: Column
+
+    @classmethod
+    def of_hashes(cls, batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """One entry for each row of `batch`."""
+        hashed = F.xxhash64(*keys)
+        return cls(batch.select(hashed.alias("key_hash")), hashed == F.col("key_hash"))
+
+    @classmethod
+    def bloom(cls, batch: DataFrame, keys: Sequence[str], words: int) -> KeyFilter:
+        """At most `words` entries of 64 bits. Each key sets three bits in one of them."""
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+        entries = batch.groupBy(word.alias("key_word")).agg(F.expr(f"bit_or({bits}) AS key_bits"))
+        has_bits = F.expr(f"(key_bits | {bits}) = key_bits")
+        return cls(materialize(entries), (word == F.col("key_word")) & has_bits)
+
+
 @dataclass(frozen=True)
 class Affected:
     """The part of a table that a batch may change. It can be wider than the batch's own keys.
@@ -135,13 +167,13 @@ class Affected:
     Attributes:
         table: The table.
         buckets: Where the part lies. None starts the table afresh, without any stored row.
-        key_hashes: The keys within those buckets. None takes the buckets whole.
+        key_filter: The keys within those buckets. None takes the buckets whole.
         regrouped_into: The table's new number of buckets, if the part is all of it.
     """
 
     table: KeyedTable
     buckets: Sequence[int] | None = None
-    key_hashes: DataFrame | None = None
+    key_filter: KeyFilter | None = None
     regrouped_into: int = 0
 
     def in_table(self, name: str) -> Affected:
@@ -165,20 +197,19 @@ class Affected:
 
     def whole_buckets(self) -> Affected:
         """The part widened to all rows of its buckets, and so to all of the same locality."""
-        return replace(self, key_hashes=None)
+        return replace(self, key_filter=None)
 
     def replaced_by(self, rows: DataFrame) -> Write:
         """The table with `rows` instead of the part."""
         if self.regrouped_into:
             return self.table.replace(rows, bucket_count=self.regrouped_into)
         write = self.table.replace(rows, self.buckets)
-        if self.key_hashes is None:
+        if self.key_filter is None:
             return write
         return replace(write, rows=write.rows.unionByName(self._in_buckets("left_anti")))
 
     def _in_buckets(self, how: str) -> DataFrame:
         stored = self.table.tables.read(self.table.name, self.buckets)
-        if self.key_hashes is None:
+        if self.key_filter is None:
             return stored
-        is_named = F.xxhash64(*self.table.keys) == F.col("key_hash")
-        return stored.join(F.broadcast(self.key_hashes), is_named, how)
+        return stored.join(F.broadcast(self.key_filter.entries), self.key_filter.matches, how)
