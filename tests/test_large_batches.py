@@ -39,3 +39,10 @@ def test_the_funnel_recounts_little_more_than_the_edited_leads(tables, regrouped
     stored = upserts.LiveFunnel(tables)
     assert 2 * len(EDITED) <= regrouped_rows(stored) < 3 * len(EDITED)
     assert_same_rows(tuples(stored.counts()), [("Sur", 2_000, 1_900, 0, 100)])
+
+
+def test_the_lead_table_regroups_little_more_than_the_edited_leads(tables, regrouped_rows):
+    stored = upserts.LeadTable(tables)
+    assert 2 * len(EDITED) <= regrouped_rows(stored) < 3 * len(EDITED)
+    expected = [(n, "Ventas", n) if n in EDITED else (n, "CRM", None) for n in LEADS]
+    assert_same_rows(tuples(stored.read().select("lead_id", "estado", "last_edit_id")), expected)
