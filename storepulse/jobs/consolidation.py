@@ -21,7 +21,7 @@ from storepulse.storage.table_set import Draft, TableSet, Write, json_records
 
 SKIPPED = "skipped_folders"
 
-_COLUMN = ["semana", "archivo", "columna"]
+_COLUMN = ["semana", "column_number"]
 _FIGURES = ["record_count", "present_count", "distinct_count", "total_length"]
 
 
@@ -41,6 +41,11 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
     spark, usable = output.spark, materialize(uploads.usable_folders())
     weeks = sorted(usable.agg(F.collect_set("semana")).first()[0])
     headers = {sheet: uploads.header_map.standard_headers(sheet.file_name) for sheet in SHEETS}
+    columns = [
+        {"archivo": sheet.file_name, "columna": column, "encabezado": header}
+        for sheet in SHEETS
+        for column, header in headers[sheet].items()
+    ]
     selection = uploads.select(usable)
 
     def pool(sheet: Sheet) -> DataFrame:
@@ -58,14 +63,15 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
     def read(export: tuple[date, Sheet]) -> DataFrame:
         week, sheet = export
         csv = CsvSheet.open(spark, drafts[week].folders[sheet.file_name], sheet, uploads.header_map)
-        return _cells(csv.rows().withColumn("semana", F.lit(week)), sheet, headers[sheet])
+        return _cells(csv.rows().withColumn("semana", F.lit(week)), sheet, columns)
 
-    uploaded = union_all(_cells(rows, sheet, headers[sheet]) for sheet, rows in pooled.items())
+    uploaded = union_all(_cells(rows, sheet, columns) for sheet, rows in pooled.items())
     read_back = union_all([uploaded.limit(0), *concurrently(spark, read, product(weeks, SHEETS))])
     with refusing_exports():
         expected, found = concurrently(spark, _figures, [uploaded, read_back])
     if odd := expected.exceptAll(found).unionByName(found.exceptAll(expected)).first():
-        raise ExportError(f"{odd.semana}/{odd.archivo} differs from the uploads in {odd.columna}")
+        file_name, column, _ = columns[odd.column_number].values()
+        raise ExportError(f"{odd.semana}/{file_name} differs from the uploads in {column}")
 
     for week, draft in drafts.items():
         exports[week].publish(draft)
@@ -74,14 +80,11 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
         TableSet(spark, f"{output.root}/{withdrawn}").commit({}, drop_others=True)
     output.commit({SKIPPED: json_records(uploads.faults()).noting(weeks=written)})
 
-    columns = [
-        {"archivo": sheet.file_name, "columna": column, "encabezado": header}
-        for sheet in SHEETS
-        for column, header in headers[sheet].items()
-    ]
     listed = nested(columns, "array<struct<archivo: string, columna: string, encabezado: string>>")
-    every_column = usable.select("semana").distinct().select("semana", F.inline(listed))
-    return every_column.join(found, _COLUMN, "left").fillna(0, _FIGURES)
+    numbered = F.posexplode(listed).alias("column_number", "listed")
+    every_column = usable.select("semana").distinct().select("semana", numbered)
+    figures = every_column.join(found, _COLUMN, "left").fillna(0, _FIGURES)
+    return figures.select("semana", "listed.*", *_FIGURES)
 
 
 def _export(pooled: DataFrame, week: date, headers: dict[str, str]) -> Write:
@@ -89,15 +92,20 @@ def _export(pooled: DataFrame, week: date, headers: dict[str, str]) -> Write:
     return Write(pooled.where(F.col("semana") == week).select(*columns), "csv", fixed_path=True)
 
 
-def _cells(records: DataFrame, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
-    long_form = records.unpivot("semana", list(columns), "columna", "cell")
-    return long_form.withColumn("archivo", F.lit(sheet.file_name))
+def _cells(records: DataFrame, sheet: Sheet, columns: Sequence[dict[str, str]]) -> DataFrame:
+    """Each `cell` with its column's place in `columns`, which is cheaper to group by than names."""
+    numbered = [
+        F.col(column["columna"]).alias(str(number))
+        for number, column in enumerate(columns)
+        if column["archivo"] == sheet.file_name
+    ]
+    return records.unpivot("semana", numbered, "column_number", "cell")
 
 
 def _figures(long_form: DataFrame) -> DataFrame:
     texts = long_form.groupBy(*_COLUMN, cells.text("cell").alias("text")).count()
     return materialize(
-        texts.groupBy(*_COLUMN).agg(
+        texts.groupBy("semana", F.expr("int(column_number) AS column_number")).agg(
             F.expr("sum(count) AS record_count"),
             F.expr("sum(IF(text IS NULL, 0, count)) AS present_count"),
             F.expr("count(text) AS distinct_count"),

@@ -8,7 +8,8 @@ patterns do the same work per value, inside the JVM:
 - A field that starts with a quote may hold commas and line breaks, and `""` for a quote.
 - Any other quote, a backslash, a lone CR and whatever follows a closing quote are plain text.
 
-Every quantifier is possessive, so matching takes linear time and constant stack.
+No quantifier gives anything back, so matching takes linear time and constant stack. A run of one
+class is an atomic group, `(?>[^x]+)`, which Java matches faster than the equivalent `[^x]++`.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.literals import quoted
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_INSIDE_QUOTES = r'(?:(?>[^"]+)|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
 _NOT_EMPTY = r"(?!\r?\n|\z)"
 # A quote in the middle of a field, or a whole quoted stretch. Records can be found by these alone.
 _QUOTING = rf'(?<=[^,\n])"|"{_INSIDE_QUOTES}"'
-_RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTING})++'
+_RECORD = rf'(?:(?>[^"\r\n]+)|\r(?!\n)|{_QUOTING})++'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = rf"(?:\r?\n|\z){_EMPTY_LINES}"
 _QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
@@ -70,20 +71,37 @@ def blocks(text: str, size: int) -> Column:
 
 
 def fields(record: str) -> Column:
-    """The fields of one record, without their enclosing quotes."""
+    """The fields of one record, without their enclosing quotes.
+
+    Patterns are slow beside a search for plain text, so they get only what needs them. A record
+    without quotes, or with one pair around each field and no others, is simply split.
+    """
     parts = quoted(_QUOTED_AND_REST)
-    unquoted = (
+    unescaped = (
         f"""replace(regexp_extract(field, {parts}, 1), '""', '"')"""
         f" || regexp_extract(field, {parts}, 2)"
     )
+    unquoted = (
+        """CASE WHEN NOT startswith(field, '"') THEN field"""
+        f""" WHEN contains({_inner("field")}, '"') THEN {unescaped} ELSE {_inner("field")} END"""
+    )
     raw_fields = f"regexp_extract_all({record} || ',', {quoted(f'({_FIELD}),')}, 1)"
+    is_all_quoted = (
+        f"""startswith({record}, '"') AND endswith({record}, '"') AND {record} != '"' AND"""
+        f""" NOT contains(replace({_inner(record)}, '","'), '"')"""
+    )
     return F.expr(
         f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')"""
-        f""" ELSE transform({raw_fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
-        " END"
+        f""" WHEN {is_all_quoted} THEN split({_inner(record)}, '","')"""
+        f" ELSE transform({raw_fields}, field -> {unquoted}) END"
     )
 
 
+def _inner(text: str) -> str:
+    """SQL for `text` without its first and its last byte."""
+    return f"string(substring(binary({text}), 2, octet_length({text}) - 2))"
+
+
 def is_well_formed(text: str, width: str) -> Column:
     """Whether `text` has a record, closes all its quotes and has no record over `width` fields."""
     before_limit = rf"\A{_EMPTY_LINES}(?:{_NOT_EMPTY}{_FIELD}(?:,{_FIELD}){{0,"
@@ -94,4 +112,4 @@ def is_well_formed(text: str, width: str) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts with a record stops in the middle of a quoted field."""
-    return ~text.rlike(rf'\A(?:[^"]++|{_QUOTING})*+\z')
+    return ~text.rlike(rf'\A(?:(?>[^"]+)|{_QUOTING})*+\z')

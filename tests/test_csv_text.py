@@ -59,3 +59,19 @@ def test_long_cells_and_long_files_need_no_stack(spark):
     long_cell = '"' + 'dijo ""sí"",\r\n' * 50_000 + '"'
     contents = [f"a,b\n{long_cell},x\n", "a,b\n" + '"x",y\r\r\n' * 50_000, f"a\n{long_cell[:-1]}"]
     assert_read_as_by_hand(spark, [content.encode() for content in contents])
+
+
+def test_every_short_record_of_quotes_and_commas(spark):
+    records = ("".join(chars) for size in range(8) for chars in product('ñ,"', repeat=size))
+    assert_read_as_by_hand(spark, [f'a,b,c,d\n"{record}"'.encode() for record in records])
+
+
+def test_plain_quotes_are_dropped_without_a_pattern(spark, monkeypatch):
+    def fields(record):
+        rows = spark.createDataFrame([(record,)], "record string")
+        return rows.select(csv_text.fields("record")).first()[0]
+
+    monkeypatch.setattr(csv_text, "_QUOTED_AND_REST", "(?!)()()")
+    assert fields('a,"ñ,b",""') == ["a", "ñ,b", ""]
+    monkeypatch.setattr(csv_text, "_FIELD", "(?!)")
+    assert fields('"a","ñ,\nb",""') == ["a", "ñ,\nb", ""]
