@@ -6,6 +6,9 @@ how rows fall into batches, of the order of batches and of a batch being applied
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +37,19 @@ class MonthlyResults:
     def merge(self, raw_results: DataFrame) -> None:
         """Clean a batch of the results sheet and fold it in."""
         cleaned = clean_results(RESULTS.conform(raw_results), keep=["registrado"])
-        self.tables.commit({self._rows.name: self._rows.merge(cleaned, _latest_entries)})
+        self.tables.commit({self._rows.name: self._rows.load_or_merge(cleaned, _latest_entries)})
 
     def read(self) -> DataFrame:
         """The current rows, with the time each was entered."""
         return self._rows.read()
 
 
-def _latest_entries(results: DataFrame) -> DataFrame:
+def _latest_entries(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     measures = (*RESULT_MEASURES, "efectividad")
     latest = F.max(F.struct("registrado", *measures)).alias("latest")
     unpacked = (f"latest.{name}" for name in (*measures, "registrado"))
-    return results.groupBy(*_STORE_MONTH).agg(latest).select(*_STORE_MONTH, *unpacked)
+    keys = (*scope, *_STORE_MONTH)
+    return results.groupBy(*keys).agg(latest).select(*keys, *unpacked)
 
 
 class LeadTable:
@@ -65,7 +69,8 @@ class LeadTable:
         self._merge(edited_versions(edits))
 
     def _merge(self, versions: DataFrame) -> None:
-        self.tables.commit({self.versions.name: self.versions.merge(versions, latest_versions)})
+        leads = self.versions.load_or_merge(versions, latest_versions)
+        self.tables.commit({self.versions.name: leads})
 
     def read(self) -> DataFrame:
         """The leads that exist now, each with the id of its last edit."""
@@ -85,14 +90,19 @@ class LiveFunnel(LeadTable):
         self._counts = KeyedTable(tables, "funnel_counts", ["tienda"])
 
     def _merge(self, versions: DataFrame) -> None:
-        affected = self.versions.affected_by(versions)
-        after = materialize(latest_versions(affected.together_with(versions)))
-        changes = _count(after, 1)
-        if self._counts.name in self.tables:
-            changes = changes.unionByName(_count(affected.rows(), -1))
+        if self.versions.name in self.tables:
+            affected = self.versions.affected_by(versions)
+            after = materialize(latest_versions(affected.together_with(versions)))
+            leads, changes = affected.replaced_by(after), _count(after, 1)
+            if self._counts.name in self.tables:
+                changes = changes.unionByName(_count(affected.rows(), -1))
+        else:
+            leads = self.versions.load_or_merge(versions, latest_versions)
+            leads = replace(leads, rows=materialize(leads.rows))
+            changes = _count(leads.rows, 1)
         self.tables.commit(
             {
-                self.versions.name: affected.replaced_by(after),
+                self.versions.name: leads,
                 self._counts.name: self._counts.merge(materialize(changes), _add),
             }
         )

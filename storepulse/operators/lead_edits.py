@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ def edited_versions(edits: DataFrame) -> DataFrame:
     return edits.select("lead_id", *_EDIT_ORDER, created, *texts(*LEAD_STATE), "borrado")
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One version per lead: its last edit, or else its most recently created exported row.
 
     A deletion is a version like any other. Keeping it is what stops an older edit that arrives
     late from bringing the lead back.
     """
     precedence = F.struct(*_EDIT_ORDER, "creado", *LEAD_STATE, "borrado")
-    latest = versions.groupBy("lead_id").agg(F.max(precedence).alias("latest"))
-    return latest.select("lead_id", "latest.*")
+    latest = versions.groupBy(*scope, "lead_id").agg(F.max(precedence).alias("latest"))
+    return latest.select(*scope, "lead_id", "latest.*")
 
 
 def _in_edit_order(edits: DataFrame) -> OrderedGroups:

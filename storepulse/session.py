@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -45,6 +45,16 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session, so that no other job runs under the `settings`."""
+    session = rows.sparkSession.newSession()
+    wanted = {**rows.sparkSession.conf.getAll, **settings}
+    for name, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # A union runs in the session of its first table.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

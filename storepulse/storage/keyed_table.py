@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.skew import require_same_types, total_bytes
+from storepulse.operators.skew import HotKeys, require_same_types, total_bytes
+from storepulse.session import with_settings
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write
 
@@ -29,6 +30,15 @@ _MAX_KEYS_PER_WORD = 32
 # Copying rows in place leaves one more small file per bucket, so now and then all are gathered.
 _COMPACT_EVERY = 16
 
+# The measured size of the rows that one task sorts while a table is loaded.
+LOAD_TASK_BYTES = 64 * 1024 * 1024
+
+# Spark's writer sorts a task's rows by bucket, and one split of compressed files can outgrow its
+# memory. So a table beyond this size is copied with a file open for each bucket that the task
+# meets. By default a split has at most 32 files; past the limit Spark goes back to sorting.
+MAX_SORTED_COPY_BYTES = 4 * 1024 * 1024
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+
 _BUCKET = "bucket"
 
 
@@ -91,7 +101,12 @@ class KeyedTable:
         count = bucket_count or self.bucket_count
         # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
         bucketed = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
-        return Write(bucketed, self.format, (_BUCKET,), buckets).noting(buckets=count)
+        return self._write(bucketed, buckets, count)
+
+    def _write(self, rows: DataFrame, buckets: Sequence[int] | None, count: int) -> Write:
+        # Every merge writes its buckets again, so the stronger compression pays each time.
+        options = {"compression": "zstd"} if self.format == "parquet" else {}
+        return Write(rows, self.format, (_BUCKET,), buckets, options=options).noting(buckets=count)
 
     def everything(self) -> Affected:
         """The whole table, for a change that concerns every row."""
@@ -129,6 +144,24 @@ class KeyedTable:
         affected = self.affected_by(batch)
         return affected.replaced_by(combine(affected.together_with(batch)))
 
+    def load_or_merge(self, batch: DataFrame, combine: Callable[..., DataFrame]) -> Write:
+        """Like `merge`, but a table's first batch is combined and bucketed by the same shuffle.
+
+        The number of tasks follows the size of the batch, so each sorts its share in memory.
+        `combine` also takes a `scope`: columns to group by before the keys, and to keep.
+        """
+        if self.name in self.tables:
+            return self.merge(batch, combine)
+        size = batch.select(total_bytes(batch)).first()[0]
+        count = self._buckets_for(size)
+        if hot := HotKeys.find(batch, self.keys):
+            is_hot = hot.holds(self.keys)
+            batch = batch.where(~is_hot).unionByName(combine(batch.where(is_hot)))
+        tasks = max(count, size // LOAD_TASK_BYTES + 1)
+        bucketed = batch.withColumn(_BUCKET, self._bucket(count))
+        ranged = bucketed.repartitionByRange(tasks, _BUCKET, *self.keys)
+        return self._write(combine(ranged, scope=[_BUCKET]), None, count)
+
     def upsert(self, rows: DataFrame) -> Write:
         """Put `rows` in the place of the stored rows with the same non-null keys."""
         rows = materialize(rows)
@@ -206,7 +239,10 @@ class Affected:
         write = self.table.replace(rows, self.buckets)
         if self.key_filter is None:
             return write
-        return replace(write, rows=write.rows.unionByName(self._in_buckets("left_anti")))
+        with_others = write.rows.unionByName(self._in_buckets("left_anti"))
+        if self.table.tables.size(self.table.name) > MAX_SORTED_COPY_BYTES:
+            with_others = with_settings(with_others, _WITHOUT_SORTING)
+        return replace(write, rows=with_others)
 
     def _in_buckets(self, how: str) -> DataFrame:
         stored = self.table.tables.read(self.table.name, self.buckets)

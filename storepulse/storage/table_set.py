@@ -66,6 +66,7 @@ class Write:
         notes: JSON values to remember with the table, on top of its earlier notes.
         fixed_path: Show the files, which must replace the whole table, at `<root>/<name>`.
         file_per_row: The format is `text`, and no two rows agree in all of `partition_by`.
+        options: Further options for Spark's writer.
     """
 
     rows: DataFrame
@@ -76,6 +77,7 @@ class Write:
     notes: Mapping[str, Any] = field(default_factory=dict)
     fixed_path: bool = False
     file_per_row: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def noting(self, **notes: Any) -> Write:
         """The same write with more notes."""
@@ -212,7 +214,8 @@ class TableSet:
             self._folder.create_text(f"{folder}/_SUCCESS", "")
             return sizes
         writer = write.rows.write.format(write.format).partitionBy(*write.partition_by)
-        writer.save(f"{self.root}/{folder}", **_WRITE_OPTIONS.get(write.format, {}))
+        options = {**_WRITE_OPTIONS.get(write.format, {}), **write.options}
+        writer.save(f"{self.root}/{folder}", **options)
         parts = self._folder.names(f"{folder}/*=*") if write.partition_by else []
         return {part: self._folder.size(f"{folder}/{part}") for part in parts}
 
