@@ -55,6 +55,16 @@ def count_answers(given: DataFrame) -> DataFrame:
     return given.groupBy(*given.columns).agg(F.expr("count(*) AS valor"))
 
 
+def answer_counts(
+    rows: DataFrame, variables: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """The counted `answers`. A variable is named only afterwards, since a number groups faster."""
+    texts = ", ".join(f"string({name if name in rows.columns else 'NULL'})" for name in variables)
+    numbered = rows.selectExpr(*scope, f"posexplode(array({texts})) AS (variable, clave)")
+    counts = count_answers(numbered.where(cells.is_present("clave")))
+    return counts.withColumn("variable", F.expr(f"array({quoted_list(variables)})[variable]"))
+
+
 def farm_sizes(leads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every numeric farm size, as `size`, with its store as the `clave` of the twelfth variable."""
     for name in {"tienda", "hectareas"} - set(leads.columns):
@@ -117,7 +127,9 @@ def market_profile(
     top: int | None = TOP_ANSWERS,
 ) -> DataFrame:
     """All twelve variables as rows of `variable`, `clave`, `valor` and `rango`."""
-    tallies = tally(farm_sizes(leads, scope), all_answers(leads, visits, deals, scope), scope=scope)
+    sources = ((leads, LEAD_ANSWERS), (visits, VISIT_ANSWERS), (deals, DEAL_ANSWERS))
+    counts = (answer_counts(rows, variables, scope) for rows, variables in sources)
+    tallies = union_all([tally(farm_sizes(leads, scope), scope=scope), *counts])
     return rank(materialize(tallies), scope, top)
 
 

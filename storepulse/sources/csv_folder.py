@@ -69,16 +69,17 @@ class CsvFiles:
         since its values have most likely slipped into the wrong columns. See `refusing_exports`.
         """
         number = F.array_position(nested(list(self.headers), "array<bigint>"), _layout()) - 1
-        widths = nested(list(map(len, self.headers.values())), "array<int>")
-        width = widths[F.expr("int(layout)")].alias("width")
+        widths = list(map(len, self.headers.values()))
+        width = nested(widths, "array<int>")[F.expr("int(layout)")].alias("width")
         refusal = quoted(f"{self.path} has a record with more cells than its header: ")
         if self.spans_lines:
-            records = self.files.records(number, self.split_count, self.has_seams)
+            records = self.files.records(number, self.split_count, self.has_seams, widths)
         else:
             records = self.files.one_line_records(number, self.split_count)
+        cells = F.coalesce("cells", csv_text.fields("record")).alias("cells")
         return (
             records.where("is_header IS NOT TRUE")
-            .select("layout", "record", read_once(width, csv_text.fields("record").alias("cells")))
+            .select("layout", "record", read_once(width, cells))
             .where(f"IF(size(cells) > width, raise_error({refusal} || left(record, 80)), true)")
             .selectExpr("int(layout) AS layout", "cells")
         )

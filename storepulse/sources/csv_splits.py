@@ -6,23 +6,25 @@ is inside a quoted cell. It would also accept a file that was cut off inside one
 
 So the files are read twice, as plain lines. In the first pass each split records how it would end
 for either way it could begin. A running total over those flags, one small row per split, tells how
-each really begins. In the second pass every task finds its records where they lie. Only a record
-that runs from one split into the next is shuffled. If no line leaves a quote open, every line is a
-record, and the text never leaves the JVM.
+each really begins. In the second pass every task finds its records where they lie, and cuts them
+into cells a batch at a time. Only a record that runs from one split into the next is shuffled. If
+no line leaves a quote open, every line is a record, and the text never leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storepulse.sources import csv_bytes
 from storepulse.sources.csv_text import ends_inside_quotes
 from storepulse.storage.paths import read_lines
 from storepulse.storage.scratch import materialize
@@ -36,6 +38,9 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _CHANGED = "the files or the size of splits changed between the passes"
 
+# The kernel travels with its tasks, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(csv_bytes)
+
 
 @dataclass(frozen=True)
 class SplitFiles:
@@ -72,33 +77,40 @@ class SplitFiles:
             lines.join(known, "split", "left")
             .where(f"IF({is_known}, text NOT IN (X'', X'0D'), raise_error('{_CHANGED}'))")
             .selectExpr("layout", "number = header AS is_header", f"{decoded('text')} AS record")
+            .withColumn("cells", F.lit(None).cast("array<string>"))
         )
 
-    def records(self, layout: Column, split_count: int, has_seams: bool) -> DataFrame:
-        """Every `record` that isn't empty, still unsplit. A file's first one `is_header`.
+    def records(
+        self, layout: Column, split_count: int, has_seams: bool, widths: Sequence[int] = ()
+    ) -> DataFrame:
+        """Every `record` that isn't empty, or else its `cells`. A file's first one `is_header`.
 
         Records carry the bigint `layout`, an expression over their split. The caller knows from
         `splits` how many there are, and whether any starts inside quotes and so `has_seams`.
+        Cells need `widths`, by layout. Headers, seams and a batch with a wider record stay text.
         """
         states = ("has_header", "starts_inside", "first_seam", "last_seam")
-        known = self.splits.select("split", layout.alias("layout"), "is_utf8", *states)
-        lines = self.lines.drop("file").withColumn("line", F.col("line").cast("binary"))
-        if split_count <= _MAX_BROADCAST_SPLITS:
-            lines = lines.join(F.broadcast(known), "split", "left")
-        else:
+        lines = self.lines.selectExpr("split", "offset", "binary(line) AS line")
+
+        def lines_of(splits: DataFrame, how: str) -> DataFrame:
+            known = splits.select("split", layout.alias("layout"), "is_utf8", *states)
+            if split_count <= _MAX_BROADCAST_SPLITS:
+                return lines.join(F.broadcast(known), "split", how)
             numbered = lines.withColumn("number", F.monotonically_increasing_id())
-            gathered = numbered.repartition("split").join(known, "split", "left")
-            lines = gathered.sortWithinPartitions("split", "number")
-        records = _as_records(lines)
+            gathered = numbered.repartition("split").join(known, "split", how)
+            return gathered.sortWithinPartitions("split", "number")
+
+        records = _as_records(lines_of(self.splits, "left"), widths)
         if has_seams:
             in_order = "sort_array(collect_list(struct(offset, string(text) AS text))).text"
-            seams = records.where("seam IS NOT NULL").groupBy("seam", "layout", "is_utf8")
-            joined_up = seams.agg(
+            cut = self.splits.where("starts_inside OR ends_inside")
+            seams = _as_records(lines_of(cut, "inner")).where("seam IS NOT NULL")
+            joined_up = seams.groupBy("seam", "layout", "is_utf8").agg(
                 F.expr("max(is_header) AS is_header"),
                 F.expr(rf"binary(array_join({in_order}, '\n')) AS text"),
             )
-            records = records.where("seam IS NULL").drop("offset").unionByName(joined_up)
-        return records.selectExpr("layout", "is_header", f"{decoded('text')} AS record")
+            records = records.where("seam IS NULL").unionByName(joined_up, allowMissingColumns=True)
+        return records.selectExpr("layout", "is_header", f"{decoded('text')} AS record", "cells")
 
 
 def decoded(text: str) -> str:
@@ -108,15 +120,22 @@ def decoded(text: str) -> str:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it begins outside or inside them."""
-    has_quote = F.col("line").contains('"')
-    return read_lines(spark, path).withColumns(
+    """Each line, and whether it ends inside quotes if it begins outside or inside them.
+
+    Doubled quotes change neither answer. If the last of the others doesn't start a field, the line
+    ends outside quotes however it began. Only the few remaining lines need a pattern.
+    """
+    tail = """IF(contains(line, '"'), substring_index(replace(line, '""'), '"', -2), '')"""
+    may_open = F.expr("""startswith(tail, '"') OR contains(tail, ',"')""")
+    reopens = may_open & ends_inside_quotes(F.concat(F.lit('"'), "line"))
+    lines = read_lines(spark, path).withColumn("tail", F.expr(tail))
+    return lines.withColumns(
         {
             "split": F.xxhash64("file", "offset"),
-            "from_outside": has_quote & ends_inside_quotes(F.col("line")),
-            "from_inside": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), "line")),
+            "from_outside": may_open & ends_inside_quotes(F.col("line")),
+            "from_inside": ~F.col("tail").contains('"') | reopens,
         }
-    )
+    ).drop("tail")
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
@@ -172,25 +191,23 @@ def _with_states(splits: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(lines: DataFrame) -> DataFrame:
+def _as_records(lines: DataFrame, widths: Sequence[int] | None = None) -> DataFrame:
     """Join each task's lines into records, in place. A window would shuffle every line for that.
 
     The part of a record that a split begins or ends in is a row of its own, and names its `seam`.
+    Without `widths` there is no column `cells`.
     """
-    schema = "layout long, is_utf8 boolean, offset long, seam long, is_header boolean, text binary"
+    schema = "text binary, layout long, is_utf8 boolean, offset long, seam long, is_header boolean"
+    no_cells = {}
+    if widths is not None:
+        schema += ", cells array<string>"
+        no_cells = {"cells": pa.scalar(None, pa.list_(pa.string()))}
 
     def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
             yield from (batch[low:high] for low, high in pairwise([0, *changes, len(batch)]))
 
-    def record_ends(batch: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
-        outside, inside = (np.asarray(batch[name]) for name in ("from_outside", "from_inside"))
-        flipped = np.cumsum(outside > inside)
-        settled = np.maximum.accumulate(np.where(outside == inside, np.arange(len(batch)), -1))
-        states = flipped + np.append(flipped + outside, starts_inside)[settled]
-        return np.flatnonzero(states % 2 == 0) + 1
-
     def joined(parts: list[pa.Array], ends: np.ndarray) -> pa.Array:
         offsets = np.append(0, ends + sum(map(len, parts[:-1]))).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts)), b"\n")
@@ -201,15 +218,24 @@ def _as_records(lines: DataFrame) -> DataFrame:
         if split["starts_inside"] is None:
             raise RuntimeError(_CHANGED)
 
-        def rows(texts: pa.Array, seam: int | None, is_header: bool) -> pa.RecordBatch:
+        def rows(texts: pa.Array, seam: int | None, is_header: bool, **own) -> pa.RecordBatch:
             same = {name: split[name] for name in ("layout", "is_utf8", "offset")}
-            same |= {"seam": pa.scalar(seam, pa.int64()), "is_header": is_header}
+            same |= {"seam": pa.scalar(seam, pa.int64()), "is_header": is_header, **no_cells}
             columns = {name: pa.repeat(value, len(texts)) for name, value in same.items()}
-            return pa.record_batch(columns | {"text": texts})
+            return pa.record_batch({"text": texts} | columns | own)
+
+        def as_cells(texts: pa.Array) -> pa.RecordBatch:
+            if widths and len(texts):
+                cells = csv_bytes.fields(texts, split["is_utf8"])
+                # The refusal of a record with too many cells quotes its text.
+                if pc.max(cells.value_lengths()).as_py() <= widths[split["layout"]]:
+                    return rows(pa.nulls(len(texts), texts.type), None, False, cells=cells)
+            return rows(texts, None, False)
 
         held, in_seam, header_due = [], split["starts_inside"], split["has_header"]
         for batch in chain([first], batches):
-            texts, ends = batch["line"].cast(pa.binary()), record_ends(batch, in_seam or bool(held))
+            texts = batch["line"].cast(pa.binary())
+            ends = csv_bytes.record_ends(texts, in_seam or bool(held))
             if len(ends):
                 records, held, texts = joined([*held, texts], ends), [], texts[ends[-1] :]
                 if in_seam:
@@ -219,7 +245,7 @@ def _as_records(lines: DataFrame) -> DataFrame:
                 if header_due and len(records):
                     yield rows(records[:1], None, True)
                     records, header_due = records[1:], False
-                yield rows(records, None, False)
+                yield as_cells(records)
             held += [texts] if len(texts) else []
         if held:
             yield rows(joined(held, np.array([len(held[-1])])), split["last_seam"], header_due)
