stream_zone_refresh: stop failing once a table passes 4 MB

Symptom: With executor Java options set, the stream died in its second batch on the 0.03 GB input.
Evidence: with_settings copied every setting into a new session, and Spark refused spark.executor.extraJavaOptions with CANNOT_MODIFY_CONFIG. Only tables over 4 MB take that path.
Fix: Inherited settings that no session may change are left alone. Asking for one explicitly still fails.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1657 -> 1465 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 208 -> 173 MB; at 6 GB of input CPU 5465 -> 4134 s, shuffle 17.58 -> 16.91 GB, spill 0.00 -> 0.00 GB, read 64.91 -> 34.96 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 496 -> 496 MB; with hot keys, at 1 GB of input CPU 1999 -> 1449 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 208 -> 173 MB.

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -50,7 +51,12 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     session = rows.sparkSession.newSession()
     wanted = {**rows.sparkSession.conf.getAll, **settings}
     for name, value in wanted.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as error:
+            # A session may spell a cluster's own setting differently, but no session can change it.
+            if name in settings or error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     # A union runs in the session of its first table.
     return session.createDataFrame([], rows.schema).limit(0).union(rows)
 

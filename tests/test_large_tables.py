@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storepulse.jobs.upserts import LeadTable, LiveFunnel
@@ -82,3 +83,15 @@ def test_rows_under_other_settings_keep_those_of_their_session(spark, hot_keys):
     rows = with_settings(spark.range(3), {OPEN_FILES: "2"})
     assert spark.conf.getAll.items() <= rows.sparkSession.conf.getAll.items()
     assert tuples(rows) == [(0,), (1,), (2,)]
+
+
+def test_a_copy_of_the_session_leaves_the_clusters_own_settings_alone(spark):
+    session, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    # As when a session is built with these options, and Spark adds its own to the cluster's.
+    session.conf.set(guard, "false")
+    session.conf.set("spark.executor.extraJavaOptions", "-Xss4m")
+    session.conf.unset(guard)
+    rows = with_settings(session.range(3), {OPEN_FILES: "2"})
+    assert (rows.count(), rows.sparkSession.conf.get(OPEN_FILES)) == (3, "2")
+    with pytest.raises(AnalysisException, match="spark.executor.memory"):
+        with_settings(session.range(3), {"spark.executor.memory": "3g"})
