stream_zone_refresh: parse all five sheets in one pass per batch

Symptom: Each batch scanned the new and stored uploads once per sheet, and read itself a third time only to list stray files.
Evidence: At sf0.1 a run read 400,748 rows with 257 scans in 336 stages. Five near-identical parse jobs took 25 stages of every batch.
Fix: One scan and one shuffle parse all sheets into a scratch table with a folder per sheet, written without a sort. The pass that judges a batch also lists its strays, and gives its weeks. dashboard_snapshots and network_refresh share the single parse.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1657 -> 1465 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 208 -> 173 MB; at 6 GB of input CPU 5465 -> 4134 s, shuffle 17.58 -> 16.91 GB, spill 0.00 -> 0.00 GB, read 64.91 -> 34.96 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 496 -> 496 MB; with hot keys, at 1 GB of input CPU 1999 -> 1449 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 208 -> 173 MB.

@@ -80,11 +80,13 @@ def weekly_refresh(
     return run_summary(export, TableSet(spark, output).commit(writes, drop_others=True))
 
 
-def staged(sheet: Sheet, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def staged(
+    sheet: Sheet, rows: DataFrame, keep: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """The dashboard's columns as Parquet, so that the CSV is parsed once for all sections."""
     present = [name for name in sheet.dashboard_columns if name in rows.columns]
     # The sales sheet has no required column, but Parquet needs one to keep the rows.
-    return stage(rows.selectExpr(*keep, *(present or ["true AS is_row"])), sheet.table)
+    return stage(rows.selectExpr(*keep, *by, *(present or ["true AS is_row"])), sheet.table, by)
 
 
 def run_stamp(spark: SparkSession, run_date: date, thresholds: Thresholds) -> DataFrame:

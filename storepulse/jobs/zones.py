@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from storepulse.jobs.refresh import sections, staged
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.documents import snapshots
-from storepulse.session import concurrently
-from storepulse.sources.sheets import SHEETS, Export, Sheet
-from storepulse.sources.uploads import FOLDER, Uploads
+from storepulse.sources.sheets import SHEETS, Export
+from storepulse.sources.uploads import FOLDER, Stack, Uploads
 from storepulse.storage.scratch import materialize
 from storepulse.storage.table_set import TableSet, Write, json_records
 from storepulse.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -23,12 +22,9 @@ _ZONE_FOLDER = "IF(octet_length(zona) BETWEEN 1 AND 80, zona, sha(zona))"
 
 def export_of(uploads: Uploads, folders: DataFrame) -> Export:
     """The five sheets of some usable folders, each row with its zone and week."""
-    selection = uploads.select(folders)
-
-    def parse(sheet: Sheet) -> DataFrame:
-        return staged(sheet, selection.records(sheet), keep=FOLDER)
-
-    return Export(*concurrently(folders.sparkSession, parse, SHEETS))
+    stack = Stack({sheet: sheet.dashboard_columns for sheet in SHEETS})
+    records = staged(stack.sheet, uploads.select(folders).stacked(stack), FOLDER, by=["archivo"])
+    return Export(*(stack.rows_of(sheet, records, FOLDER) for sheet in SHEETS))
 
 
 def publish_snapshots(

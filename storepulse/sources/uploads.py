@@ -10,7 +10,7 @@ decisions are made on that catalog. The second pass turns the chosen files into
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -23,7 +23,7 @@ from storepulse.functions.literals import nested, quoted, quoted_list
 from storepulse.operators.skew import fits_broadcast, spread, task_count
 from storepulse.sources import csv_text
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import SHEETS, Sheet
+from storepulse.sources.sheets import SHEETS, Field, Sheet
 from storepulse.storage.scratch import materialize
 
 UPLOAD_SCHEMA = (
@@ -43,6 +43,7 @@ BLOCK_RECORDS = 500
 TASK_TEXT_BYTES = 8 * 1024 * 1024
 
 _FILE_NAMES = quoted_list(sheet.file_name for sheet in SHEETS)
+_ANY_FILE = "*"
 
 
 def inspect(files: DataFrame) -> DataFrame:
@@ -85,11 +86,13 @@ class Uploads:
     """Uploaded files in `UPLOAD_SCHEMA`, with the header spellings that they may use.
 
     A job that has kept the `catalog` of these files passes it as `known`, to save inspecting them.
+    A job that is going to keep it asks for one that `lists_strays` too, from the same pass.
     """
 
     files: DataFrame
     header_map: HeaderMap
     known: DataFrame | None = None
+    lists_strays: bool = False
 
     def of_sheet(self, sheet: Sheet) -> Uploads:
         """Only the files of one sheet, for jobs that don't care about the rest of a folder."""
@@ -107,13 +110,20 @@ class Uploads:
 
         `bound` names the column that each of the `headers` fills, or null. `status` is `broken`,
         `lacks_columns` or `ok`; `lacking` lists the unbound required columns for the second.
+        Strays, which have another name or a null key, aren't opened and have no `status`.
         """
         if self.known is not None:
             return self.known
+        is_opened = f"archivo IN ({_FILE_NAMES})"
+        if self.lists_strays:
+            is_opened += "".join(f" AND {k} IS NOT NULL" for k in (*FILE_SLOT, "file_id", "subido"))
+            files = self.files.withColumn("contenido", F.expr(f"IF({is_opened}, contenido, NULL)"))
+        else:
+            files = self.files.where(is_opened)
         columns = nested(self.header_map.columns, "map<string, map<string, string>>")
         required = nested(self.header_map.required, "map<string, array<string>>")
         judged = (
-            inspect(spread(self.files.where(f"archivo IN ({_FILE_NAMES})"), "file_id"))
+            inspect(spread(files, "file_id"))
             .withColumn("lanes", _lanes())
             .withColumn("known", columns[F.col("archivo")])
             .withColumn("bound", F.expr("transform(headers, header -> known[header])"))
@@ -126,7 +136,7 @@ class Uploads:
                 "headers",
                 "bound",
                 "CASE WHEN is_broken THEN 'broken' WHEN size(unbound) > 0 THEN 'lacks_columns'"
-                f" ELSE '{ACCEPTED}' END AS status",
+                f" WHEN {is_opened} THEN '{ACCEPTED}' END AS status",
                 "CASE WHEN NOT is_broken AND size(unbound) > 0"
                 " THEN array_join(sort_array(unbound), ',') END AS lacking",
             )
@@ -176,6 +186,31 @@ class Uploads:
         return Selection.of(self.files, self.catalog.where("status != 'broken'"), FOLDER)
 
 
+@dataclass(frozen=True)
+class Stack:
+    """Some `columns` of every sheet in one table, so that a single pass reads all the files.
+
+    `archivo` tells a record's sheet, whose first column is in `cell_0`, its second in `cell_1`.
+    """
+
+    columns: Mapping[Sheet, Sequence[str]]
+
+    @property
+    def sheet(self) -> Sheet:
+        """The table as one sheet, to which the files of all five names belong."""
+        numbered = (f"cell_{n}" for n in range(max(map(len, self.columns.values()))))
+        return Sheet("records", _ANY_FILE, tuple(Field(name, name) for name in numbered))
+
+    def places(self, sheet: Sheet) -> dict[str, str]:
+        """The numbered column that holds each of a sheet's own."""
+        return dict(zip(self.columns[sheet], self.sheet.dashboard_columns))
+
+    def rows_of(self, sheet: Sheet, stacked: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One sheet's records, under its own column names."""
+        named = (F.col(place).alias(name) for name, place in self.places(sheet).items())
+        return stacked.where(_is_file_of(sheet)).select(*keep, *named)
+
+
 @dataclass(frozen=True)
 class Selection:
     """Some readable files. `folder_columns` describe a file's folder, and go into its records."""
@@ -213,6 +248,13 @@ class Selection:
             ),
         )
 
+    def stacked(self, stack: Stack) -> DataFrame:
+        """The `records` of all sheets from one scan and one shuffle, each with its `archivo`."""
+        places = {sheet.file_name: stack.places(sheet) for sheet in stack.columns}
+        place_of = nested(places, "map<string, map<string, string>>")[F.col("archivo")]
+        chosen = self.chosen.withColumn("bound", F.transform("bound", lambda name: place_of[name]))
+        return Selection(self.files, chosen, (*self.folder_columns, "archivo")).records(stack.sheet)
+
     def cells(self) -> DataFrame:
         """Every `cell`, bound or not, with its `file_id`, its `lane` and its `position` from 1.
 
@@ -236,9 +278,10 @@ class Selection:
         # One shuffle of the text both deals a large file out to several lanes and serves the join.
         # Without the hint, Spark might broadcast the text, which it knows only by compressed size.
         blocks = _blocks(self.files.where(condition))
-        blocks = blocks.repartition(tasks, *LANE) if tasks else blocks.repartition(*LANE)
+        keys = [*LANE, "archivo"] if "archivo" in carried else list(LANE)
+        blocks = blocks.repartition(tasks, *keys) if tasks else blocks.repartition(*keys)
         return (
-            blocks.join(layouts.hint("shuffle_hash"), list(LANE))
+            blocks.join(layouts.hint("shuffle_hash"), keys)
             .select("*", F.posexplode(csv_text.records("block")).alias("position", "record"))
             .where("block_number > 0 OR position > 0")
             .select(*layouts.columns, read_once(csv_text.fields("record").alias("cells")))
@@ -246,6 +289,8 @@ class Selection:
 
 
 def _is_file_of(sheet: Sheet) -> str:
+    if sheet.file_name == _ANY_FILE:
+        return f"archivo IN ({_FILE_NAMES})"
     return f"archivo = {quoted(sheet.file_name)}"
 
 
@@ -260,6 +305,6 @@ def _blocks(files: DataFrame) -> DataFrame:
     numbered = F.posexplode(pieces.otherwise(F.array("text"))).alias("block_number", "block")
     return (
         files.withColumns({"lanes": _lanes(), "text": csv_text.decoded("contenido")})
-        .select("file_id", "lanes", numbered)
+        .select("file_id", "archivo", "lanes", numbered)
         .withColumn("lane", F.expr("block_number % lanes"))
     )

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.session import with_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task keeps a file open for each folder instead of sorting its rows, and shares among them the
+# buffer that Parquet gives to a single file. Past this many folders Spark goes back to sorting.
+_MAX_OPEN_FILES = 32
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}
+_ROW_GROUP_BYTES = 128 * 1024 * 1024 // _MAX_OPEN_FILES
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -41,10 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, for wide tables whose readers need few columns."""
+def stage(rows: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet, for wide tables whose readers need few columns.
+
+    The columns `by` have few values, each with a folder, so a filter on them reads only its rows.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    if by:
+        writer = with_settings(rows, _WITHOUT_SORTING).write.partitionBy(*by)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    else:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,7 +17,7 @@ from storepulse.jobs.zones import export_of
 from storepulse.operators.dashboard import Dashboard
 from storepulse.operators.skew import lookup_join
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.uploads import FILE_SLOT, FOLDER, Uploads, current
+from storepulse.sources.uploads import FOLDER, Uploads, current
 from storepulse.storage.growing_table import GrowingTable
 from storepulse.storage.keyed_table import KeyedTable
 from storepulse.storage.scratch import materialize
@@ -46,10 +46,8 @@ def start_zone_refresh(
     """
 
     def writes(batch: DataFrame, tables: TableSet) -> dict[str, Write]:
-        judged = Uploads(batch, header_map).catalog
         # Files under other names are listed too, so that their folder is reported as incomplete.
-        listed = batch.select(*FILE_SLOT, "file_id", "subido")
-        arrived = materialize(current(listed).join(judged, listed.columns, "left"))
+        arrived = Uploads(batch, header_map, lists_strays=True).catalog
         zones = KeyedTable(tables, _CATALOG, ["zona"], format="json").affected_by(arrived)
         catalog = materialize(current(zones.together_with(arrived)))
 
@@ -73,7 +71,7 @@ def start_zone_refresh(
         replaced = {
             name: zones.in_table(name).replaced_by(rows) for name, rows in published.items()
         }
-        return replaced | {_FILES: stored.add(new_files, _weeks(new_files))}
+        return replaced | {_FILES: stored.add(new_files, _weeks(arrived))}
 
     return maintain(files, output, ZONES, writes, every)
 
