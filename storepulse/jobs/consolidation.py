@@ -15,7 +15,7 @@ from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
 from storepulse.sources.csv_folder import CsvSheet, refusing_exports
 from storepulse.sources.sheets import SHEETS, ExportError, Sheet
-from storepulse.sources.uploads import Uploads
+from storepulse.sources.uploads import Stack, Uploads
 from storepulse.storage.scratch import materialize, stage
 from storepulse.storage.table_set import Draft, TableSet, Write, json_records
 
@@ -46,12 +46,11 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
         for sheet in SHEETS
         for column, header in headers[sheet].items()
     ]
-    selection = uploads.select(usable)
-
-    def pool(sheet: Sheet) -> DataFrame:
-        return stage(selection.records(sheet, list(headers[sheet])), sheet.table)
-
-    pooled = dict(zip(SHEETS, concurrently(spark, pool, SHEETS)))
+    # The uploads are parsed in one pass, and each export then reads only its own records.
+    stack = Stack({sheet: list(headers[sheet]) for sheet in SHEETS})
+    records = uploads.select(usable).stacked(stack).drop("zona", "file_id")
+    records = stage(records, "records", by=["archivo", "semana"])
+    pooled = {sheet: stack.rows_of(sheet, records, ["semana"]) for sheet in SHEETS}
     exports = {week: TableSet(spark, f"{output.root}/{week}") for week in weeks}
 
     def write(week: date) -> Draft:

@@ -1,9 +1,11 @@
 """The jobs read their input no more often than they must, whatever rows it holds."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from storepulse.jobs import consolidation
 from storepulse.jobs.zones import export_of
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import LEADS, SHEETS
@@ -98,3 +100,36 @@ def test_rows_staged_in_folders_come_back_whole_however_many_folders_there_are(s
     rows = spark.range(count, numPartitions=1).selectExpr("id", "nullif(id % 50, 0) AS part")
     stored = stage(rows, "parts", by=["part"])
     assert_same_rows(tuples(stored.select("id", "part")), tuples(rows))
+
+
+def test_consolidation_parses_once_and_each_export_reads_only_its_week(
+    spark, tables, monkeypatch, capsys
+):
+    uploads, reads = counted(uploads_of(spark, [*folder(0), *folder(10, week=WEEKS[1])]))
+    export, writes = consolidation._export, []
+
+    def noted(*arguments):
+        writes.append(export(*arguments))
+        return writes[-1]
+
+    monkeypatch.setattr(consolidation, "_export", noted)
+    consolidation.consolidate(uploads, tables)
+    # The report of skipped folders takes the other pass, over the files' names.
+    assert reads.value == 2 * 2 * len(SHEETS)
+    assert len(writes) == 2 * len(SHEETS)
+    for write in writes:
+        write.rows.select("*").explain("formatted")
+        assert re.search(r"PartitionFilters: .*\(semana#\d+ = ", capsys.readouterr().out)
+
+
+def test_consolidation_counts_the_records_of_odd_files(spark, tables, odd_files):
+    uploads = uploads_of(spark, odd_files)
+    figures = consolidation.consolidate(uploads, tables)
+    selection = uploads.select(uploads.usable_folders())
+    expected = [
+        (week, sheet.file_name, count)
+        for sheet in SHEETS
+        for week, count in selection.records(sheet).groupBy("semana").count().collect()
+    ]
+    found = figures.select("semana", "archivo", "record_count").distinct()
+    assert_same_rows(tuples(found), expected)
