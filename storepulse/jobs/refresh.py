@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.literals import nested
@@ -17,7 +17,7 @@ from storepulse.operators.funnel import dashboard_spelling
 from storepulse.operators.rules import AMBER, RED
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
-from storepulse.sources.csv_folder import open_export_folder, refusing_exports
+from storepulse.sources.csv_folder import CsvSheet, open_export_folder, refusing_exports
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import Export, Sheet
 from storepulse.storage.scratch import stage
@@ -69,15 +69,21 @@ def weekly_refresh(
         ExportError: An export is absent or unreadable, or lacks a column. Nothing is published.
     """
     opened = open_export_folder(spark, input_folder, file_names, header_map)
+    parsed = {csv.sheet: Observation() for csv in opened}
+
+    def parse(csv: CsvSheet) -> DataFrame:
+        return staged(csv.sheet, csv.rows().observe(parsed[csv.sheet], F.expr("count(*) AS rows")))
+
     with refusing_exports():
-        export = Export(*concurrently(spark, lambda csv: staged(csv.sheet, csv.rows()), opened))
+        export = Export(*concurrently(spark, parse, opened))
+    row_counts = {sheet: seen.get["rows"] for sheet, seen in parsed.items()}
     dashboard = Dashboard.of(export, thresholds, months=months)
     run_date = run_date or date.today()
     writes = sections(dashboard, run_date)
     if single_document:
         lines = document_lines(dashboard, run_date)
         writes["document"] = Write(lines.orderBy("seq").select("line"), "text", fixed_path=True)
-    return run_summary(export, TableSet(spark, output).commit(writes, drop_others=True))
+    return run_summary(export, TableSet(spark, output).commit(writes, drop_others=True), row_counts)
 
 
 def staged(
@@ -127,26 +133,42 @@ def publish_dashboard(dashboard: Dashboard, output: TableSet, run_date: date) ->
     return output.commit(sections(dashboard, run_date), drop_others=True)
 
 
-def run_summary(export: Export, published: TableSet) -> DataFrame:
-    """Row counts of the five inputs, and counts and control totals of what was really published."""
-    inputs = (
-        rows.selectExpr("'input' AS side", f"'{sheet.table}' AS dataset", "count(*) AS row_count")
-        for sheet, rows in export.by_sheet()
-    )
-    return union_all([*inputs, control_totals(published.read).selectExpr("'output' AS side", "*")])
+def run_summary(
+    export: Export, published: TableSet, row_counts: Mapping[Sheet, int] | None = None
+) -> DataFrame:
+    """Row counts of the five inputs, and counts and control totals of what was really published.
+
+    A job that counted the inputs as it read them passes their `row_counts`, to save a scan of each.
+    """
+    if row_counts:
+        known = [{"dataset": sheet.table, "row_count": n} for sheet, n in row_counts.items()]
+        listed = nested(known, "array<struct<dataset: string, row_count: bigint>>")
+        inputs = published.spark.range(0, 1, 1, 1).select(F.inline(listed))
+    else:
+        inputs = union_all(
+            rows.selectExpr(f"'{sheet.table}' AS dataset", "count(*) AS row_count")
+            for sheet, rows in export.by_sheet()
+        )
+    sides = {"input": inputs, "output": control_totals(published.read)}
+    return union_all(rows.selectExpr(f"'{side}' AS side", "*") for side, rows in sides.items())
 
 
 def control_totals(read: Callable[[str], DataFrame], scope: Sequence[str] = ()) -> DataFrame:
-    """The `row_count` and `total` of each of the `DATASETS`, from sections that `read` gives."""
-    tables = {section: read(section) for section, _, _ in DATASETS.values()}
-    return union_all(
-        tables[section]
-        .where(condition)
-        .groupBy(*scope)
-        .agg(
-            F.lit(name).alias("dataset"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"double(coalesce(sum({column}), 0)) AS total"),
+    """The `row_count` and `total` of each of the `DATASETS`, from sections that `read` gives.
+
+    A section is scanned once for all its datasets. A scope has no row for one without records.
+    """
+    figures: dict[str, list[Column]] = {}
+    for name, (section, condition, column) in DATASETS.items():
+        figures.setdefault(section, []).append(
+            F.struct(
+                F.lit(name).alias("dataset"),
+                F.expr(f"count_if({condition}) AS row_count"),
+                F.expr(f"double(coalesce(sum({column}) FILTER (WHERE {condition}), 0)) AS total"),
+            )
         )
-        for name, (section, condition, column) in DATASETS.items()
-    )
+    totals = union_all(
+        read(section).groupBy(*scope).agg(F.array(*own).alias("datasets"))
+        for section, own in figures.items()
+    ).select(*scope, F.inline("datasets"))
+    return totals.where("row_count > 0") if scope else totals

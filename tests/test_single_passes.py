@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 
 from storepulse.jobs import consolidation
+from storepulse.jobs.refresh import control_totals, weekly_refresh
 from storepulse.jobs.zones import export_of
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import LEADS, SHEETS
+from storepulse.sources.sheets import DEALS, LEADS, SHEETS, VISITS
 from storepulse.sources.uploads import FILE_SLOT, FOLDER, UPLOAD_SCHEMA, Uploads, current
 from storepulse.storage.scratch import stage
 from storepulse.streaming.runtime import arrivals
@@ -133,3 +134,29 @@ def test_consolidation_counts_the_records_of_odd_files(spark, tables, odd_files)
     ]
     found = figures.select("semana", "archivo", "record_count").distinct()
     assert_same_rows(tuples(found), expected)
+
+
+def test_the_run_summary_scans_no_input_and_each_section_once(spark, tmp_path, capsys):
+    exports = example.write_exports(tmp_path / "exports")
+    # Made up for the test: no known column, copies, an empty line, and a cell of two lines.
+    (exports / DEALS.file_name).write_text('Otra cosa,Y\nx\nx\n\n,\n"a\nb"\n')
+    (exports / VISITS.file_name).write_text("Tienda,Ventas Potenciales\n")
+    summary = weekly_refresh(spark, exports, tmp_path / "dashboard")
+    summary.explain()
+    assert re.findall(r"FileScan (\w+)", capsys.readouterr().out) == ["json"] * 5
+    inputs = summary.where("side = 'input'").select("dataset", "row_count")
+    assert_same_rows(tuples(inputs), list(zip((s.table for s in SHEETS), (14, 20, 218, 0, 4))))
+
+
+def test_control_totals_of_null_scopes_levels_and_values(spark):
+    rows = [("Costa", "rojas", 2.0)] * 2 + [(None, "ambar", None), ("Selva", None, 5.0)]
+    alerts = spark.createDataFrame(rows, "zona string, nivel string, valor double")
+    empty = alerts.limit(0).selectExpr("*", "0D AS ventas", "0D AS kpi", "0D AS ventas_potenciales")
+
+    def read(section):
+        return alerts if section == "alertas" else empty
+
+    expected = [("Costa", "rojas", 2, 4.0), (None, "ambar", 1, 0.0)]
+    assert_same_rows(tuples(control_totals(read, ["zona"])), expected)
+    others = [(name, 0, 0.0) for name in ("resultados", "kpi_ejecutivos", "funnel", "mercado")]
+    assert_same_rows(tuples(control_totals(read)), [row[1:] for row in expected] + others)
