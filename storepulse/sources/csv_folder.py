@@ -7,12 +7,12 @@ files follow the one set of rules in `csv_text`. Only a file's leading byte orde
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.cells import read_once
@@ -25,6 +25,26 @@ from storepulse.sources.sheets import SHEETS, Export, ExportError, Sheet, requir
 from storepulse.storage.paths import Folder
 
 
+@dataclass(frozen=True)
+class FirstPass:
+    """The splits and `layouts` of the exports at some `paths`, found by the same jobs for all."""
+
+    paths: Sequence[str]
+    files: SplitFiles
+    layouts: Sequence[Row]
+
+    @classmethod
+    def over(cls, spark: SparkSession, paths: Sequence[str]) -> FirstPass:
+        """Read the exports once. Their faults are left for `CsvFiles.scan` to report."""
+        files = SplitFiles.scan(spark, *paths)
+        return cls(paths, files, _layouts(files.splits).collect())
+
+    def of_export(self, path: str) -> tuple[SplitFiles, list[Row]]:
+        """The files and the layouts of one of the exports."""
+        number = self.paths.index(path)
+        return self.files.of_export(number), [row for row in self.layouts if row.export == number]
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """The checked files of one export. Each distinct layout has its `headers` and an example."""
@@ -38,15 +58,16 @@ class CsvFiles:
     spans_lines: bool
 
     @classmethod
-    def scan(cls, spark: SparkSession, path: str) -> CsvFiles:
+    def scan(cls, spark: SparkSession, path: str, first_pass: FirstPass | None = None) -> CsvFiles:
         """Check a file, or a folder of parts, without writing anything.
 
+        A job that opens several exports gives them one `first_pass` to share.
+
         Raises:
             ExportError: It is empty, or one of its files lacks a header, ends its lines with CR
                 alone, or was cut off inside a quoted cell.
         """
-        files = SplitFiles.scan(spark, path)
-        layouts = _layouts(files.splits).collect()
+        files, layouts = (first_pass or FirstPass.over(spark, [path])).of_export(path)
         if not layouts:
             raise ExportError(f"{path} is empty")
         if faults := [layout.fault for layout in layouts if layout.fault]:
@@ -94,10 +115,16 @@ class CsvSheet(CsvFiles):
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, sheet: Sheet, header_map: HeaderMap | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        sheet: Sheet,
+        header_map: HeaderMap | None = None,
+        first_pass: FirstPass | None = None,
     ) -> CsvSheet:
         """Like `scan`, which also raises an `ExportError` if a file lacks a required column."""
-        header_map, scanned = header_map or HeaderMap.standard(), CsvFiles.scan(spark, path)
+        header_map = header_map or HeaderMap.standard()
+        scanned = CsvFiles.scan(spark, path, first_pass)
         for layout, headers in scanned.headers.items():
             bound = header_map.positions(sheet.file_name, headers)
             require_columns(scanned.examples[layout], bound, header_map.required[sheet.file_name])
@@ -152,8 +179,11 @@ def open_export_folder(
     if absent := [name for name in names.values() if not exports.has(name)]:
         raise ExportError(f"{exports.path} lacks the files {', '.join(absent)}")
 
+    paths = {sheet: f"{exports.path}/{names[sheet.table]}" for sheet in SHEETS}
+    first_pass = FirstPass.over(spark, list(paths.values()))
+
     def opened(sheet: Sheet) -> CsvSheet:
-        return CsvSheet.open(spark, f"{exports.path}/{names[sheet.table]}", sheet, header_map)
+        return CsvSheet.open(spark, paths[sheet], sheet, header_map, first_pass)
 
     return concurrently(spark, opened, SHEETS)
 
@@ -180,14 +210,14 @@ def _layout() -> Column:
 
 
 def _layouts(splits: DataFrame) -> DataFrame:
-    """One row per layout, with one of its files and any `fault` of theirs."""
+    """One row per export and layout, with one of its files and any `fault` of theirs."""
     fault = rf"""
         CASE WHEN string(first_line) RLIKE '\\r(?!\\z)' THEN ' ends its lines with CR alone'
              WHEN length(first_line) >= {MAX_HEADER_BYTES} THEN ' has an overlong header'
              WHEN is_last AND first_line IS NULL THEN ' has no header'
              WHEN is_last AND ends_inside THEN ' ends inside a quoted cell' END"""
-    layouts = splits.groupBy(_layout().alias("layout"), F.expr(f"{decoded('first_line')} AS line"))
-    summed_up = layouts.agg(
+    line = F.expr(f"{decoded('first_line')} AS line")
+    summed_up = splits.groupBy("export", _layout().alias("layout"), line).agg(
         F.expr("min(file) AS file"),
         F.expr(f"min(file || {fault}) AS fault"),
         F.expr("count(*) AS splits"),

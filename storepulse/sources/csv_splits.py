@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storepulse.operators.skew import union_all
 from storepulse.sources import csv_bytes
 from storepulse.sources.csv_text import ends_inside_quotes
 from storepulse.storage.paths import read_lines
@@ -44,7 +45,7 @@ cloudpickle.register_pickle_by_value(csv_bytes)
 
 @dataclass(frozen=True)
 class SplitFiles:
-    """The `lines` of some files, and their `splits`.
+    """The `lines` of some files, and their `splits`, both with the number of their `export`.
 
     A split knows its `file`, that file's `first_line` and whether it `is_utf8`, and whether the
     split itself `has_header`, `starts_inside` quotes, `ends_inside` them and `is_last`. It
@@ -55,14 +56,21 @@ class SplitFiles:
     splits: DataFrame
 
     @classmethod
-    def scan(cls, spark: SparkSession, path: str) -> SplitFiles:
-        """The first pass over a file, or over all files of a folder."""
+    def scan(cls, spark: SparkSession, *paths: str) -> SplitFiles:
+        """The first pass over some exports, each a file or a folder, in one job."""
         # Unless this is set, Spark sizes splits by the cores it has at the moment, and the loss of
         # an executor would move their borders between the passes.
         if not spark.conf.get(_MIN_SPLITS_SETTING, None):
             spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-        lines = _lines(spark, path)
-        return cls(lines, materialize(_with_states(_summaries(lines))))
+        exports = [_lines(spark, p).withColumn("export", F.lit(n)) for n, p in enumerate(paths)]
+        # Each export is numbered on its own, as it will be in the second pass.
+        numbered = (own.withColumn("number", F.monotonically_increasing_id()) for own in exports)
+        return cls(union_all(exports), materialize(_with_states(_summaries(union_all(numbered)))))
+
+    def of_export(self, number: int) -> SplitFiles:
+        """One export's files. The second pass takes one export at a time."""
+        is_own = f"export = {number}"
+        return SplitFiles(self.lines.where(is_own), self.splits.where(is_own))
 
     def one_line_records(self, layout: Column, split_count: int) -> DataFrame:
         """`records`, for files in which no split `spans_lines`."""
@@ -139,7 +147,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
-    """One row per split.
+    """One row per split, from lines with a rising `number`.
 
     A line either keeps the state, flips it, or settles it, by ending the same way whatever it was.
     A split ends as its last settling line does, flipped as often as the lines since then do.
@@ -148,20 +156,16 @@ def _summaries(lines: DataFrame) -> DataFrame:
     opening = f"substring(binary(line), 1, {MAX_HEADER_BYTES})"
     # The number of the last settling line, doubled, plus the state that it leaves.
     settled = "max(2 * number + int(from_outside)) FILTER (WHERE from_outside = from_inside)"
-    splits = (
-        lines.withColumn("number", F.monotonically_increasing_id())
-        .groupBy("file", "offset", "split")
-        .agg(
-            F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
-            F.expr(f"first({opening}) FILTER (WHERE {is_filled}) AS first_line"),
-            F.expr(f"min(number) FILTER (WHERE {is_filled}) AS filled"),
-            F.expr("min(number) AS first_number"),
-            F.expr("max(number) AS last_number"),
-            F.expr("bool_or(from_outside) AS spans_lines"),
-            F.expr(f"{settled} AS settled"),
-            F.expr("bool_and(from_inside) AS stays_inside"),
-            F.expr("collect_list(number) FILTER (WHERE from_outside > from_inside) AS flips"),
-        )
+    splits = lines.groupBy("export", "file", "offset", "split").agg(
+        F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
+        F.expr(f"first({opening}) FILTER (WHERE {is_filled}) AS first_line"),
+        F.expr(f"min(number) FILTER (WHERE {is_filled}) AS filled"),
+        F.expr("min(number) AS first_number"),
+        F.expr("max(number) AS last_number"),
+        F.expr("bool_or(from_outside) AS spans_lines"),
+        F.expr(f"{settled} AS settled"),
+        F.expr("bool_and(from_inside) AS stays_inside"),
+        F.expr("collect_list(number) FILTER (WHERE from_outside > from_inside) AS flips"),
     )
     since = F.expr("size(filter(flips, number -> 2 * number > coalesce(settled, -1)))")
     return splits.withColumn("flips", since)
@@ -169,7 +173,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
 
 def _with_states(splits: DataFrame) -> DataFrame:
     """The same rule once more, over the splits of each file. A terabyte has some thousands."""
-    file = Window.partitionBy("file")
+    file = Window.partitionBy("export", "file")
     so_far = file.orderBy("offset")
     last_settled = F.last(F.expr("settled + flips + flipped"), ignorenulls=True).over(so_far)
     # A split that never leaves the quotes it starts in passes the open record on.

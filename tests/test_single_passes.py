@@ -1,6 +1,7 @@
 """The jobs read their input no more often than they must, whatever rows it holds."""
 
 import re
+import uuid
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from storepulse.jobs import consolidation
 from storepulse.jobs.refresh import control_totals, weekly_refresh
 from storepulse.jobs.zones import export_of
+from storepulse.sources.csv_folder import CsvSheet, open_export_folder, read_export_folder
 from storepulse.sources.settings import HeaderMap
-from storepulse.sources.sheets import DEALS, LEADS, SHEETS, VISITS
+from storepulse.sources.sheets import DEALS, LEADS, SHEETS, VISITS, ExportError
 from storepulse.sources.uploads import FILE_SLOT, FOLDER, UPLOAD_SCHEMA, Uploads, current
 from storepulse.storage.scratch import stage
 from storepulse.streaming.runtime import arrivals
@@ -46,6 +48,17 @@ def counted(uploads):
     return Uploads(files, uploads.header_map, uploads.catalog), reads
 
 
+def job_count(spark, action):
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(tag))
+
+
 @pytest.fixture
 def odd_files():
     """Made up for the test: copies, ids that two sheets share, nulls, and files without records."""
@@ -136,6 +149,31 @@ def test_consolidation_counts_the_records_of_odd_files(spark, tables, odd_files)
     assert_same_rows(tuples(found), expected)
 
 
+def test_five_exports_are_checked_by_as_many_jobs_as_one(spark, tmp_path):
+    exports = example.write_exports(tmp_path / "exports")
+    one = job_count(spark, lambda: CsvSheet.open(spark, str(exports / LEADS.file_name), LEADS))
+    assert job_count(spark, lambda: open_export_folder(spark, exports)) == one > 0
+
+
+def test_exports_that_are_checked_together_keep_their_own_rows_and_faults(spark, tmp_path):
+    exports = example.write_exports(tmp_path / "exports")
+    # Made up for the test: one header in two exports, copies, and empty, short and long records.
+    header = "Tienda,Ventas Potenciales,Uso\n"
+    (exports / VISITS.file_name).write_bytes(f"{header}León,1\nLeón,1\n\n,\nx\n".encode())
+    (exports / DEALS.file_name).write_bytes(f'{header},,"a\nb"\ny\n'.encode())
+    export = read_export_folder(spark, exports)
+    visits = export.visits.select("tienda", "ventas_potenciales")
+    assert_same_rows(tuples(visits), [("León", "1"), ("León", "1"), ("", ""), ("x", None)])
+    assert_same_rows(tuples(export.deals), [("", "a\nb"), ("y", None)])
+
+    twice = read_export_folder(spark, exports, {DEALS.table: VISITS.file_name})
+    assert twice.visits.count() == twice.deals.count() == 4
+
+    (exports / VISITS.file_name).write_bytes(b"")
+    with pytest.raises(ExportError, match=f"{VISITS.file_name} is empty"):
+        open_export_folder(spark, exports)
+
+
 def test_the_run_summary_scans_no_input_and_each_section_once(spark, tmp_path, capsys):
     exports = example.write_exports(tmp_path / "exports")
     # Made up for the test: no known column, copies, an empty line, and a cell of two lines.
