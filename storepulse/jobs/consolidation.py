@@ -13,7 +13,7 @@ from storepulse.functions import cells
 from storepulse.functions.literals import nested
 from storepulse.operators.skew import union_all
 from storepulse.session import concurrently
-from storepulse.sources.csv_folder import CsvSheet, refusing_exports
+from storepulse.sources.csv_folder import CsvSheet, FirstPass, refusing_exports
 from storepulse.sources.sheets import SHEETS, ExportError, Sheet
 from storepulse.sources.uploads import Stack, Uploads
 from storepulse.storage.scratch import materialize, stage
@@ -58,10 +58,13 @@ def consolidate(uploads: Uploads, output: TableSet) -> DataFrame:
         return exports[week].draft(files)
 
     drafts = dict(zip(weeks, concurrently(spark, write, weeks)))
+    paths = [path for draft in drafts.values() for path in draft.folders.values()]
+    first_pass = FirstPass.over(spark, paths) if paths else None
 
     def read(export: tuple[date, Sheet]) -> DataFrame:
         week, sheet = export
-        csv = CsvSheet.open(spark, drafts[week].folders[sheet.file_name], sheet, uploads.header_map)
+        path = drafts[week].folders[sheet.file_name]
+        csv = CsvSheet.open(spark, path, sheet, uploads.header_map, first_pass)
         return _cells(csv.rows().withColumn("semana", F.lit(week)), sheet, columns)
 
     uploaded = union_all(_cells(rows, sheet, columns) for sheet, rows in pooled.items())

@@ -13,7 +13,7 @@ no line leaves a quote open, every line is a record, and the text never leaves t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 
@@ -45,14 +45,14 @@ cloudpickle.register_pickle_by_value(csv_bytes)
 
 @dataclass(frozen=True)
 class SplitFiles:
-    """The `lines` of some files, and their `splits`, both with the number of their `export`.
+    """The lines of some `exports`, and their `splits`, both with the number of their `export`.
 
     A split knows its `file`, that file's `first_line` and whether it `is_utf8`, and whether the
     split itself `has_header`, `starts_inside` quotes, `ends_inside` them and `is_last`. It
     `spans_lines` if one of its lines, read on its own, leaves a quote open.
     """
 
-    lines: DataFrame
+    exports: Mapping[int, DataFrame]
     splits: DataFrame
 
     @classmethod
@@ -65,12 +65,17 @@ class SplitFiles:
         exports = [_lines(spark, p).withColumn("export", F.lit(n)) for n, p in enumerate(paths)]
         # Each export is numbered on its own, as it will be in the second pass.
         numbered = (own.withColumn("number", F.monotonically_increasing_id()) for own in exports)
-        return cls(union_all(exports), materialize(_with_states(_summaries(union_all(numbered)))))
+        splits = materialize(_with_states(_summaries(union_all(numbered))))
+        return cls(dict(enumerate(exports)), splits)
+
+    @property
+    def lines(self) -> DataFrame:
+        """The lines of all the exports."""
+        return union_all(self.exports.values())
 
     def of_export(self, number: int) -> SplitFiles:
         """One export's files. The second pass takes one export at a time."""
-        is_own = f"export = {number}"
-        return SplitFiles(self.lines.where(is_own), self.splits.where(is_own))
+        return SplitFiles({number: self.exports[number]}, self.splits.where(f"export = {number}"))
 
     def one_line_records(self, layout: Column, split_count: int) -> DataFrame:
         """`records`, for files in which no split `spans_lines`."""

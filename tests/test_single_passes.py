@@ -10,6 +10,7 @@ from storepulse.jobs import consolidation
 from storepulse.jobs.refresh import control_totals, weekly_refresh
 from storepulse.jobs.zones import export_of
 from storepulse.sources.csv_folder import CsvSheet, open_export_folder, read_export_folder
+from storepulse.sources.csv_splits import SplitFiles
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, LEADS, SHEETS, VISITS, ExportError
 from storepulse.sources.uploads import FILE_SLOT, FOLDER, UPLOAD_SCHEMA, Uploads, current
@@ -149,6 +150,25 @@ def test_consolidation_counts_the_records_of_odd_files(spark, tables, odd_files)
     assert_same_rows(tuples(found), expected)
 
 
+def test_consolidation_checks_all_weeks_in_one_first_pass(spark, tables, odd_files, monkeypatch):
+    scan, passes = SplitFiles.scan, []
+
+    def noted(session, *paths):
+        passes.append(len(paths))
+        return scan(session, *paths)
+
+    monkeypatch.setattr(SplitFiles, "scan", noted)
+    figures = consolidation.consolidate(uploads_of(spark, odd_files), tables)
+    assert passes == [2 * len(SHEETS)]
+    leads = figures.where(figures.archivo == LEADS.file_name).select("semana", "record_count")
+    assert set(tuples(leads)) == {(WEEKS[0], 3 * 218), (WEEKS[1], 218)}
+
+
+def test_consolidation_without_a_usable_folder_has_no_figures(spark, tables):
+    assert consolidation.consolidate(uploads_of(spark, folder(0)[1:]), tables).isEmpty()
+    assert tuples(tables.read(consolidation.SKIPPED).select("status")) == [("no_file",)]
+
+
 def test_five_exports_are_checked_by_as_many_jobs_as_one(spark, tmp_path):
     exports = example.write_exports(tmp_path / "exports")
     one = job_count(spark, lambda: CsvSheet.open(spark, str(exports / LEADS.file_name), LEADS))
