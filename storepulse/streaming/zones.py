stream_zone_refresh: collect a batch's weeks while storing its rows

Symptom: Every batch read two checkpoints again only to list their weeks, each time with a job and a shuffle of its own.
Evidence: At sf0.01 those jobs took four stages in each of three batches, of 252 in the run.
Fix: The jobs that checkpoint the new files and each zone's newest folder also observe their weeks. A week that gets no new file is no longer considered for compaction.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1657 -> 1465 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 208 -> 173 MB; at 6 GB of input CPU 5465 -> 4134 s, shuffle 17.58 -> 16.91 GB, spill 0.00 -> 0.00 GB, read 64.91 -> 34.96 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 496 -> 496 MB; with hot keys, at 1 GB of input CPU 1999 -> 1449 s, shuffle 2.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 5.81 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 208 -> 173 MB.

@@ -7,7 +7,7 @@ inspects only its own files, and reads one folder for each zone that it names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,12 +56,13 @@ def start_zone_refresh(
         if _CATALOG in tables:
             fresh = fresh.join(zones.rows(), "file_id", "left_anti")
         new_files = lookup_join(batch, fresh, ["file_id"], "left_semi").dropDuplicates(["file_id"])
-        new_files, stored = materialize(new_files), GrowingTable(tables, _FILES, "semana")
+        new_files, new_weeks = _with_weeks(new_files)
+        stored = GrowingTable(tables, _FILES, "semana")
 
         known = Uploads(catalog, header_map, catalog)
         newest = known.usable_folders().groupBy("zona").agg(F.expr("max(semana) AS semana"))
-        newest = materialize(newest)
-        needed = lookup_join(stored.together_with(new_files, _weeks(newest)), newest, FOLDER)
+        newest, needed_weeks = _with_weeks(newest)
+        needed = lookup_join(stored.together_with(new_files, needed_weeks), newest, FOLDER)
         export = export_of(Uploads(needed, header_map, catalog), newest)
         published = section_rows(Dashboard.of(export, thresholds, ["zona"])) | {
             ZONES: newest.withColumn("umbrales", nested(thresholds.published(), PUBLISHED_TYPE)),
@@ -71,13 +72,16 @@ def start_zone_refresh(
         replaced = {
             name: zones.in_table(name).replaced_by(rows) for name, rows in published.items()
         }
-        return replaced | {_FILES: stored.add(new_files, _weeks(arrived))}
+        return replaced | {_FILES: stored.add(new_files, new_weeks)}
 
     return maintain(files, output, ZONES, writes, every)
 
 
-def _weeks(rows: DataFrame) -> list:
-    return rows.agg(F.collect_set("semana")).first()[0]
+def _with_weeks(rows: DataFrame) -> tuple[DataFrame, list]:
+    """`rows` materialized, and their non-null weeks, which the same job collects."""
+    seen = Observation()
+    rows = materialize(rows.observe(seen, F.collect_set("semana").alias("weeks")))
+    return rows, seen.get["weeks"]
 
 
 def zone_summaries(tables: TableSet) -> DataFrame:

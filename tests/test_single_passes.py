@@ -14,7 +14,8 @@ from storepulse.sources.csv_splits import SplitFiles
 from storepulse.sources.settings import HeaderMap
 from storepulse.sources.sheets import DEALS, LEADS, SHEETS, VISITS, ExportError
 from storepulse.sources.uploads import FILE_SLOT, FOLDER, UPLOAD_SCHEMA, Uploads, current
-from storepulse.storage.scratch import stage
+from storepulse.storage.scratch import materialize, stage
+from storepulse.streaming import zones
 from storepulse.streaming.runtime import arrivals
 from storepulse.streaming.zones import start_zone_refresh
 from tests.support import example
@@ -110,6 +111,20 @@ def test_a_batch_is_read_once_to_judge_it_and_once_to_store_it(spark, tmp_path):
     assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(SHEETS)
 
 
+@pytest.mark.parametrize("weeks", [[], [None], [WEEKS[0], WEEKS[0], None, WEEKS[1]]])
+def test_the_weeks_of_a_batch_cost_no_job_of_their_own(spark, weeks):
+    given, found = list(enumerate(weeks)), []
+
+    def files():
+        return spark.createDataFrame(given * 2, "file_id bigint, semana date").distinct()
+
+    jobs = job_count(spark, lambda: found.extend(zones._with_weeks(files())))
+    assert jobs == job_count(spark, lambda: materialize(files()))
+    rows, seen = found
+    assert_same_rows(tuples(rows), given)
+    assert sorted(seen) == sorted(set(weeks) - {None})
+
+
 @pytest.mark.parametrize("count", [0, 200])
 def test_rows_staged_in_folders_come_back_whole_however_many_folders_there_are(spark, count):
     rows = spark.range(count, numPartitions=1).selectExpr("id", "nullif(id % 50, 0) AS part")
